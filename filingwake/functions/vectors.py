@@ -1,0 +1,18 @@
+"""Spark ML vectors built from columns."""
+
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """A sparse vector from ascending `indices` and their `values`.
+
+    `array_to_vector` only makes dense vectors. Reading the vector's stored form from JSON makes a
+    sparse one without sending rows through Python.
+    """
+    stored = F.struct(
+        F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values")
+    )
+    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
