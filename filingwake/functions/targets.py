@@ -1,4 +1,7 @@
-"""Price-direction labels from a close before and a close after publication."""
+"""Returns and direction labels from two price columns, given by name.
+
+All are null when a price is missing or NaN, or the earlier one is zero.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,22 +10,22 @@ from pyspark.sql import functions as F
 FLAT_BAND = 0.005
 
 
-def nan_to_null(value: Column) -> Column:
-    """Spark orders NaN above every number, so an unknown price would otherwise count as a rise."""
-    return F.nanvl(value, F.lit(None))
+def price_return(before: str, after: str) -> Column:
+    """after / before - 1."""
+    return F.expr(_change(before, after))
 
 
-def price_ratio(after: Column, before: Column) -> Column:
-    """after / before; null when a price is missing or `before` is zero."""
-    return nan_to_null(F.try_divide(after, before))
+def direction(before: str, after: str) -> Column:
+    """1 for a rise, 0 for a fall or no change."""
+    return F.expr(f"int({_change(before, after)} > 0)")
 
 
-def direction(ratio: Column) -> Column:
-    """1 for a rise, 0 for a fall or no change, null for an unknown ratio."""
-    return (ratio > 1).cast("int")
+def banded_direction(before: str, after: str, band: float = FLAT_BAND) -> Column:
+    """1 or -1 for a move beyond `band`, 0 within it."""
+    change = _change(before, after)
+    return F.expr(f"int({change} > {band}D) - int({change} < -{band}D)")
 
 
-def banded_direction(ratio: Column, band: float = FLAT_BAND) -> Column:
-    """1 or -1 for a move beyond `band`, 0 within it, null for an unknown ratio."""
-    change = ratio - 1
-    return (change > band).cast("int") - (change < -band).cast("int")
+def _change(before: str, after: str) -> str:
+    """Spark orders NaN above every number, so without `nanvl` an unknown price would count as a rise."""
+    return f"nanvl(try_divide({after}, {before}) - 1, NULL)"

@@ -42,16 +42,6 @@ def file_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
-def feature_words(text: Column) -> Column:
-    """Lower-cased runs of two or more letters, numbers and underscores of any script."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}_]{2,}"), 0)
-
-
-def encoder_tokens(text: Column) -> Column:
-    """Lower-cased runs of ASCII letters and digits."""
-    return F.regexp_extract_all(F.lower(text), F.lit("[a-z0-9]+"), 0)
-
-
 def is_alphabetic(token: Column) -> Column:
     """Whether a cleaned token is made of letters only, without digits or hyphens."""
     return token.rlike(r"\A[a-z]+\z")

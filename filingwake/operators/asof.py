@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filingwake.operators.joins import attach, measure_bytes
@@ -18,60 +18,77 @@ class Lookup:
     offset_days: int = 0
     allow_exact: bool = False
 
-    def frame(self, key: str, day: str) -> WindowSpec:
-        """All days on the wanted side, nearest last.
 
-        Forward lookups sort descending: a frame that only grows is evaluated in one pass, while one
-        that is open towards the following rows is recomputed for every row.
-        """
-        order = F.desc(day) if self.forward else F.asc(day)
-        target = -self.offset_days if self.forward else self.offset_days
-        end = target if self.allow_exact else target - 1
-        return Window.partitionBy(key).orderBy(order).rangeBetween(Window.unboundedPreceding, end)
-
-    def nearer(self, held: Column, offered: Column, series_date: str, sequence: str) -> Column:
-        """Of two matches found in different parts of a series, the one that the whole series would give."""
-        gain = F.datediff(held[series_date], offered[series_date]) * (1 if self.forward else -1)
-        is_better = held.isNull() | (gain > 0) | ((gain == 0) & (offered[sequence] < held[sequence]))
-        return F.when(is_better, offered).otherwise(held)
-
-
-def asof_matches(
-    events: DataFrame,
-    series: DataFrame,
-    lookups: Sequence[Lookup],
-    *,
-    key: str,
-    event_date: str,
-    series_date: str,
-    sequence: str,
-) -> DataFrame:
-    """One row per distinct key and event date, with a struct of the matched series row per lookup.
+@dataclass(frozen=True)
+class AsOfJoin:
+    """The columns by which events meet a series: their common `key` and each side's date.
 
     Undated series rows are ignored, and of those sharing a key and date the lowest `sequence` counts.
-    There is no limit on the distance; a struct is null when no day lies on the wanted side.
-
-    Events and series are first reduced together to one row per key and day. A key's window is then
-    bounded by the calendar, however many rows the key holds, and all lookups share its shuffle.
-    """
-    values = [name for name in series.columns if name not in (key, series_date)]
-    dated = series.select(key, F.col(series_date).alias(event_date), *values)
-    asked = events.select(key, event_date, F.lit(True).alias("has_event"))
-    days = (
-        dated.unionByName(asked, allowMissingColumns=True)
-        .where(F.col(event_date).isNotNull())
-        .groupBy(key, event_date)
-        .agg(F.max("has_event").alias("has_event"), *[F.min_by(name, sequence).alias(name) for name in values])
-    )
-    series_row = F.when(F.col(sequence).isNotNull(), F.struct(F.col(event_date).alias(series_date), *values))
-    timeline = days.select(key, event_date, "has_event", F.unix_date(event_date).alias("day"), series_row.alias("row"))
-    matches = [F.last("row", ignorenulls=True).over(lookup.frame(key, "day")).alias(lookup.name) for lookup in lookups]
-    return timeline.select(key, event_date, "has_event", *matches).where("has_event").drop("has_event")
-
-
-def attach_per_event(events: DataFrame, per_day: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Give every event the fixed-width columns that were worked out for its key and date.
-
-    `per_day` has at most one row per event, so the events' keys bound its size without computing it.
     """
-    return attach(events, per_day, on, how, measure_bytes(events.select(*on), widened_to=per_day.schema))
+
+    key: str
+    event_date: str
+    series_date: str
+    sequence: str
+
+    def matches(self, events: DataFrame, series: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+        """One row per distinct key and event date, with a struct of the matched series row per lookup.
+
+        There is no limit on the distance; a struct holds nulls when no day lies on the wanted side.
+
+        Events and series are first reduced together to one row per key and day. A key's window is then
+        bounded by the calendar, however many rows the key holds, and all lookups share its shuffle.
+        """
+        values = [name for name in series.columns if name not in (self.key, self.series_date)]
+        observed = series.selectExpr(self.key, f"unix_date({self.series_date}) AS day", *values)
+        asked = events.selectExpr(self.key, f"unix_date({self.event_date}) AS day", "true AS has_event")
+        days = (
+            observed.unionByName(asked, allowMissingColumns=True)
+            .where("day IS NOT NULL")
+            .groupBy(self.key, "day")
+            .agg(
+                F.expr("max(has_event) AS has_event"),
+                F.expr("max(if(has_event, NULL, day)) AS series_day"),
+                *[F.expr(f"min_by({name}, {self.sequence}) AS {name}") for name in values],
+            )
+        )
+        matched = days.selectExpr(
+            self.key,
+            f"date_from_unix_date(day) AS {self.event_date}",
+            *[self._match(lookup, values) for lookup in lookups],
+            "has_event",
+        )
+        return matched.where("has_event").drop("has_event")
+
+    def attach(self, events: DataFrame, per_day: DataFrame) -> DataFrame:
+        """Give every event the fixed-width columns that were worked out for its key and date.
+
+        `per_day` has at most one row per event, so the events' keys bound its size without computing it.
+        """
+        on = [self.key, self.event_date]
+        return attach(events, per_day, on, "left", measure_bytes(events.select(on), widened_to=per_day.schema))
+
+    def nearer(self, lookup: Lookup, held: str, offered: str) -> Column:
+        """Of two matches found in different parts of a series, the one that the whole series would give."""
+        held_day, offered_day = f"{held}.{self.series_date}", f"{offered}.{self.series_date}"
+        return F.expr(
+            f"""CASE WHEN {offered_day} IS NULL THEN {held}
+                     WHEN {held_day} {"<" if lookup.forward else ">"} {offered_day} THEN {held}
+                     WHEN {held_day} = {offered_day} AND {held}.{self.sequence} < {offered}.{self.sequence} THEN {held}
+                     ELSE {offered} END"""
+        )
+
+    def _match(self, lookup: Lookup, values: Sequence[str]) -> str:
+        """Forward lookups sort descending: a frame that only grows is evaluated in one pass, while one that
+        is open towards the following rows is recomputed for every row. Each value has its own window
+        function, so the optimizer drops those that nobody reads."""
+        order, nearest = ("DESC", "min") if lookup.forward else ("ASC", "max")
+        target = -lookup.offset_days if lookup.forward else lookup.offset_days
+        end = target if lookup.allow_exact else target - 1
+        over = (
+            f"OVER (PARTITION BY {self.key} ORDER BY day {order} "
+            f"RANGE BETWEEN UNBOUNDED PRECEDING AND {abs(end)} {'FOLLOWING' if end > 0 else 'PRECEDING'})"
+        )
+        fields = [f"{nearest}_by({name}, series_day) {over} AS {name}" for name in values]
+        day = f"date_from_unix_date({nearest}(series_day) {over}) AS {self.series_date}"
+        return f"struct({', '.join([day, *fields])}) AS {lookup.name}"

@@ -8,21 +8,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from filingwake.functions.hashing import HASH_BUCKETS
-from filingwake.operators.joins import broadcast_limit
+from filingwake.operators.joins import collect_if_small
 from filingwake.operators.tokens import Tokens
 
-# The room allowed for one word and its replacement when the table of them travels with the tasks.
-REPLACEMENT_BYTES = 128
+# A task counts about this many tokens at a time. More means fewer partial counts to shuffle, but more memory.
+TOKENS_PER_CHUNK = 4_000_000
 
 
 @dataclass(frozen=True)
 class Corpus:
     """Documents, and the rule that reads the tokens of a batch of them from one of their columns.
 
-    Tokenising and counting happen in the same pass over each batch, so single tokens never become
+    Tokenising and counting happen in the same pass over the text, so single tokens never become
     Spark rows and only partial counts are shuffled.
     """
 
@@ -36,16 +36,24 @@ class Corpus:
         return cls(documents, column, Tokens.from_lists)
 
     @classmethod
-    def from_text(cls, documents: DataFrame, column: str, replacements: DataFrame, key: Sequence[str]) -> "Corpus":
-        """Documents, unique by `key`, whose text is cleaned with the table of `word_replacements`.
+    def from_text(cls, documents: DataFrame, column: str) -> "Corpus":
+        """Documents whose `column` is cut into lower-case runs of ASCII letters, digits and hyphens."""
+        return cls(documents, column, Tokens.from_texts)
+
+    @classmethod
+    def from_prose(cls, documents: DataFrame, column: str) -> "Corpus":
+        """Documents whose `column` is cut into lower-case words of any script, at least two characters long."""
+        return cls(documents, column, Tokens.from_prose)
+
+    def replacing(self, replacements: DataFrame, key: Sequence[str]) -> "Corpus":
+        """The same documents, which are unique by `key`, cleaned with a table of `word_replacements`.
 
         A table within the broadcast limit travels with the tasks; a larger one is joined.
         """
-        most_rows = broadcast_limit(documents.sparkSession) // REPLACEMENT_BYTES
-        table = replacements.limit(most_rows + 1).toArrow()
-        if table.num_rows <= most_rows:
-            return cls(documents, column, lambda texts: Tokens.from_texts(texts).replace(table))
-        return cls(documents, column, Tokens.from_texts)._replaced_by_join(replacements, key)
+        read, table = self.read, collect_if_small(replacements)
+        if table is None:
+            return self._replaced_by_join(replacements, key)
+        return replace(self, read=lambda values: read(values).replace(table))
 
     def where(self, condition: Column) -> "Corpus":
         """The documents that meet `condition`."""
@@ -53,15 +61,15 @@ class Corpus:
 
     def length(self) -> Column:
         """A column for `documents`: the number of tokens."""
-        return self._per_document(Tokens.lengths, "int")
+        return self.per_document(Tokens.lengths, "int")
 
     def tokens(self) -> Column:
         """A column for `documents`: the tokens in text order."""
-        return self._per_document(Tokens.lists, "array<string>")
+        return self.per_document(Tokens.lists, "array<string>")
 
     def text(self) -> Column:
         """A column for `documents`: a struct of the tokens as `text`, joined by spaces, and their `length`."""
-        return self._per_document(Tokens.texts, "text string, length int")
+        return self.per_document(Tokens.texts, "text string, length int")
 
     def ngram_counts(self, by: Sequence[str], size: int, min_share: float | None = None) -> DataFrame:
         """The `occurrences` of every `ngram` of `size` tokens in each group of documents.
@@ -72,11 +80,11 @@ class Corpus:
         return partial.groupBy(*by, "ngram").agg(F.sum("occurrences").alias("occurrences"))
 
     def partial_ngram_counts(self, by: Sequence[str], sizes: Sequence[int], min_share: float | None = None) -> DataFrame:
-        """ngram_size, ngram and occurrences per group and batch, still to be added up.
+        """ngram_size, ngram and occurrences per group and chunk, still to be added up.
 
-        With `min_share`, every group of a batch also gets a row with a null ngram, which takes the
+        With `min_share`, every group of a chunk also gets a row with a null ngram, which takes the
         place of all n-grams below that share of the group's total there. That bounds the rows per
-        batch, keeps totals exact, and leaves a summed count short by less than `min_share` of the total.
+        chunk, keeps totals exact, and leaves a summed count short by less than `min_share` of the total.
         """
 
         def count(tokens: Tokens, owners: np.ndarray) -> Iterator[tuple]:
@@ -93,17 +101,16 @@ class Corpus:
 
         return self._per_group(by, count, "ngram_size int, ngram string, occurrences bigint")
 
-    def word_statistics(self, by: Sequence[str]) -> DataFrame:
-        """Per group and `word`, its `occurrences` and the number of `documents` that hold it."""
+    def ngram_statistics(self, by: Sequence[str], sizes: Sequence[int]) -> DataFrame:
+        """Per group and `ngram` of one of `sizes`, its `occurrences` and the number of `documents` that hold it."""
 
         def count(tokens: Tokens, owners: np.ndarray) -> Iterator[tuple]:
-            owner, code, occurrences = tokens.tally(owners)
-            document, held, _ = tokens.tally(np.arange(len(owners)))
-            once_each = Tokens(tokens.words, held, np.searchsorted(document, np.arange(len(owners) + 1)))
-            yield owner, tokens.words.take(code), occurrences, once_each.tally(owners)[2]
+            for grams in map(tokens.ngrams, sizes):
+                owner, code, occurrences = grams.tally(owners)
+                yield owner, grams.words.take(code), occurrences, grams.distinct().tally(owners)[2]
 
-        partial = self._per_group(by, count, "word string, occurrences bigint, documents bigint")
-        return partial.groupBy(*by, "word").agg(*[F.sum(name).alias(name) for name in ("occurrences", "documents")])
+        partial = self._per_group(by, count, "ngram string, occurrences bigint, documents bigint")
+        return partial.groupBy(*by, "ngram").agg(*[F.sum(name).alias(name) for name in ("occurrences", "documents")])
 
     def hashed_vectors(self, key: str, size: int, buckets: int = HASH_BUCKETS) -> DataFrame:
         """Each document's n-grams as a signed unit vector: bucket, signed_count and weight, without zeros.
@@ -126,7 +133,8 @@ class Corpus:
 
         return self._per_group([key], vectors, "bucket int, signed_count int, weight double")
 
-    def _per_document(self, describe: Callable[[Tokens], pa.Array], result_type: str) -> Column:
+    def per_document(self, describe: Callable[[Tokens], pa.Array], result_type: DataType | str) -> Column:
+        """A column for `documents`: what `describe` says about each document of a batch."""
         read = self.read
 
         def apply(values: pa.Array) -> pa.Array:
@@ -138,16 +146,18 @@ class Corpus:
     def _per_group(
         self, by: Sequence[str], summarise: Callable[[Tokens, np.ndarray], Iterator[tuple]], columns: str
     ) -> DataFrame:
-        """Run `summarise` on each batch. It names a group by its owner, the group's first row in the batch,
-        and yields an array of owners together with one array for each of `columns`."""
+        """Run `summarise` on chunks of documents. It knows a group by its owner, the group's first row in the
+        chunk, and yields an array of owners together with one array for each of `columns`."""
         read, column = self.read, self.column
-        schema = StructType([*self.documents.select(*by).schema, *StructType.fromDDL(columns)])
+        schema = StructType([*(self.documents.schema[name] for name in by), *StructType.fromDDL(columns)])
         names = schema.names
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for owner, *values in summarise(read(batch[column]), _group_owners(batch, by)):
-                    yield pa.record_batch([*(batch[name].take(owner) for name in by), *values], names=names)
+            for chunk in _chunks((batch.select(by), read(batch[column])) for batch in batches):
+                groups, parts = zip(*chunk)
+                groups, tokens = pa.concat_batches(groups), Tokens.concat(parts)
+                for owner, *values in summarise(tokens, _group_owners(groups)):
+                    yield pa.record_batch([*(keys.take(owner) for keys in groups.columns), *values], names=names)
 
         return self.documents.select(*by, column).mapInArrow(apply, schema)
 
@@ -155,7 +165,7 @@ class Corpus:
         words = self.documents.select(*key, self.tokens().alias("words"))
         tokens = (
             words.select(*key, F.posexplode("words").alias("place", "word"))
-            .join(replacements.withColumn("listed", F.lit(True)), "word", "left")
+            .join(replacements.distinct().withColumn("listed", F.lit(True)), "word", "left")
             .withColumn("token", F.when(F.col("listed"), F.col("token")).otherwise(F.col("word")))
             .dropna(subset=["token"])
         )
@@ -164,8 +174,19 @@ class Corpus:
         return Corpus.from_tokens(self.documents.join(lists, list(key), "left"), "replaced_tokens")
 
 
-def _group_owners(batch: pa.RecordBatch, by: Sequence[str]) -> np.ndarray:
-    """For each row, the first row of the batch with the same values of `by`."""
-    groups = zip(*(batch[name].to_pylist() for name in by)) if by else [()] * batch.num_rows
+def _chunks(batches: Iterator[tuple[pa.RecordBatch, Tokens]]) -> Iterator[list[tuple[pa.RecordBatch, Tokens]]]:
+    chunk = []
+    for batch in batches:
+        chunk.append(batch)
+        if sum(len(tokens.codes) + len(tokens.offsets) for _, tokens in chunk) >= TOKENS_PER_CHUNK:
+            yield chunk
+            chunk = []
+    if chunk:
+        yield chunk
+
+
+def _group_owners(groups: pa.RecordBatch) -> np.ndarray:
+    """For each row, the first row with the same values."""
+    rows = zip(*(column.to_pylist() for column in groups.columns)) if groups.columns else [()] * groups.num_rows
     first_rows = {}
-    return np.array([first_rows.setdefault(group, row) for row, group in enumerate(groups)], np.int64)
+    return np.array([first_rows.setdefault(values, row) for row, values in enumerate(rows)], np.int64)

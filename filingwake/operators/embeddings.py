@@ -1,15 +1,15 @@
 """Texts as the mean of their token vectors."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from filingwake.functions.text import encoder_tokens
+from filingwake.operators.corpus import Corpus
 from filingwake.operators.joins import attach
-from filingwake.operators.ranking import number_rows
+from filingwake.operators.ranking import number_rows, value_for
 
 BATCH_SIZE = 80
 PAD_TOKEN = "[pad]"
@@ -18,51 +18,57 @@ PAD_TOKEN = "[pad]"
 class Encoder(Protocol):
     """Anything that turns texts into vectors of one length."""
 
-    def embed(self, documents: DataFrame, text: str) -> DataFrame:
+    def embed(self, documents: DataFrame) -> DataFrame:
         """The documents, which their other columns identify, with token_count and `embedding` in place of `text`."""
 
 
 @dataclass(frozen=True)
 class TokenVectorEncoder:
-    """Averages the fixed `vectors` (token, embedding) of the known tokens that fit its context of `max_tokens`."""
+    """Averages fixed `vectors` (encoder, token, embedding) over the known tokens that fit an encoder's context.
+
+    `max_tokens` names the encoders and their context lengths. With more than one, each document
+    picks its own in the column `encoder`.
+    """
 
     vectors: DataFrame
     dimensions: int
-    max_tokens: int
+    max_tokens: Mapping[str, int]
 
-    def embed(self, documents: DataFrame, text: str) -> DataFrame:
-        """See `Encoder`. A text without known tokens gets zeros, and so does an absent component."""
-        key = [name for name in documents.columns if name != text]
-        tokens = documents.repartition(*key).select(
-            *key, F.posexplode_outer(encoder_tokens(F.col(text))).alias("place", "token")
-        )
-        looked_up = attach(tokens, self.vectors.select("token", "embedding"), ["token"], "left")
-        so_far = Window.partitionBy(*key).orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        kept = looked_up.withColumn(
-            "embedding", F.when(F.count("embedding").over(so_far) <= self.max_tokens, F.col("embedding"))
+    def embed(self, documents: DataFrame) -> DataFrame:
+        """See `Encoder`. Tokens are runs of ASCII letters and digits. Whatever is absent counts as zero.
+
+        The texts are shuffled once, before they are split; the window and the means reuse that.
+        """
+        if len(self.max_tokens) == 1:
+            documents = documents.withColumn("encoder", F.lit(*self.max_tokens))
+        key = documents.drop("text").columns
+        texts = documents.withColumn("text", F.expr("replace(text, '-', ' ')")).repartition(*key)
+        lists = texts.select(*key, Corpus.from_text(texts, "text").tokens().alias("tokens"))
+        tokens = lists.selectExpr(*key, "posexplode_outer(tokens) AS (place, token)")
+        looked_up = attach(tokens, self.vectors, ["encoder", "token"], "left")
+        so_far = Window.partitionBy(key).orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        fits = F.count("embedding").over(so_far) <= value_for("encoder", self.max_tokens)
+        mean = "nvl(sum(get(embedding, {})) / greatest(count(embedding), 1), 0)"
+        return (
+            looked_up.withColumn("embedding", F.when(fits, F.col("embedding")))
+            .groupBy(key)
+            .agg(
+                F.expr("int(count(embedding)) AS token_count"),
+                F.expr(f"array({', '.join(map(mean.format, range(self.dimensions)))}) AS embedding"),
+            )
         )
-        count = F.count("embedding")
-        means = [F.sum(value) / F.greatest(count, F.lit(1)) for value in self._components(F.col("embedding"))]
-        return kept.groupBy(*key).agg(count.cast("int").alias("token_count"), F.array(means).alias("embedding"))
 
-    def embed_padded(self, documents: DataFrame, text: str, batch: str) -> DataFrame:
+    def embed_padded(self, documents: DataFrame, batch: str) -> DataFrame:
         """Like `embed`, but each text is first padded to its batch's `padded_length` and the padding counts.
 
         A text's vector then depends on its batch, so this is only for matching embeddings made that way.
         """
-        padding = self.vectors.where(F.col("token") == PAD_TOKEN).agg(F.first("embedding")).scalar()
-        longest = F.max("token_count").over(Window.partitionBy(batch))
-        rows = self.embed(documents, text).withColumn("padded_length", longest).withColumn("padding", padding)
-        count, length = F.col("token_count"), F.col("padded_length")
-        blended = F.zip_with(
-            "embedding",
-            F.array(self._components(F.col("padding"))),
-            lambda mean, pad: (mean * count + pad * (length - count)) / length,
-        )
-        return rows.withColumn("embedding", F.when(count < length, blended).otherwise(F.col("embedding"))).drop("padding")
-
-    def _components(self, embedding: Column) -> list[Column]:
-        return [F.coalesce(F.get(embedding, index).cast("double"), F.lit(0.0)) for index in range(self.dimensions)]
+        paddings = self.vectors.where(F.col("token") == PAD_TOKEN).selectExpr("encoder", "embedding AS padding")
+        longest = F.max("token_count").over(Window.partitionBy("encoder", batch))
+        rows = attach(self.embed(documents).withColumn("padded_length", longest), paddings, ["encoder"], "left")
+        blended = "(mean * token_count + nvl(get(padding, i), 0D) * (padded_length - token_count)) / padded_length"
+        padded = F.expr(f"if(token_count < padded_length, transform(embedding, (mean, i) -> {blended}), embedding)")
+        return rows.withColumn("embedding", padded).drop("padding")
 
 
 def with_batch_number(documents: DataFrame, order: Sequence[str], batch_size: int = BATCH_SIZE) -> DataFrame:
@@ -73,4 +79,4 @@ def with_batch_number(documents: DataFrame, order: Sequence[str], batch_size: in
 
 def row_per_component(embedded: DataFrame) -> DataFrame:
     """One row per `component` of each embedding, with its `mean_value`."""
-    return embedded.select("*", F.posexplode("embedding").alias("component", "mean_value")).drop("embedding")
+    return embedded.selectExpr("*", "posexplode(embedding) AS (component, mean_value)").drop("embedding")

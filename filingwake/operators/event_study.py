@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filingwake.functions.targets import FLAT_BAND, banded_direction, direction, nan_to_null, price_ratio
-from filingwake.operators.asof import Lookup, asof_matches, attach_per_event
+from filingwake.functions.targets import FLAT_BAND, banded_direction, direction
+from filingwake.operators.asof import AsOfJoin, Lookup
 
 # Horizon and its offset in calendar days. Horizon 1 is simply the next quote after publication.
 HORIZON_OFFSETS = {1: 0, 3: 3, 10: 10, 30: 30}
@@ -17,6 +17,8 @@ AFTER = {horizon: Lookup(f"after_{horizon}", True, offset) for horizon, offset i
 LOOKUPS = (BEFORE, *AFTER.values())
 
 EVENT_KEY = ("ticker", "publication_date")
+QUOTE_JOIN = AsOfJoin(*EVENT_KEY, series_date="quote_date", sequence="quote_id")
+
 CLOSES = tuple(f"close_day_{lookup.name}" for lookup in LOOKUPS)
 TARGETS = (*(f"target_{horizon}" for horizon in HORIZONS), *(f"target_{horizon}_p" for horizon in HORIZONS))
 
@@ -26,36 +28,23 @@ def quote_matches(filings: DataFrame, quotes: DataFrame, lookups: Sequence[Looku
 
     The first loaded quote of a day counts. A day without a usable close is still the match.
     """
-    closes = quotes.select("ticker", "quote_date", "quote_id", nan_to_null(F.col("close_price")).alias("close_price"))
-    return asof_matches(
-        filings,
-        closes,
-        lookups,
-        key="ticker",
-        event_date="publication_date",
-        series_date="quote_date",
-        sequence="quote_id",
-    )
+    closes = quotes.selectExpr("ticker", "quote_date", "quote_id", "nanvl(close_price, NULL) AS close_price")
+    return QUOTE_JOIN.matches(filings, closes, lookups)
 
 
 def with_quotes(filings: DataFrame, quotes: DataFrame, lookups: Sequence[Lookup] = LOOKUPS) -> DataFrame:
     """Every filing with the structs of `quote_matches`."""
-    return attach_per_event(filings, quote_matches(filings, quotes, lookups), EVENT_KEY)
+    return QUOTE_JOIN.attach(filings, quote_matches(filings, quotes, lookups))
 
 
 def matched_closes() -> list[Column]:
     """The five `CLOSES` of rows that hold the structs of `quote_matches`."""
-    return [F.col(f"{lookup.name}.close_price").alias(close) for lookup, close in zip(LOOKUPS, CLOSES)]
+    return [F.expr(f"{lookup.name}.close_price AS {close}") for lookup, close in zip(LOOKUPS, CLOSES)]
 
 
 def with_closes(filings: DataFrame, quotes: DataFrame) -> DataFrame:
     """Every filing with its five `CLOSES`. Only tickers and dates take part in the search."""
-    return attach_per_event(filings, quote_matches(filings, quotes).select(*EVENT_KEY, *matched_closes()), EVENT_KEY)
-
-
-def horizon_ratio(horizon: int) -> Column:
-    """The close at `horizon` relative to the one before publication."""
-    return price_ratio(F.col(f"close_day_after_{horizon}"), F.col("close_day_before"))
+    return QUOTE_JOIN.attach(filings, quote_matches(filings, quotes).select(*EVENT_KEY, *matched_closes()))
 
 
 def with_targets(closes: DataFrame, band: float = FLAT_BAND, unknown: int | None = 0) -> DataFrame:
@@ -63,12 +52,12 @@ def with_targets(closes: DataFrame, band: float = FLAT_BAND, unknown: int | None
 
     A move that can't be measured for another reason gets `unknown`: by default it counts as "not up".
     """
-    fallback = F.when(F.col("close_day_before").isNotNull(), F.lit(unknown).cast("int"))
-    ratios = [horizon_ratio(horizon) for horizon in HORIZONS]
-    labels = [*map(direction, ratios), *(banded_direction(ratio, band) for ratio in ratios)]
-    return closes.withColumns({name: F.coalesce(label, fallback) for name, label in zip(TARGETS, labels)})
+    before, *later = CLOSES
+    labels = [direction(before, after) for after in later] + [banded_direction(before, after, band) for after in later]
+    fallback = F.when(F.isnotnull(before), unknown)
+    return closes.withColumns({name: F.nvl(label, fallback) for name, label in zip(TARGETS, labels)})
 
 
 def priced(filings: DataFrame, quotes: DataFrame) -> DataFrame:
     """The filings that have a close before publication, with closes and targets."""
-    return with_targets(with_closes(filings, quotes).dropna(subset=["close_day_before"]))
+    return with_targets(with_closes(filings, quotes).where("close_day_before IS NOT NULL"))

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 BROADCAST_LIMIT_SETTING = "spark.filingwake.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 FIELD_BYTES = 8
+WORD_ENTRY_BYTES = 128
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -27,13 +28,20 @@ def measure_bytes(rows: DataFrame, widened_to: StructType | None = None) -> int:
 
     With `widened_to`, the size that the same rows will have once fixed-width columns are added.
     """
-    size = F.lit(fixed_bytes(widened_to or rows.schema))
+    sizes = [str(fixed_bytes(widened_to or rows.schema))]
     for field in rows.schema:
         if isinstance(field.dataType, StringType):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
+            sizes.append(f"nvl(octet_length({field.name}), 0)")
         elif isinstance(field.dataType, ArrayType):
-            size += F.coalesce(F.array_size(field.name), F.lit(0)) * FIELD_BYTES
-    return rows.agg(F.sum(size)).collect()[0][0] or 0
+            sizes.append(f"nvl(array_size({field.name}), 0) * {FIELD_BYTES}")
+    return rows.selectExpr(f"nvl(sum({' + '.join(sizes)}), 0)").collect()[0][0]
+
+
+def collect_if_small(words: DataFrame) -> pa.Table | None:
+    """A table of words and a few values each, if it is small enough to travel with every task."""
+    most_rows = broadcast_limit(words.sparkSession) // WORD_ENTRY_BYTES
+    table = words.limit(most_rows + 1).toArrow()
+    return table if table.num_rows <= most_rows and table.nbytes <= most_rows * WORD_ENTRY_BYTES else None
 
 
 def attach(

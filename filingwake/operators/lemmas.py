@@ -24,21 +24,19 @@ def lemma_table(lexicon: DataFrame) -> DataFrame:
     irregular form is not also read as a regular plural. Spelling out each noun's forms, rather than
     reducing each word of the corpus, bounds the table by the lexicon.
     """
-    noun = F.col("noun")
-    plurals = [
-        F.when(noun.endswith(singular), F.concat(F.left(noun, F.length(noun) - len(singular)), F.lit(plural)))
+    plurals = ", ".join(
+        f"if(endswith(noun, '{singular}'), left(noun, length(noun) - {len(singular)}) || '{plural}', NULL)"
         for plural, singular in PLURAL_ENDINGS.items()
-    ]
-    forms = lexicon.select(noun, F.posexplode(F.array("irregular_form", noun, *plurals)).alias("form", "word"))
-    is_irregular, is_plural = F.col("form") == 0, F.col("form") > 1
-    candidate = F.struct(F.length(noun), noun)
-    best = F.when(F.bool_or(is_irregular), F.min(F.when(~is_plural, candidate))).otherwise(F.min(candidate))
-    return forms.groupBy("word").agg(best["noun"].alias("lemma")).where(F.col("lemma") != F.col("word"))
+    )
+    forms = lexicon.selectExpr("noun", f"posexplode(array(irregular_form, noun, {plurals})) AS (form, word)")
+    is_irregular, is_regular, candidate = "form = 0", "form > 1", "struct(length(noun), noun)"
+    best = f"if(bool_or({is_irregular}), min({candidate}) FILTER (WHERE NOT {is_regular}), min({candidate}))"
+    return forms.where("word IS NOT NULL").groupBy("word").agg(F.expr(f"{best}.noun AS lemma")).where("lemma != word")
 
 
 def word_replacements(stop_words: DataFrame, lexicon: DataFrame | None = None) -> DataFrame:
-    """One row per `word` that cleaning changes: its `token` is its lemma, or null for a stop word."""
-    changes = stop_words.select("word", F.lit(None).cast("string").alias("lemma"))
-    if lexicon is not None:
-        changes = changes.unionByName(lemma_table(lexicon))
-    return changes.groupBy("word").agg(F.when(F.bool_and(F.isnotnull("lemma")), F.min("lemma")).alias("token"))
+    """Each `word` that cleaning changes and its `token`: null for a stop word, else its lemma. Rows may repeat."""
+    dropped = stop_words.selectExpr("word", "string(NULL) AS token")
+    if lexicon is None:
+        return dropped
+    return dropped.union(lemma_table(lexicon).join(stop_words, "word", "left_anti"))

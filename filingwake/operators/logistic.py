@@ -4,14 +4,18 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Every iteration is a Spark job, so a small training set is gathered into few tasks of about this many values.
-VALUES_PER_TASK = 4_000_000
+# Every iteration is a Spark job, so the training set is gathered into tasks that are worth starting.
+MIN_VALUES_PER_TASK = 1_000_000
+MAX_VALUES_PER_TASK = 10_000_000
 
-TOLERANCE = 1e-8
+TOLERANCE = 1e-7
+
+BALLAST_WEIGHT = 1e-30
+BALLAST_VALUE = 1e16
 
 
 @dataclass(frozen=True)
@@ -37,23 +41,32 @@ class Classifier:
     @classmethod
     def fit(cls, train: DataFrame, objective: Objective) -> "Classifier":
         """Fit to rows with an integer `label` and a vector `features`, which are read several times."""
-        stored_values = F.size(F.unwrap_udt("features")["values"])
-        sizes = sorted(train.groupBy("label").agg(F.count("*"), F.sum(stored_values + 1)).collect())
-        classes = tuple(label for label, _, _ in sizes)
+        stored = train.select("label", F.unwrap_udt("features").alias("vector"))
+        classes, rows, values, width = stored.selectExpr(
+            "sort_array(collect_set(label))",
+            "count(*)",
+            "sum(size(vector.values) + 1)",
+            "max(nvl(vector.size, size(vector.values)))",
+        ).first()
         if len(classes) < 2:
-            return cls(classes, None)
-        rows, values = sum(size[1] for size in sizes), sum(size[2] for size in sizes)
+            return cls(tuple(classes), None)
+        # Spark averages the loss over the rows instead of summing it.
+        penalty = 1 / (objective.loss_weight * rows)
         estimator = LogisticRegression(
             family="multinomial" if objective.multinomial else "binomial",
-            # Spark averages the loss over the rows instead of summing it.
-            regParam=1 / (objective.loss_weight * rows),
+            regParam=penalty,
             elasticNetParam=float(objective.l1),
             standardization=False,
             maxIter=objective.max_iterations,
             tol=TOLERANCE,
+            weightCol="weight",
         )
-        indexed = train.select((F.array_position(F.lit(list(classes)), F.col("label")) - 1).alias("label"), "features")
-        return cls(classes, estimator.fit(indexed.coalesce(math.ceil(values / VALUES_PER_TASK))))
+        index = F.array_position(F.lit(classes), F.col("label")) - 1
+        examples = train.select(index.alias("label"), F.lit(1.0).alias("weight"), "features")
+        examples = examples.union(_ballast(train.sparkSession, width))
+        cores = train.sparkSession.sparkContext.defaultParallelism
+        tasks = max(min(math.ceil(values / MIN_VALUES_PER_TASK), cores), math.ceil(values / MAX_VALUES_PER_TASK))
+        return cls(tuple(classes), estimator.fit(examples.coalesce(tasks)))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Replace `features` by `chances`, a map from class to probability, and the likeliest class as
@@ -71,3 +84,14 @@ class Classifier:
 def chance_of(label: int) -> Column:
     """A class's probability in the rows of `Classifier.predict`; 0 for one that training never saw."""
     return F.when(F.isnotnull("chances"), F.coalesce(F.try_element_at("chances", F.lit(label)), F.lit(0.0)))
+
+
+def _ballast(spark: SparkSession, width: int) -> DataFrame:
+    """One all but weightless example that gives every feature a minimum variance.
+
+    Whatever `standardization` says, Spark's solver divides each feature by its standard deviation,
+    which for rare terms is tiny and makes the penalty badly conditioned. This example moves the
+    minimum by less than rounding does, and cuts the iterations to between a half and a quarter.
+    """
+    features = array_to_vector(F.array_repeat(F.col("id") + BALLAST_VALUE, width))
+    return spark.range(1, numPartitions=1).select("id", F.lit(BALLAST_WEIGHT), features)

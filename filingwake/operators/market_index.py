@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from filingwake.functions.targets import price_ratio
+from filingwake.functions.targets import price_return
 from filingwake.operators.dedupe import first_per_key
 from filingwake.operators.event_study import AFTER, BEFORE, with_quotes
 from filingwake.operators.joins import attach, measure_bytes
@@ -44,7 +44,7 @@ def against_index(filings: DataFrame, quotes: DataFrame, index: DataFrame, horiz
     labels = []
     for horizon in horizons:
         after = AFTER[horizon].name
-        stock = price_ratio(F.col(f"{after}.close_price"), F.col("before.close_price"))
-        excess = stock - F.exp(F.col(f"level_{after}") - F.col("level_before"))
+        stock = price_return("before.close_price", f"{after}.close_price")
+        excess = stock - F.expm1(F.col(f"level_{after}") - F.col("level_before"))
         labels += [excess.alias(f"excess_return_{horizon}"), (excess > 0).cast("int").alias(f"target_{horizon}_index")]
     return rows.select(*filings.columns, *labels)

@@ -31,12 +31,12 @@ class NetworkEncoder:
     batch_size: int = BATCH_SIZE
     include_padding: bool = False
 
-    def embed(self, documents: DataFrame, text: str) -> DataFrame:
+    def embed(self, documents: DataFrame) -> DataFrame:
         """See `Encoder`. Each Python worker loads the network once and feeds it `batch_size` texts at a time."""
         result_type = StructType.fromDDL("token_count int, embedding array<double>")
         infer = predict_batch_udf(self._load, return_type=result_type, batch_size=self.batch_size)
-        key = [name for name in documents.columns if name != text]
-        return documents.select(*key, infer(F.coalesce(text, F.lit(""))).alias("pooled")).select(*key, "pooled.*")
+        key = documents.drop("text").columns
+        return documents.select(*key, infer(F.coalesce("text", F.lit(""))).alias("pooled")).select(*key, "pooled.*")
 
     def _load(self) -> Callable[[np.ndarray], dict[str, np.ndarray]]:
         import onnxruntime

@@ -1,79 +1,124 @@
-"""Bag-of-words and TF-IDF features as tables of document, term and value.
-
-The vocabulary stays a table that is joined, so its size is not limited by any one machine.
-"""
+"""Bag-of-words and TF-IDF features, with a vocabulary that only the training documents shape."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from filingwake.functions.text import feature_words
-from filingwake.functions.vectors import sparse_vector
-from filingwake.operators.joins import attach
+from filingwake.operators.corpus import Corpus
+from filingwake.operators.joins import collect_if_small
+from filingwake.operators.lemmas import word_replacements
 from filingwake.operators.ranking import number_rows
+from filingwake.operators.tokens import Tokens
+from filingwake.scratch import checkpoint_columns
 
 # A term enters the vocabulary when at least this many training documents hold it.
 MIN_DOCUMENTS = 5
 
 
-def count_terms(documents: DataFrame, text: str, stop_words: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """One row per document and `term`, with its `term_count`; all other columns identify the document.
-
-    A term is a run of as many words as one of `sizes`, taken after the stop words are dropped.
-    The texts are shuffled once, before they are split; the window and the count reuse that.
-    """
-    key = [name for name in documents.columns if name != text]
-    words = documents.repartition(*key).select(*key, F.posexplode(feature_words(F.col(text))).alias("place", "word"))
-    in_order = Window.partitionBy(*key).orderBy("place")
-    runs = [F.col("word")]
-    for distance in range(1, max(sizes)):
-        runs.append(F.concat(runs[-1], F.lit(" "), F.lead("word", distance).over(in_order)))
-    terms = words.join(stop_words, "word", "left_anti").select(*key, F.array([runs[size - 1] for size in sizes]).alias("terms"))
-    counts = terms.select(*key, F.explode("terms").alias("term")).where(F.isnotnull("term")).groupBy(*key, "term")
-    return counts.agg(F.count("*").cast("int").alias("term_count"))
-
-
-def document_frequencies(train_counts: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """Each `term` that is common enough in the training documents, with the number of `train_filings` holding it."""
-    frequencies = train_counts.groupBy("term").agg(F.count("*").alias("train_filings"))
-    return frequencies.where(F.col("train_filings") >= min_documents)
-
+@dataclass(frozen=True)
+class TermFeatures:
+    """Terms are runs of as many words as one of `sizes`, valued by their counts or by unit-length TF-IDF."""
 
-def with_idf(frequencies: DataFrame, train_documents: int) -> DataFrame:
-    """Add the smoothed `idf`, ln((1 + n) / (1 + df)) + 1. Spark ML's IDF lacks the last term."""
-    return frequencies.withColumn("idf", F.log((1 + train_documents) / (1 + F.col("train_filings"))) + 1)
+    sizes: tuple[int, ...]
+    tfidf: bool
 
 
-def with_tfidf(counts: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add `weight`: term_count times idf, scaled so that each document has unit length."""
-    product = F.col("term_count") * F.col("idf")
-    return counts.withColumn("weight", product / F.sqrt(F.sum(product * product).over(Window.partitionBy(*key))))
+def term_corpus(documents: DataFrame, stop_words: DataFrame) -> Corpus:
+    """The words of each document's `text` without the stop words. The other columns identify the document."""
+    key = documents.drop("text").columns
+    return Corpus.from_prose(documents, "text").replacing(word_replacements(stop_words), key)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """`terms` has term, train_filings, idf and the term's `position` in a vector, from 0 to `size` - 1."""
+    """`terms` has term, train_filings, idf and the term's `position` in a vector, from 0 to `size` - 1.
+
+    It is a table, so no single machine limits its size.
+    """
 
+    features: TermFeatures
     terms: DataFrame
     size: int
+    train_documents: int
 
     @classmethod
-    def learn(cls, train_counts: DataFrame, train_documents: int) -> "Vocabulary":
-        """The vocabulary of the `count_terms` of the training documents."""
-        return cls(*number_rows(with_idf(document_frequencies(train_counts), train_documents), "position"))
-
-    def vectorize(self, documents: DataFrame, counts: DataFrame, tfidf: bool) -> DataFrame:
-        """Add `known_terms` and a sparse vector `features` to the documents, given their `count_terms`.
-
-        A document without any known term gets a vector of zeros.
+    def learn(cls, train: Corpus, features: TermFeatures, min_documents: int = MIN_DOCUMENTS) -> "Vocabulary":
+        """The common terms of a `term_corpus`. Their idf is ln((1 + n) / (1 + df)) + 1; Spark ML's lacks the + 1."""
+        documents = train.documents.count()
+        common = train.ngram_statistics([], features.sizes).where(f"documents >= {min_documents}")
+        terms = common.selectExpr(
+            "ngram AS term", "documents AS train_filings", f"ln({1 + documents} / (1 + documents)) + 1 AS idf"
+        )
+        return cls(features, *number_rows(terms, "position"), documents)
+
+    def matrix(self, corpus: Corpus) -> DataFrame:
+        """One row per document and known `term`, with idf and weight, or with term_count and train_filings."""
+        looked_up, shown = ("idf", "idf, weight") if self.features.tfidf else ("train_filings", "term_count, train_filings")
+        rows = self._weighted_terms(corpus, ["term", looked_up])
+        return rows.selectExpr(*_key(corpus), f"inline(arrays_zip(term, {shown}))")
+
+    def vectors(self, corpus: Corpus) -> DataFrame:
+        """A saved table of the documents, each with its number of `known_terms` and the sparse vector `features`."""
+        rows = self._weighted_terms(corpus, ["position", "idf"])
+        stored = rows.selectExpr(
+            *_key(corpus),
+            "size(position) AS known_terms",
+            f"""struct(0Y AS type, {max(self.size, 1)} AS size, CAST(position AS array<int>) AS indices,
+                       CAST(weight AS array<double>) AS `values`) AS features""",
+        )
+        # No expression makes a sparse vector, but Parquet reads the stored form above as one.
+        return checkpoint_columns(stored, stored.schema[:-1].add("features", VectorUDT()))
+
+    def _weighted_terms(self, corpus: Corpus, columns: Sequence[str]) -> DataFrame:
+        """Per document, arrays over its known terms by position: term_count, weight and the vocabulary's `columns`.
+
+        A vocabulary within the broadcast limit travels with the tasks and nothing is shuffled; a larger one is joined.
         """
-        key = documents.columns
-        known = attach(counts, self.terms.select("term", "position", "idf"), ["term"])
-        cells = known.unionByName(documents, allowMissingColumns=True)
-        cells = with_tfidf(cells, key) if tfidf else cells.withColumn("weight", F.col("term_count").cast("double"))
-        entry = F.when(F.isnotnull("position"), F.struct("position", "weight"))
-        rows = cells.groupBy(*key).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        features = sparse_vector(max(self.size, 1), F.col("entries.position"), F.col("entries.weight"))
-        return rows.select(*key, F.size("entries").alias("known_terms"), features.alias("features"))
+        table = collect_if_small(self.terms)
+        rows = self._joined(corpus, columns) if table is None else self._looked_up(corpus, columns, table)
+        if not self.features.tfidf:
+            return rows.selectExpr("*", "term_count AS weight")
+        products = rows.selectExpr("*", "zip_with(term_count, idf, (count, rarity) -> count * rarity) AS product")
+        scaled = "squares -> transform(product, value -> value / sqrt(squares))"
+        return products.selectExpr("*", f"aggregate(product, 0D, (sum, value) -> sum + value * value, {scaled}) AS weight")
+
+    def _looked_up(self, corpus: Corpus, columns: Sequence[str], table: pa.Table) -> DataFrame:
+        sizes, table = self.features.sizes, table.sort_by("position")
+        fields = [StructField("term_count", IntegerType()), *(self.terms.schema[name] for name in columns)]
+
+        def look_up(tokens: Tokens) -> pa.Array:
+            cells = []
+            for grams in map(tokens.ngrams, sizes):
+                position = pc.index_in(grams.words, table["term"]).fill_null(-1).to_numpy()[grams.codes]
+                document = np.repeat(np.arange(len(grams.offsets) - 1), np.diff(grams.offsets))
+                cells.append((document * len(table) + position)[position >= 0])
+            cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+            document, position = np.divmod(cells, len(table))
+            offsets = np.searchsorted(document, np.arange(len(tokens.offsets))).astype(np.int32)
+            values = [counts.astype(np.int32), *(table[name].take(position).combine_chunks() for name in columns)]
+            lists = [pa.ListArray.from_arrays(offsets, value) for value in values]
+            return pa.StructArray.from_arrays(lists, ["term_count", *columns])
+
+        found = corpus.per_document(look_up, StructType([StructField(f.name, ArrayType(f.dataType)) for f in fields]))
+        return corpus.documents.withColumn("found", found).select(*_key(corpus), "found.*")
+
+    def _joined(self, corpus: Corpus, columns: Sequence[str]) -> DataFrame:
+        key = _key(corpus)
+        counts = corpus.partial_ngram_counts(key, self.features.sizes)
+        known = counts.selectExpr(*key, "ngram AS term", "int(occurrences) AS term_count").join(self.terms, "term")
+        # The added rows keep the documents that have no known term.
+        cells = known.unionByName(corpus.documents.select(key), allowMissingColumns=True)
+        entry = F.when(F.isnotnull("term"), F.struct(F.col("position").alias("order"), "term_count", *columns))
+        rows = cells.groupBy(key).agg(F.sort_array(F.collect_list(entry)).alias("found"))
+        return rows.select(*key, *[f"found.{name}" for name in ("term_count", *columns)])
+
+
+def _key(corpus: Corpus) -> list[str]:
+    return [name for name in corpus.documents.columns if name not in ("text", corpus.column)]

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingwake.operators.logistic import Classifier, Objective
-from filingwake.operators.terms import Vocabulary, count_terms
-from filingwake.scratch import checkpoint
+from filingwake.operators.terms import TermFeatures, Vocabulary, term_corpus
 from filingwake.session import run_concurrently
 
 INTERCEPT = "(intercept)"
@@ -19,23 +18,13 @@ _SETTINGS_SCHEMA = "sizes array<int>, tfidf boolean, classes array<int>, vocabul
 _VOCABULARY_SCHEMA = "term string, train_filings bigint, idf double, position bigint"
 
 
-@dataclass(frozen=True)
-class TermFeatures:
-    """Terms of as many words as one of `sizes`, valued by their counts or by TF-IDF."""
-
-    sizes: tuple[int, ...]
-    tfidf: bool
-
-
 @dataclass(frozen=True)
 class TextClassifier:
     """Everything that training learned or relied on, and that scoring needs again."""
 
-    features: TermFeatures
     stop_words: DataFrame
     vocabulary: Vocabulary
     classifier: Classifier
-    train_documents: int
 
     @classmethod
     def train(
@@ -47,35 +36,34 @@ class TextClassifier:
         several times. Their predictions have the columns of `predict`.
         """
         is_train = F.col("split") == "train"
-        train_documents = documents.where(is_train).count()
-        counts = checkpoint(count_terms(documents, "text", stop_words, features.sizes))
-        vocabulary = Vocabulary.learn(counts.where(is_train), train_documents)
-        vectors = checkpoint(vocabulary.vectorize(documents.drop("text"), counts, features.tfidf))
+        corpus = term_corpus(documents, stop_words)
+        vocabulary = Vocabulary.learn(corpus.where(is_train), features)
+        vectors = vocabulary.vectors(corpus)
         classifier = Classifier.fit(vectors.where(is_train), objective)
-        return cls(features, stop_words, vocabulary, classifier, train_documents), classifier.predict(vectors)
+        return cls(stop_words, vocabulary, classifier), classifier.predict(vectors)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TextClassifier":
         """The classifier that `save` wrote."""
         settings = spark.read.schema(_SETTINGS_SCHEMA).json(f"{path}/settings").first()
         model = LogisticRegressionModel.load(f"{path}/model") if len(settings.classes) > 1 else None
+        features = TermFeatures(tuple(settings.sizes), settings.tfidf)
+        terms = spark.read.schema(_VOCABULARY_SCHEMA).parquet(f"{path}/vocabulary")
         return cls(
-            TermFeatures(tuple(settings.sizes), settings.tfidf),
             spark.read.schema("word string").parquet(f"{path}/stop_words"),
-            Vocabulary(spark.read.schema(_VOCABULARY_SCHEMA).parquet(f"{path}/vocabulary"), settings.vocabulary_size),
+            Vocabulary(features, terms, settings.vocabulary_size, settings.train_documents),
             Classifier(tuple(settings.classes), model),
-            settings.train_documents,
         )
 
     def save(self, path: str) -> None:
         """Write the settings, stop words, vocabulary with idf, and model into the new folder `path`."""
         spark = self.stop_words.sparkSession
         settings = spark.range(1, numPartitions=1).select(
-            F.lit(list(self.features.sizes)).alias("sizes"),
-            F.lit(self.features.tfidf).alias("tfidf"),
+            F.lit(list(self.vocabulary.features.sizes)).alias("sizes"),
+            F.lit(self.vocabulary.features.tfidf).alias("tfidf"),
             F.lit(list(self.classifier.classes)).cast("array<int>").alias("classes"),
             F.lit(self.vocabulary.size).alias("vocabulary_size"),
-            F.lit(self.train_documents).alias("train_documents"),
+            F.lit(self.vocabulary.train_documents).alias("train_documents"),
         )
         writes = [
             lambda: settings.write.json(f"{path}/settings"),
@@ -88,8 +76,8 @@ class TextClassifier:
 
     def predict(self, documents: DataFrame) -> DataFrame:
         """The documents with known_terms, chances and prediction in place of their `text`."""
-        counts = count_terms(documents, "text", self.stop_words, self.features.sizes)
-        return self.classifier.predict(self.vocabulary.vectorize(documents.drop("text"), counts, self.features.tfidf))
+        corpus = term_corpus(documents, self.stop_words)
+        return self.classifier.predict(self.vocabulary.vectors(corpus))
 
     def term_weights(self) -> DataFrame:
         """term, train_filings and weight of a two-class model, with a row for the intercept; no rows without a model."""
@@ -100,6 +88,6 @@ class TextClassifier:
         values = model.coefficients.toArray()
         weights = spark.createDataFrame(pa.table({"position": np.arange(len(values)), "weight": values}))
         intercept = spark.range(1, numPartitions=1).select(
-            F.lit(INTERCEPT), F.lit(self.train_documents), F.lit(model.intercept)
+            F.lit(INTERCEPT), F.lit(self.vocabulary.train_documents), F.lit(model.intercept)
         )
         return terms.join(weights, "position").select("term", "train_filings", "weight").union(intercept)

@@ -4,6 +4,8 @@ Coding a batch once means that stop lists and lemmas are looked up per distinct
 occurrence, and that n-grams are counted as integers before any of them is spelled out.
 """
 
+import re
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _WORD_BYTES = b"abcdefghijklmnopqrstuvwxyz0123456789-"
+_PROSE_WORD = re.compile(r"\w\w+")
 _SPACE = ord(" ")
 _LOWER_OR_SPACE = bytes(byte if byte in _WORD_BYTES else _SPACE for byte in bytes(range(256)).lower())
 
@@ -30,7 +33,8 @@ class Tokens(NamedTuple):
         """The runs of a-z, 0-9 and hyphens in each lower-cased text. Null text has none."""
         data, bounds = _end_to_end(texts)
         for letter in _LOWER_TO_ASCII:
-            if letter.encode() in data:
+            # Looking for a single byte first is several times faster than for the sequence.
+            if letter.encode()[-1] in data and letter.encode() in data:
                 texts = pc.replace_substring(texts, letter, letter.lower())
                 data, bounds = _end_to_end(texts)
         data = data.translate(_LOWER_OR_SPACE)
@@ -47,10 +51,23 @@ class Tokens(NamedTuple):
     @classmethod
     def from_lists(cls, lists: pa.Array) -> "Tokens":
         """The tokens of ready lists. A null list has none."""
-        coded = lists.flatten().dictionary_encode(null_encoding="encode")
-        offsets = np.append(0, np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy()))
+        coded = lists.flatten().fill_null("").dictionary_encode()
+        offsets = _offsets([pc.list_value_length(lists).fill_null(0).to_numpy()])
         return cls(coded.dictionary.cast(pa.string()), coded.indices.to_numpy(), offsets)
 
+    @classmethod
+    def from_prose(cls, texts: pa.Array) -> "Tokens":
+        """The runs of two or more letters, numbers and underscores of any script in each lower-cased text."""
+        lists = [_PROSE_WORD.findall((text.as_py() or "").lower()) for text in texts]
+        return cls.from_lists(pa.array(lists, pa.list_(pa.string())))
+
+    @classmethod
+    def concat(cls, parts: Sequence["Tokens"]) -> "Tokens":
+        """The documents of several batches under one coding."""
+        coded = pa.chunked_array([pa.DictionaryArray.from_arrays(part.codes, part.words) for part in parts])
+        coded = coded.unify_dictionaries().combine_chunks()
+        return cls(coded.dictionary, coded.indices.to_numpy(), _offsets([np.diff(part.offsets) for part in parts]))
+
     def replace(self, replacements: pa.Table) -> "Tokens":
         """Put each listed `word`'s `token` in its place, or drop the word if that is null."""
         entry = pc.index_in(self.words, replacements["word"])
@@ -74,25 +91,35 @@ class Tokens(NamedTuple):
 
     def ngrams(self, size: int) -> "Tokens":
         """Every run of `size` tokens within a document as one token, with spaces between its parts."""
-        grams = self
+        words, codes = self.words, self.codes
         for distance in range(1, size):
-            lengths = np.maximum(np.diff(self.offsets) - distance, 0)
-            offsets = np.append(0, np.cumsum(lengths))
-            place = np.arange(offsets[-1])
-            heads = grams.codes.take(place + np.repeat(grams.offsets[:-1] - offsets[:-1], lengths))
-            tails = self.codes.take(place + np.repeat(self.offsets[:-1] - offsets[:-1] + distance, lengths))
-            coded = pa.array(heads.astype(np.int64) * len(self.words) + tails).dictionary_encode()
+            coded = pa.array(codes[:-1].astype(np.int64) * len(self.words) + self.codes[distance:]).dictionary_encode()
             head, tail = np.divmod(coded.dictionary.to_numpy(), len(self.words))
-            words = pc.binary_join_element_wise(grams.words.take(head), self.words.take(tail), " ")
-            grams = Tokens(words, coded.indices.to_numpy(), offsets)
-        return grams
-
-    def tally(self, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Owner, code and occurrences of every word of every owner, given each document's owner."""
-        cells = np.repeat(owners.astype(np.int64) * len(self.words), np.diff(self.offsets)) + self.codes
+            words = pc.binary_join_element_wise(words.take(head), self.words.take(tail), " ")
+            codes = coded.indices.to_numpy()
+        spanning = (self.offsets[:, None] - np.arange(1, size)).ravel()
+        codes = np.delete(codes, spanning[(spanning >= 0) & (spanning < len(codes))])
+        return Tokens(words, codes, _offsets([np.maximum(np.diff(self.offsets) - size + 1, 0)]))
+
+    def tally(self, owners: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Owner, code and occurrences of every word of every owner, in that order.
+
+        `owners` numbers each document's owner; by default each document is its own.
+        """
+        owners = np.arange(len(self.offsets) - 1) if owners is None else owners
+        cells = np.repeat(owners * len(self.words), np.diff(self.offsets)) + self.codes
         cells, occurrences = np.unique(cells, return_counts=True)
         return *np.divmod(cells, len(self.words)), occurrences
 
+    def distinct(self) -> "Tokens":
+        """Each document with each of its words once."""
+        document, codes, _ = self.tally()
+        return Tokens(self.words, codes, np.searchsorted(document, np.arange(len(self.offsets))))
+
+
+def _offsets(lengths: Sequence[np.ndarray]) -> np.ndarray:
+    return np.cumsum(np.concatenate([[0], *lengths]))
+
 
 def _end_to_end(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """The UTF-8 bytes of all texts, each followed by a space, and the offsets of the texts in them."""

@@ -26,10 +26,6 @@ from filingwake.sources.files import publish, publish_parquet
 
 INDEX_LABELS = ("target_1_index", "target_10_index")
 
-THREE_WAY_DIRECTION = replace(
-    models.TFIDF_UNIGRAMS, name="three_way_direction", label="target_3_p", objective=Objective(multinomial=True)
-)
-
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -70,8 +66,8 @@ class TrainingSet:
         """report_id, split, label, chances and prediction, by a model that learns from the train filings only."""
         if not model.uses_embeddings:
             return self.train_on_terms(model)[1].drop("known_terms")
-        encoder = encoder or token_vector_encoder(self.filings.sparkSession, self.data_dir, model.features)
-        embedded = encoder.embed(self.documents(model), "text")
+        encoder = encoder or token_vector_encoder(self.filings.sparkSession, self.data_dir, [model])
+        embedded = encoder.embed(self.documents(model))
         vectors = checkpoint(embedded.select("report_id", "split", "label", array_to_vector("embedding").alias("features")))
         return Classifier.fit(vectors.where(F.col("split") == "train"), model.objective).predict(vectors)
 
@@ -142,7 +138,7 @@ def classify_finance_embeddings(spark: SparkSession, data_dir: str) -> DataFrame
 
 def classify_three_way_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the price falls, stays within half a percent or rises in three days, from TF-IDF weights of words."""
-    return classify(spark, data_dir, THREE_WAY_DIRECTION)
+    return classify(spark, data_dir, models.THREE_WAY_DIRECTION)
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """The filings that the classifiers learn from, and their features."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +8,11 @@ from pyspark.sql import functions as F
 from filingwake.functions.hashing import lasting_split
 from filingwake.operators.embeddings import Encoder, TokenVectorEncoder, row_per_component, with_batch_number
 from filingwake.operators.event_study import CLOSES
-from filingwake.operators.joins import attach
 from filingwake.operators.ranking import exact_holdout
-from filingwake.operators.terms import count_terms, document_frequencies, with_idf, with_tfidf
+from filingwake.operators.terms import Vocabulary, term_corpus
 from filingwake.plans import models
 from filingwake.plans.datasets import mda_dataset, read_mda_csv
-from filingwake.plans.models import EmbeddingFeatures, Model
+from filingwake.plans.models import Model
 from filingwake.plans.prices import ANNUAL, priced_filings
 from filingwake.scratch import checkpoint, new_folder
 from filingwake.sources.catalog import read_stop_words, read_table
@@ -33,10 +31,10 @@ def complete_annual_filings(spark: SparkSession, data_dir: str, dataset: str | N
     return rows.where(F.col("mda") != "").withColumn("split", lasting_split(F.col("report_id")))
 
 
-def token_vector_encoder(spark: SparkSession, data_dir: str, features: EmbeddingFeatures) -> TokenVectorEncoder:
-    """The encoder that the token_vectors table holds for `features`."""
-    vectors = read_table(spark, data_dir, "token_vectors").where(F.col("encoder") == features.encoder)
-    return TokenVectorEncoder(vectors, features.dimensions, features.max_tokens)
+def token_vector_encoder(spark: SparkSession, data_dir: str, wanted: Sequence[Model]) -> TokenVectorEncoder:
+    """The encoders that the token_vectors table holds for the `wanted` embedding models."""
+    max_tokens = {model.features.encoder: model.features.max_tokens for model in wanted}
+    return TokenVectorEncoder(read_table(spark, data_dir, "token_vectors"), models.EMBEDDING_DIMENSIONS, max_tokens)
 
 
 def model_input_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,16 +65,9 @@ def mda_slices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_matrix(spark: SparkSession, data_dir: str, model: Model) -> DataFrame:
     """One row per filing and vocabulary term of a term model. Only train filings shape the vocabulary."""
-    key, is_train = ["report_id", "split"], F.col("split") == "train"
-    slices = complete_annual_filings(spark, data_dir).select(*key, model.text().alias("text"))
-    documents = checkpoint(slices.where(F.col("text") != ""))
-    stop_words = read_stop_words(spark, data_dir, "model")
-    counts = checkpoint(count_terms(documents, "text", stop_words, model.features.sizes))
-    vocabulary = checkpoint(document_frequencies(counts.where(is_train)))
-    known = attach(counts, vocabulary, ["term"])
-    if not model.features.tfidf:
-        return known.select(*key, "term", "term_count", "train_filings")
-    return with_tfidf(with_idf(known, documents.where(is_train).count()), key).select(*key, "term", "idf", "weight")
+    slices = complete_annual_filings(spark, data_dir).select("report_id", "split", model.text().alias("text"))
+    corpus = term_corpus(checkpoint(slices.where("text != ''")), read_stop_words(spark, data_dir, "model"))
+    return Vocabulary.learn(corpus.where(F.col("split") == "train"), model.features).matrix(corpus)
 
 
 def bow_unigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,24 +102,19 @@ def tfidf_up_to_trigram_weights(spark: SparkSession, data_dir: str) -> DataFrame
 
 def mean_pooled_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each filing's slice as the mean of its token vectors, one row per encoder and component."""
-    filings = _embedding_slices(spark, data_dir)
-    parts = [
-        token_vector_encoder(spark, data_dir, model.features).embed(filings.select("report_id", model.name), model.name)
-        for model in models.EMBEDDING_MODELS
-    ]
-    return _per_encoder(parts, ["token_count"])
+    encoder = token_vector_encoder(spark, data_dir, models.EMBEDDING_MODELS)
+    embedded = encoder.embed(_embedding_slices(spark, data_dir).select("report_id", F.inline("slices")))
+    return row_per_component(embedded).select("report_id", "encoder", "component", "token_count", "mean_value")
 
 
 def padded_batch_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legacy embeddings: means over batches of 80 filings in publication order, padding included."""
-    filings = with_batch_number(_embedding_slices(spark, data_dir), ["publication_date", "report_id"])
-    parts = [
-        token_vector_encoder(spark, data_dir, model.features).embed_padded(
-            filings.select("report_id", "batch_number", model.name), model.name, "batch_number"
-        )
-        for model in models.EMBEDDING_MODELS
-    ]
-    return _per_encoder(parts, ["batch_number", "padded_length"])
+    encoder = token_vector_encoder(spark, data_dir, models.EMBEDDING_MODELS)
+    filings = with_batch_number(checkpoint(_embedding_slices(spark, data_dir)), ["publication_date", "report_id"])
+    embedded = encoder.embed_padded(filings.select("report_id", "batch_number", F.inline("slices")), "batch_number")
+    return row_per_component(embedded).select(
+        "report_id", "encoder", "component", "batch_number", "padded_length", "mean_value"
+    )
 
 
 def embed_discussions(
@@ -141,17 +127,13 @@ def embed_discussions(
     """Write each complete annual filing's embedding of a model's slice, made by any encoder."""
     slices = complete_annual_filings(spark, data_dir).select("report_id", "split", model.text().alias("text"))
     path = f"{output_dir or new_folder(spark, 'embeddings')}/{model.name}_vectors"
-    return publish_parquet(encoder.embed(slices, "text"), path)
+    return publish_parquet(encoder.embed(slices), path)
 
 
 def _embedding_slices(spark: SparkSession, data_dir: str) -> DataFrame:
-    slices = [model.text().alias(model.name) for model in models.EMBEDDING_MODELS]
-    return checkpoint(complete_annual_filings(spark, data_dir).select("report_id", "publication_date", *slices))
-
-
-def _per_encoder(parts: Sequence[DataFrame], details: Sequence[str]) -> DataFrame:
-    named = [
-        part.withColumn("encoder", F.lit(model.features.encoder)) for part, model in zip(parts, models.EMBEDDING_MODELS)
+    slices = [
+        F.struct(F.lit(model.features.encoder).alias("encoder"), model.text().alias("text"))
+        for model in models.EMBEDDING_MODELS
     ]
-    rows = row_per_component(reduce(DataFrame.unionByName, named))
-    return rows.select("report_id", "encoder", "component", *details, "mean_value")
+    filings = complete_annual_filings(spark, data_dir)
+    return filings.select("report_id", "publication_date", F.array(slices).alias("slices"))

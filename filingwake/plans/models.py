@@ -1,13 +1,15 @@
 """The nine classifiers of the study: which stretch of the management discussion each reads, and how."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from filingwake.functions.text import slice_text
 from filingwake.operators.logistic import Objective
-from filingwake.operators.text_classifier import TermFeatures
+from filingwake.operators.terms import TermFeatures
+
+EMBEDDING_DIMENSIONS = 16
 
 
 @dataclass(frozen=True)
@@ -16,7 +18,6 @@ class EmbeddingFeatures:
 
     encoder: str
     max_tokens: int
-    dimensions: int = 16
 
 
 @dataclass(frozen=True)
@@ -67,3 +68,8 @@ FINANCE_EMBEDDINGS = Model(
 TERM_MODELS = (BOW_UNIGRAMS, BOW_BIGRAMS, BOW_TRIGRAMS, TFIDF_UNIGRAMS, TFIDF_UP_TO_BIGRAMS, TFIDF_UP_TO_TRIGRAMS)
 EMBEDDING_MODELS = (GENERAL_EMBEDDINGS, GENERATIVE_EMBEDDINGS_L1, FINANCE_EMBEDDINGS)
 MODELS = (*TERM_MODELS, *EMBEDDING_MODELS)
+
+# The TF-IDF word model once more, with "no change" as a class of its own.
+THREE_WAY_DIRECTION = replace(
+    TFIDF_UNIGRAMS, name="three_way_direction", label="target_3_p", objective=Objective(multinomial=True)
+)

@@ -1,23 +1,13 @@
 """Prices around each filing's publication, and the labels made from them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingwake.functions.targets import banded_direction, direction
+from filingwake.functions.targets import banded_direction, direction, price_return
 from filingwake.operators.asof import Lookup
-from filingwake.operators.event_study import (
-    AFTER,
-    BEFORE,
-    CLOSES,
-    HORIZONS,
-    TARGETS,
-    horizon_ratio,
-    priced,
-    with_closes,
-    with_quotes,
-)
+from filingwake.operators.event_study import AFTER, BEFORE, CLOSES, HORIZONS, TARGETS, priced, with_closes, with_quotes
 from filingwake.operators.market_index import against_index, equal_weight_index
 from filingwake.sources.catalog import read_table
 
@@ -55,7 +45,7 @@ def close_before_publication(spark: SparkSession, data_dir: str) -> DataFrame:
 def closes_after_publication(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each filing's first quote strictly after each horizon, with the day actually used."""
     matched = with_quotes(*_reports_and_quotes(spark, data_dir), list(AFTER.values()))
-    return _row_per_horizon(matched, quote=lambda horizon: F.col(AFTER[horizon].name)).select(
+    return _row_per_horizon(matched, quote="after_{}").select(
         "report_id",
         "horizon",
         "quote.quote_id",
@@ -69,11 +59,7 @@ def closes_on_or_after_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each filing's quote on the horizon day or the next trading day, and whether the strict rule differs."""
     inclusive = {horizon: Lookup(f"from_{horizon}", True, horizon, allow_exact=True) for horizon in HORIZONS}
     matched = with_quotes(*_reports_and_quotes(spark, data_dir), [*inclusive.values(), *AFTER.values()])
-    rows = _row_per_horizon(
-        matched,
-        quote=lambda horizon: F.col(inclusive[horizon].name),
-        strict_date=lambda horizon: F.col(AFTER[horizon].name)["quote_date"],
-    )
+    rows = _row_per_horizon(matched, quote="from_{}", strict_date="after_{}.quote_date")
     differs = ~F.col("quote.quote_date").eqNullSafe(F.col("strict_date"))
     return rows.select(
         "report_id", "horizon", "quote.quote_date", "quote.close_price", differs.alias("differs_from_strict")
@@ -87,13 +73,13 @@ def direction_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def horizon_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each priced filing's return per horizon. Unlike the targets, labels stay null where a price is missing."""
-    ratio = F.col("ratio")
-    return _row_per_horizon(priced_filings(spark, data_dir), ratio=horizon_ratio).select(
+    closes = ("close_day_before", "later_close")
+    return _row_per_horizon(priced_filings(spark, data_dir), later_close="close_day_after_{}").select(
         "report_id",
         "horizon",
-        (ratio - 1).alias("price_return"),
-        direction(ratio).alias("direction"),
-        banded_direction(ratio).alias("banded_direction"),
+        price_return(*closes).alias("price_return"),
+        direction(*closes).alias("direction"),
+        banded_direction(*closes).alias("banded_direction"),
     )
 
 
@@ -132,9 +118,7 @@ def _reports_and_quotes(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return read_table(spark, data_dir, "reports"), read_table(spark, data_dir, "daily_quotes")
 
 
-def _row_per_horizon(rows: DataFrame, **columns: Callable[[int], Column]) -> DataFrame:
-    entries = [
-        F.struct(F.lit(horizon).alias("horizon"), *[column(horizon).alias(name) for name, column in columns.items()])
-        for horizon in HORIZONS
-    ]
-    return rows.select("*", F.inline(F.array(*entries)))
+def _row_per_horizon(rows: DataFrame, **patterns: str) -> DataFrame:
+    """Add `horizon`, and under each keyword the column that its pattern names for that horizon."""
+    cells = ", ".join(pattern.format(horizon) for horizon in HORIZONS for pattern in ("{}", *patterns.values()))
+    return rows.selectExpr("*", f"stack({len(HORIZONS)}, {cells}) AS (horizon, {', '.join(patterns)})")

@@ -9,6 +9,7 @@ from filingwake.operators.event_study import (
     CLOSES,
     EVENT_KEY,
     LOOKUPS,
+    QUOTE_JOIN,
     TARGETS,
     matched_closes,
     quote_matches,
@@ -22,7 +23,7 @@ from filingwake.session import run_concurrently
 from filingwake.sources.catalog import read_table
 from filingwake.sources.table import Table
 
-_MATCHES = [lookup.name for lookup in LOOKUPS]
+_MATCHES = {lookup.name: lookup for lookup in LOOKUPS}
 _SCHEMA = ", ".join(
     [
         "report_id bigint, ticker string, publication_date date",
@@ -63,21 +64,19 @@ class EventStudyTable:
         number of times.
         """
         stored = self.table.read()
-        offered = [f"offered_{name}" for name in _MATCHES]
-        offers = quote_matches(stored, quotes).toDF(*EVENT_KEY, *offered).dropna("all", subset=offered)
-        best = {
-            lookup.name: lookup.nearer(F.col(lookup.name), F.col(offer), "quote_date", "quote_id")
-            for lookup, offer in zip(LOOKUPS, offered)
-        }
-        moved = sum((~match.eqNullSafe(F.col(name))).cast("int") for name, match in best.items())
-        changed = sum(
-            (~match["close_price"].eqNullSafe(F.col(close))).cast("int") for match, close in zip(best.values(), CLOSES)
+        offers = quote_matches(stored, quotes).where(" OR ".join(f"{name}.quote_id IS NOT NULL" for name in _MATCHES))
+        rivals = attach(
+            stored.withColumnsRenamed({name: f"held_{name}" for name in _MATCHES}),
+            checkpoint(offers).withColumnsRenamed({name: f"offered_{name}" for name in _MATCHES}),
+            EVENT_KEY,
         )
-        improved = attach(stored, checkpoint(offers), EVENT_KEY).where(moved > 0)
-        matches = [match.alias(name) for name, match in best.items()]
-        updates = checkpoint(
-            _with_results(improved.select("report_id", *EVENT_KEY, changed.alias("changed_closes"), *matches))
+        best = rivals.withColumns(
+            {name: QUOTE_JOIN.nearer(lookup, f"held_{name}", f"offered_{name}") for name, lookup in _MATCHES.items()}
         )
+        improved = best.where(f"{_differences('quote_id')} + {_differences('quote_date')} > 0").selectExpr(
+            "report_id", *EVENT_KEY, *_MATCHES, f"{_differences('close_price')} AS changed_closes"
+        )
+        updates = checkpoint(_with_results(improved))
         if not updates.isEmpty():
             self.table.update(updates)
         return updates.select("report_id", "changed_closes", *CLOSES, *TARGETS)
@@ -100,5 +99,9 @@ def refresh_prices_after_load(spark: SparkSession, data_dir: str, output_dir: st
     return study.absorb(loaded.read().where(F.isnotnull("response_id"))).where(F.col("changed_closes") > 0)
 
 
+def _differences(field: str) -> str:
+    return " + ".join(f"int({name}.{field} IS DISTINCT FROM held_{name}.{field})" for name in _MATCHES)
+
+
 def _with_results(matches: DataFrame) -> DataFrame:
     return with_targets(matches.select("*", *matched_closes()))

@@ -15,7 +15,7 @@ from filingwake.sources.catalog import read_stop_words, read_table
 def word_corpus(filings: DataFrame, data_dir: str) -> Corpus:
     """The filings as lower-case words without punctuation or stop words."""
     replacements = word_replacements(read_stop_words(filings.sparkSession, data_dir, "prose"))
-    return Corpus.from_text(filings, "full_content", replacements, ["report_id"])
+    return Corpus.from_text(filings, "full_content").replacing(replacements, ["report_id"])
 
 
 def lemma_corpus(
@@ -24,7 +24,7 @@ def lemma_corpus(
     """Like `word_corpus`, with each remaining word reduced to its noun lemma."""
     spark = documents.sparkSession
     stop_words, lexicon = read_stop_words(spark, data_dir, "prose"), read_table(spark, data_dir, "noun_lexicon")
-    return Corpus.from_text(documents, column, word_replacements(stop_words, lexicon), key)
+    return Corpus.from_text(documents, column).replacing(word_replacements(stop_words, lexicon), key)
 
 
 def clean_filing_text(spark: SparkSession, data_dir: str) -> DataFrame:

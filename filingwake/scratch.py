@@ -4,6 +4,7 @@ import tempfile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -32,8 +33,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_columns(rows: DataFrame) -> DataFrame:
+def checkpoint_columns(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
     """Like `checkpoint`, but as Parquet, for wide rows of which each reader wants a few columns."""
     path = new_folder(rows.sparkSession, "columns")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(read_as or rows.schema).parquet(path)

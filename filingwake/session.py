@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Spark's defaults assume short rows. Filing text is over ten times its size on disk and a single
 # row can hold a megabyte, so splits and batches have to be smaller than usual.
@@ -38,6 +38,12 @@ def apply_long_text_defaults(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan with few splits over all cores, ahead of costly work per row. A large one stays as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+
+
 def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list[Any]:
     """Submit independent Spark jobs together and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from filingwake.functions.binding import let
 from filingwake.functions.parsing import iso_date, json_object, plain_decimal, whole_number
 from filingwake.functions.text import zero_pad
+from filingwake.session import use_all_cores
 
 # The vendor's member names and the columns that they fill.
 SERIES_MEMBER = "Time Series (Daily)"
@@ -49,7 +50,7 @@ def candle_series(responses: DataFrame) -> DataFrame:
     # Quoting bare numbers keeps their spelling: the parser would turn 0.0001 into 1.0E-4.
     payload = F.regexp_replace("payload", _BARE_CANDLE_NUMBER, '$1"$2"')
     series = json_object(payload, f"struct<`{SERIES_MEMBER}`: {_MEMBERS}>")[SERIES_MEMBER]
-    parsed = _parse_once(responses, series.alias("series"))
+    parsed = _parse_once(use_all_cores(responses), series.alias("series"))
     return parsed.select("response_id", "ticker", _failure(F.isnull("series")), "series")
 
 

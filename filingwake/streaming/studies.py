@@ -43,7 +43,7 @@ def stream_class_word_counts(
 
     def count_batch(reports: DataFrame, number: int) -> None:
         filings = priced(reports.where(F.col("report_type").isin(*FORMS)), quotes)
-        counts = lemma_corpus(filings, data_dir).word_statistics(CLASS).withColumnRenamed("documents", "filings")
+        counts = lemma_corpus(filings, data_dir).ngram_statistics(CLASS, [1]).toDF(*_WORD_KEY, *_WORD_COUNTS)
         _add_once(totals, counts.where(is_alphabetic(F.col("word"))), number)
 
     stream = stream_table(spark, data_dir, "reports", schedule.files_per_batch)
