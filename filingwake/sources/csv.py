@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
@@ -59,5 +59,7 @@ def parse_list_literal(literal: Column) -> Column:
     return F.from_json(literal, "array<string>", {"allowSingleQuotes": "true"})
 
 
-def _reader(spark: SparkSession, schema: StructType | str):
-    return spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST")
+def _reader(spark: SparkSession, schema: StructType | str) -> DataFrameReader:
+    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST")
+    # Left unset, this is NUL, and the parser drops that character from fields with quotes.
+    return reader.option("charToEscapeQuoteEscaping", '"')

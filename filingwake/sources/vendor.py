@@ -41,15 +41,18 @@ MESSAGE_MEMBERS = ("Information", "Error Message")
 CIK_WIDTH = 10
 
 _MEMBERS = "map<string, string>"
+_CANDLE = f"struct<{', '.join(f'`{member}`: string' for member in CANDLE_MEMBERS)}>"
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 _BARE_CANDLE_NUMBER = rf'("(?:{"|".join(map(re.escape, CANDLE_MEMBERS))})"\s*:\s*)({_JSON_NUMBER})'
 
 
 def candle_series(responses: DataFrame) -> DataFrame:
-    """One row per response: response_id, ticker, failure and `series`, a map from day to candle JSON."""
+    """One row per response: response_id, ticker, failure and `series`, a map from day to candle."""
     # Quoting bare numbers keeps their spelling: the parser would turn 0.0001 into 1.0E-4.
     payload = F.regexp_replace("payload", _BARE_CANDLE_NUMBER, '$1"$2"')
-    series = json_object(payload, f"struct<`{SERIES_MEMBER}`: {_MEMBERS}>")[SERIES_MEMBER]
+    # A day that holds no object fails the typed reading; the lenient one gives that day a null candle.
+    lenient = F.transform_values(_series(payload, "variant"), lambda _, candle: candle.try_cast(_CANDLE))
+    series = F.coalesce(_series(payload, _CANDLE), lenient)
     parsed = _parse_once(use_all_cores(responses), series.alias("series"))
     return parsed.select("response_id", "ticker", _failure(F.isnull("series")), "series")
 
@@ -60,12 +63,11 @@ def candle_rows(responses: DataFrame) -> DataFrame:
     members = series.where(F.isnotnull("failure") | (F.size("series") > 0)).select(
         "response_id", "ticker", "failure", F.explode_outer("series").alias("day", "candle")
     )
-    fields = members.select("*", F.json_tuple("candle", *CANDLE_MEMBERS).alias(*CANDLE_MEMBERS.values()))
     values = [
-        (whole_number if name == "volume" else plain_decimal)(F.col(name)).alias(name)
-        for name in CANDLE_MEMBERS.values()
+        (whole_number if name == "volume" else plain_decimal)(F.col("candle")[member]).alias(name)
+        for member, name in CANDLE_MEMBERS.items()
     ]
-    return fields.select("response_id", "ticker", iso_date(F.col("day")).alias("quote_date"), *values, "failure")
+    return members.select("response_id", "ticker", iso_date(F.col("day")).alias("quote_date"), *values, "failure")
 
 
 def company_rows(responses: DataFrame) -> DataFrame:
@@ -84,6 +86,10 @@ def company_rows(responses: DataFrame) -> DataFrame:
     return rows.withColumn("cik", zero_pad(F.col("cik"), CIK_WIDTH))
 
 
+def _series(payload: Column, candle_type: str) -> Column:
+    return json_object(payload, f"struct<`{SERIES_MEMBER}`: map<string, {candle_type}>>")[SERIES_MEMBER]
+
+
 def _parse_once(responses: DataFrame, parsed: Column) -> DataFrame:
     """Add a column through a generator, below which the optimizer won't copy it into later filters."""
     return responses.select("*", F.inline(F.array(F.struct(parsed))))
