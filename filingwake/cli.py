@@ -86,6 +86,7 @@ QUERIES = (
     words.top_bigrams_by_class,
     words.hashed_bigram_buckets,
     words.hashed_bigram_vectors,
+    words.signed_bigram_buckets,
     words.approx_ngram_vocabulary,
     words.approx_frequent_bigrams,
     features.model_input_rows,

@@ -95,11 +95,11 @@ def _spans(folded: bytes, section: Section) -> Iterator[tuple[int, int]]:
         for pattern in (section.opening, section.closing, f"{section.opening}(.*?){section.closing}")
     )
     position = 0
-    while opened := opening.search(folded, position):
-        if closed := closing.search(folded, opened.end()):
+    while (opened := opening.search(folded, position)) and (closed := closing.search(folded, opened.start())):
+        if closed.start() >= opened.end():
             yield opened.end(), closed.start()
+        # Where the headings overlap, only the whole pattern can tell how far the opening's gaps reach.
         elif closed := whole.match(folded, opened.start()):
-            # The opening's last gap had swallowed the start of the only closing heading.
             yield closed.span(1)
         else:
             return

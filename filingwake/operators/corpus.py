@@ -79,7 +79,9 @@ class Corpus:
         partial = self.partial_ngram_counts(by, [size], min_share)
         return partial.groupBy(*by, "ngram").agg(F.sum("occurrences").alias("occurrences"))
 
-    def partial_ngram_counts(self, by: Sequence[str], sizes: Sequence[int], min_share: float | None = None) -> DataFrame:
+    def partial_ngram_counts(
+        self, by: Sequence[str], sizes: Sequence[int], min_share: float | None = None
+    ) -> DataFrame:
         """ngram_size, ngram and occurrences per group and chunk, still to be added up.
 
         With `min_share`, every group of a chunk also gets a row with a null ngram, which takes the
@@ -112,7 +114,7 @@ class Corpus:
         partial = self._per_group(by, count, "ngram string, occurrences bigint, documents bigint")
         return partial.groupBy(*by, "ngram").agg(*[F.sum(name).alias(name) for name in ("occurrences", "documents")])
 
-    def hashed_vectors(self, key: str, size: int, buckets: int = HASH_BUCKETS) -> DataFrame:
+    def hashed_vectors(self, key: Sequence[str], size: int, buckets: int = HASH_BUCKETS) -> DataFrame:
         """Each document's n-grams as a signed unit vector: bucket, signed_count and weight, without zeros.
 
         The bucket is that of `hash_bucket` and the digest's first bit is the sign, so collisions tend
@@ -131,7 +133,7 @@ class Corpus:
             norms = np.sqrt(np.bincount(owner, signed * signed))
             yield owner, bucket.astype(np.int32), signed.astype(np.int32), signed / norms[owner]
 
-        return self._per_group([key], vectors, "bucket int, signed_count int, weight double")
+        return self._per_group(key, vectors, "bucket int, signed_count int, weight double")
 
     def per_document(self, describe: Callable[[Tokens], pa.Array], result_type: DataType | str) -> Column:
         """A column for `documents`: what `describe` says about each document of a batch."""

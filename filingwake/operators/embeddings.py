@@ -37,13 +37,14 @@ class TokenVectorEncoder:
     def embed(self, documents: DataFrame) -> DataFrame:
         """See `Encoder`. Tokens are runs of ASCII letters and digits. Whatever is absent counts as zero.
 
-        The texts are shuffled once, before they are split; the window and the means reuse that.
+        Token lists are shuffled once, before they are exploded; the window and the means reuse that.
         """
+        texts = documents.withColumn("text", F.expr("replace(text, '-', ' ')"))
+        lists = texts.withColumn("tokens", Corpus.from_text(texts, "text").tokens()).drop("text")
+        lists = lists.repartition(*documents.drop("text").columns)
         if len(self.max_tokens) == 1:
-            documents = documents.withColumn("encoder", F.lit(*self.max_tokens))
-        key = documents.drop("text").columns
-        texts = documents.withColumn("text", F.expr("replace(text, '-', ' ')")).repartition(*key)
-        lists = texts.select(*key, Corpus.from_text(texts, "text").tokens().alias("tokens"))
+            lists = lists.withColumn("encoder", F.lit(*self.max_tokens))
+        key = lists.drop("tokens").columns
         tokens = lists.selectExpr(*key, "posexplode_outer(tokens) AS (place, token)")
         looked_up = attach(tokens, self.vectors, ["encoder", "token"], "left")
         so_far = Window.partitionBy(key).orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -61,3 +61,9 @@ def with_targets(closes: DataFrame, band: float = FLAT_BAND, unknown: int | None
 def priced(filings: DataFrame, quotes: DataFrame) -> DataFrame:
     """The filings that have a close before publication, with closes and targets."""
     return with_targets(with_closes(filings, quotes).where("close_day_before IS NOT NULL"))
+
+
+def row_per_horizon(rows: DataFrame, **patterns: str) -> DataFrame:
+    """One row per `horizon`, with the column that each pattern names for it under the pattern's keyword."""
+    cells = ", ".join(pattern.format(horizon) for horizon in HORIZONS for pattern in ("{}", *patterns.values()))
+    return rows.selectExpr("*", f"stack({len(HORIZONS)}, {cells}) AS (horizon, {', '.join(patterns)})")

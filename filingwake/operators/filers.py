@@ -18,7 +18,8 @@ FILING_SUFFIX = ".txt"
 def watched_ciks(companies: DataFrame, watchlist: DataFrame) -> DataFrame:
     """One row per cik of the watched companies: the greatest of its watched tickers, and their number."""
     watched = companies.select("cik", "ticker").join(watchlist.select("ticker").distinct(), "ticker", "left_semi")
-    ciks = checkpoint(watched.groupBy("cik").agg(F.max("ticker").alias("ticker"), F.count("*").alias("watched_tickers")))
+    ciks = watched.groupBy("cik").agg(F.max("ticker").alias("ticker"), F.count("*").alias("watched_tickers"))
+    ciks = checkpoint(ciks)
     if ciks.isEmpty():
         log.warning("No watched ticker has a company row, so no filing can be matched.")
     return ciks.where(F.col("cik") != "")

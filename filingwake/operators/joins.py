@@ -54,9 +54,19 @@ def attach(
     execution splits its hot keys. Pass `narrow_bytes` when a bound is known; otherwise `narrow` is
     computed one more time to measure it.
     """
-    spark = wide.sparkSession
-    may_broadcast = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    if may_broadcast and narrow_bytes is None:
-        narrow_bytes = measure_bytes(narrow)
-    fits = may_broadcast and narrow_bytes <= broadcast_limit(spark)
-    return wide.join(narrow.hint("broadcast" if fits else "shuffle_hash"), list(on), how)
+    return wide.join(narrow.hint("broadcast" if _fits(narrow, narrow_bytes) else "shuffle_hash"), list(on), how)
+
+
+def prefiltered(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """`rows`, cut down to those that match `keys` if that takes no shuffle.
+
+    It lets a small batch meet a large table without the whole table being shuffled.
+    """
+    return rows.join(keys.hint("broadcast"), keys.columns, "left_semi") if _fits(keys) else rows
+
+
+def _fits(rows: DataFrame, known_bytes: int | None = None) -> bool:
+    spark = rows.sparkSession
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    return (measure_bytes(rows) if known_bytes is None else known_bytes) <= broadcast_limit(spark)

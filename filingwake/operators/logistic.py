@@ -8,6 +8,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filingwake.scratch import checkpoint
+
 # Every iteration is a Spark job, so the training set is gathered into tasks that are worth starting.
 MIN_VALUES_PER_TASK = 1_000_000
 MAX_VALUES_PER_TASK = 10_000_000
@@ -66,7 +68,7 @@ class Classifier:
         examples = examples.union(_ballast(train.sparkSession, width))
         cores = train.sparkSession.sparkContext.defaultParallelism
         tasks = max(min(math.ceil(values / MIN_VALUES_PER_TASK), cores), math.ceil(values / MAX_VALUES_PER_TASK))
-        return cls(tuple(classes), estimator.fit(examples.coalesce(tasks)))
+        return cls(tuple(classes), estimator.fit(checkpoint(examples.coalesce(tasks))))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Replace `features` by `chances`, a map from class to probability, and the likeliest class as

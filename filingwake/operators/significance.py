@@ -81,10 +81,7 @@ def shapiro_wilk(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
         F.sum(F.when(is_inner, score * deviation)).alias("inner_product"),
     )
     weighted = sums.withColumns(
-        {
-            name: F.coalesce(F.col(f"{name}_score") / F.nullifzero("norm") + polynomial(terms, 1 / F.sqrt(n)), F.lit(0.0))
-            for name, terms in (("outer", _OUTER_WEIGHT), ("second", _SECOND_WEIGHT))
-        }
+        {"outer": _corrected("outer_score", _OUTER_WEIGHT), "second": _corrected("second_score", _SECOND_WEIGHT)}
     )
     outer, second = F.col("outer"), F.col("second")
     inner = F.sqrt((1 - 2 * outer * outer - 2 * second * second) / F.col("inner_squares"))
@@ -116,9 +113,14 @@ def _order_statistics(rows: DataFrame, by: Sequence[str], value: str) -> DataFra
     return chunks.select(*by, "n", "deviation", F.explode(ranks).alias("rank"))
 
 
+def _corrected(score: str, correction: Sequence[float]) -> Column:
+    return F.zeroifnull(F.try_divide(score, "norm") + polynomial(correction, 1 / F.sqrt("n")))
+
+
 def _shapiro_z(w: Column, n: Column) -> Column:
     gap = F.log1p(-w)
-    small = (-F.log(polynomial(_SMALL_BOUND, n) - gap) - polynomial(_SMALL_MEAN, n)) / F.exp(polynomial(_SMALL_LOG_STD, n))
+    small_gap = -F.log(polynomial(_SMALL_BOUND, n) - gap)
+    small = (small_gap - polynomial(_SMALL_MEAN, n)) / F.exp(polynomial(_SMALL_LOG_STD, n))
     large = (gap - polynomial(_LARGE_MEAN, F.log(n))) / F.exp(polynomial(_LARGE_LOG_STD, F.log(n)))
     return F.when(n <= 11, small).otherwise(large)
 

@@ -60,9 +60,11 @@ class Vocabulary:
 
     def matrix(self, corpus: Corpus) -> DataFrame:
         """One row per document and known `term`, with idf and weight, or with term_count and train_filings."""
-        looked_up, shown = ("idf", "idf, weight") if self.features.tfidf else ("train_filings", "term_count, train_filings")
-        rows = self._weighted_terms(corpus, ["term", looked_up])
-        return rows.selectExpr(*_key(corpus), f"inline(arrays_zip(term, {shown}))")
+        if self.features.tfidf:
+            rows, cells = self._weighted_terms(corpus, ["term", "idf"]), "term, idf, weight"
+        else:
+            rows, cells = self._weighted_terms(corpus, ["term", "train_filings"]), "term, term_count, train_filings"
+        return rows.selectExpr(*_key(corpus), f"inline(arrays_zip({cells}))")
 
     def vectors(self, corpus: Corpus) -> DataFrame:
         """A saved table of the documents, each with its number of `known_terms` and the sparse vector `features`."""
@@ -87,7 +89,8 @@ class Vocabulary:
             return rows.selectExpr("*", "term_count AS weight")
         products = rows.selectExpr("*", "zip_with(term_count, idf, (count, rarity) -> count * rarity) AS product")
         scaled = "squares -> transform(product, value -> value / sqrt(squares))"
-        return products.selectExpr("*", f"aggregate(product, 0D, (sum, value) -> sum + value * value, {scaled}) AS weight")
+        weights = f"aggregate(product, 0D, (squares, value) -> squares + value * value, {scaled})"
+        return products.selectExpr("*", f"{weights} AS weight")
 
     def _looked_up(self, corpus: Corpus, columns: Sequence[str], table: pa.Table) -> DataFrame:
         sizes, table = self.features.sizes, table.sort_by("position")

@@ -80,7 +80,7 @@ class TextClassifier:
         return self.classifier.predict(self.vocabulary.vectors(corpus))
 
     def term_weights(self) -> DataFrame:
-        """term, train_filings and weight of a two-class model, with a row for the intercept; no rows without a model."""
+        """term, train_filings and weight of a two-class model and of its intercept; no rows without a model."""
         terms, model = self.vocabulary.terms, self.classifier.model
         if model is None:
             return terms.select("term", "train_filings", F.lit(0.0).alias("weight")).limit(0)

@@ -8,13 +8,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from filingwake.functions.sections import MDA, section_text
 from filingwake.operators.embeddings import Encoder
 from filingwake.operators.joins import attach
-from filingwake.operators.logistic import Classifier, Objective, chance_of
+from filingwake.operators.logistic import Classifier, chance_of
 from filingwake.operators.metrics import ACCURACY, MACRO_AVERAGE, class_report
 from filingwake.operators.text_classifier import TextClassifier
 from filingwake.plans import models
+from filingwake.plans.datasets import with_mda
 from filingwake.plans.features import complete_annual_filings, token_vector_encoder
 from filingwake.plans.ingest import landed_filings
 from filingwake.plans.models import Model
@@ -43,8 +43,9 @@ class TrainingSet:
     ) -> "TrainingSet":
         """Cut the slices of the `wanted` models; see `complete_annual_filings` for `dataset`."""
         labels = sorted({model.label for model in wanted} - set(INDEX_LABELS))
-        slices = [model.text().alias(model.name) for model in wanted]
-        filings = complete_annual_filings(spark, data_dir, dataset).select("report_id", "split", *labels, *slices)
+        slices = {model.name: model.text() for model in wanted}
+        filings = complete_annual_filings(spark, data_dir, dataset, **slices)
+        filings = filings.select("report_id", "split", *labels, *slices)
         return cls(checkpoint_columns(filings) if len(wanted) > 1 else checkpoint(filings), data_dir)
 
     def documents(self, model: Model) -> DataFrame:
@@ -67,8 +68,8 @@ class TrainingSet:
         if not model.uses_embeddings:
             return self.train_on_terms(model)[1].drop("known_terms")
         encoder = encoder or token_vector_encoder(self.filings.sparkSession, self.data_dir, [model])
-        embedded = encoder.embed(self.documents(model))
-        vectors = checkpoint(embedded.select("report_id", "split", "label", array_to_vector("embedding").alias("features")))
+        embedded = encoder.embed(self.documents(model)).withColumn("features", array_to_vector("embedding"))
+        vectors = checkpoint(embedded.select("report_id", "split", "label", "features"))
         return Classifier.fit(vectors.where(F.col("split") == "train"), model.objective).predict(vectors)
 
 
@@ -227,7 +228,7 @@ def score_new_filings(
 
     def cut_slices() -> DataFrame:
         annual = landed_filings(spark, data_dir, files_dir).where(F.col("report_type") == ANNUAL)
-        slices = annual.withColumn("mda", section_text(F.col("full_content"), MDA)).select(
+        slices = with_mda(annual).select(
             "file_path", "ticker", F.coalesce(models.TFIDF_UNIGRAMS.text(), F.lit("")).alias("text")
         )
         return checkpoint(slices.withColumn("has_slice", F.col("text") != ""))

@@ -1,12 +1,12 @@
 """The training and analysis tables: priced filings with their targets and one view of their text."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingwake.functions.sections import MDA, SECTIONS, find_sections, section_text
 from filingwake.functions.text import one_line
 from filingwake.operators.event_study import CLOSES, TARGETS
-from filingwake.plans.prices import FILING_COLUMNS, FORMS, priced_filings
+from filingwake.plans.prices import FILING_COLUMNS, FORMS, priced_filings, stored_filings, with_stored_prices
 from filingwake.plans.text import lemma_corpus
 from filingwake.scratch import checkpoint, new_folder
 from filingwake.sources.csv import parse_list_literal, read_indexed_csv, with_row_index, write_csv
@@ -15,6 +15,8 @@ from filingwake.sources.files import publish_parquet
 _FILING_FIELDS = "report_id bigint, ticker string, publication_date date, report_date date, report_type string"
 _PRICE_FIELDS = ", ".join([*(f"{name} double" for name in CLOSES), *(f"{name} int" for name in TARGETS)])
 
+MDA_COLUMNS = (*FILING_COLUMNS, *CLOSES, *TARGETS, "mda")
+
 FULL_TEXT_SCHEMA = f"{_FILING_FIELDS}, full_content string, {_PRICE_FIELDS}"
 MDA_SCHEMA = f"{_FILING_FIELDS}, {_PRICE_FIELDS}, mda string"
 TOKEN_SCHEMA = f"{_FILING_FIELDS}, tokens array<string>, full_content_length int, {_PRICE_FIELDS}"
@@ -32,7 +34,7 @@ def build_full_text_dataset(spark: SparkSession, data_dir: str, output_dir: str
 
 def build_mda_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the 10-Q and 10-K training tables with only the management discussion of each filing."""
-    dataset = checkpoint(mda_dataset(priced_filings(spark, data_dir, FORMS)))
+    dataset = checkpoint(mda_dataset(spark, data_dir))
     write_form_csv(dataset, f"{output_dir or new_folder(spark, 'datasets')}/mda_dataset")
     return dataset
 
@@ -48,25 +50,29 @@ def build_token_dataset(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def build_section_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the three studied sections of every priced filing with their word counts and the targets."""
-    filings = priced_filings(spark, data_dir).withColumn("found", find_sections(F.col("full_content"), SECTIONS))
+    filings = stored_filings(spark, data_dir).withColumn("found", find_sections(F.col("full_content"), SECTIONS))
     sections = []
-    for section in SECTIONS:
-        found = F.col("found")[section.name]
-        sections += [found["text"].alias(section.name), found["words"].alias(f"{section.name}_length")]
-    dataset = filings.select(*FILING_COLUMNS, *sections, *TARGETS)
+    for name, _, _ in SECTIONS:
+        sections += [f"found.{name}.text AS {name}", f"found.{name}.words AS {name}_length"]
+    dataset = with_stored_prices(filings, data_dir).selectExpr(*FILING_COLUMNS, *sections, *TARGETS)
     return publish_parquet(dataset, f"{output_dir or new_folder(spark, 'datasets')}/section_dataset")
 
 
-def mda_dataset(filings: DataFrame, *extra: Column) -> DataFrame:
-    """Priced filings with the management discussion, null if there is none, in place of their text."""
-    mda = section_text(F.col("full_content"), MDA).alias("mda")
-    return filings.select(*FILING_COLUMNS, *CLOSES, *TARGETS, mda, *extra)
+def with_mda(filings: DataFrame) -> DataFrame:
+    """The filings with their management discussion as `mda`, null if there is none, in place of full_content."""
+    return filings.withColumn("mda", section_text(F.col("full_content"), MDA)).drop("full_content")
+
+
+def mda_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that `build_mda_dataset` writes."""
+    return with_stored_prices(with_mda(stored_filings(spark, data_dir, FORMS)), data_dir).select(*MDA_COLUMNS)
 
 
 def write_form_csv(dataset: DataFrame, path: str) -> None:
     """Write one folder of indexed CSV files per form, `form=10-K` and so on, oldest filing first."""
-    ordered = dataset.withColumn("form", F.col("report_type")).orderBy("form", "publication_date", "report_id")
-    write_csv(with_row_index(ordered), path, split_by=["form"])
+    order = ("publication_date", "report_id")
+    periods = dataset.withColumn("form", F.col("report_type")).repartitionByRange(*order)
+    write_csv(with_row_index(periods.sortWithinPartitions("form", *order)), path, split_by=["form"])
 
 
 def read_full_text_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -89,4 +95,4 @@ def read_token_csv(spark: SparkSession, path: str) -> DataFrame:
     rows = read_indexed_csv(spark, path, TOKEN_CSV_SCHEMA).withColumns(
         {"literal_chars": F.length("tokens"), "tokens": parse_list_literal(F.col("tokens"))}
     )
-    return rows.select("report_id", "report_type", "tokens", F.array_size("tokens").alias("token_count"), "literal_chars")
+    return rows.selectExpr("report_id", "report_type", "tokens", "array_size(tokens) AS token_count", "literal_chars")

@@ -70,4 +70,5 @@ def _headline(lengths: LengthStudy, tables: dict[str, DataFrame]) -> DataFrame:
         ),
     ]
     p_values = tables["length_rank_test"].select("report_type", F.col("p_value").alias("length_p_value"))
-    return reduce(lambda left, right: left.join(right, list(CLASS), "left"), per_class).join(p_values, "report_type", "left")
+    figures = reduce(lambda left, right: left.join(right, list(CLASS), "left"), per_class)
+    return figures.join(p_values, "report_type", "left")

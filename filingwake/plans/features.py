@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingwake.functions.hashing import lasting_split
@@ -11,24 +11,31 @@ from filingwake.operators.event_study import CLOSES
 from filingwake.operators.ranking import exact_holdout
 from filingwake.operators.terms import Vocabulary, term_corpus
 from filingwake.plans import models
-from filingwake.plans.datasets import mda_dataset, read_mda_csv
+from filingwake.plans.datasets import read_mda_csv, with_mda
 from filingwake.plans.models import Model
-from filingwake.plans.prices import ANNUAL, priced_filings
+from filingwake.plans.prices import ANNUAL, stored_filings, with_stored_prices
 from filingwake.scratch import checkpoint, new_folder
 from filingwake.sources.catalog import read_stop_words, read_table
 from filingwake.sources.files import publish_parquet
 
 
-def complete_annual_filings(spark: SparkSession, data_dir: str, dataset: str | None = None) -> DataFrame:
+def complete_annual_filings(
+    spark: SparkSession, data_dir: str, dataset: str | None = None, **slices: Column
+) -> DataFrame:
     """The 10-K rows of the discussion dataset that have all five closes and a discussion, with their `split`.
 
-    `dataset` is the path of CSV files from `build_mda_dataset`; without it, the rows are made from the tables.
+    In place of `mda` they have its length `mda_chars` and the given `slices` of it. `dataset` is the
+    path of CSV files from `build_mda_dataset`; without it, the rows are made from the tables.
     """
+
+    def cut(discussions: DataFrame) -> DataFrame:
+        return discussions.withColumns({"mda_chars": F.length("mda"), **slices}).drop("mda")
+
     if dataset:
-        rows = read_mda_csv(spark, dataset).where(F.col("report_type") == ANNUAL).dropna(subset=CLOSES)
+        rows = cut(read_mda_csv(spark, dataset).where(F.col("report_type") == ANNUAL))
     else:
-        rows = mda_dataset(priced_filings(spark, data_dir, [ANNUAL]).dropna(subset=CLOSES))
-    return rows.where(F.col("mda") != "").withColumn("split", lasting_split(F.col("report_id")))
+        rows = with_stored_prices(cut(with_mda(stored_filings(spark, data_dir, [ANNUAL]))), data_dir)
+    return rows.dropna(subset=CLOSES).where("mda_chars > 0").withColumn("split", lasting_split(F.col("report_id")))
 
 
 def token_vector_encoder(spark: SparkSession, data_dir: str, wanted: Sequence[Model]) -> TokenVectorEncoder:
@@ -39,8 +46,7 @@ def token_vector_encoder(spark: SparkSession, data_dir: str, wanted: Sequence[Mo
 
 def model_input_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete annual filings, each on a train or test side that no other row can change."""
-    filings = complete_annual_filings(spark, data_dir)
-    return filings.select("report_id", "split", "target_3", F.length("mda").alias("mda_chars"))
+    return complete_annual_filings(spark, data_dir).select("report_id", "split", "target_3", "mda_chars")
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,13 +65,13 @@ def mda_slices(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for model in models.MODELS
     ]
-    rows = complete_annual_filings(spark, data_dir).select("report_id", F.inline(F.array(slices)))
+    rows = complete_annual_filings(spark, data_dir, slices=F.array(slices)).select("report_id", F.inline("slices"))
     return rows.where(F.col("keeps_empty") | (F.col("slice_text") != "")).drop("keeps_empty")
 
 
 def term_matrix(spark: SparkSession, data_dir: str, model: Model) -> DataFrame:
     """One row per filing and vocabulary term of a term model. Only train filings shape the vocabulary."""
-    slices = complete_annual_filings(spark, data_dir).select("report_id", "split", model.text().alias("text"))
+    slices = complete_annual_filings(spark, data_dir, text=model.text()).select("report_id", "split", "text")
     corpus = term_corpus(checkpoint(slices.where("text != ''")), read_stop_words(spark, data_dir, "model"))
     return Vocabulary.learn(corpus.where(F.col("split") == "train"), model.features).matrix(corpus)
 
@@ -125,7 +131,7 @@ def embed_discussions(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Write each complete annual filing's embedding of a model's slice, made by any encoder."""
-    slices = complete_annual_filings(spark, data_dir).select("report_id", "split", model.text().alias("text"))
+    slices = complete_annual_filings(spark, data_dir, text=model.text()).select("report_id", "split", "text")
     path = f"{output_dir or new_folder(spark, 'embeddings')}/{model.name}_vectors"
     return publish_parquet(encoder.embed(slices), path)
 
@@ -135,5 +141,5 @@ def _embedding_slices(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(F.lit(model.features.encoder).alias("encoder"), model.text().alias("text"))
         for model in models.EMBEDDING_MODELS
     ]
-    filings = complete_annual_filings(spark, data_dir)
-    return filings.select("report_id", "publication_date", F.array(slices).alias("slices"))
+    filings = complete_annual_filings(spark, data_dir, slices=F.array(slices))
+    return filings.select("report_id", "publication_date", "slices")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from filingwake.functions.text import file_name, unix_line_ends
 from filingwake.operators.event_study import CLOSES, TARGETS, priced
 from filingwake.operators.filers import watched_ciks, watched_filings
-from filingwake.plans.datasets import mda_dataset, write_form_csv
+from filingwake.plans.datasets import MDA_COLUMNS, with_mda, write_form_csv
 from filingwake.plans.prices import FORMS
 from filingwake.plans.warehouse import Warehouse, report_rejected
 from filingwake.scratch import checkpoint, new_folder
@@ -104,8 +104,8 @@ def raw_feeds_to_dataset(
         return warehouse.load_reports(filing_files(spark, data_dir, files_dir), ciks)
 
     quotes, reports = run_concurrently(spark, [load_quotes, load_companies_and_reports])
-    filings = priced(reports.read().where(F.col("report_type").isin(*FORMS)), quotes.read())
-    dataset = checkpoint(mda_dataset(filings, F.isnotnull("file_path").alias("is_new")))
+    filings = priced(with_mda(reports.read().where(F.col("report_type").isin(*FORMS))), quotes.read())
+    dataset = checkpoint(filings.select(*MDA_COLUMNS, F.isnotnull("file_path").alias("is_new")))
     write_form_csv(dataset.drop("is_new"), f"{warehouse.folder}/mda_dataset")
     return dataset.select(*KEYS["reports"], "is_new", *CLOSES, *TARGETS, F.length("mda").alias("mda_chars"))
 
@@ -119,9 +119,9 @@ def _export_responses(rows: DataFrame, name: str, output_dir: str | None) -> Dat
     folder = output_dir or new_folder(spark, "exports")
     rows = checkpoint(rows)
     usable = rows.where(F.isnull("failure")).drop("requested_ticker", "failure")
-    failed = rows.where(F.isnotnull("failure")).select("response_id", "requested_ticker", F.col("failure").alias("reason"))
-    exported, _ = run_concurrently(
-        spark,
-        [lambda: export_dated_csv(usable, folder, name), lambda: report_rejected(failed, f"{folder}/rejected/{name}_csv")],
-    )
-    return exported
+    failed = rows.where(F.isnotnull("failure")).selectExpr("response_id", "requested_ticker", "failure AS reason")
+    writes = [
+        lambda: export_dated_csv(usable, folder, name),
+        lambda: report_rejected(failed, f"{folder}/rejected/{name}_csv"),
+    ]
+    return run_concurrently(spark, writes)[0]

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from filingwake.functions.sections import SECTIONS, find_sections
 from filingwake.operators import distributions
-from filingwake.operators.event_study import HORIZONS, TARGETS
+from filingwake.operators.event_study import TARGETS, row_per_horizon
 from filingwake.operators.ranking import top_per_group, value_for
 from filingwake.operators.significance import mann_whitney, shapiro_wilk
-from filingwake.plans.prices import ANNUAL, FILING_COLUMNS, FORMS, QUARTERLY, priced_filings
-from filingwake.plans.text import word_corpus
+from filingwake.plans.prices import ANNUAL, FILING_COLUMNS, FORMS, QUARTERLY, stored_filings, with_stored_prices
+from filingwake.plans.text import row_per_section, word_corpus
 from filingwake.sources.catalog import read_table
 
 LENGTH = "full_content_length"
@@ -40,15 +40,17 @@ class LengthStudy:
     @classmethod
     def of_stored_filings(cls, spark: SparkSession, data_dir: str, forms: tuple[str, ...] = FORMS) -> "LengthStudy":
         """Count the words of the priced filings in a data folder."""
-        corpus = word_corpus(priced_filings(spark, data_dir, forms), data_dir)
-        return cls(corpus.documents.select(*FILING_COLUMNS, *TARGETS, corpus.length().alias(LENGTH)))
+        corpus = word_corpus(stored_filings(spark, data_dir, forms), data_dir)
+        measured = corpus.documents.select(*FILING_COLUMNS, corpus.length().alias(LENGTH))
+        return cls(with_stored_prices(measured, data_dir))
 
     def summary(self, by: tuple[str, ...] = _FORM) -> DataFrame:
         return distributions.describe(self.filings, by, LENGTH).withColumnsRenamed(_LENGTH_NAMES)
 
     def yearly_quartiles(self) -> DataFrame:
         dated = self.filings.withColumn("publication_year", F.year("publication_date"))
-        estimates = distributions.describe_approximately(dated, [*_FORM, "publication_year"], LENGTH, QUARTILE_RANK_ERROR)
+        by = [*_FORM, "publication_year"]
+        estimates = distributions.describe_approximately(dated, by, LENGTH, QUARTILE_RANK_ERROR)
         return estimates.withColumnsRenamed(_LENGTH_NAMES)
 
     def histogram(self) -> DataFrame:
@@ -84,7 +86,8 @@ class LengthStudy:
         group = [*_FORM, "is_long"]
         values = self.filings.withColumn("is_long", is_long()).unpivot(group, list(TARGETS), "target", "target_value")
         counts = values.groupBy(*group, "target", "target_value").agg(F.count("*").alias("filings"))
-        return counts.withColumn("share", F.col("filings") / F.sum("filings").over(Window.partitionBy(*group, "target")))
+        total = F.sum("filings").over(Window.partitionBy(*group, "target"))
+        return counts.withColumn("share", F.col("filings") / total)
 
     def normality_test(self) -> DataFrame:
         return shapiro_wilk(self.filings, [*_FORM, "target_3"], LENGTH).withColumnsRenamed(_LENGTH_NAMES)
@@ -155,12 +158,6 @@ def length_rank_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def section_length_rank_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Mann-Whitney test of section length against price direction, for every form, section and horizon."""
     found = find_sections(F.col("full_content"), SECTIONS, ["words"])
-    lengths = [part for section in SECTIONS for part in (F.lit(section.name), F.col("found")[section.name]["words"])]
-    targets = [part for horizon in HORIZONS for part in (F.lit(horizon), F.col(f"target_{horizon}"))]
-    cases = (
-        priced_filings(spark, data_dir, FORMS)
-        .select(*_FORM, found.alias("found"), F.create_map(*targets).alias("targets"))
-        .select(*_FORM, "targets", F.explode(F.create_map(*lengths)).alias("section_name", "length"))
-        .select(*_FORM, "section_name", "length", F.explode("targets").alias("horizon", "target"))
-    )
-    return mann_whitney(cases, [*_FORM, "section_name", "horizon"], "length", "target")
+    filings = with_stored_prices(stored_filings(spark, data_dir, FORMS).withColumn("found", found), data_dir)
+    cases = row_per_horizon(row_per_section(filings, SECTIONS, "words"), target="target_{}")
+    return mann_whitney(cases, [*_FORM, "section_name", "horizon"], "words", "target")

@@ -7,7 +7,17 @@ from pyspark.sql import functions as F
 
 from filingwake.functions.targets import banded_direction, direction, price_return
 from filingwake.operators.asof import Lookup
-from filingwake.operators.event_study import AFTER, BEFORE, CLOSES, HORIZONS, TARGETS, priced, with_closes, with_quotes
+from filingwake.operators.event_study import (
+    AFTER,
+    BEFORE,
+    CLOSES,
+    HORIZONS,
+    TARGETS,
+    priced,
+    row_per_horizon,
+    with_closes,
+    with_quotes,
+)
 from filingwake.operators.market_index import against_index, equal_weight_index
 from filingwake.sources.catalog import read_table
 
@@ -18,10 +28,24 @@ FORMS = (QUARTERLY, ANNUAL)
 FILING_COLUMNS = ("report_id", "ticker", "publication_date", "report_date", "report_type")
 
 
+def stored_filings(spark: SparkSession, data_dir: str, forms: Sequence[str] | None = None) -> DataFrame:
+    """The rows of the reports table, of all or some forms."""
+    reports = read_table(spark, data_dir, "reports")
+    return reports.where(reports["report_type"].isin(*forms)) if forms else reports
+
+
+def with_stored_prices(filings: DataFrame, data_dir: str) -> DataFrame:
+    """The filings that have a close before publication, with closes and targets.
+
+    Jobs that reduce the text do so before this join, which shuffles the filings once there are too
+    many for their prices to be broadcast.
+    """
+    return priced(filings, read_table(filings.sparkSession, data_dir, "daily_quotes"))
+
+
 def priced_filings(spark: SparkSession, data_dir: str, forms: Sequence[str] | None = None) -> DataFrame:
-    """The stored filings, of all or some forms, that have a close before publication; with closes and targets."""
-    reports, quotes = _reports_and_quotes(spark, data_dir)
-    return priced(reports.where(F.col("report_type").isin(*forms)) if forms else reports, quotes)
+    """The `stored_filings` that have a close before publication, with closes and targets."""
+    return with_stored_prices(stored_filings(spark, data_dir, forms), data_dir)
 
 
 def event_study_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +69,7 @@ def close_before_publication(spark: SparkSession, data_dir: str) -> DataFrame:
 def closes_after_publication(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each filing's first quote strictly after each horizon, with the day actually used."""
     matched = with_quotes(*_reports_and_quotes(spark, data_dir), list(AFTER.values()))
-    return _row_per_horizon(matched, quote="after_{}").select(
+    return row_per_horizon(matched, quote="after_{}").select(
         "report_id",
         "horizon",
         "quote.quote_id",
@@ -59,7 +83,7 @@ def closes_on_or_after_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each filing's quote on the horizon day or the next trading day, and whether the strict rule differs."""
     inclusive = {horizon: Lookup(f"from_{horizon}", True, horizon, allow_exact=True) for horizon in HORIZONS}
     matched = with_quotes(*_reports_and_quotes(spark, data_dir), [*inclusive.values(), *AFTER.values()])
-    rows = _row_per_horizon(matched, quote="from_{}", strict_date="after_{}.quote_date")
+    rows = row_per_horizon(matched, quote="from_{}", strict_date="after_{}.quote_date")
     differs = ~F.col("quote.quote_date").eqNullSafe(F.col("strict_date"))
     return rows.select(
         "report_id", "horizon", "quote.quote_date", "quote.close_price", differs.alias("differs_from_strict")
@@ -74,7 +98,7 @@ def direction_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 def horizon_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each priced filing's return per horizon. Unlike the targets, labels stay null where a price is missing."""
     closes = ("close_day_before", "later_close")
-    return _row_per_horizon(priced_filings(spark, data_dir), later_close="close_day_after_{}").select(
+    return row_per_horizon(priced_filings(spark, data_dir), later_close="close_day_after_{}").select(
         "report_id",
         "horizon",
         price_return(*closes).alias("price_return"),
@@ -116,9 +140,3 @@ def index_relative_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _reports_and_quotes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "reports"), read_table(spark, data_dir, "daily_quotes")
-
-
-def _row_per_horizon(rows: DataFrame, **patterns: str) -> DataFrame:
-    """Add `horizon`, and under each keyword the column that its pattern names for that horizon."""
-    cells = ", ".join(pattern.format(horizon) for horizon in HORIZONS for pattern in ("{}", *patterns.values()))
-    return rows.selectExpr("*", f"stack({len(HORIZONS)}, {cells}) AS (horizon, {', '.join(patterns)})")

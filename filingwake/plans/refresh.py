@@ -16,7 +16,7 @@ from filingwake.operators.event_study import (
     with_quotes,
     with_targets,
 )
-from filingwake.operators.joins import attach
+from filingwake.operators.joins import attach, prefiltered
 from filingwake.plans.warehouse import Warehouse
 from filingwake.scratch import checkpoint, new_folder
 from filingwake.session import run_concurrently
@@ -63,7 +63,7 @@ class EventStudyTable:
         Returns them with their number of `changed_closes`. Quotes may come in any order and any
         number of times.
         """
-        stored = self.table.read()
+        stored = prefiltered(self.table.read(), quotes.select("ticker").distinct())
         offers = quote_matches(stored, quotes).where(" OR ".join(f"{name}.quote_id IS NOT NULL" for name in _MATCHES))
         rivals = attach(
             stored.withColumnsRenamed({name: f"held_{name}" for name in _MATCHES}),

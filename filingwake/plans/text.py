@@ -27,15 +27,19 @@ def lemma_corpus(
     return Corpus.from_text(documents, column).replacing(word_replacements(stop_words, lexicon), key)
 
 
+def row_per_section(filings: DataFrame, sections: Sequence[Section], field: str) -> DataFrame:
+    """One row per `section_name`, with one `field` of the result of `find_sections` in the column `found`."""
+    cells = ", ".join(f"'{section.name}', found.{section.name}.{field}" for section in sections)
+    return filings.selectExpr("*", f"stack({len(sections)}, {cells}) AS (section_name, {field})").drop("found")
+
+
 def clean_filing_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every filing's cleaned text, with its number of words after and before cleaning."""
     corpus = word_corpus(read_table(spark, data_dir, "reports"), data_dir)
     cleaned = corpus.documents.select(
         "report_id", corpus.text().alias("clean"), count_words(F.col("full_content")).alias("raw_word_count")
     )
-    return cleaned.select(
-        "report_id", F.col("clean.text").alias("clean_text"), F.col("clean.length").alias("word_count"), "raw_word_count"
-    )
+    return cleaned.selectExpr("report_id", "clean.text AS clean_text", "clean.length AS word_count", "raw_word_count")
 
 
 def noun_lemma_map(spark: SparkSession, data_dir: str) -> DataFrame:

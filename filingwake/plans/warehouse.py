@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from filingwake.functions.text import unix_line_ends
 from filingwake.operators.dedupe import absent_from, first_per_key, preceding
 from filingwake.operators.filers import watched_filings
-from filingwake.operators.joins import attach
+from filingwake.operators.joins import attach, prefiltered
 from filingwake.operators.quote_history import first_loaded
 from filingwake.operators.rules import Rules
 from filingwake.scratch import checkpoint
@@ -124,13 +124,14 @@ class Warehouse:
         table, valid = run_concurrently(self.spark, [lambda: self.table(name), screen])
         stored = table.read()
         winners = first_per_key(valid, table.key, order)
-        new = absent_from(winners, stored, table.key)
+        rivals = prefiltered(stored, valid.select(*table.key))
+        new = absent_from(winners, rivals, table.key)
         if row_id:
             last_id = stored.agg(F.max(row_id)).scalar()
             new = new.withColumn(row_id, F.coalesce(last_id, F.lit(0)) + 1 + F.monotonically_increasing_id())
         table.insert(complete(new))
         if self.revise:
-            earlier = preceding(winners, stored, table.key, order, row_id)
+            earlier = preceding(winners, rivals, table.key, order, row_id)
             if not earlier.isEmpty():
                 table.update(complete(earlier))
         return table

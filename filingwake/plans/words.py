@@ -16,9 +16,9 @@ from filingwake.operators.frequencies import (
     listed_once,
     most_frequent,
 )
-from filingwake.operators.ranking import rank_in_groups, value_for
-from filingwake.plans.prices import ANNUAL, FORMS, QUARTERLY, priced_filings
-from filingwake.plans.text import lemma_corpus
+from filingwake.operators.ranking import rank_in_groups, top_per_group, value_for
+from filingwake.plans.prices import ANNUAL, FORMS, QUARTERLY, priced_filings, stored_filings, with_stored_prices
+from filingwake.plans.text import lemma_corpus, row_per_section
 from filingwake.scratch import checkpoint
 
 # Filings are compared by form and three-day price direction.
@@ -93,12 +93,9 @@ def word_rank_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 def section_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent words of the discussion and risk factor sections per form and price direction."""
     sections = (MDA, RISK_FACTORS)
-    texts = [part for section in sections for part in (F.lit(section.name), F.col("found")[section.name]["text"])]
-    documents = (
-        priced_filings(spark, data_dir, FORMS)
-        .select("report_id", *CLASS, find_sections(F.col("full_content"), sections, ["text"]).alias("found"))
-        .select("report_id", *CLASS, F.explode(F.create_map(*texts)).alias("section_name", "text"))
-    )
+    found = find_sections(F.col("full_content"), sections, ["text"])
+    filings = with_stored_prices(stored_filings(spark, data_dir, FORMS).withColumn("found", found), data_dir)
+    documents = row_per_section(filings, sections, "text")
     group = ("report_type", "section_name", "target_3")
     corpus = lemma_corpus(documents, data_dir, "text", key=("report_id", "section_name"))
     return most_frequent(word_counts(corpus, group), group, "word", TOP_WORDS)
@@ -117,7 +114,20 @@ def hashed_bigram_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashed_bigram_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each whole filing as a signed, unit-length vector of hashed word pairs."""
-    return study_corpus(spark, data_dir).hashed_vectors("report_id", 2)
+    return study_corpus(spark, data_dir).hashed_vectors(["report_id"], 2)
+
+
+def signed_bigram_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The largest column sums of the hashed pair vectors per form and price direction.
+
+    Every filing weighs the same here, however long it is. A bucket's sign is arbitrary, so sums are
+    ranked by their size.
+    """
+    vectors = study_corpus(spark, data_dir).hashed_vectors(["report_id", *CLASS], 2)
+    sums = vectors.groupBy(*CLASS, "bucket").agg(F.sum("weight").alias("weight_sum"))
+    # Rounding keeps the order in which weights were added from deciding between equal sums.
+    size = F.round(F.abs("weight_sum"), 9)
+    return top_per_group(sums, CLASS, [size.desc(), "bucket"], TOP_BIGRAMS, "bucket_rank")
 
 
 def approx_ngram_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,6 +85,12 @@ FROM (SELECT report_id, {_BUCKET} AS bucket, sum(if(md5(bigram) < '8', 1, -1))::
       FROM ({_RUNS}) WHERE bigram IS NOT NULL GROUP BY ALL)
 WHERE signed_count <> 0"""
 
+SIGNED_BIGRAM_BUCKETS = f"""
+SELECT {_CLASS}, bucket, sum(weight) AS weight_sum,
+       row_number() OVER (PARTITION BY {_CLASS} ORDER BY round(abs(sum(weight)), 9) DESC, bucket)::INT AS bucket_rank
+FROM ({HASHED_BIGRAM_VECTORS}) JOIN ({STUDIED_FILINGS}) USING (report_id)
+GROUP BY {_CLASS}, bucket QUALIFY bucket_rank <= 20"""
+
 HEADLINE_FIGURES = f"""
 SELECT figures.*, word AS top_word, bigram AS top_bigram, p_value AS length_p_value
 FROM (SELECT {_CLASS}, count(*) AS filings, avg(words) AS mean_length, median(words) AS median_length,

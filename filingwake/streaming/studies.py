@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from filingwake.functions.text import is_alphabetic
 from filingwake.operators.event_study import priced
+from filingwake.operators.joins import prefiltered
 from filingwake.plans.prices import FORMS
 from filingwake.plans.refresh import EventStudyTable
 from filingwake.plans.text import lemma_corpus
@@ -42,7 +43,8 @@ def stream_class_word_counts(
     quotes = read_table(spark, data_dir, "daily_quotes")
 
     def count_batch(reports: DataFrame, number: int) -> None:
-        filings = priced(reports.where(F.col("report_type").isin(*FORMS)), quotes)
+        reports = reports.where(F.col("report_type").isin(*FORMS))
+        filings = priced(reports, prefiltered(quotes, reports.select("ticker").distinct()))
         counts = lemma_corpus(filings, data_dir).ngram_statistics(CLASS, [1]).toDF(*_WORD_KEY, *_WORD_COUNTS)
         _add_once(totals, counts.where(is_alphabetic(F.col("word"))), number)
 

@@ -112,7 +112,8 @@ def test_comparison_of_all_models(spark, data_dir, duck, tmp_path):
             assert row.baseline_accuracy == pytest.approx(np.mean(rows["label"] == majority))
             assert lowest <= row.accuracy <= highest
     written = spark.read.parquet(f"{tmp_path}/model_reports").where("line_name = 'macro avg'")
-    assert_rows(written.select("model_name", "split", "f1_score"), [(*key, row.macro_f1) for key, row in compared.items()])
+    expected = [(*key, row.macro_f1) for key, row in compared.items()]
+    assert_rows(written.select("model_name", "split", "f1_score"), expected)
 
 
 def test_slice_search_learns_anew_at_every_position(spark, data_dir, duck):
@@ -129,7 +130,8 @@ def test_slice_search_learns_anew_at_every_position(spark, data_dir, duck):
 
 def test_holdout_covers_the_complete_filings(spark, data_dir, duck):
     drawn = features.holdout_split(spark, data_dir)
-    assert_rows(drawn.drop("split"), duck.sql(f"SELECT report_id, target_3 FROM ({features_sql.MODEL_INPUT_ROWS})").fetchall())
+    complete = duck.sql(f"SELECT report_id, target_3 FROM ({features_sql.MODEL_INPUT_ROWS})").fetchall()
+    assert_rows(drawn.drop("split"), complete)
     assert drawn.where("split = 'test'").count() == -(-drawn.count() // 4)
 
 
@@ -167,7 +169,8 @@ def test_held_out_texts_are_predicted_and_never_learned_from(spark, request, by_
         request.getfixturevalue("nothing_fits")
     rows = [("train", 1, "The sales, the GAIN"), ("train", 0, "the sales loss")] * 5 + [("train", 0, "rare")] * 4
     trained, predicted = train(spark, rows + [("test", 1, "gain gain novel"), ("test", 0, "rare loss")] * 6)
-    assert {row.term for row in trained.vocabulary.terms.collect()} == {"sales", "gain", "loss", "sales gain", "sales loss"}
+    terms = {row.term for row in trained.vocabulary.terms.collect()}
+    assert terms == {"sales", "gain", "loss", "sales gain", "sales loss"}
     assert predicted.count() == 26 and predicted.where("prediction != label").isEmpty()
 
 

@@ -44,7 +44,8 @@ def test_the_study_runs_from_a_stored_token_dataset(spark, small_data_dir, run,
 def test_a_query_is_shown_and_saved(spark, small_data_dir, tmp_path, capsys):
     cli.main(["query", "price_coverage", "--data", small_data_dir, "--save", str(tmp_path / "saved")])
     assert "missing_after_30" in capsys.readouterr().out
-    assert_matches_sql(spark.read.parquet(str(tmp_path / "saved")), open_duckdb(small_data_dir), prices_sql.PRICE_COVERAGE)
+    saved = spark.read.parquet(str(tmp_path / "saved"))
+    assert_matches_sql(saved, open_duckdb(small_data_dir), prices_sql.PRICE_COVERAGE)
 
 
 def test_a_setting_of_the_user_is_left_alone(spark):

@@ -9,7 +9,7 @@ from filingwake.operators.event_study import CLOSES, TARGETS, with_closes, with_
 from filingwake.operators.joins import BROADCAST_LIMIT_SETTING, attach, measure_bytes
 from filingwake.operators.market_index import against_index, equal_weight_index
 from filingwake.operators.quote_history import first_loaded_with_conflicts
-from filingwake.plans import prices
+from filingwake.plans import features, lengths, prices
 from tests.support import assert_rows, frame, physical_plan
 
 NAN = float("nan")
@@ -65,7 +65,8 @@ def test_any_lookup_agrees_with_brute_force_on_a_hot_ticker(spark):
 
     def search(ticker, published, lookup):
         sign = 1 if lookup.forward else -1
-        gaps = [(sign * (at - published - lookup.offset_days), i) for i, (of, at, _) in enumerate(quotes) if of == ticker]
+        target = published + lookup.offset_days
+        gaps = [(sign * (at - target), i) for i, (of, at, _) in enumerate(quotes) if of == ticker]
         return min((gap for gap in gaps if gap[0] >= 1 - lookup.allow_exact), default=(0, None))[1]
 
     matched = with_quotes(reports_of(spark, reports), quotes_of(spark, quotes).repartition(5), lookups)
@@ -133,6 +134,18 @@ def test_unused_lookups_are_not_computed(spark, data_dir):
     assert plan.count("windowspecdefinition") == 2
 
 
+@pytest.mark.parametrize("job", [lengths.length_summary, lengths.section_length_rank_tests, features.mda_slices])
+def test_text_is_read_once_and_reduced_before_any_shuffle(spark, data_dir, job):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = physical_plan(job(spark, data_dir))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    after_join, _, before_join = plan.partition("ShuffledHashJoin")
+    assert before_join.count("ArrowEvalPython") == 1
+    assert "full_content#" not in after_join and " mda#" not in after_join
+
+
 def test_a_side_is_broadcast_only_within_its_measured_limit(spark):
     wide, narrow = spark.range(10), spark.range(1000).withColumn("name", F.lit("x" * 100))
     size = measure_bytes(narrow)

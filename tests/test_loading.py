@@ -16,7 +16,8 @@ def rejected(spark, folder, table):
 
 def test_ciks_of_any_length_match_anywhere_in_the_name(spark):
     ciks = {"A": "0011", "B": "0011", "C": "112", "D": "", "E": "0No]-.\\", "F": "9", "G": "\U0001d400"}
-    paths = ["x/00112.txt", "0011_0011.txt", "9/none.txt", "0011.TXT", "a0No]-.\\b.txt", "0Nox-a\\.txt", "\U0001d400.txt"]
+    paths = ["x/00112.txt", "0011_0011.txt", "9/none.txt", "0011.TXT"]
+    paths += ["a0No]-.\\b.txt", "0Nox-a\\.txt", "\U0001d400.txt"]
     matches = match_files(
         frame(spark, "filing_files", [(path,) for path in paths]),
         frame(spark, "companies", [company(*pair) for pair in ciks.items()]),
@@ -42,7 +43,7 @@ def test_only_watched_tickers_compete_for_a_cik(spark, caplog):
 def test_quotes_are_added_once_and_stored_rows_never_change(spark, tmp_path, caplog):
     data = land(
         tmp_path / "data",
-        daily_quotes=[quote(7, "A", 2, 9.0), quote(5, "A", 2, None), quote(8, "A", None, 1.0), quote(9, "A", None, 1.0)],
+        daily_quotes=[quote(7, "A", 2, 9), quote(5, "A", 2, None), quote(8, "A", None, 1), quote(9, "A", None, 1)],
         candle_responses=[
             candle_response(2, "A", {2: 2.0, 3: 2.0, 4: 2.0}),
             candle_response(1, "A", {3: "None", 32: 1.0}),
@@ -87,7 +88,8 @@ def test_reports_load_from_a_folder_tree(spark, tmp_path):
     data = land(tmp_path / "data", companies=[company("A", "0011")], watchlist=[("A", "main")])
     tree = tmp_path / "tree" / "2024"
     tree.mkdir(parents=True)
-    for path, _, text in [filing_file("0011.txt", 1, 5), filing_file("0011-bad.txt", 1, 32), filing_file("22.txt", 1, 5)]:
+    for name, filed in {"0011.txt": 5, "0011-bad.txt": 32, "22.txt": 5}.items():
+        path, _, text = filing_file(name, 1, filed)
         (tree / path).write_bytes(text.encode())
     output = str(tmp_path / "warehouse")
     loaded = ingest.load_reports_to_table(spark, data, output, files_dir=str(tree.parent))
@@ -119,7 +121,7 @@ def stop_at(monkeypatch, ending):
     monkeypatch.setattr(files, "_rename", interrupted)
 
 
-def test_a_run_that_is_stopped_again_and_again_ends_like_an_undisturbed_one(spark, small_data_dir, tmp_path, monkeypatch):
+def test_a_run_stopped_three_times_ends_like_an_undisturbed_one(spark, small_data_dir, tmp_path, monkeypatch):
     for ending in ("companies.parquet/batch=0", "reports.parquet/batch=1", "mda_dataset"):
         with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
             stop_at(patch, ending)

@@ -74,7 +74,7 @@ def test_token_literals_are_parsed_and_never_run(spark, tmp_path):
         (datasets.build_full_text_dataset, datasets.read_full_text_csv, "full_text_dataset", "full_content"),
     ],
 )
-def test_datasets_are_split_by_form_ordered_and_replaced(spark, data_dir, small_data_dir, tmp_path, build, read, name, text):
+def test_datasets_are_split_ordered_and_replaced(spark, data_dir, small_data_dir, tmp_path, build, read, name, text):
     build(spark, small_data_dir, str(tmp_path))
     dataset = build(spark, data_dir, str(tmp_path))
     assert_rows(read(spark, str(tmp_path / name)), dataset.withColumn(text, F.nullif(text, F.lit(""))), tolerance=0)

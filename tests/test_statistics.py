@@ -97,12 +97,14 @@ def test_box_statistics_agree_with_numpy(samples):
         inside = [float(x) for x in xs if q1 - 1.5 * (q3 - q1) <= x <= q3 + 1.5 * (q3 - q1)]
         return len(xs), q1, median, q3, min(q1, *inside), max(q3, *inside), len(xs) - len(inside)
 
-    assert_rows(distributions.box_statistics(samples, ["name"], "x"), [(name, *box(xs)) for name, xs in SAMPLES.items()])
+    expected = [(name, *box(xs)) for name, xs in SAMPLES.items()]
+    assert_rows(distributions.box_statistics(samples, ["name"], "x"), expected)
 
 
 def test_shapiro_wilk_on_the_published_example(spark):
     """The weights of eleven men from Shapiro and Wilk (1965)."""
-    weights = spark.createDataFrame([(0, x) for x in (148, 154, 158, 160, 161, 162, 166, 170, 182, 195, 236)], ["g", "x"])
+    pounds = (148, 154, 158, 160, 161, 162, 166, 170, 182, 195, 236)
+    weights = spark.createDataFrame([(0, x) for x in pounds], ["g", "x"])
     result = significance.shapiro_wilk(weights, ["g"], "x").first()
     assert (result.w_statistic, result.p_value) == (pytest.approx(0.78881, abs=1e-5), pytest.approx(0.006704, abs=1e-6))
 

@@ -115,7 +115,7 @@ def test_colliding_pairs_cancel_out_of_hashed_vectors(corpus, documents):
             digest = hashlib.md5(gram.encode()).hexdigest()
             sums[int(digest[:8], 16) % 3] += 1 if digest < "8" else -1
         expected += [(number, bucket, n, n / math.hypot(*sums.values())) for bucket, n in sums.items() if n]
-    assert_rows(corpus.hashed_vectors("id", 2, buckets=3), expected)
+    assert_rows(corpus.hashed_vectors(["id"], 2, buckets=3), expected)
 
 
 def test_a_group_without_ngrams_is_estimated_at_zero(corpus):
