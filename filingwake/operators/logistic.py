@@ -65,7 +65,8 @@ class Classifier:
         )
         index = F.array_position(F.lit(classes), F.col("label")) - 1
         examples = train.select(index.alias("label"), F.lit(1.0).alias("weight"), "features")
-        examples = examples.union(_ballast(train.sparkSession, width))
+        if not objective.multinomial:
+            examples = examples.union(_ballast(train.sparkSession, width))
         cores = train.sparkSession.sparkContext.defaultParallelism
         tasks = max(min(math.ceil(values / MIN_VALUES_PER_TASK), cores), math.ceil(values / MAX_VALUES_PER_TASK))
         return cls(tuple(classes), estimator.fit(checkpoint(examples.coalesce(tasks))))
@@ -94,6 +95,7 @@ def _ballast(spark: SparkSession, width: int) -> DataFrame:
     Whatever `standardization` says, Spark's solver divides each feature by its standard deviation,
     which for rare terms is tiny and makes the penalty badly conditioned. This example moves the
     minimum by less than rounding does, and cuts the iterations to between a half and a quarter.
+    It is for the binomial loss only: the multinomial one overflows on so large a value.
     """
     features = array_to_vector(F.array_repeat(F.col("id") + BALLAST_VALUE, width))
     return spark.range(1, numPartitions=1).select("id", F.lit(BALLAST_WEIGHT), features)

@@ -180,6 +180,17 @@ def test_without_a_vocabulary_only_the_intercept_is_fitted(spark):
     assert_rows(trained.term_weights(), [("(intercept)", 4, np.log(3))], tolerance=1e-6)
 
 
+@pytest.mark.parametrize("wordy_class", [-1, 0, 1])
+def test_three_classes_converge_whichever_has_the_most_words(spark, wordy_class):
+    labels = [-1, 0, 1] * 6
+    rows = [("train", label, "gain" if label == wordy_class else "") for label in labels]
+    counts = np.array([[label == wordy_class] for label in labels], float)
+    weights, intercepts = fit_multinomial(counts, np.eye(3)[np.add(labels, 1)])
+    _, predicted = train(spark, rows, Objective(multinomial=True))
+    chances = np.array(predicted.orderBy("id").select(*map(chance_of, (-1, 0, 1))).collect())
+    assert chances == pytest.approx(softmax(counts @ weights + intercepts), abs=CLOSE)
+
+
 def test_a_class_absent_from_training_gets_no_chance(spark):
     rows = [("train", -1, "a"), ("train", 1, "a"), ("test", 0, "a")]
     _, predicted = train(spark, rows, Objective(multinomial=True))
