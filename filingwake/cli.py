@@ -110,8 +110,7 @@ Arguments = argparse.Namespace
 
 def load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load one feed into its table, or export it as a dated CSV."""
-    files = {"files_dir": args.files} if args.feed == "reports" else {}
-    return LOADERS[args.feed][args.to](spark, args.data, args.output, **files)
+    return LOADERS[args.feed][args.to](spark, args.data, args.output, args.files)
 
 
 def load_all(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -126,7 +125,9 @@ def refresh_prices(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def stream(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep a table current from the files that land."""
-    files = {"files_dir": args.files} if args.table == "reports" else {}
+    if args.files and args.table not in LOADERS:
+        raise SystemExit("--files is for the quotes and reports streams only.")
+    files = {"files_dir": args.files} if args.files else {}
     return STREAMS[args.table](spark, args.data, args.output, Schedule(args.files_per_batch, args.interval), **files)
 
 
@@ -185,7 +186,7 @@ def build_parser() -> argparse.ArgumentParser:
     shared = {
         "--data": {"required": True, "help": "folder that holds the tables as <name>.parquet"},
         "--output": {"required": True, "help": "folder to write into"},
-        "--files": {"help": "folder tree of filing files, instead of the filing_files table"},
+        "--files": {"help": "folder tree of .txt filings or <ticker>.json responses, instead of the feed's table"},
         "--dataset": {"help": "path of a dataset that was built earlier"},
         "--max-tokens": {"type": int, "default": NetworkEncoder.max_tokens, "help": "context length of the network"},
     }

@@ -16,8 +16,8 @@ MAX_VALUES_PER_TASK = 10_000_000
 
 TOLERANCE = 1e-7
 
-BALLAST_WEIGHT = 1e-30
-BALLAST_VALUE = 1e16
+BALLAST_WEIGHT = 1e-18
+BALLAST_VALUE = 1e10
 
 
 @dataclass(frozen=True)
@@ -94,7 +94,7 @@ def _ballast(spark: SparkSession, width: int) -> DataFrame:
 
     Whatever `standardization` says, Spark's solver divides each feature by its standard deviation,
     which for rare terms is tiny and makes the penalty badly conditioned. This example moves the
-    minimum by less than rounding does, and cuts the iterations to between a half and a quarter.
+    weights by less than the tolerance, and cuts the iterations to between a half and a quarter.
     It is for the binomial loss only: the multinomial one overflows on so large a value.
     """
     features = array_to_vector(F.array_repeat(F.col("id") + BALLAST_VALUE, width))

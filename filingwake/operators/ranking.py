@@ -12,6 +12,7 @@ from filingwake.scratch import checkpoint
 
 # `monotonically_increasing_id` holds the partition above this many bits of position within it.
 _POSITION_BITS = 33
+_ID_BLOCK_BITS = _POSITION_BITS + 17
 
 
 def value_for(column: str, values: Mapping[str, int]) -> Column:
@@ -47,6 +48,19 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str] = ())
     return placed.withColumn(name, start + F.col(name) % 2**_POSITION_BITS), starts[-1]
 
 
+def with_new_ids(rows: DataFrame, stored: DataFrame, name: str) -> DataFrame:
+    """Give each row an id that no `stored` row has. Ids have gaps, so tasks need not agree on them.
+
+    They follow the highest stored id or, if that leaves no room, fill a block that is still unused.
+    """
+    first = (stored.agg(F.max(name)).first()[0] or 0) + 1
+    if first > 2**63 - 2**_ID_BLOCK_BITS:
+        used = stored.agg(F.collect_set(F.shiftright(name, _ID_BLOCK_BITS))).first()[0]
+        blocks = 2 ** (63 - _ID_BLOCK_BITS)
+        first = max(set(range(-blocks, blocks)) - set(used)) << _ID_BLOCK_BITS
+    return rows.withColumn(name, F.monotonically_increasing_id() + first)
+
+
 def rank_in_groups(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], rank: str) -> DataFrame:
     """Number every row of each group from 1. A large group is spread over many tasks."""
     numbered, _ = number_rows(rows, rank, [*by, *order])

@@ -46,7 +46,7 @@ class TrainingSet:
         slices = {model.name: model.text() for model in wanted}
         filings = complete_annual_filings(spark, data_dir, dataset, **slices)
         filings = filings.select("report_id", "split", *labels, *slices)
-        return cls(checkpoint_columns(filings) if len(wanted) > 1 else checkpoint(filings), data_dir)
+        return cls(checkpoint_columns(filings), data_dir)
 
     def documents(self, model: Model) -> DataFrame:
         """report_id, split, label and text of the filings that a model uses."""

@@ -14,7 +14,7 @@ from filingwake.plans import models
 from filingwake.plans.datasets import read_mda_csv, with_mda
 from filingwake.plans.models import Model
 from filingwake.plans.prices import ANNUAL, stored_filings, with_stored_prices
-from filingwake.scratch import checkpoint, new_folder
+from filingwake.scratch import checkpoint, checkpoint_columns, new_folder
 from filingwake.sources.catalog import read_stop_words, read_table
 from filingwake.sources.files import publish_parquet
 
@@ -72,7 +72,7 @@ def mda_slices(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_matrix(spark: SparkSession, data_dir: str, model: Model) -> DataFrame:
     """One row per filing and vocabulary term of a term model. Only train filings shape the vocabulary."""
     slices = complete_annual_filings(spark, data_dir, text=model.text()).select("report_id", "split", "text")
-    corpus = term_corpus(checkpoint(slices.where("text != ''")), read_stop_words(spark, data_dir, "model"))
+    corpus = term_corpus(checkpoint_columns(slices.where("text != ''")), read_stop_words(spark, data_dir, "model"))
     return Vocabulary.learn(corpus.where(F.col("split") == "train"), model.features).matrix(corpus)
 
 

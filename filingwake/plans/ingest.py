@@ -1,4 +1,8 @@
-"""The three feeds, each either exported as a dated CSV or loaded into its table."""
+"""The three feeds, each either exported as a dated CSV or loaded into its table.
+
+A feed is read from its table in the data folder or, given `files_dir`, from a folder tree of .txt
+filings or `<ticker>.json` responses.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,23 +15,17 @@ from filingwake.plans.prices import FORMS
 from filingwake.plans.warehouse import Warehouse, report_rejected
 from filingwake.scratch import checkpoint, new_folder
 from filingwake.session import run_concurrently
-from filingwake.sources.catalog import KEYS, read_table
+from filingwake.sources.catalog import KEYS, read_feed, read_folder, read_table
 from filingwake.sources.csv import export_dated_csv
-from filingwake.sources.folder import read_filing_folder
 from filingwake.sources.table import Table
 from filingwake.sources.vendor import CANDLE_MEMBERS, candle_rows, company_rows
 
 LOADED_QUOTE_COLUMNS = ("ticker", "quote_date", *CANDLE_MEMBERS.values(), "response_id")
 
 
-def filing_files(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:
-    """The files to load: those under `files_dir` if it is given, else the `filing_files` table."""
-    return read_filing_folder(spark, files_dir) if files_dir else read_table(spark, data_dir, "filing_files")
-
-
 def scan_filings(spark: SparkSession, files_dir: str) -> DataFrame:
     """file_path, file_name and full_content, with LF line ends, of each filing file under a folder."""
-    return read_filing_folder(spark, files_dir).select(
+    return read_folder(spark, files_dir, "filing_files").select(
         "file_path",
         file_name(F.col("file_path")).alias("file_name"),
         unix_line_ends(F.col("file_text")).alias("full_content"),
@@ -41,19 +39,24 @@ def watchlist_cik_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landed_filings(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:
     """The filing files of the watched companies, with ticker, header fields and text; none is rejected."""
-    files = filing_files(spark, data_dir, files_dir)
+    files = read_feed(spark, data_dir, "filing_files", files_dir)
     return watched_filings(files, watchlist_cik_lookup(spark, data_dir)).drop("landed_at")
 
 
-def export_quotes_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_quotes_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_dir: str | None = None
+) -> DataFrame:
     """Write every candle of the vendor's responses to `quotes_DD-MM-YYYY`, and report responses without any."""
-    rows = candle_rows(read_table(spark, data_dir, "candle_responses"))
+    rows = candle_rows(read_feed(spark, data_dir, "candle_responses", files_dir))
     return _export_responses(rows.withColumn("requested_ticker", F.col("ticker")), "quotes", output_dir)
 
 
-def export_companies_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_companies_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_dir: str | None = None
+) -> DataFrame:
     """Write the facts of the vendor's company responses to `companies_DD-MM-YYYY`, and report unusable ones."""
-    return _export_responses(company_rows(read_table(spark, data_dir, "overview_responses")), "companies", output_dir)
+    rows = company_rows(read_feed(spark, data_dir, "overview_responses", files_dir))
+    return _export_responses(rows, "companies", output_dir)
 
 
 def export_reports_csv(
@@ -64,15 +67,20 @@ def export_reports_csv(
     return export_dated_csv(filings, output_dir or new_folder(spark, "exports"), "reports")
 
 
-def load_quotes_to_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_quotes_to_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_dir: str | None = None
+) -> DataFrame:
     """Add the days that the quotes table lacks, and return its dated rows; added ones have a response_id."""
-    table = _warehouse(spark, data_dir, output_dir).load_quotes(read_table(spark, data_dir, "candle_responses"))
+    responses = read_feed(spark, data_dir, "candle_responses", files_dir)
+    table = _warehouse(spark, data_dir, output_dir).load_quotes(responses)
     return table.read().where(F.isnotnull("quote_date")).select(*LOADED_QUOTE_COLUMNS)
 
 
-def load_companies_to_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_companies_to_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_dir: str | None = None
+) -> DataFrame:
     """Add the valid companies that the table lacks, and return it; added rows have a response_id."""
-    responses = read_table(spark, data_dir, "overview_responses")
+    responses = read_feed(spark, data_dir, "overview_responses", files_dir)
     return _warehouse(spark, data_dir, output_dir).load_companies(responses).read()
 
 
@@ -80,7 +88,7 @@ def load_reports_to_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_dir: str | None = None
 ) -> DataFrame:
     """Add the watched companies' filings that the table lacks, and list the table; added rows have a file_path."""
-    files, ciks = filing_files(spark, data_dir, files_dir), watchlist_cik_lookup(spark, data_dir)
+    files, ciks = read_feed(spark, data_dir, "filing_files", files_dir), watchlist_cik_lookup(spark, data_dir)
     reports = _warehouse(spark, data_dir, output_dir).load_reports(files, ciks).read()
     return reports.select("report_id", *KEYS["reports"], "file_path", F.length("full_content").alias("content_chars"))
 
@@ -101,7 +109,7 @@ def raw_feeds_to_dataset(
     def load_companies_and_reports() -> Table:
         companies = warehouse.load_companies(read_table(spark, data_dir, "overview_responses"))
         ciks = watched_ciks(companies.read(), read_table(spark, data_dir, "watchlist"))
-        return warehouse.load_reports(filing_files(spark, data_dir, files_dir), ciks)
+        return warehouse.load_reports(read_feed(spark, data_dir, "filing_files", files_dir), ciks)
 
     quotes, reports = run_concurrently(spark, [load_quotes, load_companies_and_reports])
     filings = priced(with_mda(reports.read().where(F.col("report_type").isin(*FORMS))), quotes.read())

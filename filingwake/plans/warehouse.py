@@ -12,6 +12,7 @@ from filingwake.operators.dedupe import absent_from, first_per_key, preceding
 from filingwake.operators.filers import watched_filings
 from filingwake.operators.joins import attach, prefiltered
 from filingwake.operators.quote_history import first_loaded
+from filingwake.operators.ranking import with_new_ids
 from filingwake.operators.rules import Rules
 from filingwake.scratch import checkpoint
 from filingwake.session import run_concurrently
@@ -126,10 +127,7 @@ class Warehouse:
         winners = first_per_key(valid, table.key, order)
         rivals = prefiltered(stored, valid.select(*table.key))
         new = absent_from(winners, rivals, table.key)
-        if row_id:
-            last_id = stored.agg(F.max(row_id)).scalar()
-            new = new.withColumn(row_id, F.coalesce(last_id, F.lit(0)) + 1 + F.monotonically_increasing_id())
-        table.insert(complete(new))
+        table.insert(complete(with_new_ids(new, stored, row_id) if row_id else new))
         if self.revise:
             earlier = preceding(winners, rivals, table.key, order, row_id)
             if not earlier.isEmpty():

@@ -34,7 +34,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint_columns(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
-    """Like `checkpoint`, but as Parquet, for wide rows of which each reader wants a few columns."""
+    """Like `checkpoint`, but as Parquet: readers take only their columns, and small partitions are read together."""
     path = new_folder(rows.sparkSession, "columns")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(read_as or rows.schema).parquet(path)

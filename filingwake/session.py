@@ -1,4 +1,4 @@
-"""Session settings for long texts, and side-by-side execution of independent Spark jobs."""
+"""Session settings for long texts, and ways to keep all of a session's cores busy."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -7,34 +7,41 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# Spark's defaults assume short rows. Filing text is over ten times its size on disk and a single
-# row can hold a megabyte, so splits and batches have to be smaller than usual.
-LONG_TEXT_DEFAULTS = {
+DEFAULTS = {
+    # Spark assumes short rows. Filing text is over ten times its size on disk and a single row can hold
+    # a megabyte, so splits, batches and coalesced partitions have to be smaller than usual.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A hot join key is split even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The price lookup that most jobs start with is compiled once, not once per job.
     "spark.sql.codegen.useIdInClassName": "false",
 }
 
+# These only take effect when a session starts.
+START_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 MAX_CONCURRENT_JOBS = 9
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("filingwake").config("spark.sql.session.timeZone", "UTC")
-    if master:
-        builder = builder.master(master)
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
-    apply_long_text_defaults(spark)
+    builder = SparkSession.builder.appName("filingwake").config(map={**START_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    apply_defaults(spark)
     return spark
 
 
-def apply_long_text_defaults(spark: SparkSession) -> None:
-    """Fill in `LONG_TEXT_DEFAULTS`; a value that the user or the cluster has set always wins."""
-    for name, value in LONG_TEXT_DEFAULTS.items():
+def apply_defaults(spark: SparkSession) -> None:
+    """Fill in `DEFAULTS`; a value that the user or the cluster has set always wins."""
+    for name, value in DEFAULTS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from filingwake.session import apply_long_text_defaults
+from filingwake.session import apply_defaults
 from filingwake.sources import files
+from filingwake.sources.folder import read_filing_folder, read_response_folder
 from filingwake.sources.schemas import SCHEMAS
 from filingwake.sources.table import Table
 
@@ -16,6 +16,12 @@ KEYS = {
     "reports": ("ticker", "report_type", "publication_date", "report_date"),
 }
 
+_FOLDER_READERS = {
+    "candle_responses": read_response_folder,
+    "overview_responses": read_response_folder,
+    "filing_files": read_filing_folder,
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table `name` lies in a data folder."""
@@ -27,7 +33,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, optional: bool = F
 
     An `optional` table that doesn't exist has no rows.
     """
-    apply_long_text_defaults(spark)
+    apply_defaults(spark)
     table = Table(spark, table_path(data_dir, name), SCHEMAS[name], KEYS.get(name, ()))
     return table.read_or_empty() if optional else table.read()
 
@@ -37,18 +43,30 @@ def read_stop_words(spark: SparkSession, data_dir: str, list_name: str) -> DataF
     return read_table(spark, data_dir, "stop_words").where(F.col("list_name") == list_name).select("word")
 
 
-def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A stream reader that takes every file, where Spark would skip those a week older than the newest."""
-    apply_long_text_defaults(spark)
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+def read_folder(spark: SparkSession, files_dir: str, name: str) -> DataFrame:
+    """The files under `files_dir` with the columns of the raw feed `name`."""
+    apply_defaults(spark)
+    return _FOLDER_READERS[name](spark.read, files_dir)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table as a stream of the files that land in it."""
-    reader = file_stream(spark, files_per_batch).schema(SCHEMAS[name]).option("recursiveFileLookup", True)
+def read_feed(spark: SparkSession, data_dir: str, name: str, files_dir: str | None = None) -> DataFrame:
+    """A raw feed: the files under `files_dir` if that is given, else the table."""
+    return read_folder(spark, files_dir, name) if files_dir else read_table(spark, data_dir, name)
+
+
+def read_stream(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None, files_dir: str | None = None
+) -> DataFrame:
+    """A table, or a raw feed under `files_dir`, as a stream of the files that land in it."""
+    apply_defaults(spark)
+    # By default a file stream skips files that are a week older than the newest it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if files_dir:
+        return _FOLDER_READERS[name](reader, files_dir)
     # A plain path has to be a folder, while a pattern may also match a single file.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return reader.schema(SCHEMAS[name]).parquet(table_path(data_dir, f"{{{name}}}"), recursiveFileLookup=True)
 
 
 def register_views(spark: SparkSession, data_dir: str) -> None:

@@ -1,31 +1,37 @@
-"""A folder tree of filing files, in the shape of the `filing_files` table."""
+"""Folder trees of landed files, in the shape of the feed tables.
 
-from pyspark.sql import DataFrame, SparkSession
+Spark skips empty files and hidden names, those starting with a dot or an underscore.
+"""
+
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from filingwake.operators.filers import FILING_SUFFIX
-from filingwake.session import apply_long_text_defaults
-from filingwake.sources.catalog import file_stream
 from filingwake.sources.files import absolute_path
 
-_WHOLE_FILINGS = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": f"*{FILING_SUFFIX}"}
-
 
-def read_filing_folder(spark: SparkSession, root: str) -> DataFrame:
-    """file_path below `root`, landed_at and the whole file_text of each .txt file at any depth.
+def read_filing_folder(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
+    """file_path below `root`, landed_at and the whole file_text of each .txt file at any depth."""
+    return _whole_files(reader, root, FILING_SUFFIX)
 
-    Spark skips empty files and hidden names, those starting with a dot or an underscore.
-    """
-    apply_long_text_defaults(spark)
-    return _as_filing_files(spark.read.text(root, **_WHOLE_FILINGS), root)
 
+def read_response_folder(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
+    """A vendor response for each file `<ticker>.json` at any depth.
 
-def stream_filing_folder(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of `read_filing_folder` as a stream of the files that land."""
-    return _as_filing_files(file_stream(spark, files_per_batch).text(root, **_WHOLE_FILINGS), root)
+    The response_id is the file's time followed by a hash of its path, so it rises with time and is the
+    same in every run.
+    """
+    return _whole_files(reader, root, ".json").selectExpr(
+        "unix_millis(landed_at) * 1000000 + pmod(xxhash64(file_path), 1000000) AS response_id",
+        "regexp_extract(file_path, '([^/]*)[.]json$') AS ticker",
+        "landed_at AS fetched_at",
+        "file_text AS payload",
+    )
 
 
-def _as_filing_files(texts: DataFrame, root: str) -> DataFrame:
+def _whole_files(reader: DataFrameReader | DataStreamReader, root: str, suffix: str) -> DataFrame:
+    texts = reader.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
     prefix = absolute_path(texts.sparkSession, root).rstrip("/") + "/"
     encoded = F.regexp_replace("_metadata.file_path", "^[^:/]+:(//[^/]*)?", "")
     # A plus sign in a URI's path is itself, while `url_decode` would read it as a space.

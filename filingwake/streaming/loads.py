@@ -1,4 +1,4 @@
-"""The quote and report loaders, fed by streams."""
+"""The quote and report loaders, fed by their feed's table or by the files that land under `files_dir`."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from filingwake.plans.ingest import LOADED_QUOTE_COLUMNS, watchlist_cik_lookup
 from filingwake.plans.warehouse import Warehouse
 from filingwake.scratch import new_folder
-from filingwake.sources.catalog import KEYS, stream_table
-from filingwake.sources.folder import stream_filing_folder
+from filingwake.sources.catalog import KEYS, read_stream
 from filingwake.streaming.runner import CATCH_UP, Schedule
 
 
 def stream_quote_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, schedule: Schedule = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    schedule: Schedule = CATCH_UP,
+    files_dir: str | None = None,
 ) -> DataFrame:
     """Keep the quotes table current from the vendor's responses, and return the rows added.
 
@@ -20,7 +23,7 @@ def stream_quote_load(
     """
     warehouse = Warehouse(spark, data_dir, output_dir or new_folder(spark, "warehouse"), revise=True)
     schedule.run(
-        stream_table(spark, data_dir, "candle_responses", schedule.files_per_batch),
+        read_stream(spark, data_dir, "candle_responses", schedule.files_per_batch, files_dir),
         lambda responses, number: warehouse.load_quotes(responses, f"stream-{number}"),
         f"{warehouse.folder}/_progress/daily_quotes",
     )
@@ -34,18 +37,14 @@ def stream_report_load(
     schedule: Schedule = CATCH_UP,
     files_dir: str | None = None,
 ) -> DataFrame:
-    """Load filing files as they land in the `filing_files` table or under `files_dir`, and return the rows added.
+    """Load filing files into the reports table as they land, and return the rows added.
 
     The file that landed first decides a filing's text, whichever file is read first.
     """
     warehouse = Warehouse(spark, data_dir, output_dir or new_folder(spark, "warehouse"), revise=True)
     ciks = watchlist_cik_lookup(spark, data_dir)
-    if files_dir:
-        stream = stream_filing_folder(spark, files_dir, schedule.files_per_batch)
-    else:
-        stream = stream_table(spark, data_dir, "filing_files", schedule.files_per_batch)
     schedule.run(
-        stream,
+        read_stream(spark, data_dir, "filing_files", schedule.files_per_batch, files_dir),
         lambda files, number: warehouse.load_reports(files, ciks, f"stream-{number}"),
         f"{warehouse.folder}/_progress/reports",
     )

@@ -11,7 +11,7 @@ from filingwake.plans.refresh import EventStudyTable
 from filingwake.plans.text import lemma_corpus
 from filingwake.plans.words import CLASS
 from filingwake.scratch import checkpoint, new_folder
-from filingwake.sources.catalog import read_table, stream_table
+from filingwake.sources.catalog import read_stream, read_table
 from filingwake.sources.table import Table
 from filingwake.streaming.runner import CATCH_UP, Schedule
 
@@ -27,7 +27,7 @@ def stream_event_study(
     folder = output_dir or new_folder(spark, "studies")
     study = EventStudyTable.open(f"{folder}/event_study", read_table(spark, data_dir, "reports"))
     schedule.run(
-        stream_table(spark, data_dir, "daily_quotes", schedule.files_per_batch),
+        read_stream(spark, data_dir, "daily_quotes", schedule.files_per_batch),
         lambda quotes, _: study.absorb(quotes),
         f"{folder}/_progress/event_study",
     )
@@ -48,7 +48,7 @@ def stream_class_word_counts(
         counts = lemma_corpus(filings, data_dir).ngram_statistics(CLASS, [1]).toDF(*_WORD_KEY, *_WORD_COUNTS)
         _add_once(totals, counts.where(is_alphabetic(F.col("word"))), number)
 
-    stream = stream_table(spark, data_dir, "reports", schedule.files_per_batch)
+    stream = read_stream(spark, data_dir, "reports", schedule.files_per_batch)
     schedule.run(stream, count_batch, f"{folder}/_progress/class_word_counts")
     return totals.read_or_empty().drop("last_batch")
 

@@ -4,7 +4,7 @@ import pytest
 
 from filingwake import cli
 from filingwake.plans import lengths_sql, prices_sql, words_sql
-from filingwake.session import apply_long_text_defaults
+from filingwake.session import apply_defaults
 from tests.support import assert_matches_sql, open_duckdb
 
 
@@ -51,8 +51,8 @@ def test_a_query_is_shown_and_saved(spark, small_data_dir, tmp_path, capsys):
 def test_a_setting_of_the_user_is_left_alone(spark):
     name = "spark.sql.files.maxPartitionBytes"
     spark.conf.set(name, "77m")
-    apply_long_text_defaults(spark)
+    apply_defaults(spark)
     assert spark.conf.get(name) == "77m"
     spark.conf.unset(name)
-    apply_long_text_defaults(spark)
+    apply_defaults(spark)
     assert spark.conf.get(name) == "32m"

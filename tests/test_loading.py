@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,6 +86,18 @@ def test_a_bad_company_blocks_nothing_and_the_table_is_created(spark, tmp_path):
     )
 
 
+def test_of_saved_responses_the_oldest_file_wins(spark, tmp_path):
+    for folder, saved_at, closes in (("a", 2000, {2: 2.0, 3: 2.0}), ("b", 1000, {2: 1.0})):
+        path = tmp_path / "responses" / folder / "AB.C.json"
+        path.parent.mkdir(parents=True)
+        path.write_text(candle_response(0, "", closes)[-1])
+        os.utime(path, (saved_at, saved_at))
+    folder = str(tmp_path / "warehouse")
+    loaded = ingest.load_quotes_to_table(spark, folder, folder, files_dir=str(tmp_path / "responses"))
+    expected = [("AB.C", january(2), 1.0), ("AB.C", january(3), 2.0)]
+    assert_rows(loaded.select("ticker", "quote_date", "close_price"), expected)
+
+
 def test_reports_load_from_a_folder_tree(spark, tmp_path):
     data = land(tmp_path / "data", companies=[company("A", "0011")], watchlist=[("A", "main")])
     tree = tmp_path / "tree" / "2024"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from filingwake.functions.normal import normal_quantile, normal_upper_tail
 from filingwake.operators import distributions, significance
 from filingwake.operators.metrics import class_report
-from filingwake.operators.ranking import exact_holdout, number_rows, rank_in_groups, top_per_group
+from filingwake.operators.ranking import exact_holdout, number_rows, rank_in_groups, top_per_group, with_new_ids
 from filingwake.plans import lengths, lengths_sql
 from tests.support import assert_rows, physical_plan
 
@@ -178,6 +178,13 @@ def test_rows_are_numbered_across_partitions(spark, nothing_fits):
     assert_rows(rank_in_groups(rows, ["kind"], ["id"], "rank").select("kind", "id", "rank"), by_window)
 
 
+@pytest.mark.parametrize("taken", [[], [-5, 2**40], [-(2**63), 0, 2**63 - 1]])
+def test_new_ids_never_meet_stored_ones(spark, taken):
+    stored = spark.createDataFrame([(key,) for key in taken], "key bigint")
+    keys = {row.key for row in with_new_ids(spark.range(50, numPartitions=5), stored, "key").collect()}
+    assert len(keys) == 50 and keys.isdisjoint(taken)
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark):
     rows = spark.range(100).selectExpr("if(id % 2 = 0, 'even', 'odd') AS kind", "id")
     top = top_per_group(rows, ["kind"], ["id"], {"even": 2, "odd": 1}, "rank")
