@@ -243,6 +243,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print the first rows of its result."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session(args.master)
     result = args.run(spark, args)
     if args.save:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingwake.operators.corpus import Corpus
+from filingwake.operators.joins import attach
 from filingwake.operators.ranking import top_per_group
 from filingwake.scratch import checkpoint
 
@@ -45,10 +46,10 @@ def estimate_distinct_ngrams(corpus: Corpus, by: Sequence[str], sizes: Sequence[
 def estimate_frequent_ngrams(corpus: Corpus, by: Sequence[str], size: int, share: float, error: float) -> DataFrame:
     """Every `ngram` with at least `share` of its group's exact `total`, and its estimated `occurrences`.
 
-    The long tail is dropped batch by batch, before the shuffle. An estimate is never too high and at
+    The long tail is dropped chunk by chunk, before the shuffle. An estimate is never too high and at
     most `error` times the total too low, so n-grams down to `share - error` may be listed as well.
     """
     counts = checkpoint(corpus.ngram_counts(by, size, min_share=error))
     totals = counts.groupBy(*by).agg(F.sum("occurrences").alias("total"))
-    candidates = counts.where(F.col("ngram").isNotNull()).join(totals, list(by))
+    candidates = attach(counts.where(F.isnotnull("ngram")), totals, by)
     return candidates.where(F.col("occurrences") >= (share - error) * F.col("total"))

@@ -37,9 +37,11 @@ def measure_bytes(rows: DataFrame, widened_to: StructType | None = None) -> int:
     return rows.selectExpr(f"nvl(sum({' + '.join(sizes)}), 0)").collect()[0][0]
 
 
-def collect_if_small(words: DataFrame) -> pa.Table | None:
+def collect_if_small(words: DataFrame, known_rows: int = 0) -> pa.Table | None:
     """A table of words and a few values each, if it is small enough to travel with every task."""
     most_rows = broadcast_limit(words.sparkSession) // WORD_ENTRY_BYTES
+    if known_rows > most_rows:
+        return None
     table = words.limit(most_rows + 1).toArrow()
     return table if table.num_rows <= most_rows and table.nbytes <= most_rows * WORD_ENTRY_BYTES else None
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingwake.functions.hashing import SEED, seeded_digest
+from filingwake.operators.joins import attach
 from filingwake.scratch import checkpoint
 
 # `monotonically_increasing_id` holds the partition above this many bits of position within it.
@@ -65,7 +66,7 @@ def rank_in_groups(rows: DataFrame, by: Sequence[str], order: Sequence[Column |
     """Number every row of each group from 1. A large group is spread over many tasks."""
     numbered, _ = number_rows(rows, rank, [*by, *order])
     firsts = numbered.groupBy(*by).agg(F.min(rank).alias("group_start"))
-    return numbered.join(firsts, list(by)).withColumn(rank, F.col(rank) - F.col("group_start") + 1).drop("group_start")
+    return attach(numbered, firsts, by).withColumn(rank, F.col(rank) - F.col("group_start") + 1).drop("group_start")
 
 
 def exact_holdout(rows: DataFrame, key: str, test_percent: int = 25, seed: int = SEED) -> DataFrame:

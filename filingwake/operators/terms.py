@@ -18,16 +18,17 @@ from filingwake.operators.ranking import number_rows
 from filingwake.operators.tokens import Tokens
 from filingwake.scratch import checkpoint_columns
 
-# A term enters the vocabulary when at least this many training documents hold it.
-MIN_DOCUMENTS = 5
-
 
 @dataclass(frozen=True)
 class TermFeatures:
-    """Terms are runs of as many words as one of `sizes`, valued by their counts or by unit-length TF-IDF."""
+    """Terms are runs of as many words as one of `sizes`, valued by their counts or by unit-length TF-IDF.
+
+    A term enters the vocabulary when at least `min_documents` training documents hold it.
+    """
 
     sizes: tuple[int, ...]
     tfidf: bool
+    min_documents: int = 5
 
 
 def term_corpus(documents: DataFrame, stop_words: DataFrame) -> Corpus:
@@ -49,10 +50,10 @@ class Vocabulary:
     train_documents: int
 
     @classmethod
-    def learn(cls, train: Corpus, features: TermFeatures, min_documents: int = MIN_DOCUMENTS) -> "Vocabulary":
+    def learn(cls, train: Corpus, features: TermFeatures) -> "Vocabulary":
         """The common terms of a `term_corpus`. Their idf is ln((1 + n) / (1 + df)) + 1; Spark ML's lacks the + 1."""
         documents = train.documents.count()
-        common = train.ngram_statistics([], features.sizes).where(f"documents >= {min_documents}")
+        common = train.ngram_statistics([], features.sizes).where(f"documents >= {features.min_documents}")
         terms = common.selectExpr(
             "ngram AS term", "documents AS train_filings", f"ln({1 + documents} / (1 + documents)) + 1 AS idf"
         )
@@ -83,7 +84,7 @@ class Vocabulary:
 
         A vocabulary within the broadcast limit travels with the tasks and nothing is shuffled; a larger one is joined.
         """
-        table = collect_if_small(self.terms)
+        table = collect_if_small(self.terms, self.size)
         rows = self._joined(corpus, columns) if table is None else self._looked_up(corpus, columns, table)
         if not self.features.tfidf:
             return rows.selectExpr("*", "term_count AS weight")

@@ -12,7 +12,9 @@ from filingwake.scratch import checkpoint, new_folder
 from filingwake.sources.csv import parse_list_literal, read_indexed_csv, with_row_index, write_csv
 from filingwake.sources.files import publish_parquet
 
-_FILING_FIELDS = "report_id bigint, ticker string, publication_date date, report_date date, report_type string"
+_FILING_FIELDS = (
+    "report_id bigint, ticker string NOT NULL, publication_date date, report_date date, report_type string NOT NULL"
+)
 _PRICE_FIELDS = ", ".join([*(f"{name} double" for name in CLOSES), *(f"{name} int" for name in TARGETS)])
 
 MDA_COLUMNS = (*FILING_COLUMNS, *CLOSES, *TARGETS, "mda")
@@ -20,7 +22,7 @@ MDA_COLUMNS = (*FILING_COLUMNS, *CLOSES, *TARGETS, "mda")
 FULL_TEXT_SCHEMA = f"{_FILING_FIELDS}, full_content string, {_PRICE_FIELDS}"
 MDA_SCHEMA = f"{_FILING_FIELDS}, {_PRICE_FIELDS}, mda string"
 TOKEN_SCHEMA = f"{_FILING_FIELDS}, tokens array<string>, full_content_length int, {_PRICE_FIELDS}"
-TOKEN_CSV_SCHEMA = "report_id bigint, report_type string, tokens string"
+TOKEN_CSV_SCHEMA = "report_id bigint, report_type string NOT NULL, tokens string"
 
 
 def build_full_text_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

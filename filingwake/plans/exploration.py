@@ -1,5 +1,6 @@
 """The whole exploratory study in one run over the token dataset."""
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,39 +26,40 @@ def exploratory_report(
     `token_dataset` is the path of a table from `build_token_dataset`; without it, one is built first.
     """
     output_dir = output_dir or new_folder(spark, "exploration")
-    if token_dataset:
-        dataset = read_token_dataset(spark, token_dataset)
-    else:
-        dataset = build_token_dataset(spark, data_dir, output_dir)
+    if not token_dataset:
+        build_token_dataset(spark, data_dir, output_dir)
+    dataset = read_token_dataset(spark, token_dataset or f"{output_dir}/token_dataset")
     filings = dataset.where(F.col("report_type").isin(*FORMS))
     lengths, corpus = LengthStudy(filings), Corpus.from_tokens(filings, "tokens")
     write = partial(_write_tables, spark, f"{output_dir}/exploration")
 
     tables = write(
-        word_counts=word_counts(corpus),
-        bigram_counts=bigram_counts(corpus),
-        length_summary=lengths.summary(),
-        length_histogram=lengths.histogram(),
-        length_box_stats=lengths.box_statistics(),
-        long_report_share=lengths.long_share(),
-        long_report_date_summary=lengths.long_dates(),
-        long_report_top_tickers=lengths.long_tickers(read_table(spark, data_dir, "companies", optional=True)),
-        long_report_top_periods=lengths.long_annual_periods(),
-        length_normality_test=lengths.normality_test(),
-        length_rank_test=lengths.rank_test(),
-        target_balance=lengths.target_balance(),
+        bigram_counts=partial(bigram_counts, corpus),
+        word_counts=partial(word_counts, corpus),
+        length_normality_test=lengths.normality_test,
+        length_rank_test=lengths.rank_test,
+        length_summary=lengths.summary,
+        length_histogram=lengths.histogram,
+        length_box_stats=lengths.box_statistics,
+        long_report_share=lengths.long_share,
+        long_report_date_summary=lengths.long_dates,
+        long_report_top_tickers=partial(lengths.long_tickers, read_table(spark, data_dir, "companies", optional=True)),
+        long_report_top_periods=lengths.long_annual_periods,
+        target_balance=lengths.target_balance,
     )
     return write(
-        top_words_by_class=top_words(tables["word_counts"]),
-        class_only_words=one_sided_words(tables["word_counts"]),
-        hashed_bigram_buckets=top_buckets(tables["bigram_counts"]),
-        headline=_headline(lengths, tables),
+        hashed_bigram_buckets=partial(top_buckets, tables["bigram_counts"]),
+        top_words_by_class=partial(top_words, tables["word_counts"]),
+        class_only_words=partial(one_sided_words, tables["word_counts"]),
+        headline=partial(_headline, lengths, tables),
     )["headline"]
 
 
-def _write_tables(spark: SparkSession, folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
-    writes = [partial(publish_parquet, rows, f"{folder}/{name}") for name, rows in tables.items()]
-    return dict(zip(tables, run_concurrently(spark, writes)))
+def _write_tables(spark: SparkSession, folder: str, **tables: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+    def write(name: str) -> DataFrame:
+        return publish_parquet(tables[name](), f"{folder}/{name}")
+
+    return dict(zip(tables, run_concurrently(spark, [partial(write, name) for name in tables])))
 
 
 def _headline(lengths: LengthStudy, tables: dict[str, DataFrame]) -> DataFrame:

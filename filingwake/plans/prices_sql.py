@@ -96,13 +96,14 @@ FROM ({closes_of()}) GROUP BY ticker"""
 
 INDEX_RELATIVE_TARGETS = f"""
 WITH moves AS (
-    SELECT quote_date, ln(close_price / lag(close_price) OVER (PARTITION BY ticker ORDER BY quote_date)) AS move
+    SELECT quote_date, ln(close_price) - lag(ln(close_price)) OVER (PARTITION BY ticker ORDER BY quote_date) AS move
     FROM ({counting_quotes()}) WHERE close_price > 0 AND isfinite(close_price)),
 levels AS (
-    SELECT quote_date, exp(sum(coalesce(avg(move), 0)) OVER (ORDER BY quote_date)) AS level
+    SELECT quote_date, sum(coalesce(avg(move), 0)) OVER (ORDER BY quote_date) AS level
     FROM moves GROUP BY quote_date),
 excess AS (
-    SELECT report_id, horizon, a.close_price / nullif(b.close_price, 0) - la.level / lb.level AS excess
+    SELECT report_id, horizon,
+           nullif(a.close_price / nullif(b.close_price, 0), 'NaN'::DOUBLE) - exp(la.level - lb.level) AS excess
     FROM ({CLOSE_BEFORE_PUBLICATION}) b JOIN ({CLOSES_AFTER_PUBLICATION}) a USING (report_id)
     LEFT JOIN levels lb ON lb.quote_date = b.quote_date LEFT JOIN levels la ON la.quote_date = a.quote_date)
 SELECT report_id, report_type,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from filingwake.functions.headers import filing_header
 from filingwake.operators.filers import match_files
+from filingwake.operators.joins import attach
 from filingwake.operators.quote_history import first_loaded_with_conflicts
 from filingwake.plans.ingest import landed_filings
 from filingwake.plans.warehouse import COMPANY_RULES, QUOTE_RULES, REPORT_RULES
@@ -55,5 +56,5 @@ def failed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
         .toDF("feed", "response_id", "ticker", "reason")
     )
     tickers = outcomes.groupBy("feed", "ticker").agg(F.bool_and(F.isnotnull("reason")).alias("needs_refetch"))
-    failed = outcomes.where(F.isnotnull("reason")).join(tickers, ["feed", "ticker"])
+    failed = attach(outcomes.where(F.isnotnull("reason")), checkpoint(tickers), ["feed", "ticker"])
     return failed.select(*outcomes.columns, "needs_refetch")

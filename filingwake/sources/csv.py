@@ -43,7 +43,8 @@ def with_row_index(rows: DataFrame) -> DataFrame:
 def read_indexed_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read files, at any depth, that have an index column in front of the columns of `schema`.
 
-    Older exports wrote whole numbers as "1.0", which is accepted; any empty field is null.
+    Older exports wrote whole numbers as "1.0", which is accepted. They also wrote empty text like
+    null, so an empty field is null unless its column is text that is declared NOT NULL.
     """
     declared = StructType.fromDDL(schema)
     as_written = [
@@ -51,6 +52,7 @@ def read_indexed_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     ]
     reader = _reader(spark, StructType([StructField(_ROW_INDEX, LongType()), *as_written]))
     rows = reader.option("recursiveFileLookup", True).csv(path)
+    rows = rows.fillna("", [field.name for field in declared if not field.nullable])
     return rows.select([F.col(field.name).cast(field.dataType) for field in declared])
 
 

@@ -1,11 +1,14 @@
 """Folders on any file system that the session can reach. Nothing here deletes."""
 
+import logging
 import posixpath
 from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -32,7 +35,7 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath()
 
 
-def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+def publish(spark: SparkSession, path: str, write: Callable[[str], None], replace: bool = True) -> None:
     """Have `write` fill a staging folder, then rename that to `path`.
 
     Readers never see a half-written output, and a failed run leaves the earlier one in place. An
@@ -43,8 +46,11 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> Non
     staged = posixpath.join(parent, "_staging", version)
     write(staged)
     if exists(spark, path):
+        if not replace:
+            raise FileExistsError(f"Another run has written {path} in the meantime.")
         _rename(spark, path, posixpath.join(parent, "_replaced", version))
     _rename(spark, staged, path)
+    log.info("Wrote %s", path)
 
 
 def publish_parquet(rows: DataFrame, path: str) -> DataFrame:

@@ -29,7 +29,7 @@ class Table:
 
     def create_if_absent(self, first_rows: Callable[[], DataFrame]) -> "Table":
         """Start the table with `first_rows()` unless it has a batch already."""
-        if not self._batch_count(self.path):
+        if not self._next_batch(self.path):
             if any(not name.startswith(("_", ".")) for name in files.list_names(self.spark, self.path)):
                 raise FileExistsError(f"{self.path} holds plain files; load into another folder to start a table.")
             self.insert(first_rows())
@@ -38,7 +38,7 @@ class Table:
     def read(self) -> DataFrame:
         """The current rows. Without updates this is a plain scan."""
         inserted = self.spark.read.schema(self.schema).parquet(self.path).drop("batch")
-        updates = self._batch_count(self._updates_path)
+        updates = self._next_batch(self._updates_path)
         return self._overlay(inserted, self._updated_rows(updates)) if updates else inserted
 
     def read_or_empty(self) -> DataFrame:
@@ -49,11 +49,11 @@ class Table:
 
     def insert(self, rows: DataFrame) -> None:
         """Add rows whose keys the table lacks. Columns that they don't have become null."""
-        self._write(self._conform(rows), self.path, self._batch_count(self.path))
+        self._write(self._conform(rows), self.path, self._next_batch(self.path))
 
     def update(self, rows: DataFrame) -> None:
         """Let `rows` take the place of the stored rows with their keys."""
-        number = self._batch_count(self._updates_path)
+        number = self._next_batch(self._updates_path)
         rows = self._conform(rows)
         if number and number % UPDATES_PER_MERGE == 0:
             rows = self._overlay(self._updated_rows(number), rows)
@@ -63,11 +63,12 @@ class Table:
     def _updates_path(self) -> str:
         return f"{self.path}/_updates"
 
-    def _batch_count(self, folder: str) -> int:
-        return sum(name.startswith("batch=") for name in files.list_names(self.spark, folder))
+    def _next_batch(self, folder: str) -> int:
+        names = [name for name in files.list_names(self.spark, folder) if name.startswith("batch=")]
+        return max((int(name.removeprefix("batch=")) + 1 for name in names), default=0)
 
     def _write(self, rows: DataFrame, folder: str, number: int) -> None:
-        files.publish(self.spark, f"{folder}/batch={number}", rows.write.parquet)
+        files.publish(self.spark, f"{folder}/batch={number}", rows.write.parquet, replace=False)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.to(StructType.fromDDL(self.schema))

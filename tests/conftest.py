@@ -4,7 +4,7 @@ import pytest
 
 from filingwake.operators.joins import BROADCAST_LIMIT_SETTING
 from filingwake.session import build_session
-from tests.support import open_duckdb
+from tests.support import open_duckdb, settings
 
 
 @pytest.fixture(scope="session")
@@ -40,13 +40,10 @@ def duck(data_dir):
 @pytest.fixture
 def nothing_fits(spark):
     """Behave as if every table were too large to broadcast and every shuffle needed many tasks."""
-    settings = {
+    values = {
         BROADCAST_LIMIT_SETTING: "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with settings(spark, values):
+        yield

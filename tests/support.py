@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -83,5 +84,21 @@ def assert_matches_sql(result, duck, sql):
     assert_rows(actual, expected)
 
 
+@contextmanager
+def settings(spark, values):
+    """Session settings for the length of a block."""
+    earlier = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()

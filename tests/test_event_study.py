@@ -10,7 +10,7 @@ from filingwake.operators.joins import BROADCAST_LIMIT_SETTING, attach, measure_
 from filingwake.operators.market_index import against_index, equal_weight_index
 from filingwake.operators.quote_history import first_loaded_with_conflicts
 from filingwake.plans import features, lengths, prices
-from tests.support import assert_rows, frame, physical_plan
+from tests.support import assert_rows, frame, physical_plan, settings
 
 NAN = float("nan")
 
@@ -136,24 +136,37 @@ def test_unused_lookups_are_not_computed(spark, data_dir):
 
 @pytest.mark.parametrize("job", [lengths.length_summary, lengths.section_length_rank_tests, features.mda_slices])
 def test_text_is_read_once_and_reduced_before_any_shuffle(spark, data_dir, job):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    try:
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         plan = physical_plan(job(spark, data_dir))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     after_join, _, before_join = plan.partition("ShuffledHashJoin")
     assert before_join.count("ArrowEvalPython") == 1
     assert "full_content#" not in after_join and " mda#" not in after_join
 
 
+def test_a_hot_publication_day_is_split_in_the_shuffled_join(spark, nothing_fits):
+    filings = spark.range(30_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 'HOT', string(id)) AS ticker",
+        "date'2024-01-05' + int(id % 3) AS publication_date",
+        "md5(string(id)) AS text",
+    )
+    with settings(
+        spark,
+        {
+            "spark.sql.shuffle.partitions": 40,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+        },
+    ):
+        closes = with_closes(filings, quotes_of(spark, [("HOT", 1, 2.0)]))
+        assert sum(row.close_day_before or 0 for row in closes.collect()) == 20_000
+    assert "ShuffledHashJoin(skew=true)" in physical_plan(closes)
+
+
 def test_a_side_is_broadcast_only_within_its_measured_limit(spark):
     wide, narrow = spark.range(10), spark.range(1000).withColumn("name", F.lit("x" * 100))
     size = measure_bytes(narrow)
     assert size == 1000 * (100 + 3 * 8)
-    try:
-        for limit, join in ((size, "BroadcastHashJoin"), (size - 1, "ShuffledHashJoin")):
-            spark.conf.set(BROADCAST_LIMIT_SETTING, limit)
+    for limit, join in ((size, "BroadcastHashJoin"), (size - 1, "ShuffledHashJoin")):
+        with settings(spark, {BROADCAST_LIMIT_SETTING: limit}):
             plan = physical_plan(attach(wide, narrow, ["id"]))
-            assert join in plan and "BuildRight" in plan
-    finally:
-        spark.conf.unset(BROADCAST_LIMIT_SETTING)
+        assert join in plan and "BuildRight" in plan

@@ -47,11 +47,11 @@ def test_exported_csv_reads_back_exactly(spark, tmp_path):
 def test_legacy_csv_of_another_writer(spark, tmp_path, line_end):
     texts = [' a, "b" \\', "two\nlines", "lone\rreturn", "\xe9\u2028", ""]
     with (tmp_path / "legacy.csv").open("w", newline="", encoding="utf-8") as file:
-        lines = [["", "day", "target", "text"], *[[7, "2024-01-31", "-1.0", text] for text in texts]]
+        lines = [["", "day", "target", "name", "text"], *[[7, "2024-01-31", "-1.0", text, text] for text in texts]]
         csv.writer(file, lineterminator=line_end).writerows(lines)
     assert_rows(
-        read_indexed_csv(spark, str(tmp_path), "day date, target int, text string"),
-        [(date(2024, 1, 31), -1, text or None) for text in texts],
+        read_indexed_csv(spark, str(tmp_path), "day date, target int, name string NOT NULL, text string"),
+        [(date(2024, 1, 31), -1, text, text or None) for text in texts],
     )
 
 
@@ -129,6 +129,14 @@ def test_table_shows_whole_batches_and_the_newest_update(spark, tmp_path, monkey
         assert_rows(table.read(), expected.items())
 
 
+def test_a_second_writer_fails_instead_of_displacing_a_batch(spark, tmp_path, monkeypatch):
+    table = Table(spark, str(tmp_path), "id bigint", ["id"]).create_if_absent(lambda: spark.range(3))
+    monkeypatch.setattr(Table, "_next_batch", lambda *_: 0)
+    with pytest.raises(FileExistsError):
+        table.insert(spark.range(5, 9))
+    assert table.read().count() == 3
+
+
 def test_a_folder_of_plain_files_is_not_taken_over(spark, tmp_path):
     land(tmp_path, companies=[], overview_responses=[])
     with pytest.raises(FileExistsError):

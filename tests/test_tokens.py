@@ -6,9 +6,9 @@ import random
 import re
 from collections import Counter
 
+import hypothesis
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from filingwake.operators import corpus as corpus_module
@@ -17,7 +17,7 @@ from filingwake.operators.frequencies import estimate_distinct_ngrams
 from filingwake.operators.lemmas import lemma_table, word_replacements
 from filingwake.operators.tokens import Tokens
 from filingwake.plans import words, words_sql
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, settings
 
 TEXTS = st.lists(st.none() | st.text("aAbB1-_ .\n\0\xe9\u0130\u212a\U0001d400", max_size=30) | st.text(), max_size=6)
 
@@ -30,8 +30,8 @@ def plain_ngrams(tokens, size):
     return [" ".join(tokens[start : start + size]) for start in range(len(tokens) - size + 1)]
 
 
-@settings(deadline=None, database=None, max_examples=400)
-@given(TEXTS, st.integers(1, 4))
+@hypothesis.settings(deadline=None, database=None, max_examples=400)
+@hypothesis.given(TEXTS, st.integers(1, 4))
 def test_a_batch_is_tokenised_like_its_single_texts(texts, size):
     changes = {"a": None, "b": "ab", "ab": "a"}
     table = pa.table({"word": list(changes), "token": list(changes.values())})
@@ -92,10 +92,9 @@ def documents():
 @pytest.fixture
 def corpus(spark, documents, monkeypatch):
     monkeypatch.setattr(corpus_module, "TOKENS_PER_CHUNK", 100)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
     rows = spark.createDataFrame(documents, "id int, kind string, tokens array<string>")
-    yield Corpus.from_tokens(rows.repartition(2), "tokens")
-    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        yield Corpus.from_tokens(rows.repartition(2), "tokens")
 
 
 def test_counts_add_up_over_batches_and_chunks(corpus, documents):
