@@ -12,11 +12,7 @@ def hash_bucket(text: Column, buckets: int = HASH_BUCKETS) -> Column:
     return (F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint") % buckets).cast("int")
 
 
-def seeded_digest(key: Column, seed: int = SEED) -> Column:
-    """A key's place in a pseudo-random order that only `seed` decides."""
-    return F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
-
-
 def lasting_split(key: Column, seed: int = SEED) -> Column:
     """'test' for about a quarter of all keys, else 'train'. New rows never move an old one."""
-    return F.when(seeded_digest(key, seed) < "4", "test").otherwise("train")
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
+    return F.when(digest < "4", "test").otherwise("train")

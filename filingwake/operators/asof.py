@@ -1,5 +1,6 @@
 """As-of joins of dated events with a daily series."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -60,13 +61,16 @@ class AsOfJoin:
         )
         return matched.where("has_event").drop("has_event")
 
-    def attach(self, events: DataFrame, per_day: DataFrame) -> DataFrame:
+    def attach(self, events: DataFrame, per_day: DataFrame, in_place: bool = True) -> DataFrame:
         """Give every event the fixed-width columns that were worked out for its key and date.
 
-        `per_day` has at most one row per event, so the events' keys bound its size without computing it.
+        With `in_place`, for wide rows, the events aren't shuffled if `per_day` may be broadcast. It has at
+        most one row per event, so the events' keys bound its size without computing it. Narrow rows
+        that are costly to make do better without: they are then made while the series is searched.
         """
         on = [self.key, self.event_date]
-        return attach(events, per_day, on, "left", measure_bytes(events.select(on), widened_to=per_day.schema))
+        size = measure_bytes(events.select(on), widened_to=per_day.schema) if in_place else math.inf
+        return attach(events, per_day, on, "left", size)
 
     def nearer(self, lookup: Lookup, held: str, offered: str) -> Column:
         """Of two matches found in different parts of a series, the one that the whole series would give."""

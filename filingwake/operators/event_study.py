@@ -42,9 +42,9 @@ def matched_closes() -> list[Column]:
     return [F.expr(f"{lookup.name}.close_price AS {close}") for lookup, close in zip(LOOKUPS, CLOSES)]
 
 
-def with_closes(filings: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Every filing with its five `CLOSES`. Only tickers and dates take part in the search."""
-    return QUOTE_JOIN.attach(filings, quote_matches(filings, quotes).select(*EVENT_KEY, *matched_closes()))
+def with_closes(filings: DataFrame, quotes: DataFrame, in_place: bool = True) -> DataFrame:
+    """Every filing with its five `CLOSES`. See `AsOfJoin.attach` for `in_place`."""
+    return QUOTE_JOIN.attach(filings, quote_matches(filings, quotes).select(*EVENT_KEY, *matched_closes()), in_place)
 
 
 def with_targets(closes: DataFrame, band: float = FLAT_BAND, unknown: int | None = 0) -> DataFrame:
@@ -58,9 +58,9 @@ def with_targets(closes: DataFrame, band: float = FLAT_BAND, unknown: int | None
     return closes.withColumns({name: F.nvl(label, fallback) for name, label in zip(TARGETS, labels)})
 
 
-def priced(filings: DataFrame, quotes: DataFrame) -> DataFrame:
+def priced(filings: DataFrame, quotes: DataFrame, in_place: bool = True) -> DataFrame:
     """The filings that have a close before publication, with closes and targets."""
-    return with_targets(with_closes(filings, quotes).where("close_day_before IS NOT NULL"))
+    return with_targets(with_closes(filings, quotes, in_place).where("close_day_before IS NOT NULL"))
 
 
 def row_per_horizon(rows: DataFrame, **patterns: str) -> DataFrame:

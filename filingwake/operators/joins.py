@@ -47,7 +47,7 @@ def collect_if_small(words: DataFrame, known_rows: int = 0) -> pa.Table | None:
 
 
 def attach(
-    wide: DataFrame, narrow: DataFrame, on: Sequence[str], how: str = "inner", narrow_bytes: int | None = None
+    wide: DataFrame, narrow: DataFrame, on: Sequence[str], how: str = "inner", narrow_bytes: float | None = None
 ) -> DataFrame:
     """Join `narrow` to `wide`: by broadcast if its measured size allows, else by a shuffled hash join.
 
@@ -67,7 +67,7 @@ def prefiltered(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(keys.hint("broadcast"), keys.columns, "left_semi") if _fits(keys) else rows
 
 
-def _fits(rows: DataFrame, known_bytes: int | None = None) -> bool:
+def _fits(rows: DataFrame, known_bytes: float | None = None) -> bool:
     spark = rows.sparkSession
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False

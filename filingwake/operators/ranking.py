@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filingwake.functions.hashing import SEED, seeded_digest
+from filingwake.functions.hashing import SEED
 from filingwake.operators.joins import attach
 from filingwake.scratch import checkpoint
 
@@ -71,6 +71,6 @@ def rank_in_groups(rows: DataFrame, by: Sequence[str], order: Sequence[Column |
 
 def exact_holdout(rows: DataFrame, key: str, test_percent: int = 25, seed: int = SEED) -> DataFrame:
     """Add `split`: 'test' for a seeded draw of exactly `test_percent` of the rows (rounded up), else 'train'."""
-    drawn, total = number_rows(rows, "draw", [seeded_digest(F.col(key), seed), key])
+    drawn, total = number_rows(rows, "draw", [F.xxhash64(F.lit(seed), key), key])
     is_test = F.col("draw") * 100 < total * test_percent
     return drawn.withColumn("split", F.when(is_test, "test").otherwise("train")).drop("draw")

@@ -34,7 +34,7 @@ def complete_annual_filings(
     if dataset:
         rows = cut(read_mda_csv(spark, dataset).where(F.col("report_type") == ANNUAL))
     else:
-        rows = with_stored_prices(cut(with_mda(stored_filings(spark, data_dir, [ANNUAL]))), data_dir)
+        rows = with_stored_prices(cut(with_mda(stored_filings(spark, data_dir, [ANNUAL]))), data_dir, in_place=False)
     return rows.dropna(subset=CLOSES).where("mda_chars > 0").withColumn("split", lasting_split(F.col("report_id")))
 
 

@@ -42,7 +42,7 @@ class LengthStudy:
         """Count the words of the priced filings in a data folder."""
         corpus = word_corpus(stored_filings(spark, data_dir, forms), data_dir)
         measured = corpus.documents.select(*FILING_COLUMNS, corpus.length().alias(LENGTH))
-        return cls(with_stored_prices(measured, data_dir))
+        return cls(with_stored_prices(measured, data_dir, in_place=False))
 
     def summary(self, by: tuple[str, ...] = _FORM) -> DataFrame:
         return distributions.describe(self.filings, by, LENGTH).withColumnsRenamed(_LENGTH_NAMES)
@@ -158,6 +158,7 @@ def length_rank_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def section_length_rank_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Mann-Whitney test of section length against price direction, for every form, section and horizon."""
     found = find_sections(F.col("full_content"), SECTIONS, ["words"])
-    filings = with_stored_prices(stored_filings(spark, data_dir, FORMS).withColumn("found", found), data_dir)
+    measured = stored_filings(spark, data_dir, FORMS).withColumn("found", found)
+    filings = with_stored_prices(measured, data_dir, in_place=False)
     cases = row_per_horizon(row_per_section(filings, SECTIONS, "words"), target="target_{}")
     return mann_whitney(cases, [*_FORM, "section_name", "horizon"], "words", "target")

@@ -34,13 +34,13 @@ def stored_filings(spark: SparkSession, data_dir: str, forms: Sequence[str] | No
     return reports.where(reports["report_type"].isin(*forms)) if forms else reports
 
 
-def with_stored_prices(filings: DataFrame, data_dir: str) -> DataFrame:
+def with_stored_prices(filings: DataFrame, data_dir: str, in_place: bool = True) -> DataFrame:
     """The filings that have a close before publication, with closes and targets.
 
     Jobs that reduce the text do so before this join, which shuffles the filings once there are too
-    many for their prices to be broadcast.
+    many for their prices to be broadcast, and always without `in_place`.
     """
-    return priced(filings, read_table(filings.sparkSession, data_dir, "daily_quotes"))
+    return priced(filings, read_table(filings.sparkSession, data_dir, "daily_quotes"), in_place)
 
 
 def priced_filings(spark: SparkSession, data_dir: str, forms: Sequence[str] | None = None) -> DataFrame:

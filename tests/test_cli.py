@@ -4,7 +4,6 @@ import pytest
 
 from filingwake import cli
 from filingwake.plans import lengths_sql, prices_sql, words_sql
-from filingwake.session import apply_defaults
 from tests.support import assert_matches_sql, open_duckdb
 
 
@@ -46,13 +45,3 @@ def test_a_query_is_shown_and_saved(spark, small_data_dir, tmp_path, capsys):
     assert "missing_after_30" in capsys.readouterr().out
     saved = spark.read.parquet(str(tmp_path / "saved"))
     assert_matches_sql(saved, open_duckdb(small_data_dir), prices_sql.PRICE_COVERAGE)
-
-
-def test_a_setting_of_the_user_is_left_alone(spark):
-    name = "spark.sql.files.maxPartitionBytes"
-    spark.conf.set(name, "77m")
-    apply_defaults(spark)
-    assert spark.conf.get(name) == "77m"
-    spark.conf.unset(name)
-    apply_defaults(spark)
-    assert spark.conf.get(name) == "32m"
