@@ -45,44 +45,53 @@ class LengthStudy:
         return cls(with_stored_prices(measured, data_dir, in_place=False))
 
     def summary(self, by: tuple[str, ...] = _FORM) -> DataFrame:
+        """Count, mean, standard deviation, extremes and exact quartiles per group."""
         return distributions.describe(self.filings, by, LENGTH).withColumnsRenamed(_LENGTH_NAMES)
 
     def yearly_quartiles(self) -> DataFrame:
+        """Count, extremes and estimated quartiles per form and publication year."""
         dated = self.filings.withColumn("publication_year", F.year("publication_date"))
         by = [*_FORM, "publication_year"]
         estimates = distributions.describe_approximately(dated, by, LENGTH, QUARTILE_RANK_ERROR)
         return estimates.withColumnsRenamed(_LENGTH_NAMES)
 
     def histogram(self) -> DataFrame:
+        """The filings per bin, with each form's `HISTOGRAM_BINS`."""
         bins = value_for("report_type", HISTOGRAM_BINS)
         return distributions.histogram(self.filings, _FORM, LENGTH, bins).withColumnsRenamed(_LENGTH_NAMES)
 
     def box_statistics(self) -> DataFrame:
+        """Box-plot figures per form for the subgroups 'all', 'up' and 'not_up'."""
         side = F.when(F.col("target_3") == 1, "up").otherwise("not_up")
         grouped = self.filings.withColumn("subgroup", F.explode(F.array(F.lit("all"), side)))
         return distributions.box_statistics(grouped, [*_FORM, "subgroup"], LENGTH).withColumnsRenamed(_LENGTH_NAMES)
 
     def long_share(self, by: tuple[str, ...] = _FORM) -> DataFrame:
+        """The number and percentage of long filings per group."""
         counts = self.filings.groupBy(*by, value_for("report_type", LONG_ABOVE).alias("threshold")).agg(
             F.count("*").alias("filings"), F.count_if(is_long()).alias("long_filings")
         )
         return counts.withColumn("long_percent", 100 * F.col("long_filings") / F.col("filings"))
 
     def long_dates(self) -> DataFrame:
+        """Mean, extremes and quartiles of the long filings' publication dates per form."""
         dates = distributions.describe_dates(self.filings.where(is_long()), _FORM, "publication_date")
         return dates.toDF(
             *_FORM, "long_filings", "mean_date", "first_date", "q1_date", "median_date", "q3_date", "last_date"
         )
 
     def long_tickers(self, companies: DataFrame, limit: int = 10) -> DataFrame:
+        """The tickers with the most long filings per form, with name and sector where they are known."""
         top = self._most_long_filings("ticker", limit, "ticker_rank")
         return top.join(companies, "ticker", "left").select(*top.columns, "company_name", "sector")
 
     def long_annual_periods(self, limit: int = 10) -> DataFrame:
+        """The reporting periods with the most long 10-K filings."""
         top = self._most_long_filings("report_date", limit, "period_rank")
         return top.where(F.col("report_type") == ANNUAL).drop(*_FORM)
 
     def target_balance(self) -> DataFrame:
+        """The share of each value of each target among the long and the other filings of a form."""
         group = [*_FORM, "is_long"]
         values = self.filings.withColumn("is_long", is_long()).unpivot(group, list(TARGETS), "target", "target_value")
         counts = values.groupBy(*group, "target", "target_value").agg(F.count("*").alias("filings"))
@@ -90,9 +99,11 @@ class LengthStudy:
         return counts.withColumn("share", F.col("filings") / total)
 
     def normality_test(self) -> DataFrame:
+        """The Shapiro-Wilk test per form and three-day direction."""
         return shapiro_wilk(self.filings, [*_FORM, "target_3"], LENGTH).withColumnsRenamed(_LENGTH_NAMES)
 
     def rank_test(self) -> DataFrame:
+        """The Mann-Whitney test between the three-day directions of each form."""
         return mann_whitney(self.filings, _FORM, LENGTH, "target_3")
 
     def _most_long_filings(self, item: str, limit: int, rank: str) -> DataFrame:

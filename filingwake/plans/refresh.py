@@ -39,6 +39,7 @@ class EventStudyTable:
     """Closes and targets per filing, stored together with the five quotes that they came from.
 
     Those quotes are all that is needed to judge a new one, so the history is never read again.
+    The table keeps the filings that it started with.
     """
 
     table: Table

@@ -26,6 +26,8 @@ START_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream checkpoints every batch; Spark drops those checkpoints once they are out of use.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 MAX_CONCURRENT_JOBS = 9

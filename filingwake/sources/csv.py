@@ -51,7 +51,9 @@ def read_indexed_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
         StructField(field.name, DoubleType()) if field.dataType == IntegerType() else field for field in declared
     ]
     reader = _reader(spark, StructType([StructField(_ROW_INDEX, LongType()), *as_written]))
-    rows = reader.option("recursiveFileLookup", True).csv(path)
+    if _should_split(spark, path):
+        reader = reader.options(multiLine=False, lineSep="\n")
+    rows = reader.csv(path, recursiveFileLookup=True)
     rows = rows.fillna("", [field.name for field in declared if not field.nullable])
     return rows.select([F.col(field.name).cast(field.dataType) for field in declared])
 
@@ -61,6 +63,19 @@ def parse_list_literal(literal: Column) -> Column:
     return F.from_json(literal, "array<string>", {"allowSingleQuotes": "true"})
 
 
+def _should_split(spark: SparkSession, path: str) -> bool:
+    """Whether a few large files would leave cores idle, and can be cut at any line feed.
+
+    They can unless a quoted field spans lines, which leaves a line with an odd number of quotes, or
+    lines end in CRLF.
+    """
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    if 2 * len(lines.inputFiles()) > min(lines.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism):
+        return False
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return lines.where((quotes % 2 == 1) | F.col("value").endswith("\r")).count() == 0
+
+
 def _reader(spark: SparkSession, schema: StructType | str) -> DataFrameReader:
     reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST")
     # Left unset, this is NUL, and the parser drops that character from fields with quotes.

@@ -10,7 +10,7 @@ from tests.support import open_duckdb, settings
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[*]",
+        "local[8]",
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",

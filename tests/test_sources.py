@@ -13,7 +13,7 @@ from filingwake.sources.database import Database
 from filingwake.sources.files import publish_parquet
 from filingwake.sources.table import Table
 from filingwake.sources.vendor import COMPANY_MEMBERS
-from tests.support import assert_rows, land
+from tests.support import assert_rows, land, settings
 
 
 def awkward_texts():
@@ -55,6 +55,18 @@ def test_legacy_csv_of_another_writer(spark, tmp_path, line_end):
     )
 
 
+@pytest.mark.parametrize("line_feed, is_split", [(" ", True), ("\n", False)], ids=["one line", "many lines"])
+def test_one_large_legacy_file_is_split_only_where_that_is_safe(spark, tmp_path, line_feed, is_split):
+    texts = [text.replace("\n", line_feed) for text in awkward_texts() if text]
+    with (tmp_path / "legacy.csv").open("w", newline="", encoding="utf-8") as file:
+        writer = csv.writer(file, lineterminator="\n", quoting=csv.QUOTE_NONNUMERIC)
+        writer.writerows([["", "text"], *enumerate(texts)])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200k"}):
+        rows = read_indexed_csv(spark, str(tmp_path), "text string")
+        assert (rows.rdd.getNumPartitions() > 1) == is_split
+        assert_rows(rows, [(text,) for text in texts])
+
+
 def test_token_literals_are_parsed_and_never_run(spark, tmp_path):
     marker = tmp_path / "ran"
     # The last field is a made-up attempt to smuggle in code.
