@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from filingwake.operators.joins import attach, measure_bytes
 
+# The events of one key and day are spread over this many slots. Adaptive execution alone wouldn't do:
+# it goes by compressed size, so it takes a huge group of near-identical texts for a small one.
+SALTS = 256
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -22,55 +26,55 @@ class Lookup:
 
 @dataclass(frozen=True)
 class AsOfJoin:
-    """The columns by which events meet a series: their common `key` and each side's date.
+    """The columns by which events, unique by `event_id`, meet a series: their common `key` and each side's date.
 
     Undated series rows are ignored, and of those sharing a key and date the lowest `sequence` counts.
     """
 
     key: str
     event_date: str
+    event_id: str
     series_date: str
     sequence: str
 
+    @property
+    def slot(self) -> list[str]:
+        """The columns that identify a row of `matches`. Every event belongs to one slot."""
+        return [self.key, self.event_date, "salt"]
+
     def matches(self, events: DataFrame, series: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
-        """One row per distinct key and event date, with a struct of the matched series row per lookup.
+        """One row per `slot` that has events, with a struct of the matched series row per lookup.
 
         There is no limit on the distance; a struct holds nulls when no day lies on the wanted side.
 
-        Events and series are first reduced together to one row per key and day. A key's window is then
-        bounded by the calendar, however many rows the key holds, and all lookups share its shuffle.
+        The series is first reduced to one row per key and day, and the events to their slots. A key's window
+        is then bounded by the calendar, however many rows the key holds, and all lookups share its shuffle.
         """
         values = [name for name in series.columns if name not in (self.key, self.series_date)]
         observed = series.selectExpr(self.key, f"unix_date({self.series_date}) AS day", *values)
-        asked = events.selectExpr(self.key, f"unix_date({self.event_date}) AS day", "true AS has_event")
+        asked = events.selectExpr(self.key, f"unix_date({self.event_date}) AS day", self._salt)
         days = (
             observed.unionByName(asked, allowMissingColumns=True)
             .where("day IS NOT NULL")
-            .groupBy(self.key, "day")
+            .groupBy(self.key, "day", "salt")
             .agg(
-                F.expr("max(has_event) AS has_event"),
-                F.expr("max(if(has_event, NULL, day)) AS series_day"),
+                F.expr("if(salt IS NULL, day, NULL) AS series_day"),
                 *[F.expr(f"min_by({name}, {self.sequence}) AS {name}") for name in values],
             )
         )
-        matched = days.selectExpr(
-            self.key,
-            f"date_from_unix_date(day) AS {self.event_date}",
-            *[self._match(lookup, values) for lookup in lookups],
-            "has_event",
-        )
-        return matched.where("has_event").drop("has_event")
+        matches = [self._match(lookup, values) for lookup in lookups]
+        matched = days.selectExpr(self.key, f"date_from_unix_date(day) AS {self.event_date}", "salt", *matches)
+        return matched.where("salt IS NOT NULL")
 
-    def attach(self, events: DataFrame, per_day: DataFrame, in_place: bool = True) -> DataFrame:
-        """Give every event the fixed-width columns that were worked out for its key and date.
+    def attach(self, events: DataFrame, per_slot: DataFrame, in_place: bool = True) -> DataFrame:
+        """Give every event the fixed-width columns that were worked out for its `slot`.
 
-        With `in_place`, for wide rows, the events aren't shuffled if `per_day` may be broadcast. It has at
+        With `in_place`, for wide rows, the events aren't shuffled if `per_slot` may be broadcast. It has at
         most one row per event, so the events' keys bound its size without computing it. Narrow rows
         that are costly to make do better without: they are then made while the series is searched.
         """
-        on = [self.key, self.event_date]
-        size = measure_bytes(events.select(on), widened_to=per_day.schema) if in_place else math.inf
-        return attach(events, per_day, on, "left", size)
+        size = measure_bytes(events.select(self.key), widened_to=per_slot.schema) if in_place else math.inf
+        return attach(events.selectExpr("*", self._salt), per_slot, self.slot, "left", size).drop("salt")
 
     def nearer(self, lookup: Lookup, held: str, offered: str) -> Column:
         """Of two matches found in different parts of a series, the one that the whole series would give."""
@@ -82,6 +86,10 @@ class AsOfJoin:
                      ELSE {offered} END"""
         )
 
+    @property
+    def _salt(self) -> str:
+        return f"pmod(hash({self.event_id}), {SALTS}) AS salt"
+
     def _match(self, lookup: Lookup, values: Sequence[str]) -> str:
         """Forward lookups sort descending: a frame that only grows is evaluated in one pass, while one that
         is open towards the following rows is recomputed for every row. Each value has its own window

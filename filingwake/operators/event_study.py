@@ -17,14 +17,14 @@ AFTER = {horizon: Lookup(f"after_{horizon}", True, offset) for horizon, offset i
 LOOKUPS = (BEFORE, *AFTER.values())
 
 EVENT_KEY = ("ticker", "publication_date")
-QUOTE_JOIN = AsOfJoin(*EVENT_KEY, series_date="quote_date", sequence="quote_id")
+QUOTE_JOIN = AsOfJoin(*EVENT_KEY, event_id="report_id", series_date="quote_date", sequence="quote_id")
 
 CLOSES = tuple(f"close_day_{lookup.name}" for lookup in LOOKUPS)
 TARGETS = (*(f"target_{horizon}" for horizon in HORIZONS), *(f"target_{horizon}_p" for horizon in HORIZONS))
 
 
 def quote_matches(filings: DataFrame, quotes: DataFrame, lookups: Sequence[Lookup] = LOOKUPS) -> DataFrame:
-    """Per ticker and publication date, a struct of quote_date, quote_id and close_price per lookup.
+    """Per slot of `QUOTE_JOIN`, a struct of quote_date, quote_id and close_price per lookup.
 
     The first loaded quote of a day counts. A day without a usable close is still the match.
     """
@@ -44,7 +44,8 @@ def matched_closes() -> list[Column]:
 
 def with_closes(filings: DataFrame, quotes: DataFrame, in_place: bool = True) -> DataFrame:
     """Every filing with its five `CLOSES`. See `AsOfJoin.attach` for `in_place`."""
-    return QUOTE_JOIN.attach(filings, quote_matches(filings, quotes).select(*EVENT_KEY, *matched_closes()), in_place)
+    closes = quote_matches(filings, quotes).select(*QUOTE_JOIN.slot, *matched_closes())
+    return QUOTE_JOIN.attach(filings, closes, in_place)
 
 
 def with_targets(closes: DataFrame, band: float = FLAT_BAND, unknown: int | None = 0) -> DataFrame:

@@ -16,7 +16,7 @@ from filingwake.operators.event_study import (
     with_quotes,
     with_targets,
 )
-from filingwake.operators.joins import attach, prefiltered
+from filingwake.operators.joins import prefiltered
 from filingwake.plans.warehouse import Warehouse
 from filingwake.scratch import checkpoint, new_folder
 from filingwake.session import run_concurrently
@@ -65,12 +65,9 @@ class EventStudyTable:
         number of times.
         """
         stored = prefiltered(self.table.read(), quotes.select("ticker").distinct())
-        offers = quote_matches(stored, quotes).where(" OR ".join(f"{name}.quote_id IS NOT NULL" for name in _MATCHES))
-        rivals = attach(
-            stored.withColumnsRenamed({name: f"held_{name}" for name in _MATCHES}),
-            checkpoint(offers).withColumnsRenamed({name: f"offered_{name}" for name in _MATCHES}),
-            EVENT_KEY,
-        )
+        offers = quote_matches(stored, quotes).withColumnsRenamed({name: f"offered_{name}" for name in _MATCHES})
+        held = stored.withColumnsRenamed({name: f"held_{name}" for name in _MATCHES})
+        rivals = QUOTE_JOIN.attach(held, offers, in_place=False)
         best = rivals.withColumns(
             {name: QUOTE_JOIN.nearer(lookup, f"held_{name}", f"offered_{name}") for name, lookup in _MATCHES.items()}
         )

@@ -143,23 +143,17 @@ def test_text_is_read_once_and_reduced_before_any_shuffle(spark, data_dir, job):
     assert "full_content#" not in after_join and " mda#" not in after_join
 
 
-def test_a_hot_publication_day_is_split_in_the_shuffled_join(spark, nothing_fits):
-    filings = spark.range(30_000, numPartitions=8).selectExpr(
+def test_copies_on_a_hot_publication_day_are_spread_over_all_tasks(spark, nothing_fits):
+    filings = spark.range(30_000).selectExpr(
+        "id AS report_id",
         "if(id % 3 = 0, 'HOT', string(id)) AS ticker",
         "date'2024-01-05' + int(id % 3) AS publication_date",
-        "md5(string(id)) AS text",
     )
-    with settings(
-        spark,
-        {
-            "spark.sql.shuffle.partitions": 40,
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
-        },
-    ):
-        closes = with_closes(filings, quotes_of(spark, [("HOT", 1, 2.0)]))
-        assert sum(row.close_day_before or 0 for row in closes.collect()) == 20_000
-    assert "ShuffledHashJoin(skew=true)" in physical_plan(closes)
+    closes = with_closes(filings, quotes_of(spark, [("HOT", 1, 2.0)]))
+    tasks = closes.groupBy(F.spark_partition_id()).agg(F.count("close_day_before").alias("hot")).collect()
+    assert "ShuffledHashJoin" in physical_plan(closes)
+    assert sum(task.hot for task in tasks) == 10_000
+    assert max(task.hot for task in tasks) < 2_000
 
 
 def test_a_side_is_broadcast_only_within_its_measured_limit(spark):
