@@ -3,27 +3,30 @@
 import logging
 import posixpath
 from collections.abc import Callable
+from urllib.parse import quote
 from uuid import uuid4
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at `path`."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside `folder`; none if it doesn't exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -31,10 +34,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def absolute_path(spark: SparkSession, path: str) -> str:
     """`path` from the root of its file system, without scheme or host."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toUri().getPath()
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """`path` with the scheme and host that Spark would use for it, so that it means the same on every machine."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def locate_in_task(qualified: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's file system and path for a `qualified_path`, for code that runs on the executors."""
+    scheme, _, rest = qualified.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), rest
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+
+
 def publish(spark: SparkSession, path: str, write: Callable[[str], None], replace: bool = True) -> None:
     """Have `write` fill a staging folder, then rename that to `path`.
 
@@ -60,7 +77,7 @@ def publish_parquet(rows: DataFrame, path: str) -> DataFrame:
 
 
 def _rename(spark: SparkSession, source: str, target: str) -> None:
-    file_system, destination = _locate(spark, target)
+    file_system, destination = locate(spark, target)
     file_system.mkdirs(destination.getParent())
-    if not file_system.rename(_locate(spark, source)[1], destination):
+    if not file_system.rename(locate(spark, source)[1], destination):
         raise OSError(f"Could not rename {source} to {target}")
