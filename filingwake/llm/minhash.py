@@ -3,8 +3,8 @@
 1. One hash per shingle fills all bins of a sketch, and optimal densification fills the empty ones.
 2. Documents with the same set are reduced to one, which enters a bucket for each band of its sketch.
 3. A bucket proposes a star: its most central member against each other one, so n - 1 pairs and not all.
-4. Buckets that still hold several groups are settled exactly. Members that share too few shingles with
-   other groups to reach the threshold leave, and those outside the largest group become further centres.
+4. A star can miss a link between two of its leaves. So the documents of buckets that still hold several
+   groups are settled exactly, by further stars in buckets of their rarest shingles (prefix filtering).
 
 Words are split at ASCII white space, with A-Z lowered, and a shingle is known by a 64-bit hash. A text with
 fewer words than a shingle is one shingle; a null or blank one has none and links with nothing. Rows
@@ -30,6 +30,8 @@ from filingwake.llm.staging import Workspace, stage, text_bytes, workspace
 # Each further round of stars has this many times more centres per bucket.
 _CENTRE_GROWTH = 64
 
+_MEMBER = ("bucket", "fan", "doc_id", "n_shingles")
+
 
 @dataclass(frozen=True)
 class MinHashSettings:
@@ -146,20 +148,29 @@ def _linked_groups(distinct: DataFrame, texts: DataFrame, settings: MinHashSetti
     centres = work.stage(_central_members(members))
     stars = fanned_join(members, centres, ["bucket"], "doc_id").where("doc_id != centre")
     groups = connected_components(_confirmed_links(stars, sets, settings, work), work)
-    members = work.stage(_in_mixed_buckets(stars.drop("centre"), groups))
-    if members.isEmpty():
+    unsettled = work.stage(_in_mixed_buckets(stars.select(*_MEMBER), groups))
+    if unsettled.isEmpty():
         return groups
+    return _settled(_rare_shingle_buckets(unsettled, sets, settings, work), groups, sets, settings, work)
+
+
+def _settled(
+    members: DataFrame, groups: DataFrame, sets: DataFrame, settings: MinHashSettings, work: Workspace
+) -> DataFrame:
+    """`groups` after rounds of stars around the members outside their bucket's largest group, until none is left.
 
-    members = _within_reach(members, sets, settings, work)
+    Early rounds take few centres, so that large groups which belong together merge before many pairs are tried.
+    """
+    remaining, size = F.col("remaining"), F.col("n_shingles")
     for number in count(1):
-        members = work.stage(_in_mixed_buckets(members, groups))
-        if members.isEmpty():
-            return groups
+        members = _in_mixed_buckets(members.select(*_MEMBER, "remaining"), groups)
+        members = work.stage(members.where(settings.reaches(remaining, size + F.col("smallest_set"))))
         drawn = F.pmod(F.xxhash64("doc_id", F.lit(number)), "outsiders") < _CENTRE_GROWTH**number
         is_centre = (F.col("group") != F.col("largest_group")) & drawn
-        centres = members.where(is_centre).selectExpr("bucket", "fan", "doc_id as centre", "group as centre_group")
-        stars = fanned_join(members, centres, ["bucket"], "doc_id").where("group != centre_group")
-        links = _confirmed_links(stars, sets, settings, work)
+        centres = members.where(is_centre).select("bucket", "fan", F.struct("doc_id", "group", remaining, size).alias("of"))
+        may_link = settings.reaches(F.least(remaining, "of.remaining"), size + F.col("of.n_shingles"))
+        stars = fanned_join(members, centres, ["bucket"], "doc_id").where((F.col("group") != F.col("of.group")) & may_link)
+        links = _confirmed_links(stars.withColumn("centre", F.col("of.doc_id")), sets, settings, work)
         if not links.isEmpty():
             groups = connected_components(groups.union(links), work)
         members = members.where(~is_centre)
@@ -199,7 +210,7 @@ def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _in_mixed_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
     """The members of buckets that hold several groups, with the largest one and the number of members outside it."""
-    members = _with_group(members.select("bucket", "fan", "doc_id", "n_shingles"), groups)
+    members = _with_group(members, groups)
     shares = members.groupBy("bucket", "fan", "group").agg(F.count("*").alias("n"), F.min("n_shingles").alias("least"))
     buckets = shares.groupBy("bucket", "fan").agg(
         F.max(F.struct("n", "group"))["group"].alias("largest_group"),
@@ -209,15 +220,19 @@ def _in_mixed_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
     return fanned_join(members, buckets.where("outsiders > 0"), ["bucket"], "doc_id")
 
 
-def _within_reach(members: DataFrame, sets: DataFrame, settings: MinHashSettings, work: Workspace) -> DataFrame:
-    """Leave out the members that provably link with no other group of their bucket.
+def _rare_shingle_buckets(members: DataFrame, sets: DataFrame, settings: MinHashSettings, work: Workspace) -> DataFrame:
+    """New buckets for the same documents, in one of which any two of different groups must meet if they link.
 
-    A document's overlap with one of another group is at most the number of its shingles that occur in
-    any other group. This settles, in linear time, the many pages that merely share a template.
+    The shingles that occur in several groups are ordered from the rarest. Two sets can overlap in no more
+    than the shingles `remaining` from their first common one, so a document only enters the buckets of
+    its first few. Pages that merely share a template, and copies with too many edits, stay apart that way.
     """
-    documents = sets.hint("merge").join(members.select("doc_id", "group").distinct(), "doc_id")
-    shingles = work.stage(documents).select("doc_id", "group", F.explode("set").alias("shingle"))
-    crossing = shingles.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("crosses")).where("crosses")
-    bounds = salted_join(shingles, crossing, ["shingle"], "doc_id").groupBy("doc_id").agg(F.count("*").alias("bound"))
-    total = F.col("n_shingles") + F.greatest("smallest_set", F.least("bound", "n_shingles"))
-    return work.stage(members.join(bounds, "doc_id").where(settings.reaches(F.col("bound"), total)))
+    documents = work.stage(sets.hint("merge").join(members.select("doc_id", "group").distinct(), "doc_id"))
+    shingles = documents.select("doc_id", "group", F.size("set").alias("n_shingles"), F.explode("set").alias("bucket"))
+    uses = shingles.groupBy("bucket").agg(F.count("*").alias("size"), (F.min("group") < F.max("group")).alias("crosses"))
+    shared = salted_join(shingles, uses.where("crosses"), ["bucket"], "doc_id").groupBy("doc_id", "n_shingles")
+    ordered = shared.agg(F.sort_array(F.collect_list(F.struct("size", "bucket")), asc=False).alias("rarest_last"))
+    entries = ordered.select("doc_id", "n_shingles", F.posexplode("rarest_last")).selectExpr(
+        "doc_id", "n_shingles", "pos + 1 as remaining", "col.bucket", f"ceil(col.size / {rows_per_salt(sets)}) as fan"
+    )
+    return work.stage(entries.where(settings.reaches(F.col("remaining"), F.col("n_shingles") + F.col("remaining"))))
