@@ -87,7 +87,7 @@ class Units:
 
 # Takes fragments that hold all copies of their windows. Returns its findings, and for each window in
 # turn whether a fragment with a smaller doc_id has it too.
-Finder = Callable[[Fragments], tuple[pa.Table, np.ndarray]]
+Finder = Callable[[Fragments], tuple[pa.RecordBatch, np.ndarray]]
 
 
 def find_repeats(
@@ -126,28 +126,34 @@ class _Round:
 
     def run(self, texts: DataFrame, find: Finder, schema: str, limit: int) -> DataFrame:
         """Rows that hold either a finding or a fragment whose windows may have an earlier copy in another part."""
-        split = texts.sparkSession.sparkContext.broadcast(self._split_buckets(texts, limit))
+        split_buckets, extra_parts = self._split_buckets(texts, limit)
+        split = texts.sparkSession.sparkContext.broadcast((split_buckets, extra_parts))
         outcome = StructType.fromDDL(f"found struct<{schema}>, undecided struct<{_UNDECIDED}>")
-        arrow_schema = to_arrow_schema(outcome)
+        columns = to_arrow_schema(outcome)
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for cuts in self._cut_all(batches):
                 yield _pack(cuts, *split.value)
 
-        def search(parcels: pa.Table) -> pa.Table:
-            tables = [arrow_schema.empty_table()]
+        def rows_with(name: str, values: pa.StructArray) -> pa.RecordBatch:
+            filled = [values if column.name == name else pa.nulls(len(values), column.type) for column in columns]
+            return pa.record_batch(filled, schema=columns)
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if not (batches := list(batches)):
+                return
+            parcels = pa.Table.from_batches(batches)
             for fragments in _unpack(parcels):
                 found, repeated = find(fragments)
-                tables.append(pa.table({"found": found.to_struct_array()} if found.num_rows else {}))
+                yield rows_with("found", found.to_struct_array())
                 if parcels["is_split"][0].as_py():
-                    tables.append(pa.table({"undecided": self._select_windows(fragments, ~repeated)}))
-            return pa.concat_tables(tables, promote_options="permissive").combine_chunks().cast(arrow_schema)
+                    yield rows_with("undecided", self._select_windows(fragments, ~repeated))
 
-        parcels = texts.mapInArrow(deal, "part long, is_split boolean, header binary, body binary")
-        return parcels.repartition(self.n_buckets, "part").groupBy("part").applyInArrow(search, outcome)
+        parcels = texts.mapInArrow(deal, "part int, is_split boolean, header binary, body binary")
+        return parcels.repartitionById(self.n_buckets + int(extra_parts.sum()), "part").mapInArrow(search, outcome)
 
     def _split_buckets(self, texts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-        """The buckets that a sample shows to be too large, ascending, and the number of parts of each."""
+        """The buckets that a sample shows to be too large, ascending, and how many more parts each needs."""
 
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for cuts in self._cut_all(batches):
@@ -158,7 +164,7 @@ class _Round:
         sizes = texts.sample(fraction, seed=0).mapInArrow(measure, "bucket long, size double")
         parts = sizes.groupBy("bucket").agg(F.ceil(F.sum("size") / (fraction * limit)).alias("n"))
         split = parts.where("n > 1").orderBy(F.desc("n")).limit(MAX_SPLIT_BUCKETS).toArrow().sort_by("bucket")
-        return np.append(split["bucket"].to_numpy(), self.n_buckets), np.append(split["n"].to_numpy(), 1)
+        return split["bucket"].to_numpy(), split["n"].to_numpy() - 1
 
     def _cut_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[_Cuts]:
         for batch in arrays.rebatched(batches, "text", ceil(BUCKET_BYTES / 2 / self.windows.growth(self.number))):
@@ -212,11 +218,13 @@ class _Round:
         return pa.StructArray.from_arrays(columns, ["doc_id", "text", "start", "net_bytes"])
 
 
-def _pack(cuts: _Cuts, split_buckets: np.ndarray, split_parts: np.ndarray) -> pa.RecordBatch:
+def _pack(cuts: _Cuts, split_buckets: np.ndarray, extra_parts: np.ndarray) -> pa.RecordBatch:
     """One row per part of a bucket: its fragments' coordinates as byte planes, and their text, both compressed."""
-    listed = np.searchsorted(split_buckets, cuts.bucket)
-    n_parts = np.where(split_buckets[listed] == cuts.bucket, split_parts[listed], 1)
-    part = cuts.bucket << 32 | arrays.scramble(cuts.doc_id.view(np.uint64)).view(np.int64) % n_parts
+    shifts = arrays.offsets_of(extra_parts)
+    before, after = (shifts[np.searchsorted(split_buckets, cuts.bucket, side)] for side in ("left", "right"))
+    n_parts = 1 + after - before
+    salt = arrays.scramble(cuts.doc_id.view(np.uint64)).view(np.int64) % n_parts
+    part = (cuts.bucket + before + salt).astype(np.int32)
     order = np.argsort(part, kind="stable")
     bounds = arrays.run_offsets(part[order])
     coordinates = np.column_stack([cuts.doc_id, cuts.start, cuts.n_bytes, cuts.lane]).astype("<i8", copy=False)

@@ -86,7 +86,7 @@ def remove_repeated_words(docs: DataFrame, k: int = WINDOW_WORDS) -> DataFrame:
     return rewritten(with_spans(docs, repeated_word_spans(docs, k)), without_words)
 
 
-def _repeated_arcs(fragments: Fragments, k: int) -> tuple[pa.Table, np.ndarray]:
+def _repeated_arcs(fragments: Fragments, k: int) -> tuple[pa.RecordBatch, np.ndarray]:
     words = arrays.split_words(*arrays.flatten(fragments.text))
     starts, rows = arrays.window_starts(words.offsets, k)
     doc_id, position = fragments.doc_id[rows], (fragments.start - words.offsets[:-1])[rows] + starts
@@ -114,4 +114,4 @@ def _repeated_arcs(fragments: Fragments, k: int) -> tuple[pa.Table, np.ndarray]:
         "tail": position[first] + lengths[bounds[:-1]],
         "walks": arrays.list_array(walks, bounds),
     }
-    return pa.table(arcs), repeated
+    return pa.record_batch(arcs), repeated

@@ -74,7 +74,7 @@ def equal_suffix_groups(data: np.ndarray, starts: np.ndarray, depth: int) -> tup
     return suffixes, arrays.run_offsets(rank)
 
 
-def _repeats_among(fragments: Fragments, width: int) -> tuple[pa.Table, np.ndarray]:
+def _repeats_among(fragments: Fragments, width: int) -> tuple[pa.RecordBatch, np.ndarray]:
     data, offsets = arrays.flatten(fragments.text)
     starts, rows = arrays.window_starts(offsets, width)
     suffixes, groups = equal_suffix_groups(data, starts, width)
@@ -87,4 +87,4 @@ def _repeats_among(fragments: Fragments, width: int) -> tuple[pa.Table, np.ndarr
     row = rows[runs[:-1]]
     start = fragments.start[row] + starts[runs[:-1]] - offsets[row]
     spans = {"doc_id": fragments.doc_id[row], "start": start, "end": start + np.diff(runs) + width - 1}
-    return pa.table(spans), repeated
+    return pa.record_batch(spans), repeated
