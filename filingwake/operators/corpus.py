@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from filingwake.functions.hashing import HASH_BUCKETS
-from filingwake.operators.joins import collect_if_small
+from filingwake.operators.joins import attach, collect_if_small
 from filingwake.operators.tokens import Tokens
 
 # A task counts about this many tokens at a time. More means fewer partial counts to shuffle, but more memory.
@@ -165,9 +165,9 @@ class Corpus:
 
     def _replaced_by_join(self, replacements: DataFrame, key: Sequence[str]) -> "Corpus":
         words = self.documents.select(*key, self.tokens().alias("words"))
+        words = words.select(*key, F.posexplode("words").alias("place", "word"))
         tokens = (
-            words.select(*key, F.posexplode("words").alias("place", "word"))
-            .join(replacements.distinct().withColumn("listed", F.lit(True)), "word", "left")
+            attach(words, replacements.distinct().withColumn("listed", F.lit(True)), ["word"], "left", spread=key)
             .withColumn("token", F.when(F.col("listed"), F.col("token")).otherwise(F.col("word")))
             .dropna(subset=["token"])
         )

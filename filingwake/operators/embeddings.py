@@ -46,7 +46,7 @@ class TokenVectorEncoder:
             lists = lists.withColumn("encoder", F.lit(*self.max_tokens))
         key = lists.drop("tokens").columns
         tokens = lists.selectExpr(*key, "posexplode_outer(tokens) AS (place, token)")
-        looked_up = attach(tokens, self.vectors, ["encoder", "token"], "left")
+        looked_up = attach(tokens, self.vectors, ["encoder", "token"], "left", spread=key)
         so_far = Window.partitionBy(key).orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         fits = F.count("embedding").over(so_far) <= value_for("encoder", self.max_tokens)
         mean = "nvl(sum(get(embedding, {})) / greatest(count(embedding), 1), 0)"

@@ -34,7 +34,7 @@ def match_files(files: DataFrame, filers: DataFrame, keep_unmatched: bool = Fals
     filers = filers.select("cik", "ticker").where(F.col("cik") != "")
     paths = files.select("file_path").where(F.col("file_path").endswith(FILING_SUFFIX))
     offers = paths.withColumn("cik", F.explode(_possible_ciks(file_name(F.col("file_path")), filers)))
-    matches = attach(offers, filers, ["cik"]).select("file_path", "cik", "ticker")
+    matches = attach(offers, filers, ["cik"], spread=["file_path"]).select("file_path", "cik", "ticker")
     return paths.join(matches, "file_path", "left") if keep_unmatched else matches
 
 

@@ -4,8 +4,11 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
+from filingwake.operators.skew import salted_join
+
 BROADCAST_LIMIT_SETTING = "spark.filingwake.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 FIELD_BYTES = 8
@@ -47,16 +50,25 @@ def collect_if_small(words: DataFrame, known_rows: int = 0) -> pa.Table | None:
 
 
 def attach(
-    wide: DataFrame, narrow: DataFrame, on: Sequence[str], how: str = "inner", narrow_bytes: float | None = None
+    wide: DataFrame,
+    narrow: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    narrow_bytes: float | None = None,
+    spread: Sequence[str] = (),
 ) -> DataFrame:
-    """Join `narrow` to `wide`: by broadcast if its measured size allows, else by a shuffled hash join.
+    """Join `narrow` to `wide`: by broadcast if its measured size allows, else by a sort-merge join, which spills.
 
     Spark's own estimate goes by file size, so it can take well-compressed text for the small side
-    and collect it. Here `wide` is never broadcast or sorted, and in the shuffled join adaptive
-    execution splits its hot keys. Pass `narrow_bytes` when a bound is known; otherwise `narrow` is
-    computed one more time to measure it.
+    and collect it. Here `wide` is never broadcast. Pass `narrow_bytes` when a bound is known; otherwise
+    `narrow` is computed one more time to measure it. Where one key can hold much of `wide`, name the
+    columns by which its rows may be `spread` over several tasks.
     """
-    return wide.join(narrow.hint("broadcast" if _fits(narrow, narrow_bytes) else "shuffle_hash"), list(on), how)
+    if fits_broadcast(narrow, narrow_bytes):
+        return wide.join(narrow.hint("broadcast"), list(on), how)
+    if spread:
+        return salted_join(wide, narrow.hint("merge"), on, F.struct(*spread), how)
+    return wide.join(narrow.hint("merge"), list(on), how)
 
 
 def prefiltered(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -64,10 +76,11 @@ def prefiltered(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
     It lets a small batch meet a large table without the whole table being shuffled.
     """
-    return rows.join(keys.hint("broadcast"), keys.columns, "left_semi") if _fits(keys) else rows
+    return rows.join(keys.hint("broadcast"), keys.columns, "left_semi") if fits_broadcast(keys) else rows
 
 
-def _fits(rows: DataFrame, known_bytes: float | None = None) -> bool:
+def fits_broadcast(rows: DataFrame, known_bytes: float | None = None) -> bool:
+    """Whether `rows` may be copied to every executor; they are measured unless a bound is known."""
     spark = rows.sparkSession
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False

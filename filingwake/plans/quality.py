@@ -56,5 +56,6 @@ def failed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
         .toDF("feed", "response_id", "ticker", "reason")
     )
     tickers = outcomes.groupBy("feed", "ticker").agg(F.bool_and(F.isnotnull("reason")).alias("needs_refetch"))
-    failed = attach(outcomes.where(F.isnotnull("reason")), checkpoint(tickers), ["feed", "ticker"])
+    failed = outcomes.where(F.isnotnull("reason"))
+    failed = attach(failed, checkpoint(tickers), ["feed", "ticker"], spread=["response_id"])
     return failed.select(*outcomes.columns, "needs_refetch")

@@ -3,6 +3,7 @@ import os
 import pytest
 
 from filingwake.operators.joins import BROADCAST_LIMIT_SETTING
+from filingwake.operators.skew import ROWS_PER_SALT_SETTING
 from filingwake.session import build_session
 from tests.support import open_duckdb, settings
 
@@ -23,13 +24,20 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def tables_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def small_data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_dir(tables_dir):
+    return os.path.join(tables_dir, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def small_data_dir(tables_dir):
+    return os.path.join(tables_dir, "sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -47,3 +55,10 @@ def nothing_fits(spark):
     }
     with settings(spark, values):
         yield
+
+
+@pytest.fixture
+def keys_are_hot(spark, nothing_fits):
+    """Also behave as if a handful of rows of one key were too many for a task."""
+    with settings(spark, {ROWS_PER_SALT_SETTING: "5"}):
+        yield
