@@ -41,17 +41,20 @@ def json_object(text: Column, object_type: str) -> Column:
     """Text that is exactly one well-formed JSON object, read as the struct or map `object_type`.
 
     On its own, `from_json` ignores whatever follows the first value and hands back parts of broken
-    documents. Inside an envelope, both show up as an envelope that doesn't close properly.
+    documents. Inside an envelope, both show up as an envelope that doesn't close properly. Its two members
+    are named after a hash of the text, so the text can't close it early and pass for well-formed.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"content":['), text, F.lit('],"envelope_closed":true}')),
-        f"content array<{object_type}>, envelope_closed boolean, broken string",
-        _STRICT_JSON,
-    )
-    return let(
-        envelope,
-        lambda read: F.when(
-            read["envelope_closed"] & read["broken"].isNull() & (F.size(read["content"]) == 1),
-            F.get(read["content"], 0),
-        ),
-    )
+
+    def opened(text: Column) -> Column:
+        content, end = (F.concat(F.lit(name), F.xxhash64(text).cast("string")) for name in ("content", "end"))
+        sealed = F.concat(F.lit('{"envelope":{"'), content, F.lit('":['), text, F.lit('],"'), end, F.lit('":[]}}'))
+
+        def only_value(read: Column) -> Column:
+            values = F.get(F.map_values(read["envelope"]), 0)
+            is_intact = read["broken"].isNull() & (F.map_keys(read["envelope"]) == F.array(content, end))
+            return F.when(is_intact & (F.size(values) == 1), F.get(values, 0))
+
+        schema = f"envelope map<string, array<{object_type}>>, broken string"
+        return let(F.from_json(sealed, schema, _STRICT_JSON), only_value)
+
+    return let(text, opened)

@@ -76,6 +76,7 @@ def test_header_lines(spark):
             f"{filed} 20240101\n{filed} 20230229": (None, None, None),
             f"{filed} 2024011\x85{period} 2024-01-01": (None, None, None),
             f"{filed} 00000101\x1c{period} \u0662\u0660\u0662\u06640101": (None, None, None),
+            f"{kind}\x1f10-Q\x1f": ("10-Q", None, None),
             f"{filed} 20240101: amended": (None, date(2024, 1, 1), None),
             f"{filed} 20240101 {kind} 8-K": ("20240101 CONFORMED SUBMISSION TYPE", None, None),
             f"{kind}\n{period.lower()} 20240101": ("", None, None),

@@ -29,6 +29,10 @@ def test_only_well_formed_objects_with_a_series_are_usable(spark):
         good[:-1]: "not_json",
         good + "}": "not_json",
         good + " trailing": "not_json",
+        good + '],"x":[1': "not_json",
+        good + '],"x":[': "not_json",
+        good + '],"end":[]}}': "not_json",
+        good + ']},"envelope":{"content":[' + good: "not_json",
         f"{good},{good}": "not_json",
         f"[{good}]": "not_json",
         json.dumps(good): "not_json",
