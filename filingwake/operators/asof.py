@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filingwake.operators.joins import attach, measure_bytes
+from filingwake.operators.joins import attach, fits_broadcast, measure_bytes
+from filingwake.operators.sidecar import SOURCE_FILE, attach_by_file
 
 # The events of one key and day are spread over this many slots. Adaptive execution alone wouldn't do:
 # it goes by compressed size, so it takes a huge group of near-identical texts for a small one.
@@ -69,12 +70,18 @@ class AsOfJoin:
     def attach(self, events: DataFrame, per_slot: DataFrame, in_place: bool = True) -> DataFrame:
         """Give every event the fixed-width columns that were worked out for its `slot`.
 
-        With `in_place`, for wide rows, the events aren't shuffled if `per_slot` may be broadcast. It has at
-        most one row per event, so the events' keys bound its size without computing it. Narrow rows
-        that are costly to make do better without: they are then made while the series is searched.
+        With `in_place`, for wide rows, the events aren't shuffled: `per_slot` is broadcast or, if it is too
+        large and the events tell their `SOURCE_FILE`, handed to them file by file. It has at most one
+        row per event, so the events' keys bound its size without computing it. Narrow rows that are
+        costly to make do better without: they are then made while the series is searched.
         """
         size = measure_bytes(events.select(self.key), widened_to=per_slot.schema) if in_place else math.inf
-        return attach(events.selectExpr("*", self._salt), per_slot, self.slot, "left", size).drop("salt")
+        slotted = events.selectExpr("*", self._salt)
+        if in_place and SOURCE_FILE in events.columns and not fits_broadcast(per_slot, size):
+            keys = slotted.select(SOURCE_FILE, self.event_id, *self.slot)
+            per_event = attach(keys, per_slot, self.slot, "left", size)
+            return attach_by_file(events, per_event.drop(*self.slot), self.event_id, size)
+        return attach(slotted, per_slot, self.slot, "left", size).drop("salt")
 
     def nearer(self, lookup: Lookup, held: str, offered: str) -> Column:
         """Of two matches found in different parts of a series, the one that the whole series would give."""

@@ -64,6 +64,26 @@ def priced(filings: DataFrame, quotes: DataFrame, in_place: bool = True) -> Data
     return with_targets(with_closes(filings, quotes, in_place).where("close_day_before IS NOT NULL"))
 
 
+def labelled(filings: DataFrame, quotes: DataFrame, target: str) -> DataFrame:
+    """Like `priced`, but with a single one of the `TARGETS`, so that less has to reach the filings."""
+    closes = quote_matches(filings, quotes).select(*QUOTE_JOIN.slot, *matched_closes())
+    return QUOTE_JOIN.attach(filings, with_targets(closes).select(*QUOTE_JOIN.slot, target)).dropna(subset=[target])
+
+
+def by_publication(rows: DataFrame, filings: DataFrame) -> DataFrame:
+    """Deal rows that stem from `filings` into partitions of rising publication dates, still to be sorted within.
+
+    A range shuffle would first compute all rows, text included, to sample them. Here the bounds come from
+    the number of filings per day, a table that the calendar bounds. A busy day is spread over several tasks.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    earlier, total = "sum(count) OVER (ORDER BY publication_date) - count AS earlier", "sum(count) OVER () AS total"
+    days = filings.groupBy("publication_date").count()
+    days = days.selectExpr("publication_date", f"struct(count, {earlier}, {total}) AS day")
+    task = F.expr(f"int((day.earlier + pmod(hash(report_id), day.count)) * {tasks} div day.total)")
+    return rows.join(F.broadcast(days), "publication_date").repartitionById(tasks, task).select(*rows.columns)
+
+
 def row_per_horizon(rows: DataFrame, **patterns: str) -> DataFrame:
     """One row per `horizon`, with the column that each pattern names for it under the pattern's keyword."""
     cells = ", ".join(pattern.format(horizon) for horizon in HORIZONS for pattern in ("{}", *patterns.values()))

@@ -1,4 +1,4 @@
-"""A market index made from the quotes themselves, and filings labelled against it."""
+"""A market index, published or made from the quotes themselves, and filings labelled against it."""
 
 from collections.abc import Sequence
 
@@ -15,16 +15,38 @@ from filingwake.scratch import checkpoint
 def equal_weight_index(quotes: DataFrame) -> DataFrame:
     """quote_date and log_level of an index that moves by the mean daily log return of all tickers.
 
+    Only returns from one trading day to the next count: across a halt, the index has moved already.
     Both windows are bounded by the calendar: the first sees one row per ticker and day, the second
     one row per day.
     """
-    dated = quotes.select("ticker", "quote_date", "quote_id", "close_price").dropna(subset=["quote_date"])
+    by_ticker = Window.partitionBy("ticker").orderBy("quote_date")
+    returns = _log_closes(quotes.select("ticker", "quote_date", "quote_id", "close_price")).select(
+        "quote_date",
+        F.lag("quote_date").over(by_ticker).alias("since"),
+        (F.col("log_level") - F.lag("log_level").over(by_ticker)).alias("move"),
+    )
+    means = returns.groupBy("quote_date", "since").agg(F.avg("move").alias("move"))
+    shortest = means.groupBy("quote_date").agg(F.max("since").alias("since"), F.max_by("move", "since").alias("move"))
+    calendar = Window.orderBy("quote_date")
+    is_daily = F.col("since") == F.lag("quote_date").over(calendar)
+    moves = shortest.withColumn("move", F.when(is_daily, F.col("move")).otherwise(0.0))
+    return moves.select("quote_date", F.sum("move").over(calendar).alias("log_level"))
+
+
+def published_index(index_quotes: DataFrame, name: str) -> DataFrame:
+    """quote_date and log_level of the index with exactly that name."""
+    closes = index_quotes.where(F.col("index_name") == name).selectExpr(
+        "index_name AS ticker", "quote_date", "index_quote_id AS quote_id", "close_level AS close_price"
+    )
+    return _log_closes(closes).drop("ticker")
+
+
+def _log_closes(quotes: DataFrame) -> DataFrame:
+    """The logarithm of each day's first loaded close, where it has one."""
+    first = first_per_key(quotes.dropna(subset=["quote_date"]), ["ticker", "quote_date"], ["quote_id"])
     close = F.col("close_price")
-    usable = first_per_key(dated, ["ticker", "quote_date"], ["quote_id"]).where((close > 0) & (close < float("inf")))
-    log_return = F.log(close) - F.lag(F.log(close)).over(Window.partitionBy("ticker").orderBy("quote_date"))
-    moves = usable.withColumn("move", log_return).groupBy("quote_date").agg(F.avg("move").alias("move"))
-    level = F.sum(F.coalesce("move", F.lit(0.0))).over(Window.orderBy("quote_date"))
-    return moves.select("quote_date", level.alias("log_level"))
+    usable = first.where((close > 0) & (close < float("inf")))
+    return usable.select("ticker", "quote_date", F.log(close).alias("log_level"))
 
 
 def against_index(filings: DataFrame, quotes: DataFrame, index: DataFrame, horizons: Sequence[int]) -> DataFrame:

@@ -49,12 +49,15 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str] = ())
     return placed.withColumn(name, start + F.col(name) % 2**_POSITION_BITS), starts[-1]
 
 
-def with_new_ids(rows: DataFrame, stored: DataFrame, name: str) -> DataFrame:
+def with_new_ids(rows: DataFrame, stored: DataFrame, name: str, highest: int | None = None) -> DataFrame:
     """Give each row an id that no `stored` row has. Ids have gaps, so tasks need not agree on them.
 
-    They follow the highest stored id or, if that leaves no room, fill a block that is still unused.
+    They follow the `highest` stored id, which is looked up unless it is known. If that leaves no room,
+    they fill a block that is still unused.
     """
-    first = (stored.agg(F.max(name)).first()[0] or 0) + 1
+    if highest is None:
+        highest = stored.agg(F.max(name)).first()[0] or 0
+    first = highest + 1
     if first > 2**63 - 2**_ID_BLOCK_BITS:
         used = stored.agg(F.collect_set(F.shiftright(name, _ID_BLOCK_BITS))).first()[0]
         blocks = 2 ** (63 - _ID_BLOCK_BITS)

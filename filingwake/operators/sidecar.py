@@ -1,0 +1,51 @@
+"""Giving wide rows a few more values without moving them, when there are too many values to broadcast.
+
+The values are written to the shared folder, grouped by the file that their row lies in. A task that scans
+a file then reads only the values of that file.
+"""
+
+import math
+from collections.abc import Iterator
+from functools import lru_cache
+
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from filingwake.scratch import new_folder
+from filingwake.sources import files
+
+SOURCE_FILE = "source_file"
+GROUP_BYTES = 16 * 2**20
+
+
+def source_file() -> Column:
+    """For a scan of files: a number that tells each row's file."""
+    return F.xxhash64("_metadata.file_path").alias(SOURCE_FILE)
+
+
+def attach_by_file(rows: DataFrame, values: DataFrame, row_id: str, value_bytes: float) -> DataFrame:
+    """`rows` with the columns of `values`, which has one row for each of them by `SOURCE_FILE` and `row_id`."""
+    spark = rows.sparkSession
+    folder = files.qualified_path(spark, new_folder(spark, "sidecars"))
+    n_groups = max(1, math.ceil(value_bytes / GROUP_BYTES))
+    grouped = values.withColumn("group", F.pmod(SOURCE_FILE, F.lit(n_groups))).repartition(n_groups, "group")
+    grouped.sortWithinPartitions("group", SOURCE_FILE).write.partitionBy("group").parquet(folder)
+    added = values.drop(SOURCE_FILE, row_id).schema
+
+    def read(source: int) -> pa.Table:
+        system, path = files.locate_in_task(f"{folder}/group={source % n_groups}")
+        return pq.read_table(path, filesystem=system, filters=[(SOURCE_FILE, "=", source)])
+
+    @F.arrow_udf(added)
+    def look_up(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        of_file = lru_cache(maxsize=1)(read)
+        for sources, ids in batches:
+            known = pa.concat_tables(map(of_file, sources.unique().to_pylist()))
+            yield known.select(added.names).take(pc.index_in(ids, known[row_id])).to_struct_array().combine_chunks()
+
+    # The mark keeps the optimizer from looking the values up again for a filter on them.
+    found = look_up.asNondeterministic()(SOURCE_FILE, row_id)
+    return rows.withColumn("sidecar", found).select(*rows.columns, "sidecar.*")

@@ -5,23 +5,22 @@ from pyspark.sql import functions as F
 
 from filingwake.functions.sections import MDA, SECTIONS, find_sections, section_text
 from filingwake.functions.text import one_line
-from filingwake.operators.event_study import CLOSES, TARGETS
+from filingwake.operators.event_study import CLOSES, TARGETS, by_publication
 from filingwake.plans.prices import FILING_COLUMNS, FORMS, priced_filings, stored_filings, with_stored_prices
 from filingwake.plans.text import lemma_corpus
-from filingwake.scratch import checkpoint, new_folder
+from filingwake.scratch import new_folder
 from filingwake.sources.csv import parse_list_literal, read_indexed_csv, with_row_index, write_csv
-from filingwake.sources.files import publish_parquet
+from filingwake.sources.files import list_names, publish_parquet
 
-_FILING_FIELDS = (
-    "report_id bigint, ticker string NOT NULL, publication_date date, report_date date, report_type string NOT NULL"
-)
-_PRICE_FIELDS = ", ".join([*(f"{name} double" for name in CLOSES), *(f"{name} int" for name in TARGETS)])
+FILING_FIELDS = "ticker string NOT NULL, publication_date date, report_date date, report_type string NOT NULL"
+PRICE_FIELDS = ", ".join([*(f"{name} double" for name in CLOSES), *(f"{name} int" for name in TARGETS)])
 
+INDEX_LABELS = ("target_1_index", "target_10_index")
 MDA_COLUMNS = (*FILING_COLUMNS, *CLOSES, *TARGETS, "mda")
 
-FULL_TEXT_SCHEMA = f"{_FILING_FIELDS}, full_content string, {_PRICE_FIELDS}"
-MDA_SCHEMA = f"{_FILING_FIELDS}, {_PRICE_FIELDS}, mda string"
-TOKEN_SCHEMA = f"{_FILING_FIELDS}, tokens array<string>, full_content_length int, {_PRICE_FIELDS}"
+FULL_TEXT_SCHEMA = f"report_id bigint, {FILING_FIELDS}, full_content string, {PRICE_FIELDS}"
+MDA_SCHEMA = f"report_id bigint, {FILING_FIELDS}, {PRICE_FIELDS}, mda string"
+TOKEN_SCHEMA = f"report_id bigint, {FILING_FIELDS}, tokens array<string>, full_content_length int, {PRICE_FIELDS}"
 TOKEN_CSV_SCHEMA = "report_id bigint, report_type string NOT NULL, tokens string"
 
 
@@ -29,15 +28,17 @@ def build_full_text_dataset(spark: SparkSession, data_dir: str, output_dir: str
     """Write the 10-Q and 10-K training tables with each filing's whole text on one line."""
     filings = priced_filings(spark, data_dir, FORMS)
     text = one_line(F.col("full_content")).alias("full_content")
-    dataset = checkpoint(filings.select(*FILING_COLUMNS, text, *CLOSES, *TARGETS))
-    write_form_csv(dataset, f"{output_dir or new_folder(spark, 'datasets')}/full_text_dataset")
+    dataset = filings.select(*FILING_COLUMNS, text, *CLOSES, *TARGETS)
+    path = f"{output_dir or new_folder(spark, 'datasets')}/full_text_dataset"
+    write_form_csv(dataset, stored_filings(spark, data_dir, FORMS), path)
     return dataset
 
 
 def build_mda_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the 10-Q and 10-K training tables with only the management discussion of each filing."""
-    dataset = checkpoint(mda_dataset(spark, data_dir))
-    write_form_csv(dataset, f"{output_dir or new_folder(spark, 'datasets')}/mda_dataset")
+    dataset = mda_dataset(spark, data_dir)
+    path = f"{output_dir or new_folder(spark, 'datasets')}/mda_dataset"
+    write_form_csv(dataset, stored_filings(spark, data_dir, FORMS), path)
     return dataset
 
 
@@ -70,11 +71,10 @@ def mda_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_stored_prices(with_mda(stored_filings(spark, data_dir, FORMS)), data_dir).select(*MDA_COLUMNS)
 
 
-def write_form_csv(dataset: DataFrame, path: str) -> None:
-    """Write one folder of indexed CSV files per form, `form=10-K` and so on, oldest filing first."""
-    order = ("publication_date", "report_id")
-    periods = dataset.withColumn("form", F.col("report_type")).repartitionByRange(*order)
-    write_csv(with_row_index(periods.sortWithinPartitions("form", *order)), path, split_by=["form"])
+def write_form_csv(dataset: DataFrame, filings: DataFrame, path: str) -> None:
+    """Write rows made from `filings` as indexed CSV files, oldest first, in folders `form=10-K` and so on."""
+    periods = by_publication(dataset.withColumn("form", F.col("report_type")), filings)
+    write_csv(with_row_index(periods.sortWithinPartitions("form", "publication_date", "report_id")), path, ["form"])
 
 
 def read_full_text_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -83,12 +83,19 @@ def read_full_text_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_mda_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A management discussion dataset from indexed CSV files, current or legacy."""
+    """A management discussion dataset from indexed CSV files that have filing ids."""
     return read_indexed_csv(spark, path, MDA_SCHEMA)
 
 
+def read_mda_dataset(spark: SparkSession, path: str) -> DataFrame:
+    """What `build_mda_dataset` wrote, or what `legacy.import_datasets` did; the latter has its own index labels."""
+    if any(name.endswith(".parquet") for name in list_names(spark, path)):
+        return spark.read.schema(", ".join([MDA_SCHEMA, *(f"{name} int" for name in INDEX_LABELS)])).parquet(path)
+    return read_mda_csv(spark, path)
+
+
 def read_token_dataset(spark: SparkSession, path: str) -> DataFrame:
-    """The table that `build_token_dataset` wrote."""
+    """The table that `build_token_dataset` or `legacy.import_datasets` wrote."""
     return spark.read.schema(TOKEN_SCHEMA).parquet(path)
 
 

@@ -112,9 +112,9 @@ def raw_feeds_to_dataset(
         return warehouse.load_reports(read_feed(spark, data_dir, "filing_files", files_dir), ciks)
 
     quotes, reports = run_concurrently(spark, [load_quotes, load_companies_and_reports])
-    filings = priced(with_mda(reports.read().where(F.col("report_type").isin(*FORMS))), quotes.read())
-    dataset = checkpoint(filings.select(*MDA_COLUMNS, F.isnotnull("file_path").alias("is_new")))
-    write_form_csv(dataset.drop("is_new"), f"{warehouse.folder}/mda_dataset")
+    filings = reports.read(with_source=True).where(F.col("report_type").isin(*FORMS))
+    dataset = priced(with_mda(filings), quotes.read()).select(*MDA_COLUMNS, F.isnotnull("file_path").alias("is_new"))
+    write_form_csv(dataset.drop("is_new"), filings, f"{warehouse.folder}/mda_dataset")
     return dataset.select(*KEYS["reports"], "is_new", *CLOSES, *TARGETS, F.length("mda").alias("mda_chars"))
 
 

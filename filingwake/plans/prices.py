@@ -13,32 +13,35 @@ from filingwake.operators.event_study import (
     CLOSES,
     HORIZONS,
     TARGETS,
+    by_publication,
     priced,
     row_per_horizon,
     with_closes,
     with_quotes,
 )
-from filingwake.operators.market_index import against_index, equal_weight_index
+from filingwake.operators.market_index import against_index, equal_weight_index, published_index
 from filingwake.sources.catalog import read_table
 
 QUARTERLY = "10-Q"
 ANNUAL = "10-K"
 FORMS = (QUARTERLY, ANNUAL)
 
+WHOLE_MARKET = "ALLBOARD"
+
 FILING_COLUMNS = ("report_id", "ticker", "publication_date", "report_date", "report_type")
 
 
 def stored_filings(spark: SparkSession, data_dir: str, forms: Sequence[str] | None = None) -> DataFrame:
-    """The rows of the reports table, of all or some forms."""
-    reports = read_table(spark, data_dir, "reports")
+    """The rows of the reports table, of all or some forms, with the file that each lies in."""
+    reports = read_table(spark, data_dir, "reports", with_source=True)
     return reports.where(reports["report_type"].isin(*forms)) if forms else reports
 
 
 def with_stored_prices(filings: DataFrame, data_dir: str, in_place: bool = True) -> DataFrame:
     """The filings that have a close before publication, with closes and targets.
 
-    Jobs that reduce the text do so before this join, which shuffles the filings once there are too
-    many for their prices to be broadcast, and always without `in_place`.
+    `stored_filings` stay where they are. Without `in_place` they are shuffled, which suits rows whose text
+    was first reduced to a few values.
     """
     return priced(filings, read_table(filings.sparkSession, data_dir, "daily_quotes"), in_place)
 
@@ -50,9 +53,10 @@ def priced_filings(spark: SparkSession, data_dir: str, forms: Sequence[str] | No
 
 def event_study_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every filing with its last close before publication and its first after four horizons, oldest first."""
-    closes = with_closes(*_reports_and_quotes(spark, data_dir))
-    # Sorting by the id too spreads a busy publication day over several tasks.
-    return closes.select(*FILING_COLUMNS, "full_content", *CLOSES).orderBy("publication_date", "report_id")
+    filings = stored_filings(spark, data_dir)
+    closes = with_closes(filings, read_table(spark, data_dir, "daily_quotes"))
+    periods = by_publication(closes.select(*FILING_COLUMNS, "full_content", *CLOSES), filings)
+    return periods.sortWithinPartitions("publication_date", "report_id")
 
 
 def close_before_publication(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +137,20 @@ def index_relative_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     The result can serve as the `index_labels` table where none is supplied.
     """
     reports, quotes = _reports_and_quotes(spark, data_dir)
-    return against_index(reports, quotes, equal_weight_index(quotes), horizons=(1, 10)).select(
+    return _index_labels(reports, quotes, equal_weight_index(quotes))
+
+
+def published_index_targets(spark: SparkSession, data_dir: str, index_name: str = WHOLE_MARKET) -> DataFrame:
+    """Like `index_relative_targets`, against one index of the index_quotes table.
+
+    A label is null where that index has no close on one of the stock's two days.
+    """
+    index = published_index(read_table(spark, data_dir, "index_quotes"), index_name)
+    return _index_labels(*_reports_and_quotes(spark, data_dir), index)
+
+
+def _index_labels(reports: DataFrame, quotes: DataFrame, index: DataFrame) -> DataFrame:
+    return against_index(reports, quotes, index, horizons=(1, 10)).select(
         "report_id", "report_type", "excess_return_1", "excess_return_10", "target_1_index", "target_10_index"
     )
 

@@ -94,19 +94,32 @@ SELECT ticker, count(*) AS filings,
        count(*) FILTER (list_count([{CLOSE_COLUMNS}]) = 5) AS complete
 FROM ({closes_of()}) GROUP BY ticker"""
 
-INDEX_RELATIVE_TARGETS = f"""
-WITH moves AS (
-    SELECT quote_date, ln(close_price) - lag(ln(close_price)) OVER (PARTITION BY ticker ORDER BY quote_date) AS move
-    FROM ({counting_quotes()}) WHERE close_price > 0 AND isfinite(close_price)),
-levels AS (
-    SELECT quote_date, sum(coalesce(avg(move), 0)) OVER (ORDER BY quote_date) AS level
-    FROM moves GROUP BY quote_date),
-excess AS (
-    SELECT report_id, horizon,
-           nullif(a.close_price / nullif(b.close_price, 0), 'NaN'::DOUBLE) - exp(la.level - lb.level) AS excess
-    FROM ({CLOSE_BEFORE_PUBLICATION}) b JOIN ({CLOSES_AFTER_PUBLICATION}) a USING (report_id)
-    LEFT JOIN levels lb ON lb.quote_date = b.quote_date LEFT JOIN levels la ON la.quote_date = a.quote_date)
-SELECT report_id, report_type,
-       max(excess) FILTER (horizon = 1) AS excess_return_1, max(excess) FILTER (horizon = 10) AS excess_return_10,
-       (excess_return_1 > 0)::INT AS target_1_index, (excess_return_10 > 0)::INT AS target_10_index
-FROM reports JOIN excess USING (report_id) GROUP BY report_id, report_type"""
+
+def _against_index(levels: str) -> str:
+    return f"""
+    WITH levels AS ({levels}),
+    excess AS (
+        SELECT report_id, horizon,
+               nullif(a.close_price / nullif(b.close_price, 0), 'NaN'::DOUBLE) - exp(la.level - lb.level) AS excess
+        FROM ({CLOSE_BEFORE_PUBLICATION}) b JOIN ({CLOSES_AFTER_PUBLICATION}) a USING (report_id)
+        LEFT JOIN levels lb ON lb.quote_date = b.quote_date LEFT JOIN levels la ON la.quote_date = a.quote_date)
+    SELECT report_id, report_type,
+           max(excess) FILTER (horizon = 1) AS excess_return_1, max(excess) FILTER (horizon = 10) AS excess_return_10,
+           (excess_return_1 > 0)::INT AS target_1_index, (excess_return_10 > 0)::INT AS target_10_index
+    FROM reports JOIN excess USING (report_id) GROUP BY report_id, report_type"""
+
+
+INDEX_RELATIVE_TARGETS = _against_index(f"""
+    WITH usable AS (
+        SELECT *, dense_rank() OVER (ORDER BY quote_date) AS trading_day
+        FROM ({counting_quotes()}) WHERE close_price > 0 AND isfinite(close_price))
+    SELECT today.quote_date,
+           sum(coalesce(avg(ln(today.close_price) - ln(eve.close_price)), 0)) OVER (ORDER BY today.quote_date) AS level
+    FROM usable today LEFT JOIN usable eve ON eve.ticker = today.ticker AND eve.trading_day = today.trading_day - 1
+    GROUP BY today.quote_date""")
+
+PUBLISHED_INDEX_TARGETS = _against_index("""
+    SELECT quote_date, ln(close_level) AS level
+    FROM (FROM index_quotes WHERE index_name = 'ALLBOARD'
+          QUALIFY row_number() OVER (PARTITION BY quote_date ORDER BY index_quote_id) = 1)
+    WHERE close_level > 0 AND isfinite(close_level)""")

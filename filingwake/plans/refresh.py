@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filingwake.operators.dedupe import absent_from
 from filingwake.operators.event_study import (
     CLOSES,
     EVENT_KEY,
@@ -20,6 +21,7 @@ from filingwake.operators.joins import prefiltered
 from filingwake.plans.warehouse import Warehouse
 from filingwake.scratch import checkpoint, new_folder
 from filingwake.session import run_concurrently
+from filingwake.sources import files
 from filingwake.sources.catalog import read_table
 from filingwake.sources.table import Table
 
@@ -39,20 +41,27 @@ class EventStudyTable:
     """Closes and targets per filing, stored together with the five quotes that they came from.
 
     Those quotes are all that is needed to judge a new one, so the history is never read again.
-    The table keeps the filings that it started with.
     """
 
     table: Table
 
     @classmethod
-    def open(cls, path: str, filings: DataFrame, quotes: DataFrame | None = None) -> "EventStudyTable":
-        """The table at `path`. If absent, it starts with the `filings`, priced by `quotes` if there are any."""
+    def at(cls, spark: SparkSession, path: str) -> "EventStudyTable":
+        """The table at `path`, which `take_in` starts if it is absent."""
+        return cls(Table(spark, path, _SCHEMA, ["report_id"]))
 
-        def first_rows() -> DataFrame:
-            events = filings.select("report_id", *EVENT_KEY)
+    def take_in(self, filings: DataFrame, quotes: DataFrame | None = None) -> None:
+        """Add the filings that the table lacks, priced by the `quotes` that it has absorbed so far, if any."""
+
+        def rows_for(events: DataFrame, quotes: DataFrame | None) -> DataFrame:
             return events if quotes is None else _with_results(with_quotes(events, quotes))
 
-        return cls(Table(filings.sparkSession, path, _SCHEMA, ["report_id"]).create_if_absent(first_rows))
+        events = filings.select("report_id", *EVENT_KEY)
+        if not self.table.has_batches():
+            self.table.create_if_absent(lambda: rows_for(events, quotes))
+        elif not (new := checkpoint(absent_from(events, self.table.read(), ["report_id"]))).isEmpty():
+            wanted = None if quotes is None else prefiltered(quotes, new.select("ticker").distinct())
+            self.table.insert(rows_for(new, wanted))
 
     def read(self) -> DataFrame:
         """report_id, closes and targets of every filing."""
@@ -62,7 +71,7 @@ class EventStudyTable:
         """Update the filings for which `quotes` holds a nearer day, or an earlier load of the same day.
 
         Returns them with their number of `changed_closes`. Quotes may come in any order and any
-        number of times.
+        number of times; one that comes again with another close revises the first.
         """
         stored = prefiltered(self.table.read(), quotes.select("ticker").distinct())
         offers = quote_matches(stored, quotes).withColumnsRenamed({name: f"offered_{name}" for name in _MATCHES})
@@ -71,7 +80,8 @@ class EventStudyTable:
         best = rivals.withColumns(
             {name: QUOTE_JOIN.nearer(lookup, f"held_{name}", f"offered_{name}") for name, lookup in _MATCHES.items()}
         )
-        improved = best.where(f"{_differences('quote_id')} + {_differences('quote_date')} > 0").selectExpr(
+        differences = " + ".join(map(_differences, ("quote_id", "quote_date", "close_price")))
+        improved = best.where(f"{differences} > 0").selectExpr(
             "report_id", *EVENT_KEY, *_MATCHES, f"{_differences('close_price')} AS changed_closes"
         )
         updates = checkpoint(_with_results(improved))
@@ -81,20 +91,22 @@ class EventStudyTable:
 
 
 def refresh_prices_after_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the new candles, bring the stored `event_study` table up to date, and return the filings that changed."""
-    folder = output_dir or new_folder(spark, "warehouse")
-    reports, quotes, responses = (
-        read_table(spark, data_dir, name) for name in ("reports", "daily_quotes", "candle_responses")
-    )
-    study, loaded = run_concurrently(
-        spark,
-        [
-            lambda: EventStudyTable.open(f"{folder}/event_study", reports, quotes),
-            lambda: Warehouse(spark, data_dir, folder).load_quotes(responses),
-        ],
-    )
-    # Offering all loaded candles, not just this run's, completes a refresh that stopped after its load.
-    return study.absorb(loaded.read().where(F.isnotnull("response_id"))).where(F.col("changed_closes") > 0)
+    """Load the new candles, bring the stored `event_study` table up to date, and return the filings that changed.
+
+    New filings enter the table with their closes as of before the load. The table records which version of
+    the quotes it has absorbed, so a refresh reads only later batches, those of a stopped run included.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir or new_folder(spark, "warehouse"))
+    quotes, study = warehouse.table("daily_quotes"), EventStudyTable.at(spark, f"{warehouse.folder}/event_study")
+    progress = f"{study.table.path}/_absorbed"
+    absorbed = files.highest_mark(spark, progress) or quotes.version
+    files.mark(spark, progress, absorbed)
+    reports, responses = read_table(spark, data_dir, "reports"), read_table(spark, data_dir, "candle_responses")
+    known = quotes.before(absorbed).read()
+    run_concurrently(spark, [lambda: study.take_in(reports, known), lambda: warehouse.load_quotes(responses)])
+    changed = study.absorb(quotes.changes(since=absorbed))
+    files.mark(spark, progress, quotes.version)
+    return changed.where(F.col("changed_closes") > 0)
 
 
 def _differences(field: str) -> str:

@@ -16,9 +16,8 @@ from filingwake.operators.ranking import with_new_ids
 from filingwake.operators.rules import Rules
 from filingwake.scratch import checkpoint
 from filingwake.session import run_concurrently
-from filingwake.sources.catalog import KEYS, read_table, table_path
+from filingwake.sources.catalog import KEYS, open_table, read_table
 from filingwake.sources.files import publish_parquet
-from filingwake.sources.schemas import SCHEMAS
 from filingwake.sources.table import Table
 from filingwake.sources.vendor import COMPANY_MEMBERS, candle_rows, company_rows
 
@@ -61,6 +60,7 @@ class Warehouse:
     """The writable tables in `folder`. A table that is absent starts with the rows it has in `seed_dir`, if any.
 
     A load adds only keys that its table lacks, in one batch, so it can be stopped and repeated at will.
+    Of the stored rows it reads only the keys, and only those of the years that its input covers.
     Input that it turns away is written to `rejected/<table>/<batch name>`, with the reason. With
     `revise`, for feeds that arrive out of order, a row also takes the place of one that was loaded
     from a later response or file; the rows that a table started with never change.
@@ -78,8 +78,8 @@ class Warehouse:
             rows = read_table(self.spark, self.seed_dir, name, optional=True)
             return first_loaded(rows) if name == "daily_quotes" else rows
 
-        schema = f"{SCHEMAS[name]}, {_ORIGINS[name]}"
-        return Table(self.spark, table_path(self.folder, name), schema, KEYS[name]).create_if_absent(seed)
+        table = open_table(self.spark, self.folder, name)
+        return replace(table, schema=f"{table.schema}, {_ORIGINS[name]}").create_if_absent(seed)
 
     def load_quotes(self, responses: DataFrame, batch_name: str = "latest") -> Table:
         """Add the candles of the vendor's responses; of several for a day, the earliest response wins."""
@@ -88,7 +88,7 @@ class Warehouse:
         def stamped(quotes: DataFrame) -> DataFrame:
             return quotes.withColumn("loaded_at", F.current_timestamp())
 
-        return self._load("daily_quotes", rows.drop("failure"), batch_name, ["response_id"], "quote_id", stamped)
+        return self._load("daily_quotes", rows.drop("failure"), batch_name, ["response_id"], stamped)
 
     def load_companies(self, responses: DataFrame, batch_name: str = "latest") -> Table:
         """Add the companies of the vendor's responses; the earliest valid response of a ticker wins."""
@@ -106,7 +106,7 @@ class Warehouse:
         def with_text(filings: DataFrame) -> DataFrame:
             return attach(texts, checkpoint(filings), ["file_path"])
 
-        return self._load("reports", headers, batch_name, ["landed_at", "file_path"], "report_id", with_text)
+        return self._load("reports", headers, batch_name, ["landed_at", "file_path"], with_text)
 
     def _load(
         self,
@@ -114,7 +114,6 @@ class Warehouse:
         batch: DataFrame,
         batch_name: str,
         order: Sequence[str],
-        row_id: str | None = None,
         complete: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> Table:
         def screen() -> DataFrame:
@@ -123,13 +122,15 @@ class Warehouse:
             return rows.where(F.isnull("reason")).drop("reason")
 
         table, valid = run_concurrently(self.spark, [lambda: self.table(name), screen])
-        stored = table.read()
         winners = first_per_key(valid, table.key, order)
-        rivals = prefiltered(stored, valid.select(*table.key))
-        new = absent_from(winners, rivals, table.key)
-        table.insert(complete(with_new_ids(new, stored, row_id) if row_id else new))
+        rivals = prefiltered(table.in_years_of(valid).read(), valid.select(*table.key))
+        new = checkpoint(absent_from(winners, rivals, table.key))
+        if not new.isEmpty():
+            if table.row_id:
+                new = with_new_ids(new, table.read(), table.row_id, table.highest_id)
+            table.insert(complete(new))
         if self.revise:
-            earlier = preceding(winners, rivals, table.key, order, row_id)
+            earlier = checkpoint(preceding(winners, rivals, table.key, order, table.row_id))
             if not earlier.isEmpty():
                 table.update(complete(earlier))
         return table

@@ -9,6 +9,7 @@ from filingwake.functions.hashing import hash_bucket
 from filingwake.functions.sections import MDA, RISK_FACTORS, find_sections
 from filingwake.functions.text import is_alphabetic
 from filingwake.operators.corpus import Corpus
+from filingwake.operators.event_study import labelled
 from filingwake.operators.frequencies import (
     by_frequency,
     estimate_distinct_ngrams,
@@ -17,9 +18,10 @@ from filingwake.operators.frequencies import (
     most_frequent,
 )
 from filingwake.operators.ranking import rank_in_groups, top_per_group, value_for
-from filingwake.plans.prices import ANNUAL, FORMS, QUARTERLY, priced_filings, stored_filings, with_stored_prices
+from filingwake.plans.prices import ANNUAL, FORMS, QUARTERLY, stored_filings, with_stored_prices
 from filingwake.plans.text import lemma_corpus, row_per_section
 from filingwake.scratch import checkpoint
+from filingwake.sources.catalog import read_table
 
 # Filings are compared by form and three-day price direction.
 CLASS = ("report_type", "target_3")
@@ -35,8 +37,9 @@ FREQUENT_ERROR = 0.00025
 
 
 def study_corpus(spark: SparkSession, data_dir: str) -> Corpus:
-    """The priced 10-Q and 10-K filings as noun lemmas."""
-    return lemma_corpus(priced_filings(spark, data_dir, FORMS), data_dir)
+    """The priced 10-Q and 10-K filings as noun lemmas, with their class."""
+    filings = labelled(stored_filings(spark, data_dir, FORMS), read_table(spark, data_dir, "daily_quotes"), "target_3")
+    return lemma_corpus(filings, data_dir)
 
 
 def word_counts(corpus: Corpus, by: Sequence[str] = CLASS) -> DataFrame:

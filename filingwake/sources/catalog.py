@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filingwake.operators.sidecar import source_file
 from filingwake.session import apply_defaults
 from filingwake.sources import files
-from filingwake.sources.folder import read_filing_folder, read_response_folder
+from filingwake.sources.folder import FOLDER_FEEDS
 from filingwake.sources.schemas import SCHEMAS
-from filingwake.sources.table import Table
+from filingwake.sources.table import UPDATES, Table
 
 # The keys of the tables that the loaders write.
 KEYS = {
@@ -15,12 +16,7 @@ KEYS = {
     "companies": ("ticker",),
     "reports": ("ticker", "report_type", "publication_date", "report_date"),
 }
-
-_FOLDER_READERS = {
-    "candle_responses": read_response_folder,
-    "overview_responses": read_response_folder,
-    "filing_files": read_filing_folder,
-}
+_DATE_AND_ID = {"daily_quotes": ("quote_date", "quote_id"), "reports": ("publication_date", "report_id")}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,14 +24,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, optional: bool = False) -> DataFrame:
-    """A table with its declared columns, read in splits and batches sized for long texts.
-
-    An `optional` table that doesn't exist has no rows.
-    """
+def open_table(spark: SparkSession, data_dir: str, name: str) -> Table:
+    """The table `name` with its declared columns, to be read in splits and batches sized for long texts."""
     apply_defaults(spark)
-    table = Table(spark, table_path(data_dir, name), SCHEMAS[name], KEYS.get(name, ()))
-    return table.read_or_empty() if optional else table.read()
+    return Table(spark, table_path(data_dir, name), SCHEMAS[name], KEYS.get(name, ()), *_DATE_AND_ID.get(name, ()))
+
+
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, optional: bool = False, with_source: bool = False
+) -> DataFrame:
+    """A table's current rows; see `Table.read`. An `optional` table that doesn't exist has none."""
+    table = open_table(spark, data_dir, name)
+    return table.read_or_empty() if optional else table.read(with_source)
 
 
 def read_stop_words(spark: SparkSession, data_dir: str, list_name: str) -> DataFrame:
@@ -46,7 +46,7 @@ def read_stop_words(spark: SparkSession, data_dir: str, list_name: str) -> DataF
 def read_folder(spark: SparkSession, files_dir: str, name: str) -> DataFrame:
     """The files under `files_dir` with the columns of the raw feed `name`."""
     apply_defaults(spark)
-    return _FOLDER_READERS[name](spark.read, files_dir)
+    return FOLDER_FEEDS[name].read(spark, files_dir)
 
 
 def read_feed(spark: SparkSession, data_dir: str, name: str, files_dir: str | None = None) -> DataFrame:
@@ -54,19 +54,24 @@ def read_feed(spark: SparkSession, data_dir: str, name: str, files_dir: str | No
     return read_folder(spark, files_dir, name) if files_dir else read_table(spark, data_dir, name)
 
 
-def read_stream(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None, files_dir: str | None = None
-) -> DataFrame:
-    """A table, or a raw feed under `files_dir`, as a stream of the files that land in it."""
+def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """A table as a stream of the files that land in it.
+
+    The tables that the loaders write also deliver their updates, with the update's batch in `revision`, and
+    tell each row's `SOURCE_FILE`. A revision can arrive before the row that it revises.
+    """
     apply_defaults(spark)
     # By default a file stream skips files that are a week older than the newest it has seen.
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFileAge="36500d", recursiveFileLookup=True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if files_dir:
-        return _FOLDER_READERS[name](reader, files_dir)
     # A plain path has to be a folder, while a pattern may also match a single file.
-    return reader.schema(SCHEMAS[name]).parquet(table_path(data_dir, f"{{{name}}}"), recursiveFileLookup=True)
+    inserted = reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    if name not in KEYS:
+        return inserted
+    revision = F.regexp_extract("_metadata.file_path", ".*/batch=([0-9]+)/", 1).cast("int").alias("revision")
+    revised = reader.parquet(f"{table_path(data_dir, name)}{UPDATES}/batch=*").select("*", source_file(), revision)
+    return inserted.select("*", source_file()).unionByName(revised, allowMissingColumns=True)
 
 
 def register_views(spark: SparkSession, data_dir: str) -> None:

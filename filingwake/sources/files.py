@@ -32,6 +32,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below `path`."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def mark(spark: SparkSession, folder: str, number: int) -> None:
+    """Record a number in `folder`. The name is all there is to it, so it can't be half-written."""
+    file_system, location = locate(spark, f"{folder}/{number}")
+    file_system.mkdirs(location)
+
+
+def highest_mark(spark: SparkSession, folder: str) -> int | None:
+    """The highest number that `mark` has recorded in `folder`, if any."""
+    return max(map(int, list_names(spark, folder)), default=None)
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """`path` from the root of its file system, without scheme or host."""
     file_system, location = locate(spark, path)
@@ -49,7 +66,7 @@ def locate_in_task(qualified: str) -> tuple[fs.FileSystem, str]:
     scheme, _, rest = qualified.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@=')}")
 
 
 def publish(spark: SparkSession, path: str, write: Callable[[str], None], replace: bool = True) -> None:

@@ -1,43 +1,120 @@
 """Folder trees of landed files, in the shape of the feed tables.
 
-Spark skips empty files and hidden names, those starting with a dot or an underscore.
+Spark's file sources pass over empty files and every name that starts with a dot or an underscore.
+So the tree is listed and read by tasks instead, through PyArrow, which must reach its file system.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader
+import math
+from collections.abc import Callable, Iterator
+from functools import reduce
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from filingwake.operators.filers import FILING_SUFFIX
-from filingwake.sources.files import absolute_path
+from filingwake.operators.ranking import number_rows
+from filingwake.scratch import checkpoint
+from filingwake.sources.files import locate_in_task, qualified_path
+
+# A task lists so many folders below each that it was given, and hands the others back to be shared out.
+FOLDERS_PER_WALK = 256
+
+# A task reads about so many bytes, where opening a file counts as a few.
+BYTES_PER_TASK = 32 * 2**20
+OPENING_BYTES = 2**14
 
+ARRIVAL_ORDER = ("landed_at", "file_path")
 
-def read_filing_folder(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
-    """file_path below `root`, landed_at and the whole file_text of each .txt file at any depth."""
-    return _whole_files(reader, root, FILING_SUFFIX)
+_ENTRY = pa.schema({"file_path": pa.string(), "is_folder": pa.bool_(), "millis": pa.int64(), "size": pa.int64()})
 
 
-def read_response_folder(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
-    """A vendor response for each file `<ticker>.json` at any depth.
+class FolderFeed(NamedTuple):
+    """The ending of a feed's file names, and how files with their text become its rows.
 
-    The response_id is the file's time followed by a hash of its path, so it rises with time and is the
-    same in every run.
+    `shape` is also told how many files the feed has delivered before.
     """
-    return _whole_files(reader, root, ".json").selectExpr(
-        "unix_millis(landed_at) * 1000000 + pmod(xxhash64(file_path), 1000000) AS response_id",
+
+    suffix: str
+    shape: Callable[[DataFrame, str, int], DataFrame]
+
+    def read(self, spark: SparkSession, root: str) -> DataFrame:
+        """The feed's rows for all its files at any depth below `root`."""
+        return self.shape(list_files(spark, root, self.suffix), root, 0)
+
+
+def list_files(spark: SparkSession, root: str, suffix: str) -> DataFrame:
+    """file_path below `root`, landed_at and size of every file with that ending, at any depth."""
+    root = qualified_path(spark, root)
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, top = locate_in_task(root)
+        top = top.rstrip("/") + "/"
+        for start in (path for batch in batches for path in batch["file_path"].to_pylist()):
+            waiting, entries = [start], []
+            for _ in range(FOLDERS_PER_WALK):
+                for info in system.get_file_info(fs.FileSelector(top + waiting.pop())) if waiting else ():
+                    if info.type == fs.FileType.Directory:
+                        waiting.append(info.path.removeprefix(top))
+                    elif info.path.endswith(suffix):
+                        entries.append((info.path.removeprefix(top), False, info.mtime_ns // 10**6, info.size))
+            entries += [(path, True, None, None) for path in waiting]
+            yield pa.RecordBatch.from_struct_array(pa.array(entries, pa.struct(_ENTRY)))
+
+    folders, found = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path")), []
+    while True:
+        found.append(checkpoint(folders.mapInArrow(walk, from_arrow_schema(_ENTRY))))
+        folders = found[-1].where("is_folder")
+        if not folders.count():
+            files = reduce(DataFrame.union, found).where("NOT is_folder")
+            return files.select("file_path", F.timestamp_millis("millis").alias("landed_at"), "size")
+        folders = folders.repartition(spark.sparkContext.defaultParallelism, "file_path")
+
+
+def with_text(files: DataFrame, root: str) -> DataFrame:
+    """The rows of `list_files` with each file's whole `file_text`, null if it can't be read."""
+    spark = files.sparkSession
+    root = qualified_path(spark, root)
+
+    @F.arrow_udf("binary")
+    def contents(paths: pa.Array) -> pa.Array:
+        system, top = locate_in_task(root)
+
+        def read(path: str) -> bytes | None:
+            try:
+                with system.open_input_file(f"{top}/{path}") as file:
+                    return file.read()
+            except (FileNotFoundError, PermissionError):
+                return None
+
+        return pa.array(map(read, paths.to_pylist()), pa.binary())
+
+    work = files.agg(F.sum(F.col("size") + OPENING_BYTES)).first()[0] or 0
+    tasks = max(math.ceil(work / BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
+    text = F.make_valid_utf8(contents.asNondeterministic()("file_path").cast("string"))
+    return files.repartition(tasks, "file_path").withColumn("file_text", text)
+
+
+def _filings(files: DataFrame, root: str, _: int) -> DataFrame:
+    return with_text(files, root).select("file_path", "landed_at", "file_text")
+
+
+def _responses(files: DataFrame, root: str, delivered: int) -> DataFrame:
+    """A response per file `<ticker>.json`. Its id is the file's time plus its number in order of time and path."""
+    numbered, _ = number_rows(files, "arrival", ARRIVAL_ORDER)
+    return with_text(numbered, root).selectExpr(
+        f"unix_millis(landed_at) * 1000000 + {delivered} + arrival AS response_id",
         "regexp_extract(file_path, '([^/]*)[.]json$') AS ticker",
         "landed_at AS fetched_at",
         "file_text AS payload",
     )
 
 
-def _whole_files(reader: DataFrameReader | DataStreamReader, root: str, suffix: str) -> DataFrame:
-    texts = reader.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
-    prefix = absolute_path(texts.sparkSession, root).rstrip("/") + "/"
-    encoded = F.regexp_replace("_metadata.file_path", "^[^:/]+:(//[^/]*)?", "")
-    # A plus sign in a URI's path is itself, while `url_decode` would read it as a space.
-    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return texts.select(
-        F.substr(path, F.lit(len(prefix) + 1)).alias("file_path"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col("value").alias("file_text"),
-    )
+FOLDER_FEEDS = {
+    "candle_responses": FolderFeed(".json", _responses),
+    "overview_responses": FolderFeed(".json", _responses),
+    "filing_files": FolderFeed(FILING_SUFFIX, _filings),
+}

@@ -19,6 +19,7 @@ SCHEMAS = {
     "filing_files": "file_path string, landed_at timestamp, file_text string",
     "watchlist": "ticker string, list_name string",
     "index_labels": "report_id bigint, target_1_index int, target_10_index int",
+    "index_quotes": "index_quote_id bigint, index_name string, quote_date date, close_level double",
     "stop_words": "word string, list_name string",
     "noun_lexicon": "noun string, irregular_form string",
     "token_vectors": "token string, encoder string, embedding array<float>",

@@ -1,45 +1,92 @@
 """A Parquet table that changes by whole batches."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filingwake.operators.dedupe import absent_from, first_per_key
+from filingwake.operators.joins import attach, fits_broadcast
+from filingwake.operators.sidecar import SOURCE_FILE, source_file
 from filingwake.sources import files
 
-# Every so many updates are written together with all earlier ones, which keeps reads short.
-UPDATES_PER_MERGE = 16
+INSERTS, UPDATES, SNAPSHOTS = "", "/_updates", "/_snapshots"
+
+# Updates are folded into a snapshot once there are this many, and they take this share of the table's bytes.
+UPDATES_PER_SNAPSHOT = 16
+UPDATED_SHARE = 0.25
 
 
 @dataclass(frozen=True)
 class Table:
     """A folder of `batch=N` folders with new keys, and `_updates/batch=N` folders with newer rows.
 
-    A batch appears through a single rename, so a stopped run leaves all of it or none, and rows that
-    are already stored are never rewritten. A table takes one writer at a time.
+    All batches are numbered in one sequence. A batch appears through a single rename, so a stopped run
+    leaves all of it or none, and it never changes. A table takes one writer at a time.
+
+    With `dated_by`, batches are partitioned by that column's year; with `row_id`, the table records the
+    highest id that it has seen. `years` and `until` narrow what is read; see `in_years_of` and `before`.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str]
+    dated_by: str | None = None
+    row_id: str | None = None
+    years: Sequence[int] | None = None
+    until: float = float("inf")
+
+    @property
+    def version(self) -> int:
+        """The number that the next batch will get."""
+        return max(self._batches(INSERTS) + self._batches(UPDATES), default=-1) + 1
+
+    @property
+    def highest_id(self) -> int | None:
+        """No stored `row_id` is above this; None if there is none."""
+        return files.highest_mark(self.spark, f"{self.path}/_ids")
 
     def create_if_absent(self, first_rows: Callable[[], DataFrame]) -> "Table":
         """Start the table with `first_rows()` unless it has a batch already."""
-        if not self._next_batch(self.path):
+        if not self.has_batches():
             if any(not name.startswith(("_", ".")) for name in files.list_names(self.spark, self.path)):
                 raise FileExistsError(f"{self.path} holds plain files; load into another folder to start a table.")
             self.insert(first_rows())
         return self
 
-    def read(self) -> DataFrame:
-        """The current rows. Without updates this is a plain scan."""
-        inserted = self.spark.read.schema(self.schema).parquet(self.path).drop("batch")
-        updates = self._next_batch(self._updates_path)
-        return self._overlay(inserted, self._updated_rows(updates)) if updates else inserted
+    def has_batches(self) -> bool:
+        """Whether the table was started. Plain Parquet files at its path can be read, but not changed."""
+        return files.exists(self.spark, self._folder(INSERTS, 0))
+
+    def has_updates(self) -> bool:
+        """Whether any row was ever revised."""
+        return bool(self._batches(UPDATES))
+
+    def in_years_of(self, rows: DataFrame) -> "Table":
+        """A view that reads only the partitions in which `rows` can have their keys."""
+        if not self.dated_by:
+            return self
+        return replace(self, years=rows.agg(F.collect_set(F.year(self.dated_by))).first()[0])
+
+    def before(self, version: int) -> "Table":
+        """A view of the table as it was when it had that `version`."""
+        return replace(self, until=version)
+
+    def read(self, with_source: bool = False) -> DataFrame:
+        """The current rows, optionally with their `SOURCE_FILE`. Without pending updates this is a plain scan."""
+        if not self.has_batches():
+            rows = self.spark.read.schema(self.schema).parquet(self.path)
+            return rows.select("*", source_file()) if with_source else rows
+        snapshots, inserts, updates = self._current_batches()
+        rows = self._scan(INSERTS, inserts)
+        if snapshots:
+            rows = rows.union(self._scan(SNAPSHOTS, snapshots))
+        # A row's file is of use only as long as the row is not shuffled away from it.
+        in_place = with_source and (not updates or fits_broadcast(self._scan(UPDATES, updates).select(*self.key)))
+        return self._overlay(rows, updates, in_place).drop("batch", *([] if in_place else [SOURCE_FILE]))
 
     def read_or_empty(self) -> DataFrame:
         """Like `read`, but a table that doesn't exist yet has no rows."""
@@ -47,39 +94,89 @@ class Table:
             return self.read()
         return self._conform(self.spark.range(0).limit(0))
 
+    def changes(self, since: int) -> DataFrame:
+        """The current rows that were inserted or updated from that version on; no older batch is read."""
+        inserted = self._scan(INSERTS, self._batches(INSERTS, since))
+        return self._conform(self._overlay(inserted, self._batches(UPDATES, since)))
+
+    def newest(self, rows: DataFrame) -> DataFrame:
+        """The current form of rows that were read from any of the table's batches."""
+        if not (updates := self._batches(UPDATES)):
+            return self._conform(rows)
+        revised = self.in_years_of(rows)._scan(UPDATES, updates).join(rows, list(self.key), "left_semi")
+        return self._conform(self._last_per_key(revised)).union(self._conform(absent_from(rows, revised, self.key)))
+
+    def replaced_by(self, revisions: DataFrame) -> DataFrame:
+        """For each row of an update, whose batch is in `revision`, the row that it took the place of and that batch."""
+        view = self.in_years_of(revisions)
+        history = view._scan(INSERTS, self._batches(INSERTS)).union(view._scan(UPDATES, self._batches(UPDATES)))
+        earlier = attach(history, revisions.select(*self.key, "revision"), self.key).where("batch < revision")
+        return self._last_per_key(earlier, "revision").drop("batch", SOURCE_FILE)
+
     def insert(self, rows: DataFrame) -> None:
         """Add rows whose keys the table lacks. Columns that they don't have become null."""
-        self._write(self._conform(rows), self.path, self._next_batch(self.path))
+        self._write(rows, INSERTS, self.version)
 
     def update(self, rows: DataFrame) -> None:
         """Let `rows` take the place of the stored rows with their keys."""
-        number = self._next_batch(self._updates_path)
+        self._write(rows, UPDATES, self.version)
+        snapshots, inserts, updates = self._current_batches()
+        if len(updates) % UPDATES_PER_SNAPSHOT == 0:
+            stored_bytes = self._size(SNAPSHOTS, snapshots) + self._size(INSERTS, inserts)
+            if self._size(UPDATES, updates) >= UPDATED_SHARE * stored_bytes:
+                self.compact()
+
+    def compact(self) -> None:
+        """Write the current rows as a snapshot, which later reads take in place of all batches so far."""
+        if sum(map(len, self._current_batches())) > 1:
+            self._write(self.read(), SNAPSHOTS, self.version - 1)
+
+    def _folder(self, area: str, number: int) -> str:
+        return f"{self.path}{area}/batch={number}"
+
+    def _batches(self, area: str, since: int = 0) -> list[int]:
+        names = [name for name in files.list_names(self.spark, self.path + area) if name.startswith("batch=")]
+        numbers = sorted(int(name.removeprefix("batch=")) for name in names)
+        return [number for number in numbers if since <= number < self.until]
+
+    def _current_batches(self) -> tuple[list[int], list[int], list[int]]:
+        """The last snapshot, if any, and the inserts and updates after it."""
+        snapshots = self._batches(SNAPSHOTS)[-1:]
+        since = max(snapshots, default=-1) + 1
+        return snapshots, self._batches(INSERTS, since), self._batches(UPDATES, since)
+
+    def _size(self, area: str, numbers: Sequence[int]) -> int:
+        return sum(files.size(self.spark, self._folder(area, number)) for number in numbers)
+
+    def _scan(self, area: str, numbers: Sequence[int]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, batch int, year int").option("basePath", self.path + area)
+        rows = reader.parquet(*[self._folder(area, number) for number in numbers]).select("*", source_file())
+        return (rows if self.years is None else rows.where(F.col("year").isin(self.years))).drop("year")
+
+    def _overlay(self, rows: DataFrame, updates: Sequence[int], in_place: bool = False) -> DataFrame:
+        if not updates:
+            return rows
+        revised = self._scan(UPDATES, updates)
+        newest = self._last_per_key(revised) if len(updates) > 1 else revised
+        return newest.unionByName(absent_from(rows, F.broadcast(revised) if in_place else revised, self.key))
+
+    def _last_per_key(self, rows: DataFrame, *more_key: str) -> DataFrame:
+        return first_per_key(rows.withColumn("age", -F.col("batch")), [*self.key, *more_key], ["age"]).drop("age")
+
+    def _write(self, rows: DataFrame, area: str, number: int) -> None:
         rows = self._conform(rows)
-        if number and number % UPDATES_PER_MERGE == 0:
-            rows = self._overlay(self._updated_rows(number), rows)
-        self._write(rows, self._updates_path, number)
-
-    @property
-    def _updates_path(self) -> str:
-        return f"{self.path}/_updates"
+        writer = rows.write
+        if self.dated_by:
+            writer = rows.withColumn("year", F.year(self.dated_by)).write.partitionBy("year")
 
-    def _next_batch(self, folder: str) -> int:
-        names = [name for name in files.list_names(self.spark, folder) if name.startswith("batch=")]
-        return max((int(name.removeprefix("batch=")) + 1 for name in names), default=0)
+        def write(staged: str) -> None:
+            writer.parquet(staged)
+            if self.row_id and area == INSERTS:
+                highest = self.spark.read.schema(self.schema).parquet(staged).agg(F.max(self.row_id)).first()[0]
+                if highest is not None:
+                    files.mark(self.spark, f"{self.path}/_ids", highest)
 
-    def _write(self, rows: DataFrame, folder: str, number: int) -> None:
-        files.publish(self.spark, f"{folder}/batch={number}", rows.write.parquet, replace=False)
+        files.publish(self.spark, self._folder(area, number), write, replace=False)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.to(StructType.fromDDL(self.schema))
-
-    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        return newer.unionByName(absent_from(older, newer, self.key))
-
-    def _updated_rows(self, updates: int) -> DataFrame:
-        last_merge = (updates - 1) // UPDATES_PER_MERGE * UPDATES_PER_MERGE
-        folders = [f"{self._updates_path}/batch={number}" for number in range(last_merge, updates)]
-        versions = self.spark.read.schema(self.schema).option("basePath", self._updates_path).parquet(*folders)
-        if len(folders) > 1:
-            versions = first_per_key(versions.withColumn("age", -F.col("batch")), self.key, ["age"])
-        return versions.drop("batch", "age")

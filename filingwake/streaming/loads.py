@@ -1,5 +1,7 @@
 """The quote and report loaders, fed by their feed's table or by the files that land under `files_dir`."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from filingwake.plans.ingest import LOADED_QUOTE_COLUMNS, watchlist_cik_lookup
 from filingwake.plans.warehouse import Warehouse
 from filingwake.scratch import new_folder
 from filingwake.sources.catalog import KEYS, read_stream
+from filingwake.sources.folder import FOLDER_FEEDS
 from filingwake.streaming.runner import CATCH_UP, Schedule
 
 
@@ -22,11 +25,7 @@ def stream_quote_load(
     The lowest response_id decides a day's candle, whichever response is read first.
     """
     warehouse = Warehouse(spark, data_dir, output_dir or new_folder(spark, "warehouse"), revise=True)
-    schedule.run(
-        read_stream(spark, data_dir, "candle_responses", schedule.files_per_batch, files_dir),
-        lambda responses, number: warehouse.load_quotes(responses, f"stream-{number}"),
-        f"{warehouse.folder}/_progress/daily_quotes",
-    )
+    _follow(warehouse, "candle_responses", files_dir, schedule, warehouse.load_quotes)
     return warehouse.table("daily_quotes").read().where(F.isnotnull("response_id")).select(*LOADED_QUOTE_COLUMNS)
 
 
@@ -43,10 +42,20 @@ def stream_report_load(
     """
     warehouse = Warehouse(spark, data_dir, output_dir or new_folder(spark, "warehouse"), revise=True)
     ciks = watchlist_cik_lookup(spark, data_dir)
-    schedule.run(
-        read_stream(spark, data_dir, "filing_files", schedule.files_per_batch, files_dir),
-        lambda files, number: warehouse.load_reports(files, ciks, f"stream-{number}"),
-        f"{warehouse.folder}/_progress/reports",
-    )
+    _follow(warehouse, "filing_files", files_dir, schedule, lambda rows, name: warehouse.load_reports(rows, ciks, name))
     added = warehouse.table("reports").read().where(F.isnotnull("file_path"))
     return added.select(*KEYS["reports"], "file_path", "full_content")
+
+
+def _follow(
+    warehouse: Warehouse, feed: str, files_dir: str | None, schedule: Schedule, load: Callable[[DataFrame, str], object]
+) -> None:
+    spark, progress_dir = warehouse.spark, f"{warehouse.folder}/_progress/{feed}"
+
+    def process(rows: DataFrame, number: int) -> None:
+        load(rows, f"{'files' if files_dir else 'stream'}-{number}")
+
+    if files_dir:
+        schedule.follow_folder(spark, FOLDER_FEEDS[feed], files_dir, process, f"{progress_dir}_seen")
+    else:
+        schedule.run(read_stream(spark, warehouse.seed_dir, feed, schedule.files_per_batch), process, progress_dir)

@@ -3,7 +3,16 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from filingwake.operators.dedupe import absent_from
+from filingwake.operators.ranking import number_rows
+from filingwake.scratch import new_folder
+from filingwake.sources.folder import ARRIVAL_ORDER, FolderFeed, list_files
+from filingwake.sources.table import Table
+
+Process = Callable[[DataFrame, int], object]
 
 
 @dataclass(frozen=True)
@@ -16,7 +25,7 @@ class Schedule:
     files_per_batch: int | None = None
     interval: str | None = None
 
-    def run(self, stream: DataFrame, process: Callable[[DataFrame, int], object], progress_dir: str) -> None:
+    def run(self, stream: DataFrame, process: Process, progress_dir: str) -> None:
         """Call `process` with each batch and its number, which a replay repeats. Progress is kept in `progress_dir`."""
         writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", progress_dir)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -26,5 +35,30 @@ class Schedule:
         finally:
             query.stop()
 
+    def follow_folder(
+        self, spark: SparkSession, feed: FolderFeed, root: str, process: Process, progress_dir: str
+    ) -> None:
+        """Like `run`, for the files that land in a folder tree, hidden and empty ones included.
+
+        Each look lists the tree and takes the files that the table of those seen so far lacks.
+        """
+        seen = Table(spark, progress_dir, "file_path string", ["file_path"])
+
+        def look(*_: object) -> None:
+            earlier = seen.read_or_empty()
+            new = absent_from(list_files(spark, root, feed.suffix), earlier, seen.key)
+            (new, n_new), n_seen = number_rows(new, "arrival", ARRIVAL_ORDER), earlier.count()
+            size = self.files_per_batch or max(n_new, 1)
+            for first in range(0, n_new, size):
+                files = new.where(F.col("arrival").between(first, first + size - 1))
+                process(feed.shape(files, root, n_seen + first), seen.version)
+                seen.insert(files)
+
+        if self.interval:
+            clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+            self.run(clock, look, new_folder(spark, "clock"))
+        else:
+            look()
+
 
 CATCH_UP = Schedule()

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingwake.functions.text import is_alphabetic
-from filingwake.operators.event_study import priced
+from filingwake.operators.event_study import labelled
 from filingwake.operators.joins import prefiltered
 from filingwake.plans.prices import FORMS
 from filingwake.plans.refresh import EventStudyTable
 from filingwake.plans.text import lemma_corpus
 from filingwake.plans.words import CLASS
 from filingwake.scratch import checkpoint, new_folder
-from filingwake.sources.catalog import read_stream, read_table
+from filingwake.sources.catalog import open_table, read_stream, read_table
 from filingwake.sources.table import Table
 from filingwake.streaming.runner import CATCH_UP, Schedule
 
@@ -23,12 +23,16 @@ _WORD_SCHEMA = "report_type string, target_3 int, word string, occurrences bigin
 def stream_event_study(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, schedule: Schedule = CATCH_UP
 ) -> DataFrame:
-    """Keep every filing's closes and targets in the `event_study` table current while quotes stream in."""
+    """Keep every filing's closes and targets in the `event_study` table current while quotes stream in.
+
+    Quotes that the loader revises count in their newest form. Filings are taken in when a run starts.
+    """
     folder = output_dir or new_folder(spark, "studies")
-    study = EventStudyTable.open(f"{folder}/event_study", read_table(spark, data_dir, "reports"))
+    quotes, study = open_table(spark, data_dir, "daily_quotes"), EventStudyTable.at(spark, f"{folder}/event_study")
+    study.take_in(read_table(spark, data_dir, "reports"), quotes.read() if study.table.has_batches() else None)
     schedule.run(
         read_stream(spark, data_dir, "daily_quotes", schedule.files_per_batch),
-        lambda quotes, _: study.absorb(quotes),
+        lambda batch, _: study.absorb(quotes.newest(batch)),
         f"{folder}/_progress/event_study",
     )
     return study.read()
@@ -37,20 +41,32 @@ def stream_event_study(
 def stream_class_word_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, schedule: Schedule = CATCH_UP
 ) -> DataFrame:
-    """Keep each word's occurrences and filings per form and price direction while filings stream in."""
+    """Keep each word's occurrences and filings per form and price direction while filings stream in.
+
+    A revision adds its text and takes away the one before it, so the order of arrival doesn't matter.
+    A word that no filing holds any more stays in the written table with counts of 0.
+    """
     folder = output_dir or new_folder(spark, "studies")
     totals = Table(spark, f"{folder}/class_word_counts", _WORD_SCHEMA, _WORD_KEY)
-    quotes = read_table(spark, data_dir, "daily_quotes")
+    quotes, stored = read_table(spark, data_dir, "daily_quotes"), open_table(spark, data_dir, "reports")
+
+    def count(reports: DataFrame, sign: int) -> DataFrame:
+        filings = labelled(reports, prefiltered(quotes, reports.select("ticker").distinct()), "target_3")
+        corpus = lemma_corpus(filings.fillna({"revision": 0}), data_dir, key=("report_id", "revision"))
+        counts = corpus.ngram_statistics(CLASS, [1]).toDF(*_WORD_KEY, *_WORD_COUNTS).where(is_alphabetic(F.col("word")))
+        return counts.withColumns({name: sign * F.col(name) for name in _WORD_COUNTS})
 
     def count_batch(reports: DataFrame, number: int) -> None:
         reports = reports.where(F.col("report_type").isin(*FORMS))
-        filings = priced(reports, prefiltered(quotes, reports.select("ticker").distinct()))
-        counts = lemma_corpus(filings, data_dir).ngram_statistics(CLASS, [1]).toDF(*_WORD_KEY, *_WORD_COUNTS)
-        _add_once(totals, counts.where(is_alphabetic(F.col("word"))), number)
+        counts = count(reports, 1)
+        if stored.has_updates() and not (revisions := reports.dropna(subset=["revision"])).isEmpty():
+            both = counts.union(count(stored.replaced_by(revisions), -1))
+            counts = both.groupBy(*_WORD_KEY).agg(*[F.sum(name).alias(name) for name in _WORD_COUNTS])
+        _add_once(totals, counts, number)
 
     stream = read_stream(spark, data_dir, "reports", schedule.files_per_batch)
     schedule.run(stream, count_batch, f"{folder}/_progress/class_word_counts")
-    return totals.read_or_empty().drop("last_batch")
+    return totals.read_or_empty().where("occurrences > 0").drop("last_batch")
 
 
 def _add_once(totals: Table, counts: DataFrame, number: int) -> None:
@@ -60,6 +76,7 @@ def _add_once(totals: Table, counts: DataFrame, number: int) -> None:
     due = counts.join(stored, list(_WORD_KEY), "left").where(is_new | (F.col("last_batch") < number))
     sums = [(F.col(name) + F.coalesce(f"stored_{name}", F.lit(0))).alias(name) for name in _WORD_COUNTS]
     rows = checkpoint(due.select(*_WORD_KEY, *sums, F.lit(number).alias("last_batch"), is_new.alias("is_new")))
-    totals.insert(rows.where("is_new"))
+    if not (new := rows.where("is_new")).isEmpty():
+        totals.insert(new)
     if not (known := rows.where(~F.col("is_new"))).isEmpty():
         totals.update(known)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from filingwake.operators.asof import Lookup
 from filingwake.operators.event_study import CLOSES, TARGETS, with_closes, with_quotes, with_targets
 from filingwake.operators.joins import BROADCAST_LIMIT_SETTING, attach, measure_bytes
-from filingwake.operators.market_index import against_index, equal_weight_index
+from filingwake.operators.market_index import against_index, equal_weight_index, published_index
 from filingwake.operators.quote_history import first_loaded_with_conflicts
 from filingwake.plans import features, lengths, prices
 from tests.support import assert_rows, frame, physical_plan, settings
@@ -109,6 +109,22 @@ def test_a_stock_that_rises_less_than_the_market_is_labelled_zero(spark):
     )
 
 
+def test_a_return_across_a_halt_does_not_move_the_index_again(spark):
+    market = [(ticker, number, close) for ticker in "AB" for number, close in ((1, 100.0), (3, 110.0), (4, 121.0))]
+    quotes = quotes_of(spark, [*market, ("HALTED", 1, 100.0), ("HALTED", 4, 123.4)])
+    labelled = against_index(reports_of(spark, [("HALTED", 2)]), quotes, equal_weight_index(quotes), [1])
+    assert_rows(labelled.select("excess_return_1", "target_1_index"), [(0.234 - 0.21, 1)])
+
+
+def test_a_published_index_counts_as_first_loaded_and_only_on_its_own_days(spark):
+    closes = [("ALL", 1, 50.0), ("ALL", 3, 60.0), ("ALL", 3, 99.0), ("ALL", 4, NAN), ("all", 4, 70.0)]
+    rows = [(place, name, day(number), close) for place, (name, number, close) in enumerate(closes)]
+    index = published_index(frame(spark, "index_quotes", rows), "ALL")
+    quotes = quotes_of(spark, [("A", 1, 10.0), ("A", 3, 11.0), ("B", 1, 10.0), ("B", 4, 20.0)])
+    labelled = against_index(reports_of(spark, [("A", 2), ("B", 2)]), quotes, index, [1])
+    assert_rows(labelled.select("ticker", "excess_return_1", "target_1_index"), [("A", -0.1, 0), ("B", None, None)])
+
+
 def test_compaction_tells_null_from_nan_and_keeps_undated_rows(spark):
     closes = {1: [NAN, NAN, None, 2.0], 2: [None, None, NAN], 3: [0.0, -0.0], None: [7.0, 7.0]}
     quotes = quotes_of(spark, [("A", number, close) for number, loaded in closes.items() for close in loaded])
@@ -138,7 +154,7 @@ def test_unused_lookups_are_not_computed(spark, data_dir):
 def test_text_is_read_once_and_reduced_before_any_shuffle(spark, data_dir, job):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         plan = physical_plan(job(spark, data_dir))
-    after_join, _, before_join = plan.partition("ShuffledHashJoin")
+    after_join, _, before_join = plan.partition("SortMergeJoin")
     assert before_join.count("ArrowEvalPython") == 1
     assert "full_content#" not in after_join and " mda#" not in after_join
 
@@ -151,7 +167,7 @@ def test_copies_on_a_hot_publication_day_are_spread_over_all_tasks(spark, nothin
     )
     closes = with_closes(filings, quotes_of(spark, [("HOT", 1, 2.0)]))
     tasks = closes.groupBy(F.spark_partition_id()).agg(F.count("close_day_before").alias("hot")).collect()
-    assert "ShuffledHashJoin" in physical_plan(closes)
+    assert "SortMergeJoin" in physical_plan(closes)
     assert sum(task.hot for task in tasks) == 10_000
     assert max(task.hot for task in tasks) < 2_000
 
@@ -160,7 +176,7 @@ def test_a_side_is_broadcast_only_within_its_measured_limit(spark):
     wide, narrow = spark.range(10), spark.range(1000).withColumn("name", F.lit("x" * 100))
     size = measure_bytes(narrow)
     assert size == 1000 * (100 + 3 * 8)
-    for limit, join in ((size, "BroadcastHashJoin"), (size - 1, "ShuffledHashJoin")):
+    for limit, join in ((size, "BroadcastHashJoin"), (size - 1, "SortMergeJoin")):
         with settings(spark, {BROADCAST_LIMIT_SETTING: limit}):
             plan = physical_plan(attach(wide, narrow, ["id"]))
-        assert join in plan and "BuildRight" in plan
+        assert join in plan and "BuildLeft" not in plan

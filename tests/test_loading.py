@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from filingwake.operators.event_study import with_closes, with_targets
+from filingwake.operators.event_study import CLOSES, with_closes, with_targets
 from filingwake.operators.filers import match_files, watched_ciks
 from filingwake.plans import datasets, ingest, ingest_sql, refresh
 from filingwake.sources import files
@@ -148,12 +148,53 @@ def test_a_run_stopped_three_times_ends_like_an_undisturbed_one(spark, small_dat
 def test_a_refresh_survives_a_stop_equals_a_rebuild_and_is_repeatable(spark, data_dir, duck, tmp_path, monkeypatch):
     output = str(tmp_path)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        stop_at(patch, "_updates/batch=0")
+        stop_at(patch, "_updates/batch=1")
         refresh.refresh_prices_after_load(spark, data_dir, output)
     assert_matches_sql(refresh.refresh_prices_after_load(spark, data_dir, output), duck, ingest_sql.REFRESHED_PRICES)
     assert refresh.refresh_prices_after_load(spark, data_dir, output).isEmpty()
 
     reports = read_table(spark, data_dir, "reports")
-    refreshed = refresh.EventStudyTable.open(f"{output}/event_study", reports).read()
+    refreshed = refresh.EventStudyTable.at(spark, f"{output}/event_study").read()
     rebuilt = with_targets(with_closes(reports, read_table(spark, output, "daily_quotes")))
     assert_rows(refreshed, rebuilt.select(refreshed.columns))
+
+
+def spoil(folder):
+    """Overwrite the Parquet files below a folder with made-up bytes, so that any read of them fails."""
+    paths = list(folder.rglob("part-*.parquet"))
+    assert paths
+    for path in paths:
+        path.write_bytes(b"not to be read")
+
+
+def test_a_load_reads_only_its_own_years_and_a_rerun_writes_nothing(spark, tmp_path):
+    stored = [(900, "A", january(2).replace(year=2020)), quote(5, "A", 2, 2.0)]
+    data = land(tmp_path / "data", daily_quotes=stored, candle_responses=[])
+    table = tmp_path / "daily_quotes.parquet"
+    ingest.load_quotes_to_table(spark, data, str(tmp_path))
+    spoil(table / "batch=0/year=2020")
+    land(data, candle_responses=[candle_response(1, "A", {2: 9.0, 3: 3.0})])
+    for _ in range(2):
+        ingest.load_quotes_to_table(spark, data, str(tmp_path))
+        assert sorted(path.name for path in table.glob("batch=*")) == ["batch=0", "batch=1"]
+    (added,) = spark.read.parquet(str(table / "batch=1")).collect()
+    assert added.quote_id > 900 and added.close_price == 3.0
+
+
+def test_a_later_refresh_takes_in_new_filings_and_reads_only_new_candles(spark, tmp_path):
+    def filing(report_id, published):
+        return report_id, "A", "10-K", january(published), january(1)
+
+    def refreshed(response, *filings):
+        tables = {"daily_quotes": [quote(1, "A", 2, 2.0)], "reports": filings, "candle_responses": [response]}
+        data = land(tmp_path / f"data{response[0]}", **tables)
+        changed = refresh.refresh_prices_after_load(spark, data, str(tmp_path))
+        return sorted(row.report_id for row in changed.collect())
+
+    assert refreshed(candle_response(1, "A", {5: 5.0}), filing(1, 3)) == [1]
+    assert refreshed(candle_response(2, "A", {11: 11.0}), filing(1, 3), filing(2, 10)) == [1, 2]
+    spoil(tmp_path / "daily_quotes.parquet")
+    late = (3, "A", None, candle_response(3, "A", {9: 99.0})[-1].replace("2024", "2025"))
+    assert refreshed(late, filing(1, 3), filing(2, 10)) == [1, 2]
+    table = refresh.EventStudyTable.at(spark, f"{tmp_path}/event_study").read()
+    assert_rows(table.select("report_id", *CLOSES), [(1, 2.0, 5.0, 11.0, 99.0, 99.0), (2, 5.0, 11.0, 99.0, 99.0, 99.0)])

@@ -1,4 +1,5 @@
 import csv
+import os
 import random
 from datetime import date
 
@@ -6,14 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from filingwake.plans import datasets, ingest, relational
+from filingwake.sources import folder as folder_module
 from filingwake.sources import table as table_module
-from filingwake.sources.catalog import read_table
+from filingwake.sources.catalog import read_folder, read_table
 from filingwake.sources.csv import export_dated_csv, read_indexed_csv
 from filingwake.sources.database import Database
 from filingwake.sources.files import publish_parquet
 from filingwake.sources.table import Table
 from filingwake.sources.vendor import COMPANY_MEMBERS
-from tests.support import assert_rows, land, settings
+from tests.support import assert_rows, land, physical_plan, settings
 
 
 def awkward_texts():
@@ -114,6 +116,24 @@ def test_folder_scan_keeps_names_and_whole_texts(spark, tmp_path):
     )
 
 
+def test_hidden_and_empty_files_are_read_however_the_walk_is_shared_out(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folder_module, "FOLDERS_PER_WALK", 2)
+    files = {"_a.txt": "a", ".b.txt": "b", "_old/c.txt": "c", ".w/x/y/z/d.txt": "d", "e/e.txt": "", "f.txt/g.txt": "g"}
+    for path, text in files.items():
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_text(text)
+    assert_rows(ingest.scan_filings(spark, str(tmp_path)).drop("file_name"), files.items())
+
+
+def test_responses_saved_at_one_time_get_distinct_ids_in_order_of_path(spark, tmp_path):
+    names = [f"T{number:04}" for number in range(5000)]
+    for name, saved_at in [*((name, 2000) for name in names), ("Z", 1000)]:
+        (tmp_path / f"{name}.json").write_text("{}")
+        os.utime(tmp_path / f"{name}.json", (saved_at, saved_at))
+    ids = dict(read_folder(spark, str(tmp_path), "overview_responses").select("response_id", "ticker").collect())
+    assert [ids[key] for key in sorted(ids)] == ["Z", *names]
+
+
 def failing_rows(spark):
     return spark.range(100, 200, numPartitions=4).selectExpr("id", "if(id = 199, raise_error('stop'), id) AS value")
 
@@ -127,7 +147,7 @@ def test_a_failed_write_leaves_the_earlier_output(spark, tmp_path):
 
 
 def test_table_shows_whole_batches_and_the_newest_update(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_module, "UPDATES_PER_MERGE", 3)
+    monkeypatch.setattr(table_module, "UPDATES_PER_SNAPSHOT", 3)
     table = Table(spark, str(tmp_path / "table"), "id bigint, value bigint", ["id"])
     assert table.read_or_empty().isEmpty()
     table.create_if_absent(lambda: spark.range(6)).create_if_absent(lambda: spark.range(9))
@@ -139,11 +159,19 @@ def test_table_shows_whole_batches_and_the_newest_update(spark, tmp_path, monkey
         table.update(spark.range(changed, changed + 1).withColumn("value", F.lit(step)))
         expected[changed] = step
         assert_rows(table.read(), expected.items())
+    assert_rows(table.changes(since=6), [(3, 5), (2, 7)])
+    assert_rows(table.before(3).read().dropna(), [(0, 0), (1, 1)])
+    assert (tmp_path / "table/_snapshots/batch=6").exists()
+
+    table.compact()
+    table.insert(spark.range(6, 7))
+    assert_rows(table.read(), [*expected.items(), (6, None)])
+    assert "Join" not in physical_plan(table.read())
 
 
 def test_a_second_writer_fails_instead_of_displacing_a_batch(spark, tmp_path, monkeypatch):
     table = Table(spark, str(tmp_path), "id bigint", ["id"]).create_if_absent(lambda: spark.range(3))
-    monkeypatch.setattr(Table, "_next_batch", lambda *_: 0)
+    monkeypatch.setattr(Table, "version", 0)
     with pytest.raises(FileExistsError):
         table.insert(spark.range(5, 9))
     assert table.read().count() == 3

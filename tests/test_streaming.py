@@ -94,6 +94,45 @@ def test_a_folder_stream_takes_files_of_any_age(spark, tmp_path):
     assert_rows(added.select("file_path"), [("11-5.txt",), ("11-6.txt",)])
 
 
+def test_a_running_folder_stream_loads_hidden_files_and_rejects_empty_ones(spark, tmp_path):
+    data = land(tmp_path / "data", companies=[company("A", "11")], watchlist=[("A", "main")])
+    tree, output = tmp_path / "tree", str(tmp_path / "output")
+    (tree / "_old").mkdir(parents=True)
+    for path, _, text in (filing_file("_old/11.txt", 1, 5), filing_file(".11.txt", 1, 6), ("11.txt", None, "")):
+        (tree / path).write_bytes(text.encode())
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        loads.stream_report_load(spark, data, output, StopsAfterOneBatch(2, "1 second"), str(tree))
+    added = loads.stream_report_load(spark, data, output, files_dir=str(tree))
+    assert_rows(added.select("file_path"), [("_old/11.txt",), (".11.txt",)])
+    assert_rows(spark.read.parquet(f"{output}/rejected/reports/*").select("file_path"), [("11.txt",)])
+
+
+def revise_and_study(spark, folder, load, study, feed, versions):
+    """Results of a study that follows each load, and of one that starts late and meets revisions first."""
+    for version in versions:
+        load(spark, land(folder, **{feed: [version]}), str(folder))
+        following = study(spark, str(folder), str(folder / "following"))
+    return following, study(spark, str(folder), str(folder / "late"), FILE_BY_FILE)
+
+
+def test_closes_follow_a_revised_quote(spark, tmp_path):
+    land(tmp_path, reports=[(1, "A", "10-K", january(3), january(1))])
+    versions = [candle_response(9, "A", {2: 10}), candle_response(5, "A", {4: 5}), candle_response(2, "A", {4: 20})]
+    jobs = loads.stream_quote_load, studies.stream_event_study
+    for result in revise_and_study(spark, tmp_path, *jobs, "candle_responses", versions):
+        assert_rows(result.select("close_day_before", "close_day_after_1", "target_1"), [(10.0, 20.0, 1)])
+
+
+def test_word_counts_follow_a_twice_revised_filing(spark, tmp_path):
+    tables = {"companies": [company("A", "11")], "watchlist": [("A", "main")], "daily_quotes": [quote(1, "A", 2, 1.0)]}
+    land(tmp_path, **tables, stop_words=[], noun_lexicon=[])
+    versions = [filing_file(f"{word} 11.txt", landed, 5) for word, landed in dict(third=3, second=2, first=1).items()]
+    jobs = loads.stream_report_load, studies.stream_class_word_counts
+    for result in revise_and_study(spark, tmp_path, *jobs, "filing_files", versions):
+        counts = result.where(F.col("word").isin("first", "second", "third", "conformed"))
+        assert_rows(counts, [("10-K", 0, "first", 1, 1), ("10-K", 0, "conformed", 2, 1)])
+
+
 def test_streamed_quotes_give_the_batch_closes(spark, data_dir, duck, tmp_path):
     copy_tables(data_dir, tmp_path, "reports")
     pieces = interleaved(data_dir, "daily_quotes", 3)
