@@ -1,18 +1,18 @@
 """Bag-of-words and TF-IDF features, with a vocabulary that only the training documents shape."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from filingwake.operators.corpus import Corpus
-from filingwake.operators.joins import collect_if_small
+from filingwake.operators.joins import attach, collect_if_small
 from filingwake.operators.lemmas import word_replacements
 from filingwake.operators.ranking import number_rows
 from filingwake.operators.tokens import Tokens
@@ -41,13 +41,14 @@ def term_corpus(documents: DataFrame, stop_words: DataFrame) -> Corpus:
 class Vocabulary:
     """`terms` has term, train_filings, idf and the term's `position` in a vector, from 0 to `size` - 1.
 
-    It is a table, so no single machine limits its size.
+    It is a table, so no single machine limits its size. Vectors hold the positions below `width`.
     """
 
     features: TermFeatures
     terms: DataFrame
     size: int
     train_documents: int
+    width: int
 
     @classmethod
     def learn(cls, train: Corpus, features: TermFeatures) -> "Vocabulary":
@@ -57,7 +58,18 @@ class Vocabulary:
         terms = common.selectExpr(
             "ngram AS term", "documents AS train_filings", f"ln({1 + documents} / (1 + documents)) + 1 AS idf"
         )
-        return cls(features, *number_rows(terms, "position"), documents)
+        terms, size = number_rows(terms, "position")
+        return cls(features, terms, size, documents, size)
+
+    def narrowed_to(self, fitted: Corpus) -> "Vocabulary":
+        """The same terms and idf, with vectors that hold only the terms of the `fitted` documents.
+
+        A model of those documents gives every other term the weight 0, so it need not carry them.
+        """
+        seen = fitted.ngram_statistics([], self.features.sizes).selectExpr("ngram AS term", "true AS seen")
+        marked = self.terms.drop("position").join(seen, "term", "left")
+        terms, _ = number_rows(marked, "position", [F.asc_nulls_last("seen"), "term"])
+        return replace(self, terms=terms.drop("seen"), width=terms.where("seen").count())
 
     def matrix(self, corpus: Corpus) -> DataFrame:
         """One row per document and known `term`, with idf and weight, or with term_count and train_filings."""
@@ -70,11 +82,12 @@ class Vocabulary:
     def vectors(self, corpus: Corpus) -> DataFrame:
         """A saved table of the documents, each with its number of `known_terms` and the sparse vector `features`."""
         rows = self._weighted_terms(corpus, ["position", "idf"])
-        stored = rows.selectExpr(
+        stored = rows.withColumn("held", F.expr(f"size(filter(position, place -> place < {self.width}))")).selectExpr(
             *_key(corpus),
             "size(position) AS known_terms",
-            f"""struct(0Y AS type, {max(self.size, 1)} AS size, CAST(position AS array<int>) AS indices,
-                       CAST(weight AS array<double>) AS `values`) AS features""",
+            f"""struct(0Y AS type, {max(self.width, 1)} AS size,
+                       CAST(slice(position, 1, held) AS array<int>) AS indices,
+                       CAST(slice(weight, 1, held) AS array<double>) AS `values`) AS features""",
         )
         # No expression makes a sparse vector, but Parquet reads the stored form above as one.
         return checkpoint_columns(stored, stored.schema[:-1].add("features", VectorUDT()))
@@ -82,7 +95,8 @@ class Vocabulary:
     def _weighted_terms(self, corpus: Corpus, columns: Sequence[str]) -> DataFrame:
         """Per document, arrays over its known terms by position: term_count, weight and the vocabulary's `columns`.
 
-        A vocabulary within the broadcast limit travels with the tasks and nothing is shuffled; a larger one is joined.
+        A vocabulary within the broadcast limit travels with the tasks and nothing is shuffled. A larger one is
+        joined, with the terms that most documents hold spread over many tasks.
         """
         table = collect_if_small(self.terms, self.size)
         rows = self._joined(corpus, columns) if table is None else self._looked_up(corpus, columns, table)
@@ -96,11 +110,13 @@ class Vocabulary:
     def _looked_up(self, corpus: Corpus, columns: Sequence[str], table: pa.Table) -> DataFrame:
         sizes, table = self.features.sizes, table.sort_by("position")
         fields = [StructField("term_count", IntegerType()), *(self.terms.schema[name] for name in columns)]
+        # An index builds its hash table when it is first used, and keeps it for the rest of the task.
+        index = pd.Index(table["term"].to_numpy(), object)
 
         def look_up(tokens: Tokens) -> pa.Array:
             cells = []
             for grams in map(tokens.ngrams, sizes):
-                position = pc.index_in(grams.words, table["term"]).fill_null(-1).to_numpy()[grams.codes]
+                position = index.get_indexer(grams.words.to_numpy(zero_copy_only=False))[grams.codes]
                 document = np.repeat(np.arange(len(grams.offsets) - 1), np.diff(grams.offsets))
                 cells.append((document * len(table) + position)[position >= 0])
             cells, counts = np.unique(np.concatenate(cells), return_counts=True)
@@ -116,7 +132,8 @@ class Vocabulary:
     def _joined(self, corpus: Corpus, columns: Sequence[str]) -> DataFrame:
         key = _key(corpus)
         counts = corpus.partial_ngram_counts(key, self.features.sizes)
-        known = counts.selectExpr(*key, "ngram AS term", "int(occurrences) AS term_count").join(self.terms, "term")
+        counts = checkpoint_columns(counts.selectExpr(*key, "ngram AS term", "int(occurrences) AS term_count"))
+        known = attach(counts, self.terms, ["term"], spread=key)
         # The added rows keep the documents that have no known term.
         cells = known.unionByName(corpus.documents.select(key), allowMissingColumns=True)
         entry = F.when(F.isnotnull("term"), F.struct(F.col("position").alias("order"), "term_count", *columns))

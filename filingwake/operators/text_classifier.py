@@ -14,6 +14,9 @@ from filingwake.session import run_concurrently
 
 INTERCEPT = "(intercept)"
 
+# The solver holds a weight for every term of the documents that it fits, all in one process.
+MAX_FIT_ROWS = 200_000
+
 _SETTINGS_SCHEMA = "sizes array<int>, tfidf boolean, classes array<int>, vocabulary_size bigint, train_documents bigint"
 _VOCABULARY_SCHEMA = "term string, train_filings bigint, idf double, position bigint"
 
@@ -28,18 +31,31 @@ class TextClassifier:
 
     @classmethod
     def train(
-        cls, documents: DataFrame, stop_words: DataFrame, features: TermFeatures, objective: Objective
+        cls,
+        documents: DataFrame,
+        stop_words: DataFrame,
+        features: TermFeatures,
+        objective: Objective,
+        max_fit_rows: int = MAX_FIT_ROWS,
     ) -> tuple["TextClassifier", DataFrame]:
         """Learn from the documents whose `split` is 'train', and predict all of them.
 
         The documents have `text`, `split`, `label` and columns that identify them, and are read
         several times. Their predictions have the columns of `predict`.
+
+        Vocabulary and idf always come from all train documents. If there are more than `max_fit_rows`,
+        the weights are fitted on about that many of them, drawn by a hash of their identity.
         """
         is_train = F.col("split") == "train"
         corpus = term_corpus(documents, stop_words)
         vocabulary = Vocabulary.learn(corpus.where(is_train), features)
+        is_fitted = is_train
+        if vocabulary.train_documents > max_fit_rows:
+            draw = F.pmod(F.xxhash64(*documents.drop("text").columns), F.lit(vocabulary.train_documents))
+            is_fitted = is_train & (draw < max_fit_rows)
+            vocabulary = vocabulary.narrowed_to(corpus.where(is_fitted))
         vectors = vocabulary.vectors(corpus)
-        classifier = Classifier.fit(vectors.where(is_train), objective)
+        classifier = Classifier.fit(vectors.where(is_fitted), objective)
         return cls(stop_words, vocabulary, classifier), classifier.predict(vectors)
 
     @classmethod
@@ -49,9 +65,10 @@ class TextClassifier:
         model = LogisticRegressionModel.load(f"{path}/model") if len(settings.classes) > 1 else None
         features = TermFeatures(tuple(settings.sizes), settings.tfidf)
         terms = spark.read.schema(_VOCABULARY_SCHEMA).parquet(f"{path}/vocabulary")
+        width = model.numFeatures if model else settings.vocabulary_size
         return cls(
             spark.read.schema("word string").parquet(f"{path}/stop_words"),
-            Vocabulary(features, terms, settings.vocabulary_size, settings.train_documents),
+            Vocabulary(features, terms, settings.vocabulary_size, settings.train_documents, width),
             Classifier(tuple(settings.classes), model),
         )
 

@@ -14,7 +14,7 @@ from filingwake.operators.logistic import Classifier, chance_of
 from filingwake.operators.metrics import ACCURACY, MACRO_AVERAGE, class_report
 from filingwake.operators.text_classifier import TextClassifier
 from filingwake.plans import models
-from filingwake.plans.datasets import with_mda
+from filingwake.plans.datasets import INDEX_LABELS, with_mda
 from filingwake.plans.features import complete_annual_filings, token_vector_encoder
 from filingwake.plans.ingest import landed_filings
 from filingwake.plans.models import Model
@@ -24,8 +24,6 @@ from filingwake.session import run_concurrently
 from filingwake.sources.catalog import read_stop_words, read_table
 from filingwake.sources.files import publish, publish_parquet
 
-INDEX_LABELS = ("target_1_index", "target_10_index")
-
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -45,23 +43,29 @@ class TrainingSet:
         labels = sorted({model.label for model in wanted} - set(INDEX_LABELS))
         slices = {model.name: model.text() for model in wanted}
         filings = complete_annual_filings(spark, data_dir, dataset, **slices)
-        filings = filings.select("report_id", "split", *labels, *slices)
+        own_labels = [name for name in INDEX_LABELS if name in filings.columns]
+        filings = filings.select("report_id", "split", *labels, *own_labels, *slices)
         return cls(checkpoint_columns(filings), data_dir)
 
     def documents(self, model: Model) -> DataFrame:
-        """report_id, split, label and text of the filings that a model uses."""
+        """report_id, split, label and text of the filings that a model uses.
+
+        Index labels come from the index_labels table, unless the filings are imported and bring their own.
+        """
         filings = self.filings
         if model.label in INDEX_LABELS:
-            supplied = read_table(filings.sparkSession, self.data_dir, "index_labels")
-            complete = supplied.where(F.forall(F.array(*INDEX_LABELS), lambda label: label.isin(0, 1)))
-            filings = attach(filings, complete, ["report_id"])
+            if model.label not in filings.columns:
+                supplied = read_table(filings.sparkSession, self.data_dir, "index_labels")
+                filings = attach(filings, supplied, ["report_id"])
+            filings = filings.where(F.forall(F.array(*INDEX_LABELS), lambda label: label.isin(0, 1)))
         rows = filings.select("report_id", "split", F.col(model.label).alias("label"), F.col(model.name).alias("text"))
         return rows if model.uses_embeddings else rows.where(F.col("text") != "")
 
     def train_on_terms(self, model: Model) -> tuple[TextClassifier, DataFrame]:
         """A trained term model, and its predictions for the train and test filings."""
         stop_words = read_stop_words(self.filings.sparkSession, self.data_dir, "model")
-        return TextClassifier.train(self.documents(model), stop_words, model.features, model.objective)
+        documents = self.documents(model)
+        return TextClassifier.train(documents, stop_words, model.features, model.objective, model.max_fit_rows)
 
     def predictions(self, model: Model, encoder: Encoder | None = None) -> DataFrame:
         """report_id, split, label, chances and prediction, by a model that learns from the train filings only."""

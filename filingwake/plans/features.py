@@ -11,7 +11,7 @@ from filingwake.operators.event_study import CLOSES
 from filingwake.operators.ranking import exact_holdout
 from filingwake.operators.terms import Vocabulary, term_corpus
 from filingwake.plans import models
-from filingwake.plans.datasets import read_mda_csv, with_mda
+from filingwake.plans.datasets import read_mda_dataset, with_mda
 from filingwake.plans.models import Model
 from filingwake.plans.prices import ANNUAL, stored_filings, with_stored_prices
 from filingwake.scratch import checkpoint, checkpoint_columns, new_folder
@@ -25,14 +25,14 @@ def complete_annual_filings(
     """The 10-K rows of the discussion dataset that have all five closes and a discussion, with their `split`.
 
     In place of `mda` they have its length `mda_chars` and the given `slices` of it. `dataset` is the
-    path of CSV files from `build_mda_dataset`; without it, the rows are made from the tables.
+    path of a built or imported discussion dataset; without it, the rows are made from the tables.
     """
 
     def cut(discussions: DataFrame) -> DataFrame:
         return discussions.withColumns({"mda_chars": F.length("mda"), **slices}).drop("mda")
 
     if dataset:
-        rows = cut(read_mda_csv(spark, dataset).where(F.col("report_type") == ANNUAL))
+        rows = cut(read_mda_dataset(spark, dataset).where(F.col("report_type") == ANNUAL))
     else:
         rows = with_stored_prices(cut(with_mda(stored_filings(spark, data_dir, [ANNUAL]))), data_dir, in_place=False)
     return rows.dropna(subset=CLOSES).where("mda_chars > 0").withColumn("split", lasting_split(F.col("report_id")))

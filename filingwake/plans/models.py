@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from filingwake.functions.text import slice_text
 from filingwake.operators.logistic import Objective
 from filingwake.operators.terms import TermFeatures
+from filingwake.operators.text_classifier import MAX_FIT_ROWS
 
 EMBEDDING_DIMENSIONS = 16
 
@@ -22,7 +23,10 @@ class EmbeddingFeatures:
 
 @dataclass(frozen=True)
 class Model:
-    """A classifier of `label` from the discussion's code points `start` up to but excluding `stop`."""
+    """A classifier of `label` from the discussion's code points `start` up to but excluding `stop`.
+
+    A term model fits its weights on at most about `max_fit_rows` train filings; see `TextClassifier.train`.
+    """
 
     name: str
     start: int
@@ -30,6 +34,7 @@ class Model:
     features: TermFeatures | EmbeddingFeatures
     label: str = "target_3"
     objective: Objective = Objective()
+    max_fit_rows: int = MAX_FIT_ROWS
 
     @property
     def uses_embeddings(self) -> bool:

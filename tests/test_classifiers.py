@@ -1,15 +1,18 @@
 """Models against the true minimum of their objective, found in NumPy on features from DuckDB."""
 
+import re
+from collections import Counter
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from filingwake.operators.logistic import Objective, chance_of
 from filingwake.operators.terms import TermFeatures
 from filingwake.operators.text_classifier import TextClassifier
-from filingwake.plans import classifiers, datasets, features, features_sql, ingest_sql, models
+from filingwake.plans import backtest, classifiers, datasets, features, features_sql, ingest_sql, models, prices_sql
 from filingwake.sources.catalog import read_table
 from tests.feeds import company
 from tests.solvers import fit_l1, fit_l2, fit_multinomial, sigmoid, softmax
@@ -156,11 +159,11 @@ def test_a_saved_model_scores_a_landed_copy_like_the_stored_filing(spark, data_d
     assert [scores[path].probability for path, _, _ in files] == pytest.approx(list(best), abs=CLOSE)
 
 
-def train(spark, rows, objective=Objective()):
+def train(spark, rows, objective=Objective(), **options):
     numbered = [(number, *row) for number, row in enumerate(rows)]
     documents = spark.createDataFrame(numbered, "id int, split string, label int, text string")
     stop_words = spark.createDataFrame([("the",)], "word string")
-    return TextClassifier.train(documents, stop_words, TermFeatures((1, 2), tfidf=False), objective)
+    return TextClassifier.train(documents, stop_words, TermFeatures((1, 2), tfidf=False), objective, **options)
 
 
 @pytest.mark.parametrize("by_join", [False, True])
@@ -174,6 +177,51 @@ def test_held_out_texts_are_predicted_and_never_learned_from(spark, request, by_
     assert predicted.count() == 26 and predicted.where("prediction != label").isEmpty()
 
 
+def test_a_bounded_fit_keeps_the_whole_vocabulary_and_scores_every_row(spark, tmp_path):
+    rows = [("train", number % 2, f"{('loss', 'gain')[number % 2]} firm{number % 100}") for number in range(500)]
+    trained, predicted = train(spark, rows, max_fit_rows=40)
+    assert trained.vocabulary.size == trained.vocabulary.terms.count() == 202
+    assert trained.classifier.model.numFeatures < 120
+    assert predicted.where("prediction = label AND known_terms = 3").count() == 500
+
+    trained.save(str(tmp_path / "model"))
+    texts = spark.createDataFrame([(number, text) for number, (_, _, text) in enumerate(rows)], "id int, text string")
+    again = TextClassifier.load(spark, str(tmp_path / "model")).predict(texts)
+    assert_rows(again.select("id", chance_of(1)), predicted.select("id", chance_of(1)))
+
+
+def test_each_year_of_the_backtest_learns_only_from_known_outcomes(spark, data_dir, duck, tmp_path):
+    filings = duck.sql(
+        f"""SELECT report_id, year(publication_date) AS year, year(quote_date) AS known, target_3 AS label,
+                   mda[501:3500] AS text, close_day_after_3 / nullif(close_day_before, 0) - 1 AS price_return
+            FROM ({features_sql.COMPLETE_ANNUAL_FILINGS}) JOIN ({prices_sql.CLOSES_AFTER_PUBLICATION}) USING (report_id)
+            WHERE horizon = 3 AND length(mda) > 500 ORDER BY 1"""
+    ).df()
+    stop_words = set(duck.sql("SELECT word FROM stop_words WHERE list_name = 'model'").df()["word"])
+    counts = pd.DataFrame([Counter(re.findall(r"\w\w+", text.lower())) for text in filings["text"]]).fillna(0)
+    counts = counts.drop(columns=list(stop_words), errors="ignore")
+
+    trades = backtest.walk_forward_backtest(spark, data_dir, str(tmp_path)).orderBy("report_id").toArrow().to_pandas()
+    years = spark.read.parquet(f"{tmp_path}/backtest_years").toArrow().to_pandas().set_index("test_year")
+    assert list(trades["report_id"]) == list(filings["report_id"]) and trades["position"].notna().any()
+    for year, rows in trades.groupby("test_year"):
+        is_train = filings["known"] < year
+        held = (counts[is_train] > 0).sum().loc[lambda documents: documents >= 5]
+        assert set(zip(rows["train_filings"], rows["vocabulary_size"])) == {(is_train.sum(), len(held))}
+        if filings["label"][is_train].nunique() < 2:
+            assert rows[["probability", "position", "strategy_return"]].isna().all(axis=None)
+            continue
+        matrix = counts[held.index] * (np.log((1 + is_train.sum()) / (1 + held)) + 1)
+        matrix = matrix.div(np.linalg.norm(matrix, axis=1), axis=0).fillna(0)
+        best = solve(filings.assign(split=np.where(is_train, "train", "")), matrix)[filings["year"] == year]
+        assert list(rows["probability"]) == pytest.approx(list(best["probability"]), abs=CLOSE)
+        returns = np.where(rows["probability"] > 0.5, 1, -1) * best["price_return"]
+        assert list(rows["strategy_return"]) == pytest.approx(list(returns), nan_ok=True)
+        correct = np.mean((rows["position"] == 1) == best["label"])
+        expected = len(rows), correct, returns.mean(), best["price_return"].mean()
+        assert tuple(years.loc[year]) == pytest.approx(expected)
+
+
 def test_without_a_vocabulary_only_the_intercept_is_fitted(spark):
     trained, predicted = train(spark, [("train", label, "the") for label in (1, 1, 1, 0)] + [("test", 0, "new")])
     assert_rows(predicted.select(chance_of(1), "prediction"), [(0.75, 1)] * 5, tolerance=1e-6)
