@@ -4,17 +4,20 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from filingwake.operators.network import NetworkEncoder
 from filingwake.plans import (
+    backtest,
     classifiers,
     datasets,
     exploration,
     features,
     ingest,
+    legacy,
     lengths,
     models,
     prices,
@@ -24,7 +27,9 @@ from filingwake.plans import (
     text,
     words,
 )
+from filingwake.plans.warehouse import Warehouse
 from filingwake.session import build_session
+from filingwake.sources.catalog import KEYS
 from filingwake.sources.database import Database
 from filingwake.streaming import loads, studies
 from filingwake.streaming.runner import Schedule
@@ -62,6 +67,7 @@ QUERIES = (
     prices.horizon_returns,
     prices.price_coverage,
     prices.index_relative_targets,
+    prices.published_index_targets,
     text.clean_filing_text,
     text.noun_lemma_map,
     text.extract_mda_section,
@@ -123,6 +129,13 @@ def refresh_prices(spark: SparkSession, args: Arguments) -> DataFrame:
     return refresh.refresh_prices_after_load(spark, args.data, args.output)
 
 
+def compact(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Fold a loaded table's batches and updates into one snapshot."""
+    table = Warehouse(spark, args.data, args.data).table(args.table)
+    table.compact()
+    return table.read()
+
+
 def stream(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep a table current from the files that land."""
     if args.files and args.table not in LOADERS:
@@ -136,6 +149,11 @@ def dataset(spark: SparkSession, args: Arguments) -> DataFrame:
     return DATASETS[args.content](spark, args.data, args.output)
 
 
+def import_datasets(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Turn legacy CSV datasets without filing ids into ones that explore and classify can read."""
+    return legacy.import_datasets(spark, args.output, args.full_text, args.mda, args.tokens)
+
+
 def explore(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write all tables of the exploratory study."""
     return exploration.exploratory_report(spark, args.data, args.output, args.dataset)
@@ -144,7 +162,8 @@ def explore(spark: SparkSession, args: Arguments) -> DataFrame:
 def classify(spark: SparkSession, args: Arguments) -> DataFrame:
     """Train one classifier and write its scores."""
     encoder = NetworkEncoder(*args.network, args.max_tokens) if args.network else None
-    return classifiers.classify(spark, args.data, MODELS[args.model], args.output, args.dataset, encoder)
+    model = replace(MODELS[args.model], max_fit_rows=args.max_fit_rows)
+    return classifiers.classify(spark, args.data, model, args.output, args.dataset, encoder)
 
 
 def compare(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -152,6 +171,11 @@ def compare(spark: SparkSession, args: Arguments) -> DataFrame:
     return classifiers.model_comparison(spark, args.data, args.output, args.dataset)
 
 
+def walk_forward(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Replay trading on the filings' text year by year."""
+    return backtest.walk_forward_backtest(spark, args.data, args.output)
+
+
 def score(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score newly landed annual filings with a saved classifier."""
     return classifiers.score_new_filings(spark, args.data, args.output, args.saved_model, args.files)
@@ -170,7 +194,8 @@ def query(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a SQL file against the tables."""
-    return relational.run_sql_file(spark, args.data, args.file)
+    run = relational.run_legacy_sql_file if args.database_names else relational.run_sql_file
+    return run(spark, args.data, args.file)
 
 
 def import_database(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -187,7 +212,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--data": {"required": True, "help": "folder that holds the tables as <name>.parquet"},
         "--output": {"required": True, "help": "folder to write into"},
         "--files": {"help": "folder tree of .txt filings or <ticker>.json responses, instead of the feed's table"},
-        "--dataset": {"help": "path of a dataset that was built earlier"},
+        "--dataset": {"help": "path of a dataset that was built or imported earlier"},
         "--max-tokens": {"type": int, "default": NetworkEncoder.max_tokens, "help": "context length of the network"},
     }
     network = {"nargs": 2, "metavar": ("ONNX", "TOKENIZER"), "help": "a transformer and its tokenizer.json"}
@@ -208,6 +233,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(load_all, "--data", "--output", "--files")
     add(refresh_prices, "--data", "--output")
+    add(compact, "--data").add_argument("table", choices=KEYS)
 
     command = add(stream, "--data", "--output", "--files")
     command.add_argument("table", choices=STREAMS)
@@ -215,13 +241,18 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--interval", help='keep running and look for files this often, as in "1 minute"')
 
     add(dataset, "--data", "--output").add_argument("content", choices=DATASETS)
+    command = add(import_datasets, "--output")
+    for kind in ("--full-text", "--mda", "--tokens"):
+        command.add_argument(kind, nargs="+", default=(), metavar="CSV", help="files or folders of this kind")
     add(explore, "--data", "--output", "--dataset")
 
     command = add(classify, "--data", "--output", "--dataset", "--max-tokens")
     command.add_argument("model", choices=MODELS)
     command.add_argument("--network", **network)
+    command.add_argument("--max-fit-rows", type=int, default=models.MAX_FIT_ROWS, help="train filings of a term model")
 
     add(compare, "--data", "--output", "--dataset")
+    add(walk_forward, "--data", "--output")
     add(score, "--data", "--output", "--files").add_argument("--saved-model", help="by default one is trained first")
 
     command = add(embed, "--data", "--output", "--max-tokens")
@@ -230,7 +261,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     names = [job.__name__ for job in QUERIES]
     add(query, "--data").add_argument("name", choices=names, metavar="name", help=", ".join(names))
-    add(sql, "--data").add_argument("file")
+    command = add(sql, "--data")
+    command.add_argument("file")
+    command.add_argument("--database-names", action="store_true", help="use names such as quotes.close")
 
     command = add(import_database, "--output")
     command.add_argument("url", help="JDBC url")

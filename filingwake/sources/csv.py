@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from filingwake.sources.files import publish
 
@@ -46,7 +46,30 @@ def read_indexed_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     Older exports wrote whole numbers as "1.0", which is accepted. They also wrote empty text like
     null, so an empty field is null unless its column is text that is declared NOT NULL.
     """
+    return _read_with_index(spark, path, StructType.fromDDL(schema)).drop(_ROW_INDEX)
+
+
+def read_indexed_csv_by_name(spark: SparkSession, path: str, schema: str, optional: Sequence[str] = ()) -> DataFrame:
+    """Like `read_indexed_csv`, keeping the index as `row_index`, for files with one header in any order and case.
+
+    Other columns of the files are left out, and `optional` ones that they lack are null.
+    """
     declared = StructType.fromDDL(schema)
+    if not spark.read.text(path, recursiveFileLookup=True).inputFiles():
+        return spark.createDataFrame([], f"{_ROW_INDEX} bigint, {schema}")
+    header = [name.lower() for name in spark.read.options(**_DIALECT).csv(path, recursiveFileLookup=True).columns[1:]]
+    if missing := [name for name in declared.names if name not in (*header, *optional)]:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}.")
+    found = [
+        declared[name] if name in declared.names else StructField(f"other_{place}", StringType())
+        for place, name in enumerate(header)
+    ]
+    columns = [field.name if field.name in header else F.lit(None).cast(field.dataType) for field in declared]
+    rows = _read_with_index(spark, path, StructType(found))
+    return rows.select(_ROW_INDEX, *columns).toDF(_ROW_INDEX, *declared.names)
+
+
+def _read_with_index(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     as_written = [
         StructField(field.name, DoubleType()) if field.dataType == IntegerType() else field for field in declared
     ]
@@ -55,7 +78,7 @@ def read_indexed_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
         reader = reader.options(multiLine=False, lineSep="\n")
     rows = reader.csv(path, recursiveFileLookup=True)
     rows = rows.fillna("", [field.name for field in declared if not field.nullable])
-    return rows.select([F.col(field.name).cast(field.dataType) for field in declared])
+    return rows.select(_ROW_INDEX, *[F.col(field.name).cast(field.dataType) for field in declared])
 
 
 def parse_list_literal(literal: Column) -> Column:
