@@ -35,7 +35,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources, drawing from those above the median size by the square root of their excess."""
+    """Interleave the sources, of which those above the mean size weigh only by the root of their size."""
     return mixed_documents(docs, tempered_weights(source_sizes(docs)))
 
 

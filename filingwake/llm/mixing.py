@@ -16,7 +16,6 @@ import heapq
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from math import ceil, lcm
-from statistics import median_high
 
 import numpy as np
 import pyarrow as pa
@@ -46,13 +45,13 @@ def source_sizes(docs: DataFrame) -> dict[Source, int]:
 def tempered_weights(
     sizes: Mapping[Source, int], temperature: float = 2.0, block_size: int = BLOCK_SIZE
 ) -> dict[Source, int]:
-    """Weights that damp large sources: in proportion to size up to the median source, then to a root of it.
+    """Weights that damp large sources: in proportion to size up to the mean size, then to a root of it.
 
     Small sources all run out together under them, so none ends the mix early.
     """
     blocks = {source: ceil(size / block_size) for source, size in sizes.items()}
-    usual = median_high(blocks.values() or [1])
-    return {source: min(n, round(usual * (n / usual) ** (1 / temperature))) for source, n in blocks.items()}
+    mean = sum(blocks.values()) / max(len(blocks), 1)
+    return {source: min(n, round(mean * (n / mean) ** (1 / temperature))) for source, n in blocks.items()}
 
 
 def whole_shares(weights: Mapping[Source, float]) -> dict[Source, int]:

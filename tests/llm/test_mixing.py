@@ -38,7 +38,8 @@ def test_weights_become_whole_shares():
 
 
 def test_only_large_sources_are_damped():
-    assert tempered_weights({"a": 1, "b": 100, "c": 1600}, block_size=1) == {"a": 1, "b": 100, "c": 400}
+    expected = {"a": 1, "b": 1, "c": round((900 * 1198) ** 0.5), "d": round((900 * 2400) ** 0.5)}
+    assert tempered_weights({"a": 1, "b": 1, "c": 1198, "d": 2400}, block_size=1) == expected
 
 
 @pytest.mark.parametrize("max_epochs", [1, 3])
