@@ -60,8 +60,9 @@ def load_vocabulary(path: str) -> str:
 
 def _checked(config: dict) -> str:
     splitter = config.get("pre_tokenizer") or {}
-    is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-    if not is_plain or config.get("normalizer") or not all(token["special"] for token in config["added_tokens"]):
+    is_standard = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+    changes_text = config.get("normalizer") or splitter.get("add_prefix_space")
+    if not is_standard or changes_text or not all(token["special"] for token in config["added_tokens"]):
         raise ValueError("Expected a byte-level tokenizer with the standard split that leaves the text unchanged.")
     return json.dumps(config | {"truncation": None, "padding": None})
 

@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filingwake.llm.skew import salted_join
 from filingwake.llm.staging import Workspace
+from filingwake.operators.skew import salted_join
 
 LINKS_PER_TASK = 1_000_000
 
@@ -72,4 +72,5 @@ def _shortened(links: DataFrame) -> DataFrame:
     links = salted_join(links, parents.toDF("root", "above"), ["root"], "node", "left")
     near = F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
     far = F.coalesce("above", "root")
-    return links.where(near != far).select(F.greatest(near, far).alias("node"), F.least(near, far).alias("root")).distinct()
+    moved = links.where(near != far).select(F.greatest(near, far).alias("node"), F.least(near, far).alias("root"))
+    return moved.distinct()

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from filingwake.llm import arrays
 from filingwake.llm.components import connected_components, smallest_reachable
-from filingwake.llm.skew import salted_join
 from filingwake.llm.staging import Workspace, stage, workspace
+from filingwake.operators.skew import salted_join
 from filingwake.session import apply_defaults
 
 # The centroids are broadcast, and so limited to this many components in all.
@@ -122,7 +122,8 @@ def _cell_totals(sample: DataFrame, centroids: np.ndarray) -> np.ndarray:
         places = np.flatnonzero(totals)
         yield pa.record_batch({"place": places, "total": totals.ravel()[places]})
 
-    sums = sample.select("vector").mapInArrow(add_up, "place long, total double").groupBy("place").sum("total").toArrow()
+    partial = sample.select("vector").mapInArrow(add_up, "place long, total double")
+    sums = partial.groupBy("place").sum("total").toArrow()
     shared.unpersist()
     return np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), centroids.size).reshape(centroids.shape)
 
@@ -162,8 +163,8 @@ def _compare_within_cells(placed: DataFrame, settings: CellSettings) -> DataFram
     """Per pair of blocks and vector with links there: their number, and the smallest id that they connect it to."""
     cell = ["label", "width", "cell"]
     entries = placed.withColumn("width", F.size("vector")).withColumn("cell", F.explode("cells"))
-    large = entries.groupBy(*cell).agg(F.ceil(F.count("*") / settings.block_size).alias("n_blocks")).where("n_blocks > 1")
-    entries = salted_join(entries, large, cell, "first_id", "left").fillna({"n_blocks": 1})
+    sizes = entries.groupBy(*cell).agg(F.ceil(F.count("*") / settings.block_size).alias("n_blocks"))
+    entries = salted_join(entries, sizes.where("n_blocks > 1"), cell, "first_id", "left").fillna({"n_blocks": 1})
     entries = entries.withColumn("block", F.pmod(F.hash("first_id"), "n_blocks"))
     entries = entries.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
     tiles = entries.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})

@@ -10,6 +10,8 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from filingwake.llm import arrays
 from filingwake.llm.byte_bpe import encode_documents, load_vocabulary
@@ -49,7 +51,7 @@ def _documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training order of the documents, with sources above the median size damped to its square root."""
+    """The training order of the documents, in which sources above the mean size weigh by the root of their size."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "source")
     mix = mix_sources(docs, tempered_weights(source_sizes(docs)))
     return mix.select("document.doc_id", "*").drop("document", "epoch")
@@ -129,8 +131,10 @@ def chat_report(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) ->
 
     A digest has to see its conversation in order, so the pieces of one stream through a task, one at a time.
     """
-    schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    arrow_schema = pa.schema((name, {"long": "int64"}.get(kind, kind)) for name, kind in map(str.split, schema.split(",")))
+    schema = StructType.fromDDL(
+        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    )
+    arrow_schema = to_arrow_schema(schema)
 
     def digest(conv_id: int | None, pieces: Iterator[dict]) -> tuple:
         said, learned = hashlib.sha256(), hashlib.sha256()

@@ -92,7 +92,8 @@ def score_documents(docs: DataFrame, held_out: Column, settings: ModelSettings =
         encoded = work.stage(_encode(texts, lexicon).withColumn("row", F.monotonically_increasing_id()))
         weights = _fit(encoded.where("not held_out"), lexicon, n_tokens, settings)
         scored = _with_log_likelihood(encoded.drop("rare_words"), weights)
-        scored = scored.join(_rare_word_sums(encoded, counts), "row", "left").fillna(0, ["rare_known", "rare_log_counts"])
+        scored = scored.join(_rare_word_sums(encoded, counts), "row", "left")
+        scored = scored.fillna(0, ["rare_known", "rare_log_counts"])
 
         log_counts = F.col("log_counts") + F.col("rare_log_counts") + log10(n_documents + SMOOTHING)
         score = F.col("log_likelihood") / log(10) + log_counts - F.col("log_masses")
@@ -140,7 +141,7 @@ def _tally_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _build_lexicon(counts: DataFrame, n_documents: int, settings: ModelSettings) -> tuple[_Lexicon, int, int]:
-    """The lexicon, whose first words are the network's symbols, and the numbers of all and of distinct training words."""
+    """The lexicon, which starts with the network's own words, and the numbers of all and distinct training words."""
     short = counts.where(F.octet_length("word") <= _COMMON_WORD_BYTES)
     symbols = short.where("count > 0").orderBy(F.desc("count"), "word").limit(gru.N_SYMBOLS - _FIRST_WORD).toArrow()
     group = F.conv(F.hex(F.substring("word", 1, 2)), 16, 10).cast("int") % N_GROUPS
@@ -190,7 +191,7 @@ def _encode(texts: DataFrame, lexicon: _Lexicon) -> DataFrame:
             symbol = np.where(is_rare | (number >= n_symbol_words), _FIRST_GROUP + _groups(words), _FIRST_WORD + number)
             symbols = np.insert(symbol.astype("<u2")[codes], offsets[1:], gru.END)
             n_tokens, rare = np.diff(offsets) + 1, is_rare[codes]
-            log_count = np.where(is_rare, 0, np.log10(count + SMOOTHING))
+            log_count, log_mass = np.where(is_rare, 0, np.log10(count + SMOOTHING)), np.log10(mass[symbol])
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
@@ -198,7 +199,7 @@ def _encode(texts: DataFrame, lexicon: _Lexicon) -> DataFrame:
                     "n_tokens": n_tokens,
                     "n_known": arrays.sums((count > 0)[codes], offsets),
                     "log_counts": arrays.sums(log_count[codes], offsets, np.float64),
-                    "log_masses": arrays.sums(np.log10(mass[symbol])[codes], offsets, np.float64) + log10(mass[gru.END]),
+                    "log_masses": arrays.sums(log_mass[codes], offsets, np.float64) + log10(mass[gru.END]),
                     "symbols": arrays.binary_array(symbols, arrays.offsets_of(2 * n_tokens)).cast(pa.binary()),
                     "rare_words": arrays.list_array(words.take(codes[rare]), arrays.offsets_of(rare)[offsets]),
                 }

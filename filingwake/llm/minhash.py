@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from filingwake.llm import arrays
 from filingwake.llm.components import connected_components
-from filingwake.llm.skew import fanned_join, rows_per_salt, salted_join
 from filingwake.llm.staging import Workspace, stage, text_bytes, workspace
+from filingwake.operators.skew import fanned_join, rows_per_salt, salted_join
 
 # Each further round of stars has this many times more centres per bucket.
 _CENTRE_GROWTH = 64
@@ -131,7 +131,7 @@ def _sketch_all(batches: Iterator[pa.RecordBatch], settings: MinHashSettings) ->
             {
                 "doc_id": batch["doc_id"],
                 "n_shingles": np.diff(offsets),
-                "digest": [hashlib.sha256(hashes[first:end]).digest()[:16] for first, end in pairwise(offsets.tolist())],
+                "digest": [hashlib.sha256(members).digest()[:16] for members in np.split(hashes, offsets[1:-1])],
                 "buckets": arrays.list_array(buckets, np.arange(0, len(buckets) + 1, settings.bands)),
             }
         )
@@ -167,10 +167,11 @@ def _settled(
         members = work.stage(members.where(settings.reaches(remaining, size + F.col("smallest_set"))))
         drawn = F.pmod(F.xxhash64("doc_id", F.lit(number)), "outsiders") < _CENTRE_GROWTH**number
         is_centre = (F.col("group") != F.col("largest_group")) & drawn
-        centres = members.where(is_centre).select("bucket", "fan", F.struct("doc_id", "group", remaining, size).alias("of"))
-        may_link = settings.reaches(F.least(remaining, "of.remaining"), size + F.col("of.n_shingles"))
-        stars = fanned_join(members, centres, ["bucket"], "doc_id").where((F.col("group") != F.col("of.group")) & may_link)
-        links = _confirmed_links(stars.withColumn("centre", F.col("of.doc_id")), sets, settings, work)
+        centre = F.struct("doc_id", "group", remaining, size).alias("centre")
+        centres = members.where(is_centre).select("bucket", "fan", centre)
+        may_link = settings.reaches(F.least(remaining, "centre.remaining"), size + F.col("centre.n_shingles"))
+        stars = fanned_join(members, centres, ["bucket"], "doc_id").where("group != centre.group").where(may_link)
+        links = _confirmed_links(stars.withColumn("centre", F.col("centre.doc_id")), sets, settings, work)
         if not links.isEmpty():
             groups = connected_components(groups.union(links), work)
         members = members.where(~is_centre)
@@ -229,7 +230,8 @@ def _rare_shingle_buckets(members: DataFrame, sets: DataFrame, settings: MinHash
     """
     documents = work.stage(sets.hint("merge").join(members.select("doc_id", "group").distinct(), "doc_id"))
     shingles = documents.select("doc_id", "group", F.size("set").alias("n_shingles"), F.explode("set").alias("bucket"))
-    uses = shingles.groupBy("bucket").agg(F.count("*").alias("size"), (F.min("group") < F.max("group")).alias("crosses"))
+    crosses = (F.min("group") < F.max("group")).alias("crosses")
+    uses = shingles.groupBy("bucket").agg(F.count("*").alias("size"), crosses)
     shared = salted_join(shingles, uses.where("crosses"), ["bucket"], "doc_id").groupBy("doc_id", "n_shingles")
     ordered = shared.agg(F.sort_array(F.collect_list(F.struct("size", "bucket")), asc=False).alias("rarest_last"))
     entries = ordered.select("doc_id", "n_shingles", F.posexplode("rarest_last")).selectExpr(

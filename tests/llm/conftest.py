@@ -3,9 +3,6 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from filingwake.llm.skew import ROWS_PER_SALT_SETTING
-from tests.support import settings
-
 
 @pytest.fixture(scope="session")
 def tokenizer_dir():
@@ -18,10 +15,3 @@ def tokenizer_dir():
 def stored_texts(small_data_dir):
     table = pq.read_table(f"{small_data_dir}/documents.parquet")
     return dict(zip(table["doc_id"].to_pylist(), table["text"].to_pylist(), strict=True))
-
-
-@pytest.fixture
-def keys_are_hot(spark):
-    """Behave as if a handful of rows of one key were too many for a task, and nothing could be broadcast."""
-    with settings(spark, {ROWS_PER_SALT_SETTING: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        yield

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 # Names that the operators use for columns of their own.
 CLASHING = ("spans", "document", "start", "row_key", "salt", "fan", "rank", "slot", "group", "root", "kept", "count")
 
-ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r ", "one", "\x00 a\xa0b   \x85c", "ÀÉ \U0001f600 漢字", "a" * 3000, "ab " * 900]
+ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r ", "one", "\x00 a\xa0b \u2028 \x85c", "ÀÉ \U0001f600 漢字"]
+ODD_TEXTS += ["a" * 3000, "ab " * 900]
 
 
 def words_of(text):

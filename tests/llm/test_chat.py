@@ -28,10 +28,10 @@ def test_escaping_hides_markers_and_is_reversible(text):
     assert DEFAULT_TEMPLATE.unescape(escaped) == text
 
 
-@pytest.mark.parametrize("markers", [("###", "<a>", "<b>"), ("<a", "<ab", "<c"), ("<", "[a", "[b"), ("<\\", "<a", "<b")])
+@pytest.mark.parametrize("markers", ["### <a> <b>", "<a <ab <c", "< [a [b", "<\\ <a <b"])
 def test_markers_that_cannot_be_escaped_are_refused(markers):
     with pytest.raises(ValueError):
-        ChatTemplate(*markers)
+        ChatTemplate(*markers.split())
 
 
 def test_text_and_loss_spans_by_hand(spark):
@@ -50,7 +50,8 @@ def test_turns_and_masked_text_read_back(spark):
     rows += rows[:10]
     expected = []
     for conv_id in {row[0] for row in rows}:
-        turns = sorted((turn is None, turn or 0, role or "", text or "") for key, turn, role, text in rows if key == conv_id)
+        own = [row[1:] for row in rows if row[0] == conv_id]
+        turns = sorted((turn is None, turn or 0, role or "", text or "") for turn, role, text in own)
         said = "".join(f"{role}\n{text}\n" for _, _, role, text in turns)
         masked = "".join(text for _, _, role, text in turns if role == "assistant")
         expected.append((conv_id, len(turns), sha256(said), len(masked), sha256(masked)))
@@ -58,7 +59,7 @@ def test_turns_and_masked_text_read_back(spark):
 
 
 def test_a_huge_conversation_is_spread_over_tasks_in_bounded_pieces(spark):
-    turns = spark.range(400).selectExpr("7L as conv_id", "id as turn", "'user' as role", "repeat(id || ' ', 20) as text")
+    turns = spark.createDataFrame([(7, turn, "user", f"{turn} " * 20) for turn in range(400)], SCHEMA)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         formatted = format_conversations(turns, turns_per_part=50, piece_bytes=1000)
         pieces = sorted(formatted.selectExpr("part", "piece", "text", "spark_partition_id() as task").collect())

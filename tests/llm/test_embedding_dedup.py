@@ -8,7 +8,8 @@ from tests.support import assert_rows
 
 def table_of(spark, rows):
     schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()})
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema))
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
 
 
 def at_cosine(random, vectors, cosine):
@@ -43,7 +44,8 @@ def test_a_crowded_cell_is_compared_whole_in_blocks(spark, keys_are_hot):
 def test_recall_of_pairs_just_above_the_threshold(spark):
     random = np.random.default_rng(1)
     originals = random.normal(size=(1200, 64))
-    vectors = np.vstack([originals, at_cosine(random, originals[:900], 0.931), at_cosine(random, originals[900:], 0.929)])
+    above, below = at_cosine(random, originals[:900], 0.931), at_cosine(random, originals[900:], 0.929)
+    vectors = np.vstack([originals, above, below])
     labels = np.zeros(len(vectors), int)
     found = sorted(search(spark, vectors, labels, CellSettings(vectors_per_cell=8, sample_per_cell=2)).collect())
     n_found, n_true = (np.array([row[1] for row in rows]) for rows in (found, brute_force(vectors, labels)))
@@ -61,7 +63,8 @@ def test_odd_vectors_link_with_nothing(spark):
 
 
 def test_dropping_keeps_clashing_columns(spark):
-    vectors = corpus.with_clashing_columns(table_of(spark, [(1, [1.0, 0.0], 1), (2, [9.0, 1.0], 1), (3, [0.0, 1.0], 1)]))
+    rows = [(1, [1.0, 0.0], 1), (2, [9.0, 1.0], 1), (3, [0.0, 1.0], 1)]
+    vectors = corpus.with_clashing_columns(table_of(spark, rows))
     result = drop_near_duplicate_vectors(vectors)
     assert_rows(result.select("vec_id"), [(1,), (3,)])
     corpus.assert_clashing_columns_survive(result, vectors)

@@ -5,25 +5,22 @@ import random
 import zlib
 from collections import Counter
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from filingwake.llm import jobs
+from filingwake.llm import jobs, jobs_sql
+from filingwake.llm.__main__ import main
 from filingwake.llm.staging import stage
 from tests.llm import corpus
-from tests.llm.corpus import documents, edited, prose, removed_places, runs_of, words_of
-from tests.llm.test_minhash import brute_force_groups
-from tests.support import assert_rows
+from tests.llm.corpus import documents, edited, prose
+from tests.support import assert_matches_sql, assert_rows, physical_plan
 
 
-def sha256(data):
-    return hashlib.sha256(data.encode() if isinstance(data, str) else data).hexdigest()
-
-
-def outside(sequence, places):
-    return [item for place, item in enumerate(sequence) if place not in places]
+def sha256(text):
+    return hashlib.sha256(text.encode()).hexdigest()
 
 
 @pytest.fixture(scope="module")
@@ -32,26 +29,40 @@ def stored_ids(stored_texts, tokenizer_dir):
     return {key: tokenizer.encode(text, add_special_tokens=False).ids for key, text in sorted(stored_texts.items())}
 
 
-def test_repeated_bytes_report(spark, small_data_dir, stored_texts):
-    texts = {key: text.encode() for key, text in stored_texts.items()}
-    expected = [
-        (key, len(texts[key]), len(places), len(runs_of(places)), sha256(bytes(outside(texts[key], places))))
-        for key, places in removed_places(texts, 50).items()
-    ]
-    assert_rows(jobs.repeated_bytes_report(spark, small_data_dir), expected)
+@pytest.mark.parametrize(
+    "job, sql",
+    [
+        (jobs.repeated_bytes_report, jobs_sql.REPEATED_BYTES),
+        (jobs.repeated_words_report, jobs_sql.REPEATED_WORDS),
+        (jobs.document_duplicates, jobs_sql.DOCUMENT_DUPLICATES),
+        (jobs.embedding_duplicates, jobs_sql.EMBEDDING_DUPLICATES),
+    ],
+    ids=["bytes", "words", "documents", "embeddings"],
+)
+def test_job_matches_its_sql(spark, small_data_dir, job, sql):
+    duck = duckdb.connect()
+    for name in ("documents", "embeddings"):
+        duck.read_parquet(f"{small_data_dir}/{name}.parquet").create_view(name)
+    assert_matches_sql(job(spark, small_data_dir), duck, sql)
 
 
-def test_repeated_words_report(spark, small_data_dir, stored_texts):
-    texts = {key: tuple(words_of(text)) for key, text in stored_texts.items()}
-    expected = [
-        (key, len(texts[key]), len(places), sha256(" ".join(outside(texts[key], places))))
-        for key, places in removed_places(texts, 13).items()
-    ]
-    assert_rows(jobs.repeated_words_report(spark, small_data_dir), expected)
+def test_the_source_mix_reads_no_text(spark, small_data_dir, stored_texts):
+    mix = jobs.source_mix(spark, small_data_dir)
+    assert "text" not in physical_plan(mix)
+    assert_rows(mix.select("doc_id"), [(key,) for key in stored_texts])
+
+
+def test_the_quality_report_keeps_the_documents_without_a_fault(spark, small_data_dir, stored_texts):
+    verdicts = jobs.quality_report(spark, small_data_dir).collect()
+    assert len(verdicts) == len(stored_texts)
+    assert {(row.base_failed, row.kept) for row in verdicts} == {(True, False), (False, True)}
 
 
-def test_document_duplicates(spark, small_data_dir, stored_texts):
-    assert_rows(jobs.document_duplicates(spark, small_data_dir), brute_force_groups(stored_texts.items(), 4))
+def test_the_command_line_encodes_and_decodes(spark, small_data_dir, stored_texts, tokenizer_dir, tmp_path):
+    vocabulary = ["--vocabulary", f"{tokenizer_dir}/{jobs.TOKENIZER_FILE}"]
+    main(["encode", f"{small_data_dir}/documents.parquet", f"{tmp_path}/ids", *vocabulary])
+    main(["decode", f"{tmp_path}/ids", f"{tmp_path}/texts", *vocabulary])
+    assert_rows(spark.read.parquet(f"{tmp_path}/texts").select("doc_id", "text"), stored_texts.items())
 
 
 def test_round_trip_report(spark, small_data_dir, stored_texts, stored_ids):
@@ -97,7 +108,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tokenizer_dir):
     assert [trimmed[key].text for key in range(80)] == texts
     assert (trimmed[103].text, trimmed[103].n_chars) == (f"{own}|", len(own) + 1)
     drawn = Counter(row.source for row in mixed.values())
-    assert (drawn["a"], drawn["b"], drawn[None]) == (8, 7, 1) and 20 <= drawn["hot"] <= 32
+    assert (drawn["a"], drawn["b"], drawn[None]) == (8, 7, 1) and 40 <= drawn["hot"] <= 56
     assert {key: row.decoded_sha256 for key, row in encoded.items()} == {k: sha256(r.text) for k, r in mixed.items()}
 
 

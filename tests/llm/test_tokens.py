@@ -23,7 +23,7 @@ from tests.support import assert_rows
 
 # The standard split of byte-level vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-PIECES = [*" \n\t\r\xa0\x85 　᠎\x1f\x00àÅ漢\U0001f600'.1", "'s", "the", "'LL", "<|endoftext|>", "  "]
+PIECES = [*" \n\t\r\xa0\x85\u2003\u3000\u180e\x1f\x00àÅ漢\U0001f600'.1", "'s", "the", "'LL", "<|endoftext|>", "  "]
 TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=12).map("".join), max_size=4)
 
 
@@ -83,7 +83,7 @@ def test_documents_come_back_from_their_ids(spark, vocabulary, by_ranks):
 def test_cut_characters_and_unknown_ids_are_replaced(spark, vocabulary, by_ranks):
     ids = by_ranks("a漢")
     tokens = spark.createDataFrame(enumerate([ids, ids[:-1], [-1, None, 2**40], None]), "doc_id long, ids array<long>")
-    expected = enumerate(["a漢", "a�", "�" * 3, ""])
+    expected = enumerate(["a漢", "a\ufffd", "\ufffd" * 3, ""])
     assert_rows(decode_documents(tokens, vocabulary).select("doc_id", "text"), expected)
 
 
