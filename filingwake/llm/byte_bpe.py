@@ -7,7 +7,7 @@ empty. Each row is handled on its own, so rows with a null or repeated id pass t
 import base64
 import json
 from collections.abc import Iterator
-from itertools import batched, pairwise
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +24,7 @@ from filingwake.llm.staging import text_bytes
 CACHED_WORDS = 500_000
 CACHED_WORD_BYTES = 32
 
-_WORDS_PER_CALL = 256
+_WORDS_PER_RUN = 64
 
 # The bytes that stand for themselves in a byte-level vocabulary: the visible characters of Latin-1.
 _VISIBLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -89,35 +89,41 @@ class Codec:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, which must be valid UTF-8.
 
-        No match of the split pattern runs from a word into the white space after it. So the texts are cut
-        there, and the library encodes each distinct word, with the white space before it, once.
+        The texts are cut into words at places that no match of the split pattern can span, and the
+        library encodes each distinct word, with the white space before it, once.
         """
         data, offsets = arrays.flatten(texts)
-        is_cut = np.append((data == ord(" ")) | (data == ord("\n")), True)
-        blanks = np.flatnonzero(is_cut[:-1])
-        is_cut[blanks[self._may_end_space[data[blanks - 1]]]] = False
+        is_cut = self._safe_cuts(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = arrays.binary_array(data, cuts).dictionary_encode()
-        packed, bounds = arrays.flatten(self._packed_ids(words.dictionary).take(words.indices))
+        known = pa.array(list(map(self._cache.get, _as_bytes(words.dictionary))), pa.large_binary())
+        is_new = known.is_null()
+        known = pc.replace_with_mask(known, is_new, self._learn(words.dictionary.filter(is_new)))
+        packed, bounds = arrays.flatten(known.take(words.indices))
         return arrays.list_array(packed.view(np.int32), bounds[np.searchsorted(cuts, offsets)] // 4)
 
-    def _packed_ids(self, distinct: pa.Array) -> pa.Array:
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._cache.get, words))
-        for places in batched((place for place, ids in enumerate(packed) if ids is None), _WORDS_PER_CALL):
-            new = [words[place] for place in places]
-            pieces = [word.decode() for word in new]
-            encoding = self._tokenizer.encode_batch_fast([pieces], is_pretokenized=True, add_special_tokens=False)[0]
-            ids = np.array(encoding.ids, np.int32)
-            word_offsets = arrays.offsets_of([len(word) for word in new])
-            bounds = np.searchsorted(arrays.offsets_of(self._lengths[ids]), word_offsets) * ids.itemsize
-            raw = ids.tobytes()
-            for place, word, (first, end) in zip(places, new, pairwise(bounds.tolist()), strict=True):
-                packed[place] = raw[first:end]
-                if len(self._cache) < CACHED_WORDS and len(word) <= CACHED_WORD_BYTES:
-                    self._cache[word] = packed[place]
-        return pa.array(packed, pa.large_binary())
+    def _safe_cuts(self, data: np.ndarray) -> np.ndarray:
+        """Per offset, whether a run of white space starts there, or punctuation follows a letter."""
+        before, after = data[:-1], data[1:]
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = (before - np.uint8(ord("a")) < 26) & (after >= ord("!")) & (after <= ord("/"))
+        blanks = np.flatnonzero((after == ord(" ")) | (after == ord("\n")))
+        is_cut[blanks + 1] = ~self._may_end_space[before[blanks]]
+        return is_cut
+
+    def _learn(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, packed as bytes. Words are sent to the library in runs, where that is safe."""
+        data, offsets = arrays.flatten(words)
+        is_break = ~self._safe_cuts(data)[offsets]
+        is_break[::_WORDS_PER_RUN] = True
+        runs = arrays.binary_array(data, offsets[is_break]).cast(pa.large_string()).to_pylist()
+        encodings = (self._tokenizer.encode_batch_fast([run], add_special_tokens=False)[0] for run in runs)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+        packed = arrays.binary_array(ids, np.searchsorted(arrays.offsets_of(self._lengths[ids]), offsets) * 4)
+        cached = np.flatnonzero(np.diff(offsets) <= CACHED_WORD_BYTES)[: CACHED_WORDS - len(self._cache)]
+        self._cache.update(zip(_as_bytes(words.take(cached)), _as_bytes(packed.take(cached)), strict=True))
+        return packed
 
     def decode(self, id_lists: pa.ListArray) -> pa.BinaryArray:
         """The bytes that each list spells. They are joined before anything reads them as characters."""
@@ -139,6 +145,10 @@ class Codec:
         return *arrays.flatten(spelled), arrays.offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())
 
 
+def _as_bytes(values: pa.Array) -> list[bytes]:
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 class SharedCodec:
     """A vocabulary that is sent to each Python worker once and keeps its codec there from task to task."""
 
