@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from filingwake.llm import arrays
 from filingwake.llm.components import connected_components, smallest_reachable
 from filingwake.llm.staging import Workspace, stage, workspace
+from filingwake.operators.joins import attach
 from filingwake.operators.skew import salted_join
 from filingwake.session import apply_defaults
 
@@ -72,7 +73,7 @@ def near_duplicate_vectors(vectors: DataFrame, settings: CellSettings = DEFAULT_
         )
         centroids = fit_centroids(distinct.select("vector"), settings, work)
         placed = work.stage(_with_cells(distinct.drop("digest"), centroids, settings.probes))
-        found = work.stage(_compare_within_cells(placed, settings))
+        found = work.stage(_compare_within_cells(placed, settings, work))
 
         degrees = distinct.join(found.groupBy("first_id").agg(F.sum("n_links").alias("n")), "first_id", "left")
         degrees = degrees.selectExpr("digest", "first_id", "nvl(n, 0) + copies - 1 as n_links").where("n_links > 0")
@@ -159,20 +160,23 @@ def _with_cells(vectors: DataFrame, centroids: np.ndarray, probes: int) -> DataF
     return vectors.withColumn("cells", cells_of("vector"))
 
 
-def _compare_within_cells(placed: DataFrame, settings: CellSettings) -> DataFrame:
+def _compare_within_cells(placed: DataFrame, settings: CellSettings, work: Workspace) -> DataFrame:
     """Per pair of blocks and vector with links there: their number, and the smallest id that they connect it to."""
     cell = ["label", "width", "cell"]
     entries = placed.withColumn("width", F.size("vector")).withColumn("cell", F.explode("cells"))
     sizes = entries.groupBy(*cell).agg(F.ceil(F.count("*") / settings.block_size).alias("n_blocks"))
-    entries = salted_join(entries, sizes.where("n_blocks > 1"), cell, "first_id", "left").fillna({"n_blocks": 1})
+    large = work.stage(sizes.where("n_blocks > 1"))
+    entries = attach(entries, large, cell, "left", spread=["first_id"]).fillna({"n_blocks": 1})
     entries = entries.withColumn("block", F.pmod(F.hash("first_id"), "n_blocks"))
     entries = entries.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
     tiles = entries.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
 
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare_blocks(tile, settings.min_cosine)
+    def compare(blocks: pa.Table) -> pa.Table:
+        return _compare_blocks(blocks, settings.min_cosine)
 
-    return tiles.groupBy(*cell, "low", "high").applyInArrow(compare, "first_id long, n_links long, root long")
+    # Left to itself, Spark could keep a partitioning by cell, and so all of a crowded cell in one task.
+    tile = [*cell, "low", "high"]
+    return tiles.repartition(*tile).groupBy(*tile).applyInArrow(compare, "first_id long, n_links long, root long")
 
 
 def _compare_blocks(tile: pa.Table, min_cosine: float) -> pa.Table:
