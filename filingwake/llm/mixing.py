@@ -140,8 +140,9 @@ def _shuffled_ranks(rows: DataFrame, seed: int) -> DataFrame:
     drawn = rows.withColumn("draw", F.xxhash64(F.lit(seed), "document.doc_id"))
     drawn = drawn.withColumn("stretch", F.pmod("draw", "n_stretches"))
     stretch = ["first_turn", "stretch"]
-    before = F.sum("count").over(Window.partitionBy("first_turn").orderBy("stretch")) - F.col("count")
-    starts = drawn.groupBy(*stretch).count().select(*stretch, before.alias("before"))
+    sizes = drawn.groupBy(*stretch).count().toArrow().sort_by([(name, "ascending") for name in stretch])
+    before = sizes.to_pandas().groupby("first_turn")["count"].cumsum().to_numpy() - sizes["count"].to_numpy()
+    starts = rows.sparkSession.createDataFrame(sizes.select(stretch).append_column("before", pa.array(before)))
     in_stretch = Window.partitionBy(*stretch).orderBy("draw", F.xxhash64(F.col("document").cast("string")))
     numbered = drawn.withColumn("number", F.row_number().over(in_stretch) - 1)
     return numbered.join(F.broadcast(starts), stretch).withColumn("rank", F.col("before") + F.col("number"))
