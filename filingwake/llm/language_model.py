@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from filingwake.llm import arrays, gru
 from filingwake.llm.staging import stage, workspace
+from filingwake.operators.skew import salted_join
 from filingwake.session import apply_defaults
 
 SMOOTHING = 0.5
@@ -37,6 +38,7 @@ _FIRST_WORD = _FIRST_GROUP + N_GROUPS
 
 _COMMON_WORD_BYTES = 64
 _ROUND_GROWTH = 6
+_WEIGHTS_PER_BLOCK = 256
 _WORDS_PER_TALLY = 2**20
 _SCORING_BYTES = 2**22
 
@@ -45,13 +47,15 @@ _SCORING_BYTES = 2**22
 class ModelSettings:
     """`width` units, trained through `window` tokens at a time on shards of about `shard_tokens`.
 
-    The counts of the `common_words` most frequent words are sent to every task; the others are joined.
+    A round with more shards than `max_replicas` gives each replica several in turn. The counts of the
+    `common_words` most frequent words are sent to every task; the others are joined.
     """
 
     width: int = 16
     window: int = 16
     learning_rate: float = 0.03
     shard_tokens: int = 1_000_000
+    max_replicas: int = 4096
     common_words: int = 2**18
     seed: int = 0
 
@@ -210,8 +214,9 @@ def _encode(texts: DataFrame, lexicon: _Lexicon) -> DataFrame:
 
 
 def _rare_word_sums(encoded: DataFrame, counts: DataFrame) -> DataFrame:
-    """Per row, the sums over its rare words. Frequent words are in the lexicon, so this join has no hot keys."""
-    tokens = encoded.select("row", F.explode("rare_words").alias("word")).join(counts.hint("merge"), "word")
+    """Per row, the sums over its rare words. Only a word that is too long for the lexicon can be a hot key."""
+    words = encoded.select("row", F.explode("rare_words").alias("word"))
+    tokens = salted_join(words, counts.hint("merge"), ["word"], "row")
     return tokens.groupBy("row").agg(
         F.count_if(F.col("count") > 0).alias("rare_known"),
         F.sum(F.log10(F.col("count") + SMOOTHING)).alias("rare_log_counts"),
@@ -224,27 +229,33 @@ def _fit(training: DataFrame, lexicon: _Lexicon, n_tokens: int, settings: ModelS
     drawn = training.select(F.xxhash64(F.lit(settings.seed), "doc_id", "symbols").alias("draw"), "symbols")
     done, size = 0, 1
     while size := min(size, n_shards - done):
-        shard = (F.pmod("draw", F.lit(n_shards)) - done).cast("int")
-        weights = _train_round(drawn.where(shard.between(0, size - 1)).repartitionById(size, shard), weights, settings)
+        shard, replicas = F.pmod("draw", F.lit(n_shards)) - done, min(size, settings.max_replicas)
+        shares = drawn.where(shard.between(0, size - 1)).repartitionById(replicas, (shard % replicas).cast("int"))
+        weights = _train_round(shares.sortWithinPartitions("draw"), weights, settings)
         done, size = done + size, size * _ROUND_GROWTH
     return weights
 
 
-def _train_round(shards: DataFrame, weights: gru.Weights, settings: ModelSettings) -> gru.Weights:
-    """Train each partition from `weights`, and average the results by their numbers of tokens."""
+def _train_round(shares: DataFrame, weights: gru.Weights, settings: ModelSettings) -> gru.Weights:
+    """Train a replica of `weights` on each partition, and average them, block by block, by their numbers of tokens."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := list(batches):
-            shard = pa.Table.from_batches(batches).sort_by("draw")
-            symbols = arrays.flatten(shard["symbols"])[0].view("<u2")
-            trained = gru.train(weights, symbols, settings.window, settings.learning_rate).flat()
-            yield pa.record_batch({"weights": arrays.list_array(trained, [0, len(trained)]), "n_tokens": [len(symbols)]})
-
-    trained = shards.mapInArrow(train, "weights array<float>, n_tokens long")
-    # Grouping by a constant gives no row, rather than an error, if the round's shards happen to be empty.
-    mean = Summarizer.mean(array_to_vector("weights"), F.col("n_tokens").cast("double"))
-    means = trained.groupBy(F.lit(True)).agg(mean.alias("mean")).collect()
-    return weights.like(means[0]["mean"].toArray().astype(np.float32)) if means else weights
+        replica, n_tokens = weights, 0
+        # Twice a shard's tokens, of two bytes each, so that a single shard is not cut.
+        for batch in arrays.rebatched(batches, "symbols", 4 * settings.shard_tokens):
+            symbols = arrays.flatten(batch["symbols"])[0].view("<u2")
+            replica = gru.train(replica, symbols, settings.window, settings.learning_rate)
+            n_tokens += len(symbols)
+        if n_tokens:
+            flat = replica.flat()
+            blocks = arrays.list_array(flat, np.append(np.arange(0, len(flat), _WEIGHTS_PER_BLOCK), len(flat)))
+            columns = [np.arange(len(blocks)), blocks, np.full(len(blocks), float(n_tokens))]
+            yield pa.record_batch(columns, ["block", "weights", "n_tokens"])
+
+    trained = shares.mapInArrow(train, "block long, weights array<float>, n_tokens double")
+    mean = Summarizer.mean(array_to_vector("weights"), F.col("n_tokens"))
+    means = [block.toArray() for _, block in sorted(trained.groupBy("block").agg(mean).collect())]
+    return weights.like(np.concatenate(means).astype(np.float32)) if means else weights
 
 
 def _with_log_likelihood(encoded: DataFrame, weights: gru.Weights) -> DataFrame:
