@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from filingwake.llm import arrays
-from filingwake.llm.staging import Workspace, shuffle_partitions, text_bytes
+from filingwake.llm.staging import Workspace, compacted, shuffle_partitions, text_bytes
 
 BUCKET_BYTES = 24 * 2**20
 MAX_SPLIT_BUCKETS = 2**20
@@ -101,7 +101,7 @@ def find_repeats(
         n_buckets = max(ceil(n_bytes * windows.growth(number) / bucket_bytes), shuffle_partitions(docs.sparkSession))
         # One document's copies of one window can't be split, so late rounds allow ever larger buckets.
         limit = 2 * bucket_bytes << max(0, number - 3)
-        outcome = work.stage(_Round(windows, number, n_buckets).run(texts, find, schema, limit))
+        outcome = work.stage(compacted(_Round(windows, number, n_buckets).run(texts, find, schema, limit)))
         findings.append(outcome.where("found is not null").select("found.*"))
         texts = outcome.where("undecided is not null").select("undecided.*")
         if not (n_bytes := texts.agg(F.sum("net_bytes")).first()[0]):

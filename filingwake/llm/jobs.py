@@ -21,6 +21,7 @@ from filingwake.llm.language_model import score_documents
 from filingwake.llm.minhash import MinHashSettings, near_duplicate_groups
 from filingwake.llm.mixing import mix_sources, source_sizes, tempered_weights
 from filingwake.llm.quality_rules import judge_documents
+from filingwake.llm.staging import compacted
 from filingwake.llm.substring_dedup import cut_repeated_words
 from filingwake.llm.suffix_dedup import cut_repeated_bytes
 from filingwake.llm.token_store import read_token_store, write_token_store
@@ -66,19 +67,20 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_bytes_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses and keeps when 50-byte strings of earlier documents are removed."""
     n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
-    return cut_repeated_bytes(_documents(spark, data_dir)).select(
+    report = cut_repeated_bytes(_documents(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
         n_removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    return compacted(report)
 
 
 def repeated_words_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses and keeps when 13-word sequences of earlier documents are removed."""
     cut = cut_repeated_words(_documents(spark, data_dir))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+    return compacted(cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +104,8 @@ def token_store_report(
         return pa.array([zlib.crc32(ids[first:end]) for first, end in pairwise(offsets)], pa.int64())
 
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
-    return read_token_store(spark, path).select("doc_id", "start", n_tokens, checksum("ids").alias("ids_crc32"))
+    stored = read_token_store(spark, path)
+    return compacted(stored.select("doc_id", "start", n_tokens, checksum("ids").alias("ids_crc32")))
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,12 +116,13 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def round_trip_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again; the digests show whether the text came back."""
     encoded = encode_documents(_documents(spark, data_dir), vocabulary_in(tokenizer_dir, RANKS_FILE), decoded=True)
-    return encoded.select(
+    report = encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+    return compacted(report)
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from filingwake.llm import arrays
 from filingwake.llm.components import connected_components
-from filingwake.llm.staging import Workspace, stage, text_bytes, workspace
+from filingwake.llm.staging import Workspace, compacted, stage, text_bytes, workspace
 from filingwake.operators.skew import fanned_join, rows_per_salt, salted_join
 
 # Each further round of stars has this many times more centres per bucket.
@@ -142,7 +142,7 @@ def _linked_groups(distinct: DataFrame, texts: DataFrame, settings: MinHashSetti
     entries = distinct.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = salted_join(entries, sizes, ["bucket"], "doc_id")
-    members = work.stage(members.withColumn("fan", F.ceil(F.col("size") / rows_per_salt(members))))
+    members = work.stage(compacted(members.withColumn("fan", F.ceil(F.col("size") / rows_per_salt(members)))))
     sets = work.stage(_full_sets(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), settings))
 
     centres = work.stage(_central_members(members))
@@ -201,7 +201,7 @@ def _confirmed_links(stars: DataFrame, sets: DataFrame, settings: MinHashSetting
     pairs = work.stage(stars.select("centre", "doc_id").distinct())
     both = salted_join(pairs, sets.toDF("centre", "centre_set").hint("merge"), ["centre"], "doc_id")
     is_link = settings.reaches(F.size(F.array_intersect("set", "centre_set")), F.size("set") + F.size("centre_set"))
-    return work.stage(both.join(sets.hint("merge"), "doc_id").where(is_link).select("centre", "doc_id"))
+    return work.stage(compacted(both.join(sets.hint("merge"), "doc_id").where(is_link).select("centre", "doc_id")))
 
 
 def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:

@@ -25,6 +25,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def compacted(rows: DataFrame) -> DataFrame:
+    """The small result of many tasks in partitions of a useful size, so that it isn't written as many tiny files."""
+    return rows.hint("rebalance")
+
+
 def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write `rows` to the shared folder, free the shuffles behind them, and continue from the written table."""
     spark = rows.sparkSession

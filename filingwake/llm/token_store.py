@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from filingwake.llm import arrays
 from filingwake.llm.byte_bpe import SharedCodec, valid_text_bytes
-from filingwake.llm.staging import shuffle_partitions, workspace
+from filingwake.llm.staging import compacted, shuffle_partitions, workspace
 from filingwake.sources import files
 
 BLOCK_IDS = 2**16
@@ -161,7 +161,7 @@ def write_token_store(
     n_shards = max(ceil(n_bytes / SHARD_TEXT_BYTES), shuffle_partitions(spark))
     ordered = valid_text_bytes(docs).repartitionByRange(n_shards, "doc_id").sortWithinPartitions("doc_id", "text")
     with workspace(spark) as work:
-        shards = work.stage(ordered.mapInArrow(write_shard, _SHARDS))
+        shards = work.stage(compacted(ordered.mapInArrow(write_shard, _SHARDS)))
         # The one unpartitioned window runs over a row per file.
         start = F.sum("n_ids").over(Window.orderBy("shard")) - F.col("n_ids")
         shards.withColumn("start", start).write.parquet(f"{folder}/manifest")
