@@ -93,7 +93,10 @@ Finder = Callable[[Fragments], tuple[pa.RecordBatch, np.ndarray]]
 def find_repeats(
     docs: DataFrame, windows: Windows, find: Finder, schema: str, work: Workspace, bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
-    """The findings of `find`, with columns `schema`, over all windows of all documents that have an id."""
+    """The findings of `find`, with columns `schema`, over all windows of all documents that have an id.
+
+    A task needs about ten times `bucket_bytes` of memory. Larger buckets mean fewer tasks and better compression.
+    """
     texts = text_bytes(docs).where("doc_id is not null").withColumn("start", F.lit(0).cast("long"))
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     findings = []
@@ -101,7 +104,8 @@ def find_repeats(
         n_buckets = max(ceil(n_bytes * windows.growth(number) / bucket_bytes), shuffle_partitions(docs.sparkSession))
         # One document's copies of one window can't be split, so late rounds allow ever larger buckets.
         limit = 2 * bucket_bytes << max(0, number - 3)
-        outcome = work.stage(compacted(_Round(windows, number, n_buckets).run(texts, find, schema, limit)))
+        dealing = _Round(windows, number, n_buckets, ceil(max(bucket_bytes, BUCKET_BYTES) / 2 / windows.growth(number)))
+        outcome = work.stage(compacted(dealing.run(texts, find, schema, limit)))
         findings.append(outcome.where("found is not null").select("found.*"))
         texts = outcome.where("undecided is not null").select("undecided.*")
         if not (n_bytes := texts.agg(F.sum("net_bytes")).first()[0]):
@@ -123,6 +127,7 @@ class _Round:
     windows: Windows
     number: int
     n_buckets: int
+    batch_bytes: int
 
     def run(self, texts: DataFrame, find: Finder, schema: str, limit: int) -> DataFrame:
         """Rows that hold either a finding or a fragment whose windows may have an earlier copy in another part."""
@@ -167,7 +172,7 @@ class _Round:
         return split["bucket"].to_numpy(), split["n"].to_numpy() - 1
 
     def _cut_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[_Cuts]:
-        for batch in arrays.rebatched(batches, "text", ceil(BUCKET_BYTES / 2 / self.windows.growth(self.number))):
+        for batch in arrays.rebatched(batches, "text", self.batch_bytes):
             units = Units(batch["text"], self.windows.of_words)
             if np.diff(units.offsets).max() >= self.windows.width:
                 yield self._cut(units, batch["doc_id"].to_numpy(), batch["start"].to_numpy())

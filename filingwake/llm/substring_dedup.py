@@ -81,9 +81,9 @@ def cut_repeated_words(docs: DataFrame, k: int = WINDOW_WORDS, bucket_bytes: int
     return result.withColumn("kept", F.col("kept").cast("string"))
 
 
-def remove_repeated_words(docs: DataFrame, k: int = WINDOW_WORDS) -> DataFrame:
+def remove_repeated_words(docs: DataFrame, k: int = WINDOW_WORDS, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """All rows and columns of `docs`, without the repeated words of `text`; the rest keeps its white space."""
-    return rewritten(with_spans(docs, repeated_word_spans(docs, k)), without_words)
+    return rewritten(with_spans(docs, repeated_word_spans(docs, k, bucket_bytes)), without_words)
 
 
 def _repeated_arcs(fragments: Fragments, k: int) -> tuple[pa.RecordBatch, np.ndarray]:

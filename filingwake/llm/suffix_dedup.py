@@ -44,9 +44,9 @@ def cut_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_bytes
     )
 
 
-def remove_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """All rows and columns of `docs`, without the characters of `text` that a repeated span touches."""
-    rows = with_spans(docs, repeated_byte_spans(docs, min_bytes))
+    rows = with_spans(docs, repeated_byte_spans(docs, min_bytes, bucket_bytes))
     return rewritten(rows, partial(without_bytes, whole_characters=True))
 
 
