@@ -79,9 +79,10 @@ def by_publication(rows: DataFrame, filings: DataFrame) -> DataFrame:
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     earlier, total = "sum(count) OVER (ORDER BY publication_date) - count AS earlier", "sum(count) OVER () AS total"
     days = filings.groupBy("publication_date").count()
-    days = days.selectExpr("publication_date", f"struct(count, {earlier}, {total}) AS day")
+    days = days.selectExpr("publication_date AS dated", f"struct(count, {earlier}, {total}) AS day")
     task = F.expr(f"int((day.earlier + pmod(hash(report_id), day.count)) * {tasks} div day.total)")
-    return rows.join(F.broadcast(days), "publication_date").repartitionById(tasks, task).select(*rows.columns)
+    placed = rows.join(F.broadcast(days), F.expr("publication_date <=> dated"))
+    return placed.repartitionById(tasks, task).select(*rows.columns)
 
 
 def row_per_horizon(rows: DataFrame, **patterns: str) -> DataFrame:

@@ -107,4 +107,5 @@ class TextClassifier:
         intercept = spark.range(1, numPartitions=1).select(
             F.lit(INTERCEPT), F.lit(self.vocabulary.train_documents), F.lit(model.intercept)
         )
-        return terms.join(weights, "position").select("term", "train_filings", "weight").union(intercept)
+        weighted = terms.join(weights, "position", "left").fillna({"weight": 0.0})
+        return weighted.select("term", "train_filings", "weight").union(intercept)

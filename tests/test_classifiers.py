@@ -181,7 +181,7 @@ def test_a_bounded_fit_keeps_the_whole_vocabulary_and_scores_every_row(spark, tm
     rows = [("train", number % 2, f"{('loss', 'gain')[number % 2]} firm{number % 100}") for number in range(500)]
     trained, predicted = train(spark, rows, max_fit_rows=40)
     assert trained.vocabulary.size == trained.vocabulary.terms.count() == 202
-    assert trained.classifier.model.numFeatures < 120
+    assert trained.classifier.model.numFeatures < 120 and trained.term_weights().count() == 203
     assert predicted.where("prediction = label AND known_terms = 3").count() == 500
 
     trained.save(str(tmp_path / "model"))

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from filingwake.operators.asof import Lookup
-from filingwake.operators.event_study import CLOSES, TARGETS, with_closes, with_quotes, with_targets
+from filingwake.operators.event_study import CLOSES, TARGETS, by_publication, with_closes, with_quotes, with_targets
 from filingwake.operators.joins import BROADCAST_LIMIT_SETTING, attach, measure_bytes
 from filingwake.operators.market_index import against_index, equal_weight_index, published_index
 from filingwake.operators.quote_history import first_loaded_with_conflicts
@@ -139,6 +139,16 @@ def test_event_study_is_in_publication_order(spark, data_dir):
     assert dates == sorted(dates)
 
 
+def test_a_busy_day_is_dealt_to_several_tasks_without_breaking_the_order(spark):
+    published = "date'2024-01-01' + int(case when id % 2 = 0 then 50 when id > 1 then id % 100 end)"
+    filings = spark.range(8000).selectExpr("id AS report_id", f"{published} AS publication_date")
+    tasks = by_publication(filings, filings).groupBy(F.spark_partition_id())
+    spans = tasks.agg(F.count("*"), F.min("publication_date"), F.max("publication_date"))
+    _, sizes, firsts, lasts = zip(*sorted(spans.collect()))
+    assert sum(sizes) == 8000 and max(sizes) < 1200
+    assert all(last <= first for last, first in zip(lasts, firsts[1:]))
+
+
 def test_all_lookups_share_two_shuffles_and_no_text_is_read(spark, data_dir):
     plan = physical_plan(prices.direction_targets(spark, data_dir))
     assert plan.count("Exchange hashpartitioning") == 2
