@@ -2,9 +2,8 @@
 
 import hashlib
 import os
-import zlib
 from collections.abc import Iterator
-from itertools import batched, chain, groupby, pairwise
+from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -13,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from filingwake.llm import arrays
 from filingwake.llm.byte_bpe import encode_documents, load_vocabulary
 from filingwake.llm.chat import DEFAULT_TEMPLATE, ChatTemplate, format_conversations
 from filingwake.llm.embedding_dedup import near_duplicate_vectors
@@ -96,16 +94,8 @@ def token_store_report(
     path = output_dir or new_folder(spark, "tokens")
     docs = read_corpus_table(spark, data_dir, "documents")
     write_token_store(docs, vocabulary_in(tokenizer_dir, TOKENIZER_FILE), path, END_ID)
-
-    @F.arrow_udf("long")
-    def checksum(id_lists: pa.Array) -> pa.Array:
-        ids = id_lists.flatten().to_numpy().astype("<u4")
-        offsets = arrays.offsets_of(id_lists.value_lengths().to_numpy()).tolist()
-        return pa.array([zlib.crc32(ids[first:end]) for first, end in pairwise(offsets)], pa.int64())
-
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
-    stored = read_token_store(spark, path)
-    return compacted(stored.select("doc_id", "start", n_tokens, checksum("ids").alias("ids_crc32")))
+    return compacted(read_token_store(spark, path).select("doc_id", "start", n_tokens, "ids_crc32"))
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

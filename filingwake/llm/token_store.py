@@ -15,6 +15,7 @@ id are all stored, in order of their text. A table without rows gives a store wi
 """
 
 import struct
+import zlib
 from collections.abc import Iterator
 from itertools import chain, pairwise
 from math import ceil
@@ -168,7 +169,10 @@ def write_token_store(
 
 
 def read_token_store(spark: SparkSession, path: str) -> DataFrame:
-    """Per stored document: `doc_id`, its `start` in the stream of all ids, and its `ids` with the end id."""
+    """Per stored document: `doc_id`, its `start` in the stream of all ids, and its `ids` with the end id.
+
+    `ids_crc32` is their checksum as little-endian 32-bit integers, by which stores can be compared.
+    """
     folder = files.qualified_path(spark, path)
 
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,10 +183,17 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
                 bounds = arrays.run_offsets(reader.offsets[:-1] // _IDS_PER_BATCH)
                 for first, end in pairwise(bounds):
                     offsets = reader.offsets[first : end + 1]
-                    ids = arrays.list_array(reader.read(offsets[0], offsets[-1]), offsets - offsets[0])
-                    columns = [reader.doc_id[first:end], shard["start"] + offsets[:-1], ids]
-                    yield pa.record_batch(columns, ["doc_id", "start", "ids"])
+                    ids, within = reader.read(offsets[0], offsets[-1]), offsets - offsets[0]
+                    yield pa.record_batch(
+                        {
+                            "doc_id": reader.doc_id[first:end],
+                            "start": shard["start"] + offsets[:-1],
+                            "ids": arrays.list_array(ids, within),
+                            "ids_crc32": list(map(zlib.crc32, np.split(ids.astype("<u4"), within[1:-1]))),
+                        }
+                    )
 
     manifest = spark.read.schema(f"{_SHARDS}, start long").parquet(f"{folder}/manifest")
     n_tasks = (manifest.agg(F.max("shard")).first()[0] or 0) + 1
-    return manifest.repartitionById(n_tasks, "shard").mapInArrow(read_shards, "doc_id long, start long, ids array<int>")
+    schema = "doc_id long, start long, ids array<int>, ids_crc32 long"
+    return manifest.repartitionById(n_tasks, "shard").mapInArrow(read_shards, schema)

@@ -128,7 +128,7 @@ def test_the_store_holds_all_documents_in_id_order(spark, vocabulary, by_ranks,
     for doc_id, text in sorted(rows, key=lambda row: (row[0] is not None, row[0])):
         expected.append((doc_id, start, [*by_ranks(text or ""), end_id]))
         start += len(expected[-1][2])
-    assert_rows(read_token_store(spark, path), expected)
+    assert_rows(read_token_store(spark, path).drop("ids_crc32"), expected)
     with pytest.raises(FileExistsError):
         write_token_store(docs, vocabulary, path, end_id)
 
