@@ -1,7 +1,7 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode.
 
 Each stage takes the session, the documents that the stage before kept, and the data folder. All but
-the last return the columns of `documents`, and the last returns one row of ids per document.
+the last return the columns of `documents`, and the last returns one row of ids per document, with its place in the mix.
 
 The first stage rejects null and empty texts; the others pass them through. Rows with a null or repeated
 id, a null source and further columns are carried along, and no rows in give no rows out.
@@ -15,7 +15,7 @@ from filingwake.llm.jobs import RANKS_FILE, read_corpus_table, vocabulary_in
 from filingwake.llm.minhash import drop_near_duplicates
 from filingwake.llm.mixing import mixed_documents, source_sizes, tempered_weights
 from filingwake.llm.quality_rules import filter_documents
-from filingwake.llm.staging import stage, workspace
+from filingwake.llm.staging import stage, with_stored_position, workspace
 from filingwake.llm.suffix_dedup import remove_repeated_bytes
 
 
@@ -40,10 +40,14 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's byte-level BPE `ids`, their number, and the digest of the bytes that they decode to."""
-    encoded = encode_documents(docs, vocabulary_in(None, RANKS_FILE), decoded=True)
+    """Each document's byte-level BPE `ids`, their number, and the digest of the bytes that they decode to.
+
+    `position` is its place in the order in which `docs` was written; train in that order to get the mix.
+    """
+    placed = with_stored_position(docs, "doc_id", "text")
+    encoded = encode_documents(placed, vocabulary_in(None, RANKS_FILE), decoded=True, carried=["position"])
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
-    return encoded.select("doc_id", "ids", n_tokens, F.sha2("decoded", 256).alias("decoded_sha256"))
+    return encoded.select("doc_id", "ids", n_tokens, F.sha2("decoded", 256).alias("decoded_sha256"), "position")
 
 
 STAGES = [

@@ -6,7 +6,7 @@ empty. Each row is handled on its own, so rows with a null or repeated id pass t
 
 import base64
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain
 from pathlib import Path
 
@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from filingwake.llm import arrays
@@ -163,15 +164,18 @@ class SharedCodec:
         return held["codec"]
 
 
-def valid_text_bytes(docs: DataFrame) -> DataFrame:
+def valid_text_bytes(docs: DataFrame, *carried: str) -> DataFrame:
     """Like `text_bytes`, with U+FFFD in place of bytes that are not UTF-8."""
-    return text_bytes(docs.select("doc_id", F.make_valid_utf8("text").alias("text")))
+    return text_bytes(docs.select("doc_id", F.make_valid_utf8("text").alias("text"), *carried), *carried)
 
 
-def encode_documents(docs: DataFrame, vocabulary: str, offsets: bool = False, decoded: bool = False) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, vocabulary: str, offsets: bool = False, decoded: bool = False, carried: Sequence[str] = ()
+) -> DataFrame:
     """Per row, `doc_id` and the `ids` of the whole `text`, by a vocabulary from `load_vocabulary`.
 
-    On request it adds the character `offsets` of the tokens, and the bytes `decoded` from the ids.
+    On request it adds the character `offsets` of the tokens, the bytes `decoded` from the ids, and the
+    `carried` columns of `docs`.
     """
     shared = SharedCodec(docs.sparkSession, vocabulary)
 
@@ -183,10 +187,11 @@ def encode_documents(docs: DataFrame, vocabulary: str, offsets: bool = False, de
                 columns["offsets"] = codec.character_spans(columns["ids"])
             if decoded:
                 columns["decoded"] = codec.decode(columns["ids"])
-            yield pa.record_batch(columns)
+            yield pa.record_batch(columns | {name: batch[name] for name in carried})
 
     extras = ", offsets array<struct<start int, end int>>" * offsets + ", decoded binary" * decoded
-    return valid_text_bytes(docs).mapInArrow(encode, f"doc_id long, ids array<int>{extras}")
+    schema = [*StructType.fromDDL(f"doc_id long, ids array<int>{extras}"), *(docs.schema[name] for name in carried)]
+    return valid_text_bytes(docs, *carried).mapInArrow(encode, StructType(schema))
 
 
 def decode_documents(tokens: DataFrame, vocabulary: str) -> DataFrame:

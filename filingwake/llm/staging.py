@@ -1,12 +1,14 @@
 """Intermediate tables in the shared folder, kept on disk no longer than they are needed."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from filingwake.operators.joins import attach
 from filingwake.scratch import new_folder
 from filingwake.session import apply_defaults
 from filingwake.sources import files
@@ -14,10 +16,11 @@ from filingwake.sources import files
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def text_bytes(docs: DataFrame) -> DataFrame:
-    """`doc_id` as a long and `text` as UTF-8 bytes, a null text as none."""
+def text_bytes(docs: DataFrame, *carried: str) -> DataFrame:
+    """`doc_id` as a long, `text` as UTF-8 bytes, a null text as none, and the `carried` columns."""
     apply_defaults(docs.sparkSession)
-    return docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
+    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    return docs.select(F.col("doc_id").cast("long"), text.alias("text"), *carried)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -43,6 +46,30 @@ def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def with_stored_position(rows: DataFrame, *columns: str) -> DataFrame:
+    """`columns` of a Parquet table and each row's `position`, from 0, in the order in which the table was written.
+
+    Spark reads the largest files first, so that order is lost unless it is made a column. Rows that
+    don't come straight from Parquet files are staged first.
+    """
+    try:
+        placed = _with_file_places(rows, columns)
+    except AnalysisException:
+        placed = _with_file_places(stage(rows.select(*columns)), columns)
+    sizes = placed.groupBy("path", "file").agg((F.max("index") + 1).alias("n_rows"))
+    # The one unpartitioned window runs over a row per file. Part numbers of more digits come later.
+    before = F.sum("n_rows").over(Window.orderBy(F.length("path"), "path")) - F.col("n_rows")
+    starts = stage(sizes.select("file", before.alias("before")))
+    numbered = attach(placed.drop("path"), starts, ["file"], spread=["index"])
+    return numbered.select("row.*", (F.col("before") + F.col("index")).alias("position"))
+
+
+def _with_file_places(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    source = rows.metadataColumn("_metadata")
+    places = [source.file_path, F.xxhash64(source.file_path), source.row_index]
+    return rows.select(F.struct(*columns), *places).toDF("row", "path", "file", "index")
+
+
 class Workspace:
     """A new folder for the tables that an operator needs only until its result is staged."""
 

@@ -13,10 +13,11 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from filingwake.llm import jobs, jobs_sql
 from filingwake.llm.__main__ import main
-from filingwake.llm.staging import stage
+from filingwake.llm.mixing import mix_sources, source_sizes, tempered_weights
+from filingwake.llm.staging import stage, with_stored_position
 from tests.llm import corpus
 from tests.llm.corpus import documents, edited, prose
-from tests.support import assert_matches_sql, assert_rows, physical_plan
+from tests.support import assert_matches_sql, assert_rows, physical_plan, settings
 
 
 def sha256(text):
@@ -112,6 +113,26 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tokenizer_dir):
     assert {key: row.decoded_sha256 for key, row in encoded.items()} == {k: sha256(r.text) for k, r in mixed.items()}
 
 
+def test_the_encoded_documents_keep_the_order_of_the_mix(spark, tokenizer_dir):
+    draw = random.Random(6)
+    docs = documents(spark, [(key, prose(draw, draw.randint(1, 300)), "aab"[key % 3]) for key in range(200)])
+    mix = mix_sources(docs, tempered_weights(source_sizes(docs))).select("slot", "place", "document.doc_id")
+    expected = [row.doc_id for row in sorted(mix.collect())]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        mixed = stage(corpus_pipeline.mix_to_weights(spark, docs, "unused"))
+    assert [row.doc_id for row in mixed.collect()] != expected
+    encoded = corpus_pipeline.encode_tokens(spark, mixed, "unused")
+    assert "hashpartitioning" not in physical_plan(encoded)
+    assert_rows(encoded.select("position", "doc_id"), list(enumerate(expected)))
+
+
+@pytest.mark.parametrize("prepare", [stage, lambda rows: rows], ids=["stored", "not stored"])
+def test_positions_of_odd_rows_without_a_broadcast(spark, keys_are_hot, prepare):
+    rows = [(None, None), (4, ""), (4, ""), *((key, "x" * key) for key in range(90, 0, -1))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as _metadata", "2 as position")
+    assert_rows(with_stored_position(prepare(docs), "doc_id", "text"), [(*row, n) for n, row in enumerate(rows)])
+
+
 def test_the_pipeline_takes_a_table_without_rows(spark, tmp_path, tokenizer_dir):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
