@@ -12,10 +12,11 @@ from itertools import permutations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingwake.llm import arrays
+from filingwake.operators.joins import attach, measure_bytes
 from filingwake.session import apply_defaults
 
 TURNS_PER_PART = 1024
@@ -89,7 +90,7 @@ def format_conversations(
     apply_defaults(turns.sparkSession)
     rows = turns.select(
         F.col("conv_id").cast("long"),
-        F.coalesce(F.expr(f"cast(turn as long) div {turns_per_part}"), F.lit(2**63 - 1)).alias("part"),
+        _part(turns_per_part).alias("part"),
         "turn",
         *(F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name) for name in ("role", "text")),
     )
@@ -112,6 +113,15 @@ def format_conversations(
     return pieces.sortWithinPartitions("conv_id", "part", *order).mapInArrow(format_all, _FORMATTED)
 
 
+def split_by_length(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> tuple[DataFrame, DataFrame]:
+    """The turns of the conversations that are sure to be formatted by a single task, and those of all others."""
+    # Conversation 0 and the one without an id go to the same side, which keeps nulls out of the join.
+    keyed = turns.selectExpr("conv_id", "turn", "role", "text", "nvl(cast(conv_id as long), 0) as key")
+    long = keyed.where(_part(turns_per_part) != 0).select("key").distinct()
+    size = measure_bytes(long)
+    return tuple(attach(keyed, long, ["key"], how, size, ["turn"]).drop("key") for how in ("left_anti", "left_semi"))
+
+
 def assemble(turns: pa.RecordBatch, template: ChatTemplate, loss_roles: Sequence[str]) -> pa.RecordBatch:
     """Format whole pieces: the lengths of all segments give their offsets in one buffer, which is filled by scatter."""
     roles, texts = (arrays.flatten(template.escape(turns[name])) for name in ("role", "text"))
@@ -142,6 +152,10 @@ def assemble(turns: pa.RecordBatch, template: ChatTemplate, loss_roles: Sequence
     )
 
 
+def _part(turns_per_part: int) -> Column:
+    return F.coalesce(F.expr(f"cast(turn as long) div {turns_per_part}"), F.lit(2**63 - 1))
+
+
 def _piece_offsets(turns: pa.RecordBatch) -> np.ndarray:
     has_id = turns["conv_id"].is_valid().to_numpy(zero_copy_only=False)
     return arrays.run_offsets(has_id, *(turns[name].fill_null(0).to_numpy() for name in _KEY))

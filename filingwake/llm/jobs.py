@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from filingwake.llm.byte_bpe import encode_documents, load_vocabulary
-from filingwake.llm.chat import DEFAULT_TEMPLATE, ChatTemplate, format_conversations
+from filingwake.llm.chat import DEFAULT_TEMPLATE, ChatTemplate, format_conversations, split_by_length
 from filingwake.llm.embedding_dedup import near_duplicate_vectors
 from filingwake.llm.language_model import score_documents
 from filingwake.llm.minhash import MinHashSettings, near_duplicate_groups
@@ -124,6 +124,7 @@ def chat_report(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) ->
     """Format conversations, and read back from the output each one's turns and the text under its loss mask.
 
     A digest has to see its conversation in order, so the pieces of one stream through a task, one at a time.
+    That takes a second shuffle only for conversations that are long enough to be formatted by several tasks.
     """
     schema = StructType.fromDDL(
         "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
@@ -148,5 +149,6 @@ def chat_report(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) ->
         for rows in batched((digest(*conversation) for conversation in conversations), 4096):
             yield pa.record_batch([list(column) for column in zip(*rows, strict=True)], schema=arrow_schema)
 
-    pieces = format_conversations(turns, template).repartition("conv_id")
-    return pieces.sortWithinPartitions("conv_id", "part", "piece").mapInArrow(digest_all, schema)
+    together, scattered = (format_conversations(side, template) for side in split_by_length(turns))
+    gathered = scattered.repartition("conv_id").sortWithinPartitions("conv_id", "part", "piece")
+    return together.mapInArrow(digest_all, schema).union(gathered.mapInArrow(digest_all, schema))

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from filingwake.llm.chat import DEFAULT_TEMPLATE, ChatTemplate, format_conversations
+from filingwake.llm.chat import DEFAULT_TEMPLATE, ChatTemplate, format_conversations, split_by_length
 from filingwake.llm.jobs import chat_report
 from tests.llm import corpus
 from tests.support import assert_rows, settings
@@ -67,5 +67,18 @@ def test_a_huge_conversation_is_spread_over_tasks_in_bounded_pieces(spark):
     assert "".join(piece.text for piece in pieces) == format_conversations(turns).first().text
 
 
+@pytest.mark.parametrize("plan", ["spark", "keys_are_hot"], ids=["broadcast", "salted"])
+def test_only_conversations_of_several_parts_are_gathered(spark, request, plan):
+    request.getfixturevalue(plan)
+    numbers = {1: [0, 1], 2: [0, 1023], 3: range(0, 4000, 100), 4: [0, None], None: [-5000, 0]}
+    rows = [(key, turn, "user", f"{turn}") for key, turns in numbers.items() for turn in turns]
+    turns = spark.createDataFrame(rows, SCHEMA)
+    together, scattered = split_by_length(turns.selectExpr("*", "1 as key"))
+    assert_rows(together, rows[:4])
+    assert_rows(scattered, rows[4:])
+    expected = [(key, sha256("".join(f"user\n{turn}\n" for turn in own))) for key, own in numbers.items()]
+    assert_rows(chat_report(turns).select("conv_id", "turns_sha256"), expected)
+
+
 def test_no_rows(spark):
     assert chat_report(spark.createDataFrame([], SCHEMA)).isEmpty()
