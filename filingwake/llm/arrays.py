@@ -1,6 +1,6 @@
 """NumPy views of Arrow batches: bytes, words and windows of many texts at once."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,11 +17,16 @@ _GOLDEN, _MIX_1, _MIX_2 = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB1331
 _ROW_BYTES = 256
 
 
-def rebatched(batches: Iterable[pa.RecordBatch], column: str, n_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+def rebatched(
+    batches: Iterable[pa.RecordBatch],
+    column: str,
+    n_bytes: int = BATCH_BYTES,
+    measure: Callable[[pa.Array], pa.Array] = pc.binary_length,
+) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold about `n_bytes` of `column`: never empty, and at most one row more."""
     held, room = [], n_bytes
     for batch in batches:
-        sizes = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy() + _ROW_BYTES)
+        sizes = offsets_of(measure(batch[column]).fill_null(0).to_numpy() + _ROW_BYTES)
         first = 0
         while first < batch.num_rows:
             last = min(int(np.searchsorted(sizes, sizes[first] + room)), batch.num_rows)

@@ -16,13 +16,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from filingwake.llm import arrays
+from filingwake.llm.parcels import LANES, Packer, Stretches, deliver
 from filingwake.llm.staging import Workspace, compacted, shuffle_partitions, text_bytes
 
 BUCKET_BYTES = 24 * 2**20
@@ -31,7 +31,6 @@ MAX_SPLIT_BUCKETS = 2**20
 _SAMPLED_BYTES_PER_BUCKET = 2**19
 _WINDOWS_PER_STEP = 2**17
 _SLICE_BYTES = 2**19
-_LANES = 256
 
 # `net_bytes` leaves out the text that a fragment shares with the one after it.
 _UNDECIDED = "doc_id long, text binary, start long, net_bytes double"
@@ -99,27 +98,36 @@ def find_repeats(
     """
     texts = text_bytes(docs).where("doc_id is not null").withColumn("start", F.lit(0).cast("long"))
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    findings = []
+    packer, findings = Packer(texts), []
     for number in count():
         n_buckets = max(ceil(n_bytes * windows.growth(number) / bucket_bytes), shuffle_partitions(docs.sparkSession))
         # One document's copies of one window can't be split, so late rounds allow ever larger buckets.
         limit = 2 * bucket_bytes << max(0, number - 3)
         dealing = _Round(windows, number, n_buckets, ceil(max(bucket_bytes, BUCKET_BYTES) / 2 / windows.growth(number)))
-        outcome = work.stage(compacted(dealing.run(texts, find, schema, limit)))
+        outcome = work.stage(compacted(dealing.run(texts, find, schema, limit, packer)))
         findings.append(outcome.where("found is not null").select("found.*"))
         texts = outcome.where("undecided is not null").select("undecided.*")
         if not (n_bytes := texts.agg(F.sum("net_bytes")).first()[0]):
             return reduce(DataFrame.union, findings)
 
 
-class _Cuts(NamedTuple):
-    data: np.ndarray
-    bucket: np.ndarray
-    lane: np.ndarray
-    doc_id: np.ndarray
-    start: np.ndarray
-    first_byte: np.ndarray
-    n_bytes: np.ndarray
+class _Splits(NamedTuple):
+    """The buckets that are too large for a task, ascending, and how many more parts each needs."""
+
+    buckets: np.ndarray
+    extra_parts: np.ndarray
+
+    def spread(self, cuts: Stretches) -> Stretches:
+        """Readdress stretches from their bucket to their document's part of it."""
+        shifts = arrays.offsets_of(self.extra_parts)
+        before, after = (shifts[np.searchsorted(self.buckets, cuts.part, side)] for side in ("left", "right"))
+        salt = arrays.scramble(cuts.doc_id.view(np.uint64)).view(np.int64) % (1 + after - before)
+        return cuts._replace(part=cuts.part + before + salt)
+
+    def has_part(self, part: int) -> bool:
+        """Whether `part` is one of several of its bucket."""
+        firsts = self.buckets + arrays.offsets_of(self.extra_parts)[:-1]
+        return bool(((firsts <= part) & (part <= firsts + self.extra_parts)).any())
 
 
 @dataclass(frozen=True)
@@ -129,16 +137,15 @@ class _Round:
     n_buckets: int
     batch_bytes: int
 
-    def run(self, texts: DataFrame, find: Finder, schema: str, limit: int) -> DataFrame:
+    def run(self, texts: DataFrame, find: Finder, schema: str, limit: int, packer: Packer) -> DataFrame:
         """Rows that hold either a finding or a fragment whose windows may have an earlier copy in another part."""
-        split_buckets, extra_parts = self._split_buckets(texts, limit)
-        split = texts.sparkSession.sparkContext.broadcast((split_buckets, extra_parts))
+        splits = self._split_buckets(texts, limit)
+        shared = texts.sparkSession.sparkContext.broadcast(tuple(splits))
         outcome = StructType.fromDDL(f"found struct<{schema}>, undecided struct<{_UNDECIDED}>")
         columns = to_arrow_schema(outcome)
 
-        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for cuts in self._cut_all(batches):
-                yield _pack(cuts, *split.value)
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Stretches]:
+            return map(_Splits(*shared.value).spread, self._cut_all(batches))
 
         def rows_with(name: str, values: pa.StructArray) -> pa.RecordBatch:
             filled = [values if column.name == name else pa.nulls(len(values), column.type) for column in columns]
@@ -147,38 +154,38 @@ class _Round:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not (batches := list(batches)):
                 return
-            parcels = pa.Table.from_batches(batches)
-            for fragments in _unpack(parcels):
+            stretches = packer.open(pa.Table.from_batches(batches))
+            is_split = _Splits(*shared.value).has_part(stretches.part[0])
+            for fragments in _slices(stretches):
                 found, repeated = find(fragments)
                 yield rows_with("found", found.to_struct_array())
-                if parcels["is_split"][0].as_py():
+                if is_split:
                     yield rows_with("undecided", self._select_windows(fragments, ~repeated))
 
-        parcels = texts.mapInArrow(deal, "part int, is_split boolean, header binary, body binary")
-        return parcels.repartitionById(self.n_buckets + int(extra_parts.sum()), "part").mapInArrow(search, outcome)
+        return deliver(texts, deal, self.n_buckets + int(splits.extra_parts.sum()), packer).mapInArrow(search, outcome)
 
-    def _split_buckets(self, texts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-        """The buckets that a sample shows to be too large, ascending, and how many more parts each needs."""
+    def _split_buckets(self, texts: DataFrame, limit: int) -> _Splits:
+        """The buckets that a sample shows to be too large."""
 
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for cuts in self._cut_all(batches):
-                buckets, index = np.unique(cuts.bucket, return_inverse=True)
+                buckets, index = np.unique(cuts.part, return_inverse=True)
                 yield pa.record_batch({"bucket": buckets, "size": np.bincount(index, cuts.n_bytes)})
 
         fraction = min(1.0, _SAMPLED_BYTES_PER_BUCKET / limit)
         sizes = texts.sample(fraction, seed=0).mapInArrow(measure, "bucket long, size double")
         parts = sizes.groupBy("bucket").agg(F.ceil(F.sum("size") / (fraction * limit)).alias("n"))
         split = parts.where("n > 1").orderBy(F.desc("n")).limit(MAX_SPLIT_BUCKETS).toArrow().sort_by("bucket")
-        return split["bucket"].to_numpy(), split["n"].to_numpy() - 1
+        return _Splits(split["bucket"].to_numpy(), split["n"].to_numpy() - 1)
 
-    def _cut_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[_Cuts]:
+    def _cut_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Stretches]:
         for batch in arrays.rebatched(batches, "text", self.batch_bytes):
             units = Units(batch["text"], self.windows.of_words)
             if np.diff(units.offsets).max() >= self.windows.width:
                 yield self._cut(units, batch["doc_id"].to_numpy(), batch["start"].to_numpy())
 
-    def _cut(self, units: Units, doc_id: np.ndarray, start: np.ndarray) -> _Cuts:
-        """Cut the texts into runs of windows that have the same anchor."""
+    def _cut(self, units: Units, doc_id: np.ndarray, start: np.ndarray) -> Stretches:
+        """Cut the texts into runs of windows that have the same anchor, each bound for its anchor's bucket."""
         width = self.windows.width
         run_starts, anchors = self._anchor_runs(units.symbols())
         first = np.sort(np.concatenate([run_starts, units.offsets]))
@@ -190,8 +197,8 @@ class _Round:
         anchor = anchors[np.searchsorted(run_starts, first, "right") - 1]
         key = (arrays.scramble(anchor.astype(np.uint64) + (self.number << 32)) >> 1).view(np.int64)
         place = start[row] + first - units.offsets[row]
-        return _Cuts(
-            units.data, key // _LANES % self.n_buckets, key % _LANES, doc_id[row], place, *units.byte_spans(first, end)
+        return Stretches(
+            units.data, key // LANES % self.n_buckets, key % LANES, doc_id[row], place, *units.byte_spans(first, end)
         )
 
     def _anchor_runs(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -223,33 +230,9 @@ class _Round:
         return pa.StructArray.from_arrays(columns, ["doc_id", "text", "start", "net_bytes"])
 
 
-def _pack(cuts: _Cuts, split_buckets: np.ndarray, extra_parts: np.ndarray) -> pa.RecordBatch:
-    """One row per part of a bucket: its fragments' coordinates as byte planes, and their text, both compressed."""
-    shifts = arrays.offsets_of(extra_parts)
-    before, after = (shifts[np.searchsorted(split_buckets, cuts.bucket, side)] for side in ("left", "right"))
-    n_parts = 1 + after - before
-    salt = arrays.scramble(cuts.doc_id.view(np.uint64)).view(np.int64) % n_parts
-    part = (cuts.bucket + before + salt).astype(np.int32)
-    order = np.argsort(part, kind="stable")
-    bounds = arrays.run_offsets(part[order])
-    coordinates = np.column_stack([cuts.doc_id, cuts.start, cuts.n_bytes, cuts.lane]).astype("<i8", copy=False)
-    compress = zstandard.ZstdCompressor(level=3).compress
-    headers, bodies = [], []
-    for members in np.split(order, bounds[1:-1]):
-        headers.append(compress(coordinates[members].view(np.uint8).T.tobytes()))
-        bodies.append(compress(cuts.data[arrays.ranges(cuts.first_byte[members], cuts.n_bytes[members])]))
-    firsts = order[bounds[:-1]]
-    return pa.record_batch({"part": part[firsts], "is_split": n_parts[firsts] > 1, "header": headers, "body": bodies})
-
-
-def _unpack(parcels: pa.Table) -> Iterator[Fragments]:
+def _slices(stretches: Stretches) -> Iterator[Fragments]:
     """The fragments of one part, in slices that fit the CPU cache. Equal anchors share a lane, and so a slice."""
-    decompress = zstandard.ZstdDecompressor().decompress
-    planes = [np.frombuffer(decompress(header.as_buffer()), np.uint8).reshape(32, -1) for header in parcels["header"]]
-    doc_id, start, n_bytes, lane = np.ascontiguousarray(np.hstack(planes).T).view("<i8").T
-    data = bytearray()
-    for body in parcels["body"]:
-        data += decompress(body.as_buffer())
+    data, _, lane, doc_id, start, _, n_bytes = stretches
     text = arrays.binary_array(data, arrays.offsets_of(n_bytes))
     slice_number = (lane % ceil(len(data) / _SLICE_BYTES)).astype(np.uint8)
     order = np.lexsort([start, doc_id, slice_number])

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from filingwake.llm import substring_dedup
+from filingwake.llm import parcels, substring_dedup
 from filingwake.llm.fragments import BUCKET_BYTES
 from filingwake.llm.substring_dedup import compact_paths, cut_repeated_words, remove_repeated_words
 from filingwake.llm.suffix_dedup import cut_repeated_bytes, equal_suffix_groups, remove_repeated_bytes
@@ -65,6 +65,14 @@ def test_repeated_words_match_brute_force(spark, monkeypatch, rows, bucket_bytes
         assert kept == " ".join(word for place, word in enumerate(texts[doc_id]) if place not in removed[doc_id])
 
 
+@pytest.mark.parametrize("rows, bucket_bytes", CASES, ids=CASE_NAMES)
+def test_relayed_fragments_give_the_same_spans(spark, monkeypatch, rows, bucket_bytes):
+    monkeypatch.setattr(parcels, "MAX_FAN_OUT", 4)
+    removed = removed_places({doc_id: (text or "").encode() for doc_id, text in rows}, 50)
+    found = cut_repeated_bytes(documents(spark, rows), bucket_bytes=bucket_bytes).collect()
+    assert {row.doc_id: row.spans for row in found} == {doc_id: runs_of(removed[doc_id]) for doc_id, _ in rows}
+
+
 def test_paths_end_where_a_walk_joins_or_leaves(spark):
     one, both = [(8, 3)], [(8, 3), (9, -1)]
     arcs = [(1, 0, 2, one), (1, 2, 5, one), (1, 5, 6, both), (1, 6, 9, both), (1, 9, 10, one), (2, 10, 11, one)]
