@@ -7,6 +7,7 @@ slots every source is less than one block away from its share w * t.
 
 With whole-number shares, all sources are exactly on target after as many slots as the shares add up
 to. So only that period is scheduled, and each block's slot follows from it by arithmetic and a join.
+Sources too light for one slot of the longest period share the blocks of the lightest other source.
 
 A null source is a source like any other, named `None`. Every row is a document, whatever its text and
 even if its id is null or repeated. Equal deadlines go to the source that sorts first.
@@ -64,6 +65,16 @@ def whole_shares(weights: Mapping[Source, float]) -> dict[Source, int]:
     return {source: share for source, weight in exact.items() if (share := weight * period // total)}
 
 
+def pooled_shares(weights: Mapping[Source, float]) -> dict[tuple[Source, ...], int]:
+    """`whole_shares` by pool. A source is a pool of its own, but those that round to nothing join the lightest."""
+    pools = {(source,): share for source, share in whole_shares(weights).items()}
+    if light := tuple(source for source, weight in weights.items() if weight and (source,) not in pools):
+        lightest = min(pools, key=pools.get)
+        gained = int(MAX_PERIOD * sum(map(weights.get, light)) / sum(weights.values()))
+        pools[lightest + light] = pools.pop(lightest) + gained
+    return pools
+
+
 def period_slots(shares: Sequence[int]) -> list[list[int]]:
     """For each source, the slots that earliest-deadline-first gives it in one period."""
     period = sum(shares)
@@ -87,15 +98,17 @@ def mix_sources(
     One row per use of a document: `slot` and `place` within it give the order; then `source`, its
     normalised `weight`, the source's `block` with its `release` and `deadline`, `epoch`, and the input
     row as the struct `document`. A source's last block may be short. Sources without a weight are left
-    out, and weights of sources without documents are ignored; no rows give an empty mix.
+    out, and weights of sources without documents are ignored; no rows give an empty mix. Pooled sources
+    have the `weight` and `block` of their pool.
     """
     if block_size < 1 or max_epochs < 1:
         raise ValueError("A mix needs at least one document per block and one epoch.")
     spark = docs.sparkSession
     sizes = source_sizes(docs)
     present = sorted(sizes.keys() & weights.keys(), key=lambda source: (source is not None, source))
-    shares = whole_shares({source: weights[source] for source in present})
-    share, size = (np.array([values[source] for source in shares], np.int64) for values in (shares, sizes))
+    pools = pooled_shares({source: weights[source] for source in present})
+    share = np.array(list(pools.values()), np.int64)
+    size = np.array([sum(map(sizes.get, pool)) for pool in pools], np.int64)
     period, n_blocks = int(share.sum()), -(size // -block_size)
     turns = np.array([slot for slots in period_slots(share.tolist()) for slot in slots], np.int64)
     first_turn = arrays.offsets_of(share)[:-1]
@@ -104,8 +117,10 @@ def mix_sources(
     n_slots = int(min(lacking // share * period + turns[first_turn + lacking % share], default=0))
 
     stretch_size = ceil(size.sum() / (_STRETCHES_PER_TASK * shuffle_partitions(spark))) or 1
-    sources = {"name": pa.array(shares, pa.string()), "share": share, "first_turn": first_turn, "n_blocks": n_blocks}
-    sources = spark.createDataFrame(pa.table(sources | {"n_stretches": -(size // -stretch_size)}))
+    by_pool = {"share": share, "first_turn": first_turn, "n_blocks": n_blocks, "n_stretches": -(size // -stretch_size)}
+    pool_of = {source: number for number, pool in enumerate(pools) for source in pool}
+    sources = pa.table(by_pool).take(pa.array(pool_of.values(), pa.int64()))
+    sources = spark.createDataFrame(sources.append_column("name", pa.array(pool_of, pa.string())))
     schedule = spark.createDataFrame(pa.table({"turn": np.arange(period), "offset": turns}))
 
     rows = docs.select(F.col("source").cast("string"), F.struct("*").alias("document"))

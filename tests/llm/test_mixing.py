@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from filingwake.llm import mixing
 from filingwake.llm.mixing import MAX_PERIOD, mix_sources, mixed_documents, period_slots, tempered_weights, whole_shares
 from tests.llm import corpus
 from tests.llm.corpus import documents
@@ -55,6 +56,21 @@ def test_the_mix_is_fair_whole_and_as_long_as_it_can_be(spark, max_epochs):
     assert uses["web"] == 4 * sum(source == "web" for _, _, source in blocks)
 
 
+def test_light_sources_join_the_lightest_other():
+    weights = {"web": 30_000_000, "books": 9_999_940, "letters": 30, None: 30, "unwanted": 0}
+    assert mixing.pooled_shares(weights) == {("web",): 750_000, ("books", "letters", None): 249_999}
+    assert mixing.pooled_shares({"a": 0.75, "b": 0.25}) == {("a",): 3, ("b",): 1}
+
+
+def test_sources_too_light_for_a_slot_per_period_stay_in_the_mix(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_PERIOD", 20)
+    sizes = {"web": 300, "books": 80, None: 2, **dict.fromkeys("abcdef", 3)}
+    rows = [(number, None, source) for number, source in enumerate(Counter(sizes).elements())]
+    mix = mixed_documents(documents(spark, rows), sizes, block_size=1).collect()
+    assert sorted(mix) == rows
+    assert_fair([row.source == "web" for row in mix], {True: Fraction(3, 4), False: Fraction(1, 4)})
+
+
 def test_the_order_depends_on_the_seed_but_not_on_partitioning(spark):
     first, second = (mixed_documents(documents(spark, ROWS, parts), WEIGHTS).collect() for parts in (1, 7))
     assert first == second != mixed_documents(documents(spark, ROWS), WEIGHTS, seed=1).collect()
