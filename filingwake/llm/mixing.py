@@ -5,9 +5,7 @@ slot. With weight w, block j may not start before slot floor(j / w) and must be
 Giving each slot to the released block with the earliest deadline meets all deadlines, so after any t
 slots every source is less than one block away from its share w * t.
 
-With whole-number shares, all sources are exactly on target after as many slots as the shares add up
-to. So only that period is scheduled, and each block's slot follows from it by arithmetic and a join.
-Sources too light for one slot of the longest period share the blocks of the lightest other source.
+Every source is scheduled by its exact weight, however light it is.
 
 A null source is a source like any other, named `None`. Every row is a document, whatever its text and
 even if its id is null or repeated. Equal deadlines go to the source that sorts first.
@@ -27,7 +25,6 @@ from filingwake.llm import arrays
 from filingwake.llm.staging import shuffle_partitions
 
 BLOCK_SIZE = 4
-MAX_PERIOD = 1_000_000
 MAX_SOURCES = 100_000
 
 _STRETCHES_PER_TASK = 8
@@ -56,35 +53,27 @@ def tempered_weights(
 
 
 def whole_shares(weights: Mapping[Source, float]) -> dict[Source, int]:
-    """The smallest whole numbers in the ratio of the weights, rounded down if they would pass `MAX_PERIOD` in all."""
-    exact = {source: Fraction(weight).limit_denominator(MAX_PERIOD**2) for source, weight in weights.items() if weight}
+    """The smallest whole numbers in the ratio of the weights."""
+    exact = {source: _as_fraction(weight) for source, weight in weights.items() if weight}
     if any(weight < 0 for weight in exact.values()):
         raise ValueError("Weights must not be negative.")
     total = sum(exact.values())
-    period = min(lcm(*((weight / total).denominator for weight in exact.values())), MAX_PERIOD)
-    return {source: share for source, weight in exact.items() if (share := weight * period // total)}
+    period = lcm(*((weight / total).denominator for weight in exact.values()))
+    return {source: weight * period // total for source, weight in exact.items()}
 
 
-def pooled_shares(weights: Mapping[Source, float]) -> dict[tuple[Source, ...], int]:
-    """`whole_shares` by pool. A source is a pool of its own, but those that round to nothing join the lightest."""
-    pools = {(source,): share for source, share in whole_shares(weights).items()}
-    if light := tuple(source for source, weight in weights.items() if weight and (source,) not in pools):
-        lightest = min(pools, key=pools.get)
-        gained = int(MAX_PERIOD * sum(map(weights.get, light)) / sum(weights.values()))
-        pools[lightest + light] = pools.pop(lightest) + gained
-    return pools
-
-
-def period_slots(shares: Sequence[int]) -> list[list[int]]:
-    """For each source, the slots that earliest-deadline-first gives it in one period."""
+def source_slots(shares: Sequence[int], supplies: Sequence[int]) -> list[list[int]]:
+    """For each source, the slots that earliest-deadline-first gives it until one is due more than its supply."""
     period = sum(shares)
     slots: list[list[int]] = [[] for _ in shares]
     unreleased, released = [(0, source) for source in range(len(shares))], []
-    for slot in range(period):
+    for slot in range(sum(supplies)):
         while unreleased and unreleased[0][0] <= slot:
             _, source = heapq.heappop(unreleased)
             heapq.heappush(released, (-((len(slots[source]) + 1) * period // -shares[source]), source))
         _, source = heapq.heappop(released)
+        if len(slots[source]) == supplies[source]:
+            break
         slots[source].append(slot)
         heapq.heappush(unreleased, (len(slots[source]) * period // shares[source], source))
     return slots
@@ -98,47 +87,36 @@ def mix_sources(
     One row per use of a document: `slot` and `place` within it give the order; then `source`, its
     normalised `weight`, the source's `block` with its `release` and `deadline`, `epoch`, and the input
     row as the struct `document`. A source's last block may be short. Sources without a weight are left
-    out, and weights of sources without documents are ignored; no rows give an empty mix. Pooled sources
-    have the `weight` and `block` of their pool.
+    out, and weights of sources without documents are ignored; no rows give an empty mix.
     """
     if block_size < 1 or max_epochs < 1:
         raise ValueError("A mix needs at least one document per block and one epoch.")
     spark = docs.sparkSession
     sizes = source_sizes(docs)
     present = sorted(sizes.keys() & weights.keys(), key=lambda source: (source is not None, source))
-    pools = pooled_shares({source: weights[source] for source in present})
-    share = np.array(list(pools.values()), np.int64)
-    size = np.array([sum(map(sizes.get, pool)) for pool in pools], np.int64)
-    period, n_blocks = int(share.sum()), -(size // -block_size)
-    turns = np.array([slot for slots in period_slots(share.tolist()) for slot in slots], np.int64)
-    first_turn = arrays.offsets_of(share)[:-1]
-    # The mix ends at the first slot that is due to a block which its source doesn't have.
-    lacking = n_blocks * max_epochs
-    n_slots = int(min(lacking // share * period + turns[first_turn + lacking % share], default=0))
+    shares = whole_shares({source: weights[source] for source in present})
+    size = np.array([sizes[source] for source in shares], np.int64)
+    period, n_blocks = sum(shares.values()), -(size // -block_size)
+    slots = source_slots(list(shares.values()), (n_blocks * max_epochs).tolist())
+    first_turn = arrays.offsets_of(n_blocks * max_epochs)[:-1]
 
     stretch_size = ceil(size.sum() / (_STRETCHES_PER_TASK * shuffle_partitions(spark))) or 1
-    by_pool = {"share": share, "first_turn": first_turn, "n_blocks": n_blocks, "n_stretches": -(size // -stretch_size)}
-    pool_of = {source: number for number, pool in enumerate(pools) for source in pool}
-    sources = pa.table(by_pool).take(pa.array(pool_of.values(), pa.int64()))
-    sources = spark.createDataFrame(sources.append_column("name", pa.array(pool_of, pa.string())))
-    schedule = spark.createDataFrame(pa.table({"turn": np.arange(period), "offset": turns}))
+    sources = pa.table({"first_turn": first_turn, "n_blocks": n_blocks, "n_stretches": -(size // -stretch_size)})
+    sources = spark.createDataFrame(sources.append_column("name", pa.array(list(shares), pa.string())))
+    turns = [
+        (first + block, slot, share / period, block * period // share, -((block + 1) * period // -share))
+        for first, share, own in zip(first_turn.tolist(), shares.values(), slots, strict=True)
+        for block, slot in enumerate(own)
+    ]
+    schedule = spark.createDataFrame(turns, "turn long, slot long, weight double, release long, deadline long")
 
     rows = docs.select(F.col("source").cast("string"), F.struct("*").alias("document"))
     ranked = _shuffled_ranks(rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name"))), seed)
     blocks = ranked.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
     blocks = blocks.withColumn("block", F.expr(f"epoch * n_blocks + rank div {block_size}"))
-    timed = blocks.withColumn("turn", F.expr("first_turn + block % share")).join(F.broadcast(schedule), "turn")
-    return timed.selectExpr(
-        f"block div share * {period} + offset as slot",
-        f"rank % {block_size} as place",
-        "source",
-        f"try_divide(share, {period}) as weight",
-        "block",
-        f"block * {period} div share as release",
-        f"((block + 1) * {period} + share - 1) div share as deadline",
-        "epoch",
-        "document",
-    ).where(F.col("slot") < n_slots)
+    timed = blocks.withColumn("turn", F.expr("first_turn + block")).join(F.broadcast(schedule), "turn")
+    place = F.expr(f"rank % {block_size} as place")
+    return timed.select("slot", place, "source", "weight", "block", "release", "deadline", "epoch", "document")
 
 
 def mixed_documents(docs: DataFrame, weights: Mapping[Source, float], **options: int) -> DataFrame:
@@ -146,6 +124,12 @@ def mixed_documents(docs: DataFrame, weights: Mapping[Source, float], **options:
     return mix_sources(docs, weights, **options).orderBy("slot", "place").select("document.*")
 
 
+def _as_fraction(weight: float) -> Fraction:
+    """The simple fraction that a float such as 0.1 or 1 / 3 stands for, or else its exact value."""
+    simple = Fraction(weight).limit_denominator()
+    return simple if float(simple) == weight else Fraction(weight)
+
+
 def _shuffled_ranks(rows: DataFrame, seed: int) -> DataFrame:
     """Number each source's rows from 0 in the order of a hash.
 

@@ -1,12 +1,12 @@
 from collections import Counter
 from fractions import Fraction
+from math import ceil
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from filingwake.llm import mixing
-from filingwake.llm.mixing import MAX_PERIOD, mix_sources, mixed_documents, period_slots, tempered_weights, whole_shares
+from filingwake.llm.mixing import mix_sources, mixed_documents, source_slots, tempered_weights, whole_shares
 from tests.llm import corpus
 from tests.llm.corpus import documents
 from tests.support import assert_rows
@@ -25,7 +25,7 @@ def assert_fair(order, weights):
 
 @given(st.lists(st.integers(1, 40), min_size=1, max_size=8))
 def test_no_source_is_ever_a_block_off_target(shares):
-    owner = {slot: source for source, slots in enumerate(period_slots(shares)) for slot in slots}
+    owner = {slot: source for source, slots in enumerate(source_slots(shares, shares)) for slot in slots}
     order = [owner[slot] for slot in range(sum(shares))]
     assert_fair(order * 2, {source: Fraction(share, sum(shares)) for source, share in enumerate(shares)})
 
@@ -33,7 +33,7 @@ def test_no_source_is_ever_a_block_off_target(shares):
 def test_weights_become_whole_shares():
     assert whole_shares({"a": 0.7, "b": 0.2, "c": 0.1, "d": 0}) == {"a": 7, "b": 2, "c": 1}
     assert whole_shares({"a": 1 / 3, "b": 2 / 3}) == {"a": 1, "b": 2}
-    assert sum(whole_shares({"a": 10**12 + 1, "b": 10**11}).values()) <= MAX_PERIOD
+    assert whole_shares({"a": 10**12 + 1, "b": 10**11}) == {"a": 10**12 + 1, "b": 10**11}
     with pytest.raises(ValueError):
         whole_shares({"a": -1, "b": 2})
 
@@ -56,19 +56,30 @@ def test_the_mix_is_fair_whole_and_as_long_as_it_can_be(spark, max_epochs):
     assert uses["web"] == 4 * sum(source == "web" for _, _, source in blocks)
 
 
-def test_light_sources_join_the_lightest_other():
+def test_light_sources_keep_their_own_share():
     weights = {"web": 30_000_000, "books": 9_999_940, "letters": 30, None: 30, "unwanted": 0}
-    assert mixing.pooled_shares(weights) == {("web",): 750_000, ("books", "letters", None): 249_999}
-    assert mixing.pooled_shares({"a": 0.75, "b": 0.25}) == {("a",): 3, ("b",): 1}
+    assert whole_shares(weights) == {"web": 3_000_000, "books": 999_994, "letters": 3, None: 3}
+    assert whole_shares({"a": 0.75, "b": 0.25}) == {"a": 3, "b": 1}
 
 
-def test_sources_too_light_for_a_slot_per_period_stay_in_the_mix(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_PERIOD", 20)
+def test_a_tail_of_tiny_sources_does_not_shorten_a_long_mix(spark):
+    source = "case when id < 40 then 'tiny' || id when id < 52 then 'small' else 'large' || id % 20 end"
+    docs = spark.range(8_000_052).selectExpr("id as doc_id", f"{source} as source")
+    tail = {"small": 12} | {f"tiny{number}": 1 for number in range(40)}
+    large = {f"large{number}": 400_000 for number in range(20)}
+    weights = tempered_weights(tail | large, block_size=4)
+    drawn = dict(mix_sources(docs, weights, block_size=4).groupBy("source").count().collect())
+    # A period has 57,260 blocks per large source and 43 of the tail, whose next turn comes a 43rd of a period later.
+    assert drawn == tail | dict.fromkeys(large, 4 * (57_260 + ceil(57_260 / 43)))
+
+
+def test_light_sources_stay_in_the_mix(spark):
     sizes = {"web": 300, "books": 80, None: 2, **dict.fromkeys("abcdef", 3)}
     rows = [(number, None, source) for number, source in enumerate(Counter(sizes).elements())]
     mix = mixed_documents(documents(spark, rows), sizes, block_size=1).collect()
     assert sorted(mix) == rows
     assert_fair([row.source == "web" for row in mix], {True: Fraction(3, 4), False: Fraction(1, 4)})
+    assert_fair([row.source for row in mix], {name: Fraction(size, 400) for name, size in sizes.items()})
 
 
 def test_the_order_depends_on_the_seed_but_not_on_partitioning(spark):
