@@ -5,29 +5,33 @@ slot. With weight w, block j may not start before slot floor(j / w) and must be
 Giving each slot to the released block with the earliest deadline meets all deadlines, so after any t
 slots every source is less than one block away from its share w * t.
 
-Every source is scheduled by its exact weight, however light it is.
+Every source is scheduled by its exact weight, however light it is. Tasks work out the slots (see
+`deadlines`), and the documents get those of their blocks by a join.
 
 A null source is a source like any other, named `None`. Every row is a document, whatever its text and
 even if its id is null or repeated. Equal deadlines go to the source that sorts first.
 """
 
-import heapq
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from fractions import Fraction
 from math import ceil, lcm
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from filingwake.llm import arrays
-from filingwake.llm.staging import shuffle_partitions
+from filingwake.llm.deadlines import assign_slots
+from filingwake.llm.staging import shuffle_partitions, stage, workspace
+from filingwake.operators.joins import attach
 
 BLOCK_SIZE = 4
 MAX_SOURCES = 100_000
 
 _STRETCHES_PER_TASK = 8
+_BLOCKS_PER_RUN = 2**12
+_NEVER = 2**63 - 1
+# Sorts like the source, but is never null and so can be joined on.
+_KEY = "nvl('+' || source, '') as key"
 
 Source = str | None
 
@@ -62,23 +66,6 @@ def whole_shares(weights: Mapping[Source, float]) -> dict[Source, int]:
     return {source: weight * period // total for source, weight in exact.items()}
 
 
-def source_slots(shares: Sequence[int], supplies: Sequence[int]) -> list[list[int]]:
-    """For each source, the slots that earliest-deadline-first gives it until one is due more than its supply."""
-    period = sum(shares)
-    slots: list[list[int]] = [[] for _ in shares]
-    unreleased, released = [(0, source) for source in range(len(shares))], []
-    for slot in range(sum(supplies)):
-        while unreleased and unreleased[0][0] <= slot:
-            _, source = heapq.heappop(unreleased)
-            heapq.heappush(released, (-((len(slots[source]) + 1) * period // -shares[source]), source))
-        _, source = heapq.heappop(released)
-        if len(slots[source]) == supplies[source]:
-            break
-        slots[source].append(slot)
-        heapq.heappush(unreleased, (len(slots[source]) * period // shares[source], source))
-    return slots
-
-
 def mix_sources(
     docs: DataFrame, weights: Mapping[Source, float], block_size: int = BLOCK_SIZE, max_epochs: int = 1, seed: int = 0
 ) -> DataFrame:
@@ -95,26 +82,17 @@ def mix_sources(
     sizes = source_sizes(docs)
     present = sorted(sizes.keys() & weights.keys(), key=lambda source: (source is not None, source))
     shares = whole_shares({source: weights[source] for source in present})
-    size = np.array([sizes[source] for source in shares], np.int64)
-    period, n_blocks = sum(shares.values()), -(size // -block_size)
-    slots = source_slots(list(shares.values()), (n_blocks * max_epochs).tolist())
-    first_turn = arrays.offsets_of(n_blocks * max_epochs)[:-1]
-
-    stretch_size = ceil(size.sum() / (_STRETCHES_PER_TASK * shuffle_partitions(spark))) or 1
-    sources = pa.table({"first_turn": first_turn, "n_blocks": n_blocks, "n_stretches": -(size // -stretch_size)})
-    sources = spark.createDataFrame(sources.append_column("name", pa.array(list(shares), pa.string())))
-    turns = [
-        (first + block, slot, share / period, block * period // share, -((block + 1) * period // -share))
-        for first, share, own in zip(first_turn.tolist(), shares.values(), slots, strict=True)
-        for block, slot in enumerate(own)
-    ]
-    schedule = spark.createDataFrame(turns, "turn long, slot long, weight double, release long, deadline long")
-
-    rows = docs.select(F.col("source").cast("string"), F.struct("*").alias("document"))
-    ranked = _shuffled_ranks(rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name"))), seed)
+    period = sum(shares.values())
+    listed = [(source, sizes[source], str(share), share / period) for source, share in shares.items()]
+    sources = spark.createDataFrame(listed, "source string, size long, share string, weight double")
+    sources = stage(sources.selectExpr(_KEY, "*", f"(size + {block_size - 1}) div {block_size} as n_blocks"))
+    schedule = _schedule(sources.withColumn("supply", F.col("n_blocks") * max_epochs), period)
+
+    rows = docs.select(F.col("source").cast("string"), F.struct("*").alias("document")).selectExpr(_KEY, "*")
+    ranked = _shuffled_ranks(rows, sources.select("key", "size", "weight", "n_blocks"), seed)
     blocks = ranked.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
     blocks = blocks.withColumn("block", F.expr(f"epoch * n_blocks + rank div {block_size}"))
-    timed = blocks.withColumn("turn", F.expr("first_turn + block")).join(F.broadcast(schedule), "turn")
+    timed = attach(blocks, schedule, ["key", "block"])
     place = F.expr(f"rank % {block_size} as place")
     return timed.select("slot", place, "source", "weight", "block", "release", "deadline", "epoch", "document")
 
@@ -130,17 +108,44 @@ def _as_fraction(weight: float) -> Fraction:
     return simple if float(simple) == weight else Fraction(weight)
 
 
-def _shuffled_ranks(rows: DataFrame, seed: int) -> DataFrame:
-    """Number each source's rows from 0 in the order of a hash.
+def _schedule(sources: DataFrame, period: int) -> DataFrame:
+    """Each block's slot. The mix ends at the first that is due to a block beyond the `supply` of its source."""
+    # By this time such a block has had its slot. The margins cover the rounding of `weight`; the cut is exact.
+    horizon = ceil((sources.selectExpr("min(try_divide(supply + 1, weight))").first()[0] or 0) + 1)
+    runs = sources.selectExpr("key", "share", f"ceil({horizon} * weight) as last")
+    runs = runs.selectExpr("*", f"explode(sequence(0L, last, {_BLOCKS_PER_RUN}L)) as first").repartition("key", "first")
+    blocks = runs.selectExpr("key", "share", f"explode(sequence(first, least(first + {_BLOCKS_PER_RUN - 1}, last)))")
+
+    def with_times(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Exact shares can outgrow Spark's numbers, so they travel as digits.
+        for batch in batches:
+            keys, shares, numbers = batch.columns
+            pairs = list(zip(numbers.to_pylist(), map(int, shares.to_pylist()), strict=True))
+            release = pa.array([min(block * period // share, _NEVER) for block, share in pairs], pa.int64())
+            deadline = pa.array([min(-((block + 1) * period // -share), _NEVER) for block, share in pairs], pa.int64())
+            yield pa.record_batch({"key": keys, "block": numbers, "release": release, "deadline": deadline})
+
+    timed = blocks.mapInArrow(with_times, "key string, block long, release long, deadline long")
+    with workspace(sources.sparkSession) as work:
+        slots = assign_slots(timed.where(F.col("release") < horizon), horizon, work)
+        lacking = attach(slots, sources.selectExpr("key", "supply as block"), ["key", "block"])
+        return stage(slots.where(F.col("slot") < (lacking.agg(F.min("slot")).first()[0] or 0)))
+
+
+def _shuffled_ranks(rows: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+    """Number each source's rows from 0 in the order of a hash, and give them its columns of `sources`.
 
     The hash also cuts a source into stretches of equal size, which are numbered apart and shifted by the
     sizes of those before. There are no more stretches than sources plus a few per task.
     """
+    total = sources.agg(F.sum("size")).first()[0] or 1
+    stretch_size = ceil(total / (_STRETCHES_PER_TASK * shuffle_partitions(rows.sparkSession)))
     drawn = rows.withColumn("draw", F.xxhash64(F.lit(seed), "document.doc_id"))
-    drawn = drawn.withColumn("stretch", F.pmod("draw", "n_stretches"))
-    stretch = ["first_turn", "stretch"]
+    drawn = drawn.join(F.broadcast(sources), "key")
+    drawn = drawn.withColumn("stretch", F.expr(f"pmod(draw, (size + {stretch_size - 1}) div {stretch_size})"))
+    stretch = ["key", "stretch"]
     sizes = drawn.groupBy(*stretch).count().toArrow().sort_by([(name, "ascending") for name in stretch])
-    before = sizes.to_pandas().groupby("first_turn")["count"].cumsum().to_numpy() - sizes["count"].to_numpy()
+    before = sizes.to_pandas().groupby("key")["count"].cumsum().to_numpy() - sizes["count"].to_numpy()
     starts = rows.sparkSession.createDataFrame(sizes.select(stretch).append_column("before", pa.array(before)))
     in_stretch = Window.partitionBy(*stretch).orderBy("draw", F.xxhash64(F.col("document").cast("string")))
     numbered = drawn.withColumn("number", F.row_number().over(in_stretch) - 1)

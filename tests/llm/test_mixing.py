@@ -1,15 +1,19 @@
 from collections import Counter
 from fractions import Fraction
+from itertools import count, islice, takewhile
 from math import ceil
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from filingwake.llm.mixing import mix_sources, mixed_documents, source_slots, tempered_weights, whole_shares
+from filingwake.llm import deadlines
+from filingwake.llm.mixing import mix_sources, mixed_documents, tempered_weights, whole_shares
 from tests.llm import corpus
 from tests.llm.corpus import documents
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 
 SIZES = {"web": 900, "books": 61, "code": 200, None: 40, "unwanted": 5}
 WEIGHTS = {"web": 0.45, "books": 0.2, "code": 0.3, None: 0.05}
@@ -23,11 +27,50 @@ def assert_fair(order, weights):
         assert all(abs(served[name] - weight * slots) < 1 for name, weight in weights.items())
 
 
-@given(st.lists(st.integers(1, 40), min_size=1, max_size=8))
-def test_no_source_is_ever_a_block_off_target(shares):
-    owner = {slot: source for source, slots in enumerate(source_slots(shares, shares)) for slot in slots}
-    order = [owner[slot] for slot in range(sum(shares))]
-    assert_fair(order * 2, {source: Fraction(share, sum(shares)) for source, share in enumerate(shares)})
+def slot_by_slot(shares):
+    """The source, block, release and deadline of every slot, straight from the definition."""
+    period, served = sum(shares.values()), Counter()
+    for slot in count():
+        released = [name for name, share in shares.items() if served[name] * period // share <= slot]
+        deadline, name = min((ceil(Fraction((served[name] + 1) * period, shares[name])), name) for name in released)
+        yield name, served[name], served[name] * period // shares[name], deadline
+        served[name] += 1
+
+
+def span_by_span(blocks, span_slots):
+    def each_span(step, table):
+        spans = sorted(set(table["span"].to_pylist()))
+        return pa.concat_tables(step(table.filter(pc.field("span") == span), span_slots) for span in spans)
+
+    table = pa.table(list(map(list, zip(*sorted(blocks)))), names=["key", "block", "release", "deadline"])
+    tried = each_span(deadlines.try_span, table.append_column("span", pc.divide(table["release"], span_slots)))
+    unsettled = tried.filter(~pc.field("settled")).combine_chunks().to_batches(3)
+    handed = pa.Table.from_batches(deadlines.hand_on(unsettled, span_slots))
+    placed = pa.concat_tables([tried.filter(pc.field("settled")).select(handed.column_names), handed])
+    return {row["slot"]: row["key"] for row in each_span(deadlines.serve, placed).to_pylist()}
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 40), min_size=1, max_size=8), st.integers(0, 12), st.integers(1, 30))
+def test_no_source_is_ever_a_block_off_target(shares, n_light, span_slots):
+    shares = {str(source): share for source, share in enumerate(shares + [1] * n_light)}
+    period = sum(shares.values())
+    blocks = list(islice(slot_by_slot(shares), period))
+    owner = span_by_span(blocks, span_slots)
+    order = [owner[slot] for slot in range(period)]
+    assert order == [source for source, *_ in blocks]
+    assert_fair(order * 2, {source: Fraction(share, period) for source, share in shares.items()})
+
+
+def test_tasks_over_short_spans_give_the_slots_of_one_run(spark, nothing_fits, monkeypatch):
+    monkeypatch.setattr(deadlines, "MAX_SPAN_SLOTS", 7)
+    sizes = {"web": 200, "books": 47, **dict.fromkeys("abcdefghijklmnopqrst", 1), "z": 3}
+    shares = {name: size * 10**40 + 1 for name, size in sizes.items()}
+    rows = [(number, None, source) for number, source in enumerate(Counter(sizes).elements())]
+    mix = mix_sources(documents(spark, rows), shares, block_size=1)
+    expected = takewhile(lambda turn: turn[1] < sizes[turn[0]], slot_by_slot(shares))
+    assert_rows(mix.select("slot", "source", "block", "release", "deadline"), [(n, *t) for n, t in enumerate(expected)])
+    assert "SortMergeJoin" in physical_plan(mix)
 
 
 def test_weights_become_whole_shares():
