@@ -3,14 +3,15 @@
 Needs the optional packages `onnxruntime` and `tokenizers` on the executors.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import batched
 
 import numpy as np
-from pyspark.ml.functions import predict_batch_udf
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from filingwake.operators.embeddings import BATCH_SIZE
 
@@ -20,8 +21,10 @@ class NetworkEncoder:
     """A network exported to ONNX and its `tokenizer.json`, at paths that every executor can open.
 
     The network takes input_ids and any of attention_mask, token_type_ids and position_ids; its first
-    output is the last hidden state. `max_tokens` is its context length. Padding stays out of the mean
-    unless `include_padding` is set, which makes a text's vector depend on the texts in its batch.
+    output is the last hidden state. `max_tokens` is its context length; a longer text is run in windows of
+    that length, and its vector is the mean over the tokens of them all. Padding stays out of the mean unless
+    `include_padding` is set, which pads a text to the longest window of its batch and so makes its vector
+    depend on the other texts there.
     """
 
     model_path: str
@@ -32,41 +35,80 @@ class NetworkEncoder:
     include_padding: bool = False
 
     def embed(self, documents: DataFrame) -> DataFrame:
-        """See `Encoder`. Each Python worker loads the network once and feeds it `batch_size` texts at a time."""
-        result_type = StructType.fromDDL("token_count int, embedding array<double>")
-        infer = predict_batch_udf(self._load, return_type=result_type, batch_size=self.batch_size)
-        key = documents.drop("text").columns
-        return documents.select(*key, infer(F.coalesce("text", F.lit(""))).alias("pooled")).select(*key, "pooled.*")
-
-    def _load(self) -> Callable[[np.ndarray], dict[str, np.ndarray]]:
-        import onnxruntime
+        """See `Encoder`. Each Python worker loads the network once and feeds it `batch_size` windows at a time."""
+
+        @F.arrow_udf("array<struct<ids: array<bigint>, n_pooled: int>>")
+        def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return self._windows(batches)
+
+        @F.arrow_udf("array<double>")
+        def forward(ids: pa.Array, n_pooled: pa.Array) -> pa.Array:
+            batches = batched(zip(ids.to_pylist(), n_pooled.to_pylist(), strict=True), self.batch_size)
+            sums = [row for batch in batches for row in self._summed_states(*zip(*batch, strict=True))]
+            return pa.array(sums, pa.list_(pa.float64()))
+
+        key = F.struct(*documents.drop("text").columns).alias("key")
+        windows = documents.select(key, F.inline(cut(F.coalesce("text", F.lit("")))))
+        sums = F.posexplode(forward("ids", "n_pooled")).alias("component", "total")
+        means = (
+            windows.select("key", F.size("ids").alias("n_tokens"), "n_pooled", sums)
+            .groupBy("key", "component")
+            .agg(F.expr("sum(n_tokens) AS n_tokens"), F.expr("sum(total) / greatest(sum(n_pooled), 1) AS mean"))
+        )
+        pooled = means.groupBy("key").agg(
+            F.expr("int(max(n_tokens)) AS token_count"),
+            F.expr("sort_array(collect_list(struct(component, mean))).mean AS embedding"),
+        )
+        return pooled.select("key.*", "token_count", "embedding")
+
+    def _windows(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        """Each text's windows, one at least: their `ids` with special tokens, and how many places count in the mean."""
         from tokenizers import Tokenizer
 
-        options = onnxruntime.SessionOptions()
-        # Spark already runs one task per core.
-        options.intra_op_num_threads = 1
-        providers = [name for name in onnxruntime.get_available_providers() if name.startswith(("CUDA", "CPU"))]
-        network = onnxruntime.InferenceSession(self.model_path, options, providers=providers)
         tokenizer = Tokenizer.from_file(self.tokenizer_path)
         tokenizer.no_padding()
-        tokenizer.enable_truncation(self.max_tokens)
-
-        def infer(texts: np.ndarray) -> dict[str, np.ndarray]:
-            token_ids = [tokenizer.encode(text).ids for text in texts]
-            counts = np.array([len(ids) for ids in token_ids], np.int32)
-            positions = np.tile(np.arange(max(counts.max(), 1)), (len(texts), 1))
-            mask = positions < counts[:, None]
-            padded = np.full_like(positions, self.pad_id)
-            padded[mask] = np.concatenate(token_ids)
-            inputs = {
-                "input_ids": padded,
-                "attention_mask": mask.astype(np.int64),
-                "token_type_ids": np.zeros_like(padded),
-                "position_ids": positions,
-            }
-            hidden = network.run(None, {wanted.name: inputs[wanted.name] for wanted in network.get_inputs()})[0]
-            pooled = positions < counts.max() if self.include_padding else mask
-            sums = hidden.sum(axis=1, where=pooled[:, :, None], dtype=np.float64)
-            return {"token_count": counts, "embedding": sums / np.maximum(pooled.sum(axis=1, keepdims=True), 1)}
-
-        return infer
+        tokenizer.no_truncation()
+        if (room := self.max_tokens - tokenizer.num_special_tokens_to_add(False)) < 1:
+            raise ValueError("The context must be longer than the tokenizer's special tokens.")
+
+        def split(text: str) -> list[list[int]]:
+            encoding = tokenizer.encode(text, add_special_tokens=False)
+            # What lies beyond the first window moves to `overflowing`, window by window.
+            encoding.truncate(room)
+            marked = tokenizer.post_process(encoding)
+            return [window.ids for window in (marked, *marked.overflowing)]
+
+        for texts in batches:
+            rows = []
+            for batch in batched(map(split, texts.to_pylist()), self.batch_size):
+                padded_to = max(len(first) for first, *_ in batch) if self.include_padding else 0
+                for first, *later in batch:
+                    rows.append([(first, max(len(first), padded_to)), *((ids, len(ids)) for ids in later)])
+            yield pa.array(rows, pa.list_(pa.struct({"ids": pa.list_(pa.int64()), "n_pooled": pa.int32()})))
+
+    def _summed_states(self, token_ids: tuple[list[int], ...], n_pooled: tuple[int, ...]) -> np.ndarray:
+        network = _load_network(self.model_path)
+        positions = np.tile(np.arange(max(*n_pooled, 1)), (len(token_ids), 1))
+        mask = positions < np.array([len(ids) for ids in token_ids])[:, None]
+        padded = np.full_like(positions, self.pad_id)
+        padded[mask] = np.concatenate(token_ids)
+        inputs = {
+            "input_ids": padded,
+            "attention_mask": mask.astype(np.int64),
+            "token_type_ids": np.zeros_like(padded),
+            "position_ids": positions,
+        }
+        hidden = network.run(None, {wanted.name: inputs[wanted.name] for wanted in network.get_inputs()})[0]
+        pooled = positions < np.array(n_pooled)[:, None]
+        return hidden.sum(axis=1, where=pooled[:, :, None], dtype=np.float64)
+
+
+@lru_cache(maxsize=1)
+def _load_network(path: str):
+    import onnxruntime
+
+    options = onnxruntime.SessionOptions()
+    # Spark already runs one task per core.
+    options.intra_op_num_threads = 1
+    providers = [name for name in onnxruntime.get_available_providers() if name.startswith(("CUDA", "CPU"))]
+    return onnxruntime.InferenceSession(path, options, providers=providers)
