@@ -19,13 +19,13 @@ from math import ceil, lcm
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from filingwake.llm.deadlines import assign_slots
 from filingwake.llm.staging import shuffle_partitions, stage, workspace
 from filingwake.operators.joins import attach
 
 BLOCK_SIZE = 4
-MAX_SOURCES = 100_000
 
 _STRETCHES_PER_TASK = 8
 _BLOCKS_PER_RUN = 2**12
@@ -34,23 +34,27 @@ _NEVER = 2**63 - 1
 _KEY = "nvl('+' || source, '') as key"
 
 Source = str | None
+Weights = Mapping[Source, float] | DataFrame
 
 
-def source_sizes(docs: DataFrame) -> dict[Source, int]:
-    """The number of documents of each `source`. More than `MAX_SOURCES` of them is an error."""
-    sizes = dict(docs.groupBy(F.col("source").cast("string")).count().limit(MAX_SOURCES + 1).collect())
-    if len(sizes) > MAX_SOURCES:
-        raise ValueError(f"A mix takes at most {MAX_SOURCES} sources; group them first.")
-    return sizes
+def source_sizes(docs: DataFrame) -> DataFrame:
+    """The `size` of each `source`, in documents."""
+    return docs.groupBy(F.col("source").cast("string").alias("source")).agg(F.count("*").alias("size"))
 
 
 def tempered_weights(
-    sizes: Mapping[Source, int], temperature: float = 2.0, block_size: int = BLOCK_SIZE
-) -> dict[Source, int]:
+    sizes: Mapping[Source, int] | DataFrame, temperature: float = 2.0, block_size: int = BLOCK_SIZE
+) -> Weights:
     """Weights that damp large sources: in proportion to size up to the mean size, then to a root of it.
 
-    Small sources all run out together under them, so none ends the mix early.
+    Small sources all run out together under them, so none ends the mix early. A table of `source_sizes`
+    gives a table of weights, and a mapping a mapping.
     """
+    if isinstance(sizes, DataFrame):
+        counts = stage(sizes.selectExpr("source", f"(size + {block_size - 1}) div {block_size} as n"))
+        mean = counts.agg(F.avg("n")).first()[0] or 1.0
+        damped = F.rint(mean * (F.col("n") / mean) ** (1 / temperature))
+        return counts.select("source", F.least("n", damped).cast("long").alias("weight"))
     blocks = {source: ceil(size / block_size) for source, size in sizes.items()}
     mean = sum(blocks.values()) / max(len(blocks), 1)
     return {source: min(n, round(mean * (n / mean) ** (1 / temperature))) for source, n in blocks.items()}
@@ -67,10 +71,12 @@ def whole_shares(weights: Mapping[Source, float]) -> dict[Source, int]:
 
 
 def mix_sources(
-    docs: DataFrame, weights: Mapping[Source, float], block_size: int = BLOCK_SIZE, max_epochs: int = 1, seed: int = 0
+    docs: DataFrame, weights: Weights, block_size: int = BLOCK_SIZE, max_epochs: int = 1, seed: int = 0
 ) -> DataFrame:
     """The longest mix that keeps the weights and uses no document more than `max_epochs` times.
 
+    `weights` is a mapping or, for any number of sources, a table with one whole-number `weight` per `source`.
+
     One row per use of a document: `slot` and `place` within it give the order; then `source`, its
     normalised `weight`, the source's `block` with its `release` and `deadline`, `epoch`, and the input
     row as the struct `document`. A source's last block may be short. Sources without a weight are left
@@ -78,14 +84,9 @@ def mix_sources(
     """
     if block_size < 1 or max_epochs < 1:
         raise ValueError("A mix needs at least one document per block and one epoch.")
-    spark = docs.sparkSession
-    sizes = source_sizes(docs)
-    present = sorted(sizes.keys() & weights.keys(), key=lambda source: (source is not None, source))
-    shares = whole_shares({source: weights[source] for source in present})
-    period = sum(shares.values())
-    listed = [(source, sizes[source], str(share), share / period) for source, share in shares.items()]
-    sources = spark.createDataFrame(listed, "source string, size long, share string, weight double")
-    sources = stage(sources.selectExpr(_KEY, "*", f"(size + {block_size - 1}) div {block_size} as n_blocks"))
+    sizes = source_sizes(docs).selectExpr(_KEY, "size")
+    sources, period = (_with_table_shares if isinstance(weights, DataFrame) else _with_listed_shares)(sizes, weights)
+    sources = sources.withColumn("n_blocks", F.expr(f"(size + {block_size - 1}) div {block_size}"))
     schedule = _schedule(sources.withColumn("supply", F.col("n_blocks") * max_epochs), period)
 
     rows = docs.select(F.col("source").cast("string"), F.struct("*").alias("document")).selectExpr(_KEY, "*")
@@ -97,7 +98,7 @@ def mix_sources(
     return timed.select("slot", place, "source", "weight", "block", "release", "deadline", "epoch", "document")
 
 
-def mixed_documents(docs: DataFrame, weights: Mapping[Source, float], **options: int) -> DataFrame:
+def mixed_documents(docs: DataFrame, weights: Weights, **options: int) -> DataFrame:
     """The rows that `mix_sources` draws, with the columns of `docs`, in the order of the mix."""
     return mix_sources(docs, weights, **options).orderBy("slot", "place").select("document.*")
 
@@ -108,6 +109,31 @@ def _as_fraction(weight: float) -> Fraction:
     return simple if float(simple) == weight else Fraction(weight)
 
 
+def _with_table_shares(sizes: DataFrame, weights: DataFrame) -> tuple[DataFrame, int]:
+    """The `sizes` that have a weight, with their `share` and normalised `weight`, and the sum of the shares."""
+    if not isinstance(weights.schema["weight"].dataType, IntegralType):
+        raise ValueError("A table of weights must hold whole numbers.")
+    shares = weights.where("weight != 0").selectExpr(_KEY, "weight as share")
+    sources = stage(sizes.join(shares.hint("merge"), "key"))
+    totals = sources.selectExpr("sum(cast(share as decimal(38)))", "any(share < 0)", "count(*) > count(distinct key)")
+    total, negative, repeated = totals.first()
+    if negative or repeated:
+        raise ValueError("Weights must not be negative, and a source can have only one.")
+    period = int(total or 1)
+    return sources.withColumn("weight", F.col("share") / float(period)), period
+
+
+def _with_listed_shares(sizes: DataFrame, weights: Mapping[Source, float]) -> tuple[DataFrame, int]:
+    """Like `_with_table_shares`, for a mapping. Only sources that it names are collected."""
+    spark = sizes.sparkSession
+    named = spark.createDataFrame(pa.table({"source": pa.array(list(weights), pa.string())})).selectExpr(_KEY, "source")
+    present = {row.source: row for row in sizes.join(named, "key").collect()}
+    shares = whole_shares({source: weights[source] for source in present})
+    period = sum(shares.values())
+    rows = [(present[source].key, present[source].size, str(share), share / period) for source, share in shares.items()]
+    return stage(spark.createDataFrame(rows, "key string, size long, share string, weight double").coalesce(1)), period
+
+
 def _schedule(sources: DataFrame, period: int) -> DataFrame:
     """Each block's slot. The mix ends at the first that is due to a block beyond the `supply` of its source."""
     # By this time such a block has had its slot. The margins cover the rounding of `weight`; the cut is exact.
@@ -141,12 +167,11 @@ def _shuffled_ranks(rows: DataFrame, sources: DataFrame, seed: int) -> DataFrame
     total = sources.agg(F.sum("size")).first()[0] or 1
     stretch_size = ceil(total / (_STRETCHES_PER_TASK * shuffle_partitions(rows.sparkSession)))
     drawn = rows.withColumn("draw", F.xxhash64(F.lit(seed), "document.doc_id"))
-    drawn = drawn.join(F.broadcast(sources), "key")
+    drawn = attach(drawn, sources, ["key"], spread=["draw"])
     drawn = drawn.withColumn("stretch", F.expr(f"pmod(draw, (size + {stretch_size - 1}) div {stretch_size})"))
     stretch = ["key", "stretch"]
-    sizes = drawn.groupBy(*stretch).count().toArrow().sort_by([(name, "ascending") for name in stretch])
-    before = sizes.to_pandas().groupby("key")["count"].cumsum().to_numpy() - sizes["count"].to_numpy()
-    starts = rows.sparkSession.createDataFrame(sizes.select(stretch).append_column("before", pa.array(before)))
+    before = F.sum("count").over(Window.partitionBy("key").orderBy("stretch")) - F.col("count")
+    starts = stage(drawn.groupBy(*stretch).count().select(*stretch, before.alias("before")))
     in_stretch = Window.partitionBy(*stretch).orderBy("draw", F.xxhash64(F.col("document").cast("string")))
     numbered = drawn.withColumn("number", F.row_number().over(in_stretch) - 1)
-    return numbered.join(F.broadcast(starts), stretch).withColumn("rank", F.col("before") + F.col("number"))
+    return attach(numbered, starts, stretch).withColumn("rank", F.col("before") + F.col("number"))

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from filingwake.llm import deadlines
-from filingwake.llm.mixing import mix_sources, mixed_documents, tempered_weights, whole_shares
+from filingwake.llm.mixing import mix_sources, mixed_documents, source_sizes, tempered_weights, whole_shares
 from tests.llm import corpus
 from tests.llm.corpus import documents
 from tests.support import assert_rows, physical_plan
@@ -125,6 +125,23 @@ def test_light_sources_stay_in_the_mix(spark):
     assert_fair([row.source for row in mix], {name: Fraction(size, 400) for name, size in sizes.items()})
 
 
+def test_every_document_can_have_a_source_of_its_own(spark, nothing_fits):
+    docs = spark.range(100_001).selectExpr("id as doc_id", "string(nullif(id, 0)) as source")
+    mix = mix_sources(docs, tempered_weights(source_sizes(docs)))
+    counts = mix.selectExpr("count(*)", "count(distinct document.doc_id)", "count(distinct slot)", "max(slot) + 1")
+    assert_rows(counts, [(100_001,) * 4])
+
+
+def test_a_table_of_sizes_is_tempered_like_a_mapping(spark):
+    assert dict(tempered_weights(source_sizes(documents(spark, ROWS))).collect()) == tempered_weights(SIZES)
+
+
+@pytest.mark.parametrize("values", ["('web', 0.5)", "('web', -1)", "('web', 1), ('web', 2)"])
+def test_unusable_tables_of_weights_are_refused(spark, values):
+    with pytest.raises(ValueError):
+        mix_sources(documents(spark, ROWS), spark.sql(f"values {values} as weights(source, weight)"))
+
+
 def test_the_order_depends_on_the_seed_but_not_on_partitioning(spark):
     first, second = (mixed_documents(documents(spark, ROWS, parts), WEIGHTS).collect() for parts in (1, 7))
     assert first == second != mixed_documents(documents(spark, ROWS), WEIGHTS, seed=1).collect()
