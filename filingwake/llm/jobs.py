@@ -1,4 +1,4 @@
-"""The corpus operators as jobs over a data folder, each reporting one compact row per document or vector."""
+"""The corpus operators as jobs over a data folder, each with a compact report as its result."""
 
 import hashlib
 import os
@@ -14,7 +14,10 @@ from pyspark.sql.types import StructType
 
 from filingwake.llm.byte_bpe import encode_documents, load_vocabulary
 from filingwake.llm.chat import DEFAULT_TEMPLATE, ChatTemplate, format_conversations, split_by_length
+from filingwake.llm.decontamination import find_contamination
+from filingwake.llm.divergence import audit_sources
 from filingwake.llm.embedding_dedup import near_duplicate_vectors
+from filingwake.llm.filter_audit import STANDARD_FILTERS, STANDARD_MARKS, audit_filters, standard_verdicts
 from filingwake.llm.language_model import score_documents
 from filingwake.llm.minhash import MinHashSettings, near_duplicate_groups
 from filingwake.llm.mixing import mix_sources, source_sizes, tempered_weights
@@ -33,7 +36,7 @@ END_ID = 2
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `documents`, `embeddings` or `conversations` of a data folder."""
+    """The table `documents`, `embeddings`, `conversations`, `benchmark` or `labels` of a data folder."""
     apply_defaults(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
@@ -120,6 +123,31 @@ def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(_documents(spark, data_dir), MinHashSettings(shingle_words=4))
 
 
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in ten-word windows of the benchmark, and from how many items they come."""
+    verdicts = find_contamination(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+    return verdicts.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+        "n_near",
+    )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each language and source, how far it lies from every other source, and its 200 most overused terms."""
+    return audit_sources(_documents(spark, data_dir, "lang", "source"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what each of the five standard filters removes at each step of each of their 120 orders."""
+    verdicts = standard_verdicts(_documents(spark, data_dir, "source"), read_corpus_table(spark, data_dir, "labels"))
+    return audit_filters(verdicts, STANDARD_FILTERS, "source", STANDARD_MARKS)
+
+
 def chat_report(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
     """Format conversations, and read back from the output each one's turns and the text under its loss mask.
 

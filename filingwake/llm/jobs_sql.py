@@ -64,3 +64,89 @@ near AS MATERIALIZED (
 SELECT vec_id, (SELECT count(*) FROM near WHERE a = vec_id) AS n_links,
        coalesce(root, vec_id) AS component_id, vec_id = component_id AS kept
 FROM embeddings LEFT JOIN ({_components("FROM near")}) ON node = vec_id"""
+
+_PLAIN_WORDS = rf"regexp_extract_all(coalesce({_LOWERED}, ''), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+
+CONTAMINATION = f"""
+WITH RECURSIVE texts AS MATERIALIZED (SELECT doc_id, {_PLAIN_WORDS} AS words FROM documents),
+words AS MATERIALIZED (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+windows AS MATERIALIZED (
+    SELECT item_id, unnest([words[i + 1:i + 10] FOR i IN range(greatest(len(words) - 9, least(len(words), 1)))]) AS phrase
+    FROM (SELECT item_id, {_PLAIN_WORDS} AS words FROM benchmark)),
+phrases AS MATERIALIZED (SELECT phrase, row_number() OVER () AS number FROM windows GROUP BY phrase),
+wanted AS MATERIALIZED (SELECT number, unnest(phrase) AS word, generate_subscripts(phrase, 1) AS step FROM phrases),
+possible AS (
+    SELECT doc_id, number FROM (SELECT DISTINCT doc_id, word FROM words) JOIN wanted USING (word) JOIN phrases USING (number)
+    GROUP BY ALL HAVING count(*) = max(len(phrase))),
+walks(doc_id, number, start, place, step) AS (
+    SELECT doc_id, number, place, place, step FROM possible JOIN wanted USING (number) JOIN words USING (doc_id, word)
+    WHERE step = 1
+    UNION
+    SELECT doc_id, number, start, words.place, wanted.step
+    FROM walks JOIN wanted USING (number) JOIN words USING (doc_id, word)
+    WHERE wanted.step = walks.step + 1 AND words.place BETWEEN walks.place + 1 AND start + walks.step + 2),
+covered AS (
+    SELECT doc_id, phrase, min(place) - start + 1 = len(phrase) AS exact, unnest(range(start, min(place) + 1)) AS place
+    FROM walks JOIN phrases USING (number) WHERE step = len(phrase) GROUP BY doc_id, phrase, start),
+hits AS (
+    SELECT doc_id, count(DISTINCT place) FILTER (exact) AS hit, count(DISTINCT place) AS near,
+           list_sort(list_distinct(list(item_id::VARCHAR) FILTER (exact))) AS items
+    FROM covered JOIN windows USING (phrase) GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, coalesce(hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
+       sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, n_hit > 0 AS contaminated,
+       coalesce(near, 0) AS n_near
+FROM texts LEFT JOIN hits USING (doc_id)"""
+
+SOURCE_DIVERGENCE = rf"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS document, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           regexp_extract_all({_LOWERED}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+    FROM documents),
+uses AS MATERIALIZED (SELECT document, lang, source, unnest(terms) AS term FROM texts),
+kept AS (SELECT lang, term, count(*) AS n FROM uses GROUP BY ALL HAVING count(DISTINCT document) >= 3),
+overall AS (SELECT lang, term, 1 + 1000000000::HUGEINT * (n + 1) // sum(n + 1) OVER (PARTITION BY lang) AS q FROM kept),
+counts AS (
+    SELECT lang, source, term, count(document) AS n
+    FROM (SELECT DISTINCT lang, source FROM texts) JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term)
+    GROUP BY ALL),
+shares AS MATERIALIZED (
+    SELECT *, 1 + 1000000000::HUGEINT * (n + 1) // sum(n + 1) OVER (PARTITION BY lang, source) AS p FROM counts),
+sums AS (
+    SELECT lang, source, item, sum((p - q) * (p - q) // q) AS total
+    FROM shares JOIN (SELECT lang, source AS item, term, p AS q FROM shares) USING (lang, term) GROUP BY ALL),
+valued AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(total, 0)::BIGINT AS value
+    FROM (SELECT DISTINCT lang, source FROM texts) JOIN (SELECT DISTINCT lang, source AS item FROM texts) USING (lang)
+    LEFT JOIN sums USING (lang, source, item) WHERE item <> source
+    UNION ALL
+    SELECT lang, source, 'term', term, ((p - q) * (p - q) // q)::BIGINT
+    FROM shares JOIN overall USING (lang, term) WHERE n > 0 AND p > q)
+SELECT *, row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM valued QUALIFY part = 'pair' OR rank <= 200"""
+
+FILTER_INTERACTIONS = f"""
+WITH RECURSIVE orders(filter_order) AS (
+    SELECT '' UNION ALL
+    SELECT filter_order || letter FROM orders JOIN unnest(['A', 'B', 'C', 'D', 'E']) letters(letter)
+    ON NOT contains(filter_order, letter)),
+texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body, {_WORDS.format("text")} AS words
+    FROM documents),
+judged AS (
+    SELECT part, doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+           doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic,
+           concat(if(len(words) < 200, 'A', ''), if(100 * list_unique(words) < 50 * len(words), 'B', ''),
+                  if(100 * len(regexp_extract_all(body, '[A-Z]')) > 2 * length(body), 'C', ''),
+                  if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+                  if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS failed
+    FROM texts),
+fates AS (
+    SELECT *, contains(failed, filter_order[step]) AS fails, translate(failed, left(filter_order, step - 1), '') <> failed AS gone
+    FROM judged, orders, range(1, 6) steps(step) WHERE length(filter_order) = 5)
+SELECT part, filter_order, step::INT AS step, count(*) FILTER (NOT fails AND NOT gone) AS kept,
+       count(*) FILTER (fails AND NOT gone) AS removed, count(*) FILTER (fails AND gone) AS redundant,
+       count(*) FILTER (fails AND length(failed) = 1) AS unique_fails,
+       count(*) FILTER (fails AND NOT gone AND good) AS good_lost,
+       count(*) FILTER (fails AND NOT gone AND toxic) AS toxic_lost,
+       (sum(removed) OVER (PARTITION BY part, filter_order[step]))::BIGINT AS shapley
+FROM fates GROUP BY part, filter_order, fates.step"""

@@ -37,12 +37,15 @@ def stored_ids(stored_texts, tokenizer_dir):
         (jobs.repeated_words_report, jobs_sql.REPEATED_WORDS),
         (jobs.document_duplicates, jobs_sql.DOCUMENT_DUPLICATES),
         (jobs.embedding_duplicates, jobs_sql.EMBEDDING_DUPLICATES),
+        (jobs.contamination_report, jobs_sql.CONTAMINATION),
+        (jobs.source_divergence, jobs_sql.SOURCE_DIVERGENCE),
+        (jobs.filter_interactions, jobs_sql.FILTER_INTERACTIONS),
     ],
-    ids=["bytes", "words", "documents", "embeddings"],
+    ids=["bytes", "words", "documents", "embeddings", "contamination", "divergence", "filters"],
 )
 def test_job_matches_its_sql(spark, small_data_dir, job, sql):
     duck = duckdb.connect()
-    for name in ("documents", "embeddings"):
+    for name in ("documents", "embeddings", "benchmark", "labels"):
         duck.read_parquet(f"{small_data_dir}/{name}.parquet").create_view(name)
     assert_matches_sql(job(spark, small_data_dir), duck, sql)
 
