@@ -1,16 +1,21 @@
-"""Rank and normality tests over all rows, worked out from a tally of distinct values.
+"""Rank, normality and association tests over all rows, worked out from moments or a tally of distinct values.
 
 See `distributions` for why the windows over a tally stay small.
 """
 
 import math
 from collections.abc import Sequence
+from functools import cache
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingwake.functions.normal import normal_quantile, normal_upper_tail, polynomial
 from filingwake.operators.distributions import group_mean, tally
+from filingwake.operators.joins import attach
+from filingwake.scratch import checkpoint
 
 # Polynomials, lowest power first, from Royston (1995), "Remark AS R94": corrections to the two
 # outermost weights in 1/sqrt(n), and the null distribution of W for n up to 11 (in n) and beyond (in ln n).
@@ -25,6 +30,15 @@ SHAPIRO_MAX_SIZE = 5000
 
 RANKS_PER_CHUNK = 100_000
 
+# The distribution of U is worked out exactly while the smaller class has at most so many rows.
+EXACT_UP_TO = 8
+
+# A smaller p-value is given as 0, before it runs out of precision.
+SMALLEST_P = 1e-300
+
+# P-values are ranked in bands, so many to each unit of sqrt(-ln p), which comes to under 7,000 in all.
+BANDS_PER_UNIT = 256
+
 
 def mann_whitney(rows: DataFrame, by: Sequence[str], value: str, label: str) -> DataFrame:
     """Two-sided Mann-Whitney test of `value` between labels 0 and 1, for each group that has both.
@@ -32,6 +46,106 @@ def mann_whitney(rows: DataFrame, by: Sequence[str], value: str, label: str) ->
     Gives n0, n1, mean0, mean1, the u_statistic of class 0 and the normal p_value with tie and
     continuity correction, which is null if all values are equal.
     """
+    return _rank_test(rows, by, value, label).drop("distinct_values")
+
+
+def exact_mann_whitney(
+    rows: DataFrame, by: Sequence[str], value: str, label: str, exact_up_to: int = EXACT_UP_TO
+) -> DataFrame:
+    """Like `mann_whitney`, with the exact p_value wherever the normal one is a poor stand-in.
+
+    A group `is_exact` if its values are all distinct and its smaller class has at most `exact_up_to` rows,
+    however many the other has. Only its class sizes and U are needed for that, not its rows.
+    """
+
+    @F.arrow_udf("double")
+    def share_up_to(smaller: pa.Array, larger: pa.Array, u: pa.Array) -> pa.Array:
+        share = cache(rank_sum_share)
+        cases = zip(smaller.to_pylist(), larger.to_pylist(), u.to_pylist())
+        return pa.array([None if None in case else share(*case) for case in cases], pa.float64())
+
+    n0, n1, u, is_exact = map(F.col, ("n0", "n1", "u_statistic", "is_exact"))
+    is_small = (F.least(n0, n1) <= exact_up_to) & (F.col("distinct_values") == n0 + n1)
+    tail = share_up_to(F.least(n0, n1), F.greatest(n0, n1), F.when(is_exact, F.least(u, n0 * n1 - u).cast("bigint")))
+    p_value = F.when(is_exact, F.least(2 * tail, F.lit(1.0))).otherwise(F.col("p_value"))
+    tested = _rank_test(rows, by, value, label).withColumn("is_exact", is_small).withColumn("p_value", p_value)
+    return tested.select(*by, n0, n1, "mean0", "mean1", u, is_exact, _flushed(F.col("p_value")).alias("p_value"))
+
+
+def rank_sum_share(smaller: int, larger: int, u: int) -> float:
+    """The share of all ways to deal distinct values into two classes of these sizes in which U is at most `u`.
+
+    The numbers of ways are the coefficients of the product of (1 - q^(larger + i)) / (1 - q^i) over i up to
+    `smaller`. They are whole numbers of any size, so nothing is lost to rounding.
+    """
+    ways = np.zeros(u + 1, object)
+    ways[0] = 1
+    for step in range(1, smaller + 1):
+        ways[larger + step :] = ways[larger + step :] - ways[: -(larger + step)]
+        for start in range(step):
+            ways[start::step] = ways[start::step].cumsum()
+    return ways.sum() / math.comb(smaller + larger, smaller)
+
+
+def jarque_bera(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """count, skewness, kurtosis, jb_statistic and p_value of the Jarque-Bera test for each group.
+
+    Tasks merge their central moments, so one pass gives a p-value for a group of any size. The four results
+    are null below 3 rows or if all values are equal. The kurtosis of a normal distribution is 3.
+    """
+    is_testable = (F.count(value) >= 3) & (F.min(value) < F.max(value))
+    moments = rows.groupBy(*by).agg(
+        F.count(value).alias("count"),
+        F.when(is_testable, F.skewness(value)).alias("skewness"),
+        F.when(is_testable, F.kurtosis(value) + 3).alias("kurtosis"),
+    )
+    tested = moments.selectExpr("*", "count / 6 * (pow(skewness, 2) + pow(kurtosis - 3, 2) / 4) AS jb_statistic")
+    return tested.withColumn("p_value", _flushed(F.exp(-F.col("jb_statistic") / 2)))
+
+
+def chi_square_of_shares(rows: DataFrame, in1: str, in0: str, n1: str, n0: str) -> DataFrame:
+    """Test in each row whether the shares `in1` of `n1` and `in0` of `n0` differ, without continuity correction.
+
+    Adds `direction`, the sign of the difference, `chi_square`, which is 0 if a margin is empty, and `p_value`.
+    """
+    gap = f"cast({in1} AS decimal(18)) * {n0} - cast({in0} AS decimal(18)) * {n1}"
+    margins = f"double({n0}) * {n1} * ({in1} + {in0}) * ({n1} + {n0} - {in1} - {in0})"
+    statistic = f"nvl(try_divide(({n0} + {n1}) * pow({gap}, 2), {margins}), 0) AS chi_square"
+    tested = rows.selectExpr("*", f"int(sign({gap})) AS direction", statistic)
+    tested = tested.withColumn("z", F.sqrt("chi_square")).withColumn("p_value", 2 * normal_upper_tail(F.col("z")))
+    return tested.withColumn("p_value", _flushed(F.col("p_value"))).drop("z")
+
+
+def benjamini_hochberg(tests: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add `q_value`: the lowest false discovery rate at which a row's `p_value` stands out within its group.
+
+    That takes a rank and a running minimum over the whole group. Both are worked out over distinct p-values
+    within narrow bands and then over the bands, so no task sorts a group. `tests` is read more than once.
+    """
+    band = F.floor(-BANDS_PER_UNIT * F.sqrt(-F.log(F.greatest("p_value", F.lit(SMALLEST_P))))).alias("band")
+    levels = tests.groupBy(*by, "p_value").count().select("*", band)
+    earlier = Window.partitionBy(*by).orderBy("band")
+    bands = levels.groupBy(*by, "band").agg(F.sum("count").alias("size"))
+    before = (F.sum("size").over(earlier) - F.col("size")).alias("before")
+    bands = checkpoint(bands.select(*by, "band", before, F.sum("size").over(Window.partitionBy(*by)).alias("total")))
+
+    in_band = Window.partitionBy(*by, "band")
+    rank = F.col("before") + F.sum("count").over(in_band.orderBy("p_value"))
+    rated = attach(levels, bands, [*by, "band"]).withColumn("rate", F.col("p_value") * F.col("total") / rank)
+    rated = checkpoint(rated.withColumn("rate", F.min("rate").over(in_band.orderBy(F.desc("p_value")))))
+
+    later = Window.partitionBy(*by).orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
+    floors = rated.groupBy(*by, "band").agg(F.min(F.min("rate")).over(later).alias("later_rate"))
+    q_values = attach(rated, floors, [*by, "band"]).selectExpr(*by, "p_value", "least(rate, later_rate) AS q_value")
+    joined = attach(tests, checkpoint(q_values), [*by, "p_value"], spread=tests.columns)
+    return joined.select(*tests.columns, "q_value")
+
+
+def _flushed(p_value: Column) -> Column:
+    return F.when(p_value < SMALLEST_P, 0.0).otherwise(p_value)
+
+
+def _rank_test(rows: DataFrame, by: Sequence[str], value: str, label: str) -> DataFrame:
     counts = (
         rows.where(F.col(value).isNotNull() & F.col(label).isin(0, 1))
         .groupBy(*by, value)
@@ -53,7 +167,7 @@ def mann_whitney(rows: DataFrame, by: Sequence[str], value: str, label: str) ->
     z = F.when(F.col("distinct_values") > 1, (F.abs(F.col("u_statistic") - pairs / 2) - 0.5) / F.sqrt(variance))
     p_value = F.when(F.col("z") <= 0, 1.0).otherwise(2 * normal_upper_tail(F.col("z")))
     scored = sums.where(pairs > 0).withColumn("z", z)
-    return scored.select(*by, "n0", "n1", "mean0", "mean1", "u_statistic", p_value.alias("p_value"))
+    return scored.select(*by, "n0", "n1", "mean0", "mean1", "u_statistic", p_value.alias("p_value"), "distinct_values")
 
 
 def shapiro_wilk(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:

@@ -37,6 +37,7 @@ def exploratory_report(
         bigram_counts=partial(bigram_counts, corpus),
         word_counts=partial(word_counts, corpus),
         length_normality_test=lengths.normality_test,
+        length_moment_test=lengths.moment_test,
         length_rank_test=lengths.rank_test,
         length_summary=lengths.summary,
         length_histogram=lengths.histogram,

@@ -9,7 +9,7 @@ from filingwake.functions.sections import SECTIONS, find_sections
 from filingwake.operators import distributions
 from filingwake.operators.event_study import TARGETS, row_per_horizon
 from filingwake.operators.ranking import top_per_group, value_for
-from filingwake.operators.significance import mann_whitney, shapiro_wilk
+from filingwake.operators.significance import exact_mann_whitney, jarque_bera, mann_whitney, shapiro_wilk
 from filingwake.plans.prices import ANNUAL, FILING_COLUMNS, FORMS, QUARTERLY, stored_filings, with_stored_prices
 from filingwake.plans.text import row_per_section, word_corpus
 from filingwake.sources.catalog import read_table
@@ -102,6 +102,14 @@ class LengthStudy:
         """The Shapiro-Wilk test per form and three-day direction."""
         return shapiro_wilk(self.filings, [*_FORM, "target_3"], LENGTH).withColumnsRenamed(_LENGTH_NAMES)
 
+    def moment_test(self) -> DataFrame:
+        """The Jarque-Bera test per form and three-day direction."""
+        return jarque_bera(self.filings, [*_FORM, "target_3"], LENGTH).withColumnsRenamed(_LENGTH_NAMES)
+
+    def company_rank_tests(self) -> DataFrame:
+        """The Mann-Whitney test between the three-day directions of each ticker and form, exact for small classes."""
+        return exact_mann_whitney(self.filings, ["ticker", *_FORM], LENGTH, "target_3").drop("mean0", "mean1")
+
     def rank_test(self) -> DataFrame:
         """The Mann-Whitney test between the three-day directions of each form."""
         return mann_whitney(self.filings, _FORM, LENGTH, "target_3")
@@ -166,6 +174,16 @@ def length_rank_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return LengthStudy.of_stored_filings(spark, data_dir).rank_test()
 
 
+def length_moment_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jarque-Bera test of filing length per form and price direction, which has a p-value for a class of any size."""
+    return LengthStudy.of_stored_filings(spark, data_dir).moment_test()
+
+
+def company_exact_rank_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mann-Whitney test per company and form, which a difference in length between companies can't mislead."""
+    return LengthStudy.of_stored_filings(spark, data_dir).company_rank_tests()
+
+
 def section_length_rank_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Mann-Whitney test of section length against price direction, for every form, section and horizon."""
     found = find_sections(F.col("full_content"), SECTIONS, ["words"])

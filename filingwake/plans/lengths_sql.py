@@ -75,8 +75,14 @@ FROM (UNPIVOT ({LENGTHS}) ON {TARGET_COLUMNS} INTO NAME target VALUE target_valu
 GROUP BY report_type, is_long, target, target_value"""
 
 
+def both_tails(z: str) -> str:
+    """An expression: the normal probability beyond `z` and its opposite, by Simpson's rule over 4000 steps."""
+    return f"""if({z} <= 0, 1, sqrt(2 / pi()) / 1200 * list_sum(list_transform(
+        range(4000), lambda i: if(i = 0, 1, 2 + 2 * (i % 2)) * exp(-pow({z} + i / 400, 2) / 2))))"""
+
+
 def _rank_test(cases: str, by: str) -> str:
-    """From average ranks; the normal probability comes from Simpson's rule over 4000 steps."""
+    """From average ranks."""
     return f"""
     WITH ranked AS (
         SELECT *, count(*) OVER (PARTITION BY {by}, words) AS tied,
@@ -92,9 +98,7 @@ def _rank_test(cases: str, by: str) -> str:
         SELECT *, if(varies, (abs(u_statistic - n0 * n1 / 2) - 0.5)
                              / sqrt(n0 * n1 / 12 * (n + 1 - ties / (n * (n - 1)))), NULL) AS z
         FROM sums)
-    SELECT {by}, n0, n1, mean0, mean1, u_statistic,
-           if(z <= 0, 1, sqrt(2 / pi()) / 1200 * list_sum(list_transform(
-               range(4000), lambda i: if(i = 0, 1, 2 + 2 * (i % 2)) * exp(-pow(z + i / 400, 2) / 2)))) AS p_value
+    SELECT {by}, n0, n1, mean0, mean1, u_statistic, {both_tails("z")} AS p_value
     FROM scores"""
 
 
@@ -110,3 +114,31 @@ SECTION_LENGTH_RANK_TESTS = _rank_test(
     WHERE report_type IN ('10-Q', '10-K') AND words IS NOT NULL""",
     "report_type, section_name, horizon",
 )
+
+LENGTH_MOMENT_TEST = f"""
+SELECT report_type, target_3, count(*) AS filings,
+       if(count(*) >= 3 AND min(words) < max(words), avg(gap ** 3) / avg(gap ** 2) ** 1.5, NULL) AS skewness,
+       if(skewness IS NOT NULL, avg(gap ** 4) / avg(gap ** 2) ** 2, NULL) AS kurtosis,
+       filings / 6 * (skewness ** 2 + (kurtosis - 3) ** 2 / 4) AS jb_statistic,
+       if(exp(-jb_statistic / 2) < 1e-300, 0, exp(-jb_statistic / 2)) AS p_value
+FROM (SELECT *, words - avg(words) OVER (PARTITION BY report_type, target_3) AS gap FROM ({LENGTHS}))
+GROUP BY report_type, target_3"""
+
+# The walk takes a group's filings from the shortest, and counts the ways to have `chosen` some for the smaller class.
+COMPANY_RANK_TESTS = f"""
+WITH RECURSIVE cases AS MATERIALIZED (SELECT ticker, report_type, words, target_3 AS target FROM ({LENGTHS})),
+tests AS MATERIALIZED (
+    SELECT *, least(n0, n1) AS smaller, n0 + n1 AS n, smaller <= 8 AND lengths = n AS is_exact
+    FROM ({_rank_test("FROM cases", "ticker, report_type")})
+    JOIN (SELECT ticker, report_type, count(DISTINCT words) AS lengths FROM cases GROUP BY ALL)
+    USING (ticker, report_type)),
+walk(smaller, n, taken, chosen, u, ways) AS (
+    SELECT DISTINCT smaller, n, 0::BIGINT, 0::BIGINT, 0::BIGINT, 1::HUGEINT FROM tests WHERE is_exact
+    UNION ALL
+    SELECT smaller, n, taken + 1, chosen + pick, u + pick * (taken - chosen), sum(ways)
+    FROM walk, range(2) picks(pick) WHERE taken < n AND chosen + pick <= smaller GROUP BY ALL),
+spread AS MATERIALIZED (SELECT smaller, n, u, ways FROM walk WHERE taken = n AND chosen = smaller)
+SELECT ticker, report_type, n0, n1, u_statistic, is_exact,
+       if(is_exact, least(1, 2 * sum(ways) FILTER (u >= greatest(u_statistic, n0 * n1 - u_statistic)) / sum(ways)),
+          any_value(p_value)) AS p_value
+FROM tests LEFT JOIN spread USING (smaller, n) GROUP BY ticker, report_type, n0, n1, u_statistic, is_exact"""

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingwake.functions.hashing import hash_bucket
@@ -17,8 +17,10 @@ from filingwake.operators.frequencies import (
     listed_once,
     most_frequent,
 )
+from filingwake.operators.joins import attach
 from filingwake.operators.ranking import rank_in_groups, top_per_group, value_for
-from filingwake.plans.prices import ANNUAL, FORMS, QUARTERLY, stored_filings, with_stored_prices
+from filingwake.operators.significance import benjamini_hochberg, chi_square_of_shares
+from filingwake.plans.prices import ANNUAL, FORMS, QUARTERLY, priced_filings, stored_filings
 from filingwake.plans.text import lemma_corpus, row_per_section
 from filingwake.scratch import checkpoint
 from filingwake.sources.catalog import read_table
@@ -31,6 +33,9 @@ TOP_WORDS = {QUARTERLY: 30, ANNUAL: 25}
 COMMON_WORDS = {QUARTERLY: 500, ANNUAL: 400}
 TOP_BIGRAMS = 20
 
+# A word is tested against the price direction if so many filings of a form hold it.
+MIN_TESTED_FILINGS = 5
+
 # A pair is frequent from this share of its class's pairs on; its estimate may be short by the error.
 FREQUENT_SHARE = 0.001
 FREQUENT_ERROR = 0.00025
@@ -93,11 +98,31 @@ def word_rank_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.withColumn("rank_shift", F.col("rank_not_up") - F.col("rank_up"))
 
 
+def word_direction_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every word of a form, whether filings before a price rise hold it more or less often than chance allows.
+
+    `q_value` allows for the number of words tested: of those with at most 0.05, about 5 percent are false finds.
+    A form that lacks one of the two directions has no rows.
+    """
+
+    def per_direction(count: str) -> list[Column]:
+        return [F.expr(f"sum(if(target_3 = {target}, {count}, 0))") for target in (1, 0)]
+
+    corpus, held = study_corpus(spark, data_dir), ("filings_up", "filings_not_up")
+    sizes = corpus.documents.groupBy("report_type").agg(*per_direction("1")).toDF("report_type", "n1", "n0")
+    holders = corpus.ngram_statistics(CLASS, [1]).where(is_alphabetic(F.col("ngram"))).groupBy("report_type", "ngram")
+    counts = holders.agg(*per_direction("documents")).toDF("report_type", "word", *held)
+    common = counts.where(f"filings_up + filings_not_up >= {MIN_TESTED_FILINGS}")
+    cases = attach(common, checkpoint(sizes.where("n1 > 0 AND n0 > 0")), ["report_type"], spread=["word"])
+    tests = chi_square_of_shares(cases, *held, "n1", "n0").drop("n1", "n0")
+    return benjamini_hochberg(checkpoint(tests), ["report_type"])
+
+
 def section_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent words of the discussion and risk factor sections per form and price direction."""
     sections = (MDA, RISK_FACTORS)
     found = find_sections(F.col("full_content"), sections, ["text"])
-    filings = with_stored_prices(stored_filings(spark, data_dir, FORMS).withColumn("found", found), data_dir)
+    filings = priced_filings(spark, data_dir, FORMS).withColumn("found", found)
     documents = row_per_section(filings, sections, "text")
     group = ("report_type", "section_name", "target_3")
     corpus = lemma_corpus(documents, data_dir, "text", key=("report_id", "section_name"))

@@ -1,7 +1,7 @@
 """The results of `words` and `exploration` in DuckDB SQL."""
 
 from filingwake.plans.datasets_sql import SECTION_DATASET
-from filingwake.plans.lengths_sql import LENGTH_RANK_TEST, LENGTHS
+from filingwake.plans.lengths_sql import LENGTH_RANK_TEST, LENGTHS, both_tails
 from filingwake.plans.prices_sql import STUDIED_FILINGS
 from filingwake.plans.text_sql import lemmas_of, words_of
 
@@ -99,3 +99,22 @@ FROM (SELECT {_CLASS}, count(*) AS filings, avg(words) AS mean_length, median(wo
 LEFT JOIN ({_top(CLASS_WORD_COUNTS, "word", 1)}) USING ({_CLASS})
 LEFT JOIN ({_top(CLASS_BIGRAM_COUNTS, "bigram", 1)}) USING ({_CLASS})
 LEFT JOIN ({LENGTH_RANK_TEST}) USING (report_type)"""
+
+WORD_DIRECTION_TESTS = f"""
+WITH sizes AS (
+    SELECT report_type, count(*) FILTER (target_3 = 1) AS n1, count(*) FILTER (target_3 = 0) AS n0, count(*) AS n
+    FROM ({STUDIED_FILINGS}) GROUP BY report_type HAVING n1 > 0 AND n0 > 0),
+held AS (
+    SELECT report_type, word, sum(filings * target_3)::BIGINT AS a, sum(filings * (1 - target_3))::BIGINT AS b
+    FROM ({CLASS_WORD_COUNTS}) GROUP BY report_type, word HAVING sum(filings) >= 5),
+tests AS MATERIALIZED (
+    SELECT report_type, word, a AS filings_up, b AS filings_not_up, sign(a * n0 - b * n1)::INT AS direction,
+           if(a + b = n, 0, n * (a * n0 - b * n1) ** 2 / (n0 * n1 * (a + b) * (n - a - b))) AS chi_square
+    FROM held JOIN sizes USING (report_type)),
+tails AS (SELECT chi_square, {both_tails("sqrt(chi_square)")} AS tail FROM (SELECT DISTINCT chi_square FROM tests)),
+numbered AS (
+    SELECT tests.*, if(tail < 1e-300, 0, tail) AS p_value, count(*) OVER (PARTITION BY report_type) AS m,
+           row_number() OVER (PARTITION BY report_type ORDER BY tail) AS number
+    FROM tests JOIN tails USING (chi_square))
+SELECT * EXCLUDE (m, number), min(p_value * m / number) OVER (PARTITION BY report_type ORDER BY number DESC) AS q_value
+FROM numbered"""
