@@ -1,14 +1,13 @@
 """As-of joins of dated events with a daily series."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filingwake.operators.joins import attach, fits_broadcast, measure_bytes
-from filingwake.operators.sidecar import SOURCE_FILE, attach_by_file
 
 # The events of one key and day are spread over this many slots. Adaptive execution alone wouldn't do:
 # it goes by compressed size, so it takes a huge group of near-identical texts for a small one.
@@ -67,21 +66,32 @@ class AsOfJoin:
         matched = days.selectExpr(self.key, f"date_from_unix_date(day) AS {self.event_date}", "salt", *matches)
         return matched.where("salt IS NOT NULL")
 
-    def attach(self, events: DataFrame, per_slot: DataFrame, in_place: bool = True) -> DataFrame:
+    def attach(
+        self,
+        events: DataFrame,
+        per_slot: DataFrame,
+        in_place: bool = True,
+        deal: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
         """Give every event the fixed-width columns that were worked out for its `slot`.
 
-        With `in_place`, for wide rows, the events aren't shuffled: `per_slot` is broadcast or, if it is too
-        large and the events tell their `SOURCE_FILE`, handed to them file by file. It has at most one
-        row per event, so the events' keys bound its size without computing it. Narrow rows that are
-        costly to make do better without: they are then made while the series is searched.
+        With `in_place`, for wide rows, `per_slot` is broadcast if it fits. It has at most one row per event,
+        so the events' keys bound its size without computing it. Otherwise it first meets those keys alone, and
+        then the events by `event_id`: events that are stored in buckets of that id stay where they are.
+        Narrow rows that are costly to make do better without: they are then made while the series is searched.
+
+        `deal` repartitions the result by a column that it derives from the events' id and date. Both sides of
+        a join by id are dealt beforehand and meet there, so that wide rows are shuffled only once.
         """
         size = measure_bytes(events.select(self.key), widened_to=per_slot.schema) if in_place else math.inf
         slotted = events.selectExpr("*", self._salt)
-        if in_place and SOURCE_FILE in events.columns and not fits_broadcast(per_slot, size):
-            keys = slotted.select(SOURCE_FILE, self.event_id, *self.slot)
-            per_event = attach(keys, per_slot, self.slot, "left", size)
-            return attach_by_file(events, per_event.drop(*self.slot), self.event_id, size)
-        return attach(slotted, per_slot, self.slot, "left", size).drop("salt")
+        if not in_place or fits_broadcast(per_slot, size):
+            return deal(attach(slotted, per_slot, self.slot, "left", size).drop("salt"))
+        keys = [self.event_id, *self.slot]
+        per_event = attach(slotted.select(keys), per_slot, self.slot, "inner", size).dropDuplicates(keys)
+        events, per_event = deal(events), deal(per_event).drop(*self.slot)
+        shared = [name for name in events.columns if name in per_event.columns]
+        return events.join(per_event.hint("merge"), shared, "left")
 
     def nearer(self, lookup: Lookup, held: str, offered: str) -> Column:
         """Of two matches found in different parts of a series, the one that the whole series would give."""

@@ -1,6 +1,7 @@
 """The closes around each filing's publication and the direction targets that follow from them."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ BEFORE = Lookup("before", forward=False)
 AFTER = {horizon: Lookup(f"after_{horizon}", True, offset) for horizon, offset in HORIZON_OFFSETS.items()}
 LOOKUPS = (BEFORE, *AFTER.values())
 
+PERIOD = "publication_period"
 EVENT_KEY = ("ticker", "publication_date")
 QUOTE_JOIN = AsOfJoin(*EVENT_KEY, event_id="report_id", series_date="quote_date", sequence="quote_id")
 
@@ -44,8 +46,17 @@ def matched_closes() -> list[Column]:
 
 def with_closes(filings: DataFrame, quotes: DataFrame, in_place: bool = True) -> DataFrame:
     """Every filing with its five `CLOSES`. See `AsOfJoin.attach` for `in_place`."""
-    closes = quote_matches(filings, quotes).select(*QUOTE_JOIN.slot, *matched_closes())
-    return QUOTE_JOIN.attach(filings, closes, in_place)
+    return QUOTE_JOIN.attach(filings, _slot_closes(filings, quotes), in_place)
+
+
+def with_closes_by_date(filings: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Like `with_closes`, dealt `by_publication`. That is the only shuffle of the filings, at any size."""
+    deal = partial(by_publication, filings=filings)
+    return QUOTE_JOIN.attach(filings, _slot_closes(filings, quotes), deal=deal).drop(PERIOD)
+
+
+def _slot_closes(filings: DataFrame, quotes: DataFrame) -> DataFrame:
+    return quote_matches(filings, quotes).select(*QUOTE_JOIN.slot, *matched_closes())
 
 
 def with_targets(closes: DataFrame, band: float = FLAT_BAND, unknown: int | None = 0) -> DataFrame:
@@ -64,15 +75,21 @@ def priced(filings: DataFrame, quotes: DataFrame, in_place: bool = True) -> Data
     return with_targets(with_closes(filings, quotes, in_place).where("close_day_before IS NOT NULL"))
 
 
+def priced_by_date(filings: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Like `priced`, dealt `by_publication`."""
+    return with_targets(with_closes_by_date(filings, quotes).where("close_day_before IS NOT NULL"))
+
+
 def labelled(filings: DataFrame, quotes: DataFrame, target: str) -> DataFrame:
     """Like `priced`, but with a single one of the `TARGETS`, so that less has to reach the filings."""
-    closes = quote_matches(filings, quotes).select(*QUOTE_JOIN.slot, *matched_closes())
-    return QUOTE_JOIN.attach(filings, with_targets(closes).select(*QUOTE_JOIN.slot, target)).dropna(subset=[target])
+    labels = with_targets(_slot_closes(filings, quotes)).select(*QUOTE_JOIN.slot, target)
+    return QUOTE_JOIN.attach(filings, labels).dropna(subset=[target])
 
 
 def by_publication(rows: DataFrame, filings: DataFrame) -> DataFrame:
     """Deal rows that stem from `filings` into partitions of rising publication dates, still to be sorted within.
 
+    The partition's number is added as `PERIOD`.
     A range shuffle would first compute all rows, text included, to sample them. Here the bounds come from
     the number of filings per day, a table that the calendar bounds. A busy day is spread over several tasks.
     """
@@ -82,7 +99,7 @@ def by_publication(rows: DataFrame, filings: DataFrame) -> DataFrame:
     days = days.selectExpr("publication_date AS dated", f"struct(count, {earlier}, {total}) AS day")
     task = F.expr(f"int((day.earlier + pmod(hash(report_id), day.count)) * {tasks} div day.total)")
     placed = rows.join(F.broadcast(days), F.expr("publication_date <=> dated"))
-    return placed.repartitionById(tasks, task).select(*rows.columns)
+    return placed.select(*rows.columns, task.alias(PERIOD)).repartitionById(tasks, PERIOD)
 
 
 def row_per_horizon(rows: DataFrame, **patterns: str) -> DataFrame:

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from filingwake.functions.sections import MDA, SECTIONS, find_sections, section_text
 from filingwake.functions.text import one_line
-from filingwake.operators.event_study import CLOSES, TARGETS, by_publication
-from filingwake.plans.prices import FILING_COLUMNS, FORMS, priced_filings, stored_filings, with_stored_prices
+from filingwake.operators.event_study import CLOSES, TARGETS, priced_by_date
+from filingwake.plans.prices import FILING_COLUMNS, FORMS, priced_filings, stored_filings
 from filingwake.plans.text import lemma_corpus
 from filingwake.scratch import new_folder
-from filingwake.sources.csv import parse_list_literal, read_indexed_csv, with_row_index, write_csv
+from filingwake.sources.catalog import read_table
+from filingwake.sources.csv import parse_list_literal, read_csv, read_indexed_csv, with_row_index, write_csv
 from filingwake.sources.files import list_names, publish_parquet
+from filingwake.sources.table import Table
 
 FILING_FIELDS = "ticker string NOT NULL, publication_date date, report_date date, report_type string NOT NULL"
 PRICE_FIELDS = ", ".join([*(f"{name} double" for name in CLOSES), *(f"{name} int" for name in TARGETS)])
@@ -26,41 +28,41 @@ TOKEN_CSV_SCHEMA = "report_id bigint, report_type string NOT NULL, tokens string
 
 def build_full_text_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the 10-Q and 10-K training tables with each filing's whole text on one line."""
-    filings = priced_filings(spark, data_dir, FORMS)
-    text = one_line(F.col("full_content")).alias("full_content")
-    dataset = filings.select(*FILING_COLUMNS, text, *CLOSES, *TARGETS)
-    path = f"{output_dir or new_folder(spark, 'datasets')}/full_text_dataset"
-    write_form_csv(dataset, stored_filings(spark, data_dir, FORMS), path)
-    return dataset
+    filings = priced_by_date(stored_filings(spark, data_dir, FORMS), read_table(spark, data_dir, "daily_quotes"))
+    dataset = filings.select(*FILING_COLUMNS, one_line(F.col("full_content")).alias("full_content"), *CLOSES, *TARGETS)
+    return write_form_csv(dataset, f"{output_dir or new_folder(spark, 'datasets')}/full_text_dataset")
 
 
 def build_mda_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the 10-Q and 10-K training tables with only the management discussion of each filing."""
-    dataset = mda_dataset(spark, data_dir)
-    path = f"{output_dir or new_folder(spark, 'datasets')}/mda_dataset"
-    write_form_csv(dataset, stored_filings(spark, data_dir, FORMS), path)
-    return dataset
+    reports, quotes = (read_table(spark, data_dir, name) for name in ("reports", "daily_quotes"))
+    return write_mda_dataset(reports, quotes, output_dir or new_folder(spark, "datasets"))
 
 
 def build_token_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every priced filing as a list of noun lemmas, so that analyses need not clean the text again."""
-    corpus = lemma_corpus(priced_filings(spark, data_dir), data_dir)
-    dataset = corpus.documents.withColumn("tokens", corpus.tokens()).select(
-        *FILING_COLUMNS, "tokens", F.size("tokens").alias("full_content_length"), *CLOSES, *TARGETS
-    )
+    dataset = tokenised(priced_filings(spark, data_dir), data_dir)
     return publish_parquet(dataset, f"{output_dir or new_folder(spark, 'datasets')}/token_dataset")
 
 
 def build_section_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the three studied sections of every priced filing with their word counts and the targets."""
-    filings = stored_filings(spark, data_dir).withColumn("found", find_sections(F.col("full_content"), SECTIONS))
+    filings = priced_filings(spark, data_dir).withColumn("found", find_sections(F.col("full_content"), SECTIONS))
     sections = []
     for name, _, _ in SECTIONS:
         sections += [f"found.{name}.text AS {name}", f"found.{name}.words AS {name}_length"]
-    dataset = with_stored_prices(filings, data_dir).selectExpr(*FILING_COLUMNS, *sections, *TARGETS)
+    dataset = filings.selectExpr(*FILING_COLUMNS, *sections, *TARGETS)
     return publish_parquet(dataset, f"{output_dir or new_folder(spark, 'datasets')}/section_dataset")
 
 
+def tokenised(filings: DataFrame, data_dir: str) -> DataFrame:
+    """Priced filings as rows of the token dataset."""
+    corpus = lemma_corpus(filings, data_dir)
+    return corpus.documents.withColumn("tokens", corpus.tokens()).select(
+        *FILING_COLUMNS, "tokens", F.size("tokens").alias("full_content_length"), *CLOSES, *TARGETS
+    )
+
+
 def with_mda(filings: DataFrame) -> DataFrame:
     """The filings with their management discussion as `mda`, null if there is none, in place of full_content."""
     return filings.withColumn("mda", section_text(F.col("full_content"), MDA)).drop("full_content")
@@ -68,13 +70,24 @@ def with_mda(filings: DataFrame) -> DataFrame:
 
 def mda_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that `build_mda_dataset` writes."""
-    return with_stored_prices(with_mda(stored_filings(spark, data_dir, FORMS)), data_dir).select(*MDA_COLUMNS)
+    return with_mda(priced_filings(spark, data_dir, FORMS)).select(*MDA_COLUMNS)
 
 
-def write_form_csv(dataset: DataFrame, filings: DataFrame, path: str) -> None:
-    """Write rows made from `filings` as indexed CSV files, oldest first, in folders `form=10-K` and so on."""
-    periods = by_publication(dataset.withColumn("form", F.col("report_type")), filings)
-    write_csv(with_row_index(periods.sortWithinPartitions("form", "publication_date", "report_id")), path, ["form"])
+def write_mda_dataset(reports: DataFrame, quotes: DataFrame, folder: str) -> DataFrame:
+    """Write `mda_dataset` into a folder. Each text is searched once, and only the section is shuffled."""
+    dataset = priced_by_date(with_mda(reports.where(F.col("report_type").isin(*FORMS))), quotes)
+    return write_form_csv(dataset.select(*MDA_COLUMNS), f"{folder}/mda_dataset")
+
+
+def write_form_csv(periods: DataFrame, path: str) -> DataFrame:
+    """Write rows of `priced_by_date` as indexed CSV files, oldest first, in folders `form=10-K` and so on.
+
+    Returns the rows as read from those files, so that using them doesn't build them again.
+    """
+    rows = periods.withColumn("form", F.col("report_type")).sortWithinPartitions("form", "publication_date", "report_id")
+    indexed = with_row_index(rows)
+    write_csv(indexed, path, ["form"])
+    return read_csv(periods.sparkSession, path, indexed.schema).select(periods.columns)
 
 
 def read_full_text_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -94,9 +107,15 @@ def read_mda_dataset(spark: SparkSession, path: str) -> DataFrame:
     return read_mda_csv(spark, path)
 
 
+def token_table(spark: SparkSession, path: str) -> Table:
+    """A token dataset as a table, which lies in buckets of report_id once it takes updates."""
+    return Table(spark, path, TOKEN_SCHEMA.replace(" NOT NULL", ""), ["report_id"], bucketed_by="report_id")
+
+
 def read_token_dataset(spark: SparkSession, path: str) -> DataFrame:
-    """The table that `build_token_dataset` or `legacy.import_datasets` wrote."""
-    return spark.read.schema(TOKEN_SCHEMA).parquet(path)
+    """The table that `build_token_dataset`, `update_token_dataset` or `legacy.import_datasets` wrote."""
+    table = token_table(spark, path)
+    return table.read().where("close_day_before IS NOT NULL") if table.has_batches() else table.read()
 
 
 def read_token_csv(spark: SparkSession, path: str) -> DataFrame:

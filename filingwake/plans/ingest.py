@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingwake.functions.text import file_name, unix_line_ends
-from filingwake.operators.event_study import CLOSES, TARGETS, priced
+from filingwake.operators.event_study import CLOSES, TARGETS
 from filingwake.operators.filers import watched_ciks, watched_filings
-from filingwake.plans.datasets import MDA_COLUMNS, with_mda, write_form_csv
-from filingwake.plans.prices import FORMS
+from filingwake.plans.datasets import write_mda_dataset
 from filingwake.plans.warehouse import Warehouse, report_rejected
 from filingwake.scratch import checkpoint, new_folder
 from filingwake.session import run_concurrently
@@ -112,10 +111,10 @@ def raw_feeds_to_dataset(
         return warehouse.load_reports(read_feed(spark, data_dir, "filing_files", files_dir), ciks)
 
     quotes, reports = run_concurrently(spark, [load_quotes, load_companies_and_reports])
-    filings = reports.read(with_source=True).where(F.col("report_type").isin(*FORMS))
-    dataset = priced(with_mda(filings), quotes.read()).select(*MDA_COLUMNS, F.isnotnull("file_path").alias("is_new"))
-    write_form_csv(dataset.drop("is_new"), filings, f"{warehouse.folder}/mda_dataset")
-    return dataset.select(*KEYS["reports"], "is_new", *CLOSES, *TARGETS, F.length("mda").alias("mda_chars"))
+    written = write_mda_dataset(reports.read(), quotes.read(), warehouse.folder)
+    origins = reports.read().select("report_id", F.isnotnull("file_path").alias("is_new"))
+    dataset = written.withColumn("mda_chars", F.length("mda")).join(origins.hint("merge"), "report_id")
+    return dataset.select(*KEYS["reports"], "is_new", *CLOSES, *TARGETS, "mda_chars")
 
 
 def _warehouse(spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:

@@ -13,10 +13,10 @@ from filingwake.operators.event_study import (
     CLOSES,
     HORIZONS,
     TARGETS,
-    by_publication,
     priced,
     row_per_horizon,
     with_closes,
+    with_closes_by_date,
     with_quotes,
 )
 from filingwake.operators.market_index import against_index, equal_weight_index, published_index
@@ -32,16 +32,16 @@ FILING_COLUMNS = ("report_id", "ticker", "publication_date", "report_date", "rep
 
 
 def stored_filings(spark: SparkSession, data_dir: str, forms: Sequence[str] | None = None) -> DataFrame:
-    """The rows of the reports table, of all or some forms, with the file that each lies in."""
-    reports = read_table(spark, data_dir, "reports", with_source=True)
+    """The rows of the reports table, of all or some forms."""
+    reports = read_table(spark, data_dir, "reports")
     return reports.where(reports["report_type"].isin(*forms)) if forms else reports
 
 
 def with_stored_prices(filings: DataFrame, data_dir: str, in_place: bool = True) -> DataFrame:
     """The filings that have a close before publication, with closes and targets.
 
-    `stored_filings` stay where they are. Without `in_place` they are shuffled, which suits rows whose text
-    was first reduced to a few values.
+    `stored_filings` of a loaded table stay in their buckets; those of plain files are shuffled once if their prices
+    are too many to broadcast. Without `in_place` they always are, which suits rows reduced to a few values.
     """
     return priced(filings, read_table(filings.sparkSession, data_dir, "daily_quotes"), in_place)
 
@@ -53,9 +53,7 @@ def priced_filings(spark: SparkSession, data_dir: str, forms: Sequence[str] | No
 
 def event_study_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every filing with its last close before publication and its first after four horizons, oldest first."""
-    filings = stored_filings(spark, data_dir)
-    closes = with_closes(filings, read_table(spark, data_dir, "daily_quotes"))
-    periods = by_publication(closes.select(*FILING_COLUMNS, "full_content", *CLOSES), filings)
+    periods = with_closes_by_date(*_reports_and_quotes(spark, data_dir)).select(*FILING_COLUMNS, "full_content", *CLOSES)
     return periods.sortWithinPartitions("publication_date", "report_id")
 
 

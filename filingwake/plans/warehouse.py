@@ -16,7 +16,7 @@ from filingwake.operators.ranking import with_new_ids
 from filingwake.operators.rules import Rules
 from filingwake.scratch import checkpoint
 from filingwake.session import run_concurrently
-from filingwake.sources.catalog import KEYS, open_table, read_table
+from filingwake.sources.catalog import KEYS, open_table, read_table, table_path
 from filingwake.sources.files import publish_parquet
 from filingwake.sources.table import Table
 from filingwake.sources.vendor import COMPANY_MEMBERS, candle_rows, company_rows
@@ -60,7 +60,7 @@ class Warehouse:
     """The writable tables in `folder`. A table that is absent starts with the rows it has in `seed_dir`, if any.
 
     A load adds only keys that its table lacks, in one batch, so it can be stopped and repeated at will.
-    Of the stored rows it reads only the keys, and only those of the years that its input covers.
+    Of the stored rows it reads only the keys, and only those of the years and tickers that its input covers.
     Input that it turns away is written to `rejected/<table>/<batch name>`, with the reason. With
     `revise`, for feeds that arrive out of order, a row also takes the place of one that was loaded
     from a later response or file; the rows that a table started with never change.
@@ -79,7 +79,8 @@ class Warehouse:
             return first_loaded(rows) if name == "daily_quotes" else rows
 
         table = open_table(self.spark, self.folder, name)
-        return replace(table, schema=f"{table.schema}, {_ORIGINS[name]}").create_if_absent(seed)
+        table = replace(table, schema=f"{table.schema}, {_ORIGINS[name]}")
+        return table.create_if_absent(seed, like=table_path(self.seed_dir, name))
 
     def load_quotes(self, responses: DataFrame, batch_name: str = "latest") -> Table:
         """Add the candles of the vendor's responses; of several for a day, the earliest response wins."""
@@ -123,7 +124,7 @@ class Warehouse:
 
         table, valid = run_concurrently(self.spark, [lambda: self.table(name), screen])
         winners = first_per_key(valid, table.key, order)
-        rivals = prefiltered(table.in_years_of(valid).read(), valid.select(*table.key))
+        rivals = prefiltered(table.around(valid).read(), valid.select(*table.key))
         new = checkpoint(absent_from(winners, rivals, table.key))
         if not new.isEmpty():
             if table.row_id:

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingwake.operators.sidecar import source_file
 from filingwake.session import apply_defaults
 from filingwake.sources import files
 from filingwake.sources.folder import FOLDER_FEEDS
 from filingwake.sources.schemas import SCHEMAS
-from filingwake.sources.table import UPDATES, Table
+from filingwake.sources.table import UPDATES, Table, batch_of_file
 
 # The keys of the tables that the loaders write.
 KEYS = {
@@ -16,7 +15,15 @@ KEYS = {
     "companies": ("ticker",),
     "reports": ("ticker", "report_type", "publication_date", "report_date"),
 }
-_DATE_AND_ID = {"daily_quotes": ("quote_date", "quote_id"), "reports": ("publication_date", "report_id")}
+_LAYOUTS = {
+    "daily_quotes": {"dated_by": "quote_date", "row_id": "quote_id", "clustered_by": "ticker"},
+    "reports": {
+        "dated_by": "publication_date",
+        "row_id": "report_id",
+        "clustered_by": "ticker",
+        "bucketed_by": "report_id",
+    },
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -27,15 +34,13 @@ def table_path(data_dir: str, name: str) -> str:
 def open_table(spark: SparkSession, data_dir: str, name: str) -> Table:
     """The table `name` with its declared columns, to be read in splits and batches sized for long texts."""
     apply_defaults(spark)
-    return Table(spark, table_path(data_dir, name), SCHEMAS[name], KEYS.get(name, ()), *_DATE_AND_ID.get(name, ()))
+    return Table(spark, table_path(data_dir, name), SCHEMAS[name], KEYS.get(name, ()), **_LAYOUTS.get(name, {}))
 
 
-def read_table(
-    spark: SparkSession, data_dir: str, name: str, optional: bool = False, with_source: bool = False
-) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, optional: bool = False) -> DataFrame:
     """A table's current rows; see `Table.read`. An `optional` table that doesn't exist has none."""
     table = open_table(spark, data_dir, name)
-    return table.read_or_empty() if optional else table.read(with_source)
+    return table.read_or_empty() if optional else table.read()
 
 
 def read_stop_words(spark: SparkSession, data_dir: str, list_name: str) -> DataFrame:
@@ -57,8 +62,8 @@ def read_feed(spark: SparkSession, data_dir: str, name: str, files_dir: str | No
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table as a stream of the files that land in it.
 
-    The tables that the loaders write also deliver their updates, with the update's batch in `revision`, and
-    tell each row's `SOURCE_FILE`. A revision can arrive before the row that it revises.
+    The tables that the loaders write also deliver their updates, with the update's batch in `revision`.
+    A revision can arrive before the row that it revises.
     """
     apply_defaults(spark)
     # By default a file stream skips files that are a week older than the newest it has seen.
@@ -69,9 +74,9 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     inserted = reader.parquet(table_path(data_dir, f"{{{name}}}"))
     if name not in KEYS:
         return inserted
-    revision = F.regexp_extract("_metadata.file_path", ".*/batch=([0-9]+)/", 1).cast("int").alias("revision")
-    revised = reader.parquet(f"{table_path(data_dir, name)}{UPDATES}/batch=*").select("*", source_file(), revision)
-    return inserted.select("*", source_file()).unionByName(revised, allowMissingColumns=True)
+    revision = batch_of_file().alias("revision")
+    revised = reader.parquet(f"{table_path(data_dir, name)}{UPDATES}/batch=*").select("*", revision)
+    return inserted.unionByName(revised, allowMissingColumns=True)
 
 
 def register_views(spark: SparkSession, data_dir: str) -> None:

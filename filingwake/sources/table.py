@@ -1,16 +1,16 @@
 """A Parquet table that changes by whole batches."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filingwake.operators.dedupe import absent_from, first_per_key
-from filingwake.operators.joins import attach, fits_broadcast
-from filingwake.operators.sidecar import SOURCE_FILE, source_file
+from filingwake.operators.joins import attach
 from filingwake.sources import files
+from filingwake.sources.buckets import Buckets
 
 INSERTS, UPDATES, SNAPSHOTS = "", "/_updates", "/_snapshots"
 
@@ -18,6 +18,17 @@ INSERTS, UPDATES, SNAPSHOTS = "", "/_updates", "/_snapshots"
 UPDATES_PER_SNAPSHOT = 16
 UPDATED_SHARE = 0.25
 
+# A clustered table has small row groups, since that is what a reader can skip.
+ROW_GROUP_BYTES = 8 * 2**20
+
+# Up to about so many values of the clustering column are named to the reader; more are given as a range.
+MAX_NAMED_VALUES = 200
+
+
+def batch_of_file() -> Column:
+    """For a scan of a table's files: the number of the batch that each row lies in."""
+    return F.regexp_extract("_metadata.file_path", ".*/batch=([0-9]+)/", 1).cast("int")
+
 
 @dataclass(frozen=True)
 class Table:
@@ -26,8 +37,10 @@ class Table:
     All batches are numbered in one sequence. A batch appears through a single rename, so a stopped run
     leaves all of it or none, and it never changes. A table takes one writer at a time.
 
-    With `dated_by`, batches are partitioned by that column's year; with `row_id`, the table records the
-    highest id that it has seen. `years` and `until` narrow what is read; see `in_years_of` and `before`.
+    With `dated_by`, batches are partitioned by that column's year, and with `clustered_by` sorted by that
+    column, so that a row group holds few of its values. With `bucketed_by`, a column that identifies a row
+    through all its updates, they lie in buckets of it, and a join on it doesn't move them. With `row_id`, the
+    table records the highest id that it has seen. `scope` and `until` narrow what is read; see `around` and `before`.
     """
 
     spark: SparkSession
@@ -36,7 +49,9 @@ class Table:
     key: Sequence[str]
     dated_by: str | None = None
     row_id: str | None = None
-    years: Sequence[int] | None = None
+    clustered_by: str | None = None
+    bucketed_by: str | None = None
+    scope: Column | None = None
     until: float = float("inf")
 
     @property
@@ -49,12 +64,22 @@ class Table:
         """No stored `row_id` is above this; None if there is none."""
         return files.highest_mark(self.spark, f"{self.path}/_ids")
 
-    def create_if_absent(self, first_rows: Callable[[], DataFrame]) -> "Table":
-        """Start the table with `first_rows()` unless it has a batch already."""
+    @property
+    def buckets(self) -> Buckets | None:
+        """The buckets of the current rows: those of the last snapshot or else of the first batch, if it has any."""
+        if not self.bucketed_by:
+            return None
+        snapshots = self._batches(SNAPSHOTS)
+        base = self._folder(SNAPSHOTS, snapshots[-1]) if snapshots else self._folder(INSERTS, 0)
+        return Buckets.of(self.spark, self.bucketed_by, base)
+
+    def create_if_absent(self, first_rows: Callable[[], DataFrame], like: str | None = None) -> "Table":
+        """Start the table with `first_rows()` unless it has a batch already, with buckets for the files at `like`."""
         if not self.has_batches():
             if any(not name.startswith(("_", ".")) for name in files.list_names(self.spark, self.path)):
                 raise FileExistsError(f"{self.path} holds plain files; load into another folder to start a table.")
-            self.insert(first_rows())
+            expected = files.size(self.spark, like) if like and files.exists(self.spark, like) else 0
+            self._write(first_rows(), INSERTS, 0, self._buckets_for(expected))
         return self
 
     def has_batches(self) -> bool:
@@ -65,28 +90,34 @@ class Table:
         """Whether any row was ever revised."""
         return bool(self._batches(UPDATES))
 
-    def in_years_of(self, rows: DataFrame) -> "Table":
-        """A view that reads only the partitions in which `rows` can have their keys."""
-        if not self.dated_by:
+    def around(self, rows: DataFrame) -> "Table":
+        """A view that reads only the partitions and row groups in which `rows` can have their keys."""
+        if not (self.dated_by and self.clustered_by):
             return self
-        return replace(self, years=rows.agg(F.collect_set(F.year(self.dated_by))).first()[0])
+        value = F.col(self.clustered_by)
+        summary = [F.collect_set(F.year(self.dated_by)), F.min(value), F.max(value), F.approx_count_distinct(value)]
+        years, lowest, highest, n_values = rows.agg(*summary).first()
+        scope = F.col("year").isin(years) & value.between(lowest, highest)
+        if 1 < n_values <= MAX_NAMED_VALUES:
+            scope &= value.isin(rows.agg(F.collect_set(value)).first()[0])
+        return replace(self, scope=scope)
 
     def before(self, version: int) -> "Table":
         """A view of the table as it was when it had that `version`."""
         return replace(self, until=version)
 
-    def read(self, with_source: bool = False) -> DataFrame:
-        """The current rows, optionally with their `SOURCE_FILE`. Without pending updates this is a plain scan."""
+    def read(self) -> DataFrame:
+        """The current rows. Without pending updates this is a plain scan, and bucketed rows are never shuffled."""
         if not self.has_batches():
-            rows = self.spark.read.schema(self.schema).parquet(self.path)
-            return rows.select("*", source_file()) if with_source else rows
+            return self.spark.read.schema(self.schema).parquet(self.path)
         snapshots, inserts, updates = self._current_batches()
+        if self.scope is None and (buckets := self.buckets):
+            rows = self._scan_buckets(buckets, {SNAPSHOTS: snapshots, INSERTS: inserts}).drop("batch")
+            return self._revised_in_place(rows, self._scan_buckets(buckets, {UPDATES: updates})) if updates else rows
         rows = self._scan(INSERTS, inserts)
         if snapshots:
             rows = rows.union(self._scan(SNAPSHOTS, snapshots))
-        # A row's file is of use only as long as the row is not shuffled away from it.
-        in_place = with_source and (not updates or fits_broadcast(self._scan(UPDATES, updates).select(*self.key)))
-        return self._overlay(rows, updates, in_place).drop("batch", *([] if in_place else [SOURCE_FILE]))
+        return self._overlay(rows, updates).drop("batch")
 
     def read_or_empty(self) -> DataFrame:
         """Like `read`, but a table that doesn't exist yet has no rows."""
@@ -103,23 +134,23 @@ class Table:
         """The current form of rows that were read from any of the table's batches."""
         if not (updates := self._batches(UPDATES)):
             return self._conform(rows)
-        revised = self.in_years_of(rows)._scan(UPDATES, updates).join(rows, list(self.key), "left_semi")
+        revised = self.around(rows)._scan(UPDATES, updates).join(rows, list(self.key), "left_semi")
         return self._conform(self._last_per_key(revised)).union(self._conform(absent_from(rows, revised, self.key)))
 
     def replaced_by(self, revisions: DataFrame) -> DataFrame:
         """For each row of an update, whose batch is in `revision`, the row that it took the place of and that batch."""
-        view = self.in_years_of(revisions)
+        view = self.around(revisions)
         history = view._scan(INSERTS, self._batches(INSERTS)).union(view._scan(UPDATES, self._batches(UPDATES)))
         earlier = attach(history, revisions.select(*self.key, "revision"), self.key).where("batch < revision")
-        return self._last_per_key(earlier, "revision").drop("batch", SOURCE_FILE)
+        return self._last_per_key(earlier, "revision").drop("batch")
 
     def insert(self, rows: DataFrame) -> None:
         """Add rows whose keys the table lacks. Columns that they don't have become null."""
-        self._write(rows, INSERTS, self.version)
+        self._write(rows, INSERTS, self.version, self.buckets)
 
     def update(self, rows: DataFrame) -> None:
         """Let `rows` take the place of the stored rows with their keys."""
-        self._write(rows, UPDATES, self.version)
+        self._write(rows, UPDATES, self.version, self.buckets)
         snapshots, inserts, updates = self._current_batches()
         if len(updates) % UPDATES_PER_SNAPSHOT == 0:
             stored_bytes = self._size(SNAPSHOTS, snapshots) + self._size(INSERTS, inserts)
@@ -127,9 +158,20 @@ class Table:
                 self.compact()
 
     def compact(self) -> None:
-        """Write the current rows as a snapshot, which later reads take in place of all batches so far."""
-        if sum(map(len, self._current_batches())) > 1:
-            self._write(self.read(), SNAPSHOTS, self.version - 1)
+        """Write the current rows as a snapshot, which later reads take in place of all batches so far.
+
+        A bucketed table gets the number of buckets that suits its size by now.
+        """
+        snapshots, inserts, updates = self._current_batches()
+        buckets = self._buckets_for(self._size(SNAPSHOTS, snapshots) + self._size(INSERTS, inserts))
+        if len(snapshots + inserts + updates) > 1 or buckets != self.buckets:
+            if not inserts + updates:
+                # A snapshot takes the number of the last batch in it, and this one is taken.
+                self.insert(self.read().limit(0))
+            self._write(self.read(), SNAPSHOTS, self.version - 1, buckets)
+
+    def _buckets_for(self, stored_bytes: int) -> Buckets | None:
+        return Buckets.sized_for(self.spark, self.bucketed_by, stored_bytes) if self.bucketed_by else None
 
     def _folder(self, area: str, number: int) -> str:
         return f"{self.path}{area}/batch={number}"
@@ -150,27 +192,45 @@ class Table:
 
     def _scan(self, area: str, numbers: Sequence[int]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, batch int, year int").option("basePath", self.path + area)
-        rows = reader.parquet(*[self._folder(area, number) for number in numbers]).select("*", source_file())
-        return (rows if self.years is None else rows.where(F.col("year").isin(self.years))).drop("year")
+        rows = reader.parquet(*[self._folder(area, number) for number in numbers])
+        return (rows if self.scope is None else rows.where(self.scope)).drop("year")
 
-    def _overlay(self, rows: DataFrame, updates: Sequence[int], in_place: bool = False) -> DataFrame:
+    def _scan_buckets(self, buckets: Buckets, areas: Mapping[str, Sequence[int]]) -> DataFrame:
+        """Batches of several areas in one scan, because a union would hide from Spark that they share their buckets."""
+        names = [f"{area}/batch={number}".lstrip("/") for area, numbers in areas.items() for number in numbers]
+        rows = buckets.read(self.spark, f"{self.path}/{{{','.join(names)}}}", self.schema)
+        return rows.withColumn("batch", batch_of_file())
+
+    def _overlay(self, rows: DataFrame, updates: Sequence[int]) -> DataFrame:
         if not updates:
             return rows
         revised = self._scan(UPDATES, updates)
         newest = self._last_per_key(revised) if len(updates) > 1 else revised
-        return newest.unionByName(absent_from(rows, F.broadcast(revised) if in_place else revised, self.key))
+        return newest.unionByName(absent_from(rows, revised, self.key))
+
+    def _revised_in_place(self, rows: DataFrame, revised: DataFrame) -> DataFrame:
+        values = rows.drop(self.bucketed_by).columns
+        latest = [F.max_by(name, "batch").alias(f"new_{name}") for name in (*values, "batch")]
+        both = rows.join(revised.groupBy(self.bucketed_by).agg(*latest).hint("merge"), self.bucketed_by, "left")
+        return both.withColumns({name: F.nvl2("new_batch", f"new_{name}", name) for name in values}).select(rows.columns)
 
     def _last_per_key(self, rows: DataFrame, *more_key: str) -> DataFrame:
         return first_per_key(rows.withColumn("age", -F.col("batch")), [*self.key, *more_key], ["age"]).drop("age")
 
-    def _write(self, rows: DataFrame, area: str, number: int) -> None:
+    def _write(self, rows: DataFrame, area: str, number: int, buckets: Buckets | None) -> None:
         rows = self._conform(rows)
-        writer = rows.write
-        if self.dated_by:
-            writer = rows.withColumn("year", F.year(self.dated_by)).write.partitionBy("year")
+        partitions = {"year": F.year(self.dated_by)} if self.dated_by else {}
+        order = [name for name in (self.clustered_by, self.dated_by, self.row_id) if name]
+        rows = rows.withColumns(partitions)
 
         def write(staged: str) -> None:
-            writer.parquet(staged)
+            if buckets:
+                buckets.write(rows, staged, list(partitions), order)
+            elif self.clustered_by:
+                writer = rows.orderBy(*partitions, *order).write.option("parquet.block.size", ROW_GROUP_BYTES)
+                writer.partitionBy(*partitions).parquet(staged)
+            else:
+                rows.write.partitionBy(*partitions).parquet(staged)
             if self.row_id and area == INSERTS:
                 highest = self.spark.read.schema(self.schema).parquet(staged).agg(F.max(self.row_id)).first()[0]
                 if highest is not None:

@@ -1,5 +1,6 @@
 """Helpers for building small tables and comparing results."""
 
+import json
 import math
 from contextlib import contextmanager
 from pathlib import Path
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from filingwake.sources import files
 from filingwake.sources.schemas import SCHEMAS
 
 
@@ -102,3 +104,38 @@ def settings(spark, values):
 
 def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def plan_nodes(result):
+    """The operators of a DataFrame's physical plan, as it is before it runs."""
+    plan = result._jdf.queryExecution().executedPlan()
+    waiting = [plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan]
+    while waiting:
+        yield (node := waiting.pop())
+        waiting += [node.children().apply(place) for place in range(node.children().size())]
+
+
+def text_shuffles(result):
+    """How many shuffles of a plan carry a filing's text."""
+    schemas = [json.loads(node.schema().json()) for node in plan_nodes(result) if node.nodeName() == "Exchange"]
+    return sum(any(field["name"] in ("full_content", "mda", "tokens") for field in each["fields"]) for each in schemas)
+
+
+def stop_at(monkeypatch, ending):
+    """Make the run fail just before the output whose path has this ending appears."""
+    rename = files._rename
+
+    def interrupted(spark, source, target):
+        if target.endswith(ending):
+            raise OSError("stopped")
+        rename(spark, source, target)
+
+    monkeypatch.setattr(files, "_rename", interrupted)
+
+
+def spoil(folder):
+    """Overwrite the Parquet files below a folder with made-up bytes, so that any read of them fails."""
+    paths = list(folder.rglob("part-*.parquet"))
+    assert paths
+    for path in paths:
+        path.write_bytes(b"not to be read")

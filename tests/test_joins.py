@@ -1,6 +1,5 @@
-"""Joins past the broadcast limit: they spill, split hot keys, and leave long texts where they are."""
+"""Joins past the broadcast limit: they spill, split hot keys, and move long texts at most once."""
 
-import json
 import subprocess
 import sys
 from pathlib import Path
@@ -8,12 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from filingwake.operators import sidecar
 from filingwake.operators.joins import attach
-from filingwake.operators.sidecar import SOURCE_FILE, attach_by_file, source_file
 from filingwake.operators.skew import ROWS_PER_SALT_SETTING, salted_join
 from filingwake.plans import datasets, prices, words
-from tests.support import assert_rows, physical_plan, settings
+from tests.support import assert_rows, physical_plan, settings, text_shuffles
 
 LARGE_JOIN = """
 from filingwake.operators.joins import attach
@@ -26,18 +23,6 @@ print(attach(narrow.select("id", "part"), narrow, ["id", "part"]).selectExpr("co
 """
 
 
-def text_shuffles(result):
-    """How many shuffles of a plan carry a filing's text."""
-    plan = result._jdf.queryExecution().executedPlan()
-    waiting, count = [plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan], 0
-    while waiting:
-        node = waiting.pop()
-        waiting += [node.children().apply(place) for place in range(node.children().size())]
-        columns = {field["name"] for field in json.loads(node.schema().json())["fields"]}
-        count += node.nodeName() == "Exchange" and bool(columns & {"full_content", "mda"})
-    return count
-
-
 def test_a_side_larger_than_the_memory_of_its_task_is_joined():
     command = [sys.executable, "-c", LARGE_JOIN]
     run = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, timeout=300)
@@ -61,32 +46,25 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, nothing_fits):
     assert sum(task.hot for task in tasks) == 10_000 and max(task.hot for task in tasks) < 3_000
 
 
-def test_values_reach_their_rows_file_by_file(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(sidecar, "GROUP_BYTES", 1)
-    spark.range(100).repartition(20).write.parquet(f"{tmp_path}/rows")
-    rows = spark.read.parquet(f"{tmp_path}/rows").select("id", source_file())
-    values = rows.selectExpr(SOURCE_FILE, "id", "nullif(id * 2, 8) AS doubled")
-    attached = attach_by_file(rows.coalesce(2), values, "id", value_bytes=3).drop(SOURCE_FILE)
-    assert "Exchange" not in physical_plan(attached)
-    assert_rows(attached, [(number, None if number == 4 else number * 2) for number in range(100)])
-
-
-@pytest.mark.parametrize(
-    "job, shuffles",
-    [(words.top_words_by_class, 0), (words.hashed_bigram_vectors, 0), (prices.event_study_prices, 1)],
-)
-def test_text_moves_only_to_be_sorted(spark, data_dir, job, shuffles):
+@pytest.mark.parametrize("job", [words.top_words_by_class, words.hashed_bigram_vectors, prices.event_study_prices])
+def test_the_text_of_plain_files_moves_once(spark, data_dir, job):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         result = job(spark, data_dir)
-        assert text_shuffles(result) == shuffles
+        assert text_shuffles(result) == 1 and "EvalPython" not in physical_plan(result)
         without_broadcast = result.toArrow()
     assert_rows(without_broadcast, job(spark, data_dir))
 
 
+def test_filings_that_meet_their_prices_by_period_come_in_order(spark, data_dir, nothing_fits):
+    dates = prices.event_study_prices(spark, data_dir).toArrow()["publication_date"].to_pylist()
+    assert dates == sorted(dates)
+
+
 @pytest.mark.parametrize("build", [datasets.build_full_text_dataset, datasets.build_mda_dataset])
-def test_datasets_move_their_text_once_and_keep_no_copy(spark, data_dir, monkeypatch, build):
-    written = []
-    monkeypatch.setattr(datasets, "write_csv", lambda rows, *_: written.append(rows))
+def test_datasets_move_their_text_once_and_are_built_once(spark, data_dir, monkeypatch, build):
+    written, write_csv = [], datasets.write_csv
+    monkeypatch.setattr(datasets, "write_csv", lambda rows, *where: (written.append(rows), write_csv(rows, *where)))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        build(spark, data_dir)
+        result = build(spark, data_dir)
         assert text_shuffles(written[0]) == 1 and "ExistingRDD" not in physical_plan(written[0])
+        assert physical_plan(written[0]).count("EvalPython") <= 1 and "parquet" not in physical_plan(result)

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from filingwake.operators.event_study import CLOSES, with_closes, with_targets
 from filingwake.operators.filers import match_files, watched_ciks
 from filingwake.plans import datasets, ingest, ingest_sql, refresh
-from filingwake.sources import files
 from filingwake.sources.catalog import read_table
 from tests.feeds import candle_response, company, filing_file, january, overview_response, quote
-from tests.support import assert_matches_sql, assert_rows, frame, land, open_duckdb
+from tests.support import assert_matches_sql, assert_rows, frame, land, open_duckdb, spoil, stop_at
 
 
 def rejected(spark, folder, table):
@@ -123,18 +122,6 @@ def test_loaded_reports_get_new_ids_and_a_rerun_changes_nothing(spark, data_dir,
     assert_rows(ingest.load_reports_to_table(spark, data_dir, str(tmp_path)), loaded)
 
 
-def stop_at(monkeypatch, ending):
-    """Make the run fail just before the output whose path has this ending appears."""
-    rename = files._rename
-
-    def interrupted(spark, source, target):
-        if target.endswith(ending):
-            raise OSError("stopped")
-        rename(spark, source, target)
-
-    monkeypatch.setattr(files, "_rename", interrupted)
-
-
 def test_a_run_stopped_three_times_ends_like_an_undisturbed_one(spark, small_data_dir, tmp_path, monkeypatch):
     for ending in ("companies.parquet/batch=0", "reports.parquet/batch=1", "mda_dataset"):
         with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
@@ -159,14 +146,6 @@ def test_a_refresh_survives_a_stop_equals_a_rebuild_and_is_repeatable(spark, dat
     assert_rows(refreshed, rebuilt.select(refreshed.columns))
 
 
-def spoil(folder):
-    """Overwrite the Parquet files below a folder with made-up bytes, so that any read of them fails."""
-    paths = list(folder.rglob("part-*.parquet"))
-    assert paths
-    for path in paths:
-        path.write_bytes(b"not to be read")
-
-
 def test_a_load_reads_only_its_own_years_and_a_rerun_writes_nothing(spark, tmp_path):
     stored = [(900, "A", january(2).replace(year=2020)), quote(5, "A", 2, 2.0)]
     data = land(tmp_path / "data", daily_quotes=stored, candle_responses=[])
