@@ -5,8 +5,10 @@ So the tree is listed and read by tasks instead, through PyArrow, which must rea
 """
 
 import math
+import os
 from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import batched, chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,8 +22,12 @@ from filingwake.operators.ranking import number_rows
 from filingwake.scratch import checkpoint
 from filingwake.sources.files import locate_in_task, qualified_path
 
-# A task lists so many folders below each that it was given, and hands the others back to be shared out.
-FOLDERS_PER_WALK = 256
+# Below each folder that it was given, a task lists about so many entries, and hands the other folders back to be
+# shared out. A folder that waits to be listed counts as many entries.
+ENTRIES_PER_WALK = 10_000
+ENTRIES_PER_FOLDER = 500
+ENTRIES_PER_BATCH = 4096
+TASKS_PER_CORE = 4
 
 # A task reads about so many bytes, where opening a file counts as a few.
 BYTES_PER_TASK = 32 * 2**20
@@ -52,26 +58,46 @@ def list_files(spark: SparkSession, root: str, suffix: str) -> DataFrame:
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, top = locate_in_task(root)
-        top = top.rstrip("/") + "/"
-        for start in (path for batch in batches for path in batch["file_path"].to_pylist()):
-            waiting, entries = [start], []
-            for _ in range(FOLDERS_PER_WALK):
-                for info in system.get_file_info(fs.FileSelector(top + waiting.pop())) if waiting else ():
-                    if info.type == fs.FileType.Directory:
-                        waiting.append(info.path.removeprefix(top))
-                    elif info.path.endswith(suffix):
-                        entries.append((info.path.removeprefix(top), False, info.mtime_ns // 10**6, info.size))
-            entries += [(path, True, None, None) for path in waiting]
-            yield pa.RecordBatch.from_struct_array(pa.array(entries, pa.struct(_ENTRY)))
+        starts = (path for batch in batches for path in batch["file_path"].to_pylist())
+        entries = chain.from_iterable(_walk(system, top.rstrip("/"), start, suffix) for start in starts)
+        for some in batched(entries, ENTRIES_PER_BATCH):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(_ENTRY)))
 
     folders, found = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path")), []
     while True:
         found.append(checkpoint(folders.mapInArrow(walk, from_arrow_schema(_ENTRY))))
         folders = found[-1].where("is_folder")
-        if not folders.count():
+        if not (n_folders := folders.count()):
             files = reduce(DataFrame.union, found).where("NOT is_folder")
             return files.select("file_path", F.timestamp_millis("millis").alias("landed_at"), "size")
-        folders = folders.repartition(spark.sparkContext.defaultParallelism, "file_path")
+        folders = folders.repartition(min(n_folders, TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
+
+
+def _walk(system: fs.FileSystem, top: str, start: str, suffix: str) -> Iterator[tuple]:
+    """Rows of `_ENTRY` below the folder `start`, whose path is empty or ends in a slash."""
+    waiting, listed = [start], 0
+    while waiting:
+        folder = waiting.pop()
+        for info in _entries(system, f"{top}/{folder}"):
+            listed += 1
+            if info.type == fs.FileType.Directory:
+                waiting.append(f"{folder}{info.base_name}/")
+            elif info.base_name.endswith(suffix):
+                yield folder + info.base_name, False, info.mtime_ns // 10**6, info.size
+            if listed + ENTRIES_PER_FOLDER * len(waiting) > ENTRIES_PER_WALK:
+                yield from ((path, True, None, None) for path in waiting)
+                waiting, listed = [], ENTRIES_PER_WALK
+
+
+def _entries(system: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """What lies directly in a folder. PyArrow lists a folder at once, so a mounted one is streamed instead."""
+    if not isinstance(system, fs.LocalFileSystem):
+        yield from system.get_file_info(fs.FileSelector(folder))
+        return
+    with os.scandir(folder) as entries:
+        for some in batched(entries, ENTRIES_PER_BATCH):
+            infos = system.get_file_info([entry.path for entry in some])
+            yield from (info for info in infos if info.type != fs.FileType.NotFound)
 
 
 def with_text(files: DataFrame, root: str) -> DataFrame:

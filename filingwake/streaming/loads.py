@@ -56,6 +56,6 @@ def _follow(
         load(rows, f"{'files' if files_dir else 'stream'}-{number}")
 
     if files_dir:
-        schedule.follow_folder(spark, FOLDER_FEEDS[feed], files_dir, process, f"{progress_dir}_seen")
+        schedule.follow_folder(spark, FOLDER_FEEDS[feed], files_dir, process, f"{progress_dir}_arrivals")
     else:
         schedule.run(read_stream(spark, warehouse.seed_dir, feed, schedule.files_per_batch), process, progress_dir)

@@ -4,13 +4,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from filingwake.operators.dedupe import absent_from
-from filingwake.operators.ranking import number_rows
 from filingwake.scratch import new_folder
-from filingwake.sources.folder import ARRIVAL_ORDER, FolderFeed, list_files
-from filingwake.sources.table import Table
+from filingwake.sources.arrivals import ArrivalLog
+from filingwake.sources.folder import FolderFeed, list_files
 
 Process = Callable[[DataFrame, int], object]
 
@@ -40,19 +37,18 @@ class Schedule:
     ) -> None:
         """Like `run`, for the files that land in a folder tree, hidden and empty ones included.
 
-        Each look lists the tree and takes the files that the table of those seen so far lacks.
+        Each look lists the tree into an `ArrivalLog` and works off the offsets after the last committed one.
+        A batch's number is its first offset.
         """
-        seen = Table(spark, progress_dir, "file_path string", ["file_path"])
+        arrivals = ArrivalLog(spark, progress_dir)
 
         def look(*_: object) -> None:
-            earlier = seen.read_or_empty()
-            new = absent_from(list_files(spark, root, feed.suffix), earlier, seen.key)
-            (new, n_new), n_seen = number_rows(new, "arrival", ARRIVAL_ORDER), earlier.count()
-            size = self.files_per_batch or max(n_new, 1)
-            for first in range(0, n_new, size):
-                files = new.where(F.col("arrival").between(first, first + size - 1))
-                process(feed.shape(files, root, n_seen + first), seen.version)
-                seen.insert(files)
+            latest = arrivals.record(list_files(spark, root, feed.suffix))
+            size = self.files_per_batch or max(latest, 1)
+            for start in range(arrivals.committed, latest, size):
+                end = min(start + size, latest)
+                process(feed.shape(arrivals.between(start, end), root, start), start)
+                arrivals.commit(end)
 
         if self.interval:
             clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()

@@ -117,7 +117,7 @@ def test_folder_scan_keeps_names_and_whole_texts(spark, tmp_path):
 
 
 def test_hidden_and_empty_files_are_read_however_the_walk_is_shared_out(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(folder_module, "FOLDERS_PER_WALK", 2)
+    monkeypatch.setattr(folder_module, "ENTRIES_PER_WALK", 2)
     files = {"_a.txt": "a", ".b.txt": "b", "_old/c.txt": "c", ".w/x/y/z/d.txt": "d", "e/e.txt": "", "f.txt/g.txt": "g"}
     for path, text in files.items():
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
