@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from filingwake.plans.datasets import FILING_FIELDS, INDEX_LABELS, PRICE_FIELDS
 from filingwake.scratch import new_folder
 from filingwake.session import apply_defaults, run_concurrently
-from filingwake.sources.csv import parse_list_literal, read_indexed_csv_by_name
+from filingwake.sources.csv import parse_list_literal, read_csv_with_index
 from filingwake.sources.files import publish_parquet
 
 _LISTING = (
@@ -21,19 +21,19 @@ _LISTING = (
 
 def read_legacy_full_text(spark: SparkSession, path: str) -> DataFrame:
     """A legacy file, or a folder of them, with each filing's whole text."""
-    return read_indexed_csv_by_name(spark, path, f"{FILING_FIELDS}, full_content string, {PRICE_FIELDS}")
+    return read_csv_with_index(spark, path, f"{FILING_FIELDS}, full_content string, {PRICE_FIELDS}")
 
 
 def read_legacy_mda(spark: SparkSession, path: str) -> DataFrame:
     """A legacy file with each filing's management discussion. The index labels are null unless it has them."""
     schema = ", ".join([FILING_FIELDS, PRICE_FIELDS, "mda string", *(f"{name} int" for name in INDEX_LABELS)])
-    return read_indexed_csv_by_name(spark, path, schema, optional=INDEX_LABELS)
+    return read_csv_with_index(spark, path, schema, optional=INDEX_LABELS)
 
 
 def read_legacy_tokens(spark: SparkSession, path: str) -> DataFrame:
     """A legacy file whose full_content is a list literal, which becomes `tokens`."""
     schema = f"{FILING_FIELDS}, full_content string, full_content_length int, {PRICE_FIELDS}"
-    rows = read_indexed_csv_by_name(spark, path, schema).withColumnRenamed("full_content", "tokens")
+    rows = read_csv_with_index(spark, path, schema).withColumnRenamed("full_content", "tokens")
     return rows.withColumn("tokens", parse_list_literal(F.col("tokens")))
 
 

@@ -1,13 +1,19 @@
 """CSV files that survive any text: commas, quotes, backslashes, line breaks and outer spaces."""
 
+import csv
+import io
+import re
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from filingwake.sources.files import publish
+from filingwake.sources.files import locate_in_task, publish
 
 # Quotes are doubled rather than escaped; null is an empty field and empty text is "".
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -16,6 +22,7 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 _UNUSED_NULL_TEXT = "\0no value\0"
 
 _ROW_INDEX = "row_index"
+_GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
 
 
 def write_csv(rows: DataFrame, path: str, split_by: Sequence[str] = ()) -> None:
@@ -40,43 +47,66 @@ def with_row_index(rows: DataFrame) -> DataFrame:
     return rows.select(F.monotonically_increasing_id().alias(""), "*")
 
 
+def files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files at any depth, grouped by their header's names in lower case. Empty files are left out.
+
+    Tasks read the first line of each file, through PyArrow; the driver only holds names, as it does for any scan.
+    """
+
+    @F.arrow_udf("array<string>")
+    def header_of(paths: pa.Array) -> pa.Array:
+        return pa.array(map(_header, paths.to_pylist()), pa.list_(pa.string()))
+
+    found = sorted(map(unquote, spark.read.text(path, recursiveFileLookup=True).inputFiles()))
+    listed = spark.createDataFrame(pa.table({"path": pa.array(found, pa.string())}))
+    groups = listed.groupBy(header_of("path").alias("header")).agg(F.sort_array(F.collect_list("path")))
+    return {tuple(header): paths for header, paths in sorted(groups.collect()) if header}
+
+
 def read_indexed_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read files, at any depth, that have an index column in front of the columns of `schema`.
+    """The columns of `schema` from files, at any depth, that have an index column in front.
 
     Older exports wrote whole numbers as "1.0", which is accepted. They also wrote empty text like
     null, so an empty field is null unless its column is text that is declared NOT NULL.
     """
-    return _read_with_index(spark, path, StructType.fromDDL(schema)).drop(_ROW_INDEX)
+    return read_csv_with_index(spark, path, schema).drop(_ROW_INDEX)
 
 
-def read_indexed_csv_by_name(spark: SparkSession, path: str, schema: str, optional: Sequence[str] = ()) -> DataFrame:
-    """Like `read_indexed_csv`, keeping the index as `row_index`, for files with one header in any order and case.
+def read_csv_with_index(spark: SparkSession, path: str, schema: str, optional: Sequence[str] = ()) -> DataFrame:
+    """Like `read_indexed_csv`, keeping the index as `row_index`.
 
-    Other columns of the files are left out, and `optional` ones that they lack are null.
+    Each file is read by its own header, whose names may have any order and case. Its other columns are
+    left out, and the `optional` ones that it lacks are null. Files with the same header are one scan.
     """
     declared = StructType.fromDDL(schema)
-    if not spark.read.text(path, recursiveFileLookup=True).inputFiles():
-        return spark.createDataFrame([], f"{_ROW_INDEX} bigint, {schema}")
-    header = [name.lower() for name in spark.read.options(**_DIALECT).csv(path, recursiveFileLookup=True).columns[1:]]
-    if missing := [name for name in declared.names if name not in (*header, *optional)]:
-        raise ValueError(f"{path} lacks the columns {', '.join(missing)}.")
-    found = [
-        declared[name] if name in declared.names else StructField(f"other_{place}", StringType())
-        for place, name in enumerate(header)
-    ]
-    columns = [field.name if field.name in header else F.lit(None).cast(field.dataType) for field in declared]
-    rows = _read_with_index(spark, path, StructType(found))
-    return rows.select(_ROW_INDEX, *columns).toDF(_ROW_INDEX, *declared.names)
-
-
-def _read_with_index(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
-    as_written = [
-        StructField(field.name, DoubleType()) if field.dataType == IntegerType() else field for field in declared
-    ]
-    reader = _reader(spark, StructType([StructField(_ROW_INDEX, LongType()), *as_written]))
-    if _should_split(spark, path):
+    scans = [_read_group(spark, *group, declared, optional) for group in files_by_header(spark, path).items()]
+    return reduce(DataFrame.union, scans) if scans else spark.createDataFrame([], f"{_ROW_INDEX} bigint, {schema}")
+
+
+def _header(path: str) -> list[str]:
+    system, location = locate_in_task(path)
+    with system.open_input_stream(location) as stream:
+        lines = io.TextIOWrapper(stream, "utf-8-sig", errors="replace", newline="")
+        return [name.lower() for name in next(filter(None, csv.reader(lines)), [])]
+
+
+def _read_group(
+    spark: SparkSession, header: Sequence[str], paths: Sequence[str], declared: StructType, optional: Sequence[str]
+) -> DataFrame:
+    index, *names = header
+    if missing := [name for name in declared.names if name not in (*names, *optional)]:
+        raise ValueError(f"{paths[0]} lacks the columns {', '.join(missing)}.")
+    if len(set(header)) < len(header):
+        raise ValueError(f"{paths[0]} has two columns of one name.")
+    kinds = {field.name: DoubleType() if field.dataType == IntegerType() else field.dataType for field in declared}
+    as_written = [StructField(index, LongType()), *(StructField(name, kinds.get(name, StringType())) for name in names)]
+    # With this, Spark checks each header against the schema, so a file that changed meanwhile can't be misread.
+    reader = _reader(spark, StructType(as_written)).option("enforceSchema", False)
+    literal_paths = [_GLOB_CHARACTERS.sub(r"\\\g<0>", path) for path in paths]
+    if _should_split(spark, literal_paths):
         reader = reader.options(multiLine=False, lineSep="\n")
-    rows = reader.csv(path, recursiveFileLookup=True)
+    rows = reader.csv(literal_paths).toDF(_ROW_INDEX, *(name if name in kinds else "other" for name in names))
+    rows = rows.withColumns({name: F.lit(None) for name in optional if name not in names})
     rows = rows.fillna("", [field.name for field in declared if not field.nullable])
     return rows.select(_ROW_INDEX, *[F.col(field.name).cast(field.dataType) for field in declared])
 
@@ -86,13 +116,13 @@ def parse_list_literal(literal: Column) -> Column:
     return F.from_json(literal, "array<string>", {"allowSingleQuotes": "true"})
 
 
-def _should_split(spark: SparkSession, path: str) -> bool:
+def _should_split(spark: SparkSession, paths: list[str]) -> bool:
     """Whether a few large files would leave cores idle, and can be cut at any line feed.
 
     They can unless a quoted field spans lines, which leaves a line with an odd number of quotes, or
     lines end in CRLF.
     """
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    lines = spark.read.text(paths, lineSep="\n")
     if 2 * len(lines.inputFiles()) > min(lines.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism):
         return False
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))

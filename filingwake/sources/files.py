@@ -65,7 +65,7 @@ def locate_in_task(qualified: str) -> tuple[fs.FileSystem, str]:
     """PyArrow's file system and path for a `qualified_path`, for code that runs on the executors."""
     scheme, _, rest = qualified.partition(":")
     if scheme == "file":
-        return fs.LocalFileSystem(), rest
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@=')}")
 
 

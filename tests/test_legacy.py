@@ -8,6 +8,7 @@ import pytest
 from filingwake import cli
 from filingwake.operators.event_study import CLOSES, TARGETS
 from filingwake.plans import classifiers, datasets_sql, exploration, legacy, models, relational, words_sql
+from filingwake.sources.csv import files_by_header
 from tests.feeds import quote
 from tests.support import assert_matches_sql, assert_rows, land, open_duckdb
 
@@ -43,6 +44,31 @@ def test_a_file_of_another_kind_is_refused(spark, tmp_path):
         legacy.import_datasets(spark, mda=[saved(tmp_path / "a.csv", [{**FILING, "full_content": "x", **PRICES}])])
 
 
+def test_each_file_of_a_folder_is_read_by_its_own_header(spark, tmp_path):
+    folder, filing = tmp_path / "old", {**FILING, **PRICES, "MDA": "text"}
+    (folder / "50% [a+b]").mkdir(parents=True)
+    saved(folder / "10-K.csv", [{**filing, "target_1_index": 1, "target_10_index": 0}], [0])
+    saved(folder / "50% [a+b]" / "10-K {2}.csv", [{**filing, "target_10_index": 0, "target_1_index": 1}], [1])
+    saved(folder / "10-Q.csv", [filing], [2])
+    saved(folder / "10-Q.csv.gz", [{"notes, v1.0": "x", "target_10_index": 1, **filing}], [3])
+    pd.DataFrame([filing], index=[4]).to_csv(folder / "excel.csv", encoding="utf-8-sig", lineterminator="\r\n")
+    (folder / "empty.csv").touch()
+    assert sorted(map(len, files_by_header(spark, str(folder)).values())) == [1, 1, 1, 2]
+
+    legacy.import_datasets(spark, str(tmp_path), mda=[str(folder)])
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/mda_dataset").select("report_id", "mda", "target_1_index", "target_10_index"),
+        [(key, "text", *labels) for key, labels in enumerate([(1, 0), (1, 0), (None, None), (None, 1), (None, None)])],
+    )
+
+
+def test_the_one_unreadable_file_of_a_folder_is_named(spark, tmp_path):
+    saved(tmp_path / "good.csv", [{**FILING, **PRICES, "MDA": "text"}])
+    saved(tmp_path / "twice.csv", [{**FILING, **PRICES, "MDA": "text", "mda": "other"}])
+    with pytest.raises(ValueError, match="twice.csv has two columns"):
+        legacy.read_legacy_mda(spark, str(tmp_path))
+
+
 def test_the_study_runs_on_an_imported_token_file(spark, small_data_dir, tmp_path):
     duck = open_duckdb(small_data_dir)
     rows = duck.sql(datasets_sql.TOKEN_DATASET).to_arrow_table().drop("report_id")
