@@ -18,6 +18,8 @@ from filingwake.operators.ranking import number_rows
 from filingwake.operators.tokens import Tokens
 from filingwake.scratch import checkpoint_columns
 
+VOCABULARY_SCHEMA = "term string, train_filings bigint, idf double, position bigint"
+
 
 @dataclass(frozen=True)
 class TermFeatures:

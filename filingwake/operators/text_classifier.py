@@ -5,11 +5,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingwake.operators.logistic import Classifier, Objective
-from filingwake.operators.terms import TermFeatures, Vocabulary, term_corpus
+from filingwake.operators.terms import VOCABULARY_SCHEMA, TermFeatures, Vocabulary, term_corpus
 from filingwake.session import run_concurrently
 
 INTERCEPT = "(intercept)"
@@ -18,7 +18,11 @@ INTERCEPT = "(intercept)"
 MAX_FIT_ROWS = 200_000
 
 _SETTINGS_SCHEMA = "sizes array<int>, tfidf boolean, classes array<int>, vocabulary_size bigint, train_documents bigint"
-_VOCABULARY_SCHEMA = "term string, train_filings bigint, idf double, position bigint"
+
+
+def in_fit_sample(documents: DataFrame, n_train: int, max_fit_rows: int) -> Column:
+    """True for about `max_fit_rows` in `n_train` documents, by a hash of their columns other than `text`."""
+    return F.pmod(F.xxhash64(*documents.drop("text").columns), F.lit(n_train)) < max_fit_rows
 
 
 @dataclass(frozen=True)
@@ -51,8 +55,7 @@ class TextClassifier:
         vocabulary = Vocabulary.learn(corpus.where(is_train), features)
         is_fitted = is_train
         if vocabulary.train_documents > max_fit_rows:
-            draw = F.pmod(F.xxhash64(*documents.drop("text").columns), F.lit(vocabulary.train_documents))
-            is_fitted = is_train & (draw < max_fit_rows)
+            is_fitted = is_train & in_fit_sample(documents, vocabulary.train_documents, max_fit_rows)
             vocabulary = vocabulary.narrowed_to(corpus.where(is_fitted))
         vectors = vocabulary.vectors(corpus)
         classifier = Classifier.fit(vectors.where(is_fitted), objective)
@@ -64,7 +67,7 @@ class TextClassifier:
         settings = spark.read.schema(_SETTINGS_SCHEMA).json(f"{path}/settings").first()
         model = LogisticRegressionModel.load(f"{path}/model") if len(settings.classes) > 1 else None
         features = TermFeatures(tuple(settings.sizes), settings.tfidf)
-        terms = spark.read.schema(_VOCABULARY_SCHEMA).parquet(f"{path}/vocabulary")
+        terms = spark.read.schema(VOCABULARY_SCHEMA).parquet(f"{path}/vocabulary")
         width = model.numFeatures if model else settings.vocabulary_size
         return cls(
             spark.read.schema("word string").parquet(f"{path}/stop_words"),
