@@ -1,4 +1,4 @@
-"""Noun lemmas from a lexicon, as a table that doesn't grow with the corpus."""
+"""Noun lemmas from a lexicon, which is given or learned from the vocabulary of the corpus."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +34,21 @@ def lemma_table(lexicon: DataFrame) -> DataFrame:
     return forms.where("word IS NOT NULL").groupBy("word").agg(F.expr(f"{best}.noun AS lemma")).where("lemma != word")
 
 
+def learn_lexicon(vocabulary: DataFrame, min_documents: int = 1) -> DataFrame:
+    """A lexicon of the singulars in a table of each distinct `word` and the `documents` that hold it.
+
+    A word counts as a noun if at least `min_documents` hold it and a regular plural of it occurs too. Other words
+    would change no lemma, so the lexicon stays far smaller than the vocabulary. It has no irregular forms.
+    """
+    singulars = ", ".join(
+        f"if(endswith(word, '{plural}'), left(word, length(word) - {len(plural)}) || '{singular}', NULL)"
+        for plural, singular in PLURAL_ENDINGS.items()
+    )
+    proposed = vocabulary.selectExpr(f"explode(array_compact(array({singulars}))) AS word")
+    nouns = vocabulary.where(F.col("documents") >= min_documents).join(proposed.hint("merge"), "word", "left_semi")
+    return nouns.selectExpr("word AS noun", "string(NULL) AS irregular_form")
+
+
 def word_replacements(stop_words: DataFrame, lexicon: DataFrame | None = None) -> DataFrame:
     """Each `word` that cleaning changes and its `token`: null for a stop word, else its lemma. Rows may repeat."""
     dropped = stop_words.selectExpr("word", "string(NULL) AS token")

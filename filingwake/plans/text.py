@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from filingwake.functions.sections import MARKET_RISK, MDA, RISK_FACTORS, Section, find_sections
 from filingwake.functions.text import count_words
 from filingwake.operators.corpus import Corpus
-from filingwake.operators.lemmas import lemma_table, word_replacements
-from filingwake.sources.catalog import read_stop_words, read_table
+from filingwake.operators.lemmas import learn_lexicon, lemma_table, word_replacements
+from filingwake.scratch import checkpoint_columns, new_folder
+from filingwake.sources import files
+from filingwake.sources.catalog import read_stop_words, read_table, table_path
 
 
 def word_corpus(filings: DataFrame, data_dir: str) -> Corpus:
@@ -18,12 +20,25 @@ def word_corpus(filings: DataFrame, data_dir: str) -> Corpus:
     return Corpus.from_text(filings, "full_content").replacing(replacements, ["report_id"])
 
 
+def stored_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A saved table of every cleaned `word` of the stored filings, its `occurrences` and the `documents` with it."""
+    words = word_corpus(read_table(spark, data_dir, "reports"), data_dir).ngram_statistics([], [1])
+    return checkpoint_columns(words.withColumnRenamed("ngram", "word"))
+
+
+def read_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table noun_lexicon. If the data folder has none, one is learned, which takes a pass over all filings."""
+    if files.exists(spark, table_path(data_dir, "noun_lexicon")):
+        return read_table(spark, data_dir, "noun_lexicon")
+    return learn_lexicon(stored_vocabulary(spark, data_dir))
+
+
 def lemma_corpus(
     documents: DataFrame, data_dir: str, column: str = "full_content", key: Sequence[str] = ("report_id",)
 ) -> Corpus:
     """Like `word_corpus`, with each remaining word reduced to its noun lemma."""
     spark = documents.sparkSession
-    stop_words, lexicon = read_stop_words(spark, data_dir, "prose"), read_table(spark, data_dir, "noun_lexicon")
+    stop_words, lexicon = read_stop_words(spark, data_dir, "prose"), read_lexicon(spark, data_dir)
     return Corpus.from_text(documents, column).replacing(word_replacements(stop_words, lexicon), key)
 
 
@@ -50,6 +65,21 @@ def noun_lemma_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return mapped.select("word", F.coalesce("lemma", "word").alias("lemma"), "occurrences")
 
 
+def learned_lemma_map(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_documents: int = 1
+) -> DataFrame:
+    """Like `noun_lemma_map` without a dictionary: a word's lemma is its shortest singular that the filings use.
+
+    The lexicon behind it is written as the table noun_lexicon of `output_dir`. In a data folder, that spares
+    other jobs learning it again. Raise `min_documents` to keep a stray "los" from becoming the lemma of "loss".
+    """
+    words = stored_vocabulary(spark, data_dir)
+    path = table_path(output_dir or new_folder(spark, "lexicon"), "noun_lexicon")
+    lemmas = lemma_table(files.publish_parquet(learn_lexicon(words, min_documents), path))
+    mapped = words.join(lemmas.hint("merge"), "word", "left")
+    return mapped.select("word", F.coalesce("lemma", "word").alias("lemma"), "occurrences")
+
+
 def extract_mda_section(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every filing's management discussion and analysis, with its numbers of parts and words."""
     return _extract(spark, data_dir, MDA)

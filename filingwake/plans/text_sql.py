@@ -64,6 +64,10 @@ FROM reports LEFT JOIN (
 
 NOUN_LEMMA_MAP = f"SELECT word, lemma, count(*) AS occurrences FROM ({lemmas_of(_REPORT_WORDS)}) GROUP BY ALL"
 
+LEARNED_LEMMA_MAP = f"""
+WITH noun_lexicon AS (SELECT DISTINCT word AS noun, NULL::VARCHAR AS irregular_form FROM ({_REPORT_WORDS}))
+{NOUN_LEMMA_MAP}"""
+
 
 def _extracted(section: Section) -> str:
     return f"""

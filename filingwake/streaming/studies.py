@@ -11,7 +11,8 @@ from filingwake.plans.refresh import EventStudyTable
 from filingwake.plans.text import lemma_corpus
 from filingwake.plans.words import CLASS
 from filingwake.scratch import checkpoint, new_folder
-from filingwake.sources.catalog import open_table, read_stream, read_table
+from filingwake.sources import files
+from filingwake.sources.catalog import open_table, read_stream, read_table, table_path
 from filingwake.sources.table import Table
 from filingwake.streaming.runner import CATCH_UP, Schedule
 
@@ -46,6 +47,8 @@ def stream_class_word_counts(
     A revision adds its text and takes away the one before it, so the order of arrival doesn't matter.
     A word that no filing holds any more stays in the written table with counts of 0.
     """
+    if not files.exists(spark, table_path(data_dir, "noun_lexicon")):
+        raise FileNotFoundError("Running counts need lemmas that don't change; write a noun_lexicon table first.")
     folder = output_dir or new_folder(spark, "studies")
     totals = Table(spark, f"{folder}/class_word_counts", _WORD_SCHEMA, _WORD_KEY)
     quotes, stored = read_table(spark, data_dir, "daily_quotes"), open_table(spark, data_dir, "reports")

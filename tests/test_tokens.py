@@ -14,10 +14,11 @@ from hypothesis import strategies as st
 from filingwake.operators import corpus as corpus_module
 from filingwake.operators.corpus import Corpus
 from filingwake.operators.frequencies import estimate_distinct_ngrams
-from filingwake.operators.lemmas import lemma_table, word_replacements
+from filingwake.operators.lemmas import PLURAL_ENDINGS, lemma_table, word_replacements
 from filingwake.operators.tokens import Tokens
+from filingwake.plans import text as text_jobs
 from filingwake.plans import words, words_sql
-from tests.support import assert_rows, frame, settings
+from tests.support import assert_rows, frame, land, settings
 
 TEXTS = st.lists(st.none() | st.text("aAbB1-_ .\n\0\xe9\u0130\u212a\U0001d400", max_size=30) | st.text(), max_size=6)
 
@@ -140,3 +141,33 @@ def test_frequent_bigrams_keep_their_error_bound(spark, data_dir, duck):
     for key, (estimate, total) in found.items():
         assert total == totals[key[:2]]
         assert 0.0005 * total <= estimate <= exact[key] <= estimate + words.FREQUENT_ERROR * total
+
+
+@pytest.mark.parametrize("min_documents", [1, 3])
+def test_learned_lemmas_match_brute_force(spark, tmp_path, min_documents):
+    draw = random.Random(min_documents)
+    forms = [stem + ending for stem in ("", "lo", "bu", "9") for pair in PLURAL_ENDINGS.items() for ending in pair]
+    texts = [None, *(" ".join(draw.choices(forms, k=9)) for _ in range(20))]
+    documents = [[word for word in plain_words(text) if word != "lox"] for text in texts]
+    holders, expected = Counter(word for words in documents for word in set(words)), []
+    for word, occurrences in Counter(word for words in documents for word in words).items():
+        stems = [word.removesuffix(plural) + one for plural, one in PLURAL_ENDINGS.items() if word.endswith(plural)]
+        candidates = [word, *(stem for stem in stems if holders[stem] >= min_documents)]
+        expected.append((word, min(candidates, key=lambda candidate: (len(candidate), candidate)), occurrences))
+    assert sum(word != lemma for word, lemma, _ in expected) > 5
+
+    reports = [(key, "A", "10-K", None, None, text) for key, text in enumerate(texts)]
+    data = land(tmp_path, reports=reports, stop_words=[("lox", "prose")])
+    assert_rows(text_jobs.learned_lemma_map(spark, data, min_documents=min_documents), expected)
+
+
+def test_jobs_learn_their_lemmas_until_a_lexicon_is_stored(spark, tmp_path):
+    def tokens():
+        corpus = text_jobs.lemma_corpus(frame(spark, "reports", reports[:1]), data)
+        return corpus.documents.select(corpus.tokens()).first()[0]
+
+    reports = [(key, "A", "10-K", None, None, text) for key, text in enumerate(["Taxes loss", "tax los", "tax"])]
+    data = land(tmp_path, reports=reports, stop_words=[])
+    assert tokens() == ["tax", "los"]
+    text_jobs.learned_lemma_map(spark, data, data, min_documents=2)
+    assert tokens() == ["tax", "loss"]
