@@ -95,10 +95,11 @@ def _landed_filings(companies: str) -> str:
     JOIN ({_watched_ciks(companies)}) ON contains({FILE_NAME}, cik) WHERE ends_with(file_path, '.txt')"""
 
 
-def _added_reports(companies: str) -> str:
+def added_reports(companies: str, files: str = "filing_files") -> str:
+    """The filings that a load adds from those of the feed's files that `files` has, by their landed_at there."""
     return f"""
     SELECT {REPORT_KEY}, file_path, full_content
-    FROM ({_landed_filings(companies)}) JOIN filing_files USING (file_path) ANTI JOIN reports USING ({REPORT_KEY})
+    FROM ({_landed_filings(companies)}) JOIN {files} USING (file_path) ANTI JOIN reports USING ({REPORT_KEY})
     WHERE length(ticker) <= 20 AND length(report_type) <= 10
       AND publication_date IS NOT NULL AND report_date IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY {REPORT_KEY} ORDER BY landed_at, file_path) = 1"""
@@ -106,25 +107,25 @@ def _added_reports(companies: str) -> str:
 
 WATCHED_CIKS = _watched_ciks("companies")
 LANDED_FILINGS = _landed_filings("companies")
-ADDED_REPORTS = _added_reports("companies")
+ADDED_REPORTS = added_reports("companies")
 
 LOADED_REPORTS_WITHOUT_IDS = f"""
 SELECT {REPORT_KEY}, file_path, length(full_content)::INT AS content_chars
 FROM (SELECT * FROM reports UNION ALL BY NAME SELECT * FROM ({ADDED_REPORTS}))"""
 
-_QUOTES_AFTER_LOAD = f"(SELECT *, 0 AS quote_id FROM ({LOADED_QUOTES}))"
+QUOTES_AFTER_LOAD = f"(SELECT *, 0 AS quote_id FROM ({LOADED_QUOTES}))"
 _REPORTS_AFTER_LOADS = f"""(
-SELECT * FROM reports UNION ALL BY NAME SELECT * FROM ({_added_reports(f"({LOADED_COMPANIES})")}))"""
+SELECT * FROM reports UNION ALL BY NAME SELECT * FROM ({added_reports(f"({LOADED_COMPANIES})")}))"""
 
 DATASET_AFTER_LOADS = f"""
 SELECT {REPORT_KEY}, file_path IS NOT NULL AS is_new, {CLOSE_COLUMNS}, {TARGET_COLUMNS},
        length({section_text(MDA)})::INT AS mda_chars
-FROM ({targets_of(closes_of(_REPORTS_AFTER_LOADS, _QUOTES_AFTER_LOAD))})
+FROM ({targets_of(closes_of(_REPORTS_AFTER_LOADS, QUOTES_AFTER_LOAD))})
 WHERE close_day_before IS NOT NULL AND report_type IN ('10-Q', '10-K')"""
 
 REFRESHED_PRICES = f"""
 SELECT report_id,
        {" + ".join(f"(now.{name} IS DISTINCT FROM was.{name})::INT" for name in CLOSE_NAMES)} AS changed_closes,
        {", ".join(f"now.{name}" for name in CLOSE_NAMES)}, {TARGET_COLUMNS}
-FROM ({targets_of(closes_of(quotes=_QUOTES_AFTER_LOAD))}) now JOIN ({closes_of()}) was USING (report_id)
+FROM ({targets_of(closes_of(quotes=QUOTES_AFTER_LOAD))}) now JOIN ({closes_of()}) was USING (report_id)
 WHERE changed_closes > 0"""
