@@ -20,11 +20,14 @@ from filingwake.plans import (
     legacy,
     lengths,
     models,
+    pipelines,
+    priced_store,
     prices,
     quality,
     refresh,
     relational,
     text,
+    token_updates,
     words,
 )
 from filingwake.plans.warehouse import Warehouse
@@ -59,6 +62,7 @@ QUERIES = (
     quality.compact_quote_history,
     quality.table_rule_violations,
     quality.failed_responses,
+    relational.run_dataset_sql_file,
     prices.event_study_prices,
     prices.close_before_publication,
     prices.closes_after_publication,
@@ -83,11 +87,14 @@ QUERIES = (
     lengths.long_report_top_periods,
     lengths.target_balance,
     lengths.length_normality_test,
+    lengths.length_moment_test,
     lengths.length_rank_test,
+    lengths.company_exact_rank_tests,
     lengths.section_length_rank_tests,
     words.top_words_by_class,
     words.class_only_words,
     words.word_rank_shift,
+    words.word_direction_tests,
     words.section_top_words,
     words.top_bigrams_by_class,
     words.hashed_bigram_buckets,
@@ -130,7 +137,7 @@ def refresh_prices(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def compact(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Fold a loaded table's batches and updates into one snapshot."""
+    """Fold a loaded table's batches and updates into one snapshot, in as many buckets as its size asks for."""
     table = Warehouse(spark, args.data, args.data).table(args.table)
     table.compact()
     return table.read()
@@ -149,6 +156,21 @@ def dataset(spark: SparkSession, args: Arguments) -> DataFrame:
     return DATASETS[args.content](spark, args.data, args.output)
 
 
+def update_tokens(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Load new candles and filings, and update the token dataset without cleaning its texts again."""
+    return token_updates.update_token_dataset(spark, args.data, args.output, args.files, args.dataset)
+
+
+def learn_lemmas(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write a noun lexicon that is learned from the filings' own words."""
+    return text.learned_lemma_map(spark, args.data, args.output, args.min_documents)
+
+
+def word_study(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Rank words and pairs from filings and closes that are stored in the same buckets."""
+    return priced_store.bucketed_word_study(spark, args.data, args.output)
+
+
 def import_datasets(spark: SparkSession, args: Arguments) -> DataFrame:
     """Turn legacy CSV datasets without filing ids into ones that explore and classify can read."""
     return legacy.import_datasets(spark, args.output, args.full_text, args.mda, args.tokens)
@@ -166,6 +188,11 @@ def classify(spark: SparkSession, args: Arguments) -> DataFrame:
     return classifiers.classify(spark, args.data, model, args.output, args.dataset, encoder)
 
 
+def fit_pipeline(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Fit a term classifier as a Spark ML pipeline, save it, and predict with the saved copy."""
+    return pipelines.classify_with_saved_pipeline(spark, args.data, args.output, MODELS[args.model], args.dataset)
+
+
 def compare(spark: SparkSession, args: Arguments) -> DataFrame:
     """Train all nine classifiers and compare them with the majority class."""
     return classifiers.model_comparison(spark, args.data, args.output, args.dataset)
@@ -241,6 +268,10 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--interval", help='keep running and look for files this often, as in "1 minute"')
 
     add(dataset, "--data", "--output").add_argument("content", choices=DATASETS)
+    add(update_tokens, "--data", "--output", "--files", "--dataset")
+    command = add(learn_lemmas, "--data", "--output")
+    command.add_argument("--min-documents", type=int, default=1, help="filings that must hold a singular")
+    add(word_study, "--data", "--output")
     command = add(import_datasets, "--output")
     for kind in ("--full-text", "--mda", "--tokens"):
         command.add_argument(kind, nargs="+", default=(), metavar="CSV", help="files or folders of this kind")
@@ -251,6 +282,8 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--network", **network)
     command.add_argument("--max-fit-rows", type=int, default=models.MAX_FIT_ROWS, help="train filings of a term model")
 
+    command = add(fit_pipeline, "--data", "--output", "--dataset")
+    command.add_argument("model", choices=[model.name for model in models.TERM_MODELS])
     add(compare, "--data", "--output", "--dataset")
     add(walk_forward, "--data", "--output")
     add(score, "--data", "--output", "--files").add_argument("--saved-model", help="by default one is trained first")
