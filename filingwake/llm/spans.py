@@ -26,7 +26,7 @@ def merge_spans(spans: DataFrame) -> DataFrame:
 def with_spans(docs: DataFrame, span_lists: DataFrame) -> DataFrame:
     """Each row of `docs` as the struct `document`, beside its `doc_id` and its possibly empty `spans`."""
     rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("document"))
-    joined = rows.join(span_lists, "doc_id", "left")
+    joined = rows.join(span_lists.hint("merge"), "doc_id", "left")
     return joined.withColumn("spans", F.coalesce("spans", F.array().cast(SPAN_LIST)))
 
 

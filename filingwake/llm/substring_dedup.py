@@ -12,6 +12,7 @@ position where it first occurs, and is repeated if a later document walks it too
 
 A null text has no words. Texts shorter than the window and rows without an id neither lose nor cause
 anything. Rows that share an id are one document: they don't match each other, and each loses the spans of all.
+A text of any length is searched whole, and no rows give no rows.
 """
 
 from collections.abc import Iterator
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from filingwake.llm import arrays
 from filingwake.llm.fragments import BUCKET_BYTES, Fragments, Windows, find_repeats
 from filingwake.llm.spans import SPAN_LIST, in_spans, merge_spans, rewritten, with_spans, without_words
-from filingwake.llm.staging import stage, workspace
+from filingwake.llm.staging import Workspace, stage, workspace
 
 WINDOW_WORDS = 13
 
@@ -44,22 +45,26 @@ def repeated_word_spans(docs: DataFrame, k: int = WINDOW_WORDS, bucket_bytes: in
     """
     with workspace(docs.sparkSession) as work:
         arcs = find_repeats(docs, Windows(k, True), partial(_repeated_arcs, k=k), _ARCS, work, bucket_bytes)
-        walks = compact_paths(arcs).select("head", "tail", F.inline("walks"))
+        walks = compact_paths(arcs, work).select("head", "tail", F.inline("walks"))
         return stage(merge_spans(walks.selectExpr("doc_id", "head + shift as start", f"tail + shift + {k - 1} as end")))
 
 
-def compact_paths(arcs: DataFrame) -> DataFrame:
+def compact_paths(arcs: DataFrame, work: Workspace) -> DataFrame:
     """Glue arcs into maximal nonbranching paths, with the same columns.
 
-    A node is inside a path if one arc enters it and one with the same walks leaves. The join keeps only
+    Each distinct list of walks through a source gets a number, its `strand`, which stands in for it until the
+    end. A node is inside a path if one arc enters it and one of the same strand leaves. The join keeps only
     the other nodes, and in source order each such head is followed by the tail of its path.
     """
-    leaving = arcs.select("source_id", F.col("head").alias("node"), "walks", F.lit(True).alias("leaves"))
-    entering = arcs.select("source_id", F.col("tail").alias("node"), "walks", F.lit(True).alias("enters"))
-    ends = leaving.join(entering, ["source_id", "node", "walks"], "full").where("leaves is null or enters is null")
-    backwards = Window.partitionBy("source_id", "walks").orderBy(F.desc("node"))
+    strands = arcs.groupBy("source_id", "walks").agg(F.collect_list(F.struct("head", "tail")).alias("arcs"))
+    strands = work.stage(strands.withColumn("strand", F.monotonically_increasing_id()))
+    numbered = strands.select("strand", F.inline("arcs"))
+    leaving = numbered.select("strand", F.col("head").alias("node"), F.lit(True).alias("leaves"))
+    entering = numbered.select("strand", F.col("tail").alias("node"), F.lit(True).alias("enters"))
+    ends = leaving.join(entering, ["strand", "node"], "full").where("leaves is null or enters is null")
+    backwards = Window.partitionBy("strand").orderBy(F.desc("node"))
     paths = ends.withColumn("tail", F.min(F.when(F.col("enters"), F.col("node"))).over(backwards)).where("leaves")
-    return paths.select("source_id", F.col("node").alias("head"), "tail", "walks")
+    return paths.join(strands.hint("merge"), "strand").select("source_id", F.col("node").alias("head"), "tail", "walks")
 
 
 def cut_repeated_words(docs: DataFrame, k: int = WINDOW_WORDS, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:

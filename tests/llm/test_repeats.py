@@ -10,11 +10,12 @@ from hypothesis import strategies as st
 
 from filingwake.llm import parcels, substring_dedup
 from filingwake.llm.fragments import BUCKET_BYTES
+from filingwake.llm.staging import Workspace
 from filingwake.llm.substring_dedup import compact_paths, cut_repeated_words, remove_repeated_words
 from filingwake.llm.suffix_dedup import cut_repeated_bytes, equal_suffix_groups, remove_repeated_bytes
 from tests.llm import corpus
 from tests.llm.corpus import documents, prose, removed_places, runs_of, words_of
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 
 PASSAGE = prose(random.Random(5), 30)
 
@@ -77,7 +78,7 @@ def test_paths_end_where_a_walk_joins_or_leaves(spark):
     one, both = [(8, 3)], [(8, 3), (9, -1)]
     arcs = [(1, 0, 2, one), (1, 2, 5, one), (1, 5, 6, both), (1, 6, 9, both), (1, 9, 10, one), (2, 10, 11, one)]
     schema = "source_id long, head long, tail long, walks array<struct<doc_id long, shift long>>"
-    paths = compact_paths(spark.createDataFrame(arcs, schema)).collect()
+    paths = compact_paths(spark.createDataFrame(arcs, schema), Workspace(spark)).collect()
     assert sorted(paths) == [(1, 0, 5, one), (1, 5, 9, both), (1, 9, 10, one), (2, 10, 11, one)]
 
 
@@ -100,3 +101,7 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark, remove, rest):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, PASSAGE)]], ids=["no rows", "no repeats"])
 def test_nothing_to_remove(spark, cut, rows):
     assert [row.spans for row in cut(documents(spark, rows)).collect()] == [[]] * len(rows)
+
+
+def test_a_small_corpus_meets_its_spans_as_a_large_one_does(spark):
+    assert "Broadcast" not in physical_plan(cut_repeated_words(documents(spark, [(1, PASSAGE), (2, PASSAGE)])))
