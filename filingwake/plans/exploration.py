@@ -11,7 +11,15 @@ from filingwake.operators.frequencies import most_frequent
 from filingwake.plans.datasets import build_token_dataset, read_token_dataset
 from filingwake.plans.lengths import LengthStudy
 from filingwake.plans.prices import FORMS
-from filingwake.plans.words import CLASS, bigram_counts, one_sided_words, top_buckets, top_words, word_counts
+from filingwake.plans.words import (
+    CLASS,
+    bigram_counts,
+    one_sided_words,
+    top_bigrams,
+    top_buckets,
+    top_words,
+    word_counts,
+)
 from filingwake.scratch import new_folder
 from filingwake.session import run_concurrently
 from filingwake.sources.catalog import read_table
@@ -34,7 +42,7 @@ def exploratory_report(
     write = partial(_write_tables, spark, f"{output_dir}/exploration")
 
     tables = write(
-        bigram_counts=partial(bigram_counts, corpus),
+        bigram_rankings=partial(_bigram_rankings, corpus),
         word_counts=partial(word_counts, corpus),
         length_normality_test=lengths.normality_test,
         length_moment_test=lengths.moment_test,
@@ -48,8 +56,13 @@ def exploratory_report(
         long_report_top_periods=lengths.long_annual_periods,
         target_balance=lengths.target_balance,
     )
+
+    def ranking_of(item: str) -> DataFrame:
+        return tables["bigram_rankings"].where(F.isnotnull(item)).select(*CLASS, item, "occurrences", f"{item}_rank")
+
     return write(
-        hashed_bigram_buckets=partial(top_buckets, tables["bigram_counts"]),
+        top_bigrams_by_class=partial(ranking_of, "bigram"),
+        hashed_bigram_buckets=partial(ranking_of, "bucket"),
         top_words_by_class=partial(top_words, tables["word_counts"]),
         class_only_words=partial(one_sided_words, tables["word_counts"]),
         headline=partial(_headline, lengths, tables),
@@ -63,14 +76,18 @@ def _write_tables(spark: SparkSession, folder: str, **tables: Callable[[], DataF
     return dict(zip(tables, run_concurrently(spark, [partial(write, name) for name in tables])))
 
 
+def _bigram_rankings(corpus: Corpus) -> DataFrame:
+    """The top pairs and the top buckets as one table. They share one count of all pairs, which is never written."""
+    pairs = bigram_counts(corpus)
+    return top_bigrams(pairs).unionByName(top_buckets(pairs), allowMissingColumns=True)
+
+
 def _headline(lengths: LengthStudy, tables: dict[str, DataFrame]) -> DataFrame:
     per_class = [
         lengths.summary(CLASS).select(*CLASS, "filings", "mean_length", "median_length"),
         lengths.long_share(CLASS).select(*CLASS, "long_filings"),
-        *(
-            most_frequent(tables[f"{item}_counts"], CLASS, item, 1).select(*CLASS, F.col(item).alias(f"top_{item}"))
-            for item in ("word", "bigram")
-        ),
+        most_frequent(tables["word_counts"], CLASS, "word", 1).selectExpr(*CLASS, "word AS top_word"),
+        tables["bigram_rankings"].where("bigram_rank = 1").selectExpr(*CLASS, "bigram AS top_bigram"),
     ]
     p_values = tables["length_rank_test"].select("report_type", F.col("p_value").alias("length_p_value"))
     figures = reduce(lambda left, right: left.join(right, list(CLASS), "left"), per_class)

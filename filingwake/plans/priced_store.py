@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingwake.operators.event_study import CLOSES, EVENT_KEY, TARGETS, with_closes, with_targets
-from filingwake.operators.frequencies import most_frequent
 from filingwake.plans import words
 from filingwake.plans.prices import FILING_COLUMNS, FORMS
 from filingwake.plans.text import lemma_corpus
@@ -41,7 +40,7 @@ def reports_with_closes(warehouse: Warehouse) -> DataFrame:
 
 
 def bucketed_event_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every filing with its text, closes and targets, from the warehouse in `output_dir`, which is started if absent."""
+    """Every filing with its text, closes and targets, from the warehouse in `output_dir`; it is made if absent."""
     closes = reports_with_closes(Warehouse(spark, data_dir, output_dir or new_folder(spark, "warehouse")))
     return with_targets(closes).select(*FILING_COLUMNS, "full_content", *CLOSES, *TARGETS)
 
@@ -57,7 +56,7 @@ def bucketed_word_study(spark: SparkSession, data_dir: str, output_dir: str | No
     rankings = [
         ("top_word", "word", words.top_words(single)),
         ("class_only_word", "word", words.one_sided_words(single)),
-        ("top_bigram", "bigram", most_frequent(pairs, words.CLASS, "bigram", words.TOP_BIGRAMS)),
+        ("top_bigram", "bigram", words.top_bigrams(pairs)),
         ("bigram_bucket", "bucket", words.top_buckets(pairs)),
     ]
     listed = [

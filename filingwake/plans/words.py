@@ -67,6 +67,11 @@ def one_sided_words(words: DataFrame) -> DataFrame:
     return listed_once(most_frequent(words, CLASS, "word", COMMON_WORDS), ["report_type"], "word")
 
 
+def top_bigrams(bigrams: DataFrame) -> DataFrame:
+    """Each class's most frequent pairs, from `bigram_counts`."""
+    return most_frequent(bigrams, CLASS, "bigram", TOP_BIGRAMS)
+
+
 def top_buckets(bigrams: DataFrame) -> DataFrame:
     """Each class's fullest hash buckets, from whole or partial counts of each `bigram`."""
     buckets = bigrams.groupBy(*CLASS, hash_bucket(F.col("bigram")).alias("bucket"))
@@ -131,7 +136,7 @@ def section_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_bigrams_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent word pairs per form and price direction, counted exactly."""
-    return most_frequent(bigram_counts(study_corpus(spark, data_dir)), CLASS, "bigram", TOP_BIGRAMS)
+    return top_bigrams(bigram_counts(study_corpus(spark, data_dir)))
 
 
 def hashed_bigram_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
