@@ -136,6 +136,11 @@ def refresh_prices(spark: SparkSession, args: Arguments) -> DataFrame:
     return refresh.refresh_prices_after_load(spark, args.data, args.output)
 
 
+def store(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Copy a table of plain Parquet files into a warehouse: sorted by ticker and, for reports, in buckets."""
+    return Warehouse(spark, args.data, args.output).table(args.table).read()
+
+
 def compact(spark: SparkSession, args: Arguments) -> DataFrame:
     """Fold a loaded table's batches and updates into one snapshot, in as many buckets as its size asks for."""
     table = Warehouse(spark, args.data, args.data).table(args.table)
@@ -260,6 +265,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(load_all, "--data", "--output", "--files")
     add(refresh_prices, "--data", "--output")
+    add(store, "--data", "--output").add_argument("table", choices=KEYS)
     add(compact, "--data").add_argument("table", choices=KEYS)
 
     command = add(stream, "--data", "--output", "--files")

@@ -4,6 +4,7 @@ import pytest
 
 from filingwake import cli
 from filingwake.plans import lengths_sql, prices_sql, words_sql
+from filingwake.sources.catalog import open_table
 from tests.support import assert_matches_sql, open_duckdb
 
 
@@ -35,6 +36,8 @@ def test_the_study_runs_from_a_stored_token_dataset(spark, small_data_dir, run,
         "target_balance": lengths_sql.TARGET_BALANCE,
         "top_words_by_class": words_sql.TOP_WORDS,
         "class_only_words": words_sql.CLASS_ONLY_WORDS,
+        "length_moment_test": lengths_sql.LENGTH_MOMENT_TEST,
+        "top_bigrams_by_class": words_sql.TOP_BIGRAMS,
         "hashed_bigram_buckets": words_sql.TOP_BIGRAM_BUCKETS,
     }.items():
         assert_matches_sql(spark.read.parquet(f"{tmp_path}/exploration/{name}"), duck, sql)
@@ -45,3 +48,10 @@ def test_a_query_is_shown_and_saved(spark, small_data_dir, tmp_path, capsys):
     assert "missing_after_30" in capsys.readouterr().out
     saved = spark.read.parquet(str(tmp_path / "saved"))
     assert_matches_sql(saved, open_duckdb(small_data_dir), prices_sql.PRICE_COVERAGE)
+
+
+def test_reports_are_stored_in_buckets_and_a_lexicon_beside_them(spark, run, tmp_path):
+    run("store", "reports")
+    run("learn-lemmas", "--min-documents", "2")
+    assert open_table(spark, str(tmp_path), "reports").buckets.column == "report_id"
+    assert not open_table(spark, str(tmp_path), "noun_lexicon").read().isEmpty()
