@@ -130,7 +130,8 @@ class TermVectorizerModel(_TermParams, _StoredModel):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         numbered = _numbered(dataset)
-        vectors = self.vocabulary.vectors(self._corpus(numbered)).select(_ROW, F.col("features").alias(self.getOutputCol()))
+        vectors = self.vocabulary.vectors(self._corpus(numbered))
+        vectors = vectors.select(_ROW, F.col("features").alias(self.getOutputCol()))
         return numbered.drop(self.getOutputCol()).join(vectors.hint("merge"), _ROW).drop(_ROW)
 
     def save_state(self, path: str) -> dict:

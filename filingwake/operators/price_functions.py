@@ -9,7 +9,7 @@
 first loaded quote of a day counts, at any distance, and a day without a usable close is still the match.
 
 They stand in for subqueries such as `quote_date = (SELECT max(quote_date) ... WHERE quote_date < publication_date)`,
-which Spark either rejects or runs as a nested loop. Spark inlines a function, so its plan is optimised with the query's.
+which Spark either rejects or runs as a nested loop. A function is inlined, and optimised with the query.
 """
 
 from pyspark.sql import DataFrame
@@ -40,7 +40,8 @@ matched AS (
     WINDOW earlier AS (PARTITION BY ticker ORDER BY day RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
            later AS (PARTITION BY ticker ORDER BY day DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
 per_slot AS ({per_slot})
-SELECT /*+ MERGE(per_slot) */ report_id, {columns} FROM lookup_filings LEFT JOIN per_slot USING (ticker, published, salt)"""
+SELECT /*+ MERGE(per_slot) */ report_id, {columns}
+FROM lookup_filings LEFT JOIN per_slot USING (ticker, published, salt)"""
 
 _BY_DAYS = """
     SELECT ticker, published, salt,
@@ -51,7 +52,8 @@ _BY_DAYS = """
 
 def register_price_functions(filings: DataFrame, quotes: DataFrame, id_name: str = "report_id") -> None:
     """Give the session's SQL the three functions over these rows. They return a filing's id as `id_name`."""
-    slots = filings.selectExpr("report_id", "ticker", "publication_date AS published", f"pmod(hash(report_id), {SALTS}) AS salt")
+    salt = f"pmod(hash(report_id), {SALTS}) AS salt"
+    slots = filings.selectExpr("report_id", "ticker", "publication_date AS published", salt)
     slots.createOrReplaceTempView("lookup_filings")
     closes = quotes.selectExpr("ticker", "quote_date", "quote_id", "nanvl(close_price, NULL) AS close")
     closes.createOrReplaceTempView("lookup_quotes")

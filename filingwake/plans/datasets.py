@@ -84,8 +84,8 @@ def write_form_csv(periods: DataFrame, path: str) -> DataFrame:
 
     Returns the rows as read from those files, so that using them doesn't build them again.
     """
-    rows = periods.withColumn("form", F.col("report_type")).sortWithinPartitions("form", "publication_date", "report_id")
-    indexed = with_row_index(rows)
+    rows = periods.withColumn("form", F.col("report_type"))
+    indexed = with_row_index(rows.sortWithinPartitions("form", "publication_date", "report_id"))
     write_csv(indexed, path, ["form"])
     return read_csv(periods.sparkSession, path, indexed.schema).select(periods.columns)
 

@@ -43,13 +43,15 @@ def term_pipeline(model: Model, stop_words: DataFrame, sample_column: str | None
 
 def labelled_discussions(spark: SparkSession, data_dir: str, model: Model, dataset: str | None = None) -> DataFrame:
     """A saved table of report_id, split, label and the discussion as `text`, where it reaches the model's slice."""
-    filings = complete_annual_filings(spark, data_dir, dataset, text=F.col("mda")).where(F.col("mda_chars") > model.start)
-    return checkpoint_columns(filings.select("report_id", "split", F.col(model.label).alias("label"), "text"))
+    filings = complete_annual_filings(spark, data_dir, dataset, text=F.col("mda"))
+    long_enough = filings.where(F.col("mda_chars") > model.start)
+    return checkpoint_columns(long_enough.select("report_id", "split", F.col(model.label).alias("label"), "text"))
 
 
 def fit_pipeline(discussions: DataFrame, data_dir: str, model: Model) -> PipelineModel:
     """The `term_pipeline`, fitted to the train side of `labelled_discussions` as `TextClassifier.train` would be."""
-    train, stop_words = discussions.where("split = 'train'"), read_stop_words(discussions.sparkSession, data_dir, "model")
+    train = discussions.where("split = 'train'")
+    stop_words = read_stop_words(discussions.sparkSession, data_dir, "model")
     if (n_train := train.count()) <= model.max_fit_rows:
         return term_pipeline(model, stop_words).fit(train)
     sampled = train.withColumn("is_fitted", in_fit_sample(train, n_train, model.max_fit_rows))

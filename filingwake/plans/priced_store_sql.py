@@ -7,8 +7,8 @@ FILINGS_WITH_TARGETS = f"""
 SELECT {FILING_COLUMNS}, full_content, {CLOSE_COLUMNS}, {TARGET_COLUMNS} FROM ({targets_of(closes_of())})"""
 
 WORD_RANKINGS = " UNION ALL ".join(
-    f"""SELECT report_type, target_3, '{name}' AS ranking, {item}::VARCHAR AS item, occurrences, {item}_rank AS item_rank
-    FROM ({ranking})"""
+    f"""SELECT report_type, target_3, '{name}' AS ranking, {item}::VARCHAR AS item, occurrences,
+        {item}_rank AS item_rank FROM ({ranking})"""
     for name, item, ranking in [
         ("top_word", "word", TOP_WORDS),
         ("class_only_word", "word", CLASS_ONLY_WORDS),

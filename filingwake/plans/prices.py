@@ -53,8 +53,9 @@ def priced_filings(spark: SparkSession, data_dir: str, forms: Sequence[str] | No
 
 def event_study_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every filing with its last close before publication and its first after four horizons, oldest first."""
-    periods = with_closes_by_date(*_reports_and_quotes(spark, data_dir)).select(*FILING_COLUMNS, "full_content", *CLOSES)
-    return periods.sortWithinPartitions("publication_date", "report_id")
+    periods = with_closes_by_date(*_reports_and_quotes(spark, data_dir))
+    ordered = periods.sortWithinPartitions("publication_date", "report_id")
+    return ordered.select(*FILING_COLUMNS, "full_content", *CLOSES)
 
 
 def close_before_publication(spark: SparkSession, data_dir: str) -> DataFrame:

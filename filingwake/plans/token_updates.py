@@ -44,7 +44,8 @@ class TokenTable:
         current = with_targets(with_closes(reports.select("report_id", *EVENT_KEY), quotes, in_place=False))
         held = self.table.read().select("report_id", closes.alias("held"))
         is_in, was_in = F.isnotnull("close_day_before"), F.isnotnull("held.close_day_before")
-        state = F.when(~is_in, F.when(was_in, "removed")).when(~was_in, "added").when(closes != F.col("held"), "repriced")
+        differs = closes != F.col("held")
+        state = F.when(~is_in, F.when(was_in, "removed")).when(~was_in, "added").when(differs, "repriced")
         compared = current.join(held, "report_id", "full").withColumns({"row_state": state, "is_new": F.isnull("held")})
         changes = checkpoint(compared.where("row_state IS NOT NULL").drop("held", *EVENT_KEY))
 

@@ -41,7 +41,9 @@ class Buckets:
         count = files.highest_mark(spark, f"{folder}/_buckets/{column}")
         return cls(column, count) if count else None
 
-    def write(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> None:
+    def write(
+        self, rows: DataFrame, folder: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+    ) -> None:
         """Fill a new folder with one file per bucket and partition."""
         spark = rows.sparkSession
         writer = rows.repartition(self.count, self.column).write.bucketBy(self.count, self.column)

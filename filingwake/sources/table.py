@@ -212,7 +212,8 @@ class Table:
         values = rows.drop(self.bucketed_by).columns
         latest = [F.max_by(name, "batch").alias(f"new_{name}") for name in (*values, "batch")]
         both = rows.join(revised.groupBy(self.bucketed_by).agg(*latest).hint("merge"), self.bucketed_by, "left")
-        return both.withColumns({name: F.nvl2("new_batch", f"new_{name}", name) for name in values}).select(rows.columns)
+        current = {name: F.nvl2("new_batch", f"new_{name}", name) for name in values}
+        return both.withColumns(current).select(rows.columns)
 
     def _last_per_key(self, rows: DataFrame, *more_key: str) -> DataFrame:
         return first_per_key(rows.withColumn("age", -F.col("batch")), [*self.key, *more_key], ["age"]).drop("age")

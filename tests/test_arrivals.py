@@ -37,7 +37,7 @@ def look(spark, tmp_path):
 
 
 def test_a_tree_of_thirty_folders_is_listed_by_several_tasks(spark, tmp_path):
-    paths = [f"{year}/QTR{quarter}/{n}.txt" for year in range(2019, 2025) for quarter in range(1, 5) for n in range(500)]
+    paths = [f"{year}/QTR{quarter}/{n}.txt" for year in range(2019, 2025) for quarter in "1234" for n in range(500)]
     put(tmp_path, dict.fromkeys(paths, 0))
     listed = list_files(spark, str(tmp_path), ".txt")
     assert_rows(listed.select("file_path", "size"), [(path, len(path)) for path in paths])

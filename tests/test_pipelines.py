@@ -46,7 +46,8 @@ def test_an_unfitted_pipeline_keeps_its_parameters(spark, tmp_path):
 
 
 def test_sparks_tuner_finds_that_word_order_matters(spark):
-    rows = spark.createDataFrame([("gain not loss", 1), ("loss not gain", 0)] * 20, "text string, label int").coalesce(1)
+    examples = [("gain not loss", 1), ("loss not gain", 0)]
+    rows = spark.createDataFrame(examples * 20, "text string, label int").coalesce(1)
     vectorizer = TermVectorizer()
     tuner = TrainValidationSplit(
         estimator=Pipeline(stages=[vectorizer, PenalisedLogistic()]),

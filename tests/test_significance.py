@@ -63,8 +63,8 @@ def test_small_groups_without_ties_get_exact_p_values(spark):
 
 
 def test_other_groups_get_the_normal_p_value(spark):
-    groups = {"tie": ([1, 2], [2, 3]), "equal": ([4], [4]), "nine each": (range(9), range(20, 29)), "one class": ([1], [])}
-    rows = two_classes(spark, groups)
+    groups = {"tie": ([1, 2], [2, 3]), "equal": ([4], [4]), "nine each": (range(9), range(20, 29))}
+    rows = two_classes(spark, groups | {"one class": ([1], [])})
     tested = exact_mann_whitney(rows, ["name"], "x", "label")
     assert_rows(tested.where("NOT is_exact").drop("is_exact"), mann_whitney(rows, ["name"], "x", "label"))
 

@@ -11,9 +11,10 @@ from tests.support import assert_rows, land, stop_at, text_shuffles
 @pytest.fixture
 def data(tmp_path):
     """A late candle reprices A's filing, brings B's in and takes C's out. D's stays, and a file adds one of A."""
+    dates = january(10), january(1)
     return land(
         tmp_path / "data",
-        reports=[(key, name, "10-K", january(10), january(1), f"The costs of {name}") for key, name in enumerate("ABCD")],
+        reports=[(key, name, "10-K", *dates, f"The costs of {name}") for key, name in enumerate("ABCD")],
         daily_quotes=[quote(key, name, 2, 2.0) for key, name in enumerate("ACD")],
         candle_responses=[
             candle_response(1, "A", {20: 3.0}),
@@ -54,9 +55,11 @@ def assert_equals_a_rebuild(spark, folder):
 def test_each_text_is_cleaned_once_however_its_prices_change(spark, data, tmp_path, cleaned):
     output = str(tmp_path)
     datasets.build_token_dataset(spark, data, output)
-    assert states(update_token_dataset(spark, data, output)) == {0: "repriced", 1: "added", 3: "unchanged", None: "added"}
+    first = update_token_dataset(spark, data, output)
+    assert states(first) == {0: "repriced", 1: "added", 3: "unchanged", None: "added"}
     assert_equals_a_rebuild(spark, tmp_path)
-    assert [spark.read.parquet(f"{output}/rejected/{name}/latest").count() for name in ("daily_quotes", "reports")] == [1, 1]
+    for name in ("daily_quotes", "reports"):
+        assert spark.read.parquet(f"{output}/rejected/{name}/latest").count() == 1
 
     written = sorted(tmp_path.glob("token_table/**/batch=*"))
     assert set(states(update_token_dataset(spark, data, output)).values()) == {"unchanged"}
