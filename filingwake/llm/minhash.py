@@ -3,12 +3,14 @@
 1. One hash per shingle fills all bins of a sketch, and optimal densification fills the empty ones.
 2. Documents with the same set are reduced to one, which enters a bucket for each band of its sketch.
 3. A bucket proposes a star: its most central member against each other one, so n - 1 pairs and not all.
-4. A star can miss a link between two of its leaves. So the documents of buckets that still hold several
-   groups are settled exactly, by further stars in buckets of their rarest shingles (prefix filtering).
+4. A star can miss a link between two of its leaves. So in a bucket that still holds several groups, each member
+   outside the largest gets a star of its own, to those whom a lossless screen on sketches can't rule out.
+   No pair is confirmed twice.
 
 Words are split at ASCII white space, with A-Z lowered, and a shingle is known by a 64-bit hash. A text with
 fewer words than a shingle is one shingle; a null or blank one has none and links with nothing. Rows
 without an id link with nothing and are kept. Rows that share an id are one node, with the links of all.
+A text of any length is shingled whole, and no rows give no rows.
 """
 
 import hashlib
@@ -24,11 +26,13 @@ from pyspark.sql import functions as F
 
 from filingwake.llm import arrays
 from filingwake.llm.components import connected_components
+from filingwake.llm.screening import parity_sketches, screened_stars
 from filingwake.llm.staging import Workspace, compacted, stage, text_bytes, workspace
 from filingwake.operators.skew import fanned_join, rows_per_salt, salted_join
 
-# Each further round of stars has this many times more centres per bucket.
-_CENTRE_GROWTH = 64
+# A screened star first reaches so many leaves, and so many times more in each further round.
+_FIRST_LEAVES = 2
+_LEAF_GROWTH = 16
 
 _MEMBER = ("bucket", "fan", "doc_id", "n_shingles")
 
@@ -78,7 +82,7 @@ def near_duplicate_groups(docs: DataFrame, settings: MinHashSettings = DEFAULT_S
 def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The rows of `docs`, with all columns, that have the smallest id of their group."""
     dropped = near_duplicate_groups(docs, settings).where("not kept").select("doc_id")
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    return docs.join(dropped.hint("merge"), docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -143,49 +147,50 @@ def _linked_groups(distinct: DataFrame, texts: DataFrame, settings: MinHashSetti
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = salted_join(entries, sizes, ["bucket"], "doc_id")
     members = work.stage(compacted(members.withColumn("fan", F.ceil(F.col("size") / rows_per_salt(members)))))
-    sets = work.stage(_full_sets(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), settings))
+    crowded = members.select("doc_id").distinct().hint("merge")
+    sets = work.stage(_full_sets(texts.join(crowded, "doc_id", "left_semi"), settings))
 
     centres = work.stage(_central_members(members))
     stars = fanned_join(members, centres, ["bucket"], "doc_id").where("doc_id != centre")
-    groups = connected_components(_confirmed_links(stars, sets, settings, work), work)
+    tried = work.stage(_distinct_pairs(stars))
+    groups = connected_components(_confirmed_links(tried, sets, settings, work), work)
     unsettled = work.stage(_in_mixed_buckets(stars.select(*_MEMBER), groups))
     if unsettled.isEmpty():
         return groups
-    return _settled(_rare_shingle_buckets(unsettled, sets, settings, work), groups, sets, settings, work)
+    return _settled(_still_able_to_link(unsettled, sets, settings, work), groups, tried, sets, settings, work)
 
 
 def _settled(
-    members: DataFrame, groups: DataFrame, sets: DataFrame, settings: MinHashSettings, work: Workspace
+    members: DataFrame, groups: DataFrame, tried: DataFrame, sets: DataFrame, settings: MinHashSettings, work: Workspace
 ) -> DataFrame:
-    """`groups` after rounds of stars around the members outside their bucket's largest group, until none is left.
+    """`groups` after rounds of screened stars, until no star has a leaf left that wasn't `tried`.
 
-    Early rounds take few centres, so that large groups which belong together merge before many pairs are tried.
+    Early rounds take only the closest leaves, so that groups which belong together merge before many pairs are tried.
     """
-    remaining, size = F.col("remaining"), F.col("n_shingles")
-    for number in count(1):
-        members = _in_mixed_buckets(members.select(*_MEMBER, "remaining"), groups)
-        members = work.stage(members.where(settings.reaches(remaining, size + F.col("smallest_set"))))
-        drawn = F.pmod(F.xxhash64("doc_id", F.lit(number)), "outsiders") < _CENTRE_GROWTH**number
-        is_centre = (F.col("group") != F.col("largest_group")) & drawn
-        centre = F.struct("doc_id", "group", remaining, size).alias("centre")
-        centres = members.where(is_centre).select("bucket", "fan", centre)
-        may_link = settings.reaches(F.least(remaining, "centre.remaining"), size + F.col("centre.n_shingles"))
-        stars = fanned_join(members, centres, ["bucket"], "doc_id").where("group != centre.group").where(may_link)
-        links = _confirmed_links(stars.withColumn("centre", F.col("centre.doc_id")), sets, settings, work)
-        if not links.isEmpty():
+    for number in count():
+        members = work.stage(_in_mixed_buckets(members.select(*_MEMBER), groups))
+        if members.isEmpty():
+            return groups
+        n_leaves = _FIRST_LEAVES * _LEAF_GROWTH**number
+        sketched = members.join(sets.select("doc_id", "n_shingles", "parity").hint("merge"), ["doc_id", "n_shingles"])
+        stars = work.stage(screened_stars(sketched, settings.min_percent, n_leaves + 1))
+        pairs = _distinct_pairs(stars.where(F.col("closeness") <= n_leaves))
+        pairs = work.stage(pairs.join(tried.hint("merge"), ["low", "high"], "left_anti"))
+        if not pairs.isEmpty() and not (links := _confirmed_links(pairs, sets, settings, work)).isEmpty():
             groups = connected_components(groups.union(links), work)
-        members = members.where(~is_centre)
-        if members.where("group != largest_group").isEmpty():
+        if stars.where(F.col("closeness") > n_leaves).isEmpty():
             return groups
+        tried = tried.union(pairs)
 
 
 def _full_sets(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.rebatched(batches, "text"):
             hashes, offsets = shingle_sets(batch["text"], settings.shingle_words)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "set": arrays.list_array(hashes.view(np.int64), offsets)})
+            sets = [arrays.list_array(hashes.view(np.int64), offsets), parity_sketches(hashes, offsets)]
+            yield pa.record_batch([batch["doc_id"], np.diff(offsets), *sets], ["doc_id", "n_shingles", "set", "parity"])
 
-    return texts.mapInArrow(shingle, "doc_id long, set array<long>")
+    return texts.mapInArrow(shingle, "doc_id long, n_shingles long, set array<long>, parity array<long>")
 
 
 def _central_members(members: DataFrame) -> DataFrame:
@@ -197,11 +202,18 @@ def _central_members(members: DataFrame) -> DataFrame:
     return documents.select("doc_id", "met", F.inline("buckets")).groupBy("bucket", "fan").agg(best.alias("centre"))
 
 
-def _confirmed_links(stars: DataFrame, sets: DataFrame, settings: MinHashSettings, work: Workspace) -> DataFrame:
-    pairs = work.stage(stars.select("centre", "doc_id").distinct())
+def _distinct_pairs(stars: DataFrame) -> DataFrame:
+    """Each pair once, as `low` and `high`, with one of them that was a `centre` and the other as `doc_id`."""
+    ends = [F.least("centre", "doc_id").alias("low"), F.greatest("centre", "doc_id").alias("high")]
+    return stars.groupBy(ends).agg(F.min("centre").alias("centre"), F.max("doc_id").alias("doc_id"))
+
+
+def _confirmed_links(pairs: DataFrame, sets: DataFrame, settings: MinHashSettings, work: Workspace) -> DataFrame:
+    sets = sets.select("doc_id", "set")
     both = salted_join(pairs, sets.toDF("centre", "centre_set").hint("merge"), ["centre"], "doc_id")
+    both = salted_join(both, sets.hint("merge"), ["doc_id"], "centre")
     is_link = settings.reaches(F.size(F.array_intersect("set", "centre_set")), F.size("set") + F.size("centre_set"))
-    return work.stage(compacted(both.join(sets.hint("merge"), "doc_id").where(is_link).select("centre", "doc_id")))
+    return work.stage(compacted(both.where(is_link).select("centre", "doc_id")))
 
 
 def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -210,31 +222,29 @@ def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _in_mixed_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members of buckets that hold several groups, with the largest one and the number of members outside it."""
+    """The members of buckets that hold several groups. Each one outside the largest group `is_centre`."""
     members = _with_group(members, groups)
     shares = members.groupBy("bucket", "fan", "group").agg(F.count("*").alias("n"), F.min("n_shingles").alias("least"))
     buckets = shares.groupBy("bucket", "fan").agg(
         F.max(F.struct("n", "group"))["group"].alias("largest_group"),
-        (F.sum("n") - F.max("n")).alias("outsiders"),
+        F.sum("n").alias("n_members"),
+        (F.sum("n") - F.max("n")).alias("n_centres"),
         F.min("least").alias("smallest_set"),
     )
-    return fanned_join(members, buckets.where("outsiders > 0"), ["bucket"], "doc_id")
+    mixed = fanned_join(members, buckets.where("n_centres > 0"), ["bucket"], "doc_id")
+    return mixed.withColumn("is_centre", F.col("group") != F.col("largest_group"))
 
 
-def _rare_shingle_buckets(members: DataFrame, sets: DataFrame, settings: MinHashSettings, work: Workspace) -> DataFrame:
-    """New buckets for the same documents, in one of which any two of different groups must meet if they link.
+def _still_able_to_link(members: DataFrame, sets: DataFrame, settings: MinHashSettings, work: Workspace) -> DataFrame:
+    """The members that share enough shingles with all other groups together to link with the smallest set beside them.
 
-    The shingles that occur in several groups are ordered from the rarest. Two sets can overlap in no more
-    than the shingles `remaining` from their first common one, so a document only enters the buckets of
-    its first few. Pages that merely share a template, and copies with too many edits, stay apart that way.
+    Pages that merely share a template, and copies with too many edits, drop out here without meeting anyone.
     """
-    documents = work.stage(sets.hint("merge").join(members.select("doc_id", "group").distinct(), "doc_id"))
-    shingles = documents.select("doc_id", "group", F.size("set").alias("n_shingles"), F.explode("set").alias("bucket"))
-    crosses = (F.min("group") < F.max("group")).alias("crosses")
-    uses = shingles.groupBy("bucket").agg(F.count("*").alias("size"), crosses)
-    shared = salted_join(shingles, uses.where("crosses"), ["bucket"], "doc_id").groupBy("doc_id", "n_shingles")
-    ordered = shared.agg(F.sort_array(F.collect_list(F.struct("size", "bucket")), asc=False).alias("rarest_last"))
-    entries = ordered.select("doc_id", "n_shingles", F.posexplode("rarest_last")).selectExpr(
-        "doc_id", "n_shingles", "pos + 1 as remaining", "col.bucket", f"ceil(col.size / {rows_per_salt(sets)}) as fan"
-    )
-    return work.stage(entries.where(settings.reaches(F.col("remaining"), F.col("n_shingles") + F.col("remaining"))))
+    documents = sets.select("doc_id", "n_shingles", "set").hint("merge")
+    documents = work.stage(documents.join(members.select("doc_id", "group").distinct(), "doc_id"))
+    shingles = documents.select("doc_id", "group", "n_shingles", F.explode("set").alias("shingle"))
+    uses = shingles.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("crosses"))
+    shared = salted_join(shingles, uses.where("crosses").hint("merge"), ["shingle"], "doc_id")
+    totals = shared.groupBy("doc_id", "n_shingles").agg(F.count("*").alias("n_shared"))
+    counted = members.join(work.stage(totals).hint("merge"), ["doc_id", "n_shingles"])
+    return counted.where(settings.reaches(F.col("n_shared"), F.col("n_shingles") + F.col("smallest_set")))

@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from filingwake.llm import minhash, screening
 from filingwake.llm.minhash import MinHashSettings, drop_near_duplicates, near_duplicate_groups, shingle_sets, sketch
 from tests.llm import corpus
 from tests.llm.corpus import documents, edited, lower_ascii, prose, smallest_connected, words_of
@@ -44,6 +45,43 @@ def test_links_that_the_first_stars_miss_are_found(spark, keys_are_hot):
     assert_rows(near_duplicate_groups(documents(spark, rows), MinHashSettings(bands=12, bins_per_band=1)), expected)
 
 
+def form_pages(n_pages):
+    """Pages of one template with sixty fields of two values each: all are alike, and hardly any alike enough."""
+    draw = random.Random(11)
+    passages = [" ".join(f"w{field}-{place}" for place in range(11)) for field in range(60)]
+    return [(key, " ".join(f"{passage} {draw.choice('yn')}" for passage in passages)) for key in range(n_pages)]
+
+
+@pytest.fixture
+def confirmed(monkeypatch):
+    """The pairs whose full sets are compared."""
+    pairs, confirm = [], minhash._confirmed_links
+
+    def recorded(proposed, *others):
+        pairs.extend(frozenset(pair) for pair in proposed.select("centre", "doc_id").collect())
+        return confirm(proposed, *others)
+
+    monkeypatch.setattr(minhash, "_confirmed_links", recorded)
+    return pairs
+
+
+def test_pages_of_one_template_cost_no_more_comparisons_than_their_stars(spark, confirmed):
+    rows = form_pages(500)
+    assert_rows(near_duplicate_groups(documents(spark, rows)), brute_force_groups(rows, 5))
+    assert len(set(confirmed)) == len(confirmed) <= len(rows) * MinHashSettings().bands
+
+
+def test_small_tiles_and_stars_of_one_leaf_lose_no_link(spark, confirmed, monkeypatch):
+    monkeypatch.setattr(screening, "TILE_SIDE", 9)
+    monkeypatch.setattr(screening, "BITS_PER_MEMBER", 0.5)
+    monkeypatch.setattr(minhash, "_FIRST_LEAVES", 1)
+    rows = [(key, " ".join(text.split()[: 120 + key % 25])) for key, text in form_pages(60)]
+    expected = brute_force_groups(rows, 5)
+    assert 5 < len({root for _, _, root, _ in expected}) < 55
+    assert_rows(near_duplicate_groups(documents(spark, rows), MinHashSettings(bands=8, bins_per_band=1)), expected)
+    assert len(set(confirmed)) == len(confirmed)
+
+
 @pytest.mark.parametrize("n_words", [6, 60, 3000])
 def test_densified_sketches_estimate_the_similarity(n_words):
     agreements = []
