@@ -4,7 +4,6 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from itertools import count
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -52,10 +51,8 @@ def with_stored_position(rows: DataFrame, *columns: str) -> DataFrame:
     Spark reads the largest files first, so that order is lost unless it is made a column. Rows that
     don't come straight from Parquet files are staged first.
     """
-    try:
-        placed = _with_file_places(rows, columns)
-    except AnalysisException:
-        placed = _with_file_places(stage(rows.select(*columns)), columns)
+    is_table = rows._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation"
+    placed = _with_file_places(rows if is_table else stage(rows.select(*columns)), columns)
     sizes = placed.groupBy("path", "file").agg((F.max("index") + 1).alias("n_rows"))
     # The one unpartitioned window runs over a row per file. Part numbers of more digits come later.
     before = F.sum("n_rows").over(Window.orderBy(F.length("path"), "path")) - F.col("n_rows")
