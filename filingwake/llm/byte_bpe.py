@@ -2,6 +2,7 @@
 
 Special tokens are never added, and their strings in a text are ordinary text. A null text or id list is
 empty. Each row is handled on its own, so rows with a null or repeated id pass through like any other.
+A text of any length is encoded whole, and no rows give no rows.
 """
 
 import base64

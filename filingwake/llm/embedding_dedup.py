@@ -5,6 +5,7 @@ and a label. A pair that shares no cell is missed; no pair below the threshold i
 
 A vector links with nothing if it is null, empty or zero, holds a null or non-finite component, or has no
 label or id; vectors of different lengths never link. Rows that share an id are one node, with the links of all.
+A pair exactly at the threshold links, and no rows give no rows.
 """
 
 from collections.abc import Iterator

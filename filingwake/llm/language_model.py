@@ -8,7 +8,8 @@ Training reads every training token once. The documents are dealt into shards of
 trains some shards side by side from the same weights and averages them, starting with one and widening.
 
 A null or empty text is the end token alone. Every row is a document, even if its id is null or repeated.
-Without training rows the base score is 0 and the model keeps its initial weights.
+Without training rows the base score is 0 and the model keeps its initial weights. A text of any length
+is scored whole, and no rows give no rows.
 """
 
 from collections.abc import Iterator

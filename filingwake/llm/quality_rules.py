@@ -5,6 +5,7 @@ host with the very same text count once, so a text is not rejected just because
 
 A null text has no words and is rejected, like an empty one. Rows without a host form a host of their
 own. The verdict depends on host and text alone, so rows with a null or repeated id are judged like any other.
+A text of any length is judged whole, and no rows give no rows.
 """
 
 from collections.abc import Iterator

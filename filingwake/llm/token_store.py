@@ -12,6 +12,7 @@ A plane is one bit or one byte of all ids of a block, lowest first. Only a shard
 
 A null or empty text is stored as its end id alone. Rows without an id come first, and rows that share an
 id are all stored, in order of their text. A table without rows gives a store without shards.
+A text of any length is stored whole, across as many blocks as it takes.
 """
 
 import struct

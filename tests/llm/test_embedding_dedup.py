@@ -72,3 +72,10 @@ def test_dropping_keeps_clashing_columns(spark):
 
 def test_no_rows(spark):
     assert near_duplicate_vectors(table_of(spark, [])).isEmpty()
+
+
+def test_a_pair_exactly_at_the_threshold_links(spark):
+    rows = [(1, [1.0, 0.0, 0.0, 0.0], 0), (2, [1.0, 1.0, 1.0, 1.0], 0)]
+    for threshold, n_links in ((0.5, 1), (np.nextafter(0.5, 1), 0)):
+        found = near_duplicate_vectors(table_of(spark, rows), CellSettings(threshold))
+        assert_rows(found.select("vec_id", "n_links"), [(1, n_links), (2, n_links)])

@@ -66,3 +66,29 @@ def test_null_and_repeated_ids_are_judged_by_their_own_text(spark):
 
 def test_no_rows(spark):
     assert filter_documents(documents(spark, [])).isEmpty()
+
+
+def test_verdicts_match_brute_force(spark):
+    draw = random.Random(4)
+    notices = [f"{prose(draw, draw.randint(3, 40))} page {{}}" for _ in range(8)]
+    rows = []
+    for key in range(150):
+        lines = [draw.choice([str, str.upper])(notice).format(key % 9) for notice in draw.sample(notices, key % 4)]
+        rows.append((key, "\n".join([*lines, prose(draw, draw.randint(0, 22))]), draw.choice([*"aaaaaaaabbcd", None])))
+    rows += rows[:20]
+
+    def folded(line):
+        return tuple(words_of(re.sub("[0-9]", "0", corpus.lower_ascii(line))))
+
+    expected = []
+    for key, text, host in rows:
+        neighbours = [set(map(folded, other.split("\n"))) for other in {t for _, t, h in rows if h == host}]
+        uses = {line: sum(folded(line) in lines for lines in neighbours) for line in text.split("\n")}
+        frequent = {line for line, n in uses.items() if n > 6 or (n >= 3 and 100 * n > 50 * len(neighbours))}
+        n_words, *_, base_failed = signals_of(text)
+        left = sum(len(words_of(line)) for line in text.split("\n") if line not in frequent)
+        depleted = left < n_words and (left < 10 or 100 * left < 25 * n_words)
+        expected.append((key, left, base_failed, not base_failed and not depleted))
+    assert sum(not failed and not kept for *_, failed, kept in expected) > 10
+    verdicts = judge_documents(documents(spark, rows), rules=RULES)
+    assert_rows(verdicts.select("doc_id", "n_words_left", "base_failed", "kept"), expected)
