@@ -30,7 +30,7 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) ->
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
     windows = items.where(F.size("words") > 0).withColumn("start", F.explode(starts))
     phrase = F.array_join(F.slice("words", F.col("start"), window_words), " ").alias("phrase")
-    return windows.select(phrase, "item_id").groupBy("phrase").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
+    return windows.groupBy(phrase).agg(F.sort_array(F.collect_set("item_id")).alias("items"))
 
 
 def contamination_in(

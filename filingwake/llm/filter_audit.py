@@ -164,6 +164,11 @@ def standard_verdicts(docs: DataFrame, labels: DataFrame, limits: FilterLimits =
         )
 
 
+def audit_standard_filters(docs: DataFrame, labels: DataFrame, limits: FilterLimits = DEFAULT_LIMITS) -> DataFrame:
+    """`audit_filters` on the `standard_verdicts`, with each source as a part."""
+    return audit_filters(standard_verdicts(docs, labels, limits), STANDARD_FILTERS, "source", STANDARD_MARKS)
+
+
 def _signals(texts: pa.Array, symbols: bytes) -> dict[str, np.ndarray | list[bytes]]:
     data, offsets = arrays.flatten(texts)
     words = arrays.split_words(data, offsets)

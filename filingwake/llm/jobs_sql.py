@@ -71,12 +71,14 @@ CONTAMINATION = f"""
 WITH RECURSIVE texts AS MATERIALIZED (SELECT doc_id, {_PLAIN_WORDS} AS words FROM documents),
 words AS MATERIALIZED (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
 windows AS MATERIALIZED (
-    SELECT item_id, unnest([words[i + 1:i + 10] FOR i IN range(greatest(len(words) - 9, least(len(words), 1)))]) AS phrase
+    SELECT item_id,
+           unnest([words[i + 1:i + 10] FOR i IN range(greatest(len(words) - 9, least(len(words), 1)))]) AS phrase
     FROM (SELECT item_id, {_PLAIN_WORDS} AS words FROM benchmark)),
 phrases AS MATERIALIZED (SELECT phrase, row_number() OVER () AS number FROM windows GROUP BY phrase),
 wanted AS MATERIALIZED (SELECT number, unnest(phrase) AS word, generate_subscripts(phrase, 1) AS step FROM phrases),
 possible AS (
-    SELECT doc_id, number FROM (SELECT DISTINCT doc_id, word FROM words) JOIN wanted USING (word) JOIN phrases USING (number)
+    SELECT doc_id, number
+    FROM (SELECT DISTINCT doc_id, word FROM words) JOIN wanted USING (word) JOIN phrases USING (number)
     GROUP BY ALL HAVING count(*) = max(len(phrase))),
 walks(doc_id, number, start, place, step) AS (
     SELECT doc_id, number, place, place, step FROM possible JOIN wanted USING (number) JOIN words USING (doc_id, word)
@@ -141,7 +143,8 @@ judged AS (
                   if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS failed
     FROM texts),
 fates AS (
-    SELECT *, contains(failed, filter_order[step]) AS fails, translate(failed, left(filter_order, step - 1), '') <> failed AS gone
+    SELECT *, contains(failed, filter_order[step]) AS fails,
+           translate(failed, left(filter_order, step - 1), '') <> failed AS gone
     FROM judged, orders, range(1, 6) steps(step) WHERE length(filter_order) = 5)
 SELECT part, filter_order, step::INT AS step, count(*) FILTER (NOT fails AND NOT gone) AS kept,
        count(*) FILTER (fails AND NOT gone) AS removed, count(*) FILTER (fails AND gone) AS redundant,

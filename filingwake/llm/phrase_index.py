@@ -64,7 +64,8 @@ class PhraseIndex:
     def documents(self) -> DataFrame:
         """`document`, `doc_id` and `n_words` of every indexed row."""
         entries = """transform(doc_ids, (id, number) -> struct(
-            segment + number AS document, id AS doc_id, bigint(positions[number + 1] - positions[number]) AS n_words))"""
+            segment + number AS document, id AS doc_id,
+            bigint(positions[number + 1] - positions[number]) AS n_words))"""
         return self.postings.where(F.col("term") == _BOUNDS).select(F.inline(F.expr(entries)))
 
     def find(self, phrases: DataFrame, slop: int = 0, path: str | None = None) -> DataFrame:

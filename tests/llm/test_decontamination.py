@@ -57,7 +57,8 @@ def leaky_corpus():
     items += [(4, "ab AB ab"), (5, "ÀÉ \U0001f600"), (6, "never seen anywhere"), (9, QUESTION)]
     texts = [*corpus.ODD_TEXTS, *(prose(draw, 80) for _ in range(30)), f"{prose(draw, 30_000)} {passage}"]
     texts += [f"{prose(draw, 5)} {passage[draw.randrange(150) :]}" for _ in range(20)]
-    texts += [QUESTION.upper(), QUESTION.replace(" ", "_\n"), QUESTION.replace("north", "due north"), "no ID here", "àé"]
+    texts += [QUESTION.upper(), QUESTION.replace(" ", "_\n"), QUESTION.replace("north", "due north")]
+    texts += ["no ID here", "àé"]
     # The halves of a window end one document and open the next.
     texts += [QUESTION[:30], QUESTION[30:]]
     return [*enumerate(texts), (None, QUESTION), (7, QUESTION), (7, QUESTION)], items

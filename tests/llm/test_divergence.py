@@ -29,7 +29,8 @@ def brute_force(rows, min_documents=3, top_terms=200):
         q = shares(sum(sources.values(), Counter()), kept)
         of_source = {source: shares(used, kept) for source, used in sources.items()}
         for source, p in of_source.items():
-            pairs = {name: sum((p[t] - o[t]) ** 2 // o[t] for t in kept) for name, o in of_source.items() if name != source}
+            pairs = {name: sum((p[t] - other[t]) ** 2 // other[t] for t in kept) for name, other in of_source.items()}
+            del pairs[source]
             terms = {t: (p[t] - q[t]) ** 2 // q[t] for t in kept if sources[source][t] and p[t] > q[t]}
             for part, values, limit in (("pair", pairs, None), ("term", terms, top_terms)):
                 ranked = sorted((-value, item.encode()) for item, value in values.items())[:limit]
@@ -44,7 +45,7 @@ def table(spark, rows):
 def mixed_corpus():
     draw = random.Random(1)
     sources = ["hot"] * 6 + ["b", "B", "é", "\U0001d400", "Ａ", "", None]
-    rows = [(prose(draw, draw.randint(1, 150)), draw.choice(["en", "", None]), draw.choice(sources)) for _ in range(150)]
+    rows = [(prose(draw, n_words), draw.choice(["en", "", None]), draw.choice(sources)) for n_words in range(1, 150)]
     rows += [(text, "en", "odd") for text in corpus.ODD_TEXTS * 3] + [(prose(draw, 40_000), "en", "long")]
     rows += [("12, 34!", "en", "no terms"), ("rare", "no kept terms", "a"), (None, "no kept terms", "b")]
     return rows + [("x9y_X", "one source", "a")] * 3

@@ -41,7 +41,8 @@ def plain_verdicts(rows, labels):
         earlier = [other or "" for key, other, _ in rows if None not in (key, doc_id) and key < doc_id]
         own = [label for label in labels if doc_id is not None and label[0] == doc_id]
         fails = [len(words) < 200, 100 * len(set(words)) < 50 * len(words)]
-        fails += [100 * len(re.findall("[A-Z]", text)) > 2 * len(text), bool(re.search("[#$%&*|]", text)), text in earlier]
+        fails += [100 * len(re.findall("[A-Z]", text)) > 2 * len(text), bool(re.search("[#$%&*|]", text))]
+        fails += [text in earlier]
         yield doc_id, source or "", *fails, any(label[1] == 1 for label in own), any(label[2] == 1 for label in own)
 
 
@@ -51,11 +52,11 @@ def label_table(spark, labels):
 
 def test_the_standard_audit_matches_brute_force(spark, keys_are_hot):
     draw = random.Random(2)
-    numbered = [" ".join(f"w{number % distinct}" for number in range(n)) for n, distinct in product((199, 200), (99, 100))]
+    numbered = [" ".join(f"w{number % distinct}" for number in range(n)) for n in (199, 200) for distinct in (99, 100)]
     texts = [*corpus.ODD_TEXTS, *numbered, "A" + "é" * 49, "A" + "é" * 48, "a A", "<a>", prose(draw, 40_000)]
     texts += [f"{prose(draw, 250).lower()} {symbol}" for symbol in "#$%&*|."] + ["hot copy"] * 20
     rows = [(key, text, draw.choice(["a", "b", "", None])) for key, text in enumerate(draw.sample(texts * 2, 80))]
-    rows += [(None, "hot copy", "a"), (None, "alone", "a"), (500, "alone", "a"), (501, "twice", "c"), (501, "twice", "c")]
+    rows += [(None, "hot copy", "a"), (None, "alone", "a"), (500, "alone", "a"), *[(501, "twice", "c")] * 2]
     labels = [(key, draw.choice([0, 1, None]), draw.choice([0, 1, None])) for key in draw.choices(range(90), k=90)]
     labels += [(None, 1, 1)]
 
