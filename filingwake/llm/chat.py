@@ -1,7 +1,7 @@
 """Formatting conversations as training text with a loss mask, by columnar byte assembly.
 
 Turns are ordered by `turn`, nulls last, then by role and text; repeated rows are all kept. A null role
-or text is empty, and rows without a `conv_id` form one conversation.
+or text is empty, and rows without a `conv_id` form one conversation. No text is shortened, and no rows give no rows.
 """
 
 import re
@@ -16,12 +16,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingwake.llm import arrays
+from filingwake.llm.staging import stage
+from filingwake.llm.terms import valid_text
 from filingwake.operators.joins import attach, measure_bytes
+from filingwake.operators.ranking import rank_in_groups
+from filingwake.scratch import checkpoint
 from filingwake.session import apply_defaults
 
 TURNS_PER_PART = 1024
 PIECE_BYTES = 4 * 2**20
 
+# A part may hold so many rows for each of its turn numbers.
+_OVERFILL = 2
+
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _KEY = ("conv_id", "part", "piece")
 _FORMATTED = "conv_id long, part long, piece long, n_turns long, text string, loss array<struct<start long, end long>>"
@@ -87,13 +94,35 @@ def format_conversations(
     over tasks in parts of `turns_per_part` turn numbers, and a part is cut between turns into pieces of
     about `piece_bytes`; their texts in order of `part` and `piece` make up the whole.
     """
+    return format_spread(spread_ties(turns, turns_per_part), template, loss_roles, turns_per_part, piece_bytes)
+
+
+def spread_ties(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """The same turns in the same order, numbered anew where null or repeated numbers would overfill a part."""
     apply_defaults(turns.sparkSession)
-    rows = turns.select(
-        F.col("conv_id").cast("long"),
-        _part(turns_per_part).alias("part"),
-        "turn",
-        *(F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name) for name in ("role", "text")),
-    )
+    contents = [valid_text(F.col(name)).alias(name) for name in ("role", "text")]
+    rows = turns.select(*(F.col(name).cast("long") for name in ("conv_id", "turn")), *contents)
+    keyed = rows.withColumn("key", F.zeroifnull("conv_id"))
+    sizes = keyed.groupBy("key", _part(turns_per_part)).count()
+    crowded = checkpoint(sizes.where(F.col("count") > _OVERFILL * turns_per_part).select("key").distinct())
+    if not (size := measure_bytes(crowded)):
+        return rows
+    calm, tied = (attach(keyed, crowded, ["key"], how, size, ["turn", "text"]) for how in ("left_anti", "left_semi"))
+    # The last key lets the ranking part even the copies of a single row.
+    tied = stage(tied.withColumn("copy", F.monotonically_increasing_id()))
+    ranked = rank_in_groups(tied, ["key"], [F.asc_nulls_last("turn"), "role", "text", "copy"], "place")
+    return calm.drop("key").union(ranked.select("conv_id", "place", "role", "text"))
+
+
+def format_spread(
+    turns: DataFrame,
+    template: ChatTemplate = DEFAULT_TEMPLATE,
+    loss_roles: Sequence[str] = ("assistant",),
+    turns_per_part: int = TURNS_PER_PART,
+    piece_bytes: int = PIECE_BYTES,
+) -> DataFrame:
+    """`format_conversations` for turns that come from `spread_ties`."""
+    rows = turns.select("conv_id", _part(turns_per_part).alias("part"), "turn", "role", "text")
     order = [F.asc_nulls_last("turn"), "role", "text"]
     earlier = Window.partitionBy("conv_id", "part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     size = F.octet_length("role") + F.octet_length("text") + len("".join(template.markers))

@@ -67,6 +67,16 @@ def test_a_huge_conversation_is_spread_over_tasks_in_bounded_pieces(spark):
     assert "".join(piece.text for piece in pieces) == format_conversations(turns).first().text
 
 
+@pytest.mark.parametrize("turn", [None, 3])
+def test_a_crowd_of_equal_turn_numbers_is_spread_too(spark, turn):
+    texts = sorted([f"{number % 2000:04}" for number in range(5000)] + ["same"] * 3000)
+    rows = [(7, turn, "user", text) for text in reversed(texts)] + [(7, 0, "user", "zero"), (8, turn, "user", "apart")]
+    turns = spark.createDataFrame(rows, SCHEMA)
+    assert max(piece.n_turns for piece in format_conversations(turns).collect()) <= 1024
+    said = "".join(f"user\n{text}\n" for text in ["zero", *texts])
+    assert_rows(chat_report(turns).select("conv_id", "turns_sha256"), [(7, sha256(said)), (8, sha256("user\napart\n"))])
+
+
 @pytest.mark.parametrize("plan", ["spark", "keys_are_hot"], ids=["broadcast", "salted"])
 def test_only_conversations_of_several_parts_are_gathered(spark, request, plan):
     request.getfixturevalue(plan)
