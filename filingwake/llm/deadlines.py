@@ -1,11 +1,15 @@
 """Earliest-deadline-first scheduling of blocks that take one slot each, in tasks over spans of time.
 
-Each span is first tried with only the blocks that are released in it. Those left over would also be left
-over among more rivals. Of the others and the blocks that wait from earlier spans, the span serves the most
-urgent. That tells every block's span, and a second run gives the slots that one run over all time would give.
+Sources of the same weight form a `tier`, and their blocks of one number have the same release and deadline.
+Such blocks are one row, a run: those of the `count` members of the tier from member `first` on. A long tail
+of tiny sources is thus a few rows, however many sources it has.
 
-A block that is due within the span of its release stays there. Only the others, at most one per source
-and span, stream through the one task that hands blocks on from span to span.
+Each span is first tried with only the runs that are released in it. What is left over would also be left
+over among more rivals. Of the rest and the runs that wait from earlier spans, the span serves the most
+urgent. That tells every block's span, and a second pass gives the slots that one pass over all time would give.
+
+A run that is due within the span of its release stays there. Only the others, at most one per tier and
+span, stream through the one task that hands runs on from span to span; spans grow with the number of tiers.
 """
 
 import heapq
@@ -22,70 +26,101 @@ from pyspark.sql import functions as F
 from filingwake.llm.staging import Workspace, shuffle_partitions
 
 MIN_SPAN_SLOTS = 2**10
-MAX_SPAN_SLOTS = 2**18
+MAX_SPAN_SLOTS = 2**20
+MIN_SLOTS_PER_TIER = 16
 
-_COLUMNS = ["key", "block", "release", "deadline"]
-_SCHEMA = "key string, block long, release long, deadline long, span long"
-_URGENCY = [("deadline", "ascending"), ("key", "ascending")]
+_COLUMNS = ["tier", "block", "release", "deadline", "first", "count"]
+_SCHEMA = "tier string, block long, release long, deadline long, first long, count long, span long"
+_URGENCY = [("deadline", "ascending"), ("tier", "ascending"), ("first", "ascending")]
 
 
-def assign_slots(blocks: DataFrame, horizon: int, work: Workspace) -> DataFrame:
-    """Give a `slot` to each `block` of a source `key`, by its `release` and `deadline`.
+def assign_slots(runs: DataFrame, n_tiers: int, horizon: int, work: Workspace) -> DataFrame:
+    """The `slot` of each `block` of each `member` of a `tier`, with its `release` and `deadline`.
 
-    The blocks are released before `horizon`, and it must be possible to meet all their deadlines.
+    The runs are released before `horizon`, and it must be possible to meet all their deadlines.
     """
-    span_slots = min(max(ceil(horizon / shuffle_partitions(blocks.sparkSession)), MIN_SPAN_SLOTS), MAX_SPAN_SLOTS)
-    spans = blocks.select(*_COLUMNS, F.expr(f"release div {span_slots} as span")).groupBy("span")
+    per_task = ceil(horizon / shuffle_partitions(runs.sparkSession))
+    span_slots = min(max(per_task, MIN_SPAN_SLOTS, MIN_SLOTS_PER_TIER * n_tiers), MAX_SPAN_SLOTS)
+    spans = runs.select(*_COLUMNS, F.expr(f"release div {span_slots} as span")).groupBy("span")
     tried = spans.applyInArrow(
-        lambda span: try_span(span, span_slots), f"{_SCHEMA}, slot long, settled boolean, room long"
+        lambda span: try_span(span, span_slots), f"{_SCHEMA}, fitted long, settled boolean, room long"
     )
     tried = work.stage(tried)
     unsettled = tried.where("not settled").repartition(1).sortWithinPartitions("span")
     handed = unsettled.mapInArrow(lambda batches: hand_on(batches, span_slots), _SCHEMA)
     placed = tried.where("settled").select(*_COLUMNS, "span").union(handed).groupBy("span")
-    return work.stage(placed.applyInArrow(lambda span: serve(span, span_slots), f"{_SCHEMA}, slot long").drop("span"))
+    served = placed.applyInArrow(lambda span: serve(span, span_slots), f"{_SCHEMA}, slot long")
+    blocks = served.selectExpr("*", "explode(sequence(0L, count - 1)) as step")
+    return work.stage(blocks.selectExpr(*_COLUMNS[:4], "first + step as member", "slot + step as slot"))
 
 
-def serve(blocks: pa.Table, span_slots: int) -> pa.Table:
-    """The blocks of one `span` with their `slot`, which is null for those left over."""
-    blocks = blocks.sort_by(_URGENCY)
-    start = blocks["span"][0].as_py() * span_slots
-    release = blocks["release"].to_pylist()
-    unreleased, released = sorted(range(len(release)), key=release.__getitem__, reverse=True), []
-    slots = [None] * len(release)
-    for slot in range(start, start + span_slots):
-        while unreleased and release[unreleased[-1]] <= slot:
-            heapq.heappush(released, unreleased.pop())
-        if released:
-            slots[heapq.heappop(released)] = slot
-    return blocks.append_column("slot", pa.array(slots, pa.int64()))
+def serve(runs: pa.Table, span_slots: int) -> pa.Table:
+    """The runs of one `span`, cut wherever a more urgent one steps in, each with the `slot` of its first block."""
+    runs = runs.sort_by(_URGENCY)
+    row, before, count, slot = _turns(runs, span_slots)
+    return _narrowed(runs.take(row), before, count).append_column("slot", pa.array(slot))
 
 
-def try_span(blocks: pa.Table, span_slots: int) -> pa.Table:
-    """`serve` a span's own blocks, and tell which are `settled` in it and how much `room` those leave."""
-    tried = serve(blocks, span_slots)
-    settled = tried["deadline"].to_numpy() <= (tried["span"][0].as_py() + 1) * span_slots
-    # One block always goes to `hand_on`, to tell the room.
+def try_span(runs: pa.Table, span_slots: int) -> pa.Table:
+    """How much of each of a span's own runs is `fitted` in, which are `settled` there, and the `room` those leave."""
+    runs = runs.sort_by(_URGENCY)
+    row, _, count, _ = _turns(runs, span_slots)
+    settled = runs["deadline"].to_numpy() <= (runs["span"][0].as_py() + 1) * span_slots
+    # One run always goes to `hand_on`, to tell the room.
     settled[-1] = False
-    room = np.full(len(settled), span_slots - settled.sum())
+    room = np.full(len(runs), span_slots - runs["count"].to_numpy()[settled].sum())
+    tried = runs.append_column("fitted", pa.array(np.bincount(row, count, len(runs)).astype(np.int64)))
     return tried.append_column("settled", pa.array(settled)).append_column("room", pa.array(room))
 
 
 def hand_on(batches: Iterable[pa.RecordBatch], span_slots: int) -> Iterator[pa.RecordBatch]:
-    """The unsettled blocks, which come in the order of their spans, each with the `span` that serves it."""
-    waiting, next_span = [], 0
-    for span, tried in _by_span(batches):
-        own, fitted = tried.select(_COLUMNS), tried["slot"].is_valid()
-        earlier = pa.concat_tables(waiting or [own[:0]]).sort_by(_URGENCY)
-        # Spans in which nothing is released are filled with waiting blocks alone.
-        gap = min((span - next_span) * span_slots, len(earlier))
-        yield from _placed(earlier[:gap], next_span, span_slots)
-        rivals = pa.concat_tables([earlier[gap:], own.filter(fitted)]).sort_by(_URGENCY)
-        room = min(tried["room"][0].as_py(), len(rivals))
-        yield from _placed(rivals[:room], span, span_slots)
-        waiting, next_span = [rivals[room:], own.filter(tried["slot"].is_null())], span + 1
-    if waiting:
-        yield from _placed(pa.concat_tables(waiting).sort_by(_URGENCY), next_span, span_slots)
+    """The unsettled runs, which come in the order of their spans, cut into the parts that each `span` serves."""
+    spans = _by_span(batches)
+    upcoming, waiting, span = next(spans, None), [], 0
+    while upcoming or sum(map(len, waiting)):
+        room, left_over = span_slots, []
+        if upcoming and upcoming[0] == span:
+            tried, upcoming = upcoming[1], next(spans, None)
+            fitted, *left_over = _split(tried.select(_COLUMNS), tried["fitted"].to_numpy())
+            room, waiting = tried["room"][0].as_py(), [*waiting, fitted]
+        if waiting:
+            rivals = pa.concat_tables(waiting).sort_by(_URGENCY)
+            count = rivals["count"].to_numpy()
+            served, rest = _split(rivals, np.clip(room - (count.cumsum() - count), 0, count))
+            yield from served.append_column("span", pa.array(np.full(len(served), span))).to_batches()
+            waiting = [rest, *left_over]
+        span += 1
+
+
+def _turns(runs: pa.Table, span_slots: int) -> np.ndarray:
+    """Row, blocks served before, blocks and first slot of each unbroken turn that a span gives to its sorted runs."""
+    slot = runs["span"][0].as_py() * span_slots
+    end, release, count = slot + span_slots, runs["release"].to_pylist(), runs["count"].to_pylist()
+    unreleased, released = sorted(range(len(runs)), key=release.__getitem__, reverse=True), []
+    served, turns = [0] * len(runs), []
+    while slot < end:
+        while unreleased and release[unreleased[-1]] <= slot:
+            heapq.heappush(released, unreleased.pop())
+        until = release[unreleased[-1]] if unreleased else end
+        if released:
+            row = released[0]
+            until = min(until, slot + count[row] - served[row])
+            turns += [row, served[row], until - slot, slot]
+            served[row] += until - slot
+            if served[row] == count[row]:
+                heapq.heappop(released)
+        slot = until
+    return np.array(turns, np.int64).reshape(-1, 4).T.copy()
+
+
+def _narrowed(runs: pa.Table, skipped: np.ndarray | int, count: np.ndarray) -> pa.Table:
+    """Each run cut down to `count` blocks after the `skipped` ones; empty runs are left out."""
+    columns = dict(zip(runs.column_names, runs.columns, strict=True))
+    return pa.table(columns | {"first": runs["first"].to_numpy() + skipped, "count": count}).filter(count > 0)
+
+
+def _split(runs: pa.Table, leading: np.ndarray) -> tuple[pa.Table, pa.Table]:
+    return _narrowed(runs, 0, leading), _narrowed(runs, leading, runs["count"].to_numpy() - leading)
 
 
 def _by_span(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
@@ -96,7 +131,3 @@ def _by_span(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]
     )
     for span, group in groupby(pieces, itemgetter(0)):
         yield span, pa.Table.from_batches([piece for _, piece in group])
-
-
-def _placed(blocks: pa.Table, first_span: int, span_slots: int) -> list[pa.RecordBatch]:
-    return blocks.append_column("span", pa.array(first_span + np.arange(len(blocks)) // span_slots)).to_batches()

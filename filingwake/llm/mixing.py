@@ -8,14 +8,19 @@ slots every source is less than one block away from its share w * t.
 Every source is scheduled by its exact weight, however light it is. Tasks work out the slots (see
 `deadlines`), and the documents get those of their blocks by a join.
 
-A null source is a source like any other, named `None`. Every row is a document, whatever its text and
-even if its id is null or repeated. Equal deadlines go to the source that sorts first.
+By default a source weighs as much as it has blocks, so the mix holds every document once. Other weights end the
+mix when a source runs out; that is logged, and `source_usage` tells what was left out of each source.
+
+A null source is a source like any other, named `None`. Every row is a document, however long its text and
+even if its id is null or repeated. Equal deadlines go to the lighter source, then to the one that sorts first.
 """
 
+import logging
 from collections.abc import Iterator, Mapping
 from fractions import Fraction
 from math import ceil, lcm
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,11 +29,14 @@ from pyspark.sql.types import IntegralType
 from filingwake.llm.deadlines import assign_slots
 from filingwake.llm.staging import shuffle_partitions, stage, workspace
 from filingwake.operators.joins import attach
+from filingwake.operators.ranking import rank_in_groups
+
+log = logging.getLogger(__name__)
 
 BLOCK_SIZE = 4
 
 _STRETCHES_PER_TASK = 8
-_BLOCKS_PER_RUN = 2**12
+_BLOCKS_PER_CHUNK = 2**12
 _NEVER = 2**63 - 1
 # Sorts like the source, but is never null and so can be joined on.
 _KEY = "nvl('+' || source, '') as key"
@@ -47,8 +55,8 @@ def tempered_weights(
 ) -> Weights:
     """Weights that damp large sources: in proportion to size up to the mean size, then to a root of it.
 
-    Small sources all run out together under them, so none ends the mix early. A table of `source_sizes`
-    gives a table of weights, and a mapping a mapping.
+    The mix then ends when the small sources have run out, and leaves out more of the large ones the more
+    tiny sources there are. A table of `source_sizes` gives a table of weights, and a mapping a mapping.
     """
     if isinstance(sizes, DataFrame):
         counts = stage(sizes.selectExpr("source", f"(size + {block_size - 1}) div {block_size} as n"))
@@ -71,11 +79,12 @@ def whole_shares(weights: Mapping[Source, float]) -> dict[Source, int]:
 
 
 def mix_sources(
-    docs: DataFrame, weights: Weights, block_size: int = BLOCK_SIZE, max_epochs: int = 1, seed: int = 0
+    docs: DataFrame, weights: Weights | None = None, block_size: int = BLOCK_SIZE, max_epochs: int = 1, seed: int = 0
 ) -> DataFrame:
     """The longest mix that keeps the weights and uses no document more than `max_epochs` times.
 
     `weights` is a mapping or, for any number of sources, a table with one whole-number `weight` per `source`.
+    Without it, every document is used `max_epochs` times.
 
     One row per use of a document: `slot` and `place` within it give the order; then `source`, its
     normalised `weight`, the source's `block` with its `release` and `deadline`, `epoch`, and the input
@@ -84,10 +93,16 @@ def mix_sources(
     """
     if block_size < 1 or max_epochs < 1:
         raise ValueError("A mix needs at least one document per block and one epoch.")
-    sizes = source_sizes(docs).selectExpr(_KEY, "size")
-    sources, period = (_with_table_shares if isinstance(weights, DataFrame) else _with_listed_shares)(sizes, weights)
-    sources = sources.withColumn("n_blocks", F.expr(f"(size + {block_size - 1}) div {block_size}"))
+    sizes = source_sizes(docs).selectExpr(_KEY, "size", f"(size + {block_size - 1}) div {block_size} as n_blocks")
+    if weights is None:
+        sources, period = _normalised(sizes.withColumn("share", F.col("n_blocks")))
+    elif isinstance(weights, DataFrame):
+        sources, period = _with_table_shares(sizes, weights)
+    else:
+        sources, period = _with_listed_shares(sizes, weights)
     schedule = _schedule(sources.withColumn("supply", F.col("n_blocks") * max_epochs), period)
+    if weights is not None:
+        _warn_of_unused(sizes, schedule, block_size)
 
     rows = docs.select(F.col("source").cast("string"), F.struct("*").alias("document")).selectExpr(_KEY, "*")
     ranked = _shuffled_ranks(rows, sources.select("key", "size", "weight", "n_blocks"), seed)
@@ -98,11 +113,26 @@ def mix_sources(
     return timed.select("slot", place, "source", "weight", "block", "release", "deadline", "epoch", "document")
 
 
-def mixed_documents(docs: DataFrame, weights: Weights, **options: int) -> DataFrame:
+def mixed_documents(docs: DataFrame, weights: Weights | None = None, **options: int) -> DataFrame:
     """The rows that `mix_sources` draws, with the columns of `docs`, in the order of the mix."""
     return mix_sources(docs, weights, **options).orderBy("slot", "place").select("document.*")
 
 
+def source_usage(docs: DataFrame, mix: DataFrame) -> DataFrame:
+    """The `size` of each `source` of `docs`, and how many documents its `mix_sources` has `used` and left `unused`."""
+    used = source_sizes(mix.where("epoch = 0")).selectExpr(_KEY, "size as used")
+    both = source_sizes(docs).selectExpr(_KEY, "*").join(used, "key", "left").fillna({"used": 0})
+    return both.selectExpr("source", "size", "used", "size - used as unused")
+
+
+def _warn_of_unused(sizes: DataFrame, schedule: DataFrame, block_size: int) -> None:
+    drawn = sizes.join(schedule.groupBy("key").count(), "key", "left")
+    rest = drawn.selectExpr(f"size - nvl(count, 0) * {block_size} as unused").where("unused > 0")
+    n_documents, n_sources = rest.selectExpr("sum(unused)", "count(*)").first()
+    if n_sources:
+        log.warning("The weights leave %d documents of %d sources out of the mix.", n_documents, n_sources)
+
+
 def _as_fraction(weight: float) -> Fraction:
     """The simple fraction that a float such as 0.1 or 1 / 3 stands for, or else its exact value."""
     simple = Fraction(weight).limit_denominator()
@@ -114,7 +144,11 @@ def _with_table_shares(sizes: DataFrame, weights: DataFrame) -> tuple[DataFrame,
     if not isinstance(weights.schema["weight"].dataType, IntegralType):
         raise ValueError("A table of weights must hold whole numbers.")
     shares = weights.where("weight != 0").selectExpr(_KEY, "weight as share")
-    sources = stage(sizes.join(shares.hint("merge"), "key"))
+    return _normalised(sizes.join(shares.hint("merge"), "key"))
+
+
+def _normalised(sources: DataFrame) -> tuple[DataFrame, int]:
+    sources = stage(sources)
     totals = sources.selectExpr("sum(cast(share as decimal(38)))", "any(share < 0)", "count(*) > count(distinct key)")
     total, negative, repeated = totals.first()
     if negative or repeated:
@@ -130,32 +164,47 @@ def _with_listed_shares(sizes: DataFrame, weights: Mapping[Source, float]) -> tu
     present = {row.source: row for row in sizes.join(named, "key").collect()}
     shares = whole_shares({source: weights[source] for source in present})
     period = sum(shares.values())
-    rows = [(present[source].key, present[source].size, str(share), share / period) for source, share in shares.items()]
-    return stage(spark.createDataFrame(rows, "key string, size long, share string, weight double").coalesce(1)), period
+    rows = [(*present[source][:-1], str(share), share / period) for source, share in shares.items()]
+    schema = "key string, size long, n_blocks long, share string, weight double"
+    return stage(spark.createDataFrame(rows, schema).coalesce(1)), period
 
 
 def _schedule(sources: DataFrame, period: int) -> DataFrame:
     """Each block's slot. The mix ends at the first that is due to a block beyond the `supply` of its source."""
     # By this time such a block has had its slot. The margins cover the rounding of `weight`; the cut is exact.
-    horizon = ceil((sources.selectExpr("min(try_divide(supply + 1, weight))").first()[0] or 0) + 1)
-    runs = sources.selectExpr("key", "share", f"ceil({horizon} * weight) as last")
-    runs = runs.selectExpr("*", f"explode(sequence(0L, last, {_BLOCKS_PER_RUN}L)) as first").repartition("key", "first")
-    blocks = runs.selectExpr("key", "share", f"explode(sequence(first, least(first + {_BLOCKS_PER_RUN - 1}, last)))")
+    latest, n_tiers = sources.selectExpr("min(try_divide(supply + 1, weight))", "count(distinct share)").first()
+    horizon = ceil((latest or 0) + 1)
+    tiered = sources.selectExpr("key", "supply", "weight", f"lpad(string(share), {len(str(period))}, '0') as tier")
+    members = rank_in_groups(tiered, ["tier"], ["key"], "member")
+    tiers = tiered.groupBy("tier").agg(F.count("*").alias("count"), F.ceil(horizon * F.max("weight")).alias("last"))
+    chunks = tiers.selectExpr("*", f"explode(sequence(0L, last, {_BLOCKS_PER_CHUNK}L)) as start")
+    numbers = f"explode(sequence(start, least(start + {_BLOCKS_PER_CHUNK - 1}, last))) as block"
+    runs = _with_times(chunks.repartition("tier", "start").selectExpr("tier", "1L as first", "count", numbers), period)
+    with workspace(sources.sparkSession) as work:
+        slots = assign_slots(runs.where(F.col("release") < horizon), n_tiers, horizon, work)
+        slots = work.stage(attach(slots, work.stage(members), ["tier", "member"], spread=["block"]))
+        end = slots.where("block = supply").agg(F.min("slot")).first()[0] or 0
+        return stage(slots.where(F.col("slot") < end).select("key", "block", "release", "deadline", "slot"))
+
+
+def _with_times(runs: DataFrame, period: int) -> DataFrame:
+    """Add the `release` and `deadline` of each `block`, where `tier` spells the share."""
+    if period <= _NEVER:
+        share, whole = "cast(tier as decimal(19))", f"cast({period} as decimal(19))"
+        times = {"release": f"block * {whole}", "deadline": f"(block + 1) * {whole} + {share} - 1"}
+        return runs.withColumns({name: F.expr(f"({time}) div {share}") for name, time in times.items()})
 
     def with_times(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Exact shares can outgrow Spark's numbers, so they travel as digits.
+        # The exact shares of fractional weights can outgrow Spark's numbers.
         for batch in batches:
-            keys, shares, numbers = batch.columns
-            pairs = list(zip(numbers.to_pylist(), map(int, shares.to_pylist()), strict=True))
-            release = pa.array([min(block * period // share, _NEVER) for block, share in pairs], pa.int64())
-            deadline = pa.array([min(-((block + 1) * period // -share), _NEVER) for block, share in pairs], pa.int64())
-            yield pa.record_batch({"key": keys, "block": numbers, "release": release, "deadline": deadline})
-
-    timed = blocks.mapInArrow(with_times, "key string, block long, release long, deadline long")
-    with workspace(sources.sparkSession) as work:
-        slots = assign_slots(timed.where(F.col("release") < horizon), horizon, work)
-        lacking = attach(slots, sources.selectExpr("key", "supply as block"), ["key", "block"])
-        return stage(slots.where(F.col("slot") < (lacking.agg(F.min("slot")).first()[0] or 0)))
+            block = batch["block"].to_numpy().astype(object)
+            share = np.array([int(digits) for digits in batch["tier"].to_pylist()], object)
+            times = {"release": block * period // share, "deadline": -((block + 1) * period // -share)}
+            for name, time in times.items():
+                batch = batch.append_column(name, pa.array(np.minimum(time, _NEVER), pa.int64()))
+            yield batch
+
+    return runs.mapInArrow(with_times, f"{runs.schema.toDDL()}, release long, deadline long")
 
 
 def _shuffled_ranks(rows: DataFrame, sources: DataFrame, seed: int) -> DataFrame:

@@ -10,7 +10,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from filingwake.llm import deadlines
-from filingwake.llm.mixing import mix_sources, mixed_documents, source_sizes, tempered_weights, whole_shares
+from filingwake.llm.mixing import (
+    mix_sources,
+    mixed_documents,
+    source_sizes,
+    source_usage,
+    tempered_weights,
+    whole_shares,
+)
+from filingwake.llm.staging import Workspace
 from tests.llm import corpus
 from tests.llm.corpus import documents
 from tests.support import assert_rows, physical_plan
@@ -32,22 +40,26 @@ def slot_by_slot(shares):
     period, served = sum(shares.values()), Counter()
     for slot in count():
         released = [name for name, share in shares.items() if served[name] * period // share <= slot]
-        deadline, name = min((ceil(Fraction((served[name] + 1) * period, shares[name])), name) for name in released)
+        due = {name: ceil(Fraction((served[name] + 1) * period, shares[name])) for name in released}
+        deadline, _, name = min((due[name], shares[name], name) for name in released)
         yield name, served[name], served[name] * period // shares[name], deadline
         served[name] += 1
 
 
-def span_by_span(blocks, span_slots):
+def span_by_span(blocks, shares, span_slots):
     def each_span(step, table):
         spans = sorted(set(table["span"].to_pylist()))
         return pa.concat_tables(step(table.filter(pc.field("span") == span), span_slots) for span in spans)
 
-    table = pa.table(list(map(list, zip(*sorted(blocks)))), names=["key", "block", "release", "deadline"])
+    tiers = {f"{share:03}": sorted(name for name in shares if shares[name] == share) for share in shares.values()}
+    runs = {(tier, *times, 0, len(tiers[tier])) for name, *times in blocks for tier in [f"{shares[name]:03}"]}
+    table = pa.table(list(map(list, zip(*runs))), names=["tier", "block", "release", "deadline", "first", "count"])
     tried = each_span(deadlines.try_span, table.append_column("span", pc.divide(table["release"], span_slots)))
     unsettled = tried.filter(~pc.field("settled")).combine_chunks().to_batches(3)
     handed = pa.Table.from_batches(deadlines.hand_on(unsettled, span_slots))
     placed = pa.concat_tables([tried.filter(pc.field("settled")).select(handed.column_names), handed])
-    return {row["slot"]: row["key"] for row in each_span(deadlines.serve, placed).to_pylist()}
+    served = each_span(deadlines.serve, placed).to_pylist()
+    return {run["slot"] + n: tiers[run["tier"]][run["first"] + n] for run in served for n in range(run["count"])}
 
 
 @settings(deadline=None)
@@ -56,7 +68,7 @@ def test_no_source_is_ever_a_block_off_target(shares, n_light, span_slots):
     shares = {str(source): share for source, share in enumerate(shares + [1] * n_light)}
     period = sum(shares.values())
     blocks = list(islice(slot_by_slot(shares), period))
-    owner = span_by_span(blocks, span_slots)
+    owner = span_by_span(blocks, shares, span_slots)
     order = [owner[slot] for slot in range(period)]
     assert order == [source for source, *_ in blocks]
     assert_fair(order * 2, {source: Fraction(share, period) for source, share in shares.items()})
@@ -116,6 +128,32 @@ def test_a_tail_of_tiny_sources_does_not_shorten_a_long_mix(spark):
     assert drawn == tail | dict.fromkeys(large, 4 * (57_260 + ceil(57_260 / 43)))
 
 
+def test_by_default_a_tail_of_tiny_sources_costs_no_document_and_few_rows_in_one_task(spark, monkeypatch):
+    handed_on, stage = [], Workspace.stage
+
+    def recorded(work, rows):
+        staged = stage(work, rows)
+        if "settled" in rows.columns:
+            handed_on.append(staged.where("not settled").count())
+        return staged
+
+    monkeypatch.setattr(Workspace, "stage", recorded)
+    docs = spark.range(120_000).selectExpr("id as doc_id", "if(id < 20000, 'tiny' || id, 'large' || id % 10) as source")
+    mix = mix_sources(docs)
+    counts = mix.selectExpr("count(*)", "count(distinct document)", "count(distinct slot)", "max(slot) + 1")
+    assert_rows(counts, [(120_000, 120_000, 45_000, 45_000)])
+    assert 0 < sum(handed_on) < 20
+
+
+def test_what_target_weights_leave_out_is_reported(spark, caplog):
+    docs = documents(spark, ROWS)
+    assert source_usage(docs, mix_sources(docs)).where("unused != 0").isEmpty() and not caplog.text
+    mix = mix_sources(docs, WEIGHTS)
+    used = Counter(row.source for row in mix.collect())
+    assert_rows(source_usage(docs, mix), [(name, size, used[name], size - used[name]) for name, size in SIZES.items()])
+    assert f"leave {len(ROWS) - used.total()} documents of 4 sources out" in caplog.text
+
+
 def test_light_sources_stay_in_the_mix(spark):
     sizes = {"web": 300, "books": 80, None: 2, **dict.fromkeys("abcdef", 3)}
     rows = [(number, None, source) for number, source in enumerate(Counter(sizes).elements())]
