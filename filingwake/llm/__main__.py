@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from filingwake.llm.byte_bpe import decode_documents, encode_documents, load_vocabulary
 from filingwake.llm.chat import format_conversations
+from filingwake.llm.decontamination import drop_contaminated, find_contamination
+from filingwake.llm.divergence import audit_sources
 from filingwake.llm.embedding_dedup import drop_near_duplicate_vectors
+from filingwake.llm.filter_audit import audit_standard_filters
 from filingwake.llm.language_model import score_documents
 from filingwake.llm.minhash import drop_near_duplicates
-from filingwake.llm.mixing import mixed_documents, source_sizes, tempered_weights
+from filingwake.llm.mixing import mixed_documents
 from filingwake.llm.quality_rules import filter_documents
 from filingwake.llm.substring_dedup import remove_repeated_words
 from filingwake.llm.suffix_dedup import remove_repeated_bytes
@@ -24,9 +27,15 @@ OPERATORS = {
     "repeated-bytes": remove_repeated_bytes,
     "repeated-words": remove_repeated_words,
     "score": lambda docs: score_documents(docs, F.lit(False)),
-    "mix": lambda docs: mixed_documents(docs, tempered_weights(source_sizes(docs))),
+    "mix": mixed_documents,
     "chat": format_conversations,
+    "contamination": find_contamination,
+    "decontaminate": drop_contaminated,
+    "divergence": audit_sources,
+    "filter-audit": audit_standard_filters,
 }
+# The second table of the operators that take one. Only the weights are optional.
+SECOND_TABLES = {"mix": "weights", "contamination": "benchmark", "decontaminate": "benchmark", "filter-audit": "labels"}
 CODERS = {"encode": encode_documents, "decode": decode_documents}
 
 
@@ -41,13 +50,16 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.add_argument("--master", help="Spark master, unless spark-submit gives one")
         if name not in OPERATORS:
             command.add_argument("--vocabulary", required=True, help="tokenizer .json or .tiktoken file")
+        if table := SECOND_TABLES.get(name):
+            command.add_argument(f"--{table}", dest="second", required=name != "mix", help="Parquet file or folder")
         if name == "store":
             command.add_argument("--end-id", type=int, required=True, help="id that closes each document")
     args = parser.parse_args(argv)
 
     rows = build_session(args.master).read.parquet(args.input)
     if args.name in OPERATORS:
-        OPERATORS[args.name](rows).write.parquet(args.output)
+        others = [rows.sparkSession.read.parquet(args.second)] if getattr(args, "second", None) else []
+        OPERATORS[args.name](rows, *others).write.parquet(args.output)
     elif args.name in CODERS:
         CODERS[args.name](rows, load_vocabulary(args.vocabulary)).write.parquet(args.output)
     else:

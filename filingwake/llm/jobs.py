@@ -13,14 +13,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from filingwake.llm.byte_bpe import encode_documents, load_vocabulary
-from filingwake.llm.chat import DEFAULT_TEMPLATE, ChatTemplate, format_conversations, split_by_length
+from filingwake.llm.chat import DEFAULT_TEMPLATE, ChatTemplate, format_spread, split_by_length, spread_ties
 from filingwake.llm.decontamination import find_contamination
 from filingwake.llm.divergence import audit_sources
 from filingwake.llm.embedding_dedup import near_duplicate_vectors
-from filingwake.llm.filter_audit import STANDARD_FILTERS, STANDARD_MARKS, audit_filters, standard_verdicts
+from filingwake.llm.filter_audit import audit_standard_filters
 from filingwake.llm.language_model import score_documents
 from filingwake.llm.minhash import MinHashSettings, near_duplicate_groups
-from filingwake.llm.mixing import mix_sources, source_sizes, tempered_weights
+from filingwake.llm.mixing import Weights, mix_sources
 from filingwake.llm.quality_rules import judge_documents
 from filingwake.llm.staging import compacted
 from filingwake.llm.substring_dedup import cut_repeated_words
@@ -52,10 +52,9 @@ def _documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return use_all_cores(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", *columns))
 
 
-def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training order of the documents, in which sources above the mean size weigh by the root of their size."""
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "source")
-    mix = mix_sources(docs, tempered_weights(source_sizes(docs)))
+def source_mix(spark: SparkSession, data_dir: str, weights: Weights | None = None) -> DataFrame:
+    """The training order of the documents. Without target `weights` it holds them all, each source evenly spread."""
+    mix = mix_sources(read_corpus_table(spark, data_dir, "documents").select("doc_id", "source"), weights)
     return mix.select("document.doc_id", "*").drop("document", "epoch")
 
 
@@ -107,13 +106,20 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def round_trip_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode every document and decode it again; the digests show whether the text came back."""
-    encoded = encode_documents(_documents(spark, data_dir), vocabulary_in(tokenizer_dir, RANKS_FILE), decoded=True)
+    """Encode every document and decode it again; the digests show whether the text came back.
+
+    From the tokens' offsets come `n_chars`, where the last ends, and `n_split_tokens`: those that end in the same
+    character as the one before them.
+    """
+    vocabulary = vocabulary_in(tokenizer_dir, RANKS_FILE)
+    encoded = encode_documents(_documents(spark, data_dir), vocabulary, offsets=True, decoded=True)
     report = encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.zeroifnull(F.try_element_at("offsets", F.lit(-1))["end"]).cast("long").alias("n_chars"),
+        (F.size("ids") - F.size(F.array_distinct("offsets.end"))).cast("long").alias("n_split_tokens"),
     )
     return compacted(report)
 
@@ -144,8 +150,7 @@ def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source, what each of the five standard filters removes at each step of each of their 120 orders."""
-    verdicts = standard_verdicts(_documents(spark, data_dir, "source"), read_corpus_table(spark, data_dir, "labels"))
-    return audit_filters(verdicts, STANDARD_FILTERS, "source", STANDARD_MARKS)
+    return audit_standard_filters(_documents(spark, data_dir, "source"), read_corpus_table(spark, data_dir, "labels"))
 
 
 def chat_report(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
@@ -177,6 +182,6 @@ def chat_report(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) ->
         for rows in batched((digest(*conversation) for conversation in conversations), 4096):
             yield pa.record_batch([list(column) for column in zip(*rows, strict=True)], schema=arrow_schema)
 
-    together, scattered = (format_conversations(side, template) for side in split_by_length(turns))
+    together, scattered = (format_spread(side, template) for side in split_by_length(spread_ties(turns)))
     gathered = scattered.repartition("conv_id").sortWithinPartitions("conv_id", "part", "piece")
     return together.mapInArrow(digest_all, schema).union(gathered.mapInArrow(digest_all, schema))

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from filingwake.llm import jobs, jobs_sql
 from filingwake.llm.__main__ import main
-from filingwake.llm.mixing import mix_sources, source_sizes, tempered_weights
+from filingwake.llm.mixing import mix_sources
 from filingwake.llm.staging import stage, with_stored_position
 from tests.llm import corpus
 from tests.llm.corpus import documents, edited, prose
@@ -69,10 +69,20 @@ def test_the_command_line_encodes_and_decodes(spark, small_data_dir, stored_text
     assert_rows(spark.read.parquet(f"{tmp_path}/texts").select("doc_id", "text"), stored_texts.items())
 
 
-def test_round_trip_report(spark, small_data_dir, stored_texts, stored_ids):
-    expected = [
-        (key, len(ids), sha256(" ".join(map(str, ids))), sha256(stored_texts[key])) for key, ids in stored_ids.items()
-    ]
+def test_the_command_line_takes_a_second_table(spark, small_data_dir, tmp_path):
+    docs, benchmark = (f"{small_data_dir}/{name}.parquet" for name in ("documents", "benchmark"))
+    main(["decontaminate", docs, f"{tmp_path}/clean", "--benchmark", benchmark])
+    clean = jobs.contamination_report(spark, small_data_dir).where("not contaminated")
+    assert_rows(spark.read.parquet(f"{tmp_path}/clean").select("doc_id"), clean.select("doc_id"))
+
+
+def test_round_trip_report(spark, small_data_dir, stored_texts, stored_ids, tokenizer_dir):
+    tokenizer, expected = Tokenizer.from_file(f"{tokenizer_dir}/{jobs.TOKENIZER_FILE}"), []
+    for key, ids in stored_ids.items():
+        text = stored_texts[key]
+        ends = {end for _, end in tokenizer.encode(text, add_special_tokens=False).offsets}
+        expected.append((key, len(ids), sha256(" ".join(map(str, ids))), sha256(text), len(text), len(ids) - len(ends)))
+    assert any(n_split_tokens for *_, n_split_tokens in expected)
     assert_rows(jobs.round_trip_report(spark, small_data_dir), expected)
 
 
@@ -111,15 +121,14 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tokenizer_dir):
     assert distinct.keys() == trimmed.keys() == clean.keys() - {102}
     assert [trimmed[key].text for key in range(80)] == texts
     assert (trimmed[103].text, trimmed[103].n_chars) == (f"{own}|", len(own) + 1)
-    drawn = Counter(row.source for row in mixed.values())
-    assert (drawn["a"], drawn["b"], drawn[None]) == (8, 7, 1) and 40 <= drawn["hot"] <= 56
+    assert mixed == trimmed
     assert {key: row.decoded_sha256 for key, row in encoded.items()} == {k: sha256(r.text) for k, r in mixed.items()}
 
 
 def test_the_encoded_documents_keep_the_order_of_the_mix(spark, tokenizer_dir):
     draw = random.Random(6)
     docs = documents(spark, [(key, prose(draw, draw.randint(1, 300)), "aab"[key % 3]) for key in range(200)])
-    mix = mix_sources(docs, tempered_weights(source_sizes(docs))).select("slot", "place", "document.doc_id")
+    mix = mix_sources(docs).select("slot", "place", "document.doc_id")
     expected = [row.doc_id for row in sorted(mix.collect())]
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         mixed = stage(corpus_pipeline.mix_to_weights(spark, docs, "unused"))
@@ -139,3 +148,29 @@ def test_positions_of_odd_rows_without_a_broadcast(spark, keys_are_hot, prepare)
 def test_the_pipeline_takes_a_table_without_rows(spark, tmp_path, tokenizer_dir):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+@pytest.mark.parametrize("name, function", corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
+def test_each_stage_takes_null_long_and_repeated_rows(spark, tokenizer_dir, name, function):
+    draw = random.Random(12)
+    clean = [(1, prose(draw, 60_000), "a"), *[(2, prose(draw, 50), "b")] * 2, (None, prose(draw, 50), None)]
+    wordless = [(3, None, "a"), (4, "", "a")]
+    result = function(spark, documents(spark, clean + wordless), "unused")
+    if name == "byte_bpe":
+        expected = [(key, len(text or ""), sha256(text or "")) for key, text, _ in clean + wordless]
+        assert_rows(result.select("doc_id", "n_chars", "decoded_sha256"), expected)
+    else:
+        assert_rows(result, clean if name == "quality_rules" else clean + wordless)
+
+
+def test_the_pipeline_draws_to_the_weights_that_it_is_given(spark, tmp_path, tokenizer_dir):
+    draw = random.Random(13)
+    rows = [(key, prose(draw, 30), "aab"[key % 3]) for key in range(48)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    encoded = corpus_pipeline.run(spark, str(tmp_path), {"a": 1, "b": 2})
+    assert Counter(rows[row.doc_id][2] for row in encoded.collect()) == {"a": 8, "b": 16}
+
+
+def test_positions_follow_a_sort(spark):
+    docs = stage(documents(spark, [(key, "x") for key in range(50)])).orderBy(F.desc("doc_id"))
+    assert_rows(with_stored_position(docs, "doc_id"), [(49 - place, place) for place in range(50)])
