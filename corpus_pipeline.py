@@ -4,7 +4,8 @@ Each stage takes the session, the documents that the stage before kept, and the
 the last return the columns of `documents`, and the last returns one row of ids per document, with its place in the mix.
 
 The first stage rejects null and empty texts; the others pass them through. Rows with a null or repeated
-id, a null source and further columns are carried along, and no rows in give no rows out.
+id, a null source and further columns are carried along, and no rows in give no rows out. No stage
+shortens a text for being long.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from filingwake.llm.byte_bpe import encode_documents
 from filingwake.llm.jobs import RANKS_FILE, read_corpus_table, vocabulary_in
 from filingwake.llm.minhash import drop_near_duplicates
-from filingwake.llm.mixing import mixed_documents, source_sizes, tempered_weights
+from filingwake.llm.mixing import Weights, mixed_documents
 from filingwake.llm.quality_rules import filter_documents
 from filingwake.llm.staging import stage, with_stored_position, workspace
 from filingwake.llm.suffix_dedup import remove_repeated_bytes
@@ -34,20 +35,26 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     return _recounted(remove_repeated_bytes(docs))
 
 
-def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources, of which those above the mean size weigh only by the root of their size."""
-    return mixed_documents(docs, tempered_weights(source_sizes(docs)))
+def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str, weights: Weights | None = None) -> DataFrame:
+    """Interleave the sources to target `weights`. Without any, all documents stay, each source evenly spread."""
+    return mixed_documents(docs, weights)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's byte-level BPE `ids`, their number, and the digest of the bytes that they decode to.
+    """Each document's byte-level BPE `ids`, their number, the `n_chars` that their offsets reach, and the digest
+    of the bytes that they decode to.
 
     `position` is its place in the order in which `docs` was written; train in that order to get the mix.
     """
-    placed = with_stored_position(docs, "doc_id", "text")
-    encoded = encode_documents(placed, vocabulary_in(None, RANKS_FILE), decoded=True, carried=["position"])
-    n_tokens = F.size("ids").cast("long").alias("n_tokens")
-    return encoded.select("doc_id", "ids", n_tokens, F.sha2("decoded", 256).alias("decoded_sha256"), "position")
+    placed, vocabulary = with_stored_position(docs, "doc_id", "text"), vocabulary_in(None, RANKS_FILE)
+    return encode_documents(placed, vocabulary, offsets=True, decoded=True, carried=["position"]).selectExpr(
+        "doc_id",
+        "ids",
+        "bigint(size(ids)) AS n_tokens",
+        "bigint(nvl(try_element_at(offsets, -1).end, 0)) AS n_chars",
+        "sha2(decoded, 256) AS decoded_sha256",
+        "position",
+    )
 
 
 STAGES = [
@@ -59,13 +66,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, weights: Weights | None = None) -> DataFrame:
     """Apply the stages to `documents`. Each result is written as Parquet and read again by the next stage."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
     with workspace(spark) as work:
         for _, function in earlier:
-            docs = work.stage(function(spark, docs, sf_dir))
+            options = {"weights": weights} if function is mix_to_weights else {}
+            docs = work.stage(function(spark, docs, sf_dir, **options))
         return stage(last(spark, docs, sf_dir))
 
 
