@@ -194,7 +194,7 @@ def classify(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def fit_pipeline(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Fit a term classifier as a Spark ML pipeline, save it, and predict with the saved copy."""
+    """Fit a classifier as a Spark ML pipeline, save it, and predict with the saved copy."""
     return pipelines.classify_with_saved_pipeline(spark, args.data, args.output, MODELS[args.model], args.dataset)
 
 
@@ -289,7 +289,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--max-fit-rows", type=int, default=models.MAX_FIT_ROWS, help="train filings of a term model")
 
     command = add(fit_pipeline, "--data", "--output", "--dataset")
-    command.add_argument("model", choices=[model.name for model in models.TERM_MODELS])
+    command.add_argument("model", choices=MODELS)
     add(compare, "--data", "--output", "--dataset")
     add(walk_forward, "--data", "--output")
     add(score, "--data", "--output", "--files").add_argument("--saved-model", help="by default one is trained first")

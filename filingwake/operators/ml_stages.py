@@ -1,4 +1,4 @@
-"""The text classifier as stages of a `pyspark.ml.Pipeline`, which Spark can tune, save and load.
+"""The text classifiers as stages of a `pyspark.ml.Pipeline`, which Spark can tune, save and load.
 
 Spark's own `CountVectorizer` and `IDF` keep the vocabulary on the driver and use another idf, and its
 `LogisticRegression` averages the loss. These stages give the results of `TextClassifier` instead.
@@ -9,6 +9,7 @@ from typing import Any, Self
 
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol, HasInputCol, HasLabelCol, HasMaxIter, HasOutputCol
 from pyspark.ml.util import (
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 from filingwake.functions.text import slice_text
 from filingwake.operators.corpus import Corpus
+from filingwake.operators.embeddings import TokenVectorEncoder
 from filingwake.operators.logistic import Classifier, Objective
 from filingwake.operators.terms import VOCABULARY_SCHEMA, TermFeatures, Vocabulary, term_corpus
 from filingwake.scratch import checkpoint_columns
@@ -130,9 +132,7 @@ class TermVectorizerModel(_TermParams, _StoredModel):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         numbered = _numbered(dataset)
-        vectors = self.vocabulary.vectors(self._corpus(numbered))
-        vectors = vectors.select(_ROW, F.col("features").alias(self.getOutputCol()))
-        return numbered.drop(self.getOutputCol()).join(vectors.hint("merge"), _ROW).drop(_ROW)
+        return _with_features(numbered, self.vocabulary.vectors(self._corpus(numbered)), self.getOutputCol())
 
     def save_state(self, path: str) -> dict:
         self.vocabulary.terms.write.parquet(path)
@@ -142,6 +142,28 @@ class TermVectorizerModel(_TermParams, _StoredModel):
         self.vocabulary = Vocabulary(self._features(), spark.read.schema(VOCABULARY_SCHEMA).parquet(path), **state)
 
 
+class TokenVectorPooler(HasInputCol, HasOutputCol, _StoredModel):
+    """Adds each row's mean token vector, by an `encoder` of a single name. Its vectors are saved with the stage."""
+
+    def __init__(self, encoder: TokenVectorEncoder | None = None, **params: Any):
+        super().__init__()
+        self._setDefault(inputCol="text", outputCol="features")._set(**params)
+        self.encoder = encoder
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        numbered = _numbered(dataset)
+        embedded = self.encoder.embed(numbered.select(_ROW, F.col(self.getInputCol()).alias("text")))
+        vectors = checkpoint_columns(embedded.select(_ROW, array_to_vector("embedding").alias("features")))
+        return _with_features(numbered, vectors, self.getOutputCol())
+
+    def save_state(self, path: str) -> dict:
+        self.encoder.vectors.where(F.col("encoder").isin(*self.encoder.max_tokens)).write.parquet(path)
+        return {"dimensions": self.encoder.dimensions, "max_tokens": dict(self.encoder.max_tokens)}
+
+    def load_state(self, spark: SparkSession, path: str, state: dict) -> None:
+        self.encoder = TokenVectorEncoder(spark.read.parquet(path), **state)
+
+
 class _LogisticParams(HasFeaturesCol, HasLabelCol, HasMaxIter, _HasSampleCol):
     lossWeight = _param("lossWeight", "the weight of the summed loss against the penalty", TypeConverters.toFloat)
     l1 = _param("l1", "penalise absolute instead of squared weights", TypeConverters.toBoolean)
@@ -187,3 +209,8 @@ class PenalisedLogisticModel(_LogisticParams, _StoredModel):
 def _numbered(dataset: DataFrame) -> DataFrame:
     """The rows, saved with a number each, since a stage can't know which of their columns identify them."""
     return checkpoint_columns(dataset.withColumn(_ROW, F.monotonically_increasing_id()))
+
+
+def _with_features(numbered: DataFrame, vectors: DataFrame, name: str) -> DataFrame:
+    named = vectors.select(_ROW, F.col("features").alias(name))
+    return numbered.drop(name).join(named.hint("merge"), _ROW).drop(_ROW)

@@ -1,4 +1,6 @@
-"""The term classifiers as Spark ML pipelines: from a filing's management discussion to its prediction."""
+"""The classifiers as Spark ML pipelines: from a filing's management discussion to its prediction."""
+
+from dataclasses import replace
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -6,56 +8,56 @@ from pyspark.sql import functions as F
 
 from filingwake.operators.joins import collect_if_small
 from filingwake.operators.logistic import chance_of
-from filingwake.operators.ml_stages import PenalisedLogistic, TermVectorizer, TextSlicer
+from filingwake.operators.ml_stages import PenalisedLogistic, TermVectorizer, TextSlicer, TokenVectorPooler
 from filingwake.operators.text_classifier import in_fit_sample
 from filingwake.plans import models
-from filingwake.plans.features import complete_annual_filings
+from filingwake.plans.classifiers import TrainingSet
+from filingwake.plans.features import token_vector_encoder
 from filingwake.plans.models import Model
-from filingwake.scratch import checkpoint_columns, new_folder
+from filingwake.scratch import new_folder
 from filingwake.sources.catalog import read_stop_words
 from filingwake.sources.files import publish
 
 
-def term_pipeline(model: Model, stop_words: DataFrame, sample_column: str | None = None) -> Pipeline:
-    """Slicer, vectorizer and classifier of a term model, for rows with a discussion as `text` and a `label`."""
-    if model.uses_embeddings:
-        raise ValueError(f"{model.name} is not a term model.")
-    if (listed := collect_if_small(stop_words.distinct())) is None:
-        raise ValueError("The stop list is too large to be a parameter of a pipeline.")
-    features, objective = model.features, model.objective
+def pipeline_of(spark: SparkSession, data_dir: str, model: Model, sample_column: str | None = None) -> Pipeline:
+    """A model's slicer, features and classifier, for rows with a discussion as `text` and a `label`."""
     sample = {"sampleCol": sample_column} if sample_column else {}
-    vectorizer = TermVectorizer(
-        sizes=features.sizes,
-        tfidf=features.tfidf,
-        minDocuments=features.min_documents,
-        stopWords=sorted(listed["word"].to_pylist()),
-        **sample,
-    )
+    if model.uses_embeddings:
+        features = TokenVectorPooler(token_vector_encoder(spark, data_dir, [model]))
+    else:
+        if (listed := collect_if_small(read_stop_words(spark, data_dir, "model"))) is None:
+            raise ValueError("The stop list is too large to be a parameter of a pipeline.")
+        features = TermVectorizer(
+            sizes=model.features.sizes,
+            tfidf=model.features.tfidf,
+            minDocuments=model.features.min_documents,
+            stopWords=sorted(set(listed["word"].to_pylist())),
+            **sample,
+        )
     classifier = PenalisedLogistic(
-        lossWeight=objective.loss_weight,
-        l1=objective.l1,
-        multinomial=objective.multinomial,
-        maxIter=objective.max_iterations,
+        lossWeight=model.objective.loss_weight,
+        l1=model.objective.l1,
+        multinomial=model.objective.multinomial,
+        maxIter=model.objective.max_iterations,
         **sample,
     )
-    return Pipeline(stages=[TextSlicer(start=model.start, stop=model.stop), vectorizer, classifier])
+    return Pipeline(stages=[TextSlicer(start=model.start, stop=model.stop), features, classifier])
 
 
 def labelled_discussions(spark: SparkSession, data_dir: str, model: Model, dataset: str | None = None) -> DataFrame:
-    """A saved table of report_id, split, label and the discussion as `text`, where it reaches the model's slice."""
-    filings = complete_annual_filings(spark, data_dir, dataset, text=F.col("mda"))
-    long_enough = filings.where(F.col("mda_chars") > model.start)
-    return checkpoint_columns(long_enough.select("report_id", "split", F.col(model.label).alias("label"), "text"))
+    """report_id, split and label of the filings that a model uses, and their discussion through its slice as `text`."""
+    unsliced = replace(model, start=0)
+    rows = TrainingSet.prepare(spark, data_dir, [unsliced], dataset).documents(unsliced)
+    return rows if model.uses_embeddings else rows.where(F.length("text") > model.start)
 
 
 def fit_pipeline(discussions: DataFrame, data_dir: str, model: Model) -> PipelineModel:
-    """The `term_pipeline`, fitted to the train side of `labelled_discussions` as `TextClassifier.train` would be."""
-    train = discussions.where("split = 'train'")
-    stop_words = read_stop_words(discussions.sparkSession, data_dir, "model")
-    if (n_train := train.count()) <= model.max_fit_rows:
-        return term_pipeline(model, stop_words).fit(train)
+    """A model's pipeline, fitted to the train side of `labelled_discussions` within the model's `max_fit_rows`."""
+    spark, train = discussions.sparkSession, discussions.where("split = 'train'")
+    if model.uses_embeddings or (n_train := train.count()) <= model.max_fit_rows:
+        return pipeline_of(spark, data_dir, model).fit(train)
     sampled = train.withColumn("is_fitted", in_fit_sample(train, n_train, model.max_fit_rows))
-    return term_pipeline(model, stop_words, "is_fitted").fit(sampled)
+    return pipeline_of(spark, data_dir, model, "is_fitted").fit(sampled)
 
 
 def classify_with_saved_pipeline(
@@ -65,9 +67,10 @@ def classify_with_saved_pipeline(
     model: Model = models.TFIDF_UNIGRAMS,
     dataset: str | None = None,
 ) -> DataFrame:
-    """Fit a term model's pipeline, save it as `<name>_pipeline`, and predict all its filings with the loaded copy.
+    """Fit a model's pipeline, save it as `<name>_pipeline`, and predict all its filings with the loaded copy.
 
-    `probability` is the chance of a rise. `PipelineModel.load` gives any other job the same model.
+    `probability` is the chance of label 1. `PipelineModel.load` gives any other job the same model, which needs
+    none of the data folder's tables.
     """
     discussions = labelled_discussions(spark, data_dir, model, dataset)
     path = f"{output_dir or new_folder(spark, 'models')}/{model.name}_pipeline"

@@ -10,12 +10,16 @@ from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 
 from filingwake.operators.ml_stages import PenalisedLogistic, TermVectorizer, TermVectorizerModel
 from filingwake.plans import classifiers, models, pipelines
-from tests.support import assert_rows
+from tests.support import assert_rows, land
 
 SAMPLED_COUNTS = replace(models.BOW_BIGRAMS, start=500, stop=1500, max_fit_rows=25)
 
 
-@pytest.mark.parametrize("model", [models.TFIDF_UNIGRAMS, SAMPLED_COUNTS], ids=["words", "pairs, fitted on a sample"])
+@pytest.mark.parametrize(
+    "model",
+    [models.TFIDF_UNIGRAMS, SAMPLED_COUNTS, replace(models.GENERAL_EMBEDDINGS, start=2000, stop=7000)],
+    ids=["words", "pairs, fitted on a sample", "embeddings"],
+)
 def test_a_saved_and_loaded_pipeline_equals_the_classifier(spark, data_dir, model):
     result = pipelines.classify_with_saved_pipeline(spark, data_dir, model=model)
     expected = classifiers.classify(spark, data_dir, model)
@@ -38,8 +42,8 @@ def test_vectors_hold_the_exact_weights_and_other_columns_stay(spark, tmp_path,
 
 
 def test_an_unfitted_pipeline_keeps_its_parameters(spark, tmp_path):
-    stop_words = spark.createDataFrame([("of",), ("a",), ("of",)], "word string")
-    pipelines.term_pipeline(models.BOW_TRIGRAMS, stop_words).save(f"{tmp_path}/pipeline")
+    data = land(tmp_path, stop_words=[("of", "model"), ("a", "model"), ("of", "model"), ("net", "prose")])
+    pipelines.pipeline_of(spark, data, models.BOW_TRIGRAMS).save(f"{tmp_path}/pipeline")
     slicer, vectorizer, classifier = Pipeline.load(f"{tmp_path}/pipeline").getStages()
     assert (slicer.getOrDefault("start"), classifier.getMaxIter()) == (models.BOW_TRIGRAMS.start, 1000)
     assert list(map(vectorizer.getOrDefault, ("sizes", "tfidf", "stopWords"))) == [[3], False, ["a", "of"]]
