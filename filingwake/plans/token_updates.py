@@ -65,7 +65,7 @@ def update_token_dataset(
 ) -> DataFrame:
     """Load new candles and filings, bring the dataset `token_table` up to date with them, and return all of it.
 
-    On the first run that table starts from `token_dataset`, by default the one that `build_token_dataset` left
+    On the first run that table starts from `token_dataset`, which `build_token_dataset` must have written, by default
     in `output_dir`; if there is none, it is built from the tables as they are before the loads.
 
     `row_state` is 'added', 'repriced' or 'unchanged', and `stored_id` is null for a filing that this run loaded.
@@ -83,7 +83,7 @@ def update_token_dataset(
 
     landed = read_feed(spark, data_dir, "filing_files", files_dir)
     steps = [
-        lambda: dataset.table.create_if_absent(first_rows, like=reports.path),
+        lambda: dataset.table.create_if_absent(first_rows, like=reports),
         lambda: warehouse.load_quotes(read_table(spark, data_dir, "candle_responses")),
         lambda: warehouse.load_reports(landed, watchlist_cik_lookup(spark, data_dir)),
     ]

@@ -16,7 +16,7 @@ from filingwake.operators.ranking import with_new_ids
 from filingwake.operators.rules import Rules
 from filingwake.scratch import checkpoint
 from filingwake.session import run_concurrently
-from filingwake.sources.catalog import KEYS, open_table, read_table, table_path
+from filingwake.sources.catalog import KEYS, open_table, read_table
 from filingwake.sources.files import publish_parquet
 from filingwake.sources.table import Table
 from filingwake.sources.vendor import COMPANY_MEMBERS, candle_rows, company_rows
@@ -80,7 +80,7 @@ class Warehouse:
 
         table = open_table(self.spark, self.folder, name)
         table = replace(table, schema=f"{table.schema}, {_ORIGINS[name]}")
-        return table.create_if_absent(seed, like=table_path(self.seed_dir, name))
+        return table.create_if_absent(seed, like=open_table(self.spark, self.seed_dir, name))
 
     def load_quotes(self, responses: DataFrame, batch_name: str = "latest") -> Table:
         """Add the candles of the vendor's responses; of several for a day, the earliest response wins."""

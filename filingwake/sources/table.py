@@ -73,13 +73,20 @@ class Table:
         base = self._folder(SNAPSHOTS, snapshots[-1]) if snapshots else self._folder(INSERTS, 0)
         return Buckets.of(self.spark, self.bucketed_by, base)
 
-    def create_if_absent(self, first_rows: Callable[[], DataFrame], like: str | None = None) -> "Table":
-        """Start the table with `first_rows()` unless it has a batch already, with buckets for the files at `like`."""
+    @property
+    def stored_bytes(self) -> int:
+        """The size of the current rows on disk, without their pending updates."""
+        if not self.has_batches():
+            return files.size(self.spark, self.path) if files.exists(self.spark, self.path) else 0
+        snapshots, inserts, _ = self._current_batches()
+        return self._size(SNAPSHOTS, snapshots) + self._size(INSERTS, inserts)
+
+    def create_if_absent(self, first_rows: Callable[[], DataFrame], like: "Table | None" = None) -> "Table":
+        """Start the table with `first_rows()` unless it has a batch already, in buckets for the size of `like`."""
         if not self.has_batches():
             if any(not name.startswith(("_", ".")) for name in files.list_names(self.spark, self.path)):
                 raise FileExistsError(f"{self.path} holds plain files; load into another folder to start a table.")
-            expected = files.size(self.spark, like) if like and files.exists(self.spark, like) else 0
-            self._write(first_rows(), INSERTS, 0, self._buckets_for(expected))
+            self._write(first_rows(), INSERTS, 0, self._buckets_for(like or self))
         return self
 
     def has_batches(self) -> bool:
@@ -151,11 +158,10 @@ class Table:
     def update(self, rows: DataFrame) -> None:
         """Let `rows` take the place of the stored rows with their keys."""
         self._write(rows, UPDATES, self.version, self.buckets)
-        snapshots, inserts, updates = self._current_batches()
-        if len(updates) % UPDATES_PER_SNAPSHOT == 0:
-            stored_bytes = self._size(SNAPSHOTS, snapshots) + self._size(INSERTS, inserts)
-            if self._size(UPDATES, updates) >= UPDATED_SHARE * stored_bytes:
-                self.compact()
+        *_, updates = self._current_batches()
+        is_due = len(updates) % UPDATES_PER_SNAPSHOT == 0
+        if is_due and self._size(UPDATES, updates) >= UPDATED_SHARE * self.stored_bytes:
+            self.compact()
 
     def compact(self) -> None:
         """Write the current rows as a snapshot, which later reads take in place of all batches so far.
@@ -163,15 +169,15 @@ class Table:
         A bucketed table gets the number of buckets that suits its size by now.
         """
         snapshots, inserts, updates = self._current_batches()
-        buckets = self._buckets_for(self._size(SNAPSHOTS, snapshots) + self._size(INSERTS, inserts))
+        buckets = self._buckets_for(self)
         if len(snapshots + inserts + updates) > 1 or buckets != self.buckets:
             if not inserts + updates:
                 # A snapshot takes the number of the last batch in it, and this one is taken.
                 self.insert(self.read().limit(0))
             self._write(self.read(), SNAPSHOTS, self.version - 1, buckets)
 
-    def _buckets_for(self, stored_bytes: int) -> Buckets | None:
-        return Buckets.sized_for(self.spark, self.bucketed_by, stored_bytes) if self.bucketed_by else None
+    def _buckets_for(self, like: "Table") -> Buckets | None:
+        return Buckets.sized_for(self.spark, self.bucketed_by, like.stored_bytes) if self.bucketed_by else None
 
     def _folder(self, area: str, number: int) -> str:
         return f"{self.path}{area}/batch={number}"

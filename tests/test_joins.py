@@ -7,10 +7,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from filingwake.operators.event_study import with_closes
 from filingwake.operators.joins import attach
 from filingwake.operators.skew import ROWS_PER_SALT_SETTING, salted_join
 from filingwake.plans import datasets, prices, words
-from tests.support import assert_rows, physical_plan, settings, text_shuffles
+from tests.feeds import january, quote
+from tests.support import assert_rows, frame, physical_plan, settings, text_shuffles
 
 LARGE_JOIN = """
 from filingwake.operators.joins import attach
@@ -55,6 +57,12 @@ def test_the_text_of_plain_files_moves_once(spark, data_dir, job):
     assert_rows(without_broadcast, job(spark, data_dir))
 
 
+def test_revisions_that_share_an_id_each_get_their_prices_once(spark, nothing_fits):
+    filings = frame(spark, "reports", [(1, "A", "10-K", january(3), None, text) for text in ("first", "revised")])
+    closes = with_closes(filings, frame(spark, "daily_quotes", [quote(1, "A", 2, 5.0)]))
+    assert_rows(closes.select("full_content", "close_day_before"), [("first", 5.0), ("revised", 5.0)])
+
+
 def test_filings_that_meet_their_prices_by_period_come_in_order(spark, data_dir, nothing_fits):
     dates = prices.event_study_prices(spark, data_dir).toArrow()["publication_date"].to_pylist()
     assert dates == sorted(dates)
