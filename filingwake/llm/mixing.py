@@ -6,7 +6,7 @@ Giving each slot to the released block with the earliest deadline meets all dead
 slots every source is less than one block away from its share w * t.
 
 Every source is scheduled by its exact weight, however light it is. Tasks work out the slots (see
-`deadlines`), and the documents get those of their blocks by a join.
+`deadlines`) from ids and sources alone; the documents move once to get theirs, and once more to be put in order.
 
 By default a source weighs as much as it has blocks, so the mix holds every document once. Other weights end the
 mix when a source runs out; that is logged, and `source_usage` tells what was left out of each source.
@@ -40,6 +40,7 @@ _BLOCKS_PER_CHUNK = 2**12
 _NEVER = 2**63 - 1
 # Sorts like the source, but is never null and so can be joined on.
 _KEY = "nvl('+' || source, '') as key"
+_TIMES = ("weight", "block", "release", "deadline", "epoch")
 
 Source = str | None
 Weights = Mapping[Source, float] | DataFrame
@@ -91,6 +92,29 @@ def mix_sources(
     row as the struct `document`. A source's last block may be short. Sources without a weight are left
     out, and weights of sources without documents are ignored; no rows give an empty mix.
     """
+    return _placed(docs, _places(docs, weights, block_size, max_epochs, seed), seed)
+
+
+def mixed_documents(
+    docs: DataFrame, weights: Weights | None = None, block_size: int = BLOCK_SIZE, max_epochs: int = 1, seed: int = 0
+) -> DataFrame:
+    """The rows that `mix_sources` draws, with the columns of `docs`, in the order of the mix."""
+    places = _places(docs, weights, block_size, max_epochs, seed)
+    tasks, n_slots = shuffle_partitions(docs.sparkSession), (places.agg(F.max("slot")).first()[0] or 0) + 1
+    # Slots have no gaps, so they are dealt evenly without the pass over all texts that a sort would take as a sample.
+    dealt = _placed(docs, places, seed).repartitionById(tasks, F.expr(f"int(slot * {tasks} div {n_slots})"))
+    return dealt.sortWithinPartitions("slot", "place").select("document.*")
+
+
+def source_usage(docs: DataFrame, mix: DataFrame) -> DataFrame:
+    """The `size` of each `source` of `docs`, and how many documents its `mix_sources` has `used` and left `unused`."""
+    used = source_sizes(mix.where("epoch = 0")).selectExpr(_KEY, "size as used")
+    both = source_sizes(docs).selectExpr(_KEY, "*").join(used, "key", "left").fillna({"used": 0})
+    return both.selectExpr("source", "size", "used", "size - used as unused")
+
+
+def _places(docs: DataFrame, weights: Weights | None, block_size: int, max_epochs: int, seed: int) -> DataFrame:
+    """The mix as a staged table, in which `key`, `draw` and `tie` stand for the document."""
     if block_size < 1 or max_epochs < 1:
         raise ValueError("A mix needs at least one document per block and one epoch.")
     sizes = source_sizes(docs).selectExpr(_KEY, "size", f"(size + {block_size - 1}) div {block_size} as n_blocks")
@@ -104,25 +128,28 @@ def mix_sources(
     if weights is not None:
         _warn_of_unused(sizes, schedule, block_size)
 
-    rows = docs.select(F.col("source").cast("string"), F.struct("*").alias("document")).selectExpr(_KEY, "*")
-    ranked = _shuffled_ranks(rows, sources.select("key", "size", "weight", "n_blocks"), seed)
+    ranked = _shuffled_ranks(_drawn(docs, seed).select("key", "draw"), sources.drop("share"))
     blocks = ranked.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
     blocks = blocks.withColumn("block", F.expr(f"epoch * n_blocks + rank div {block_size}"))
-    timed = attach(blocks, schedule, ["key", "block"])
-    place = F.expr(f"rank % {block_size} as place")
-    return timed.select("slot", place, "source", "weight", "block", "release", "deadline", "epoch", "document")
+    timed = blocks.join(schedule.hint("merge"), ["key", "block"]).withColumn("place", F.col("rank") % block_size)
+    return stage(timed.select("key", "draw", "tie", "slot", "place", *_TIMES))
 
 
-def mixed_documents(docs: DataFrame, weights: Weights | None = None, **options: int) -> DataFrame:
-    """The rows that `mix_sources` draws, with the columns of `docs`, in the order of the mix."""
-    return mix_sources(docs, weights, **options).orderBy("slot", "place").select("document.*")
+def _drawn(docs: DataFrame, seed: int) -> DataFrame:
+    rows = docs.select(F.col("source").cast("string"), F.struct("*").alias("document")).selectExpr(_KEY, "*")
+    return rows.withColumn("draw", F.xxhash64(F.lit(seed), "document.doc_id"))
 
 
-def source_usage(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The `size` of each `source` of `docs`, and how many documents its `mix_sources` has `used` and left `unused`."""
-    used = source_sizes(mix.where("epoch = 0")).selectExpr(_KEY, "size as used")
-    both = source_sizes(docs).selectExpr(_KEY, "*").join(used, "key", "left").fillna({"used": 0})
-    return both.selectExpr("source", "size", "used", "size - used as unused")
+def _placed(docs: DataFrame, places: DataFrame, seed: int) -> DataFrame:
+    """Join the documents to their `places`. Both are dealt alike first, so one shuffle also serves to number ties."""
+    tasks, same_draw = shuffle_partitions(docs.sparkSession), ["task", "draw", "key"]
+    rows, places = (
+        side.withColumn("task", F.pmod("draw", F.lit(tasks)).cast("int")).repartitionById(tasks, "task")
+        for side in (_drawn(docs, seed), places)
+    )
+    tie = F.row_number().over(Window.partitionBy(same_draw).orderBy(F.xxhash64(F.col("document").cast("string")))) - 1
+    joined = rows.withColumn("tie", tie).join(places.hint("merge"), [*same_draw, "tie"])
+    return joined.select("slot", "place", "source", *_TIMES, "document")
 
 
 def _warn_of_unused(sizes: DataFrame, schedule: DataFrame, block_size: int) -> None:
@@ -207,20 +234,20 @@ def _with_times(runs: DataFrame, period: int) -> DataFrame:
     return runs.mapInArrow(with_times, f"{runs.schema.toDDL()}, release long, deadline long")
 
 
-def _shuffled_ranks(rows: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
-    """Number each source's rows from 0 in the order of a hash, and give them its columns of `sources`.
+def _shuffled_ranks(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """`rank` each source's rows from 0 by their `draw`, number each `tie`, and add the columns of `sources`.
 
-    The hash also cuts a source into stretches of equal size, which are numbered apart and shifted by the
+    The draw also cuts a source into stretches of equal size, which are numbered apart and shifted by the
     sizes of those before. There are no more stretches than sources plus a few per task.
     """
     total = sources.agg(F.sum("size")).first()[0] or 1
     stretch_size = ceil(total / (_STRETCHES_PER_TASK * shuffle_partitions(rows.sparkSession)))
-    drawn = rows.withColumn("draw", F.xxhash64(F.lit(seed), "document.doc_id"))
-    drawn = attach(drawn, sources, ["key"], spread=["draw"])
+    drawn = attach(rows, sources, ["key"], spread=["draw"])
     drawn = drawn.withColumn("stretch", F.expr(f"pmod(draw, (size + {stretch_size - 1}) div {stretch_size})"))
     stretch = ["key", "stretch"]
     before = F.sum("count").over(Window.partitionBy("key").orderBy("stretch")) - F.col("count")
     starts = stage(drawn.groupBy(*stretch).count().select(*stretch, before.alias("before")))
-    in_stretch = Window.partitionBy(*stretch).orderBy("draw", F.xxhash64(F.col("document").cast("string")))
-    numbered = drawn.withColumn("number", F.row_number().over(in_stretch) - 1)
+    in_stretch = Window.partitionBy(*stretch).orderBy("draw")
+    number = F.row_number().over(in_stretch)
+    numbered = drawn.withColumns({"number": number - 1, "tie": number - F.rank().over(in_stretch)})
     return attach(numbered, starts, stretch).withColumn("rank", F.col("before") + F.col("number"))

@@ -180,6 +180,12 @@ def test_unusable_tables_of_weights_are_refused(spark, values):
         mix_sources(documents(spark, ROWS), spark.sql(f"values {values} as weights(source, weight)"))
 
 
+def test_without_any_broadcast_documents_move_only_to_get_their_place_and_to_take_it(spark, nothing_fits):
+    plan = physical_plan(mixed_documents(spark.range(500).selectExpr("id as doc_id", "string(id % 7) as source")))
+    # The third exchange is that of the places.
+    assert plan.count("Exchange") == 3 and "rangepartitioning" not in plan
+
+
 def test_the_order_depends_on_the_seed_but_not_on_partitioning(spark):
     first, second = (mixed_documents(documents(spark, ROWS, parts), WEIGHTS).collect() for parts in (1, 7))
     assert first == second != mixed_documents(documents(spark, ROWS), WEIGHTS, seed=1).collect()
