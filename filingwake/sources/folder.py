@@ -6,6 +6,7 @@ So the tree is listed and read by tasks instead, through PyArrow, which must rea
 
 import math
 import os
+from collections import deque
 from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import batched, chain
@@ -23,7 +24,7 @@ from filingwake.scratch import checkpoint
 from filingwake.sources.files import locate_in_task, qualified_path
 
 # Below each folder that it was given, a task lists about so many entries, and hands the other folders back to be
-# shared out. A folder that waits to be listed counts as many entries.
+# shared out. A folder counts as many entries, since listing it takes a request of its own.
 ENTRIES_PER_WALK = 10_000
 ENTRIES_PER_FOLDER = 500
 ENTRIES_PER_BATCH = 4096
@@ -74,19 +75,19 @@ def list_files(spark: SparkSession, root: str, suffix: str) -> DataFrame:
 
 
 def _walk(system: fs.FileSystem, top: str, start: str, suffix: str) -> Iterator[tuple]:
-    """Rows of `_ENTRY` below the folder `start`, whose path is empty or ends in a slash."""
-    waiting, listed = [start], 0
+    """Rows of `_ENTRY` below the folder `start`, whose path is empty or ends in a slash, level by level."""
+    waiting, work = deque([start]), 0
     while waiting:
-        folder = waiting.pop()
+        folder = waiting.popleft()
         for info in _entries(system, f"{top}/{folder}"):
-            listed += 1
-            if info.type == fs.FileType.Directory:
+            is_folder = info.type == fs.FileType.Directory
+            work += ENTRIES_PER_FOLDER if is_folder else 1
+            if is_folder:
                 waiting.append(f"{folder}{info.base_name}/")
             elif info.base_name.endswith(suffix):
                 yield folder + info.base_name, False, info.mtime_ns // 10**6, info.size
-            if listed + ENTRIES_PER_FOLDER * len(waiting) > ENTRIES_PER_WALK:
-                yield from ((path, True, None, None) for path in waiting)
-                waiting, listed = [], ENTRIES_PER_WALK
+            while waiting and work > ENTRIES_PER_WALK:
+                yield waiting.popleft(), True, None, None
 
 
 def _entries(system: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:

@@ -37,12 +37,12 @@ def look(spark, tmp_path):
 
 
 def test_a_tree_of_thirty_folders_is_listed_by_several_tasks(spark, tmp_path):
-    paths = [f"{year}/QTR{quarter}/{n}.txt" for year in range(2019, 2025) for quarter in "1234" for n in range(500)]
+    paths = [f"{year}/QTR{quarter}/{n}.txt" for year in range(2019, 2025) for quarter in "1234" for n in range(20)]
     put(tmp_path, dict.fromkeys(paths, 0))
     listed = list_files(spark, str(tmp_path), ".txt")
     assert_rows(listed.select("file_path", "size"), [(path, len(path)) for path in paths])
     sizes = [size for _, size in listed.groupBy(F.spark_partition_id()).count().collect()]
-    assert len(sizes) >= 3 and max(sizes) <= folder.ENTRIES_PER_WALK
+    assert len(sizes) >= 8 and max(sizes) <= len(paths) / 4
 
 
 @pytest.mark.parametrize("mounted", [True, False], ids=["streamed", "listed at once"])
