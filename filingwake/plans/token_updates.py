@@ -34,14 +34,14 @@ class TokenTable:
         """The rows that `build_token_dataset` would give."""
         return read_token_dataset(self.table.spark, self.table.path)
 
-    def update(self, reports: DataFrame, quotes: DataFrame) -> DataFrame:
+    def update(self, reports: Table, quotes: DataFrame) -> DataFrame:
         """Bring the table in line with `reports` and `quotes`; a stopped update is completed by the next.
 
         Returns report_id and `row_state` of the filings that it changed: 'added', 'repriced' or 'removed'.
-        Which those are follows from the closes alone, so text and tokens are read only if one is needed.
+        Which those are follows from the closes alone, so text and tokens are read only from their files.
         """
         closes = F.struct(*CLOSES)
-        current = with_targets(with_closes(reports.select("report_id", *EVENT_KEY), quotes, in_place=False))
+        current = with_targets(with_closes(reports.read().select("report_id", *EVENT_KEY), quotes, in_place=False))
         held = self.table.read().select("report_id", closes.alias("held"))
         is_in, was_in = F.isnotnull("close_day_before"), F.isnotnull("held.close_day_before")
         differs = closes != F.col("held")
@@ -50,9 +50,9 @@ class TokenTable:
         changes = checkpoint(compared.where("row_state IS NOT NULL").drop("held", *EVENT_KEY))
 
         if not (known := changes.where("NOT is_new")).isEmpty():
-            self.table.update(attach(self.table.read().drop(*CLOSES, *TARGETS), known, ["report_id"]))
+            self.table.update(attach(self.table.holding(known).read().drop(*CLOSES, *TARGETS), known, ["report_id"]))
         if not (new := changes.where("is_new")).isEmpty():
-            self.table.insert(tokenised(attach(reports, new, ["report_id"]), self.data_dir))
+            self.table.insert(tokenised(attach(reports.holding(new).read(), new, ["report_id"]), self.data_dir))
         return changes.select("report_id", "row_state")
 
 
@@ -88,7 +88,7 @@ def update_token_dataset(
         lambda: warehouse.load_reports(landed, watchlist_cik_lookup(spark, data_dir)),
     ]
     run_concurrently(spark, steps)
-    changes = dataset.update(reports.read(), quotes.read())
+    changes = dataset.update(reports, quotes.read())
 
     stored_ids = stored_reports.selectExpr("report_id", "report_id AS stored_id")
     rows = dataset.read().join(changes.hint("merge"), "report_id", "left").fillna({"row_state": "unchanged"})

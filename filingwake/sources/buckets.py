@@ -20,6 +20,9 @@ BUCKETS_SETTING = "spark.filingwake.buckets"
 # A bucket is one task of a join, so it is as large on disk as a split of a plain scan.
 BUCKET_BYTES = 32 * 2**20
 
+# The distinct values in a row group that its Bloom filter is sized for.
+BLOOM_FILTER_VALUES = 10_000
+
 
 @dataclass(frozen=True)
 class Buckets:
@@ -44,9 +47,15 @@ class Buckets:
     def write(
         self, rows: DataFrame, folder: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
     ) -> None:
-        """Fill a new folder with one file per bucket and partition."""
+        """Fill a new folder with one file per bucket and partition.
+
+        Every file spans the whole range of the first column of `sort_by`, so that column gets a Bloom filter.
+        """
         spark = rows.sparkSession
         writer = rows.repartition(self.count, self.column).write.bucketBy(self.count, self.column)
+        if sort_by:
+            bloom = {"enabled": True, "expected.ndv": BLOOM_FILTER_VALUES}
+            writer = writer.options(**{f"parquet.bloom.filter.{key}#{sort_by[0]}": bloom[key] for key in bloom})
         with _catalog_entry(spark) as name:
             writer = writer.sortBy(*(sort_by or [self.column])).partitionBy(*partition_by)
             writer.saveAsTable(name, "parquet", path=files.qualified_path(spark, folder))

@@ -24,6 +24,8 @@ ROW_GROUP_BYTES = 8 * 2**20
 # Up to about so many values of the clustering column are named to the reader; more are given as a range.
 MAX_NAMED_VALUES = 200
 
+_FILE_NUMBER = "xxhash64(_metadata.file_path)"
+
 
 def batch_of_file() -> Column:
     """For a scan of a table's files: the number of the batch that each row lies in."""
@@ -40,7 +42,8 @@ class Table:
     With `dated_by`, batches are partitioned by that column's year, and with `clustered_by` sorted by that
     column, so that a row group holds few of its values. With `bucketed_by`, a column that identifies a row
     through all its updates, they lie in buckets of it, and a join on it doesn't move them. With `row_id`, the
-    table records the highest id that it has seen. `scope` and `until` narrow what is read; see `around` and `before`.
+    table records the highest id that it has seen. The last fields narrow what is read; see `around`, `holding`
+    and `before`.
     """
 
     spark: SparkSession
@@ -52,6 +55,7 @@ class Table:
     clustered_by: str | None = None
     bucketed_by: str | None = None
     scope: Column | None = None
+    file_numbers: Sequence[int] | None = None
     until: float = float("inf")
 
     @property
@@ -105,10 +109,21 @@ class Table:
         summary = [F.collect_set(F.year(self.dated_by)), F.min(value), F.max(value), F.approx_count_distinct(value)]
         years, lowest, highest, n_values = rows.agg(*summary).first()
         scope = F.col("year").isin(years) & value.between(lowest, highest)
-        if 1 < n_values <= MAX_NAMED_VALUES:
-            scope &= value.isin(rows.agg(F.collect_set(value)).first()[0])
+        if n_values <= MAX_NAMED_VALUES:
+            scope &= value.isin([lowest] if lowest == highest else rows.agg(F.collect_set(value)).first()[0])
         return replace(self, scope=scope)
 
+    def holding(self, rows: DataFrame) -> "Table":
+        """A view of a bucketed table that opens only the files which hold `rows`, to be joined with those.
+
+        The files are found from the column `bucketed_by` alone, so no other file's text is read.
+        """
+        if not (buckets := self.buckets):
+            return self
+        stored = self._scan_buckets(buckets, dict(zip((SNAPSHOTS, INSERTS, UPDATES), self._current_batches())))
+        found = stored.selectExpr(buckets.column, f"{_FILE_NUMBER} AS file").join(rows, buckets.column, "left_semi")
+        return replace(self, file_numbers=found.agg(F.collect_set("file")).first()[0])
+
     def before(self, version: int) -> "Table":
         """A view of the table as it was when it had that `version`."""
         return replace(self, until=version)
@@ -205,6 +220,8 @@ class Table:
         """Batches of several areas in one scan, because a union would hide from Spark that they share their buckets."""
         names = [f"{area}/batch={number}".lstrip("/") for area, numbers in areas.items() for number in numbers]
         rows = buckets.read(self.spark, f"{self.path}/{{{','.join(names)}}}", self.schema)
+        if self.file_numbers is not None:
+            rows = rows.where(f"{_FILE_NUMBER} IN ({', '.join(map(str, self.file_numbers)) or 'NULL'})")
         return rows.withColumn("batch", batch_of_file())
 
     def _overlay(self, rows: DataFrame, updates: Sequence[int]) -> DataFrame:

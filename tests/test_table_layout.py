@@ -137,3 +137,22 @@ def test_a_load_of_few_tickers_skips_most_row_groups(spark, tmp_path, monkeypatc
     batch = frame(spark, "daily_quotes", [quote(1, ticker, 30, 1.0) for ticker in tickers])
     scanned = rows_scanned(open_table(spark, str(tmp_path), "daily_quotes").around(batch).read())
     assert 31 * len(tickers) <= scanned <= 31 * len(tickers) + 8_000
+
+
+def test_bloom_filters_let_a_load_skip_the_buckets_without_its_ticker(spark, tmp_path):
+    filings = frame(spark, "reports", [(key, f"{key:X}", "10-K", january(2)) for key in range(8000)])
+    with settings(spark, {BUCKETS_SETTING: "16"}):
+        table = open_table(spark, str(tmp_path), "reports").create_if_absent(lambda: filings)
+    assert 1 <= rows_scanned(table.around(filings.where("ticker = 'ABC'")).read()) <= 8000 / 8
+
+
+def test_a_few_rows_are_fetched_from_their_own_files(spark, tmp_path):
+    table = Table(spark, f"{tmp_path}/100% full", "id bigint, full_content string", ["id"], bucketed_by="id")
+    with settings(spark, {BUCKETS_SETTING: "10"}):
+        table.create_if_absent(lambda: texts(spark, range(1000), "first"))
+    table.insert(texts(spark, range(1000, 2000), "later"))
+    table.update(texts(spark, [7, 8], "revised"))
+    wanted = texts(spark, [7, 1500, 9999], None).select("id")
+    assert_rows(table.holding(wanted).read().join(wanted, "id"), [(7, "revised"), (1500, "later")])
+    assert 2 <= rows_scanned(table.before(2).holding(wanted).read()) <= 300
+    assert table.holding(wanted.limit(0)).read().isEmpty()
