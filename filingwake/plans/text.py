@@ -60,7 +60,7 @@ def clean_filing_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def noun_lemma_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct cleaned word of the filings with its lemma and its number of occurrences."""
     words = word_corpus(read_table(spark, data_dir, "reports"), data_dir).ngram_counts([], 1)
-    lemmas = lemma_table(read_table(spark, data_dir, "noun_lexicon"))
+    lemmas = lemma_table(read_lexicon(spark, data_dir))
     mapped = words.withColumnRenamed("ngram", "word").join(lemmas, "word", "left")
     return mapped.select("word", F.coalesce("lemma", "word").alias("lemma"), "occurrences")
 
