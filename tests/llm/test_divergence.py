@@ -45,7 +45,7 @@ def table(spark, rows):
 def mixed_corpus():
     draw = random.Random(1)
     sources = ["hot"] * 6 + ["b", "B", "é", "\U0001d400", "Ａ", "", None]
-    rows = [(prose(draw, n_words), draw.choice(["en", "", None]), draw.choice(sources)) for n_words in range(1, 150)]
+    rows = [(prose(draw, n_words), draw.choice(["en", "", None]), draw.choice(sources)) for n_words in range(1, 300)]
     rows += [(text, "en", "odd") for text in corpus.ODD_TEXTS * 3] + [(prose(draw, 40_000), "en", "long")]
     rows += [("12, 34!", "en", "no terms"), ("rare", "no kept terms", "a"), (None, "no kept terms", "b")]
     return rows + [("x9y_X", "one source", "a")] * 3
