@@ -12,6 +12,8 @@ They stand in for subqueries such as `quote_date = (SELECT max(quote_date) ... W
 which Spark either rejects or runs as a nested loop. A function is inlined, and optimised with the query.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from filingwake.operators.asof import SALTS
@@ -50,22 +52,35 @@ _BY_DAYS = """
     FROM matched GROUP BY ticker, published, salt"""
 
 
-def register_price_functions(filings: DataFrame, quotes: DataFrame, id_name: str = "report_id") -> None:
-    """Give the session's SQL the three functions over these rows. They return a filing's id as `id_name`."""
+def _one_lookup(side: str) -> tuple[str, str, str]:
+    search = _SEARCH.format(offsets="array(offset_days)", per_slot="SELECT * FROM matched", columns=f"{side}.*")
+    return "offset_days INT DEFAULT 0", _QUOTE, search
+
+
+# Each function's parameters, the columns that it returns after the id, and its query.
+PRICE_FUNCTIONS = {
+    "close_before": _one_lookup("before"),
+    "close_after": _one_lookup("after"),
+    "closes_around": (
+        "offsets ARRAY<INT>",
+        f"before MAP<INT, STRUCT<{_QUOTE}>>, after MAP<INT, STRUCT<{_QUOTE}>>",
+        _SEARCH.format(offsets="offsets", per_slot=_BY_DAYS, columns="before, after"),
+    ),
+}
+
+
+def register_price_functions(
+    filings: DataFrame, quotes: DataFrame, id_name: str = "report_id", names: Iterable[str] = tuple(PRICE_FUNCTIONS)
+) -> None:
+    """Give the session's SQL the functions of those `names` over these rows. They return a filing's id as `id_name`."""
     salt = f"pmod(hash(report_id), {SALTS}) AS salt"
     slots = filings.selectExpr("report_id", "ticker", "publication_date AS published", salt)
     slots.createOrReplaceTempView("lookup_filings")
     closes = quotes.selectExpr("ticker", "quote_date", "quote_id", "nanvl(close_price, NULL) AS close")
     closes.createOrReplaceTempView("lookup_quotes")
-
-    def create(signature: str, returned: str, **parts: str) -> None:
+    for name in names:
+        parameters, columns, search = PRICE_FUNCTIONS[name]
         filings.sparkSession.sql(
-            f"""CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS TABLE ({id_name} BIGINT, {returned})
-                RETURN {_SEARCH.format(**parts)}"""
+            f"""CREATE OR REPLACE TEMPORARY FUNCTION {name}({parameters})
+                RETURNS TABLE ({id_name} BIGINT, {columns}) RETURN {search}"""
         )
-
-    for side in ("before", "after"):
-        one_lookup = {"offsets": "array(offset_days)", "per_slot": "SELECT * FROM matched", "columns": f"{side}.*"}
-        create(f"close_{side}(offset_days INT DEFAULT 0)", _QUOTE, **one_lookup)
-    maps = ", ".join(f"{side} MAP<INT, STRUCT<{_QUOTE}>>" for side in ("before", "after"))
-    create("closes_around(offsets ARRAY<INT>)", maps, offsets="offsets", per_slot=_BY_DAYS, columns="before, after")
