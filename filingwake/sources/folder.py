@@ -28,7 +28,7 @@ from filingwake.sources.files import locate_in_task, qualified_path
 ENTRIES_PER_WALK = 10_000
 ENTRIES_PER_FOLDER = 500
 ENTRIES_PER_BATCH = 4096
-TASKS_PER_CORE = 4
+FOLDERS_PER_TASK = 64
 
 # A task reads about so many bytes, where opening a file counts as a few.
 BYTES_PER_TASK = 32 * 2**20
@@ -71,7 +71,8 @@ def list_files(spark: SparkSession, root: str, suffix: str) -> DataFrame:
         if not (n_folders := folders.count()):
             files = reduce(DataFrame.union, found).where("NOT is_folder")
             return files.select("file_path", F.timestamp_millis("millis").alias("landed_at"), "size")
-        folders = folders.repartition(min(n_folders, TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
+        tasks = max(min(n_folders, spark.sparkContext.defaultParallelism), n_folders // FOLDERS_PER_TASK)
+        folders = folders.repartition(tasks)
 
 
 def _walk(system: fs.FileSystem, top: str, start: str, suffix: str) -> Iterator[tuple]:
