@@ -176,6 +176,11 @@ def word_study(spark: SparkSession, args: Arguments) -> DataFrame:
     return priced_store.bucketed_word_study(spark, args.data, args.output)
 
 
+def update_study(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Load new candles and filings, and carry the bucketed closes forward without searching all quotes again."""
+    return priced_store.update_bucketed_study(spark, args.data, args.output, args.files)
+
+
 def import_datasets(spark: SparkSession, args: Arguments) -> DataFrame:
     """Turn legacy CSV datasets without filing ids into ones that explore and classify can read."""
     return legacy.import_datasets(spark, args.output, args.full_text, args.mda, args.tokens)
@@ -278,6 +283,7 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(learn_lemmas, "--data", "--output")
     command.add_argument("--min-documents", type=int, default=1, help="filings that must hold a singular")
     add(word_study, "--data", "--output")
+    add(update_study, "--data", "--output", "--files")
     command = add(import_datasets, "--output")
     for kind in ("--full-text", "--mda", "--tokens"):
         command.add_argument(kind, nargs="+", default=(), metavar="CSV", help="files or folders of this kind")

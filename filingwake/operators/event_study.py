@@ -20,6 +20,7 @@ LOOKUPS = (BEFORE, *AFTER.values())
 PERIOD = "publication_period"
 EVENT_KEY = ("ticker", "publication_date")
 QUOTE_JOIN = AsOfJoin(*EVENT_KEY, event_id="report_id", series_date="quote_date", sequence="quote_id")
+MATCH_FIELDS = ", ".join(f"{each.name} struct<quote_date date, quote_id bigint, close_price double>" for each in LOOKUPS)
 
 CLOSES = tuple(f"close_day_{lookup.name}" for lookup in LOOKUPS)
 TARGETS = (*(f"target_{horizon}" for horizon in HORIZONS), *(f"target_{horizon}_p" for horizon in HORIZONS))
@@ -39,6 +40,18 @@ def with_quotes(filings: DataFrame, quotes: DataFrame, lookups: Sequence[Lookup]
     return QUOTE_JOIN.attach(filings, quote_matches(filings, quotes, lookups))
 
 
+def with_nearer_quotes(matched: DataFrame, quotes: DataFrame, in_place: bool = True) -> DataFrame:
+    """Rows of `with_quotes` as they would be had the search also seen `quotes`; each old struct is `held_<name>`.
+
+    The five quotes that a filing holds are all that is needed to judge a new one, so the history isn't read again.
+    """
+    names = [lookup.name for lookup in LOOKUPS]
+    offers = quote_matches(matched, quotes).withColumnsRenamed({name: f"offered_{name}" for name in names})
+    held = matched.withColumnsRenamed({name: f"held_{name}" for name in names})
+    best = {name: QUOTE_JOIN.nearer(lookup, f"held_{name}", f"offered_{name}") for name, lookup in zip(names, LOOKUPS)}
+    return QUOTE_JOIN.attach(held, offers, in_place).withColumns(best)
+
+
 def matched_closes() -> list[Column]:
     """The five `CLOSES` of rows that hold the structs of `quote_matches`."""
     return [F.expr(f"{lookup.name}.close_price AS {close}") for lookup, close in zip(LOOKUPS, CLOSES)]

@@ -1,42 +1,115 @@
 """Filings and their closes stored in the same buckets, for studies that read the corpus again and again.
 
-The as-of search runs once for each state of the warehouse. After that, a priced filing is a join of two
-bucketed scans, which neither shuffles nor broadcasts anything however large the tables are.
+A priced filing is then a join of two bucketed scans, which neither shuffles nor broadcasts anything however
+large the tables are. The whole quote history is searched only once; after a load, the stored closes meet just
+the new quotes, and just the new filings meet the history.
 """
 
+import re
+from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingwake.operators.event_study import CLOSES, EVENT_KEY, TARGETS, with_closes, with_targets
+from filingwake.operators.dedupe import absent_from
+from filingwake.operators.event_study import (
+    CLOSES,
+    EVENT_KEY,
+    MATCH_FIELDS,
+    TARGETS,
+    matched_closes,
+    with_nearer_quotes,
+    with_quotes,
+    with_targets,
+)
+from filingwake.operators.joins import prefiltered
 from filingwake.plans import words
+from filingwake.plans.ingest import watchlist_cik_lookup
 from filingwake.plans.prices import FILING_COLUMNS, FORMS
 from filingwake.plans.text import lemma_corpus
 from filingwake.plans.warehouse import Warehouse
-from filingwake.scratch import new_folder
+from filingwake.scratch import checkpoint, new_folder
 from filingwake.session import run_concurrently
 from filingwake.sources import files
+from filingwake.sources.buckets import Buckets
+from filingwake.sources.catalog import KEYS, read_feed, read_table
+from filingwake.sources.table import Table
 
-_CLOSES_SCHEMA = ", ".join(["report_id bigint", *(f"{name} double" for name in CLOSES)])
+_EVENT = ("report_id", *EVENT_KEY)
+_SCHEMA = f"report_id bigint, ticker string, publication_date date, {MATCH_FIELDS}"
+_NAME = "reports-{}-quotes-{}-buckets-{}"
+
+
+class State(NamedTuple):
+    """The versions of the two tables that stored closes stem from, and the number of buckets that they lie in."""
+
+    reports: int
+    quotes: int
+    buckets: int
+
+
+@dataclass(frozen=True)
+class StoredCloses:
+    """The five quotes of each of the bucketed `reports`, in one subfolder of `folder` per `State`.
+
+    A subfolder appears by one rename and never changes, so closes are never stale or half-updated.
+    Only the newest is needed; the others may be expired.
+    """
+
+    reports: Table
+    quotes: Table
+    folder: str
+
+    def read(self) -> DataFrame:
+        """report_id and `CLOSES` for the tables as they are now, in the buckets of the reports."""
+        spark, buckets = self.reports.spark, self.reports.buckets
+        now = State(self.reports.version, self.quotes.version, buckets.count)
+        usable = [state for state in self._states() if state.reports <= now.reports and state.quotes <= now.quotes]
+        if now not in usable:
+            reports, quotes = self.reports.before(now.reports), self.quotes.before(now.quotes)
+            if usable:
+                rows = self._carried_forward(max(usable), reports, quotes)
+            else:
+                rows = with_quotes(reports.read().select(*_EVENT), quotes.read())
+            files.publish(spark, self._path(now), partial(buckets.write, rows))
+        return self._scan(now).select("report_id", *matched_closes())
+
+    def _carried_forward(self, last: State, reports: Table, quotes: Table) -> DataFrame:
+        rows = held = self._scan(last)
+        if quotes.version > last.quotes:
+            rows = with_nearer_quotes(held, quotes.changes(since=last.quotes)).select(held.columns)
+        # An update never changes a filing's ticker or date, so only unknown ids need a search.
+        new = checkpoint(absent_from(reports.changes(since=last.reports).select(*_EVENT), held, ["report_id"]))
+        if new.isEmpty():
+            return rows
+        history = prefiltered(quotes.around(new).read(), new.select("ticker").distinct())
+        return rows.unionByName(with_quotes(new, history))
+
+    def _states(self) -> list[State]:
+        pattern = re.compile(_NAME.format(*["([0-9]+)"] * len(State._fields)))
+        matches = map(pattern.fullmatch, files.list_names(self.reports.spark, self.folder))
+        return [State(*map(int, match.groups())) for match in matches if match]
+
+    def _path(self, state: State) -> str:
+        return f"{self.folder}/{_NAME.format(*state)}"
+
+    def _scan(self, state: State) -> DataFrame:
+        return Buckets("report_id", state.buckets).read(self.reports.spark, self._path(state), _SCHEMA)
 
 
 def reports_with_closes(warehouse: Warehouse) -> DataFrame:
-    """Every report of the warehouse with its five closes.
+    """Every report of the warehouse with its five closes, which are kept as `StoredCloses` under `filing_closes`.
 
-    The closes are kept under `filing_closes`, named by the versions of both tables, so they are never stale.
     A reports table from before there were buckets is compacted into them first.
     """
-    spark = warehouse.spark
-    reports, quotes = run_concurrently(spark, [partial(warehouse.table, name) for name in ("reports", "daily_quotes")])
+    tables = [partial(warehouse.table, name) for name in ("reports", "daily_quotes")]
+    reports, quotes = run_concurrently(warehouse.spark, tables)
     if not reports.buckets:
         reports.compact()
-    buckets, filings = reports.buckets, reports.read()
-    path = f"{warehouse.folder}/filing_closes/reports-{reports.version}-quotes-{quotes.version}-in-{buckets.count}"
-    if not files.exists(spark, path):
-        closes = with_closes(filings.select("report_id", *EVENT_KEY), quotes.read(), in_place=False)
-        files.publish(spark, path, partial(buckets.write, closes.select("report_id", *CLOSES)))
-    return filings.join(buckets.read(spark, path, _CLOSES_SCHEMA).hint("merge"), "report_id", "left")
+    closes = StoredCloses(reports, quotes, f"{warehouse.folder}/filing_closes").read()
+    return reports.read().join(closes.hint("merge"), "report_id", "left")
 
 
 def bucketed_event_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -45,6 +118,25 @@ def bucketed_event_study(spark: SparkSession, data_dir: str, output_dir: str | N
     return with_targets(closes).select(*FILING_COLUMNS, "full_content", *CLOSES, *TARGETS)
 
 
+def update_bucketed_study(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_dir: str | None = None
+) -> DataFrame:
+    """Load new candles and filings, carry the stored closes forward, and return every filing with text and targets.
+
+    `file_path` is null for the filings that the warehouse started with.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir or new_folder(spark, "warehouse"))
+    reports_with_closes(warehouse)
+    landed = read_feed(spark, data_dir, "filing_files", files_dir)
+    loads = [
+        lambda: warehouse.load_quotes(read_table(spark, data_dir, "candle_responses")),
+        lambda: warehouse.load_reports(landed, watchlist_cik_lookup(spark, data_dir)),
+    ]
+    run_concurrently(spark, loads)
+    filings = with_targets(reports_with_closes(warehouse))
+    return filings.select(*KEYS["reports"], "file_path", "full_content", *CLOSES, *TARGETS)
+
+
 def bucketed_word_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The four rankings of the word study per form and price direction, over `bucketed_event_study`.
 

@@ -1,11 +1,16 @@
 """The results of `priced_store` in DuckDB SQL."""
 
+from filingwake.plans.ingest_sql import ADDED_REPORTS, QUOTES_AFTER_LOAD, REPORT_KEY
 from filingwake.plans.prices_sql import CLOSE_COLUMNS, FILING_COLUMNS, TARGET_COLUMNS, closes_of, targets_of
 from filingwake.plans.words_sql import CLASS_ONLY_WORDS, TOP_BIGRAM_BUCKETS, TOP_BIGRAMS, TOP_WORDS
 
 FILINGS_WITH_TARGETS = f"""
 SELECT {FILING_COLUMNS}, full_content, {CLOSE_COLUMNS}, {TARGET_COLUMNS} FROM ({targets_of(closes_of())})"""
 
+FILINGS_WITH_TARGETS_AFTER_LOADS = f"""
+SELECT {REPORT_KEY}, file_path, full_content, {CLOSE_COLUMNS}, {TARGET_COLUMNS}
+FROM ({targets_of(closes_of(f"(FROM reports UNION ALL BY NAME FROM ({ADDED_REPORTS}))", QUOTES_AFTER_LOAD))})"""
+
 WORD_RANKINGS = " UNION ALL ".join(
     f"""SELECT report_type, target_3, '{name}' AS ranking, {item}::VARCHAR AS item, occurrences,
         {item}_rank AS item_rank FROM ({ranking})"""

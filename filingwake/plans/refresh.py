@@ -10,10 +10,10 @@ from filingwake.operators.event_study import (
     CLOSES,
     EVENT_KEY,
     LOOKUPS,
-    QUOTE_JOIN,
+    MATCH_FIELDS,
     TARGETS,
     matched_closes,
-    quote_matches,
+    with_nearer_quotes,
     with_quotes,
     with_targets,
 )
@@ -25,13 +25,13 @@ from filingwake.sources import files
 from filingwake.sources.catalog import read_table
 from filingwake.sources.table import Table
 
-_MATCHES = {lookup.name: lookup for lookup in LOOKUPS}
+_MATCHES = [lookup.name for lookup in LOOKUPS]
 _SCHEMA = ", ".join(
     [
         "report_id bigint, ticker string, publication_date date",
         *(f"{name} double" for name in CLOSES),
         *(f"{name} int" for name in TARGETS),
-        *(f"{name} struct<quote_date: date, quote_id: bigint, close_price: double>" for name in _MATCHES),
+        MATCH_FIELDS,
     ]
 )
 
@@ -74,12 +74,7 @@ class EventStudyTable:
         number of times; one that comes again with another close revises the first.
         """
         stored = prefiltered(self.table.read(), quotes.select("ticker").distinct())
-        offers = quote_matches(stored, quotes).withColumnsRenamed({name: f"offered_{name}" for name in _MATCHES})
-        held = stored.withColumnsRenamed({name: f"held_{name}" for name in _MATCHES})
-        rivals = QUOTE_JOIN.attach(held, offers, in_place=False)
-        best = rivals.withColumns(
-            {name: QUOTE_JOIN.nearer(lookup, f"held_{name}", f"offered_{name}") for name, lookup in _MATCHES.items()}
-        )
+        best = with_nearer_quotes(stored, quotes, in_place=False)
         differences = " + ".join(map(_differences, ("quote_id", "quote_date", "close_price")))
         improved = best.where(f"{differences} > 0").selectExpr(
             "report_id", *EVENT_KEY, *_MATCHES, f"{_differences('close_price')} AS changed_closes"

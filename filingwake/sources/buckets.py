@@ -20,6 +20,9 @@ BUCKETS_SETTING = "spark.filingwake.buckets"
 # A bucket is one task of a join, so it is as large on disk as a split of a plain scan.
 BUCKET_BYTES = 32 * 2**20
 
+# Buckets may grow to so many times that size before their table is dealt anew.
+MAX_GROWTH = 4
+
 # The distinct values in a row group that its Bloom filter is sized for.
 BLOOM_FILTER_VALUES = 10_000
 
@@ -44,6 +47,11 @@ class Buckets:
         count = files.highest_mark(spark, f"{folder}/_buckets/{column}")
         return cls(column, count) if count else None
 
+    def are_outgrown(self, spark: SparkSession, stored_bytes: int) -> bool:
+        """Whether so much Parquet overfills these buckets, and the session's settings allow for more."""
+        is_overfull = stored_bytes > MAX_GROWTH * BUCKET_BYTES * self.count
+        return is_overfull and self.sized_for(spark, self.column, stored_bytes).count > self.count
+
     def write(
         self, rows: DataFrame, folder: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
     ) -> None:

@@ -102,13 +102,20 @@ class Table:
         return bool(self._batches(UPDATES))
 
     def around(self, rows: DataFrame) -> "Table":
-        """A view that reads only the partitions and row groups in which `rows` can have their keys."""
+        """A view that reads only the partitions and row groups in which `rows` can have their keys.
+
+        Rows that lack the column `dated_by` ask for all years.
+        """
         if not (self.dated_by and self.clustered_by):
             return self
         value = F.col(self.clustered_by)
-        summary = [F.collect_set(F.year(self.dated_by)), F.min(value), F.max(value), F.approx_count_distinct(value)]
-        years, lowest, highest, n_values = rows.agg(*summary).first()
-        scope = F.col("year").isin(years) & value.between(lowest, highest)
+        dates = [F.collect_set(F.year(self.dated_by))] if self.dated_by in rows.columns else []
+        lowest, highest, n_values, *years = rows.agg(
+            F.min(value), F.max(value), F.approx_count_distinct(value), *dates
+        ).first()
+        scope = value.between(lowest, highest)
+        if years:
+            scope &= F.col("year").isin(*years)
         if n_values <= MAX_NAMED_VALUES:
             scope &= value.isin([lowest] if lowest == highest else rows.agg(F.collect_set(value)).first()[0])
         return replace(self, scope=scope)
@@ -167,8 +174,15 @@ class Table:
         return self._last_per_key(earlier, "revision").drop("batch")
 
     def insert(self, rows: DataFrame) -> None:
-        """Add rows whose keys the table lacks. Columns that they don't have become null."""
-        self._write(rows, INSERTS, self.version, self.buckets)
+        """Add rows whose keys the table lacks. Columns that they don't have become null.
+
+        A table that has outgrown its buckets is compacted into more. It has grown several times over by then,
+        so all such rewrites together cost little more than the last.
+        """
+        buckets = self.buckets
+        self._write(rows, INSERTS, self.version, buckets)
+        if buckets and buckets.are_outgrown(self.spark, self.stored_bytes):
+            self.compact()
 
     def update(self, rows: DataFrame) -> None:
         """Let `rows` take the place of the stored rows with their keys."""
@@ -188,7 +202,7 @@ class Table:
         if len(snapshots + inserts + updates) > 1 or buckets != self.buckets:
             if not inserts + updates:
                 # A snapshot takes the number of the last batch in it, and this one is taken.
-                self.insert(self.read().limit(0))
+                self._write(self.read().limit(0), INSERTS, self.version, self.buckets)
             self._write(self.read(), SNAPSHOTS, self.version - 1, buckets)
 
     def _buckets_for(self, like: "Table") -> Buckets | None:

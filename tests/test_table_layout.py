@@ -105,6 +105,22 @@ def test_buckets_hold_through_updates_snapshots_and_growth(spark, tmp_path, monk
     assert_joined_in_place(spark, table.before(1), dict.fromkeys(range(40), "first"))
 
 
+def test_a_table_that_starts_small_gets_more_buckets_as_it_grows(spark, tmp_path, monkeypatch):
+    table = Table(spark, str(tmp_path), "id bigint, full_content string", ["id"], bucketed_by="id")
+    with settings(spark, {BUCKETS_SETTING: "1"}):
+        table.create_if_absent(lambda: texts(spark, range(10), "text"))
+    monkeypatch.setattr(buckets_module, "BUCKET_BYTES", table.stored_bytes * 2.5 / buckets_module.MAX_GROWTH)
+    table.insert(texts(spark, range(10, 20), "text"))
+    with settings(spark, {BUCKETS_SETTING: "1"}):
+        table.insert(texts(spark, range(20, 30), "text"))
+    assert table.buckets.count == 1 and not (tmp_path / "_snapshots").exists()
+
+    table.insert(texts(spark, range(30, 40), "text"))
+    assert table.buckets.count > 1
+    assert_joined_in_place(spark, table, dict.fromkeys(range(40), "text"))
+    assert_rows(table.changes(since=3), texts(spark, range(30, 40), "text"))
+
+
 def test_a_table_without_buckets_is_read_as_it_is_and_compacted_into_them(spark, tmp_path):
     plain = Table(spark, str(tmp_path), "id bigint, full_content string", ["id"])
     table = replace(plain.create_if_absent(lambda: texts(spark, range(9), "old")), bucketed_by="id")
