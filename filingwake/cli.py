@@ -63,6 +63,8 @@ QUERIES = (
     quality.table_rule_violations,
     quality.failed_responses,
     relational.run_dataset_sql_file,
+    relational.run_training_sql_file,
+    relational.event_window_returns,
     prices.event_study_prices,
     prices.close_before_publication,
     prices.closes_after_publication,
@@ -232,7 +234,7 @@ def query(spark: SparkSession, args: Arguments) -> DataFrame:
 def sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a SQL file against the tables."""
     run = relational.run_legacy_sql_file if args.database_names else relational.run_sql_file
-    return run(spark, args.data, args.file)
+    return run(spark, args.data, args.file, args.parameters)
 
 
 def import_database(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -309,6 +311,7 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(sql, "--data")
     command.add_argument("file")
     command.add_argument("--database-names", action="store_true", help="use names such as quotes.close")
+    command.add_argument("--parameters", type=json.loads, help='JSON values for each :name, as in {"days": 5}')
 
     command = add(import_database, "--output")
     command.add_argument("url", help="JDBC url")

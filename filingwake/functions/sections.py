@@ -1,7 +1,7 @@
 """Sections of a filing, found by the item headings that open and close them."""
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -57,6 +57,11 @@ def find_sections(text: Column, sections: Sequence[Section], fields: Sequence[st
     headings in turn is about three times as fast as `regexp_extract_all`, and stays linear on a text
     with many openings and no closing, where the single pattern is quadratic.
     """
+    return section_finder(sections, fields)(text)
+
+
+def section_finder(sections: Sequence[Section], fields: Sequence[str]) -> Callable[[Column], Column]:
+    """The function behind `find_sections`, which can also be registered for SQL."""
     members = ", ".join(f"{field}: {_FIELDS[field][0]}" for field in fields)
     result_type = ", ".join(f"{section.name} struct<{members}>" for section in sections)
     member_type = pa.struct({field: pa.string() if field == "text" else pa.int32() for field in fields})
@@ -74,7 +79,7 @@ def find_sections(text: Column, sections: Sequence[Section], fields: Sequence[st
         return pa.array(found, pa.struct({section.name: member_type for section in sections}))
 
     # The mark keeps the optimizer from repeating the search inside each filter on its result.
-    return F.arrow_udf(search, result_type).asNondeterministic()(text)
+    return F.arrow_udf(search, result_type).asNondeterministic()
 
 
 def section_text(text: Column, section: Section) -> Column:

@@ -9,23 +9,22 @@ from pyspark.sql import functions as F
 # A move of at most half a percent either way counts as no change.
 FLAT_BAND = 0.005
 
+# Spark orders NaN above every number, so without `nanvl` an unknown price would count as a rise.
+RETURN_FORMULA = "nanvl(try_divide({after}, {before}) - 1, NULL)"
+DIRECTION_FORMULA = f"int({RETURN_FORMULA} > 0)"
+BANDED_FORMULA = f"int({RETURN_FORMULA} > {{band}}) - int({RETURN_FORMULA} < -{{band}})"
+
 
 def price_return(before: str, after: str) -> Column:
     """after / before - 1."""
-    return F.expr(_change(before, after))
+    return F.expr(RETURN_FORMULA.format(before=before, after=after))
 
 
 def direction(before: str, after: str) -> Column:
     """1 for a rise, 0 for a fall or no change."""
-    return F.expr(f"int({_change(before, after)} > 0)")
+    return F.expr(DIRECTION_FORMULA.format(before=before, after=after))
 
 
 def banded_direction(before: str, after: str, band: float = FLAT_BAND) -> Column:
     """1 or -1 for a move beyond `band`, 0 within it."""
-    change = _change(before, after)
-    return F.expr(f"int({change} > {band}D) - int({change} < -{band}D)")
-
-
-def _change(before: str, after: str) -> str:
-    """Spark orders NaN above every number, so without `nanvl` an unknown price would count as a rise."""
-    return f"nanvl(try_divide({after}, {before}) - 1, NULL)"
+    return F.expr(BANDED_FORMULA.format(before=before, after=after, band=f"{band}D"))

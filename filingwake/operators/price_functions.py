@@ -1,4 +1,4 @@
-"""The as-of price lookups as SQL table functions, each of which gives one row per filing, to be joined by its id.
+"""The as-of price lookups as SQL table functions, to be joined by a filing's id. These give one row per filing:
 
 - `close_before(days)`: quote_date and close of the last quote strictly before publication plus `days`;
 - `close_after(days)`: those of the first quote strictly after it;
@@ -8,6 +8,10 @@
 `days` counts calendar days, may be negative, and is 0 if left out. The rules are those of `event_study`: the
 first loaded quote of a day counts, at any distance, and a day without a usable close is still the match.
 
+`trading_days(first_day, last_day)` counts in the ticker's own quoted days instead, and gives a row with trading_day,
+quote_date and close for each day of that range that there is. Day -1 is the last quote before publication, and
+day 0 the first on or after it.
+
 They stand in for subqueries such as `quote_date = (SELECT max(quote_date) ... WHERE quote_date < publication_date)`,
 which Spark either rejects or runs as a nested loop. A function is inlined, and optimised with the query.
 """
@@ -51,6 +55,27 @@ _BY_DAYS = """
            map_from_entries(collect_list(struct(days, after))) AS after
     FROM matched GROUP BY ticker, published, salt"""
 
+# Quotes and filings alike are numbered by the quoted days before them, so a window of days is a join on equal numbers.
+_TRADING_DAYS = """
+WITH timeline AS (
+    SELECT ticker, day, salt, min_by(close, quote_id) AS close
+    FROM (SELECT ticker, quote_date AS day, NULL AS salt, quote_id, close FROM lookup_quotes
+          UNION ALL
+          SELECT ticker, published, salt, NULL, NULL FROM lookup_filings)
+    WHERE day IS NOT NULL
+    GROUP BY ticker, day, salt),
+numbered AS (
+    SELECT *, count_if(salt IS NULL) OVER earlier AS number FROM timeline
+    WINDOW earlier AS (PARTITION BY ticker ORDER BY unix_date(day) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+wanted AS (
+    SELECT ticker, day AS published, salt, trading_day, number + trading_day AS number
+    FROM numbered LATERAL VIEW explode(if(first_day <= last_day, sequence(first_day, last_day), NULL)) AS trading_day
+    WHERE salt IS NOT NULL),
+quoted AS (SELECT ticker, number, day AS quote_date, close FROM numbered WHERE salt IS NULL),
+per_slot AS (SELECT /*+ MERGE(quoted) */ * FROM wanted JOIN quoted USING (ticker, number))
+SELECT /*+ MERGE(per_slot) */ report_id, trading_day, quote_date, close
+FROM lookup_filings JOIN per_slot USING (ticker, published, salt)"""
+
 
 def _one_lookup(side: str) -> tuple[str, str, str]:
     search = _SEARCH.format(offsets="array(offset_days)", per_slot="SELECT * FROM matched", columns=f"{side}.*")
@@ -66,6 +91,7 @@ PRICE_FUNCTIONS = {
         f"before MAP<INT, STRUCT<{_QUOTE}>>, after MAP<INT, STRUCT<{_QUOTE}>>",
         _SEARCH.format(offsets="offsets", per_slot=_BY_DAYS, columns="before, after"),
     ),
+    "trading_days": ("first_day INT, last_day INT", f"trading_day INT, {_QUOTE}", _TRADING_DAYS),
 }
 
 

@@ -1,5 +1,6 @@
 """The results of `relational` in DuckDB SQL, over the tables under their own names."""
 
+from filingwake.plans.prices_sql import counting_quotes
 from filingwake.plans.quality_sql import COMPACT_QUOTES
 
 LATEST_CANDLES = f"""
@@ -13,3 +14,14 @@ SELECT c.ticker, asset_type AS assettype, company_name AS name, exchange_name AS
        (SELECT max(report_id) FROM reports WHERE reports.ticker = c.ticker) AS last_report_id,
        quote_id, quote_date, open_price AS open, high_price AS high, low_price AS low, close_price AS close, volume
 FROM companies c LEFT JOIN latest USING (ticker)"""
+
+EVENT_WINDOW_RETURNS = f"""
+WITH days AS (
+    SELECT report_id, quote_date, close_price AS close,
+           row_number() OVER (PARTITION BY report_id ORDER BY quote_date) - 1
+               - count(*) FILTER (quote_date < publication_date) OVER (PARTITION BY report_id) AS trading_day
+    FROM reports JOIN ({counting_quotes()}) USING (ticker))
+SELECT report_id, days.trading_day::INT AS trading_day, days.quote_date, days.close,
+       nullif(days.close / nullif(eve.close, 0) - 1, 'NaN'::DOUBLE) AS price_return
+FROM days LEFT JOIN (FROM days WHERE trading_day = -1) eve USING (report_id)
+WHERE days.trading_day BETWEEN -5 AND 20"""
