@@ -11,14 +11,14 @@ other. A document without a label has no marks. No rows give no rows.
 """
 
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
 from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingwake.llm import arrays
@@ -104,8 +104,7 @@ def audit_filters(verdicts: DataFrame, filters: Sequence[str], part: str, marks:
     if not 0 < len(filters) <= MAX_FILTERS:
         raise ValueError(f"An audit takes 1 to {MAX_FILTERS} filters.")
     counters = PackedCounters(len(filters), tuple(marks))
-    between = "" if all(len(name) == 1 for name in filters) else ","
-    spelled = [between.join(filters[number] for number in order) for order in counters.orders]
+    spelled = [_separator(filters).join(filters[number] for number in order) for order in counters.orders]
     steps = {
         "filter_order": pa.array(np.repeat(spelled, len(filters))),
         "step": np.tile(np.arange(1, len(filters) + 1, dtype=np.int32), len(spelled)),
@@ -126,6 +125,19 @@ def audit_filters(verdicts: DataFrame, filters: Sequence[str], part: str, marks:
     return parts.mapInArrow(add_up, f"part string, filter_order string, step int, {columns}")
 
 
+def cheapest_orders(audit: DataFrame, costs: Mapping[str, int]) -> DataFrame:
+    """The `cost` of each `filter_order` in each `part` of an audit, and its `rank` there, from 1 for the cheapest.
+
+    All orders keep the same documents, but a filter only has to judge those that reach it. `costs` names every
+    filter of the audit with its whole-number cost per document. Orders of equal cost rank by their spelling.
+    """
+    cost_of = F.create_map(*(F.lit(value) for entry in costs.items() for value in entry))
+    name = F.element_at(F.split("filter_order", _separator(list(costs))), F.col("step"))
+    cost = F.coalesce(cost_of[name], F.raise_error(F.concat(F.lit("No cost is given for the filter "), name)))
+    totals = audit.groupBy("part", "filter_order").agg(F.sum(cost * (F.col("kept") + F.col("removed"))).alias("cost"))
+    return totals.withColumn("rank", F.row_number().over(Window.partitionBy("part").orderBy("cost", "filter_order")))
+
+
 def standard_verdicts(docs: DataFrame, labels: DataFrame, limits: FilterLimits = DEFAULT_LIMITS) -> DataFrame:
     """Per row of `docs`: `doc_id`, `source`, the `STANDARD_FILTERS` that it fails, and its `STANDARD_MARKS`.
 
@@ -169,6 +181,10 @@ def audit_standard_filters(docs: DataFrame, labels: DataFrame, limits: FilterLim
     return audit_filters(standard_verdicts(docs, labels, limits), STANDARD_FILTERS, "source", STANDARD_MARKS)
 
 
+def _separator(filters: Sequence[str]) -> str:
+    return "" if all(len(name) == 1 for name in filters) else ","
+
+
 def _signals(texts: pa.Array, symbols: bytes) -> dict[str, np.ndarray | list[bytes]]:
     data, offsets = arrays.flatten(texts)
     words = arrays.split_words(data, offsets)

@@ -6,12 +6,14 @@ from collections import Counter
 from itertools import permutations, product
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from filingwake.llm.filter_audit import (
     STANDARD_FILTERS,
     STANDARD_MARKS,
     PackedCounters,
     audit_filters,
+    cheapest_orders,
     standard_verdicts,
 )
 from tests.llm import corpus
@@ -77,6 +79,29 @@ def test_any_boolean_columns_can_be_audited(spark):
     assert_rows(audit_filters(verdicts, names[:3], "shard", names[3:]), order_by_order(docs, names[:3], names[3:], ","))
 
 
+@pytest.mark.parametrize("names", ["ABC", ("short", "toxic", "copy")], ids=["letters", "words"])
+def test_orders_are_ranked_by_what_it_costs_to_run_them(spark, names):
+    draw, costs = random.Random(4), dict(zip(names, [1, 20, 3], strict=True))
+    rows = [(draw.choice("xy"), *(draw.random() < share for share in (0.1, 0.6, 0.5))) for _ in range(80)]
+    rows += [("tied", False, False, False)]
+
+    def cost_of(part, order):
+        left, total = [dict(zip(names, fails, strict=True)) for owner, *fails in rows if owner == part], 0
+        for name in order:
+            total, left = total + costs[name] * len(left), [fails for fails in left if not fails[name]]
+        return total, ("" if names == "ABC" else ",").join(order)
+
+    expected = [
+        (part, order, cost, rank)
+        for part in ("x", "y", "tied")
+        for rank, (cost, order) in enumerate(sorted(cost_of(part, order) for order in permutations(names)), 1)
+    ]
+    audit = audit_filters(spark.createDataFrame(rows, ["shard", *names]), list(names), "shard")
+    assert_rows(cheapest_orders(audit, costs), expected)
+    with pytest.raises(SparkRuntimeException, match="No cost is given"):
+        cheapest_orders(audit, {names[0]: 1}).collect()
+
+
 def test_full_fields_do_not_carry_into_their_neighbours():
     counters, most = PackedCounters(5, STANDARD_MARKS), (2**63 - 1) // 120
     one = counters.pack(0b1100001)
