@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from filingwake.llm.byte_bpe import decode_documents, encode_documents, load_vocabulary
 from filingwake.llm.chat import format_conversations
-from filingwake.llm.decontamination import drop_contaminated, find_contamination
+from filingwake.llm.decontamination import (
+    drop_contaminated,
+    find_contamination,
+    find_leaked_items,
+    remove_contaminated_passages,
+)
 from filingwake.llm.divergence import audit_sources
 from filingwake.llm.embedding_dedup import drop_near_duplicate_vectors
 from filingwake.llm.filter_audit import audit_standard_filters
@@ -31,11 +36,17 @@ OPERATORS = {
     "chat": format_conversations,
     "contamination": find_contamination,
     "decontaminate": drop_contaminated,
+    "cut-contamination": remove_contaminated_passages,
+    "leaked-items": find_leaked_items,
     "divergence": audit_sources,
     "filter-audit": audit_standard_filters,
 }
 # The second table of the operators that take one. Only the weights are optional.
-SECOND_TABLES = {"mix": "weights", "contamination": "benchmark", "decontaminate": "benchmark", "filter-audit": "labels"}
+SECOND_TABLES = {
+    "mix": "weights",
+    "filter-audit": "labels",
+    **dict.fromkeys(["contamination", "decontaminate", "cut-contamination", "leaked-items"], "benchmark"),
+}
 CODERS = {"encode": encode_documents, "decode": decode_documents}
 
 

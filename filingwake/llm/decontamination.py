@@ -9,14 +9,17 @@ Every row of the documents is judged on its own, whatever its id. Items that sha
 without an id hits words but is not listed. No items leave all documents clean; no documents give no rows.
 """
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filingwake.llm import arrays
 from filingwake.llm.phrase_index import SEGMENT_BYTES, PhraseIndex
-from filingwake.llm.spans import SPAN_LIST
+from filingwake.llm.spans import SPAN_LIST, rewritten, without_bytes
 from filingwake.llm.staging import stage, workspace
 from filingwake.llm.terms import LETTERS_AND_DIGITS
-from filingwake.operators.joins import attach
+from filingwake.operators.joins import attach, measure_bytes
 
 WINDOW_WORDS = 10
 SLOP = 2
@@ -24,13 +27,8 @@ SLOP = 2
 
 def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """Each distinct window of the items as a `phrase`, with the sorted ids of the `items` that hold it."""
-    if window_words < 1:
-        raise ValueError("A window must hold at least one word.")
-    items = benchmark.select(F.col("item_id").cast("string"), LETTERS_AND_DIGITS.split(F.col("text")).alias("words"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
-    windows = items.where(F.size("words") > 0).withColumn("start", F.explode(starts))
-    phrase = F.array_join(F.slice("words", F.col("start"), window_words), " ").alias("phrase")
-    return windows.groupBy(phrase).agg(F.sort_array(F.collect_set("item_id")).alias("items"))
+    windows = _windows(_item_words(benchmark), window_words)
+    return windows.groupBy("phrase").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
 
 
 def contamination_in(
@@ -81,12 +79,99 @@ def find_contamination(
         return contamination_in(index, benchmark, window_words, slop)
 
 
+def leaked_items(index: PhraseIndex, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+    """The benchmark's side of the search, to tell which items can still be trusted in an evaluation.
+
+    One row per row of the benchmark, with `item_id` as a string and `n_words`, and:
+
+    - `n_leaked`: its words inside windows that occur exactly in the corpus, and `leaked`: there are any;
+    - `most_documents`: how many documents hold its most widespread window, which sets a stock phrase apart;
+    - `first_doc_id`: the smallest id of a document with any of its windows, or null.
+
+    Matches are counted per window before they meet the items, so documents and items are never paired.
+    """
+    with workspace(benchmark.sparkSession) as work:
+        items = work.stage(_item_words(benchmark).withColumn("item", F.monotonically_increasing_id()))
+        windows = work.stage(_windows(items, window_words).select("item", "span", "phrase"))
+        holders = [F.count_distinct("document").alias("n_documents"), F.min("doc_id").alias("first_doc_id")]
+        found = work.stage(index.find(windows, 0, f"{work.folder}/matches").groupBy("phrase").agg(*holders))
+        leaks = attach(windows, found, ["phrase"], spread=["item", "span"]).groupBy("item")
+        leaks = leaks.agg(
+            F.sort_array(F.collect_list("span")).alias("spans"),
+            F.max("n_documents").alias("most_documents"),
+            F.min("first_doc_id").alias("first_doc_id"),
+        )
+        sizes = items.select("item", "item_id", F.size("words").cast("long").alias("n_words"))
+        return stage(
+            sizes.join(leaks.hint("merge"), "item", "left").select(
+                "item_id",
+                "n_words",
+                _covered_words("spans").alias("n_leaked"),
+                F.isnotnull("spans").alias("leaked"),
+                F.zeroifnull("most_documents").alias("most_documents"),
+                "first_doc_id",
+            )
+        )
+
+
+def find_leaked_items(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+    """The `leaked_items` of an index of `docs` that is kept only for this search."""
+    with workspace(docs.sparkSession) as work:
+        return leaked_items(PhraseIndex.build(docs, f"{work.folder}/index"), benchmark, window_words)
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """The rows of `docs`, with all columns, whose own text holds no window of the benchmark."""
-    row_key = F.xxhash64(docs["doc_id"], docs["text"])
-    verdicts = find_contamination(docs.select(row_key.alias("doc_id"), "text"), benchmark, window_words, slop=0)
-    dropped = verdicts.where("contaminated").select("doc_id").distinct()
-    return docs.join(dropped.hint("merge"), row_key == dropped["doc_id"], "left_anti")
+    return _with_hits(docs, benchmark, window_words).where("spans IS NULL").select("document.*")
+
+
+def remove_contaminated_passages(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+    """Every row of `docs`, with all columns, and each window of the benchmark cut out of its `text`.
+
+    A cut reaches from the window's first word through its last, and all other bytes stay. Windows are judged on
+    the input, not on what is left. This keeps a long document that quotes a single item.
+    """
+
+    @F.arrow_udf(SPAN_LIST)
+    def in_bytes(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        data, offsets = arrays.flatten(texts)
+        words, row = LETTERS_AND_DIGITS.locate(data, offsets), pc.list_parent_indices(spans).to_numpy()
+        first, stop = (words.offsets[row] + field.to_numpy() for field in spans.flatten().flatten())
+        bounds = [words.starts[first] - offsets[row], words.ends[stop - 1] - offsets[row]]
+        lengths = spans.value_lengths().fill_null(0).to_numpy()
+        return arrays.list_array(pa.StructArray.from_arrays(bounds, ["start", "end"]), arrays.offsets_of(lengths))
+
+    def cut(text: Column, spans: Column) -> Column:
+        return without_bytes(text, in_bytes(text.cast("binary"), spans))
+
+    return rewritten(_with_hits(docs, benchmark, window_words), cut)
+
+
+def _item_words(benchmark: DataFrame) -> DataFrame:
+    return benchmark.select(F.col("item_id").cast("string"), LETTERS_AND_DIGITS.split(F.col("text")).alias("words"))
+
+
+def _windows(items: DataFrame, window_words: int) -> DataFrame:
+    """A row of `items` for each window of its `words`, with that window's `span` and `phrase`."""
+    if window_words < 1:
+        raise ValueError("A window must hold at least one word.")
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - window_words, F.lit(0)))
+    windows = items.where(F.size("words") > 0).withColumn("start", F.explode(starts))
+    span = F.struct("start", F.least(F.col("start") + window_words, F.size("words")).alias("end"))
+    phrase = F.array_join(F.slice("words", F.col("start") + 1, window_words), " ")
+    return windows.withColumns({"span": span, "phrase": phrase})
+
+
+def _with_hits(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
+    """Each row as the struct `document`, beside its `spans`, which are null if it is clean.
+
+    Contaminated rows are usually few. The texts are shuffled only if their spans measure too much to broadcast.
+    """
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), F.struct("*").alias("document"))
+    verdicts = find_contamination(rows.select("doc_id", "document.text"), benchmark, window_words, slop=0)
+    hits = stage(verdicts.where("contaminated").select("doc_id", "spans").dropDuplicates(["doc_id"]))
+    # A span takes four times the room of the plain number that is measured for it.
+    return attach(rows, hits, ["doc_id"], "left", narrow_bytes=4 * measure_bytes(hits))
 
 
 def _covered_words(spans: str) -> Column:

@@ -29,14 +29,17 @@ class Alphabet(NamedTuple):
         lowered = F.translate(valid_text(text), ascii_uppercase, ascii_lowercase)
         return F.regexp_extract_all(lowered, F.lit(rf"[{self.characters}\P{{ASCII}}]++"), 0)
 
-    def read(self, texts: pa.Array) -> Terms:
-        """The terms of at least one `valid_text`, which are cut out in steps that fit the CPU cache."""
+    def locate(self, data: np.ndarray, offsets: np.ndarray) -> arrays.Words:
+        """The terms of flattened texts, each at the bytes that it has there."""
         kept = self.characters.encode()
         lower_or_blank = bytes(byte if byte in kept or byte > 0x7F else ord(" ") for byte in bytes(range(256)).lower())
+        return arrays.split_words(np.frombuffer(data.tobytes().translate(lower_or_blank), np.uint8), offsets)
+
+    def read(self, texts: pa.Array) -> Terms:
+        """The terms of at least one `valid_text`, which are cut out in steps that fit the CPU cache."""
         pieces, lengths = [], []
         for step in arrays.rebatched([pa.record_batch({"text": texts})], "text"):
-            data, offsets = arrays.flatten(step["text"])
-            words = arrays.split_words(np.frombuffer(data.tobytes().translate(lower_or_blank), np.uint8), offsets)
+            words = self.locate(*arrays.flatten(step["text"]))
             pieces.append(words.strings())
             lengths.append(np.diff(words.offsets))
         coded = pa.concat_arrays(pieces).dictionary_encode()

@@ -6,17 +6,24 @@ import re
 import pytest
 
 from filingwake.llm import phrase_index
-from filingwake.llm.decontamination import contamination_in, drop_contaminated, find_contamination
+from filingwake.llm.decontamination import (
+    contamination_in,
+    drop_contaminated,
+    find_contamination,
+    find_leaked_items,
+    remove_contaminated_passages,
+)
 from filingwake.llm.phrase_index import PhraseIndex
 from tests.llm import corpus
 from tests.llm.corpus import documents, lower_ascii, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_nodes
 
 QUESTION = "Which of these 12 rivers flows north, and why does it never freeze in winter?"
+WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
 def plain_words(text):
-    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower_ascii(text))
+    return WORD.findall(lower_ascii(text))
 
 
 def scanned(words, phrase, slop):
@@ -104,6 +111,46 @@ def test_a_stored_index_answers_another_benchmark(spark, tmp_path):
     assert_rows(found, brute_force(rows, items, 3, 0))
 
 
+def leaks_by_scan(rows, items, width=10):
+    docs = [(doc_id, f" {' '.join(plain_words(text))} ") for doc_id, text in rows]
+    for item_id, text in items:
+        words, leaked, holders = plain_words(text), set(), [[]]
+        for start in range(max(len(words) - width + 1, min(len(words), 1))):
+            window = words[start : start + width]
+            if found := [doc_id for doc_id, spelled in docs if f" {' '.join(window)} " in spelled]:
+                leaked.update(range(start, start + len(window)))
+                holders.append(found)
+        first = min((doc_id for found in holders for doc_id in found if doc_id is not None), default=None)
+        name = None if item_id is None else str(item_id)
+        yield name, len(words), len(leaked), bool(leaked), max(map(len, holders)), first
+
+
+def cut_by_scan(rows, items):
+    for (doc_id, text), (_, _, spans, *_) in zip(rows, brute_force(rows, items), strict=True):
+        words = list(WORD.finditer(lower_ascii(text)))
+        gone = {at for span in spans for at in range(words[span["start"]].start(), words[span["end"] - 1].end())}
+        yield doc_id, text and "".join(character for at, character in enumerate(text) if at not in gone)
+
+
+def test_leaked_items_match_brute_force(spark, keys_are_hot):
+    rows, items = leaky_corpus()
+    items += [(200 + number, f"{QUESTION} Give {number} reasons.") for number in range(12)]
+    expected = list(leaks_by_scan(rows, items))
+    assert any(0 < n_leaked < n_words for _, n_words, n_leaked, *_ in expected)
+    found = find_leaked_items(documents(spark, rows), corpus.with_clashing_columns(benchmark(spark, items)))
+    assert_rows(found, expected)
+
+
+def test_passages_are_cut_out_where_the_texts_lie_and_all_else_stays(spark, tmp_path):
+    rows, items = leaky_corpus()
+    corpus.with_clashing_columns(documents(spark, rows)).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    result = remove_contaminated_passages(docs, benchmark(spark, items))
+    assert "Exchange" not in [node.nodeName() for node in plan_nodes(result)]
+    assert_rows(result.select("doc_id", "text"), cut_by_scan(rows, items))
+    corpus.assert_clashing_columns_survive(result, docs)
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     kept = [(None, "clean"), (1, None), (2, ""), (3, "clean"), (3, "clean")]
     docs = corpus.with_clashing_columns(documents(spark, [*kept, (None, QUESTION), (3, QUESTION), (4, QUESTION)]))
@@ -118,4 +165,7 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark):
     ids=["no documents", "no items", "no words"],
 )
 def test_nothing_to_find(spark, rows, items):
-    assert_rows(find_contamination(documents(spark, rows), benchmark(spark, items)), brute_force(rows, items))
+    tables = documents(spark, rows), benchmark(spark, items)
+    assert_rows(find_contamination(*tables), brute_force(rows, items))
+    assert_rows(find_leaked_items(*tables), leaks_by_scan(rows, items))
+    assert_rows(remove_contaminated_passages(*tables).select("doc_id", "text"), rows)
