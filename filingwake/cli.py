@@ -155,7 +155,8 @@ def stream(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.files and args.table not in LOADERS:
         raise SystemExit("--files is for the quotes and reports streams only.")
     files = {"files_dir": args.files} if args.files else {}
-    return STREAMS[args.table](spark, args.data, args.output, Schedule(args.files_per_batch, args.interval), **files)
+    schedule = Schedule(args.files_per_batch, args.interval, args.settle_seconds)
+    return STREAMS[args.table](spark, args.data, args.output, schedule, **files)
 
 
 def dataset(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -279,6 +280,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("table", choices=STREAMS)
     command.add_argument("--files-per-batch", type=int)
     command.add_argument("--interval", help='keep running and look for files this often, as in "1 minute"')
+    command.add_argument("--settle-seconds", type=float, help="skip folders of --files that are unchanged for so long")
 
     add(dataset, "--data", "--output").add_argument("content", choices=DATASETS)
     add(update_tokens, "--data", "--output", "--files", "--dataset")

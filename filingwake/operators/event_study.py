@@ -20,7 +20,8 @@ LOOKUPS = (BEFORE, *AFTER.values())
 PERIOD = "publication_period"
 EVENT_KEY = ("ticker", "publication_date")
 QUOTE_JOIN = AsOfJoin(*EVENT_KEY, event_id="report_id", series_date="quote_date", sequence="quote_id")
-MATCH_FIELDS = ", ".join(f"{each.name} struct<quote_date date, quote_id bigint, close_price double>" for each in LOOKUPS)
+_MATCH = "struct<quote_date: date, quote_id: bigint, close_price: double>"
+MATCH_FIELDS = ", ".join(f"{lookup.name} {_MATCH}" for lookup in LOOKUPS)
 
 CLOSES = tuple(f"close_day_{lookup.name}" for lookup in LOOKUPS)
 TARGETS = (*(f"target_{horizon}" for horizon in HORIZONS), *(f"target_{horizon}_p" for horizon in HORIZONS))

@@ -71,8 +71,13 @@ def list_files(spark: SparkSession, root: str, suffix: str) -> DataFrame:
         if not (n_folders := folders.count()):
             files = reduce(DataFrame.union, found).where("NOT is_folder")
             return files.select("file_path", F.timestamp_millis("millis").alias("landed_at"), "size")
-        tasks = max(min(n_folders, spark.sparkContext.defaultParallelism), n_folders // FOLDERS_PER_TASK)
-        folders = folders.repartition(tasks)
+        folders = shared_out(folders, n_folders)
+
+
+def shared_out(folders: DataFrame, n_folders: int) -> DataFrame:
+    """So many rows of folders, at least one, dealt to the tasks that will list them."""
+    cores = folders.sparkSession.sparkContext.defaultParallelism
+    return folders.repartition(max(min(n_folders, cores), n_folders // FOLDERS_PER_TASK))
 
 
 def _walk(system: fs.FileSystem, top: str, start: str, suffix: str) -> Iterator[tuple]:
@@ -80,7 +85,7 @@ def _walk(system: fs.FileSystem, top: str, start: str, suffix: str) -> Iterator[
     waiting, work = deque([start]), 0
     while waiting:
         folder = waiting.popleft()
-        for info in _entries(system, f"{top}/{folder}"):
+        for info in folder_entries(system, f"{top}/{folder}"):
             is_folder = info.type == fs.FileType.Directory
             work += ENTRIES_PER_FOLDER if is_folder else 1
             if is_folder:
@@ -91,7 +96,7 @@ def _walk(system: fs.FileSystem, top: str, start: str, suffix: str) -> Iterator[
                 yield waiting.popleft(), True, None, None
 
 
-def _entries(system: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+def folder_entries(system: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
     """What lies directly in a folder. PyArrow lists a folder at once, so a mounted one is streamed instead."""
     if not isinstance(system, fs.LocalFileSystem):
         yield from system.get_file_info(fs.FileSelector(folder))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from filingwake.scratch import new_folder
 from filingwake.sources.arrivals import ArrivalLog
 from filingwake.sources.folder import FolderFeed, list_files
+from filingwake.sources.folder_times import FolderTimes
 
 Process = Callable[[DataFrame, int], object]
 
@@ -16,11 +17,13 @@ Process = Callable[[DataFrame, int], object]
 class Schedule:
     """By default a stream works off all files that have landed and ends; the next run resumes there.
 
-    With an `interval` such as "1 minute" it keeps looking for more until it is stopped.
+    With an `interval` such as "1 minute" it keeps looking for more until it is stopped. With `settle_seconds`,
+    a look at a folder tree skips the folders that haven't changed; see `FolderTimes`.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
+    settle_seconds: float | None = None
 
     def run(self, stream: DataFrame, process: Process, progress_dir: str) -> None:
         """Call `process` with each batch and its number, which a replay repeats. Progress is kept in `progress_dir`."""
@@ -42,8 +45,15 @@ class Schedule:
         """
         arrivals = ArrivalLog(spark, progress_dir)
 
+        def record() -> int:
+            if self.settle_seconds is None:
+                return arrivals.record(list_files(spark, root, feed.suffix))
+            times = FolderTimes(spark, f"{progress_dir}/folder_times", self.settle_seconds)
+            with times.changed_files(root, feed.suffix) as listing:
+                return arrivals.record(listing)
+
         def look(*_: object) -> None:
-            latest = arrivals.record(list_files(spark, root, feed.suffix))
+            latest = record()
             size = self.files_per_batch or max(latest, 1)
             for start in range(arrivals.committed, latest, size):
                 end = min(start + size, latest)

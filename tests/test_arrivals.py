@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from filingwake.sources import folder
 from filingwake.sources.arrivals import ArrivalLog
 from filingwake.sources.folder import FOLDER_FEEDS, list_files
+from filingwake.sources.folder_times import FolderTimes
 from filingwake.streaming.runner import Schedule
 from tests.support import assert_rows, spoil
 
@@ -73,7 +74,39 @@ def test_backdated_tied_touched_and_removed_files(look, tmp_path):
     assert look({}) == []
 
 
-def test_a_stopped_stream_resumes_at_its_offset(spark, tmp_path):
+def changed_paths(times, root):
+    with times.changed_files(str(root), ".txt") as listing:
+        return sorted(row.file_path for row in listing.collect())
+
+
+def test_only_folders_in_which_something_landed_are_listed_again(spark, tmp_path):
+    times, tree = FolderTimes(spark, f"{tmp_path}/times", settle_seconds=0), tmp_path / "tree"
+    put(tree, dict.fromkeys(["top.txt", "a/deep/1.txt", "a/2.txt", "_b/3.txt", "_b/3.htm"], 10))
+    assert changed_paths(times, tree) == ["_b/3.txt", "a/2.txt", "a/deep/1.txt", "top.txt"]
+    assert changed_paths(times, tree) == [] and not (tmp_path / "times/2").exists()
+
+    # As a copy that keeps all times would leave it.
+    before = (tree / "a/deep").stat()
+    put(tree, {"a/deep/old.txt": 1, "a/deep/new/er/4.txt": 1})
+    os.utime(tree / "a/deep", ns=(before.st_atime_ns, before.st_mtime_ns))
+    assert changed_paths(times, tree) == ["a/deep/1.txt", "a/deep/new/er/4.txt", "a/deep/old.txt"]
+    (tree / "_b").rename(tree / "a/moved")
+    assert changed_paths(times, tree) == ["a/2.txt", "a/moved/3.txt", "top.txt"]
+
+
+def test_a_folder_is_listed_again_until_it_has_settled_and_its_files_were_taken(spark, tmp_path):
+    wary, tree = FolderTimes(spark, f"{tmp_path}/times", settle_seconds=3600), tmp_path / "tree"
+    put(tree, {"1.txt": 10})
+    assert changed_paths(wary, tree) == ["1.txt"]
+    times = FolderTimes(spark, wary.path, settle_seconds=0)
+    with pytest.raises(RuntimeError, match="stopped"), times.changed_files(str(tree), ".txt") as listing:
+        assert_rows(listing, list_files(spark, str(tree), ".txt"))
+        raise RuntimeError("stopped")
+    assert changed_paths(times, tree) == ["1.txt"]
+
+
+@pytest.mark.parametrize("settle_seconds", [None, 0], ids=["whole tree", "changed folders"])
+def test_a_stopped_stream_resumes_at_its_offset(spark, tmp_path, settle_seconds):
     batches = []
 
     def process(rows, number):
@@ -82,8 +115,8 @@ def test_a_stopped_stream_resumes_at_its_offset(spark, tmp_path):
             raise RuntimeError("stopped")
 
     def follow():
-        feed = FOLDER_FEEDS["filing_files"]
-        Schedule(files_per_batch=2).follow_folder(spark, feed, f"{tmp_path}/tree", process, f"{tmp_path}/log")
+        feed, schedule = FOLDER_FEEDS["filing_files"], Schedule(files_per_batch=2, settle_seconds=settle_seconds)
+        schedule.follow_folder(spark, feed, f"{tmp_path}/tree", process, f"{tmp_path}/log")
 
     put(tmp_path / "tree", {"a.txt": 4, "b.txt": 3, "c.txt": 2, "d.txt": 1})
     with pytest.raises(RuntimeError, match="stopped"):
