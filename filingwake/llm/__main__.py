@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from filingwake.llm.byte_bpe import decode_documents, encode_documents, load_vocabulary
 from filingwake.llm.chat import format_conversations
 from filingwake.llm.decontamination import (
+    contamination_in,
     drop_contaminated,
     find_contamination,
     find_leaked_items,
+    leaked_items,
     remove_contaminated_passages,
 )
 from filingwake.llm.divergence import audit_sources
@@ -19,6 +21,7 @@ from filingwake.llm.filter_audit import audit_standard_filters
 from filingwake.llm.language_model import score_documents
 from filingwake.llm.minhash import drop_near_duplicates
 from filingwake.llm.mixing import mixed_documents
+from filingwake.llm.phrase_index import PhraseIndex
 from filingwake.llm.quality_rules import filter_documents
 from filingwake.llm.substring_dedup import remove_repeated_words
 from filingwake.llm.suffix_dedup import remove_repeated_bytes
@@ -41,11 +44,14 @@ OPERATORS = {
     "divergence": audit_sources,
     "filter-audit": audit_standard_filters,
 }
+# These read a folder that the command `index` wrote, instead of the documents.
+INDEX_SEARCHES = {"indexed-contamination": contamination_in, "indexed-leaks": leaked_items}
 # The second table of the operators that take one. Only the weights are optional.
 SECOND_TABLES = {
     "mix": "weights",
     "filter-audit": "labels",
     **dict.fromkeys(["contamination", "decontaminate", "cut-contamination", "leaked-items"], "benchmark"),
+    **dict.fromkeys(INDEX_SEARCHES, "benchmark"),
 }
 CODERS = {"encode": encode_documents, "decode": decode_documents}
 
@@ -54,23 +60,31 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     parser = argparse.ArgumentParser(prog="filingwake.llm", description=__doc__)
     commands = parser.add_subparsers(dest="name", required=True)
-    for name in (*OPERATORS, *CODERS, "store"):
+    for name in (*OPERATORS, *CODERS, "store", "index", *INDEX_SEARCHES):
         command = commands.add_parser(name)
         command.add_argument("input", help="Parquet file or folder")
-        command.add_argument("output", help="new folder")
+        command.add_argument("output", help="folder of the index" if name == "index" else "new folder")
         command.add_argument("--master", help="Spark master, unless spark-submit gives one")
-        if name not in OPERATORS:
+        if name in (*CODERS, "store"):
             command.add_argument("--vocabulary", required=True, help="tokenizer .json or .tiktoken file")
         if table := SECOND_TABLES.get(name):
             command.add_argument(f"--{table}", dest="second", required=name != "mix", help="Parquet file or folder")
         if name == "store":
             command.add_argument("--end-id", type=int, required=True, help="id that closes each document")
+        if name in ("index", *INDEX_SEARCHES):
+            command.add_argument("--batch", required=name == "index", help="name of one batch of indexed documents")
     args = parser.parse_args(argv)
 
-    rows = build_session(args.master).read.parquet(args.input)
+    spark = build_session(args.master)
+    others = [spark.read.parquet(args.second)] if getattr(args, "second", None) else []
+    if args.name in INDEX_SEARCHES:
+        INDEX_SEARCHES[args.name](PhraseIndex.load(spark, args.input, args.batch), *others).write.parquet(args.output)
+        return
+    rows = spark.read.parquet(args.input)
     if args.name in OPERATORS:
-        others = [rows.sparkSession.read.parquet(args.second)] if getattr(args, "second", None) else []
         OPERATORS[args.name](rows, *others).write.parquet(args.output)
+    elif args.name == "index":
+        PhraseIndex.add(rows, args.output, args.batch)
     elif args.name in CODERS:
         CODERS[args.name](rows, load_vocabulary(args.vocabulary)).write.parquet(args.output)
     else:

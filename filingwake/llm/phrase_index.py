@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 from math import ceil
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from filingwake.llm.staging import compacted, shuffle_partitions, stage, workspa
 from filingwake.llm.terms import LETTERS_AND_DIGITS, valid_text
 from filingwake.operators.joins import attach, measure_bytes
 from filingwake.session import apply_defaults
+from filingwake.sources import files
 
 SEGMENT_BYTES = 32 * 2**20
 PHRASES_PER_BLOCK = 2**18
@@ -48,18 +50,31 @@ class PhraseIndex:
     @classmethod
     def build(cls, docs: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES) -> "PhraseIndex":
         """Index every word of every `text` into the new folder `path`. Nothing is shuffled."""
-        apply_defaults(docs.sparkSession)
-        texts = docs.select(F.monotonically_increasing_id(), F.col("doc_id").cast("long"), valid_text(F.col("text")))
-        postings = texts.toDF("document", "doc_id", "text").mapInArrow(partial(_invert, size=segment_bytes), _POSTINGS)
-        # This version of Parquet stores ascending positions as gaps, and sorted terms without common prefixes.
-        postings.write.option("parquet.writer.version", "v2").parquet(path, compression="zstd")
+        _write_postings(docs, 0, segment_bytes, path)
         return cls.load(docs.sparkSession, path)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "PhraseIndex":
-        """The index that `build` wrote. It answers without the texts."""
+    def add(cls, docs: DataFrame, path: str, batch: str, segment_bytes: int = SEGMENT_BYTES) -> "PhraseIndex":
+        """Add `docs`, under the name `batch`, to the index at `path`, which is made if absent. Returns all of it.
+
+        Segments don't depend on each other, so no stored posting is rewritten. A batch appears by one rename, and
+        one whose name is there already is not added again, so a stopped job can be repeated. An index takes one
+        writer at a time.
+        """
+        spark, folder = docs.sparkSession, _batch_folder(path, batch)
+        if not files.exists(spark, folder):
+            first = 0
+            if files.exists(spark, path):
+                first = cls.load(spark, path).documents().agg(F.zeroifnull(F.max("document") + 1)).first()[0]
+            files.publish(spark, folder, partial(_write_postings, docs, first, segment_bytes), replace=False)
+        return cls.load(spark, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, batch: str | None = None) -> "PhraseIndex":
+        """The index that `build` and `add` wrote, or just one `batch` of it. It answers without the texts."""
         apply_defaults(spark)
-        return cls(spark.read.schema(_POSTINGS).parquet(path))
+        folder = path if batch is None else _batch_folder(path, batch)
+        return cls(spark.read.schema(_POSTINGS).parquet(folder, recursiveFileLookup=True))
 
     def documents(self) -> DataFrame:
         """`document`, `doc_id` and `n_words` of every indexed row."""
@@ -98,6 +113,19 @@ class PhraseIndex:
             return stage(compacted(cells.applyInArrow(lambda held, sent: search(held, sent, slop), _MATCHES)), path)
 
 
+def _batch_folder(path: str, batch: str) -> str:
+    return f"{path}/batch={quote(batch, safe='')}"
+
+
+def _write_postings(docs: DataFrame, first_document: int, segment_bytes: int, path: str) -> None:
+    apply_defaults(docs.sparkSession)
+    number = F.monotonically_increasing_id() + first_document
+    texts = docs.select(number, F.col("doc_id").cast("long"), valid_text(F.col("text")))
+    postings = texts.toDF("document", "doc_id", "text").mapInArrow(partial(_invert, size=segment_bytes), _POSTINGS)
+    # This version of Parquet stores ascending positions as gaps, and sorted terms without common prefixes.
+    postings.write.option("parquet.writer.version", "v2").parquet(path, compression="zstd")
+
+
 def _invert(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The postings of each segment, which takes the number of its first document, in the order of their terms."""
     for batch in arrays.rebatched(batches, "text", size):

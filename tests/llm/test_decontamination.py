@@ -6,6 +6,7 @@ import re
 import pytest
 
 from filingwake.llm import phrase_index
+from filingwake.llm.__main__ import main
 from filingwake.llm.decontamination import (
     contamination_in,
     drop_contaminated,
@@ -16,7 +17,7 @@ from filingwake.llm.decontamination import (
 from filingwake.llm.phrase_index import PhraseIndex
 from tests.llm import corpus
 from tests.llm.corpus import documents, lower_ascii, prose
-from tests.support import assert_rows, plan_nodes
+from tests.support import assert_rows, plan_nodes, stop_at
 
 QUESTION = "Which of these 12 rivers flows north, and why does it never freeze in winter?"
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -169,3 +170,28 @@ def test_nothing_to_find(spark, rows, items):
     assert_rows(find_contamination(*tables), brute_force(rows, items))
     assert_rows(find_leaked_items(*tables), leaks_by_scan(rows, items))
     assert_rows(remove_contaminated_passages(*tables).select("doc_id", "text"), rows)
+
+
+def test_an_index_that_grew_by_batches_matches_brute_force_also_after_a_stopped_run(spark, tmp_path, monkeypatch):
+    (rows, items), path = leaky_corpus(), f"{tmp_path}/index"
+    PhraseIndex.build(documents(spark, rows[::3]), path, 500)
+    PhraseIndex.add(documents(spark, []), path, "nothing")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        stop_at(patch, "batch=second")
+        PhraseIndex.add(documents(spark, rows[1::3]), path, "second", 500)
+    for name, added in [("second", rows[1::3]), ("week 3/*", rows[2::3]), ("second", rows[1::3])]:
+        index = PhraseIndex.add(documents(spark, added), path, name, 500)
+    assert_rows(contamination_in(index, benchmark(spark, items)), brute_force(rows, items))
+    last = PhraseIndex.load(spark, path, "week 3/*").documents().select("doc_id", "n_words")
+    assert_rows(last, [(doc_id, len(plain_words(text))) for doc_id, text in rows[2::3]])
+
+
+def test_the_commands_index_two_batches_and_search_one(spark, tmp_path):
+    benchmark(spark, [(1, QUESTION)]).write.parquet(f"{tmp_path}/items")
+    batches = {"old": [(1, QUESTION)], "new": [(2, f"Quiz: {QUESTION}"), (3, "clean")]}
+    for name, rows in batches.items():
+        documents(spark, rows).write.parquet(f"{tmp_path}/{name}")
+        main(["index", f"{tmp_path}/{name}", f"{tmp_path}/index", "--batch", name])
+    options = ["--benchmark", f"{tmp_path}/items", "--batch", "new"]
+    main(["indexed-contamination", f"{tmp_path}/index", f"{tmp_path}/found", *options])
+    assert_rows(spark.read.parquet(f"{tmp_path}/found"), brute_force(batches["new"], [(1, QUESTION)]))
