@@ -26,6 +26,7 @@ from filingwake.plans import (
     quality,
     refresh,
     relational,
+    section_store,
     text,
     token_updates,
     words,
@@ -45,6 +46,7 @@ LOADERS = {
 DATASETS = {
     "full-text": datasets.build_full_text_dataset,
     "mda": datasets.build_mda_dataset,
+    "bucketed-mda": section_store.bucketed_mda_dataset,
     "sections": datasets.build_section_dataset,
     "tokens": datasets.build_token_dataset,
 }
@@ -184,6 +186,11 @@ def update_study(spark: SparkSession, args: Arguments) -> DataFrame:
     return priced_store.update_bucketed_study(spark, args.data, args.output, args.files)
 
 
+def update_sections(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Load new candles and filings, and update the stored sections and closes without searching any text again."""
+    return section_store.update_section_dataset(spark, args.data, args.output, args.files)
+
+
 def import_datasets(spark: SparkSession, args: Arguments) -> DataFrame:
     """Turn legacy CSV datasets without filing ids into ones that explore and classify can read."""
     return legacy.import_datasets(spark, args.output, args.full_text, args.mda, args.tokens)
@@ -234,6 +241,8 @@ def query(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a SQL file against the tables."""
+    if args.warehouse:
+        return relational.run_warehouse_sql_file(spark, args.data, args.warehouse, args.file, args.parameters)
     run = relational.run_legacy_sql_file if args.database_names else relational.run_sql_file
     return run(spark, args.data, args.file, args.parameters)
 
@@ -288,6 +297,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--min-documents", type=int, default=1, help="filings that must hold a singular")
     add(word_study, "--data", "--output")
     add(update_study, "--data", "--output", "--files")
+    add(update_sections, "--data", "--output", "--files")
     command = add(import_datasets, "--output")
     for kind in ("--full-text", "--mda", "--tokens"):
         command.add_argument(kind, nargs="+", default=(), metavar="CSV", help="files or folders of this kind")
@@ -312,7 +322,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(query, "--data").add_argument("name", choices=names, metavar="name", help=", ".join(names))
     command = add(sql, "--data")
     command.add_argument("file")
-    command.add_argument("--database-names", action="store_true", help="use names such as quotes.close")
+    tables = command.add_mutually_exclusive_group()
+    tables.add_argument("--database-names", action="store_true", help="use names such as quotes.close")
+    tables.add_argument("--warehouse", help="folder that keeps the views filing_closes and filing_sections")
     command.add_argument("--parameters", type=json.loads, help='JSON values for each :name, as in {"days": 5}')
 
     command = add(import_database, "--output")

@@ -99,8 +99,8 @@ class StoredCloses:
         return Buckets("report_id", state.buckets).read(self.reports.spark, self._path(state), _SCHEMA)
 
 
-def reports_with_closes(warehouse: Warehouse) -> DataFrame:
-    """Every report of the warehouse with its five closes, which are kept as `StoredCloses` under `filing_closes`.
+def stored_closes(warehouse: Warehouse) -> StoredCloses:
+    """The closes of the warehouse's reports, which are kept under `filing_closes`.
 
     A reports table from before there were buckets is compacted into them first.
     """
@@ -108,8 +108,24 @@ def reports_with_closes(warehouse: Warehouse) -> DataFrame:
     reports, quotes = run_concurrently(warehouse.spark, tables)
     if not reports.buckets:
         reports.compact()
-    closes = StoredCloses(reports, quotes, f"{warehouse.folder}/filing_closes").read()
-    return reports.read().join(closes.hint("merge"), "report_id", "left")
+    return StoredCloses(reports, quotes, f"{warehouse.folder}/filing_closes")
+
+
+def reports_with_closes(warehouse: Warehouse) -> DataFrame:
+    """Every report of the warehouse with its five `stored_closes`."""
+    closes = stored_closes(warehouse)
+    return closes.reports.read().join(closes.read().hint("merge"), "report_id", "left")
+
+
+def load_feeds(warehouse: Warehouse, files_dir: str | None = None) -> None:
+    """Load the new candles and filings of the data folder that the warehouse started from."""
+    spark, data_dir = warehouse.spark, warehouse.seed_dir
+    landed = read_feed(spark, data_dir, "filing_files", files_dir)
+    loads = [
+        lambda: warehouse.load_quotes(read_table(spark, data_dir, "candle_responses")),
+        lambda: warehouse.load_reports(landed, watchlist_cik_lookup(spark, data_dir)),
+    ]
+    run_concurrently(spark, loads)
 
 
 def bucketed_event_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -126,13 +142,8 @@ def update_bucketed_study(
     `file_path` is null for the filings that the warehouse started with.
     """
     warehouse = Warehouse(spark, data_dir, output_dir or new_folder(spark, "warehouse"))
-    reports_with_closes(warehouse)
-    landed = read_feed(spark, data_dir, "filing_files", files_dir)
-    loads = [
-        lambda: warehouse.load_quotes(read_table(spark, data_dir, "candle_responses")),
-        lambda: warehouse.load_reports(landed, watchlist_cik_lookup(spark, data_dir)),
-    ]
-    run_concurrently(spark, loads)
+    stored_closes(warehouse).read()
+    load_feeds(warehouse, files_dir)
     filings = with_targets(reports_with_closes(warehouse))
     return filings.select(*KEYS["reports"], "file_path", "full_content", *CLOSES, *TARGETS)
 

@@ -1,5 +1,7 @@
 """The results of `relational` in DuckDB SQL, over the tables under their own names."""
 
+from filingwake.functions.sections import SECTIONS
+from filingwake.plans.datasets_sql import SECTION_DATASET
 from filingwake.plans.prices_sql import counting_quotes
 from filingwake.plans.quality_sql import COMPACT_QUOTES
 
@@ -25,3 +27,8 @@ SELECT report_id, days.trading_day::INT AS trading_day, days.quote_date, days.cl
        nullif(days.close / nullif(eve.close, 0) - 1, 'NaN'::DOUBLE) AS price_return
 FROM days LEFT JOIN (FROM days WHERE trading_day = -1) eve USING (report_id)
 WHERE days.trading_day BETWEEN -5 AND 20"""
+
+SECTION_LENGTHS = f"""
+SELECT year(publication_date)::INT AS publication_year, report_type, target_3, count(*) AS filings,
+       {", ".join(f"count({name}) AS with_{name}, avg({name}_length) AS mean_{name}_length" for name, *_ in SECTIONS)}
+FROM ({SECTION_DATASET}) GROUP BY ALL"""
