@@ -100,13 +100,16 @@ class PhraseIndex:
             needed = work.stage(terms.select("block", "term").union(terms.select("block", F.lit(_BOUNDS))).distinct())
             lists = attach(self.postings, needed, ["term"], narrow_bytes=measure_bytes(needed), spread=["segment"])
 
-            totals = work.stage(lists.groupBy("block", "term").agg(F.sum("frequency").alias("total")))
+            sizes = [F.sum("frequency").alias("total"), F.count("*").alias("n_segments")]
+            totals = work.stage(lists.groupBy("block", "term").agg(*sizes))
             counted = attach(terms, totals, ["block", "term"], "left", spread=["phrase"])
             rarest = F.min(F.struct(F.zeroifnull("total"), "term"))["term"].alias("term")
             anchors = work.stage(counted.groupBy("block", "phrase").agg(rarest))
 
             cell = ["segment", "block"]
-            gathered = lists.repartition(shuffle_partitions(spark), *cell)
+            # A cell holds at most one segment's postings, so with a task per cell no task grows with the index.
+            n_cells = totals.where(F.col("term") == _BOUNDS).agg(F.zeroifnull(F.sum("n_segments"))).first()[0]
+            gathered = lists.repartition(max(n_cells, shuffle_partitions(spark)), *cell)
             routed = attach(gathered.select(*cell, "term"), anchors, ["block", "term"], spread=["segment"])
             routed = routed.selectExpr("segment AS to_segment", "block AS to_block", "phrase")
             cells = gathered.groupBy(*cell).cogroup(routed.groupBy("to_segment", "to_block"))
