@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filingwake.plans.datasets import FILING_FIELDS, INDEX_LABELS, PRICE_FIELDS
-from filingwake.scratch import new_folder
+from filingwake.plans.warehouse import report_rejected
+from filingwake.scratch import checkpoint_columns, new_folder
 from filingwake.session import apply_defaults, run_concurrently
-from filingwake.sources.csv import parse_list_literal, read_csv_with_index
+from filingwake.sources.csv import MALFORMED, parse_list_literal, read_csv_with_index
 from filingwake.sources.files import publish_parquet
 
 _LISTING = (
@@ -19,21 +20,21 @@ _LISTING = (
 )
 
 
-def read_legacy_full_text(spark: SparkSession, path: str) -> DataFrame:
-    """A legacy file, or a folder of them, with each filing's whole text."""
-    return read_csv_with_index(spark, path, f"{FILING_FIELDS}, full_content string, {PRICE_FIELDS}")
+def read_legacy_full_text(spark: SparkSession, path: str, lenient: bool = False) -> DataFrame:
+    """A legacy file, or a folder of them, with each filing's whole text; see `read_csv_with_index` for `lenient`."""
+    return read_csv_with_index(spark, path, f"{FILING_FIELDS}, full_content string, {PRICE_FIELDS}", lenient=lenient)
 
 
-def read_legacy_mda(spark: SparkSession, path: str) -> DataFrame:
+def read_legacy_mda(spark: SparkSession, path: str, lenient: bool = False) -> DataFrame:
     """A legacy file with each filing's management discussion. The index labels are null unless it has them."""
     schema = ", ".join([FILING_FIELDS, PRICE_FIELDS, "mda string", *(f"{name} int" for name in INDEX_LABELS)])
-    return read_csv_with_index(spark, path, schema, optional=INDEX_LABELS)
+    return read_csv_with_index(spark, path, schema, optional=INDEX_LABELS, lenient=lenient)
 
 
-def read_legacy_tokens(spark: SparkSession, path: str) -> DataFrame:
+def read_legacy_tokens(spark: SparkSession, path: str, lenient: bool = False) -> DataFrame:
     """A legacy file whose full_content is a list literal, which becomes `tokens`."""
     schema = f"{FILING_FIELDS}, full_content string, full_content_length int, {PRICE_FIELDS}"
-    rows = read_csv_with_index(spark, path, schema).withColumnRenamed("full_content", "tokens")
+    rows = read_csv_with_index(spark, path, schema, lenient=lenient).withColumnRenamed("full_content", "tokens")
     return rows.withColumn("tokens", parse_list_literal(F.col("tokens")))
 
 
@@ -43,11 +44,15 @@ def import_datasets(
     full_text: Sequence[str] = (),
     mda: Sequence[str] = (),
     tokens: Sequence[str] = (),
+    reject_malformed: bool = False,
 ) -> DataFrame:
     """Turn legacy files of each kind into a typed Parquet dataset, and list all imported rows. No table is needed.
 
     `token_dataset` can be given to `exploratory_report`, and `mda_dataset` to the classifiers. A filing's
     report_id is its row index, unless the files of a dataset repeat an index; then all get new ids.
+
+    A record that can't be read fails the import. With `reject_malformed` it is written to `rejected/<dataset>`
+    instead, as it was and with its file's path, and all other records are imported.
     """
     apply_defaults(spark)
     folder = output_dir or new_folder(spark, "imported")
@@ -58,7 +63,9 @@ def import_datasets(
     ]
 
     def convert(kind: str, name: str, read: Callable[..., DataFrame], paths: Sequence[str]) -> DataFrame:
-        rows = reduce(DataFrame.union, [read(spark, path) for path in paths])
+        rows = reduce(DataFrame.union, [read(spark, path, reject_malformed) for path in paths])
+        if reject_malformed:
+            rows = _well_formed(rows, f"{folder}/rejected/{name}")
         written = publish_parquet(rows.select(F.col("row_index").alias("report_id"), "*"), f"{folder}/{name}")
         if written.selectExpr("count(DISTINCT report_id) < count(*)").first()[0]:
             renumbered = written.withColumn("report_id", F.monotonically_increasing_id())
@@ -69,3 +76,9 @@ def import_datasets(
     if not (jobs := [partial(convert, *kind) for kind in kinds if kind[-1]]):
         raise ValueError("Name at least one file to import.")
     return reduce(DataFrame.union, run_concurrently(spark, jobs))
+
+
+def _well_formed(records: DataFrame, rejected_path: str) -> DataFrame:
+    saved = checkpoint_columns(records)
+    report_rejected(saved.where(F.isnotnull(MALFORMED)).select(f"{MALFORMED}.*"), rejected_path)
+    return saved.where(F.isnull(MALFORMED)).drop(MALFORMED)

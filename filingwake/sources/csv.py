@@ -21,6 +21,8 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 # The reader takes an empty field for whatever stands here, and "" for null only if this is empty too.
 _UNUSED_NULL_TEXT = "\0no value\0"
 
+MALFORMED = "_malformed"
+
 _ROW_INDEX = "row_index"
 _GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
 
@@ -72,15 +74,24 @@ def read_indexed_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return read_csv_with_index(spark, path, schema).drop(_ROW_INDEX)
 
 
-def read_csv_with_index(spark: SparkSession, path: str, schema: str, optional: Sequence[str] = ()) -> DataFrame:
+def read_csv_with_index(
+    spark: SparkSession, path: str, schema: str, optional: Sequence[str] = (), lenient: bool = False
+) -> DataFrame:
     """Like `read_indexed_csv`, keeping the index as `row_index`.
 
     Each file is read by its own header, whose names may have any order and case. Its other columns are
     left out, and the `optional` ones that it lacks are null. Files with the same header are one scan.
+
+    A record with the wrong number of fields, or a value that doesn't fit its type, fails the read. If it is `lenient`,
+    one more column, `MALFORMED`, holds the `file_path` and `record` of such a row instead, and is null for the others.
+    Spark converts only the columns that are used, so save all of them before you filter on it.
     """
     declared = StructType.fromDDL(schema)
-    scans = [_read_group(spark, *group, declared, optional) for group in files_by_header(spark, path).items()]
-    return reduce(DataFrame.union, scans) if scans else spark.createDataFrame([], f"{_ROW_INDEX} bigint, {schema}")
+    scans = [_read_group(spark, *group, declared, optional, lenient) for group in files_by_header(spark, path).items()]
+    if scans:
+        return reduce(DataFrame.union, scans)
+    marks = [f"{MALFORMED} struct<file_path string, record string>"] if lenient else []
+    return spark.createDataFrame([], ", ".join([f"{_ROW_INDEX} bigint", schema, *marks]))
 
 
 def _header(path: str) -> list[str]:
@@ -91,7 +102,12 @@ def _header(path: str) -> list[str]:
 
 
 def _read_group(
-    spark: SparkSession, header: Sequence[str], paths: Sequence[str], declared: StructType, optional: Sequence[str]
+    spark: SparkSession,
+    header: Sequence[str],
+    paths: Sequence[str],
+    declared: StructType,
+    optional: Sequence[str],
+    lenient: bool,
 ) -> DataFrame:
     index, *names = header
     if missing := [name for name in declared.names if name not in (*names, *optional)]:
@@ -100,15 +116,25 @@ def _read_group(
         raise ValueError(f"{paths[0]} has two columns of one name.")
     kinds = {field.name: DoubleType() if field.dataType == IntegerType() else field.dataType for field in declared}
     as_written = [StructField(index, LongType()), *(StructField(name, kinds.get(name, StringType())) for name in names)]
+    marks = [MALFORMED] if lenient else []
+    as_written += [StructField(name, StringType()) for name in marks]
     # With this, Spark checks each header against the schema, so a file that changed meanwhile can't be misread.
     reader = _reader(spark, StructType(as_written)).option("enforceSchema", False)
     literal_paths = [_GLOB_CHARACTERS.sub(r"\\\g<0>", path) for path in paths]
     if _should_split(spark, literal_paths):
         reader = reader.options(multiLine=False, lineSep="\n")
-    rows = reader.csv(literal_paths).toDF(_ROW_INDEX, *(name if name in kinds else "other" for name in names))
+    rows = _read_leniently(reader, literal_paths) if lenient else reader.csv(literal_paths)
+    rows = rows.toDF(_ROW_INDEX, *(name if name in kinds else "other" for name in names), *marks)
     rows = rows.withColumns({name: F.lit(None) for name in optional if name not in names})
     rows = rows.fillna("", [field.name for field in declared if not field.nullable])
-    return rows.select(_ROW_INDEX, *[F.col(field.name).cast(field.dataType) for field in declared])
+    return rows.select(_ROW_INDEX, *[F.col(field.name).cast(field.dataType) for field in declared], *marks)
+
+
+def _read_leniently(reader: DataFrameReader, paths: list[str]) -> DataFrame:
+    # A parser that skips unused columns doesn't notice how many fields a record has.
+    rows = reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord=MALFORMED, columnPruning=False).csv(paths)
+    origin = F.struct("_metadata.file_path", F.col(MALFORMED).alias("record"))
+    return rows.withColumn(MALFORMED, F.when(F.isnotnull(MALFORMED), origin))
 
 
 def parse_list_literal(literal: Column) -> Column:
