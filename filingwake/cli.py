@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from filingwake.operators.network import NetworkEncoder
+from filingwake.operators.tuning import WalkForward
 from filingwake.plans import (
     backtest,
     classifiers,
@@ -193,7 +194,7 @@ def update_sections(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def import_datasets(spark: SparkSession, args: Arguments) -> DataFrame:
     """Turn legacy CSV datasets without filing ids into ones that explore and classify can read."""
-    return legacy.import_datasets(spark, args.output, args.full_text, args.mda, args.tokens)
+    return legacy.import_datasets(spark, args.output, args.full_text, args.mda, args.tokens, args.reject_malformed)
 
 
 def explore(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -213,6 +214,12 @@ def fit_pipeline(spark: SparkSession, args: Arguments) -> DataFrame:
     return pipelines.classify_with_saved_pipeline(spark, args.data, args.output, MODELS[args.model], args.dataset)
 
 
+def tune(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Choose a classifier's loss weight by predicting each recent year from the years before, and save its pipeline."""
+    model = MODELS[args.model]
+    return pipelines.tune_pipeline_by_year(spark, args.data, args.output, model, args.loss_weights, args.years)
+
+
 def compare(spark: SparkSession, args: Arguments) -> DataFrame:
     """Train all nine classifiers and compare them with the majority class."""
     return classifiers.model_comparison(spark, args.data, args.output, args.dataset)
@@ -301,6 +308,7 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(import_datasets, "--output")
     for kind in ("--full-text", "--mda", "--tokens"):
         command.add_argument(kind, nargs="+", default=(), metavar="CSV", help="files or folders of this kind")
+    command.add_argument("--reject-malformed", action="store_true", help="set unreadable records aside and go on")
     add(explore, "--data", "--output", "--dataset")
 
     command = add(classify, "--data", "--output", "--dataset", "--max-tokens")
@@ -310,6 +318,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = add(fit_pipeline, "--data", "--output", "--dataset")
     command.add_argument("model", choices=MODELS)
+    command = add(tune, "--data", "--output")
+    command.add_argument("model", choices=MODELS)
+    command.add_argument("--loss-weights", nargs="+", type=float, default=pipelines.LOSS_WEIGHTS, metavar="WEIGHT")
+    command.add_argument("--years", type=int, default=WalkForward.n_folds, help="recent years to score on")
     add(compare, "--data", "--output", "--dataset")
     add(walk_forward, "--data", "--output")
     add(score, "--data", "--output", "--files").add_argument("--saved-model", help="by default one is trained first")

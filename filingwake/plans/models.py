@@ -41,6 +41,11 @@ class Model:
         """Such a model keeps the filings whose slice is empty; a term model leaves them out."""
         return isinstance(self.features, EmbeddingFeatures)
 
+    @property
+    def horizon(self) -> int:
+        """The days after publication at which the label is measured, as its name says."""
+        return int(self.label.split("_")[1])
+
     def text(self) -> Column:
         """The model's slice of `mda`."""
         return slice_text(F.col("mda"), self.start, self.stop)

@@ -1,23 +1,29 @@
 """The classifiers as Spark ML pipelines: from a filing's management discussion to its prediction."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filingwake.operators.event_study import AFTER, EVENT_KEY, with_quotes
 from filingwake.operators.joins import collect_if_small
 from filingwake.operators.logistic import chance_of
 from filingwake.operators.ml_stages import PenalisedLogistic, TermVectorizer, TextSlicer, TokenVectorPooler
 from filingwake.operators.text_classifier import in_fit_sample
+from filingwake.operators.tuning import WalkForward, best_candidate
 from filingwake.plans import models
 from filingwake.plans.classifiers import TrainingSet
 from filingwake.plans.features import token_vector_encoder
 from filingwake.plans.models import Model
-from filingwake.scratch import new_folder
-from filingwake.sources.catalog import read_stop_words
+from filingwake.scratch import checkpoint_columns, new_folder
+from filingwake.sources.catalog import read_stop_words, read_table
 from filingwake.sources.files import publish
 
+# The usual weight comes first, so it stays unless another does better.
+LOSS_WEIGHTS = (1.0, 0.1, 10.0)
+
 
 def pipeline_of(spark: SparkSession, data_dir: str, model: Model, sample_column: str | None = None) -> Pipeline:
     """A model's slicer, features and classifier, for rows with a discussion as `text` and a `label`."""
@@ -53,11 +59,8 @@ def labelled_discussions(spark: SparkSession, data_dir: str, model: Model, datas
 
 def fit_pipeline(discussions: DataFrame, data_dir: str, model: Model) -> PipelineModel:
     """A model's pipeline, fitted to the train side of `labelled_discussions` within the model's `max_fit_rows`."""
-    spark, train = discussions.sparkSession, discussions.where("split = 'train'")
-    if model.uses_embeddings or (n_train := train.count()) <= model.max_fit_rows:
-        return pipeline_of(spark, data_dir, model).fit(train)
-    sampled = train.withColumn("is_fitted", in_fit_sample(train, n_train, model.max_fit_rows))
-    return pipeline_of(spark, data_dir, model, "is_fitted").fit(sampled)
+    pipeline, train = _pipeline_and_train_side(discussions, data_dir, model)
+    return pipeline.fit(train)
 
 
 def classify_with_saved_pipeline(
@@ -77,3 +80,50 @@ def classify_with_saved_pipeline(
     publish(spark, path, fit_pipeline(discussions, data_dir, model).save)
     predicted = PipelineModel.load(path).transform(discussions).withColumn("probability", chance_of(1))
     return predicted.select("report_id", "split", "label", "probability", F.col("prediction").cast("int"))
+
+
+def tune_pipeline_by_year(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: Model = models.TFIDF_UNIGRAMS,
+    loss_weights: Sequence[float] = LOSS_WEIGHTS,
+    n_years: int = WalkForward.n_folds,
+) -> DataFrame:
+    """Find how strongly a model should be penalised, and save it with that choice as `<name>_tuned_pipeline`.
+
+    Each of the train side's last `n_years` is predicted from the filings whose price move was known before it
+    began. Returns the scores of each `loss_weight` in each `test_year`. The weight with the least log loss over all
+    of them is `chosen`, and fitted to the whole train side; the test side takes no part.
+    """
+    pipeline, train = _pipeline_and_train_side(labelled_discussions(spark, data_dir, model), data_dir, model)
+    reports, quotes = (read_table(spark, data_dir, name) for name in ("reports", "daily_quotes"))
+    later = AFTER[model.horizon]
+    years = with_quotes(reports.select("report_id", *EVENT_KEY), quotes, [later]).selectExpr(
+        "report_id", "year(publication_date) AS published_in", f"year({later.name}.quote_date) AS known_in"
+    )
+    dated = checkpoint_columns(train.join(years.hint("merge"), "report_id"))
+
+    weights = [float(weight) for weight in loss_weights]
+    grid = [{pipeline.getStages()[-1].lossWeight: weight} for weight in weights]
+    scores = WalkForward("published_in", "known_in", n_years).scores(pipeline, grid, dated)
+    best = best_candidate(scores)
+    path = f"{output_dir or new_folder(spark, 'models')}/{model.name}_tuned_pipeline"
+    publish(spark, path, pipeline.fit(train, grid[best]).save)
+    return scores.select(
+        F.get(F.lit(weights), "candidate").alias("loss_weight"),
+        F.col("period").alias("test_year"),
+        F.col("train_rows").alias("train_filings"),
+        F.col("test_rows").alias("test_filings"),
+        "log_loss",
+        "accuracy",
+        (F.col("candidate") == best).alias("chosen"),
+    )
+
+
+def _pipeline_and_train_side(discussions: DataFrame, data_dir: str, model: Model) -> tuple[Pipeline, DataFrame]:
+    spark, train = discussions.sparkSession, discussions.where("split = 'train'")
+    if model.uses_embeddings or (n_train := train.count()) <= model.max_fit_rows:
+        return pipeline_of(spark, data_dir, model), train
+    sampled = train.withColumn("is_fitted", in_fit_sample(train, n_train, model.max_fit_rows))
+    return pipeline_of(spark, data_dir, model, "is_fitted"), sampled
