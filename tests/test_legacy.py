@@ -3,12 +3,13 @@
 from datetime import date
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from filingwake import cli
 from filingwake.operators.event_study import CLOSES, TARGETS
 from filingwake.plans import classifiers, datasets_sql, exploration, legacy, models, relational, words_sql
-from filingwake.sources.csv import files_by_header
+from filingwake.sources.csv import files_by_header, with_row_index, write_csv
 from tests.feeds import quote
 from tests.support import assert_matches_sql, assert_rows, land, open_duckdb
 
@@ -96,3 +97,16 @@ def test_a_sql_file_with_the_names_of_the_database(spark, tmp_path):
     data = land(tmp_path, daily_quotes=[quote(2, "A", 3, 9.0), quote(1, "A", 3, 5.0), quote(3, "A", None, 7.0)])
     (tmp_path / "query.sql").write_text("SELECT ID, quotes.close, (SELECT count(Name) FROM companies) FROM quotes")
     assert_rows(relational.run_legacy_sql_file(spark, data, str(tmp_path / "query.sql")), [(1, 5.0, 0), (3, 7.0, 0)])
+
+
+def test_gzipped_files_are_imported_whole_into_a_compressed_dataset(spark, tmp_path):
+    texts = [f'filing {number}, "quoted"\n' + "net sales rose " * 500 for number in range(6)]
+    rows = spark.createDataFrame(pd.DataFrame([{**FILING, "full_content": text, **PRICES} for text in texts]))
+    write_csv(with_row_index(rows.coalesce(1)), str(tmp_path / "files"), gzip=True)
+    (written,) = (tmp_path / "files").glob("part-*.csv.gz")
+    assert list(pd.read_csv(written)["full_content"]) == texts and written.stat().st_size < sum(map(len, texts)) / 10
+
+    listed = legacy.import_datasets(spark, str(tmp_path / "out"), [str(tmp_path / "files")])
+    assert_rows(listed.select("row_index", "content"), list(enumerate(texts)))
+    (stored,) = (tmp_path / "out" / "full_text_dataset").glob("part-*.parquet")
+    assert pq.read_metadata(stored).row_group(0).column(0).compression == "ZSTD"
