@@ -171,3 +171,11 @@ def test_jobs_learn_their_lemmas_until_a_lexicon_is_stored(spark, tmp_path):
     assert tokens() == ["tax", "los"]
     text_jobs.learned_lemma_map(spark, data, data, min_documents=2)
     assert tokens() == ["tax", "loss"]
+
+
+@pytest.mark.parametrize("size, per_chunk", [(1, 12), (3, 4)])
+def test_a_chunk_is_bounded_within_a_batch_and_shrinks_for_longer_ngrams(spark, monkeypatch, size, per_chunk):
+    monkeypatch.setattr(corpus_module, "TOKENS_PER_CHUNK", 120)
+    one_batch = spark.range(60, numPartitions=1).selectExpr("array_repeat('a', 9) AS tokens")
+    partial = Corpus.from_tokens(one_batch, "tokens").partial_ngram_counts([], [size])
+    assert_rows(partial, [(size, " ".join("a" * size), per_chunk * (10 - size))] * (60 // per_chunk))
