@@ -7,9 +7,11 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from filingwake.operators.logistic import Objective, chance_of
+from filingwake.operators import logistic
+from filingwake.operators.logistic import Classifier, Objective, chance_of
 from filingwake.operators.terms import TermFeatures
 from filingwake.operators.text_classifier import TextClassifier
 from filingwake.plans import backtest, classifiers, datasets, features, features_sql, ingest_sql, models, prices_sql
@@ -252,3 +254,13 @@ def test_one_training_class_gives_no_model_even_after_saving(spark, tmp_path):
     trained.save(str(tmp_path / "model"))
     loaded = TextClassifier.load(spark, str(tmp_path / "model"))
     assert_rows(loaded.predict(spark.range(1).withColumn("text", F.lit("net"))), [(0, 1, None, None)])
+
+
+@pytest.mark.parametrize("n_rows, width, tasks", [(40, 50, 1), (800, 2, 8)])
+def test_a_fit_takes_more_tasks_only_where_values_outweigh_gradients(spark, monkeypatch, n_rows, width, tasks):
+    fitted = []
+    monkeypatch.setattr(logistic, "MIN_VALUES_PER_TASK", 100)
+    monkeypatch.setattr(logistic.LogisticRegression, "fit", lambda _, examples: fitted.append(examples))
+    features = array_to_vector(F.array_repeat(F.col("id") / n_rows, width)).alias("features")
+    Classifier.fit(spark.range(n_rows, numPartitions=8).select((F.col("id") % 2).alias("label"), features), Objective())
+    assert fitted[0].rdd.getNumPartitions() == tasks
