@@ -63,6 +63,9 @@ def near_duplicate_groups(docs: DataFrame, settings: MinHashSettings = DEFAULT_S
     with workspace(docs.sparkSession) as work:
         schema = "doc_id long, n_shingles long, digest binary, buckets array<long>"
         sketches = work.stage(texts.mapInArrow(partial(_sketch_all, settings=settings), schema))
+        # The largest tables hold a hash per shingle, or a member of four numbers per band.
+        n_numbers = sketches.agg(F.sum(F.col("n_shingles") + len(_MEMBER) * settings.bands)).first()[0]
+        work.expect(8 * (n_numbers or 0))
         usable = sketches.where("doc_id is not null and n_shingles > 0")
         distinct = work.stage(
             usable.groupBy("digest").agg(
@@ -74,7 +77,7 @@ def near_duplicate_groups(docs: DataFrame, settings: MinHashSettings = DEFAULT_S
         copies = copies.where("doc_id > first_id").select("doc_id", "first_id")
 
         links = work.stage(copies.union(_linked_groups(distinct, texts, settings, work)))
-        grouped = _with_group(sketches.select("doc_id", "n_shingles"), connected_components(links, work))
+        grouped = work.fitted(_with_group(sketches.select("doc_id", "n_shingles"), connected_components(links, work)))
         kept = F.col("doc_id").eqNullSafe(F.col("group"))
         return stage(grouped.select("doc_id", "n_shingles", F.col("group").alias("component_id"), kept.alias("kept")))
 

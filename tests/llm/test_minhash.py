@@ -5,11 +5,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from filingwake.llm import minhash, screening
+from filingwake.llm import minhash, screening, staging
 from filingwake.llm.minhash import MinHashSettings, drop_near_duplicates, near_duplicate_groups, shingle_sets, sketch
 from tests.llm import corpus
 from tests.llm.corpus import documents, edited, lower_ascii, prose, smallest_connected, words_of
-from tests.support import assert_rows
+from tests.support import assert_rows, settings
 
 
 def brute_force_groups(rows, size):
@@ -105,3 +105,13 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark):
 
 def test_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
+
+
+def test_a_small_corpus_is_not_staged_as_a_file_per_shuffle_partition(spark, nothing_fits, monkeypatch):
+    staged, stage = [], staging.stage
+    monkeypatch.setattr(staging, "stage", lambda *given: staged.append(stage(*given)) or staged[-1])
+    texts = [prose(random.Random(seed), 60) for seed in range(40)]
+    rows = list(enumerate([*texts, *(f"{text} more" for text in texts)]))
+    with settings(spark, {"spark.sql.shuffle.partitions": "24"}):
+        assert_rows(near_duplicate_groups(documents(spark, rows).coalesce(2)), brute_force_groups(rows, 5))
+    assert max(len(table.inputFiles()) for table in staged) <= spark.sparkContext.defaultParallelism
