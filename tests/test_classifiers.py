@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from filingwake.operators import logistic
@@ -264,3 +265,21 @@ def test_a_fit_takes_more_tasks_only_where_values_outweigh_gradients(spark, monk
     features = array_to_vector(F.array_repeat(F.col("id") / n_rows, width)).alias("features")
     Classifier.fit(spark.range(n_rows, numPartitions=8).select((F.col("id") % 2).alias("label"), features), Objective())
     assert fitted[0].rdd.getNumPartitions() == tasks
+
+
+@pytest.mark.parametrize("tasks", [1, 3])
+def test_a_wide_model_reaches_the_minimum_without_sending_gradients(spark, monkeypatch, tasks):
+    monkeypatch.setattr(logistic, "_fitting_tasks", lambda *_: tasks)
+    monkeypatch.setattr(logistic.LogisticRegression, "fit", lambda *_: pytest.fail("This solver sends gradients."))
+    draw = np.random.default_rng(5)
+    counts = draw.poisson(3 / np.arange(1, 30_001), (12, 30_000)).astype(float)
+    counts[1], counts[2] = counts[0], 0
+    labels = np.arange(12) % 3 == 0
+    vectors = [Vectors.sparse(len(row), np.flatnonzero(row), row[row > 0]) for row in counts[:-1]]
+    examples = zip(np.where(labels, 4, -1).tolist(), [*vectors, Vectors.dense(counts[-1])])
+    rows = spark.createDataFrame(examples, ["label", "features"])
+    fitted = Classifier.fit(rows, Objective())
+    weights, intercept = fit_l2(counts, labels.astype(float))
+    assert fitted.model.coefficients.toArray() == pytest.approx(weights, abs=1e-4)
+    chances = [chance for (chance,) in fitted.predict(rows).select(chance_of(4)).collect()]
+    assert chances == pytest.approx(sigmoid(counts @ weights + intercept), abs=1e-4)
