@@ -50,7 +50,7 @@ class DerivedTable:
         if not (buckets := source.buckets):
             raise ValueError(f"{source.path} isn't stored in buckets; load it into a warehouse or compact it.")
         if not (parts := self._stored_parts(version, buckets.count)):
-            parts = [self._write(self.derive(source.read()), Part(0, version, buckets.count))]
+            parts = [self._write(self.derive(source.read()), Part(0, version, buckets.count), in_place=True)]
         if (last := parts[-1]).until < version:
             parts.append(self._write(self.derive(source.changes(last.until)), Part(last.until, version, last.buckets)))
         if last.buckets != buckets.count or len(parts) > MAX_PARTS:
@@ -83,8 +83,9 @@ class DerivedTable:
         newest = [F.max_by(name, "_since").alias(name) for name in rows.drop(buckets.column).columns]
         return rows.withColumn("_since", since).groupBy(buckets.column).agg(*newest).select(rows.columns)
 
-    def _write(self, rows: DataFrame, part: Part) -> Part:
-        files.publish(self.source.spark, self._path(part), partial(self._buckets(part).write, rows), replace=False)
+    def _write(self, rows: DataFrame, part: Part, in_place: bool = False) -> Part:
+        write = partial(self._buckets(part).write, rows, in_place=in_place)
+        files.publish(self.source.spark, self._path(part), write, replace=False)
         return part
 
     def _buckets(self, part: Part) -> Buckets:

@@ -7,7 +7,7 @@ import pytest
 
 from filingwake.functions.sections import Section
 from filingwake.plans import relational, section_store
-from filingwake.sources import derived
+from filingwake.sources import buckets, derived
 from filingwake.sources.buckets import BUCKETS_SETTING
 from filingwake.sources.catalog import open_table
 from tests.feeds import january, quote
@@ -121,3 +121,13 @@ def test_training_tables_and_sql_files_join_in_place_and_read_no_whole_text(spar
     for rows in (dataset.select(by_sql.columns), by_sql):
         assert not [word for word in ("Exchange", "Python", "full_content") if word in physical_plan(rows)]
         assert_rows(rows, [(1, 1, " sales rose "), (2, 1, None)])
+
+
+def test_the_sections_of_a_stored_table_are_written_where_its_texts_are_read(spark, start, tmp_path, monkeypatch):
+    texts = {key: f"up {key}" for key in range(20)}
+    reports = start(texts).source
+    monkeypatch.setattr(buckets, "dealt_in_packs", lambda *_: pytest.fail("The sections were shuffled."))
+    sections = section_store.stored_sections(reports, f"{tmp_path}/other", [OUTLOOK]).read()
+    joined = reports.read().select("report_id").join(sections.hint("merge"), "report_id")
+    assert "Exchange" not in physical_plan(joined)
+    assert_rows(joined, expected(texts))
