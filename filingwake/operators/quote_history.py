@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filingwake.operators.dedupe import first_per_key
+from filingwake.operators.skew import hot_keys
 
 _SLOT = ("ticker", "quote_date", "undated_id")
 
@@ -13,6 +14,20 @@ def first_loaded(quotes: DataFrame) -> DataFrame:
     return first_per_key(_with_slot(quotes), _SLOT, ["quote_id"]).drop("undated_id")
 
 
+def first_loaded_in_ranges(quotes: DataFrame) -> DataFrame:
+    """`first_loaded`, dealt into rising ranges of year, ticker and day by the one shuffle that finds the rows.
+
+    A day with more quotes than a task should get is reduced beforehand.
+    """
+    rows = _with_slot(quotes)
+    if (hot := hot_keys(rows, _SLOT)) is not None:
+        crowded, others = (rows.join(hot, list(_SLOT), how) for how in ("left_semi", "left_anti"))
+        rows = others.unionByName(first_per_key(crowded, _SLOT, ["quote_id"]))
+    key = ("year", *_SLOT)
+    ranges = rows.withColumn("year", F.year("quote_date")).repartitionByRange(*key)
+    return first_per_key(ranges, key, ["quote_id"]).select(quotes.columns)
+
+
 def first_loaded_with_conflicts(quotes: DataFrame) -> DataFrame:
     """`first_loaded`, with the number of `dropped_rows` and of those `revised_rows` that had another close.
 

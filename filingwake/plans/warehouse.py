@@ -11,7 +11,7 @@ from filingwake.functions.text import unix_line_ends
 from filingwake.operators.dedupe import absent_from, first_per_key, preceding
 from filingwake.operators.filers import watched_filings
 from filingwake.operators.joins import attach, prefiltered
-from filingwake.operators.quote_history import first_loaded
+from filingwake.operators.quote_history import first_loaded_in_ranges
 from filingwake.operators.ranking import with_new_ids
 from filingwake.operators.rules import Rules
 from filingwake.scratch import checkpoint
@@ -73,14 +73,15 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """One of the three tables, created if absent."""
+        is_quotes = name == "daily_quotes"
 
         def seed() -> DataFrame:
             rows = read_table(self.spark, self.seed_dir, name, optional=True)
-            return first_loaded(rows) if name == "daily_quotes" else rows
+            return first_loaded_in_ranges(rows) if is_quotes else rows
 
         table = open_table(self.spark, self.folder, name)
         table = replace(table, schema=f"{table.schema}, {_ORIGINS[name]}")
-        return table.create_if_absent(seed, like=open_table(self.spark, self.seed_dir, name))
+        return table.create_if_absent(seed, like=open_table(self.spark, self.seed_dir, name), in_ranges=is_quotes)
 
     def load_quotes(self, responses: DataFrame, batch_name: str = "latest") -> Table:
         """Add the candles of the vendor's responses; of several for a day, the earliest response wins."""

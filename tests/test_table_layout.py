@@ -4,8 +4,10 @@ from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from filingwake.operators.quote_history import first_loaded
 from filingwake.plans import ingest, priced_store, priced_store_sql, prices, prices_sql, words, words_sql
 from filingwake.plans.warehouse import Warehouse
 from filingwake.sources import buckets as buckets_module
@@ -172,3 +174,24 @@ def test_a_few_rows_are_fetched_from_their_own_files(spark, tmp_path):
     assert_rows(table.holding(wanted).read().join(wanted, "id"), [(7, "revised"), (1500, "later")])
     assert 2 <= rows_scanned(table.before(2).holding(wanted).read()) <= 300
     assert table.holding(wanted.limit(0)).read().isEmpty()
+
+
+@pytest.mark.parametrize("crowded", [False, True])
+def test_quotes_are_made_unique_and_clustered_by_the_same_shuffle(spark, tmp_path, monkeypatch, request, crowded):
+    request.getfixturevalue("keys_are_hot" if crowded else "nothing_fits")
+    spark.range(900).selectExpr(
+        "899 - id AS quote_id",
+        "if(id % 4 = 0, 'HOT', printf('T%02d', id % 37)) AS ticker",
+        "if(id % 50 = 0, NULL, date'2023-12-29' + int(id % 7)) AS quote_date",
+        "double(id) AS close_price",
+    ).write.parquet(f"{tmp_path}/data/daily_quotes.parquet")
+    plans, parquet = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, to: plans.append(self._df) or parquet(self, to))
+    stored = Warehouse(spark, f"{tmp_path}/data", str(tmp_path)).table("daily_quotes").read()
+    assert physical_plan(plans[0]).count("Exchange rangepartitioning") == 1
+    assert physical_plan(plans[0]).count("Exchange hashpartitioning") == crowded
+    expected = first_loaded(open_table(spark, f"{tmp_path}/data", "daily_quotes").read())
+    assert_rows(stored.select(expected.columns), expected.collect())
+    files = sorted(tmp_path.glob("daily_quotes.parquet/batch=0/year=2024/part-*"))
+    tickers = [ticker for path in files for ticker in pq.ParquetFile(path).read()["ticker"].to_pylist()]
+    assert len(files) > 1 and tickers == sorted(tickers)
