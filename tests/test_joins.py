@@ -12,7 +12,7 @@ from filingwake.operators.joins import attach
 from filingwake.operators.skew import ROWS_PER_SALT_SETTING, salted_join
 from filingwake.plans import datasets, prices, words
 from tests.feeds import january, quote
-from tests.support import assert_rows, frame, physical_plan, settings, text_shuffles
+from tests.support import assert_rows, frame, physical_plan, plan_nodes, settings, text_shuffles
 
 LARGE_JOIN = """
 from filingwake.operators.joins import attach
@@ -74,5 +74,7 @@ def test_datasets_move_their_text_once_and_are_built_once(spark, data_dir, monke
     monkeypatch.setattr(datasets, "write_csv", lambda rows, *where: (written.append(rows), write_csv(rows, *where)))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         result = build(spark, data_dir)
-        assert text_shuffles(written[0]) == 1 and "ExistingRDD" not in physical_plan(written[0])
+        shuffled = [node.schema().fieldNames() for node in plan_nodes(written[0]) if node.nodeName() == "Exchange"]
+        assert sum("pack" in names for names in shuffled) == 1
+        assert text_shuffles(written[0]) == 0 and "ExistingRDD" not in physical_plan(written[0])
         assert physical_plan(written[0]).count("EvalPython") <= 1 and "parquet" not in physical_plan(result)

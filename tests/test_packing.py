@@ -4,10 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from filingwake.operators import packing
+from filingwake.operators.event_study import priced, priced_by_date
 from filingwake.operators.packing import dealt_in_packs
 from filingwake.sources import buckets
 from filingwake.sources.buckets import Buckets
-from tests.support import assert_rows, plan_nodes, text_shuffles
+from tests.feeds import january, quote
+from tests.support import assert_rows, frame, plan_nodes, text_shuffles
 
 
 @pytest.fixture
@@ -40,3 +42,18 @@ def test_texts_reach_their_buckets_in_one_shuffle_of_packs(spark, rows, tmp_path
     assert text_shuffles(dealt[0]) == 0 and sum(node.nodeName() == "Exchange" for node in plan_nodes(dealt[0])) == 1
     assert len(list(tmp_path.glob("table/part-*"))) == 3
     assert_rows(Buckets("id", 3).read(spark, str(tmp_path / "table"), "id bigint, full_content string"), texts)
+
+
+@pytest.mark.parametrize("by_join", [False, True])
+def test_priced_texts_reach_their_periods_in_packs_and_move_no_further(spark, request, by_join):
+    if by_join:
+        request.getfixturevalue("nothing_fits")
+    texts = [None, "", "net sales \xe9\n" * 50]
+    rows = [(key, "AB"[key % 2], "10-K", january(1 + key * 7 % 28), None, texts[key % 3]) for key in range(60)]
+    filings = frame(spark, "reports", rows)
+    quotes = frame(spark, "daily_quotes", [quote(day, "AB"[day % 2], day, float(day)) for day in range(3, 30)])
+    dated, expected = priced_by_date(filings, quotes), priced(filings, quotes)
+    assert text_shuffles(dated) == 0
+    found = dated.sortWithinPartitions("publication_date").select(expected.columns).collect()
+    assert_rows(found, expected.collect())
+    assert [row.publication_date for row in found] == sorted(row.publication_date for row in found)
