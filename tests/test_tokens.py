@@ -179,3 +179,12 @@ def test_a_chunk_is_bounded_within_a_batch_and_shrinks_for_longer_ngrams(spark,
     one_batch = spark.range(60, numPartitions=1).selectExpr("array_repeat('a', 9) AS tokens")
     partial = Corpus.from_tokens(one_batch, "tokens").partial_ngram_counts([], [size])
     assert_rows(partial, [(size, " ".join("a" * size), per_chunk * (10 - size))] * (60 // per_chunk))
+
+
+@pytest.mark.parametrize("value, per_piece", [("repeat('ab ', 10)", 4), ("array_repeat('ab', 5)", 3)])
+def test_documents_are_described_in_pieces_however_large_their_batch(spark, monkeypatch, value, per_piece):
+    monkeypatch.setattr(corpus_module, "BYTES_PER_READ", 120, raising=False)
+    one_batch = spark.range(60, numPartitions=1).selectExpr(f"{value} AS value")
+    corpus = (Corpus.from_tokens if value.startswith("array") else Corpus.from_prose)(one_batch, "value")
+    held = corpus.per_document(lambda tokens: pa.repeat(len(tokens.offsets) - 1, len(tokens.offsets) - 1), "bigint")
+    assert_rows(one_batch.select(held), [(per_piece,)] * 60)
