@@ -283,3 +283,14 @@ def test_a_wide_model_reaches_the_minimum_without_sending_gradients(spark, monke
     assert fitted.model.coefficients.toArray() == pytest.approx(weights, abs=1e-4)
     chances = [chance for (chance,) in fitted.predict(rows).select(chance_of(4)).collect()]
     assert chances == pytest.approx(sigmoid(counts @ weights + intercept), abs=1e-4)
+
+
+def test_the_model_of_word_triples_is_found_and_saved_without_gradients(spark, data_dir, duck, tmp_path, monkeypatch):
+    monkeypatch.setattr(logistic, "MIN_ROW_SPAN_WIDTH", 1, raising=False)
+    monkeypatch.setattr(logistic.LogisticRegression, "fit", lambda *_: pytest.fail("This solver sends gradients."))
+    model = models.BOW_TRIGRAMS
+    training = classifiers.TrainingSet.prepare(spark, data_dir, [model])
+    training.train_on_terms(model)[0].save(str(tmp_path / "model"))
+    scored = TextClassifier.load(spark, str(tmp_path / "model")).predict(training.documents(model))
+    chances = [chance for (chance,) in scored.orderBy("report_id").select(chance_of(1)).collect()]
+    assert chances == pytest.approx(list(best_predictions(duck, model)["probability"]), abs=CLOSE)
