@@ -72,7 +72,7 @@ class StoredCloses:
             if usable:
                 rows = self._carried_forward(max(usable), reports, quotes)
             else:
-                rows = with_quotes(reports.read().select(*_EVENT), quotes.read())
+                rows = with_quotes(reports.read().select(*_EVENT), quotes.read(), compact=True)
             files.publish(spark, self._path(now), partial(buckets.write, rows))
         return self._scan(now).select("report_id", *matched_closes())
 

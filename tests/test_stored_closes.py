@@ -6,10 +6,10 @@ import pytest
 
 from filingwake.operators.event_study import CLOSES, with_closes
 from filingwake.plans.priced_store import StoredCloses
-from filingwake.sources.buckets import BUCKETS_SETTING
+from filingwake.sources.buckets import BUCKETS_SETTING, Buckets
 from filingwake.sources.catalog import open_table
 from tests.feeds import january, quote
-from tests.support import assert_rows, frame, physical_plan, settings, spoil, stop_at
+from tests.support import assert_rows, frame, physical_plan, plan_nodes, settings, spoil, stop_at
 
 
 def filing(report_id, ticker, day):
@@ -69,3 +69,25 @@ def test_a_store_that_starts_empty(spark, start):
     closes.quotes.insert(frame(spark, "daily_quotes", [quote(1, "A", 5, 5.0)]))
     closes.reports.insert(frame(spark, "reports", [filing(1, "A", 10), filing(2, "B", 10)]))
     assert_rows(closes.read(), [(1, 5.0, *[None] * 4), (2, *[None] * 5)])
+
+
+@pytest.fixture
+def quote_shuffles(monkeypatch):
+    """For each table of closes that is stored, how many shuffles carried single quotes."""
+    counts, write = [], Buckets.write
+
+    def counted(buckets, rows, folder, *more, **options):
+        if "before" in rows.columns:
+            shuffled = [node.schema().fieldNames() for node in plan_nodes(rows) if node.nodeName() == "Exchange"]
+            counts.append(sum("day" in names and len(names) > 3 for names in shuffled))
+        write(buckets, rows, folder, *more, **options)
+
+    monkeypatch.setattr(Buckets, "write", counted)
+    return counts
+
+
+def test_the_stored_quote_history_is_shuffled_once(start, quote_shuffles):
+    quotes = [quote(2, "A", 5, 9.0), quote(1, "A", 5, 5.0), quote(3, "A", 25, 6.0)]
+    closes = start([filing(1, "A", 10), filing(2, "B", 10)], quotes)
+    assert_rows(closes.read(), [(1, 5.0, 6.0, 6.0, 6.0, None), (2, *[None] * 5)])
+    assert quote_shuffles == [1]
