@@ -79,13 +79,13 @@ class StoredCloses:
     def _carried_forward(self, last: State, reports: Table, quotes: Table) -> DataFrame:
         rows = held = self._scan(last)
         if quotes.version > last.quotes:
-            rows = with_nearer_quotes(held, quotes.changes(since=last.quotes)).select(held.columns)
+            rows = with_nearer_quotes(held, quotes.changes(since=last.quotes), compact=True).select(held.columns)
         # An update never changes a filing's ticker or date, so only unknown ids need a search.
         new = checkpoint(absent_from(reports.changes(since=last.reports).select(*_EVENT), held, ["report_id"]))
         if new.isEmpty():
             return rows
         history = prefiltered(quotes.around(new).read(), new.select("ticker").distinct())
-        return rows.unionByName(with_quotes(new, history))
+        return rows.unionByName(with_quotes(new, history, compact=True))
 
     def _states(self) -> list[State]:
         pattern = re.compile(_NAME.format(*["([0-9]+)"] * len(State._fields)))

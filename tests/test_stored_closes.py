@@ -91,3 +91,11 @@ def test_the_stored_quote_history_is_shuffled_once(start, quote_shuffles):
     closes = start([filing(1, "A", 10), filing(2, "B", 10)], quotes)
     assert_rows(closes.read(), [(1, 5.0, 6.0, 6.0, 6.0, None), (2, *[None] * 5)])
     assert quote_shuffles == [1]
+
+
+def test_new_quotes_and_the_history_of_new_filings_are_shuffled_once_each(spark, start, quote_shuffles):
+    closes = start([filing(1, "A", 10)], [quote(1, "A", 5, 5.0)])
+    closes.quotes.insert(frame(spark, "daily_quotes", [quote(2, "A", 25, 6.0)]))
+    closes.reports.insert(frame(spark, "reports", [filing(2, "A", 26)]))
+    assert_rows(closes.read(), [(1, 5.0, 6.0, 6.0, 6.0, None), (2, 6.0, *[None] * 4)])
+    assert quote_shuffles == [1, 2]
