@@ -1,5 +1,7 @@
 """Overlapping loader runs reduced to one candle per ticker and day."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,15 +16,20 @@ def first_loaded(quotes: DataFrame) -> DataFrame:
     return first_per_key(_with_slot(quotes), _SLOT, ["quote_id"]).drop("undated_id")
 
 
+def with_crowds_reduced(quotes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`first_loaded` for those values of `key` that have more quotes than a task should get, and all other quotes."""
+    if (hot := hot_keys(quotes, key)) is None:
+        return quotes
+    crowded, others = (quotes.join(hot, list(key), how) for how in ("left_semi", "left_anti"))
+    return others.unionByName(first_loaded(crowded))
+
+
 def first_loaded_in_ranges(quotes: DataFrame) -> DataFrame:
     """`first_loaded`, dealt into rising ranges of year, ticker and day by the one shuffle that finds the rows.
 
     A day with more quotes than a task should get is reduced beforehand.
     """
-    rows = _with_slot(quotes)
-    if (hot := hot_keys(rows, _SLOT)) is not None:
-        crowded, others = (rows.join(hot, list(_SLOT), how) for how in ("left_semi", "left_anti"))
-        rows = others.unionByName(first_per_key(crowded, _SLOT, ["quote_id"]))
+    rows = _with_slot(with_crowds_reduced(quotes, ["ticker", "quote_date"]))
     key = ("year", *_SLOT)
     ranges = rows.withColumn("year", F.year("quote_date")).repartitionByRange(*key)
     return first_per_key(ranges, key, ["quote_id"]).select(quotes.columns)

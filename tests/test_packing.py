@@ -57,3 +57,16 @@ def test_priced_texts_reach_their_periods_in_packs_and_move_no_further(spark, re
     found = dated.sortWithinPartitions("publication_date").select(expected.columns).collect()
     assert_rows(found, expected.collect())
     assert [row.publication_date for row in found] == sorted(row.publication_date for row in found)
+
+
+@pytest.mark.parametrize("crowded", [False, True])
+def test_only_the_quotes_of_a_crowded_ticker_take_a_second_shuffle(spark, request, crowded):
+    if crowded:
+        request.getfixturevalue("keys_are_hot")
+    filings = frame(spark, "reports", [(key, "AB"[key], "10-K", january(10), None, "text") for key in (0, 1)])
+    repeated = [quote(key, "A", (5, 25)[key % 2], key + 1.0) for key in reversed(range(20))]
+    dated = priced_by_date(filings, frame(spark, "daily_quotes", [*repeated, quote(20, "B", 5, 7.0)]))
+    shuffled = [node.schema().fieldNames() for node in plan_nodes(dated) if node.nodeName() == "Exchange"]
+    assert sum({"day", "salt"} <= set(names) and len(names) > 3 for names in shuffled) == 1
+    assert sum("undated_id" in names for names in shuffled) == crowded
+    assert_rows(dated.select("close_day_before", "close_day_after_1"), [(1.0, 2.0), (7.0, None)])
