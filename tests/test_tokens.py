@@ -188,3 +188,13 @@ def test_documents_are_described_in_pieces_however_large_their_batch(spark, monk
     corpus = (Corpus.from_tokens if value.startswith("array") else Corpus.from_prose)(one_batch, "value")
     held = corpus.per_document(lambda tokens: pa.repeat(len(tokens.offsets) - 1, len(tokens.offsets) - 1), "bigint")
     assert_rows(one_batch.select(held), [(per_piece,)] * 60)
+
+
+def test_a_large_batch_is_tokenised_in_pieces_and_counted_as_one_chunk(spark, monkeypatch):
+    def read(texts):
+        assert len(texts) <= 4
+        return Tokens.from_texts(texts)
+
+    monkeypatch.setattr(corpus_module, "BYTES_PER_READ", 120, raising=False)
+    one_batch = spark.range(60, numPartitions=1).selectExpr("repeat('ab ', 10) AS text")
+    assert_rows(Corpus(one_batch, "text", read).partial_ngram_counts([], [2]), [(2, "ab ab", 540)])
