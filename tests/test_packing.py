@@ -1,15 +1,18 @@
 """Rows that are shuffled in packs. The texts here are made up."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from filingwake.operators import packing
 from filingwake.operators.event_study import priced, priced_by_date
 from filingwake.operators.packing import dealt_in_packs
+from filingwake.plans import datasets
+from filingwake.plans.prices import priced_filings
 from filingwake.sources import buckets
 from filingwake.sources.buckets import Buckets
 from tests.feeds import january, quote
-from tests.support import assert_rows, frame, plan_nodes, text_shuffles
+from tests.support import assert_rows, frame, land, plan_nodes, text_shuffles
 
 
 @pytest.fixture
@@ -70,3 +73,25 @@ def test_only_the_quotes_of_a_crowded_ticker_take_a_second_shuffle(spark, reques
     assert sum({"day", "salt"} <= set(names) and len(names) > 3 for names in shuffled) == 1
     assert sum("undated_id" in names for names in shuffled) == crowded
     assert_rows(dated.select("close_day_before", "close_day_after_1"), [(1.0, 2.0), (7.0, None)])
+
+
+@pytest.mark.parametrize("by_join", [False, True])
+def test_plain_texts_meet_their_closes_in_place_or_in_packs(spark, request, tmp_path, by_join):
+    if by_join:
+        request.getfixturevalue("nothing_fits")
+    text = "Item 7. Management Discussion and Analysis of Financial {} Item 7A. Quantitative"
+    reports = [(key, "ABC"[key % 3], "10-K", january(1 + key * 5 % 28), None, text.format(key)) for key in range(60)]
+    quotes = [quote(key, "AB"[key % 2], 3 + key % 26, float(key)) for key in range(40)]
+    data_dir = land(tmp_path, reports=reports, daily_quotes=quotes)
+    dataset = datasets.mda_dataset(spark, data_dir)
+    shuffled = [node.schema().fieldNames() for node in plan_nodes(dataset) if node.nodeName() == "Exchange"]
+    assert text_shuffles(dataset) == 0 and sum("pack" in names for names in shuffled) == by_join
+    expected = datasets.with_mda(priced_filings(spark, data_dir)).select(dataset.columns).collect()
+    assert expected and all(row.mda == f" {row.report_id} " for row in expected)
+    assert_rows(dataset, expected)
+
+
+def test_small_packs_are_joined_together(monkeypatch):
+    pack = pa.table({"id": range(10)})
+    monkeypatch.setattr(packing, "PACK_BYTES", 3 * pack.nbytes)
+    assert [len(rows) for rows in packing._gathered(iter([pack] * 7))] == [30, 30, 10]
